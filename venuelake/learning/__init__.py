@@ -1,0 +1 @@
+"""Models learned from the tables: which rows are one venue, what a menu serves, how ratings compare."""

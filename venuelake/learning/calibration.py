@@ -1,0 +1,23 @@
+"""How providers' rating scales relate, learned from the places that several of them rate."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from venuelake.functions import geo
+
+
+def calibrate_ratings(restaurants: DataFrame, standard: str = "google_restaurant") -> DataFrame:
+    """Per provider, the least-squares line from its latest rating of a point to the standard provider's."""
+    point = ["latitude", "longitude"]
+    rated = restaurants.where(geo.has_point() & (F.col("rating") > 0))
+    latest = rated.groupBy("provider", *point).agg(F.max_by("rating", "id").alias("x"))
+    is_standard = F.col("provider") == standard
+    pairs = latest.where(~is_standard).join(latest.where(is_standard).selectExpr(*point, "x AS y"), point)
+    varies = F.min("x") < F.max("x")
+    residual_squares = F.regr_syy("y", "x") - F.regr_slope("y", "x") * F.regr_sxy("y", "x")
+    return pairs.groupBy("provider").agg(
+        F.count("*").alias("pairs"),
+        F.when(varies, F.regr_slope("y", "x")).alias("slope"),
+        F.when(varies, F.regr_intercept("y", "x")).alias("intercept"),
+        F.when(varies, F.sqrt(F.greatest(residual_squares, F.lit(0.0)) / F.count("*"))).alias("rmse"),
+    )

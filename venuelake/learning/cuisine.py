@@ -1,0 +1,77 @@
+"""A restaurant's main category from the words on its menu, by naive Bayes.
+
+The model is a table of how many menus of each label hold each word, so training is an aggregation and
+prediction a join, with no limit on vocabulary or menu size. Counts also make held-out prediction
+exact and free: taking a restaurant's own words out of them gives the model trained without it.
+"""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from venuelake.functions import strict_json, text
+from venuelake.functions.columns import let
+from venuelake.operators.relational import lookup
+from venuelake.sources.workspace import materialize, write_table
+
+# Every menu holds this word, so its count for a label is that label's number of menus.
+_ANY_MENU = ""
+_SMOOTHING = 0.5
+
+
+def menu_words(menu: DataFrame, restaurants: DataFrame, min_dishes: int = 3) -> DataFrame:
+    """Distinct ``(id, label, word)`` rows for the restaurants with enough dishes; ``label`` may be null."""
+    rows = menu.selectExpr("restaurant_id AS id", "name", "description").distinct()
+    sizes = rows.groupBy("id").agg(F.count_distinct(text.label_key("name")).alias("dishes"))
+    label = let(F.get(strict_json.strings("types"), 0), lambda first: F.when(first != "", first))
+    eligible = restaurants.join(sizes.where(F.col("dishes") >= min_dishes), "id").select("id", label.alias("label"))
+    # A word says more in a dish's name than in its description, so the two are counted apart.
+    described = F.transform(text.words("description"), lambda word: F.concat(F.lit("with "), word))
+    words = rows.select("id", F.explode(F.concat(F.array(F.lit(_ANY_MENU)), text.words("name"), described)).alias("word"))
+    return materialize(lookup(words.distinct(), eligible, "id", "inner"))
+
+
+@dataclass(frozen=True)
+class CuisineModel:
+    """``counts`` has a row per word and cuisine: its ``menus``, and the cuisine's smoothed word ``total``."""
+
+    counts: DataFrame
+
+    @classmethod
+    def train(cls, words: DataFrame, path: str) -> "CuisineModel":
+        """Learn from the labelled ones of the :func:`menu_words`, and save the model in a new folder."""
+        labelled = words.where("label IS NOT NULL").withColumnRenamed("label", "cuisine")
+        vocabulary = words.agg(F.count_distinct("word")).scalar()
+        totals = labelled.groupBy("cuisine").count().select("cuisine", (F.col("count") + vocabulary * _SMOOTHING).alias("total"))
+        counts = labelled.groupBy("word", "cuisine").agg(F.count("*").alias("menus"))
+        return cls(write_table(lookup(counts, totals, "cuisine"), path))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "CuisineModel":
+        return cls(spark.read.parquet(path))
+
+    def predict(self, words: DataFrame, leave_out_own: bool = False) -> DataFrame:
+        """``(id, label, predicted, confidence)``. Set ``leave_out_own`` for the words that it was trained on."""
+        own = F.expr("int(label <=> cuisine)") if leave_out_own else F.lit(0)
+        evidence = lookup(words, self.counts, "word", "inner").withColumns({"own": own, "menus": F.col("menus") - own})
+        # Decimals add up to the same sum in any order.
+        weight = F.log1p(F.col("menus") / _SMOOTHING).cast("decimal(12, 6)")
+        candidates = evidence.groupBy("id", "cuisine", "own", "total").agg(
+            F.sum(weight).cast("double").alias("weight"), F.max("menus").alias("prior")
+        )
+        lengths = words.groupBy("id", "label").agg(F.count("*").alias("words"))
+        score = F.expr(f"ln(prior) + weight + words * ln({_SMOOTHING}D / (total - own * words))")
+        scored = lengths.join(candidates.where("prior > 0"), "id", "left").withColumn("score", score)
+        odds = scored.withColumn("odds", F.exp(F.col("score") - F.max("score").over(Window.partitionBy("id"))))
+        return odds.groupBy("id", "label").agg(
+            F.max(F.struct("score", "cuisine")).cuisine.alias("predicted"),
+            F.round(1 / F.sum("odds"), 6).alias("confidence"),
+        )
+
+
+def accuracy(predictions: DataFrame) -> DataFrame:
+    """One row: how many predictions have a label, and the share of them that agree with it."""
+    return predictions.where("label IS NOT NULL").agg(
+        F.count("*").alias("restaurants"), F.avg(F.expr("int(predicted <=> label)")).alias("accuracy")
+    )

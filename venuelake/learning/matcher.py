@@ -1,0 +1,123 @@
+"""How likely two restaurant rows are the same venue: a logistic regression on symmetric similarities."""
+
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
+
+from pyspark import inheritable_thread_target
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from venuelake.functions import geo, text
+from venuelake.operators.relational import lookup, with_computed
+
+# What providers add to a name: a leading article, and a branch, town or tag list after it.
+_NAME_DECORATION = r"(?isU)\A\s*+the\s|\s[-|]\s.*|\([^()]*+\)"
+# Points this far apart count as about a third as close as identical ones.
+_NEARBY_M = 100.0
+_MEASURES = ("spelling", "wording", "locality", "doorstep", "closeness")
+
+PROFILE_COLUMNS = ("core_name", "name_words", "address_words", "latitude", "longitude")
+
+
+def profiles(restaurants: DataFrame) -> DataFrame:
+    """Each restaurant's ``id`` with the normalised ``PROFILE_COLUMNS`` that comparisons use."""
+    return restaurants.select(
+        "id",
+        F.array_join(text.words(F.regexp_replace("name", _NAME_DECORATION, " ")), " ").alias("core_name"),
+        text.words("name").alias("name_words"),
+        text.words("address").alias("address_words"),
+        "latitude",
+        "longitude",
+    )
+
+
+def with_features(pairs: DataFrame, known: DataFrame) -> DataFrame:
+    """Add ``features`` to the ``(left_id, right_id)`` pairs whose two :func:`profiles` are known."""
+    columns = pairs.columns
+    for side in ("left", "right"):
+        sides = known.select(F.col("id").alias(f"{side}_id"), F.struct(*PROFILE_COLUMNS).alias(side))
+        pairs = lookup(pairs, sides, f"{side}_id", "inner")
+    return with_computed(pairs.withColumns(_similarities()), "features", _features()).select(*columns, "features")
+
+
+def _similarities() -> dict[str, Column]:
+    """Measures from 0 to 1, each null if a side lacks what it compares."""
+
+    def overlap(name: str) -> Column:
+        left, right = F.array_distinct(f"left.{name}"), F.array_distinct(f"right.{name}")
+        return F.try_divide(F.size(F.array_intersect(left, right)), F.least(F.size(left), F.size(right)))
+
+    lengths = (F.length("left.core_name"), F.length("right.core_name"))
+    edits = F.levenshtein("left.core_name", "right.core_name")
+    distance = geo.distance_m("left.latitude", "left.longitude", "right.latitude", "right.longitude")
+    return {
+        "spelling": F.when(F.least(*lengths) > 0, (1 - edits / F.greatest(*lengths)) ** 4),
+        "wording": overlap("name_words"),
+        "locality": overlap("address_words") ** 2,
+        "doorstep": (street_key("left.address_words") == street_key("right.address_words")).cast("double"),
+        "closeness": F.exp(-distance / _NEARBY_M),
+    }
+
+
+def street_key(address_words: str) -> Column:
+    """The house number and first word of the street, on which providers agree; null without an address."""
+    return F.when(F.size(address_words) > 0, F.slice(address_words, 1, 2))
+
+
+def _features() -> Column:
+    """The similarities centred on 0, which also stands for unknown, and the case that name and place agree."""
+    both = F.least("spelling", F.greatest("doorstep", "closeness"))
+    return F.array(*(F.coalesce(measure * 2 - 1, F.lit(0.0)) for measure in (*map(F.col, _MEASURES), both)))
+
+
+@dataclass(frozen=True)
+class Matcher:
+    model: LogisticRegressionModel
+
+    @classmethod
+    def train(cls, reviewed: DataFrame) -> "Matcher":
+        """Learn from pairs with ``features`` and a ``same_venue`` verdict; unsure ones are skipped."""
+        # Two self-evident examples keep the fit defined when there are no verdicts, or only of one kind.
+        evident = reviewed.sparkSession.range(2, numPartitions=1).selectExpr(
+            f"array_repeat(id * 2D - 1, {len(_MEASURES) + 1}) AS features", "id = 1 AS same_venue"
+        )
+        examples = reviewed.where("same_venue IS NOT NULL").select("features", "same_venue").unionByName(evident)
+        training = examples.select(array_to_vector("features").alias("features"), F.expr("double(same_venue) AS label"))
+        return cls(LogisticRegression(regParam=0.01, tol=1e-4).fit(training))
+
+    @classmethod
+    def load(cls, path: str) -> "Matcher":
+        return cls(LogisticRegressionModel.load(path))
+
+    def save(self, path: str) -> None:
+        self.model.write().save(path)
+
+    def probability(self) -> Column:
+        """The chance that a pair with ``features`` is one venue, as a plain expression."""
+        terms = (F.col("features")[index] * float(weight) for index, weight in enumerate(self.model.coefficients))
+        return F.round(1 / (1 + F.exp(-sum(terms, F.lit(self.model.intercept)))), 6)
+
+
+def held_out_probabilities(reviewed: DataFrame, folds: int = 3) -> DataFrame:
+    """Add ``probability`` and ``predicted`` from a model that saw no verdict on the pair, in either order."""
+    fold = F.pmod(F.xxhash64(F.least("left_id", "right_id"), F.greatest("left_id", "right_id")), F.lit(folds))
+
+    @inheritable_thread_target(reviewed.sparkSession)
+    def probability_in(number: int) -> Column:
+        return F.when(fold == number, Matcher.train(reviewed.where(fold != number)).probability())
+
+    with ThreadPoolExecutor(folds) as pool:
+        probability = F.coalesce(*pool.map(probability_in, range(folds)))
+    return reviewed.withColumn("probability", probability).withColumn("predicted", F.col("probability") >= 0.5)
+
+
+def precision_and_recall(predictions: DataFrame) -> DataFrame:
+    """One row on how ``predicted`` compares with the verdicts."""
+    return predictions.where("same_venue IS NOT NULL").selectExpr(
+        "count(*) AS pairs",
+        "try_divide(count_if(predicted AND same_venue), count_if(predicted)) AS precision",
+        "try_divide(count_if(predicted AND same_venue), count_if(same_venue)) AS recall",
+        "avg(int(predicted = same_venue)) AS accuracy",
+    )

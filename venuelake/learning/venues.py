@@ -1,0 +1,59 @@
+"""Grouping the whole restaurant table into real venues with a learned matcher."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from venuelake.functions import geo, text
+from venuelake.learning import matcher
+from venuelake.operators.blocking import find_partners
+from venuelake.operators.merging import links_by_key, with_clusters
+from venuelake.operators.relational import lookup, union_all
+from venuelake.sources.workspace import materialize
+
+# The width of a blocking cell, about 200 m.
+_CELL_DEGREES = 0.002
+
+
+def resolve_venues(
+    restaurants: DataFrame, profiles: DataFrame, model: matcher.Matcher, min_probability: float = 0.85
+) -> DataFrame:
+    """``(id, venue_id, venue_size)`` for every restaurant, given their :func:`matcher.profiles`.
+
+    Rows with one provider id always share a venue. Other rows are candidates if their names are at most
+    a slip apart and they share a street address or a map cell, and the model decides. Matches chain, so
+    the default threshold is stricter than an even chance.
+    """
+    distinct = materialize(profiles.groupBy(*matcher.PROFILE_COLUMNS).agg(F.min("id").alias("id")))
+
+    def accept(pairs: DataFrame) -> DataFrame:
+        scored = matcher.with_features(pairs, profiles)
+        return scored.where(model.probability() >= min_probability).select("left_id", "right_id")
+
+    # Rows with equal profiles search as one, provided the model finds such a profile telling enough.
+    originals = distinct.where(_is_identifiable()).withColumnRenamed("id", "left_id")
+    copies = lookup(profiles, originals, matcher.PROFILE_COLUMNS, "inner", nulls_match=True)
+    edges = union_all(
+        [
+            links_by_key(restaurants.where("uuid != ''"), ["provider", "uuid"]).toDF("left_id", "right_id"),
+            accept(copies.where("id != left_id").selectExpr("left_id", "id AS right_id")),
+            find_partners(_memberships(distinct), accept),
+        ]
+    )
+    return with_clusters(restaurants.select("id"), edges).toDF("id", "venue_id", "venue_size")
+
+
+def _is_identifiable() -> Column:
+    return (F.col("core_name") != "") & ((F.size("address_words") > 0) | geo.has_point())
+
+
+def _memberships(distinct: DataFrame) -> DataFrame:
+    """A block per place and spelling. The name is part of the key, so a busy address is many small blocks."""
+    street = matcher.street_key("address_words")
+    # The second grid is offset by half a cell, to join close points that a line of the first divides.
+    cells = (
+        F.when(geo.has_point(), F.xxhash64(F.lit(offset), *(F.floor(F.col(axis) / _CELL_DEGREES + offset) for axis in ("latitude", "longitude"))))
+        for offset in (0.0, 0.5)
+    )
+    places = F.array_compact(F.array(F.when(street.isNotNull(), F.xxhash64(street)), *cells))
+    spelled = distinct.where(_is_identifiable()).select("id", places.alias("places"), F.explode(text.typo_keys("core_name")).alias("spelling"))
+    return spelled.withColumn("place", F.explode("places")).select("id", F.xxhash64("place", "spelling").alias("block"))

@@ -1,0 +1,94 @@
+"""Checks of the stored tables: their JSON columns, their links and how completely they are filled."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from venuelake.functions import geo, strict_json, text
+from venuelake.functions.columns import let
+from venuelake.operators.relational import lookup, union_all
+
+# The JSON columns of each table, and the shape that each must have (None for any).
+JSON_RULES = {
+    "restaurants": {"open_closed_time": None, "images": "list", "types": "list"},
+    "menu_items": {"images": "list"},
+}
+
+
+def json_failures(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per value that breaks a ``rule``: ``null``, ``malformed`` or ``wrong_type``."""
+
+    def check(column: str, required: str | None) -> Column:
+        def judge(shape: Column) -> Column:
+            broken = F.when(F.col(column).isNull(), "null").when(shape.isNull(), "malformed")
+            return broken.when(shape != required, "wrong_type") if required else broken
+
+        rule = let(strict_json.shape(column), judge)
+        return F.struct(F.lit(column).alias("column_name"), rule.alias("rule"), F.col(column).alias("text"))
+
+    checked = union_all(
+        rows.select(F.lit(name).alias("table_name"), "id", F.inline(F.array(*(check(*rule) for rule in JSON_RULES[name].items()))))
+        for name, rows in tables.items()
+    )
+    return checked.where("rule IS NOT NULL")
+
+
+def json_summary(tables: Mapping[str, DataFrame], failures: DataFrame) -> DataFrame:
+    """One row per checked column, also for an empty table: its failures by rule, and whether it ``passed``."""
+    totals = union_all(
+        rows.agg(F.count("*").alias("total")).select(
+            F.lit(name).alias("table_name"), F.explode(F.lit(list(JSON_RULES[name]))).alias("column_name"), "total"
+        )
+        for name, rows in tables.items()
+    )
+    rule = F.col("rule")
+    return (
+        union_all([totals, failures])
+        .groupBy("table_name", "column_name")
+        .agg(
+            F.max("total").alias("total"),
+            F.count_if(rule == "null").alias("nulls"),
+            F.count_if(rule == "malformed").alias("malformed"),
+            F.count_if(rule == "wrong_type").alias("wrong_type"),
+            F.min("id").alias("first_bad_id"),
+            (F.count(rule) == 0).alias("passed"),
+        )
+    )
+
+
+def broken_links(restaurants: DataFrame, menu: DataFrame, ratings: DataFrame) -> DataFrame:
+    """``(rule, row_id, restaurant_id)`` for rows without a parent, with a stale uuid or without a rating."""
+    children = union_all(
+        rows.selectExpr(f"'{kind}' AS kind", "id AS row_id", "restaurant_id", "restaurant_uuid")
+        for kind, rows in (("menu", menu), ("rating", ratings))
+    )
+    parents = restaurants.selectExpr("id AS restaurant_id", "uuid", "true AS found")
+    offenders = lookup(children, parents, "restaurant_id").where("found IS NULL OR NOT uuid <=> restaurant_uuid")
+    unrated = parents.join(ratings.select("restaurant_id").distinct(), "restaurant_id", "left_anti")
+    return offenders.selectExpr(
+        "concat(kind, if(found, '_stale_uuid', '_without_parent')) AS rule", "row_id", "restaurant_id"
+    ).unionByName(unrated.selectExpr("'restaurant_without_rating' AS rule", "restaurant_id AS row_id", "restaurant_id"))
+
+
+def completeness(restaurants: DataFrame) -> DataFrame:
+    """Per provider and load date, how many rows fill each field. A sudden drop points to a broken spider."""
+
+    def lists_something(column: str) -> Column:
+        return F.exists(strict_json.strings(column), lambda value: value != "")
+
+    filled = {
+        "with_name": text.has_content("name"),
+        "with_address": text.has_content("address"),
+        "with_description": text.has_content("description"),
+        "with_rating": F.col("rating") > 0,
+        "with_point": geo.has_point(),
+        "with_types": lists_something("types"),
+        "with_images": lists_something("images"),
+        "with_hours": F.size(strict_json.read("open_closed_time", {"*": strict_json.NOT_NULL})) > 0,
+    }
+    return restaurants.groupBy("provider", "scraping_date").agg(
+        F.count("*").alias("loads"),
+        F.count_distinct("uuid").alias("distinct_uuids"),
+        *(F.count(F.when(condition, 1)).alias(name) for name, condition in filled.items()),
+    )

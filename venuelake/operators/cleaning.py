@@ -1,0 +1,50 @@
+"""Tidying columns of stored tables. All of it is row by row, without a shuffle."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from venuelake.functions import hours, strict_json, text
+from venuelake.functions.columns import let
+
+
+def clean_columns(rows: DataFrame, columns: Sequence[str], clean: Callable[[str], Column]) -> DataFrame:
+    """Apply one of the functions in :mod:`venuelake.functions.text` to several columns."""
+    return rows.withColumns({name: clean(name) for name in columns})
+
+
+def repair_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Repair misread UTF-8 in several columns, and flag the rows that changed as ``repaired``."""
+    before = rows.withColumn("_before", F.array(*columns))
+    repaired = clean_columns(before, columns, text.repair_encoding)
+    return repaired.withColumn("repaired", F.array(*columns) != F.col("_before")).drop("_before")
+
+
+def normalize_json_columns(restaurants: DataFrame) -> DataFrame:
+    """Rewrite lists and hours as compact, valid JSON with the days in order; null where that is impossible."""
+
+    def is_sound(strings: Column) -> Column:
+        return F.forall(strings, F.isnotnull)
+
+    def encode_list(parsed: Column) -> Column:
+        return F.when((parsed["shape"] == "list") & is_sound(parsed["value"]), F.to_json(parsed["value"]))
+
+    def encode_hours(days: Column) -> Column:
+        return F.when(is_sound(F.flatten(days.shifts)), hours.week_to_json(hours.week_of_last_mentions(days)))
+
+    lists = {name: let(strict_json.parse(name, [strict_json.STRING]), encode_list) for name in ("types", "images")}
+    return restaurants.withColumns({**lists, "open_closed_time": let(hours.stored_days("open_closed_time"), encode_hours)})
+
+
+def opening_intervals(restaurants: DataFrame) -> DataFrame:
+    """Every provider's hour labels as distinct ``(id, day_no, open_minute, close_minute)`` rows."""
+
+    def intervals(day: Column) -> Column:
+        pieces = F.split(F.array_join(day.shifts, ","), ",")
+        found = F.transform(pieces, lambda piece: hours.minute_interval(piece))
+        return F.array_distinct(found)
+
+    days = restaurants.select("id", F.explode(hours.stored_days("open_closed_time")).alias("day"))
+    shifts = days.where("day.day_no >= 0").select("id", "day.day_no", F.explode(intervals(F.col("day"))).alias("shift"))
+    return shifts.where("shift IS NOT NULL").select("id", "day_no", "shift.*")

@@ -1,0 +1,171 @@
+"""What the captures say about the crawl itself: where it went, what it missed and what changed."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from venuelake.functions import json_leaves
+from venuelake.operators import graph
+from venuelake.operators.captures import (
+    ENTITY_KEY,
+    PAGE_KEY,
+    parse,
+    read_pages,
+    readers_of,
+    to_pages,
+    with_contents,
+    with_fault,
+)
+from venuelake.operators.extraction import entry_rows
+from venuelake.operators.relational import first_per_key, id_block, lookup, with_ordinal
+from venuelake.providers import grubhub
+from venuelake.sources.workspace import materialize
+
+# Fields whose keys are ids rather than names.
+KEYED_BY_ID = ("hovercardData",)
+
+
+def matching_suggestions(pages: DataFrame) -> DataFrame:
+    """The suggestions on these pages that are the very place their search asked for."""
+    offered = pages.select(*ENTITY_KEY, "capture_id", F.posexplode("suggestions").alias("pos", "suggestion"))
+    return offered.where("suggestion.matches").select(
+        "capture_id", "pos", "provider", "run_id", F.col("entity_key").alias("place"), "suggestion.target"
+    )
+
+
+def match_search_places(captures: DataFrame, search_places: DataFrame) -> DataFrame:
+    """Where a crawl should start for each place that its provider was told to search."""
+    matches = matching_suggestions(read_pages(captures, ["suggestions"]))
+    return lookup(matches, search_places, ["provider", "place"], "left_semi")
+
+
+def links(captures: DataFrame) -> DataFrame:
+    """Every link on a current listing or menu page."""
+    return read_pages(captures, ["links"]).select("capture_id", "provider", "run_id", F.inline("links"))
+
+
+def work_list(captures: DataFrame, provider: str) -> DataFrame:
+    """Each restaurant link once per run, numbered in the order in which the listings first showed it."""
+    entries = entry_rows(read_pages(captures, ["entries"], [provider])).where("entity_key IS NOT NULL")
+    sightings = entries.selectExpr("run_id", "entity_key AS url", "capture_id AS first_capture_id", "pos AS first_pos")
+    order = ["first_capture_id", "first_pos"]
+    distinct = first_per_key(sightings, ["run_id", "url"], F.struct(*order), F.count("*").alias("times_seen"))
+    return with_ordinal(materialize(distinct), "visit_order", order, within=["run_id"])
+
+
+def missing_pages(captures: DataFrame) -> DataFrame:
+    """Pages that their predecessor announces but that have no usable capture.
+
+    Each page reports to its own key and, if it announces a successor, to that one's. Grouping the
+    reports finds the gaps without parsing the captures a second time for a self-join.
+    """
+    reports = read_pages(captures, ["has_next"]).selectExpr(
+        *PAGE_KEY[:-1],
+        """stack(2,
+            page_no, attempts, capture_id IS NOT NULL, NULL,
+            page_no + 1, 0L, false, if(has_next, capture_id, NULL)) AS (page_no, attempts, fetched, announcer)""",
+    )
+    pages = reports.groupBy(*PAGE_KEY).agg(
+        F.max("announcer").alias("capture_id"),
+        F.sum("attempts").alias("failed_attempts"),
+        F.bool_or("fetched").alias("fetched"),
+    )
+    gaps = pages.where("capture_id IS NOT NULL AND NOT fetched")
+    return gaps.withColumnRenamed("page_no", "missing_page_no").drop("fetched")
+
+
+def detail_coverage(captures: DataFrame) -> DataFrame:
+    """For each listed restaurant and run: how often it was listed, and how its detail page fared."""
+    attempts = with_fault(captures.where("kind IN ('listing', 'detail')"))
+    pages = to_pages(with_contents(attempts, ["entries"], readers_of(["entries"])), ["entries"])
+    is_detail = F.col("kind") == "detail"
+    named = F.when(is_detail, F.array("entity_key")).otherwise(F.col("entries.entity_key"))
+    mentions = pages.withColumn("entity_key", F.explode(named)).where("entity_key IS NOT NULL")
+    coverage = mentions.groupBy(*ENTITY_KEY).agg(
+        F.count_if(~is_detail).alias("entries"),
+        F.min(F.when(~is_detail, F.col("capture_id"))).alias("first_listing_id"),
+        F.max(F.when(is_detail, F.col("capture_id"))).alias("detail_capture_id"),
+        F.sum(F.when(is_detail, F.col("attempts")).otherwise(0)).alias("detail_attempts"),
+    )
+    return coverage.where("entries > 0")
+
+
+def listing_coordinates(captures: DataFrame, provider: str = grubhub.PROVIDER.name) -> DataFrame:
+    """Each listing entry's own coordinates, with its search's centre standing in for a missing axis."""
+    search = ["run_id", "entity_key", "chain"]
+    listings = read_pages(captures, ["entries"], [provider])
+    entries = listings.select(*search, "capture_id", F.explode("entries").alias("entry")).select(
+        *search, "capture_id", "entry.pos", "entry.facts.uuid", "entry.facts.latitude", "entry.facts.longitude"
+    )
+    centres = read_pages(captures, ["centre"], [provider]).where("page_no = 1").select(*search, "centre")
+    return lookup(entries, centres, search, nulls_match=True).selectExpr(
+        "capture_id",
+        "pos",
+        "uuid",
+        "coalesce(latitude, centre.latitude) AS latitude",
+        "coalesce(longitude, centre.longitude) AS longitude",
+        """(latitude IS NULL AND centre.latitude IS NOT NULL)
+            OR (longitude IS NULL AND centre.longitude IS NOT NULL) AS from_centre""",
+    )
+
+
+def run_report(captures: DataFrame) -> DataFrame:
+    """Attempts, retries, refusals and losses per provider, run and kind of page."""
+    pages = to_pages(
+        with_fault(captures),
+        [],
+        F.count_if(F.col("fault") == "blocked").alias("blocked"),
+        F.sum(F.coalesce(F.octet_length("body"), F.lit(0))).alias("body_bytes"),
+        F.min("fetched_at").alias("first_fetch"),
+        F.max("fetched_at").alias("last_fetch"),
+    )
+    return pages.groupBy("provider", "run_id", "kind").agg(
+        F.sum("attempts").alias("attempts"),
+        F.sum("blocked").alias("blocked"),
+        F.count("*").alias("pages"),
+        F.count_if(F.col("attempts") > 1).alias("retried_pages"),
+        F.count_if(F.col("capture_id").isNull()).alias("lost_pages"),
+        F.max("attempts").alias("max_attempts"),
+        F.sum("body_bytes").alias("body_bytes"),
+        F.min("first_fetch").alias("first_fetch"),
+        F.max("last_fetch").alias("last_fetch"),
+    )
+
+
+def payload_drift(captures: DataFrame) -> DataFrame:
+    """For each JSON field of each kind of page: the runs that had it, and whether it came or went."""
+    paths = json_leaves.leaf_patterns(F.when(F.col("fault").isNull(), F.col("body")), KEYED_BY_ID)
+    pages = to_pages(with_fault(captures).withColumn("paths", paths), ["paths"])
+    # The null path stands for the document itself, so its row spans all runs of its provider and kind.
+    seen = pages.select("provider", "kind", "run_id", F.explode(F.expr("concat(paths, array(NULL))")).alias("path"))
+    spans = materialize(
+        seen.groupBy("provider", "kind", "path").agg(
+            F.count("*").alias("captures"), F.min("run_id").alias("first_run"), F.max("run_id").alias("last_run")
+        )
+    )
+    overall = spans.where("path IS NULL").selectExpr("provider", "kind", "first_run AS earliest", "last_run AS latest")
+    fields = lookup(spans.where("path IS NOT NULL"), overall, ["provider", "kind"])
+    return fields.selectExpr(*spans.columns, "first_run > earliest AS appeared", "last_run < latest AS vanished")
+
+
+def crawl_depth(captures: DataFrame, provider: str) -> DataFrame:
+    """Every URL that a run's start pages lead to, the fewest links to it, and whether it was fetched."""
+    contents = ["suggestions", "links"]
+    pages = materialize(to_pages(parse(captures, contents, [provider]), [*contents, "url"]))
+    starts = matching_suggestions(pages).where("target IS NOT NULL").selectExpr("run_id", "target AS url")
+    listings = pages.where("kind = 'listing' AND capture_id IS NOT NULL")
+    arrows = listings.select("run_id", "entity_key", "page_no", "url", F.explode("links.url").alias("target"))
+    # Most links lead to pages without links of their own. Those stay out of the search and are added after it.
+    onward = lookup(arrows, listings.selectExpr("run_id", "url AS target").distinct(), ["run_id", "target"], "left_semi")
+    depths = graph.hop_counts(
+        starts.select(F.struct("run_id", "url").alias("node")),
+        onward.select(
+            F.struct("run_id", "url").alias("source"),
+            F.struct("run_id", F.col("target").alias("url")).alias("target"),
+            F.xxhash64("run_id", "entity_key", id_block("page_no")).alias("neighbourhood"),
+        ),
+    ).select("node.*", "depth")
+    beyond = lookup(arrows, depths, ["run_id", "url"], "inner").selectExpr("run_id", "target AS url", "depth + 1 AS depth")
+    reached = depths.unionByName(beyond).groupBy("run_id", "url").agg(F.min("depth").alias("depth"))
+    fetched = with_fault(captures.where(F.col("provider") == provider)).where("fault IS NULL")
+    marked = lookup(reached, fetched.selectExpr("run_id", "url", "true AS captured").distinct(), ["run_id", "url"])
+    return marked.fillna({"captured": False})

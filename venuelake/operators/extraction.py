@@ -1,0 +1,112 @@
+"""From parsed pages to rows: menus, hours, galleries and whole restaurants, for all providers alike."""
+
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from venuelake.functions import hours
+from venuelake.functions.columns import let, or_empty
+from venuelake.operators.captures import ENTITY_KEY
+from venuelake.operators.relational import first_per_key, lookup, union_all
+from venuelake.providers import PROVIDERS
+from venuelake.providers.base import FACT_TYPES, PAGE_CONTENTS, RowPer
+
+RESTAURANT_KINDS = ("listing", "detail", "photos")
+RESTAURANT_CONTENTS = ("malformed", "entries", "facts", "hours", "is_shop", "images", "has_next")
+
+
+def menu_rows(pages: DataFrame) -> DataFrame:
+    """One row per item of each page's ``menu``, with its position ``pos`` in the capture."""
+    items = pages.select("provider", "run_id", "capture_id", F.posexplode("menu").alias("pos", "item"))
+    return items.select("provider", "run_id", "capture_id", "pos", "item.*")
+
+
+def hours_rows(pages: DataFrame, week: str = "hours") -> DataFrame:
+    """One row per page and weekday, with the day's ``shifts``."""
+    days = pages.select(*ENTITY_KEY, "capture_id", F.inline(week))
+    return days.withColumn("day", hours.day_name("day_no"))
+
+
+def entry_rows(pages: DataFrame) -> DataFrame:
+    """One row per listing entry. ``entity_key`` becomes that of the restaurant's own pages."""
+    return pages.where("kind = 'listing'").select("provider", "run_id", "capture_id", F.inline("entries"))
+
+
+def walk_gallery(photo_pages: Column) -> Column:
+    """Follow pages 1, 2, ... to the first that announces no further one, or to the first gap.
+
+    Takes structs in any order that start with ``page_no`` and have ``has_next``.
+    Gives ``struct<visited, complete>``.
+    """
+
+    def walk(ordered: Column) -> Column:
+        unbroken = F.filter(ordered, lambda page, index: page.page_no == index + 1)
+        last = F.array_position(unbroken.has_next, False).cast("int")
+        visited = F.when(last > 0, F.slice(ordered, 1, last)).otherwise(unbroken)
+        return F.struct(visited.alias("visited"), (last > 0).alias("complete"))
+
+    return let(F.sort_array(F.filter(photo_pages, lambda page: page.page_no >= 1)), walk)
+
+
+def galleries(pages: DataFrame) -> DataFrame:
+    """Each restaurant's photo pages joined into one list of ``images``, with ``pages`` and ``complete``.
+
+    Refetches are gone by now, so a group holds just the pages of the one gallery that it returns.
+    """
+    fetched = F.when(F.col("capture_id").isNotNull(), F.struct("page_no", "has_next", "images"))
+    walks = pages.where("kind = 'photos'").groupBy(*ENTITY_KEY).agg(F.collect_list(fetched).alias("walk"))
+    return walks.withColumn("walk", walk_gallery(F.col("walk"))).select(
+        *ENTITY_KEY,
+        F.size("walk.visited").alias("pages"),
+        "walk.complete",
+        F.flatten("walk.visited.images").alias("images"),
+    )
+
+
+def assemble_restaurants(pages: DataFrame, providers: Collection[str] = PROVIDERS) -> DataFrame:
+    """Join listing entries, detail pages and galleries into restaurants.
+
+    ``pages`` carries the ``RESTAURANT_CONTENTS``. Each row is known by the ``capture_id`` and ``pos``
+    it started from. Its ``reason`` is null if it is fit to load, and otherwise says what is wrong.
+    The coordinates are the provider's own.
+    """
+    details = pages.where("kind = 'detail' AND capture_id IS NOT NULL").select(
+        *ENTITY_KEY, F.col("capture_id").alias("detail_id"), F.col("facts").alias("detailed"), "malformed", "is_shop", "hours"
+    )
+    candidates = union_all(
+        _candidates(pages, details, row_per, names)
+        for row_per in RowPer
+        if (names := [name for name in providers if PROVIDERS[name].row_per is row_per])
+    )
+    complete = galleries(pages).where("complete").select(*ENTITY_KEY, F.col("images").alias("gallery"))
+    needs_gallery = F.col("provider").isin(*(name for name in providers if PROVIDERS[name].needs_complete_gallery))
+    reason = (
+        F.when(F.col("detail_id").isNull(), "no_detail")
+        .when(F.col("malformed"), "malformed_detail")
+        .when(F.col("is_shop"), "shop")
+        .when(F.col("detailed").isNull(), "incomplete_detail")
+        .when(needs_gallery & F.col("gallery").isNull(), "incomplete_gallery")
+    )
+    facts = {name: F.coalesce(f"listed.{name}", f"detailed.{name}") for name in FACT_TYPES}
+    facts["types"] = or_empty(facts["types"])
+    facts["images"] = or_empty(F.coalesce("gallery", facts["images"]))
+    return lookup(candidates, complete, ENTITY_KEY).select(
+        *ENTITY_KEY,
+        "capture_id",
+        "pos",
+        *(value.alias(name) for name, value in facts.items()),
+        or_empty("hours").alias("hours"),
+        reason.alias("reason"),
+    )
+
+
+def _candidates(pages: DataFrame, details: DataFrame, row_per: RowPer, providers: list[str]) -> DataFrame:
+    chosen = F.col("provider").isin(*providers)
+    if row_per is RowPer.DETAIL_PAGE:
+        own = {"capture_id": F.col("detail_id"), "pos": F.lit(0), "listed": F.lit(None).cast(PAGE_CONTENTS["facts"])}
+        return details.where(chosen).withColumns(own)
+    entries = entry_rows(pages.where(chosen)).withColumnRenamed("facts", "listed")
+    if row_per is RowPer.FIRST_LISTING_ENTRY:
+        entries = first_per_key(entries, ENTITY_KEY, F.struct("capture_id", "pos"))
+    return lookup(entries, details.where(chosen), ENTITY_KEY)

@@ -1,0 +1,105 @@
+"""How ratings, listings and menus change from load to load.
+
+Rows are reduced to days or blocks before any window orders a whole series, so a restaurant that was
+loaded a million times does not end up in one task.
+"""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from venuelake.operators.relational import first_per_key, id_block, lookup
+from venuelake.sources.workspace import materialize
+
+_SERIES = ("provider", "uuid")
+
+
+def rating_trends(ratings: DataFrame, window_days: int = 28) -> DataFrame:
+    """Each listing's last rating per day, with the one before it and a moving mean. Zero means unrated."""
+    rated = ratings.where("created_at IS NOT NULL AND rating > 0")
+    daily = rated.groupBy(*_SERIES, F.col("created_at").cast("date").alias("day")).agg(
+        F.max_by("rating", F.struct("created_at", "id")).alias("rating")
+    )
+    by_day = Window.partitionBy(*_SERIES).orderBy("_day_no")
+    trends = {
+        "previous_rating": F.lag("rating").over(by_day),
+        "days_since": F.col("_day_no") - F.lag("_day_no").over(by_day),
+        f"mean_{window_days}d": F.avg("rating").over(by_day.rangeBetween(1 - window_days, 0)),
+    }
+    return daily.withColumn("_day_no", F.unix_date("day")).withColumns(trends).drop("_day_no")
+
+
+def listing_versions(
+    restaurants: DataFrame, tracked: tuple[str, ...] = ("name", "address", "open_closed_time")
+) -> DataFrame:
+    """One row per stretch of a listing's loads in which the tracked columns stay the same.
+
+    Changes are counted within blocks of one day's ids. One summary row per block then tells how many
+    versions came before it and whether it carries on the previous block's last one.
+    """
+    block = [*_SERIES, "scraping_date", "block"]
+    loads = restaurants.where("uuid IS NOT NULL AND scraping_date IS NOT NULL").select(
+        *_SERIES, "scraping_date", id_block("id").alias("block"), "id", F.struct(*tracked).alias("state")
+    )
+    in_block = Window.partitionBy(*block).orderBy("id")
+    changes = loads.withColumn("changed", F.col("state") != F.lag("state").over(in_block))
+    stretches = materialize(
+        changes.withColumn("changes", F.count_if("changed").over(in_block))
+        .groupBy(*block, "changes", "state")
+        .agg(F.min("id").alias("id"), F.count("*").alias("loads"))
+    )
+
+    summaries = stretches.groupBy(*block).agg(
+        F.min_by("state", "id").alias("first_state"),
+        F.max_by("state", "id").alias("last_state"),
+        F.max("changes").alias("block_changes"),
+    )
+    across = Window.partitionBy(*_SERIES).orderBy("scraping_date", "block")
+    starts_anew = ~F.col("first_state").eqNullSafe(F.lag("last_state").over(across))
+    offsets = summaries.withColumn("started", starts_anew.cast("int") + F.col("block_changes")).select(
+        *block,
+        "block_changes",
+        (F.sum("started").over(across) - F.col("block_changes")).alias("first_version"),
+        F.lead("scraping_date").over(across).alias("next_block_date"),
+    )
+
+    position = F.struct("scraping_date", "id")
+    next_date = F.expr("if(changes < block_changes, scraping_date, next_block_date)")
+    versions = stretches.join(offsets, block).groupBy(*_SERIES, F.expr("int(first_version + changes) AS version"), "state")
+    return versions.agg(
+        F.min_by("id", position).alias("first_id"),
+        F.sum("loads").alias("loads"),
+        F.min("scraping_date").alias("valid_from"),
+        F.max_by(next_date, position).alias("valid_to"),
+    ).select(*_SERIES, "version", "first_id", "state.*", "loads", "valid_from", "valid_to")
+
+
+def menu_changes(menu: DataFrame) -> DataFrame:
+    """The dishes ``added``, ``removed`` or ``edited`` since each restaurant's previous menu load."""
+    rows = menu.where("restaurant_id IS NOT NULL AND uuid IS NOT NULL AND scraping_date IS NOT NULL")
+    load = ["restaurant_id", "scraping_date"]
+    by_load = Window.partitionBy("restaurant_id").orderBy("scraping_date")
+    calendar = (
+        rows.select(*load)
+        .distinct()
+        .withColumns({"previous_load": F.lag("scraping_date").over(by_load), "next_load": F.lead("scraping_date").over(by_load)})
+    )
+    dishes = first_per_key(rows.selectExpr(*load, "uuid", "id", "struct(name, description) AS dish"), [*load, "uuid"], "id")
+    by_sighting = Window.partitionBy("restaurant_id", "uuid").orderBy("scraping_date")
+    sightings = dishes.withColumns(
+        {
+            "seen_before": F.lag("scraping_date").over(by_sighting),
+            "seen_next": F.lead("scraping_date").over(by_sighting),
+            "differs": F.col("dish") != F.lag("dish").over(by_sighting),
+        }
+    )
+    changes = lookup(sightings, calendar, load).selectExpr(
+        "restaurant_id",
+        "uuid",
+        "dish.name",
+        """stack(2,
+            CASE WHEN NOT seen_before <=> previous_load THEN 'added' WHEN differs THEN 'edited' END,
+            scraping_date, previous_load,
+            CASE WHEN NOT seen_next <=> next_load THEN 'removed' END,
+            next_load, scraping_date) AS (change, scraping_date, previous_date)""",
+    )
+    return changes.where("change IS NOT NULL").select(*load, "uuid", "change", "previous_date", "name")

@@ -1,0 +1,98 @@
+"""Shaping new rows for the catalog: stored forms, parents, rating observations and upserts."""
+
+from datetime import UTC, datetime
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from venuelake.functions import text
+from venuelake.operators.geocoding import with_geocode
+from venuelake.operators.relational import last_per_key, lookup, union_all, with_ordinal
+from venuelake.sources.workspace import materialize
+
+
+def conform_restaurants(rows: DataFrame, geocodes: DataFrame) -> DataFrame:
+    """Geocode by the address as it came, then store text in stored form and lists as JSON."""
+    texts = {name: text.stored_form(name) for name in ("provider", "uuid", "name", "address", "description", "url")}
+    lists = {name: F.to_json(name) for name in ("types", "images")}
+    return with_geocode(rows, geocodes).withColumns(texts | lists)
+
+
+def conform_menu_records(rows: DataFrame) -> DataFrame:
+    texts = {name: text.stored_form(name) for name in ("uuid", "restaurant_uuid", "name", "description")}
+    return rows.withColumns({**texts, "images": F.to_json("images")})
+
+
+def with_lists(stored: DataFrame, *columns: str) -> DataFrame:
+    """Turn JSON lists that this library wrote back into arrays."""
+    return stored.withColumns({name: F.from_json(name, "array<string>") for name in columns})
+
+
+def with_parent_id(menu: DataFrame, restaurants: DataFrame, parent_uuid: str = "parent_uuid") -> DataFrame:
+    """Add ``restaurant_id``: the lowest id with the row's parent uuid, whatever the provider; null for orphans."""
+    parents = restaurants.groupBy(F.col("uuid").alias(parent_uuid)).agg(F.min("id").alias("restaurant_id"))
+    return lookup(menu, parents, parent_uuid)
+
+
+def with_earlier_parent_id(menu_records: DataFrame, stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """:func:`with_parent_id` for a feed: an incoming restaurant is only a parent to the records after it.
+
+    Also adds ``parent_record_id``, the first incoming record with the parent uuid.
+    """
+    wanted = menu_records.selectExpr("parent_uuid AS uuid").distinct()
+    # Narrowing first lets a small batch be matched against a large table without shuffling the table.
+    known = lookup(stored.select("uuid", "id"), wanted, "uuid", "left_semi")
+    candidates = union_all([known, incoming.select("uuid", "id", "record_id")])
+    parents = candidates.groupBy(F.col("uuid").alias("parent_uuid")).agg(
+        F.min("id").alias("restaurant_id"),
+        F.min("record_id").alias("parent_record_id"),
+        F.bool_or(F.col("record_id").isNull()).alias("_stored"),
+    )
+    parent_id = F.expr("if(_stored OR parent_record_id < record_id, restaurant_id, NULL)")
+    return lookup(menu_records, parents, "parent_uuid").withColumn("restaurant_id", parent_id).drop("_stored")
+
+
+def orphans(resolved: DataFrame) -> DataFrame:
+    """The rows that :func:`with_earlier_parent_id` found no parent for, with the ``reason``."""
+    reason = (
+        F.when(F.col("parent_uuid").isNull(), "no_parent_key")
+        .when(F.col("parent_record_id").isNotNull(), "parent_later")
+        .otherwise("parent_unknown")
+    )
+    return resolved.where("restaurant_id IS NULL").withColumn("reason", reason)
+
+
+def rating_rows(new_restaurants: DataFrame, id_offset: int, loaded_at: datetime) -> DataFrame:
+    """One observation per newly loaded restaurant, rated or not. Its id is the restaurant's plus the offset."""
+    if loaded_at.tzinfo:
+        loaded_at = loaded_at.astimezone(UTC).replace(tzinfo=None)
+    return new_restaurants.select(
+        (F.col("id") + id_offset).alias("id"),
+        text.content_key("uuid").alias("uuid"),
+        "provider",
+        "rating",
+        F.col("id").alias("restaurant_id"),
+        F.col("uuid").alias("restaurant_uuid"),
+        "latitude",
+        "longitude",
+        F.lit(loaded_at.isoformat()).cast("timestamp_ntz").alias("created_at"),
+    )
+
+
+def plan_upsert(stored: DataFrame, records: DataFrame, last_id: int) -> DataFrame:
+    """The rows that records put into a table keyed by ``uuid``, with their ``id`` and ``action``.
+
+    A uuid's last record gives the values. It takes over the lowest stored id with that uuid
+    (``updated``), or gets a new id in the order of the uuids' first records (``inserted``).
+    """
+    latest = last_per_key(records, ["uuid"], "record_id", F.min("record_id").alias("first_record_id"))
+    targeted = materialize(lookup(latest, stored.groupBy("uuid").agg(F.min("id").alias("id")), "uuid"))
+    updates = targeted.where("id IS NOT NULL").withColumn("action", F.lit("updated"))
+    inserts = with_ordinal(targeted.where("id IS NULL").drop("id"), "id", ["first_record_id"], after=last_id)
+    return updates.unionByName(inserts.withColumn("action", F.lit("inserted")))
+
+
+def apply_upsert(stored: DataFrame, planned: DataFrame) -> DataFrame:
+    """The whole table after :func:`plan_upsert`; the ``action`` of untouched rows is ``kept``."""
+    kept = stored.join(planned.where("action = 'updated'").select("id"), "id", "left_anti")
+    return union_all([kept.withColumn("action", F.lit("kept")), planned]).select(*stored.columns, "action")

@@ -1,0 +1,160 @@
+"""Comparing menus with each other, and dishes across providers."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from venuelake.functions import text
+from venuelake.functions.columns import let
+from venuelake.operators import graph
+from venuelake.operators.blocking import find_partners
+from venuelake.operators.merging import dedup_menu_items
+from venuelake.operators.relational import first_per_key, lookup
+from venuelake.sources.workspace import materialize
+
+# MinHash bands. Two menus of similarity 0.8 share at least one with probability 1 - (1 - 0.8^5)^16 = 99.8%.
+_BANDS = 16
+_HASHES_PER_BAND = 5
+
+# Portions in a dish's name: an amount with its unit anywhere, or a size word at either end.
+_UNITS = "oz|ounces?|lbs?|kg|g|ml|l|in|inch|pcs?|pieces?|ct"
+_SIZE_WORDS = "small|medium|regular|large|extra large|xl|half|full"
+_PORTION = (
+    rf"""(?iU)\(?\b\d++(?:[./]\d++)? ?(?:(?:{_UNITS})\b\.?|")\)?"""
+    rf"|\A(?:{_SIZE_WORDS}) | \(?(?:{_SIZE_WORDS})\)?(?=\z| \(?\d)"
+)
+_ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'", "&amp;": "&"}
+# In shorter names, one letter tells dishes apart ("beef", "beer").
+_MIN_LENGTH_FOR_TYPOS = 10
+
+
+def dedup_per_restaurant(menu: DataFrame) -> DataFrame:
+    """Each restaurant's dishes once. ``lost_if_global`` marks those that a table-wide dedup would drop."""
+    kept = dedup_menu_items(menu, ["restaurant_id"])
+    firsts = menu.groupBy("uuid").agg(F.min("id").alias("_first"))
+    return lookup(kept, firsts, "uuid").withColumn("lost_if_global", F.expr("coalesce(_first < id, false)")).drop("_first")
+
+
+def similar_menus(menu: DataFrame, min_similarity: float = 0.8, min_dishes: int = 5) -> DataFrame:
+    """For each restaurant that has one, another whose set of dishes has at least this Jaccard similarity.
+
+    Menus are summarised by aggregates and compared by joins, so none is ever gathered into a list.
+    Identical menus are paired by fingerprint and then search as one. Candidates come from MinHash
+    bands, which are tuned for a threshold of 0.8 or more, and every reported similarity is exact.
+    """
+    named = menu.select(F.col("restaurant_id").alias("id"), text.label_key("name").alias("dish"))
+    dishes = materialize(named.dropna().distinct())
+    menus = materialize(_signatures(dishes).where(F.col("dishes") >= min_dishes))
+    originals = first_per_key(menus, ["fingerprint"], "id", F.max("id").alias("last_copy"))
+
+    twins = lookup(menus, originals.selectExpr("fingerprint", "id AS original", "last_copy"), "fingerprint")
+    identical = twins.where("original != last_copy").selectExpr(
+        "id AS restaurant_id", "dishes", "if(id = original, last_copy, original) AS similar_id", "1D AS similarity"
+    )
+
+    def verify(pairs: DataFrame) -> DataFrame:
+        for side in ("left", "right"):
+            pairs = lookup(pairs, menus.selectExpr(f"id AS {side}_id", f"dishes AS {side}_dishes"), f"{side}_id", "inner")
+        size_ratio = F.least("left_dishes", "right_dishes") / F.greatest("left_dishes", "right_dishes")
+        offered = lookup(pairs.where(size_ratio >= min_similarity), dishes.withColumnRenamed("id", "left_id"), "left_id", "inner")
+        shared = lookup(offered, dishes.withColumnRenamed("id", "right_id"), ["right_id", "dish"], "left_semi")
+        scored = shared.groupBy(*pairs.columns).agg(F.expr("count(*) / (left_dishes + right_dishes - count(*)) AS similarity"))
+        return scored.where(F.col("similarity") >= min_similarity)
+
+    near = find_partners(originals.select("id", F.explode("bands").alias("block")), verify).selectExpr(
+        "stack(2, left_id, left_dishes, right_id, right_id, right_dishes, left_id) AS (restaurant_id, dishes, similar_id)",
+        "similarity",
+    )
+    return first_per_key(identical.unionByName(near), ["restaurant_id"], F.expr("struct(-similarity, similar_id)"))
+
+
+def _signatures(dishes: DataFrame) -> DataFrame:
+    """Per menu: its number of ``dishes``, a 128-bit ``fingerprint`` of the set, and its MinHash ``bands``."""
+
+    def band(number: int) -> str:
+        seeds = range(number * _HASHES_PER_BAND, (number + 1) * _HASHES_PER_BAND)
+        return "xxhash64(" + ", ".join(f"min(xxhash64({seed}, dish_hash))" for seed in seeds) + ")"
+
+    return (
+        dishes.withColumn("dish_hash", F.xxhash64("dish"))
+        .groupBy("id")
+        .agg(
+            F.count("*").alias("dishes"),
+            F.expr("array(bit_xor(dish_hash), bit_xor(xxhash64(1, dish))) AS fingerprint"),
+            F.expr(f"array({', '.join(map(band, range(_BANDS)))}) AS bands"),
+        )
+    )
+
+
+def unified_menus(menu: DataFrame, owners: DataFrame) -> DataFrame:
+    """One clean menu per venue. ``owners`` gives each restaurant ``id``'s ``provider`` and ``survivor_id``.
+
+    Rows are one dish if their names agree after repairing encodings and entities and setting aside case,
+    accents, punctuation, word order, plurals and portions; or if two providers' names for it are a
+    single slip apart. A dish is known by its lowest menu id and named by its commonest tidy spelling.
+    """
+    venues = owners.selectExpr("id AS restaurant_id", "survivor_id AS venue_id", "provider")
+    served = lookup(menu.where(text.has_content("name")), venues, "restaurant_id", "inner")
+    described = F.when(text.has_content("description"), F.struct("id", "description"))
+    spellings = served.groupBy("venue_id", "provider", "name").agg(
+        F.min("id").alias("id"),
+        F.count("*").alias("menu_rows"),
+        F.max(described).alias("described"),
+        F.max("scraping_date").alias("last_seen"),
+    )
+    spellings = materialize(_with_dish_key(spellings))
+
+    keys = spellings.groupBy("venue_id", "dish_key").agg(F.min("id").alias("id"), F.collect_set("provider").alias("providers"))
+    keys = materialize(keys)
+    rooted = keys.join(graph.component_roots(_misspellings(keys)), "id", "left")
+    dish_ids = rooted.select("venue_id", "dish_key", F.coalesce("root", "id").alias("dish_id"))
+    preference = F.expr("struct(name NOT IN (upper(name), lower(name)), menu_rows, -id)")
+    return (
+        spellings.join(dish_ids, ["venue_id", "dish_key"])
+        .groupBy("venue_id", "dish_id")
+        .agg(
+            F.max_by("name", preference).alias("name"),
+            _tidy(F.max("described").description).alias("description"),
+            F.sort_array(F.collect_set("portion")).alias("portions"),
+            F.sort_array(F.collect_set("provider")).alias("providers"),
+            F.sum("menu_rows").alias("menu_rows"),
+            F.max("last_seen").alias("last_seen"),
+        )
+    )
+
+
+def _tidy(raw: Column) -> Column:
+    """Readable text from text that may have been misread up to twice and may still hold entities."""
+    readable = let(let(raw, text.repair_encoding), text.repair_encoding)
+    for entity, character in _ENTITIES.items():
+        readable = text.replace(readable, entity, character)
+    return F.trim(F.regexp_replace(readable, r"(?U)\s+", " "))
+
+
+def _with_dish_key(spellings: DataFrame) -> DataFrame:
+    """Split the tidied ``name`` from its ``portion``, and add the ``dish_key`` under which names agree."""
+    tidied = spellings.withColumn("name", _tidy(F.col("name")))
+    portion = F.lower(F.array_join(F.regexp_extract_all("name", F.lit(_PORTION), 0), " "))
+    bare = F.btrim(F.regexp_replace(F.regexp_replace("name", _PORTION, " "), " +", " "), F.lit(" ,-"))
+    split = tidied.withColumns(
+        {
+            "name": F.coalesce(F.nullif(bare, F.lit("")), "name"),
+            "portion": F.nullif(F.trim(F.regexp_replace(portion, "[() ]+", " ")), F.lit("")),
+        }
+    )
+    singulars = F.transform(text.words("name"), lambda word: F.regexp_replace(word, r"(?<=\p{L}{2}[^s])s\z", ""))
+    key = F.array_join(F.sort_array(singulars), " ")
+    return split.withColumn("dish_key", F.coalesce(F.nullif(key, F.lit("")), "name"))
+
+
+def _misspellings(keys: DataFrame) -> DataFrame:
+    """Edges between two keys of a venue that are one slip apart and that no provider lists side by side.
+
+    Where three or more keys are that close, or a digit is involved, they are a range of products.
+    """
+    wordy = keys.where((F.length("dish_key") >= _MIN_LENGTH_FOR_TYPOS) & ~F.col("dish_key").rlike(r"\d"))
+    variants = wordy.select("venue_id", F.struct("id", "providers", "dish_key").alias("key"), F.explode(text.typo_keys("dish_key")).alias("variant"))
+    close = variants.groupBy("venue_id", "variant").agg(F.count("*").alias("keys"), F.min("key").alias("one"), F.max("key").alias("other"))
+    # Equal lengths with different letters mean a substitution, which more often makes another word.
+    slipped = "length(one.dish_key) != length(other.dish_key) OR sort_array(split(one.dish_key, '')) = sort_array(split(other.dish_key, ''))"
+    pairs = close.where("keys = 2 AND NOT arrays_overlap(one.providers, other.providers)").where(slipped)
+    return pairs.selectExpr("one.id AS one", "other.id AS other")

@@ -1,0 +1,200 @@
+"""Merging duplicate restaurants and carrying the result over to their menus and ratings.
+
+A merge has two passes. Rows at exactly the same point form a *site*; then sites with the same name
+and address, ignoring case and accents, form a *venue*. The lowest id survives each time. Groups are
+only ever aggregated and joined back, so a point that half the table shares costs no more than others.
+"""
+
+import hashlib
+import sys
+from collections.abc import Iterator, Sequence
+from itertools import groupby
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from venuelake.functions import geo, text
+from venuelake.operators import graph
+from venuelake.operators.relational import first_per_key, id_block, lookup, union_all
+from venuelake.sources.workspace import materialize
+
+# Tasks carry this module's helper with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# A group with more members than this is never held in memory as a whole.
+LARGE_GROUP = 100_000
+
+_SITE_KEY = ("latitude", "longitude", "_alone")
+_VENUE_KEY = ("_name", "_address")
+
+
+def _with_venue_key(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({"_name": text.fold("name"), "_address": text.fold("address")})
+
+
+def assign_survivors(restaurants: DataFrame) -> DataFrame:
+    """For every restaurant ``id``: its ``survivor_id`` and that survivor's ``merged_rating``.
+
+    ``group_size`` is the size of the last group that the survivor won (1 if it met no duplicate), and
+    ``in_group`` tells whether this row was a member of that group rather than of an earlier one.
+    """
+    located = restaurants.withColumn("_alone", F.when(~geo.has_point(), F.col("id")))
+    sites = first_per_key(
+        located.select(*_SITE_KEY, "id", "name", "address", "rating"),
+        _SITE_KEY,
+        "id",
+        F.count("*").alias("site_size"),
+        F.avg("rating").alias("site_rating"),
+    )
+    sites = materialize(
+        _with_venue_key(sites).selectExpr(*_SITE_KEY, *_VENUE_KEY, "id AS site_id", "site_size", "site_rating")
+    )
+    venues = sites.groupBy(*_VENUE_KEY).agg(
+        F.min("site_id").alias("venue_id"), F.count("*").alias("venue_size"), F.avg("site_rating").alias("venue_rating")
+    )
+    placed = lookup(sites, venues.where("venue_size > 1"), _VENUE_KEY).drop(*_VENUE_KEY)
+    return lookup(located.select("id", *_SITE_KEY), placed, _SITE_KEY, "inner", nulls_match=True).selectExpr(
+        "id",
+        "coalesce(venue_id, site_id) AS survivor_id",
+        "coalesce(venue_rating, site_rating) AS merged_rating",
+        "coalesce(venue_size, site_size) AS group_size",
+        "venue_id IS NULL OR id = site_id AS in_group",
+    )
+
+
+def survivor_updates(assigned: DataFrame, large_group: int = LARGE_GROUP) -> DataFrame:
+    """``(id, merged_uuid, merged_rating)`` for each survivor that absorbed other rows.
+
+    The new uuid is the MD5 of its group's ids, ascending and joined by ``", "``. MD5 cannot be computed
+    in parts, so a large group's text is rendered in parallel, block by block, and streamed through it.
+    """
+    members = assigned.where("group_size > 1 AND in_group")
+    listed = F.array_join(F.sort_array(F.collect_list("id")), ", ")
+    is_large = F.col("group_size") > large_group
+    small = members.where(~is_large).groupBy("survivor_id").agg(F.md5(listed).alias("merged_uuid"))
+    blocks = members.where(is_large).groupBy("survivor_id", id_block("id").alias("block")).agg(listed.alias("ids"))
+    in_order = blocks.repartition("survivor_id").sortWithinPartitions("survivor_id", "block")
+    large = in_order.mapInArrow(_stream_digests, "survivor_id bigint, merged_uuid string")
+    survivors = members.where("id = survivor_id").join(small.unionByName(large), "survivor_id")
+    return survivors.select("id", "merged_uuid", "merged_rating")
+
+
+def _stream_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    blocks = (block for batch in batches for block in zip(batch["survivor_id"].to_pylist(), batch["ids"]))
+    for survivor_id, group in groupby(blocks, key=lambda block: block[0]):
+        digest = hashlib.md5(usedforsecurity=False)
+        for position, (_, ids) in enumerate(group):
+            digest.update(b", " if position else b"")
+            digest.update(ids.as_buffer())
+        yield pa.record_batch({"survivor_id": [survivor_id], "merged_uuid": [digest.hexdigest()]})
+
+
+def merged_restaurants(restaurants: DataFrame, assigned: DataFrame) -> DataFrame:
+    """The survivors with all their columns; only ``uuid`` and ``rating`` change."""
+    survivors = restaurants.join(assigned.where("id != survivor_id").select("id"), "id", "left_anti")
+    updated = survivors.join(survivor_updates(assigned), "id", "left")
+    changes = {"uuid": F.coalesce("merged_uuid", "uuid"), "rating": F.coalesce("merged_rating", "rating")}
+    return updated.withColumns(changes).select(*restaurants.columns)
+
+
+def extend_id_map(id_map: DataFrame, assigned: DataFrame, merge_no: int) -> DataFrame:
+    """Add a merge's removed rows to the id map, and forward the entries whose survivor it removed."""
+    removed = assigned.where("id != survivor_id").select("id", "survivor_id")
+    forwards = removed.selectExpr("id AS survivor_id", "survivor_id AS _next")
+    earlier = lookup(id_map, forwards, "survivor_id").withColumn("survivor_id", F.coalesce("_next", "survivor_id"))
+    return earlier.drop("_next").unionByName(removed.withColumn("removed_by_merge", F.lit(merge_no)))
+
+
+def with_survivor_id(rows: DataFrame, id_map: DataFrame) -> DataFrame:
+    """Add the ``survivor_id`` that the map gives for each row's ``restaurant_id``, or null."""
+    return lookup(rows, id_map.selectExpr("id AS restaurant_id", "survivor_id"), "restaurant_id")
+
+
+def move_menu_items(menu: DataFrame, id_map: DataFrame) -> DataFrame:
+    """Point menu rows at their restaurant's survivor and flag them ``moved``. ``restaurant_uuid`` stays."""
+    changes = {
+        "restaurant_id": F.coalesce("survivor_id", "restaurant_id"),
+        "moved": F.expr("coalesce(survivor_id != restaurant_id, false)"),
+    }
+    return with_survivor_id(menu, id_map).withColumns(changes).drop("survivor_id")
+
+
+def dedup_menu_items(menu: DataFrame, within: Sequence[str] = (), *totals: Column) -> DataFrame:
+    """Keep the lowest id per ``uuid``, counting its ``copies``. Rows without a uuid all stay.
+
+    Some providers key a dish by its name alone, so table-wide one restaurant's "Fries" displaces every
+    other's. Pass ``within=["restaurant_id"]`` to avoid that.
+    """
+    keyed = menu.withColumn("_alone", F.when(F.col("uuid").isNull(), F.col("id")))
+    kept = first_per_key(keyed, [*within, "uuid", "_alone"], "id", F.count("*").alias("copies"), *totals)
+    return kept.drop("_alone")
+
+
+def rekey_ratings(ratings: DataFrame, id_map: DataFrame, merged_uuids: DataFrame) -> DataFrame:
+    """Give ratings their venue's ``merged_uuid`` as ``restaurant_uuid``. ``restaurant_id`` stays as provenance.
+
+    Adds ``survivor_id`` as :func:`with_survivor_id` does. Survivors need no entry of their own in the map.
+    """
+    mapped = with_survivor_id(ratings, id_map).withColumn("_venue", F.coalesce("survivor_id", "restaurant_id"))
+    keyed = lookup(mapped, merged_uuids.selectExpr("id AS _venue", "merged_uuid"), "_venue")
+    return keyed.withColumn("restaurant_uuid", F.coalesce("merged_uuid", "restaurant_uuid")).drop("_venue", "merged_uuid")
+
+
+def point_groups(restaurants: DataFrame) -> DataFrame:
+    """The groups of the first pass. Several ``distinct_names`` warn of different businesses at one point."""
+    point = ["latitude", "longitude"]
+    located = restaurants.where(geo.has_point())
+    names = located.groupBy(*point).agg(F.count_distinct(text.fold("name")).alias("distinct_names"))
+    return _duplicate_groups(located, point).join(names, point)
+
+
+def name_address_groups(restaurants: DataFrame) -> DataFrame:
+    """The groups that the second pass would find if there were no first, with the survivor's spelling."""
+    keyed = _with_venue_key(restaurants.where("name IS NOT NULL AND address IS NOT NULL"))
+    return _duplicate_groups(keyed, _VENUE_KEY, ["name", "address"]).drop(*_VENUE_KEY)
+
+
+def _duplicate_groups(rows: DataFrame, key: Sequence[str], from_survivor: Sequence[str] = ()) -> DataFrame:
+    """Groups of two or more with all their ``member_ids``.
+
+    Blocks of ids are gathered and sorted in parallel; a group's own task only strings its blocks together.
+    """
+    blocks = rows.groupBy(*key, id_block("id")).agg(
+        F.min("id").alias("id"),
+        F.sort_array(F.collect_list("id")).alias("ids"),
+        F.sum("rating").alias("rating_sum"),
+        F.count("rating").alias("ratings"),
+        *(F.min_by(name, "id").alias(name) for name in from_survivor),
+    )
+    groups = blocks.groupBy(*key).agg(
+        F.min("id").alias("survivor_id"),
+        *(F.min_by(name, "id").alias(name) for name in from_survivor),
+        F.sum(F.size("ids")).alias("members"),
+        F.flatten(F.sort_array(F.collect_list("ids"))).alias("member_ids"),
+        F.try_divide(F.sum("rating_sum"), F.sum("ratings")).alias("mean_rating"),
+    )
+    return groups.where("members > 1")
+
+
+def links_by_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Edges that connect all rows with equal, non-null keys: from each ``id`` to the ``lowest`` of its group."""
+    groups = rows.groupBy(*key).agg(F.min("id").alias("lowest"), F.count("*").alias("members"))
+    return lookup(rows.select("id", *key), groups.where("members > 1"), key, "inner").select("id", "lowest")
+
+
+def with_clusters(rows: DataFrame, edges: DataFrame, *totals: Column) -> DataFrame:
+    """Add each row's ``cluster_id`` (the lowest id that edges connect it to), ``cluster_size`` and totals."""
+    rooted = rows.join(graph.component_roots(edges), "id", "left")
+    members = rooted.withColumn("cluster_id", F.coalesce("root", "id")).drop("root")
+    clusters = members.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"), *totals)
+    return lookup(members, clusters, "cluster_id")
+
+
+def transitive_clusters(restaurants: DataFrame) -> DataFrame:
+    """Follow equal points, equal names and addresses, and equal provider ids through chains of any length."""
+    keyed = _with_venue_key(restaurants)
+    edges = union_all(links_by_key(keyed, key) for key in (["latitude", "longitude"], _VENUE_KEY, ["provider", "uuid"]))
+    clustered = with_clusters(restaurants.select("id", "rating"), edges, F.avg("rating").alias("cluster_rating"))
+    return clustered.drop("rating")

@@ -1,0 +1,151 @@
+"""Columns and types for records whose fields are not known in advance."""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
+
+from venuelake.functions import geo, text
+from venuelake.functions.columns import let
+from venuelake.operators.records import payload_members
+from venuelake.operators.relational import lookup
+
+# A table cannot be arbitrarily wide. Beyond this, keys are data rather than field names.
+MAX_COLUMNS = 4096
+
+# The first type with a word that a column's name contains. The bigint rule holds for menus only.
+TYPE_WORDS = {
+    "bigint": ("restaurant_id",),
+    "json": ("open_closed_time", "types", "image"),
+    "text": ("description",),
+    "date": ("scraping_date",),
+    "double": ("latitude", "longitude", "rating"),
+    "point": ("location",),
+}
+
+
+def with_cells(parsed: DataFrame, with_source: bool = False) -> DataFrame:
+    """Add ``cells``: the payload's members under safe column names, in document order."""
+    members = payload_members(with_source=with_source)
+    return parsed.withColumn("cells", F.transform(members, lambda m: m.withField("key", text.safe_name(m.key))))
+
+
+def cell_values(ignore_case: bool = False) -> Column:
+    """``cells`` as a map from column name to value. Where two keys share a name, the later one wins."""
+
+    def last_of_each(backwards: Column, names: Column) -> Column:
+        distinct = F.array_distinct(names)
+        positions = F.transform(distinct, lambda name: F.array_position(names, name).cast("int"))
+        return F.map_from_arrays(distinct, F.transform(positions, lambda at: F.element_at(backwards, at)["value"]))
+
+    def to_map(backwards: Column) -> Column:
+        names = F.transform(backwards, lambda cell: F.lower(cell.key) if ignore_case else cell.key)
+        return let(names, lambda bound: last_of_each(backwards, bound))
+
+    return let(F.reverse("cells"), to_map)
+
+
+def design_columns(records: DataFrame) -> DataFrame:
+    """The columns of each sheet's table, from records with ``cells``.
+
+    A sheet's first record creates the table and has its columns typed by name. Later ones are text.
+    """
+    cells = records.select("sheet", "record_id", F.explode(cell_values()).alias("column_name", "value"))
+    columns = cells.groupBy("sheet", "column_name").agg(
+        F.min("record_id").alias("first_record_id"),
+        F.count_if(F.expr("value.is_set AND NOT value.text <=> ''")).alias("filled"),
+    )
+    founders = records.groupBy("sheet").agg(F.min("record_id").alias("founding_record_id"))
+    column_type = F.when(F.expr("first_record_id = founding_record_id"), _type_by_name()).otherwise("text")
+    return lookup(columns, founders, "sheet").select(
+        "sheet", "column_name", column_type.alias("column_type"), "first_record_id", "filled"
+    )
+
+
+def _type_by_name() -> Column:
+    name = F.lower("column_name")
+    rules = {column_type: name.rlike("|".join(words)) for column_type, words in TYPE_WORDS.items()}
+    rules["bigint"] &= F.col("sheet") == "menu_items"
+    return F.coalesce(*(F.when(applies, column_type) for column_type, applies in rules.items()), F.lit("varchar"))
+
+
+def typed_rows(records: DataFrame, columns: Sequence[Row]) -> DataFrame:
+    """Records with ``cells`` (and their sources) as rows of the designed columns; misfits become null."""
+    names = storable_names([column.column_name for column in columns], taken=["record_id"])
+    values = (_cast(F.col("values")[column.column_name], column.column_type) for column in columns)
+    return records.withColumn("values", cell_values()).select(
+        "record_id", *(value.alias(name) for name, value in zip(names, values))
+    )
+
+
+def _cast(value: Column, column_type: str) -> Column:
+    match column_type:
+        case "bigint":
+            return value.text.try_cast("bigint")
+        case "double":
+            quoted = value.source.startswith('"')
+            return F.when(quoted, text.to_number(value.text)).otherwise(value.text.try_cast("double"))
+        case "date":
+            return text.to_date(value.text)
+        case "json":
+            return F.when(value.is_set, value.source)
+        case "point":
+            numbers = F.regexp_extract_all(value.source, F.lit(text.DECIMAL), 0).cast("array<double>")
+            return F.when(F.size(numbers) == 2, geo.location(numbers[0], numbers[1]))
+        case _:
+            return value.text
+
+
+def storable_names(names: Sequence[str], taken: Sequence[str] = ()) -> list[str]:
+    """The names, with ``_`` added to any that is empty or differs from an earlier one only in case."""
+    used, result = {"", *map(str.lower, taken)}, []
+    for name in names:
+        while name.lower() in used:
+            name += "_"
+        used.add(name.lower())
+        result.append(name)
+    return result
+
+
+def unknown_columns(records: DataFrame, known: Sequence[str]) -> dict[str, int]:
+    """The names in ``cells`` that are not known in any case, as first spelled, with their first record ids."""
+    cells = records.select("record_id", F.posexplode("cells.key").alias("pos", "column_name"))
+    unknown = cells.where(~F.lower("column_name").isin(*map(str.lower, known)))
+    firsts = unknown.groupBy(F.lower("column_name")).agg(F.min(F.struct(*cells.columns)).alias("first"))
+    return {first.column_name: first.record_id for first in collect_columns(firsts.select("first.*"))}
+
+
+def collect_columns(columns: DataFrame) -> list[Row]:
+    """A sorted list of column descriptions, for building a schema. Raises if no table could be that wide."""
+    found = columns.take(MAX_COLUMNS + 1)
+    if len(found) > MAX_COLUMNS:
+        raise ValueError(f"the records have more than {MAX_COLUMNS} different fields")
+    return sorted(found)
+
+
+def text_columns(records: DataFrame, since: Mapping[str, int | None]) -> DataFrame:
+    """Each ``record_id`` with the named ``cells`` in stored form; null before the record that added a column."""
+
+    def value(name: str, first_record_id: int | None) -> Column:
+        stored = text.stored_form(F.col("values")[name.lower()].text)
+        return stored if first_record_id is None else F.when(F.col("record_id") >= first_record_id, stored)
+
+    mapped = records.select("record_id", cell_values(ignore_case=True).alias("values"))
+    return mapped.select("record_id", *(value(*column).alias(column[0]) for column in since.items()))
+
+
+def infer_types(parsed: DataFrame) -> DataFrame:
+    """For each sheet and payload key: how many values look like INT, FLOAT or TEXT, and the widest of those."""
+    members = parsed.select("sheet", F.inline(payload_members()))
+    scalar = text.trim("value.text")
+    value_class = (
+        F.when(scalar.rlike(r"\A[0-9]*+\z"), "INT")
+        .when(scalar.rlike(r"\A[0-9]*+\.[0-9]*+\z"), "FLOAT")
+        .when(F.col("value.is_set"), "TEXT")
+    )
+    classified = members.select("sheet", F.col("key").alias("field"), value_class.alias("class"))
+    counts = {name: F.count_if(F.col("class") == name) for name in ("INT", "FLOAT", "TEXT")}
+    return classified.groupBy("sheet", "field").agg(
+        F.coalesce(*(F.when(count > 0, name) for name, count in reversed(counts.items()))).alias("column_type"),
+        *(count.alias(f"{name.lower()}_values") for name, count in counts.items()),
+    )

@@ -1,0 +1,164 @@
+"""Exact neighbour searches between restaurant locations, as equi-joins on grid cells.
+
+The grid divides three-dimensional space, so the poles and the date line need no special care. Rows
+at one point are first reduced to a *site*, and the grid is refined wherever sites are dense, so a
+crowded town centre does not turn into a comparison of all its pairs.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from venuelake.functions import geo, text
+from venuelake.operators import graph
+from venuelake.operators.relational import lookup, union_all
+from venuelake.sources.workspace import materialize
+
+_AXES = ("x", "y", "z")
+_POSITION = ("latitude", "longitude", *_AXES)
+# Each finer grid has cells of a quarter the width.
+_REFINEMENT = 4
+# Far more than floating point can be off by in a position, in metres.
+_SLACK_M = 1e-6
+# A cell with more sites than this is judged by its bounding box before its sites are looked at.
+_CROWD = 16
+
+
+def sites(restaurants: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row per distinct point (and ``by`` value), known by its lowest restaurant id."""
+    points = restaurants.where(geo.has_point()).groupBy("latitude", "longitude", *by)
+    return points.agg(F.min("id").alias("site_id")).withColumns(geo.cartesian())
+
+
+def namesakes_within(restaurants: DataFrame, radius_m: float = 100.0) -> DataFrame:
+    """Pairs of sites with the same folded name within the radius: duplicates that the exact merge misses."""
+    named = sites(restaurants.where(text.has_content("name")).withColumn("name", text.fold("name")), ["name"])
+    width = F.lit(2 * radius_m)
+    others = named.select("name", _cell(width).alias("cell"), _as_other())
+    pairs = lookup(_with_reachable_cells(named, F.lit(radius_m), width), others, ["name", "cell"], "inner")
+    measured = pairs.where("site_id < other.site_id").select(
+        F.col("site_id").alias("left_id"), F.col("other.site_id").alias("right_id"), _distance().alias("distance_m")
+    )
+    return measured.where(F.col("distance_m") <= radius_m)
+
+
+def nearest_sites(restaurants: DataFrame, count: int = 5, radius_m: float = 1000.0) -> DataFrame:
+    """Each site's closest others within the radius, by distance in whole millimetres and then by id.
+
+    A site first gets a distance within which it is sure to have enough neighbours, and then searches
+    the grid whose cells are about that wide.
+    """
+    reach = F.least(F.col("sure_within") + 0.002, F.lit(radius_m))
+    level = F.floor(F.log(float(_REFINEMENT), 2 * radius_m / reach))
+    bounded = _with_sure_distance(sites(restaurants), count)
+    seekers = materialize(bounded.select("site_id", *_POSITION, reach.alias("reach"), level.alias("level")))
+
+    width = 2 * radius_m / F.pow(float(_REFINEMENT), "level")
+    levels_in_use = seekers.agg(F.collect_set("level")).scalar()
+    indexed = seekers.withColumn("levels", levels_in_use).withColumn("level", F.explode("levels"))
+    others = indexed.select("level", _cell(width).alias("cell"), _as_other())
+    pairs = lookup(_with_reachable_cells(seekers, F.col("reach"), width), others, ["level", "cell"], "inner")
+    near = pairs.where("site_id != other.site_id").withColumn("distance_m", _distance()).where("distance_m <= reach")
+    closest_first = Window.partitionBy("site_id").orderBy(F.floor(F.col("distance_m") * 1000 + 0.5), "other.site_id")
+    ranked = near.select(
+        "site_id", F.row_number().over(closest_first).alias("place"), F.col("other.site_id").alias("neighbour_id"), "distance_m"
+    )
+    return ranked.where(F.col("place") <= count)
+
+
+def _with_sure_distance(points: DataFrame, count: int) -> DataFrame:
+    """Add ``sure_within``: a distance that holds at least ``count`` other sites, or null.
+
+    Any ``count`` other sites prove such a bound. Those next to a site along a Z-order curve are mostly
+    close to it, which makes the bound tight.
+    """
+
+    def spread_bits(degrees: str) -> Column:
+        scaled = F.floor(F.pmod(degrees, F.lit(360.0)) / 360 * (2**31 - 1))
+        return F.conv(F.bin(scaled), 4, 10).cast("bigint")
+
+    along_curve = points.withColumn("_curve", spread_bits("latitude") * 2 + spread_bits("longitude"))
+    stretches = along_curve.repartitionByRange("_curve", "site_id").withColumn("_stretch", F.spark_partition_id())
+    around = Window.partitionBy("_stretch").orderBy("_curve").rowsBetween(-count, count)
+    nearby = stretches.withColumn("_nearby", F.collect_list(F.struct("latitude", "longitude")).over(around))
+    distances = F.transform("_nearby", lambda near: geo.distance_m("latitude", "longitude", near.latitude, near.longitude))
+    return nearby.select(*points.columns, F.get(F.sort_array(distances), count).alias("sure_within"))
+
+
+def districts(restaurants: DataFrame, radius_m: float = 150.0, min_neighbours: int = 4) -> DataFrame:
+    """Density-based clusters of sites (DBSCAN): each site's ``role``, ``district_id`` and ``neighbours``."""
+    contacts = _contacts(sites(restaurants), radius_m, max(_CROWD, min_neighbours))
+    counted = materialize(contacts.groupBy("site_id").agg((F.sum("sites") - 1).alias("neighbours")))
+    is_core = F.col("neighbours") >= min_neighbours
+    cores = counted.where(is_core).select("site_id")
+    to_cores = lookup(contacts, cores.withColumnRenamed("site_id", "anchor"), "anchor", "left_semi")
+    roots = graph.component_roots(to_cores.join(cores, "site_id", "left_semi").select("site_id", "anchor"))
+    offers = lookup(to_cores, roots.withColumnRenamed("id", "anchor"), "anchor")
+    chosen = offers.groupBy("site_id").agg(F.min(F.coalesce("root", "anchor")).alias("district_id"))
+    role = F.when(is_core, "core").when(F.col("district_id").isNotNull(), "border").otherwise("isolated")
+    return counted.join(chosen, "site_id", "left").select("site_id", role.alias("role"), "district_id", "neighbours")
+
+
+def _contacts(points: DataFrame, radius_m: float, crowd: int) -> DataFrame:
+    """``(site_id, anchor, sites)``: how many sites lie within the radius of each site, itself included.
+
+    Sites are counted under their ``anchor``. That is their own id, except in a crowded cell of half the
+    radius, whose sites are all neighbours of each other and share their lowest id. A crowded cell that
+    lies wholly inside or outside the radius is settled at once; only those on the edge are split.
+    """
+    width = 2 * radius_m
+    seekers = _with_reachable_cells(points, F.lit(radius_m), F.lit(width))
+    pool = points.withColumn("anchor", F.lit(None).cast("bigint"))
+    chord_m = geo.chord_m(radius_m)
+    settled = []
+    while True:
+        pool = pool.withColumns({"cell": _cell(F.lit(width)), "part": _cell(F.lit(width / _REFINEMENT))})
+        parts = pool.groupBy("part").agg(F.count("*").alias("sites"), F.min("site_id").alias("lowest"))
+        crowded = parts.where((F.col("sites") > crowd) & F.lit(width > _SLACK_M)).drop("sites")
+        pool = materialize(lookup(pool, crowded, "part").withColumn("anchor", F.coalesce("anchor", "lowest", "site_id")))
+        singles = pool.where("lowest IS NULL").select("cell", "anchor", F.lit(1).alias("sites"), _as_other())
+        pool = pool.where("lowest IS NOT NULL").drop("lowest")
+        boxes = pool.groupBy("cell", "part", "anchor").agg(
+            F.count("*").alias("sites"),
+            *(F.min(axis).alias(f"low_{axis}") for axis in _AXES),
+            *(F.max(axis).alias(f"high_{axis}") for axis in _AXES),
+        )
+
+        pairs = lookup(seekers, union_all([singles, boxes]), "cell", "inner")
+        inside = F.coalesce(_distance() <= radius_m, _distance_to_box(farthest=True) <= chord_m - _SLACK_M)
+        touches = F.col("part").isNotNull() & (_distance_to_box(farthest=False) <= chord_m + _SLACK_M)
+        met = pairs.where(inside | touches).withColumn("cell", F.when(~inside, F.col("part")))
+        met = materialize(met.groupBy("site_id", *_POSITION, "anchor", "cell").agg(F.sum("sites").alias("sites")))
+        settled.append(met.where("cell IS NULL").select("site_id", "anchor", "sites"))
+        seekers = met.where("cell IS NOT NULL").drop("anchor", "sites")
+        if seekers.isEmpty():
+            return union_all(settled)
+        width /= _REFINEMENT
+
+
+def _cell(width: Column) -> Column:
+    return F.struct(*(F.floor(F.col(axis) / width).alias(axis) for axis in _AXES))
+
+
+def _with_reachable_cells(points: DataFrame, radius: Column, width: Column) -> DataFrame:
+    """One row per point and ``cell`` that may hold something within the radius of it."""
+    for axis in _AXES:
+        low, high = (F.floor((F.col(axis) + sign * (radius + _SLACK_M)) / width) for sign in (-1, 1))
+        points = points.withColumn(f"_{axis}", F.explode(F.sequence(low, high)))
+    cell = F.struct(*(F.col(f"_{axis}").alias(axis) for axis in _AXES))
+    return points.withColumn("cell", cell).drop(*(f"_{axis}" for axis in _AXES))
+
+
+def _as_other() -> Column:
+    return F.struct("site_id", "latitude", "longitude").alias("other")
+
+
+def _distance() -> Column:
+    return geo.distance_m("latitude", "longitude", "other.latitude", "other.longitude")
+
+
+def _distance_to_box(farthest: bool) -> Column:
+    """The straight-line distance to the farthest or the nearest point of a bounding box."""
+    gap = "greatest({0} - low_{0}, high_{0} - {0})" if farthest else "greatest(low_{0} - {0}, {0} - high_{0}, 0)"
+    return F.sqrt(F.expr(" + ".join(f"pow({gap.format(axis)}, 2)" for axis in _AXES)))

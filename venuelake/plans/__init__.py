@@ -1,0 +1 @@
+"""Whole batch jobs. Each combines operators, writes its tables and can be run again after a stop."""

@@ -1,0 +1,25 @@
+"""Jobs that sort and keep raw captures."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from venuelake.operators.captures import classify
+from venuelake.sources import archive
+from venuelake.sources.workspace import write_table
+
+
+def triage(captures: DataFrame, output: str) -> DataFrame:
+    """Split captures into the folders ``verdict=ok`` and ``verdict=quarantine`` of a new folder.
+
+    Every row keeps its body and gains a ``state``. Returns both parts as written.
+    """
+    verdict = F.when(F.col("state") == "ok", "ok").otherwise("quarantine")
+    return write_table(classify(captures).withColumn("verdict", verdict), output, partition_by=["verdict"])
+
+
+def archive_and_verify(captures: DataFrame, path: str, rejects_path: str) -> DataFrame:
+    """Archive the captures and return the archive as read back. Its unreadable lines go to a new folder."""
+    archive.write_archive(captures, path)
+    contents = archive.read_archive(captures.sparkSession, path)
+    contents.unreadable.write.parquet(rejects_path)
+    return contents.captures

@@ -1,0 +1,46 @@
+"""Keeping coordinates complete: asking the geocoder about new addresses and filling in old rows."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from venuelake.operators import geocoding
+from venuelake.operators import records as feed
+from venuelake.sources import geocoder as service
+from venuelake.sources.catalog import Catalog
+from venuelake.sources.workspace import materialize
+
+
+def geocode_new_addresses(
+    catalog: Catalog,
+    records: DataFrame,
+    geocoder: service.Geocoder,
+    limit: service.RateLimit = service.RateLimit(),
+    batch_size: int = 50_000,
+    retry_misses: bool = False,
+) -> DataFrame:
+    """Ask about the addresses of new records and unplaced restaurants, and add the answers to ``geocodes``.
+
+    Answers, misses included, are committed after about every ``batch_size`` addresses, and a later run
+    asks only what is still open. A stop or a lost executor thus repeats at most part of one batch.
+    Returns each asked address with its best answer and a ``status`` of ``found``, ``miss`` or ``failed``.
+    """
+    tables = catalog.snapshot()
+    incoming = feed.parse_sheets(records, ["restaurants"], ["address"])
+    backlog = geocoding.backlog(incoming, tables.read("restaurants"), tables.read("geocodes"))
+    pending = materialize((backlog if retry_misses else backlog.where("NOT asked_before")).select("address"))
+    batches = -(-pending.count() // batch_size)
+    if batches > 1:
+        # In batch order, each batch reads only its own row groups.
+        numbered = pending.withColumn("batch", F.pmod(F.xxhash64("address"), F.lit(batches)))
+        pending = materialize(numbered.orderBy("batch"))
+    for batch in range(batches):
+        addresses = pending.where(F.col("batch") == batch) if batches > 1 else pending
+        with catalog.transaction() as changes:
+            changes.append("geocodes", service.ask(addresses, geocoder, limit))
+    return geocoding.answers(pending.select("address"), catalog.read("geocodes"))
+
+
+def backfill_coordinates(catalog: Catalog) -> DataFrame:
+    """Place the restaurants whose address has an answer by now. Returns the table with each row's ``action``."""
+    with catalog.transaction() as changes:
+        return changes.replace("restaurants", geocoding.backfill(changes.read("restaurants"), changes.read("geocodes")))

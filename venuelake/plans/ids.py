@@ -1,0 +1,60 @@
+"""Handing out row ids. The last id of each table is committed with it, so no id is ever used twice."""
+
+from collections.abc import Sequence
+from datetime import UTC, datetime
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from venuelake.operators import loading
+from venuelake.operators.relational import union_all, with_ordinal
+from venuelake.schemas import CATALOG_TABLES
+from venuelake.sources.catalog import Transaction
+
+
+def _mark(table: str) -> str:
+    return f"last id of {table}"
+
+
+def remember_last_ids(changes: Transaction) -> None:
+    """Look up the highest ids of adopted tables, once. Ratings outlive their restaurants, so they count too."""
+    if _mark("restaurants") in changes.marks:
+        return
+    ids = union_all(
+        [
+            changes.read("restaurants").selectExpr("id AS restaurants"),
+            changes.read("menu_items").selectExpr("id AS menu_items"),
+            changes.read("rating_log").selectExpr("id AS rating_log", "restaurant_id AS restaurants"),
+        ]
+    )
+    highest = ids.agg(*map(F.max, CATALOG_TABLES)).first()
+    changes.marks.update({_mark(table): last or 0 for table, last in zip(CATALOG_TABLES, highest)})
+
+
+def last_id(changes: Transaction, table: str) -> int:
+    remember_last_ids(changes)
+    return changes.marks[_mark(table)]
+
+
+def use_up(changes: Transaction, table: str, count: int) -> None:
+    changes.marks[_mark(table)] = last_id(changes, table) + count
+
+
+def with_next_ids(changes: Transaction, table: str, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Number rows with the table's next ids. Follow it with :func:`append_numbered`."""
+    return with_ordinal(rows, "id", order, after=last_id(changes, table))
+
+
+def append_numbered(changes: Transaction, table: str, rows: DataFrame, log: str) -> DataFrame:
+    """Append rows that have the table's next ids, use those up, and return the rows as written."""
+    written = changes.append(table, rows, log)
+    use_up(changes, table, written.count())
+    return written
+
+
+def append_ratings(changes: Transaction, new_restaurants: DataFrame, loaded_at: datetime | None) -> DataFrame:
+    """Log one rating per restaurant with a consecutive new id, at the load time (by default, now)."""
+    count, first_id = new_restaurants.agg(F.count("*"), F.min("id")).first()
+    offset = last_id(changes, "rating_log") + 1 - (first_id or 0)
+    use_up(changes, "rating_log", count)
+    return changes.append("rating_log", loading.rating_rows(new_restaurants, offset, loaded_at or datetime.now(UTC)))

@@ -1,0 +1,86 @@
+"""Loading captured pages into the catalog.
+
+Besides the three main tables, the job keeps ``ingested_restaurants`` and ``ingested_menu_items``
+(every loaded row with the capture it came from), ``capture_quarantine`` and ``orphan_menu_items``.
+Rows that these already hold are skipped, so the job can be run again on the same or a grown table.
+"""
+
+from collections.abc import Collection
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from venuelake.functions import hours
+from venuelake.operators import captures as capture_ops
+from venuelake.operators import extraction, loading
+from venuelake.plans import ids
+from venuelake.plans.merge import merge_tables
+from venuelake.providers import PROVIDERS
+from venuelake.sources.catalog import Catalog, Transaction
+from venuelake.sources.workspace import materialize
+
+_ORIGIN = ["capture_id", "pos"]
+
+
+def ingest(
+    catalog: Catalog, captures: DataFrame, providers: Collection[str] = PROVIDERS, loaded_at: datetime | None = None
+) -> None:
+    """Append the restaurants, menus and ratings of one or more providers in one commit."""
+    with catalog.transaction() as changes:
+        _ingest(changes, captures, providers, loaded_at)
+
+
+def refresh(catalog: Catalog, captures: DataFrame, loaded_at: datetime | None = None) -> None:
+    """Ingest all providers and merge duplicates in one commit, so that readers never see the duplicates."""
+    with catalog.transaction() as changes:
+        _ingest(changes, captures, PROVIDERS, loaded_at)
+        merge_tables(changes)
+
+
+def _ingest(changes: Transaction, captures: DataFrame, providers: Collection[str], loaded_at: datetime | None) -> None:
+    pages = _stage_pages(captures, providers)
+    found = extraction.assemble_restaurants(pages, providers)
+    found = materialize(changes.unseen("ingested_restaurants", found, _ORIGIN))
+
+    numbered = ids.with_next_ids(changes, "restaurants", found.where("reason IS NULL"), _ORIGIN)
+    dated = capture_ops.with_run_date(numbered, pages).withColumn("open_closed_time", hours.week_to_json("hours"))
+    conformed = loading.conform_restaurants(dated.drop("hours", "reason"), changes.read("geocodes"))
+    restaurants = ids.append_numbered(changes, "restaurants", conformed, log="ingested_restaurants")
+    changes.concurrently(
+        lambda: _append_menus(changes, pages),
+        lambda: ids.append_ratings(changes, restaurants, loaded_at),
+        lambda: changes.append_unseen("capture_quarantine", _rejects(pages, found), [*_ORIGIN, "reason"]),
+    )
+
+
+def _stage_pages(captures: DataFrame, providers: Collection[str]) -> DataFrame:
+    """Read the captures once for everything that follows. Each unusable capture stays a row of its own."""
+    contents = [*extraction.RESTAURANT_CONTENTS, "menu"]
+    attempts = capture_ops.with_fault(captures.where(F.col("provider").isin(*providers)))
+    parsed = capture_ops.with_contents(attempts, contents, capture_ops.readers_of(contents, providers))
+    flagged = parsed.withColumn("faulty_id", F.expr("if(fault IS NULL, NULL, capture_id)"))
+    first_fetch = F.min("fetched_at").alias("fetched_at")
+    return materialize(capture_ops.to_pages(flagged, contents, first_fetch, split_by=["fault", "faulty_id"]))
+
+
+def _append_menus(changes: Transaction, pages: DataFrame) -> None:
+    items = changes.unseen("ingested_menu_items", extraction.menu_rows(pages), _ORIGIN)
+    items = capture_ops.with_run_date(items, pages).withColumn("images", F.to_json("images"))
+    resolved = materialize(loading.with_parent_id(items, changes.read("restaurants"), "restaurant_uuid"))
+    numbered = ids.with_next_ids(changes, "menu_items", resolved.where("restaurant_id IS NOT NULL"), _ORIGIN)
+    changes.concurrently(
+        lambda: ids.append_numbered(changes, "menu_items", numbered, log="ingested_menu_items"),
+        lambda: changes.append_unseen("orphan_menu_items", resolved.where("restaurant_id IS NULL"), _ORIGIN),
+    )
+
+
+def _rejects(pages: DataFrame, found: DataFrame) -> DataFrame:
+    """Unusable and malformed captures (at position -1), and restaurants that could not be completed."""
+    captures = pages.where("fault IS NOT NULL OR malformed").selectExpr(
+        *capture_ops.ENTITY_KEY,
+        "coalesce(faulty_id, capture_id) AS capture_id",
+        "-1 AS pos",
+        "coalesce(fault, 'malformed') AS reason",
+    )
+    return captures.unionByName(found.where("reason IS NOT NULL").select(*captures.columns))

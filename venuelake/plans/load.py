@@ -1,0 +1,101 @@
+"""Loading spider records into the catalog.
+
+Besides the three main tables, the job keeps ``loaded_restaurants`` and ``loaded_menu_items`` (every
+loaded row with its record id) and ``record_quarantine``. Each record ends in exactly one of them and
+is skipped from then on, so neither a redelivery nor a second run loads anything twice.
+"""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from venuelake.operators import loading, record_schema
+from venuelake.operators import records as feed
+from venuelake.operators.relational import union_all
+from venuelake.plans import ids
+from venuelake.schemas import SCHEMAS
+from venuelake.sources.catalog import Catalog, Snapshot, Transaction
+from venuelake.sources.workspace import materialize
+
+
+def load(catalog: Catalog, records: DataFrame, loaded_at: datetime | None = None, widen: bool = False) -> None:
+    """Append the records' restaurants, menu rows and ratings in one commit.
+
+    With ``widen``, payload fields that the restaurant table lacks become new text columns of it.
+    """
+    with catalog.transaction() as changes:
+        parsed = feed.parse(_unseen(changes, records), [*feed.RESTAURANT_COLUMNS, *feed.MENU_COLUMNS])
+        parsed = materialize(parsed)
+        stored = changes.read("restaurants")
+        restaurants = append_restaurants(changes, parsed.where(feed.is_for("restaurants")), widen)
+        menu = resolve_menu(stored, parsed, restaurants)
+        changes.concurrently(
+            lambda: append_menu(changes, menu),
+            lambda: ids.append_ratings(changes, restaurants, loaded_at),
+            lambda: changes.append("record_quarantine", _rejects(parsed, menu)),
+        )
+
+
+def numbered_restaurants(changes: Transaction, restaurant_records: DataFrame) -> DataFrame:
+    """Restaurant records as rows of the table, under its next ids."""
+    rows = restaurant_records.select("record_id", *feed.RESTAURANT_COLUMNS)
+    numbered = ids.with_next_ids(changes, "restaurants", rows, ["record_id"])
+    return loading.conform_restaurants(numbered, changes.read("geocodes"))
+
+
+def append_restaurants(changes: Transaction, restaurant_records: DataFrame, widen: bool = False) -> DataFrame:
+    rows = numbered_restaurants(changes, restaurant_records)
+    if widen:
+        rows = rows.join(_widen(changes, restaurant_records), "record_id")
+    return ids.append_numbered(changes, "restaurants", rows, log="loaded_restaurants")
+
+
+def _widen(changes: Transaction, restaurant_records: DataFrame) -> DataFrame:
+    """Add the records' unknown fields to the table. Returns each record's values for all added columns."""
+    standard = StructType.fromDDL(SCHEMAS["restaurants"]).names
+    earlier = [name for name in changes.read("restaurants").columns if name not in standard]
+    cells = materialize(record_schema.with_cells(restaurant_records).select("record_id", "cells"))
+    unknown = record_schema.unknown_columns(cells, [*standard, *earlier, "record_id"])
+    changes.add_text_columns("restaurants", unknown)
+    return record_schema.text_columns(cells, dict.fromkeys(earlier) | unknown)
+
+
+def resolve_menu(stored: DataFrame, parsed: DataFrame, new_restaurants: DataFrame) -> DataFrame:
+    """The menu records among the parsed ones, each with its parent's ``restaurant_id`` or null."""
+    items = parsed.where(feed.is_for("menu_items")).select("record_id", "spider", "payload", *feed.MENU_COLUMNS)
+    resolved = loading.with_earlier_parent_id(items, stored, new_restaurants)
+    return materialize(resolved.withColumn("payload", F.expr("if(restaurant_id IS NULL, payload, NULL)")))
+
+
+def append_menu(changes: Transaction, resolved: DataFrame) -> DataFrame:
+    rows = resolved.where("restaurant_id IS NOT NULL").select("record_id", "restaurant_id", *feed.MENU_COLUMNS)
+    numbered = ids.with_next_ids(changes, "menu_items", rows.drop("parent_uuid"), ["record_id"])
+    return ids.append_numbered(changes, "menu_items", loading.conform_menu_records(numbered), log="loaded_menu_items")
+
+
+def _rejects(parsed: DataFrame, resolved_menu: DataFrame) -> DataFrame:
+    columns = ["record_id", "spider", "reason", "payload"]
+    rejected = parsed.where(~feed.is_for(*feed.SHEETS)).select(*columns).fillna({"reason": "unknown_sheet"})
+    orphans = loading.orphans(resolved_menu).select(*columns)
+    return rejected.withColumn("outcome", F.lit("rejected")).unionByName(orphans.withColumn("outcome", F.lit("orphan")))
+
+
+def outcomes(tables: Snapshot) -> DataFrame:
+    """What became of every record so far: ``restaurant``, ``menu_item``, ``orphan`` or ``rejected``."""
+    return union_all(
+        [
+            tables.read("loaded_restaurants").selectExpr("record_id", "'restaurant' AS outcome", "id"),
+            tables.read("loaded_menu_items").selectExpr("record_id", "'menu_item' AS outcome", "id", "restaurant_id"),
+            tables.read("record_quarantine").select("record_id", "outcome"),
+        ]
+    )
+
+
+def _unseen(changes: Transaction, records: DataFrame) -> DataFrame:
+    if not changes.has("record_quarantine"):
+        return records
+    # Records mostly arrive in order, so this bound lets Parquet skip nearly all of the history.
+    earliest = records.agg(F.min("record_id")).first()[0]
+    return records.join(outcomes(changes).where(F.col("record_id") >= F.lit(earliest)), "record_id", "left_anti")

@@ -1,0 +1,67 @@
+"""Merging the catalog's duplicate restaurants."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from venuelake.operators import merging
+from venuelake.plans import ids
+from venuelake.sources.catalog import Catalog, Snapshot, Transaction
+from venuelake.sources.workspace import materialize
+
+_MERGES = "merges"
+
+
+def merge(catalog: Catalog, menus_per_restaurant: bool = False) -> None:
+    """Merge duplicates and publish restaurants, menus, ratings and the id map together."""
+    with catalog.transaction() as changes:
+        merge_tables(changes, menus_per_restaurant)
+
+
+def merge_load(catalog: Catalog, restaurants: DataFrame, load_name: str) -> None:
+    """Merge restaurant rows that already have their ids into a merged catalog, once per load name."""
+    with catalog.transaction() as changes:
+        mark = f"merge of {load_name}"
+        if mark in changes.marks:
+            return
+        highest = changes.append("restaurants", restaurants).agg(F.max("id")).first()[0] or 0
+        ids.use_up(changes, "restaurants", max(0, highest - ids.last_id(changes, "restaurants")))
+        merge_tables(changes)
+        changes.marks[mark] = changes.marks[_MERGES]
+
+
+def merge_tables(changes: Transaction, menus_per_restaurant: bool = False) -> None:
+    """The merge as a step of a larger transaction.
+
+    Menus and ratings follow the lasting ``id_map``, so rows of restaurants that an earlier merge removed
+    still reach their present survivor.
+    """
+    ids.remember_last_ids(changes)
+    merge_no = changes.marks[_MERGES] = changes.marks.get(_MERGES, 0) + 1
+    restaurants = changes.read("restaurants")
+    assigned = materialize(merging.assign_survivors(restaurants).where("group_size > 1"))
+    id_map = changes.replace("id_map", merging.extend_id_map(changes.read("id_map"), assigned, merge_no))
+
+    def rewrite_menus() -> None:
+        menu = changes.read("menu_items")
+        if menus_per_restaurant:
+            merged = merging.dedup_menu_items(merging.move_menu_items(menu, id_map), ["restaurant_id"])
+        else:
+            merged = merging.move_menu_items(merging.dedup_menu_items(menu), id_map)
+        changes.replace("menu_items", merged.select(*menu.columns))
+
+    def rewrite_restaurants_and_ratings() -> None:
+        survivors = changes.replace("restaurants", merging.merged_restaurants(restaurants, assigned))
+        absorbing = survivors.join(id_map.selectExpr("survivor_id AS id").distinct(), "id", "left_semi")
+        ratings = changes.read("rating_log")
+        rekeyed = merging.rekey_ratings(ratings, id_map, absorbing.selectExpr("id", "uuid AS merged_uuid"))
+        changes.replace("rating_log", rekeyed.select(*ratings.columns))
+
+    changes.concurrently(rewrite_menus, rewrite_restaurants_and_ratings)
+
+
+def overview(tables: Snapshot) -> DataFrame:
+    """Each restaurant with the original rows that it stands for (``merged_rows``) and its ``menu_count``."""
+    absorbed = tables.read("id_map").groupBy(F.col("survivor_id").alias("id")).agg((F.count("*") + 1).alias("merged_rows"))
+    menus = tables.read("menu_items").groupBy(F.col("restaurant_id").alias("id")).agg(F.count("*").alias("menu_count"))
+    shown = tables.read("restaurants").select("id", "provider", "uuid", "name", "address", "rating", "latitude", "longitude")
+    return shown.join(absorbed, "id", "left").join(menus, "id", "left").fillna({"merged_rows": 1, "menu_count": 0})

@@ -1,0 +1,24 @@
+"""Checking the catalog's tables and handing them to a relational database."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
+
+from venuelake.operators import audit
+from venuelake.schemas import CATALOG_TABLES
+from venuelake.sources.database import Database
+from venuelake.sources.workspace import write_table
+
+
+def audit_json(tables: Mapping[str, DataFrame], report: str) -> DataFrame:
+    """Write every failing JSON value to a new folder, with its id and rule. Returns a summary per column."""
+    return audit.json_summary(tables, write_table(audit.json_failures(tables), report))
+
+
+def export(tables: Mapping[str, DataFrame], database: Database) -> None:
+    """Mirror the three tables, parents first. ``location`` becomes ``location_x`` and ``location_y``."""
+    for name in CATALOG_TABLES:
+        rows = tables[name]
+        if "location" in rows.columns:
+            rows = rows.withColumns({"location_x": rows.location.x, "location_y": rows.location.y}).drop("location")
+        database.mirror(name, rows)

@@ -1,0 +1,41 @@
+"""Writing spider records to plain tables of their own, outside the catalog."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from venuelake.operators import record_schema
+from venuelake.operators import records as feed
+from venuelake.sources.workspace import materialize, write_table
+
+
+def route(records: DataFrame, output: str) -> DataFrame:
+    """Write every record once below a new folder, and return them as written.
+
+    A sound record goes to ``folder=sheet_<name>`` without its tag. The others go to
+    ``folder=quarantine`` with their reason and original payload.
+    """
+    sound = F.col("reason").isNull()
+    # A sheet can be any text, which need not be a possible folder name.
+    sheet_name = F.when(F.col("sheet").rlike(r"\A\w{1,100}\z"), F.col("sheet")).otherwise(F.md5("sheet"))
+    routed = feed.parse(records).select(
+        "record_id",
+        "spider",
+        F.when(sound, F.col("sheet")).alias("destination"),
+        "reason",
+        "deliveries",
+        F.when(sound, feed.without_tag()).otherwise(F.col("payload")).alias("payload"),
+        F.when(sound, F.concat(F.lit("sheet_"), sheet_name)).otherwise("quarantine").alias("folder"),
+    )
+    return write_table(routed, output, partition_by=["folder"])
+
+
+def create_tables(records: DataFrame, output: str) -> DataFrame:
+    """Write one table per sheet below a new folder, with columns taken from the records. Returns the columns."""
+    parsed = record_schema.with_cells(feed.parse_sheets(records, feed.SHEETS), with_source=True)
+    cells = materialize(parsed.select("sheet", "record_id", "cells"))
+    design = write_table(record_schema.design_columns(cells), f"{output}/columns")
+    columns = record_schema.collect_columns(design.select("first_record_id", "column_name", "column_type", "sheet"))
+    for sheet in sorted({column.sheet for column in columns}):
+        own = [column for column in columns if column.sheet == sheet]
+        write_table(record_schema.typed_rows(cells.where(F.col("sheet") == sheet), own), f"{output}/{sheet}")
+    return design

@@ -1,0 +1,35 @@
+"""Training jobs. Each writes its model and what it found below a new output folder."""
+
+from pyspark.sql import DataFrame
+
+from venuelake.learning import cuisine, matcher, venues
+from venuelake.sources.workspace import materialize, write_table
+
+
+def train_matcher(restaurants: DataFrame, reviews: DataFrame, output: str) -> DataFrame:
+    """Save a duplicate matcher as ``model`` and its held-out precision and recall as ``report``.
+
+    Returns the reviews with the probabilities that the report is based on.
+    """
+    pairs = reviews.select("review_id", "left_id", "right_id", "same_venue")
+    reviewed = materialize(matcher.with_features(pairs, matcher.profiles(restaurants)))
+    matcher.Matcher.train(reviewed).save(f"{output}/model")
+    predictions = matcher.held_out_probabilities(reviewed).drop("features")
+    matcher.precision_and_recall(predictions).write.json(f"{output}/report")
+    return predictions
+
+
+def resolve_venues(restaurants: DataFrame, reviews: DataFrame, output: str) -> DataFrame:
+    """Learn a matcher, apply it to the whole table, and write the map from id to venue as ``venues``."""
+    profiles = materialize(matcher.profiles(restaurants))
+    model = matcher.Matcher.train(materialize(matcher.with_features(reviews, profiles)))
+    return write_table(venues.resolve_venues(restaurants, profiles, model), f"{output}/venues")
+
+
+def train_cuisine(restaurants: DataFrame, menu: DataFrame, output: str) -> DataFrame:
+    """Save a cuisine model as ``model`` and its held-out accuracy as ``report``. Returns the predictions."""
+    words = cuisine.menu_words(menu, restaurants)
+    model = cuisine.CuisineModel.train(words, f"{output}/model")
+    predictions = write_table(model.predict(words, leave_out_own=True), f"{output}/predictions")
+    cuisine.accuracy(predictions).write.json(f"{output}/report")
+    return predictions

@@ -1,0 +1,43 @@
+"""Applying spider records in place, by uuid, instead of appending a row per record.
+
+Applying the same records again changes no row. Both jobs return the whole new table with an
+``action`` of ``inserted``, ``updated`` or ``kept``.
+"""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+
+from venuelake.operators import loading
+from venuelake.operators import records as feed
+from venuelake.plans import ids
+from venuelake.sources.catalog import Catalog, Transaction
+from venuelake.sources.workspace import materialize
+
+
+def upsert_restaurants(catalog: Catalog, records: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
+    """Update or insert restaurants. Only an insert logs a rating."""
+    with catalog.transaction() as changes:
+        parsed = feed.parse_sheets(records, ["restaurants"], feed.RESTAURANT_COLUMNS)
+        rows = loading.conform_restaurants(parsed.select("record_id", *feed.RESTAURANT_COLUMNS), changes.read("geocodes"))
+        written = _upsert(changes, "restaurants", rows)
+        ids.append_ratings(changes, written.where("action = 'inserted'"), loaded_at)
+    return written
+
+
+def upsert_menu_items(catalog: Catalog, records: DataFrame) -> DataFrame:
+    """Update or insert menu rows. Records without a stored parent go to ``skipped_menu_records``."""
+    with catalog.transaction() as changes:
+        parsed = feed.parse_sheets(records, ["menu_items"], feed.MENU_COLUMNS).select("record_id", *feed.MENU_COLUMNS)
+        rows = materialize(loading.with_parent_id(loading.conform_menu_records(parsed), changes.read("restaurants")))
+        changes.append_unseen("skipped_menu_records", rows.where("restaurant_id IS NULL"), ["record_id"])
+        written = _upsert(changes, "menu_items", rows.where("restaurant_id IS NOT NULL"))
+    return written
+
+
+def _upsert(changes: Transaction, table: str, rows: DataFrame) -> DataFrame:
+    stored = changes.read(table)
+    planned = loading.plan_upsert(stored, rows, ids.last_id(changes, table))
+    written = changes.replace(table, loading.apply_upsert(stored, planned))
+    ids.use_up(changes, table, written.where("action = 'inserted'").count())
+    return written

@@ -1,0 +1,8 @@
+"""Ready-made queries. Each takes a session and a data folder and returns a DataFrame.
+
+The data folder is only read. Queries that write tables do so in a new folder below
+``spark.checkpoint.dir``, which makes them a safe way to preview a job; the commands in
+``venuelake.cli`` run the same jobs against a lasting catalog.
+
+The ``sql`` folder states many of the results a second time, for DuckDB. The tests compare the two.
+"""

@@ -1,0 +1,73 @@
+"""How crawls went: their links, gaps, failures and archives."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from venuelake.operators import crawl
+from venuelake.plans.captures import archive_and_verify, triage
+from venuelake.sources.tables import read_for_parsing, read_table
+from venuelake.sources.workspace import new_folder
+
+
+def classify_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the captures fit for extraction apart from the rest, and give each one's state."""
+    written = triage(read_for_parsing(spark, data_dir, "captures"), new_folder(spark, "triage"))
+    return written.select("capture_id", "provider", "kind", "state")
+
+
+def archive_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the captures as JSON lines, and list what reads back with each body's size and MD5."""
+    folder = new_folder(spark, "archive")
+    restored = archive_and_verify(read_table(spark, data_dir, "captures"), f"{folder}/captures", f"{folder}/unreadable")
+    return restored.withColumns(
+        {"body_bytes": F.octet_length("body").cast("bigint"), "body_md5": F.md5("body")}
+    ).drop("body")
+
+
+def match_search_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The location suggestions that match a place which the provider was told to search."""
+    captures, places = read_table(spark, data_dir, "captures"), read_table(spark, data_dir, "search_places")
+    return crawl.match_search_places(captures, places).drop("run_id")
+
+
+def listing_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pages that listings and menus point to."""
+    links = crawl.links(read_for_parsing(spark, data_dir, "captures"))
+    return links.select("capture_id", "link_kind", "pos", "provider", "run_id", "url")
+
+
+def distinct_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each google_restaurant place once per run, in first-seen order: the work list for detail pages."""
+    links = crawl.work_list(read_table(spark, data_dir, "captures"), "google_restaurant")
+    return links.select("run_id", "url", "first_capture_id", "first_pos", "visit_order", "times_seen")
+
+
+def missing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listing and gallery pages that were announced but never fetched, for resuming a stopped crawl."""
+    gaps = crawl.missing_pages(read_for_parsing(spark, data_dir, "captures"))
+    return gaps.select("capture_id", "provider", "run_id", "kind", "entity_key", "missing_page_no", "failed_attempts")
+
+
+def attach_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every listed restaurant with its detail page, showing which are lost for want of one."""
+    return crawl.detail_coverage(read_for_parsing(spark, data_dir, "captures"))
+
+
+def fallback_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The coordinates of grubhub's listing entries, taken from the search centre where they are missing."""
+    return crawl.listing_coordinates(read_table(spark, data_dir, "captures"))
+
+
+def crawl_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per crawl and kind of page: how much was fetched, retried, blocked and lost."""
+    return crawl.run_report(read_table(spark, data_dir, "captures"))
+
+
+def payload_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """JSON fields that appear or vanish between crawls, before they break extraction."""
+    return crawl.payload_drift(read_for_parsing(spark, data_dir, "captures"))
+
+
+def crawl_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each tripadvisor crawl got from its start pages, and what it left unfetched."""
+    return crawl.crawl_depth(read_table(spark, data_dir, "captures"), "tripadvisor")

@@ -1,0 +1,55 @@
+"""Trial runs of the jobs that load captured pages into the catalog."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from venuelake.operators.loading import with_lists
+from venuelake.plans import ingest, merge
+from venuelake.schemas import CATALOG_TABLES
+from venuelake.sources.catalog import trial_catalog
+from venuelake.sources.tables import read_for_parsing
+
+_SHOWN = (
+    "capture_id pos uuid name address description rating types url images scraping_date latitude longitude"
+).split()
+
+
+def ingest_google(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load google_restaurant's pages, and return the new restaurants: one per complete detail page."""
+    return _ingest(spark, data_dir, "google_restaurant", ("restaurants", "rating_log")).drop("pos")
+
+
+def ingest_grubhub(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load grubhub's responses, and return the new restaurants: each run's first listing of each."""
+    return _ingest(spark, data_dir, "grubhub")
+
+
+def ingest_tripadvisor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load tripadvisor's pages, and return the new restaurants: one per detail page with a whole gallery."""
+    return _ingest(spark, data_dir, "tripadvisor").drop("pos")
+
+
+def ingest_ubereats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load ubereats' feeds and store pages, and return the new restaurants: one per feed entry, but no shops."""
+    return _ingest(spark, data_dir, "ubereats")
+
+
+def ingest_yelp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load yelp_com's pages, and return the new restaurants: one per search entry with a whole gallery."""
+    return _ingest(spark, data_dir, "yelp_com")
+
+
+def refresh_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all providers and merge. Returns the remaining restaurants, with how many ``new_rows`` each took in."""
+    catalog = trial_catalog(spark, data_dir, *CATALOG_TABLES, "geocodes")
+    ingest.refresh(catalog, read_for_parsing(spark, data_dir, "captures"))
+    tables = catalog.snapshot()
+    arrivals = tables.read("ingested_restaurants").select("id").join(tables.read("id_map"), "id", "left")
+    new_rows = arrivals.groupBy(F.coalesce("survivor_id", "id").alias("id")).agg(F.count("*").alias("new_rows"))
+    return merge.overview(tables).join(new_rows, "id", "left").fillna({"new_rows": 0})
+
+
+def _ingest(spark: SparkSession, data_dir: str, provider: str, tables: tuple[str, ...] = CATALOG_TABLES) -> DataFrame:
+    catalog = trial_catalog(spark, data_dir, *tables, "geocodes")
+    ingest.ingest(catalog, read_for_parsing(spark, data_dir, "captures"), [provider])
+    return with_lists(catalog.read("ingested_restaurants"), "types", "images").select(*_SHOWN)

@@ -1,0 +1,67 @@
+"""Reports on the catalog: venues, providers, rankings and change over time."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from venuelake.operators import cleaning, history, merging, reports
+from venuelake.sources.tables import read_for_parsing, read_table
+from venuelake.sources.workspace import materialize
+
+
+def venue_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What all providers know about each merged venue, rather than only its oldest row."""
+    restaurants = read_table(spark, data_dir, "restaurants")
+    survivors = materialize(merging.assign_survivors(restaurants).select("id", "survivor_id"))
+    return reports.venue_profiles(restaurants, read_table(spark, data_dir, "menu_items"), survivors)
+
+
+def provider_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many venues each pair of providers has in common, and how many only one provider lists."""
+    restaurants = read_table(spark, data_dir, "restaurants")
+    return reports.provider_overlap(restaurants, merging.assign_survivors(restaurants))
+
+
+def latest_by_uuid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most recently loaded restaurant row of each uuid."""
+    return reports.latest_by_uuid(read_table(spark, data_dir, "restaurants")).select(
+        "uuid", "latest_id", "first_id", "loads", "provider", "name", "address", "rating", "scraping_date"
+    )
+
+
+def top_rated_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each provider's ten best-rated restaurants per cuisine or category."""
+    return reports.top_rated_by_type(read_table(spark, data_dir, "restaurants"))
+
+
+def opening_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All providers' opening hours as comparable minute intervals, to answer what is open when."""
+    return cleaning.opening_intervals(read_for_parsing(spark, data_dir, "restaurants"))
+
+
+def rating_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listing's rating day by day, with its previous value and a 28-day mean."""
+    return history.rating_trends(read_table(spark, data_dir, "rating_log"))
+
+
+def listing_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The versions of each listing's name, address and hours, with their periods of validity."""
+    return history.listing_versions(read_table(spark, data_dir, "restaurants"))
+
+
+def menu_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dishes added, removed or edited between successive loads of each menu."""
+    return history.menu_changes(read_table(spark, data_dir, "menu_items"))
+
+
+def approx_catalog_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct menu keys and dishes per provider and month, with totals that count no repeat twice."""
+    return reports.catalog_counts(read_table(spark, data_dir, "menu_items"), read_table(spark, data_dir, "restaurants"))
+
+
+def approx_rating_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each provider's estimated monthly rating distribution, to compare scales and spot shifts."""
+    return reports.rating_quantiles(read_table(spark, data_dir, "rating_log"))
+
+
+def frequent_dishes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dishes on at least 0.2% of the menu rows, which deduplication by name hits hardest."""
+    return reports.frequent_dishes(read_table(spark, data_dir, "menu_items"))

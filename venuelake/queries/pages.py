@@ -1,0 +1,122 @@
+"""What captured pages contain: menus, opening hours, galleries and raw fields."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from venuelake.functions import hours, html_fields, json_leaves, urls
+from venuelake.functions.html_fields import every, first
+from venuelake.operators import extraction
+from venuelake.operators.captures import read_pages, with_run_date
+from venuelake.sources.tables import read_for_parsing, read_table
+from venuelake.sources.workspace import materialize
+
+PAGE_OUTLINE = {
+    "title": first("title", default=""),
+    "heading": first("h1", default=""),
+    "lang": first("html", "@lang", default=""),
+    "advert": first("div[class=ad]", default=""),
+    "links": every("nav a", "@href"),
+    "link_texts": every("nav a[href]"),
+}
+
+
+def grubhub_menu(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dishes in grubhub's detail responses."""
+    return _menu(spark, data_dir, "grubhub")
+
+
+def tripadvisor_menu(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dishes embedded in tripadvisor's pages, one row per priced variant."""
+    return _menu(spark, data_dir, "tripadvisor")
+
+
+def ubereats_menu(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dishes in the app state of ubereats' store pages, leaving out shops."""
+    return _menu(spark, data_dir, "ubereats")
+
+
+def yelp_menu(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dishes on yelp_com's menu and sub-menu pages."""
+    return _menu(spark, data_dir, "yelp_com")
+
+
+def google_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Opening hours from the hours table of google_restaurant's pages."""
+    return _single_label(_hours(spark, data_dir, "google_restaurant"))
+
+
+def google_hours_from_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Opening hours from the one-line week summary of google_restaurant's pages."""
+    return _single_label(_hours(spark, data_dir, "google_restaurant", "label_hours"))
+
+
+def grubhub_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's first grubhub availability range, in local time."""
+    return _single_label(_hours(spark, data_dir, "grubhub"))
+
+
+def tripadvisor_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """tripadvisor's schedules, with a day's shifts joined into one label."""
+    return _single_label(_hours(spark, data_dir, "tripadvisor"))
+
+
+def ubereats_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ubereats' opening ranges spread over their weekdays, as lists of shifts."""
+    return _hours(spark, data_dir, "ubereats")
+
+
+def yelp_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hours table of yelp_com's business pages, as lists of shifts."""
+    return _hours(spark, data_dir, "yelp_com")
+
+
+def collect_galleries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each restaurant's photo pages as one ordered list, and whether every page was fetched."""
+    photos = read_for_parsing(spark, data_dir, "captures")
+    return extraction.galleries(read_pages(photos, ["images", "has_next"], kinds=["photos"]))
+
+
+def extract_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of extraction: every provider's restaurants as found, and why any would not be loaded."""
+    pages = read_pages(read_for_parsing(spark, data_dir, "captures"), extraction.RESTAURANT_CONTENTS, kinds=extraction.RESTAURANT_KINDS)
+    restaurants = extraction.assemble_restaurants(materialize(pages))
+    return restaurants.withColumn("open_closed_time", hours.week_to_json("hours")).drop("hours")
+
+
+def flatten_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per leaf of every JSON response, for exploring payloads of unknown shape."""
+    captures = read_for_parsing(spark, data_dir, "captures")
+    return captures.select("capture_id", F.explode(json_leaves.leaves(F.col("body"))).alias("path", "value"))
+
+
+def extract_html_fields(
+    spark: SparkSession, data_dir: str, fields: Mapping[str, html_fields.Field] = PAGE_OUTLINE
+) -> DataFrame:
+    """Columns from the raw pages of any site, by selector: the first step in adding a provider."""
+    pages = read_for_parsing(spark, data_dir, "pages")
+    return pages.select("page_id", html_fields.select(F.col("html"), fields).alias("found")).select("page_id", "found.*")
+
+
+def url_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The map coordinates and provider ids in the URL that each fetch arrived at."""
+    found = read_table(spark, data_dir, "captures").select(
+        "capture_id", urls.map_point("final_url").alias("point"), urls.review_ids("final_url").alias("ids")
+    )
+    return found.select("capture_id", "point.*", "ids.*")
+
+
+def _menu(spark: SparkSession, data_dir: str, provider: str) -> DataFrame:
+    pages = read_pages(read_for_parsing(spark, data_dir, "captures"), ["menu"], [provider])
+    fetches = read_table(spark, data_dir, "captures").where(F.col("provider") == provider)
+    return with_run_date(extraction.menu_rows(pages), fetches).drop("provider", "run_id")
+
+
+def _hours(spark: SparkSession, data_dir: str, provider: str, week: str = "hours") -> DataFrame:
+    pages = read_pages(read_for_parsing(spark, data_dir, "captures"), [week], [provider])
+    return extraction.hours_rows(pages, week).select("capture_id", "day", "day_no", "shifts")
+
+
+def _single_label(days: DataFrame) -> DataFrame:
+    return days.withColumn("hours", F.col("shifts")[0]).drop("shifts")

@@ -1,0 +1,66 @@
+"""Auditing, cleaning and exporting the stored tables."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from venuelake.functions import text
+from venuelake.operators import audit, cleaning
+from venuelake.plans import publish
+from venuelake.schemas import CATALOG_TABLES
+from venuelake.sources.database import Database
+from venuelake.sources.tables import read_for_parsing, read_table
+from venuelake.sources.workspace import new_folder
+
+
+def audit_json_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether stored hours are JSON and stored images and types are JSON lists. Writes out the failing rows."""
+    tables = {name: read_table(spark, data_dir, name) for name in audit.JSON_RULES}
+    return publish.audit_json(tables, new_folder(spark, "json-failures"))
+
+
+def audit_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that break the links between restaurants, menus and ratings."""
+    return audit.broken_links(*(read_table(spark, data_dir, name) for name in CATALOG_TABLES))
+
+
+def provider_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How completely each provider's loads fill the restaurant fields."""
+    return audit.completeness(read_for_parsing(spark, data_dir, "restaurants"))
+
+
+def encode_json_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored lists and opening hours as uniform, valid JSON for export."""
+    encoded = cleaning.normalize_json_columns(read_for_parsing(spark, data_dir, "restaurants"))
+    return encoded.select("id", "types", "images", "open_closed_time")
+
+
+def html_to_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restaurant descriptions without their markup."""
+    return read_table(spark, data_dir, "restaurants").select("id", text.html_to_text("description").alias("text"))
+
+
+def squash_whitespace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restaurant names, addresses and descriptions on one tidy line."""
+    columns = ["name", "address", "description"]
+    restaurants = read_table(spark, data_dir, "restaurants").select("id", *columns)
+    return cleaning.clean_columns(restaurants, columns, text.squash_whitespace)
+
+
+def repair_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Menu texts with any misreading of UTF-8 as Latin-1 undone."""
+    columns = ["name", "description"]
+    return cleaning.repair_columns(read_table(spark, data_dir, "menu_items").select("id", *columns), columns)
+
+
+def database_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the three tables to the session's database, and return the restaurants as it then holds them."""
+    database = Database.from_settings(spark)
+    publish.export({name: read_table(spark, data_dir, name) for name in CATALOG_TABLES}, database)
+    restaurants = database.read("restaurants").select(
+        *("id", "provider", "uuid", "name", "address", "description", "rating", "scraping_date", "latitude"),
+        *("longitude", "location_x", "location_y", "types", "url", "open_closed_time", "images"),
+    )
+    for table, column in (("menu_items", "menu_rows"), ("rating_log", "rating_rows")):
+        counts = database.read(table).groupBy(F.col("restaurant_id").alias("id")).agg(F.count("*").alias(column))
+        restaurants = restaurants.join(counts, "id", "left").fillna({column: 0})
+    return restaurants

@@ -1,0 +1,10 @@
+"""What the queries return, stated a second time in SQL for DuckDB, over views named after the tables."""
+
+import re
+from importlib.resources import files
+
+
+def statement(name: str) -> str:
+    """The text of ``<name>.sql``, with each ``{{other}}`` replaced by the shared steps in that file."""
+    sql = files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    return re.sub(r"\{\{([\w/]+)\}\}", lambda include: statement(include[1]), sql)

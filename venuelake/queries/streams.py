@@ -1,0 +1,47 @@
+"""Replays of stored tables through the streaming jobs. Each returns the table that the job keeps."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from venuelake.plans.load import outcomes
+from venuelake.schemas import CATALOG_TABLES
+from venuelake.sources.catalog import trial_catalog
+from venuelake.sources.tables import read_table
+from venuelake.sources.workspace import new_folder
+from venuelake.streaming import arrivals, assembly, load, summaries
+
+
+def stream_load_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of each record when the loader stops after every delivery and resumes for the next."""
+    catalog, inbox = trial_catalog(spark, data_dir, *CATALOG_TABLES, "geocodes"), new_folder(spark, "inbox")
+    for _ in arrivals.deliver_in_order(read_table(spark, data_dir, "spider_records"), "record_id", inbox):
+        load.load_records(arrivals.read_arrivals(spark, inbox, "spider_records"), catalog).awaitTermination()
+    return outcomes(catalog.snapshot())
+
+
+def stream_crawl_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetches, blocks and failures per provider and hour, with an alert for bad hours."""
+    catalog = trial_catalog(spark, data_dir)
+    summaries.watch_crawl_health(arrivals.replay(spark, data_dir, "captures"), catalog).awaitTermination()
+    return summaries.CRAWL_HEALTH.read(catalog.snapshot())
+
+
+def stream_current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listing's current rating, from rating rows that arrive out of order."""
+    catalog = trial_catalog(spark, data_dir)
+    summaries.track_current_ratings(arrivals.replay(spark, data_dir, "rating_log"), catalog).awaitTermination()
+    return summaries.CURRENT_RATINGS.read(catalog.snapshot())
+
+
+def stream_dedup_menu(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The menu table kept free of duplicates while its rows arrive."""
+    catalog = trial_catalog(spark, data_dir)
+    summaries.dedup_menu(arrivals.replay(spark, data_dir, "menu_items"), catalog).awaitTermination()
+    kept = summaries.DISTINCT_MENU_ITEMS.read(catalog.snapshot())
+    return kept.select("id", "uuid", "restaurant_id", "name", "copies", "last_seen")
+
+
+def stream_assemble_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which yelp_com restaurants have all their pages and are ready to load, and what the others lack."""
+    catalog = trial_catalog(spark, data_dir)
+    assembly.assemble_restaurants(arrivals.replay(spark, data_dir, "captures"), catalog).awaitTermination()
+    return assembly.progress_table("yelp_com").read(catalog.snapshot())

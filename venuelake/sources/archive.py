@@ -1,0 +1,46 @@
+"""Raw responses outside Parquet: JSON-lines archives, and folders of saved pages."""
+
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from venuelake.schemas import SCHEMAS
+from venuelake.sources.files import SharedPath
+
+_FORMAT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "lineSep": "\n"}
+_REQUIRED = ("capture_id", "run_id", "entity_key", "page_no", "url", "fetched_at")
+
+
+class ArchiveContents(NamedTuple):
+    captures: DataFrame
+    unreadable: DataFrame
+
+
+def write_archive(captures: DataFrame, path: str, compression: str = "gzip") -> None:
+    """Add the captures that the archive lacks, in folders by provider and kind.
+
+    Nothing is ever overwritten, so the same or a grown table can be archived again at any time.
+    """
+    spark = captures.sparkSession
+    if SharedPath(spark, path).exists():
+        captures = captures.join(read_archive(spark, path).captures.select("capture_id"), "capture_id", "left_anti")
+    captures.write.mode("append").partitionBy("provider", "kind").options(**_FORMAT).json(path, compression=compression)
+
+
+def read_archive(spark: SparkSession, path: str) -> ArchiveContents:
+    """The archive's captures, and apart from them the lines that are not captures, with their files."""
+    reader = spark.read.schema(f"{SCHEMAS['captures']}, line string")
+    rows = reader.options(**_FORMAT, columnNameOfCorruptRecord="line", maxStringLen=2_000_000_000).json(path)
+    columns = spark.createDataFrame([], SCHEMAS["captures"]).columns
+    sound = F.expr("line IS NULL AND " + " AND ".join(f"{name} IS NOT NULL" for name in _REQUIRED))
+    line = F.coalesce("line", F.to_json(F.struct(*columns))).alias("line")
+    return ArchiveContents(
+        rows.where(sound).select(*columns), rows.where(~sound).select("_metadata.file_path", line)
+    )
+
+
+def read_saved_pages(spark: SparkSession, path: str, pattern: str = "*.html") -> DataFrame:
+    """``(url, html)`` for loose UTF-8 files below a folder, such as pages saved from a browser."""
+    files = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern).load(path)
+    return files.select(F.col("path").alias("url"), F.make_valid_utf8(F.col("content").cast("string")).alias("html"))

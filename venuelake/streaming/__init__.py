@@ -1,0 +1 @@
+"""Structured Streaming jobs that keep catalog tables up to date while files arrive."""

@@ -1,0 +1,50 @@
+"""Reading a folder of arriving files, and replaying a stored table through one."""
+
+import math
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from venuelake.schemas import SCHEMAS
+from venuelake.sources.files import SharedPath
+from venuelake.sources.tables import read_table, table_path
+from venuelake.sources.workspace import new_folder, write_table
+
+_FILE_BYTES = 16 * 2**20
+
+
+def read_arrivals(spark: SparkSession, inbox: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+    """A stream of the Parquet files that land in a folder, with a declared table's schema."""
+    reader = spark.readStream.schema(SCHEMAS[table])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(inbox)
+
+
+def replay(spark: SparkSession, data_dir: str, table: str, batches: int = 3) -> DataFrame:
+    """A stored table as a stream of about so many batches, in no particular order.
+
+    A folder of many files is streamed where it lies. A table of too few files is first split.
+    """
+    rows, folder = read_table(spark, data_dir, table), table_path(data_dir, table)
+    if len(rows.inputFiles()) < batches:
+        folder = new_folder(spark, "inbox")
+        files = max(batches, SharedPath(spark, table_path(data_dir, table)).size() // _FILE_BYTES)
+        rows = write_table(rows.repartition(files, rows.columns[0]), folder)
+    return read_arrivals(spark, folder, table, math.ceil(len(rows.inputFiles()) / batches))
+
+
+def deliver_in_order(rows: DataFrame, key: str, inbox: str, deliveries: int = 3) -> Iterator[None]:
+    """Copy rows into an inbox in consecutive ranges of a key, pausing after each range.
+
+    A file stream orders files by their time of arrival, so only separate writes keep ranges in order.
+    """
+    shares = [number / deliveries for number in range(1, deliveries)]
+    cuts = rows.agg(F.percentile_approx(key, shares, 100)).first()[0] or []
+    for cut in cuts:
+        rows.where(F.col(key) <= cut).write.mode("append").parquet(inbox)
+        rows = rows.where(F.col(key) > cut)
+        yield
+    rows.write.mode("append").parquet(inbox)
+    yield

@@ -1,0 +1,74 @@
+"""Following half-built restaurants while their listing, detail and gallery pages arrive."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from venuelake.operators import captures as capture_ops
+from venuelake.operators import extraction
+from venuelake.operators.relational import lookup
+from venuelake.sources.catalog import Catalog
+from venuelake.streaming import sinks
+
+_RESTAURANT = ("run_id", "entity_key")
+
+
+def progress_table(provider: str) -> sinks.KeyedTable:
+    return sinks.KeyedTable(f"{provider}_progress", _RESTAURANT)
+
+
+def assemble_restaurants(
+    captures: DataFrame, catalog: Catalog, every: str | None = None, provider: str = "yelp_com"
+) -> StreamingQuery:
+    """Keep each restaurant's ``state``: ``no_listing``, ``no_detail``, ``gallery_incomplete`` or ``ready``.
+
+    The stream's state is one small row per page, however often that page is fetched. After each batch,
+    the restaurants whose pages changed are worked out again from their pages.
+    """
+    pages_table = sinks.KeyedTable(f"{provider}_pages", (*_RESTAURANT, "kind", "page_no"))
+
+    def commit(batch: DataFrame) -> None:
+        with catalog.transaction() as changes:
+            touched = pages_table.upsert(changes, batch).select(*_RESTAURANT).distinct()
+            pages = pages_table.newest(lookup(changes.read(pages_table.name), touched, _RESTAURANT, "left_semi"))
+            progress_table(provider).upsert(changes, _progress(pages))
+
+    return sinks.start(_page_summaries(captures, provider), catalog, pages_table.name, commit, every)
+
+
+def _page_summaries(captures: DataFrame, provider: str) -> DataFrame:
+    """A row per restaurant and page of its own, and one for all the listings that name it."""
+    contents = ["entries", "images", "has_next"]
+    chosen = captures.where((F.col("provider") == provider) & F.col("kind").isin(*extraction.RESTAURANT_KINDS))
+    parsed = capture_ops.with_contents(capture_ops.with_fault(chosen), contents, capture_ops.readers_of(contents, [provider]))
+    mentions = parsed.selectExpr(
+        "run_id",
+        """explode(CASE
+            WHEN kind = 'listing' THEN entries.entity_key WHEN fault IS NULL THEN array(entity_key) END) AS entity_key""",
+        "kind",
+        "if(kind = 'photos', page_no, NULL) AS page_no",
+        "struct(capture_id, has_next, size(images) AS image_count) AS capture",
+    )
+    summaries = mentions.groupBy(*_RESTAURANT, "kind", "page_no").agg(
+        F.min("capture.capture_id").alias("first_capture_id"), F.max("capture").alias("current")
+    )
+    return summaries.select(*_RESTAURANT, "kind", "page_no", "first_capture_id", "current.*")
+
+
+def _progress(pages: DataFrame) -> DataFrame:
+    photo_page = F.expr("if(kind = 'photos', struct(page_no, has_next, image_count), NULL)")
+    restaurants = pages.groupBy(*_RESTAURANT).agg(
+        F.min(F.expr("if(kind = 'listing', first_capture_id, NULL)")).alias("listing_capture_id"),
+        F.max(F.expr("if(kind = 'detail', capture_id, NULL)")).alias("detail_capture_id"),
+        F.collect_list(photo_page).alias("gallery"),
+    )
+    return restaurants.withColumn("gallery", extraction.walk_gallery(F.col("gallery"))).selectExpr(
+        *_RESTAURANT,
+        "listing_capture_id",
+        "detail_capture_id",
+        "if(gallery.complete, aggregate(gallery.visited.image_count, 0, (a, b) -> a + b), NULL) AS image_count",
+        """CASE WHEN listing_capture_id IS NULL THEN 'no_listing'
+                WHEN detail_capture_id IS NULL THEN 'no_detail'
+                WHEN NOT gallery.complete THEN 'gallery_incomplete'
+                ELSE 'ready' END AS state""",
+    )

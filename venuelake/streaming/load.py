@@ -1,0 +1,17 @@
+"""Loading spider records as they arrive."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+from venuelake.plans.load import load
+from venuelake.sources.catalog import Catalog
+from venuelake.streaming import sinks
+
+
+def load_records(records: DataFrame, catalog: Catalog, every: str | None = None) -> StreamingQuery:
+    """Run the batch loader on each batch of a record stream.
+
+    The catalog is the only state: parents are looked up in it, and it knows which records it has seen,
+    so a batch that is replayed after a crash adds nothing.
+    """
+    return sinks.start(records, catalog, "load_records", lambda batch: load(catalog, batch), every)

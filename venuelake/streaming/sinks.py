@@ -1,0 +1,58 @@
+"""Running a stream against the catalog, and tables that a stream updates by key."""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from venuelake.operators.relational import last_per_key
+from venuelake.sources.catalog import Catalog, Snapshot, Transaction
+
+
+def start(
+    stream: DataFrame, catalog: Catalog, name: str, handle: Callable[[DataFrame], None], every: str | None = None
+) -> StreamingQuery:
+    """Hand each batch of new or changed rows to ``handle``, which must tolerate seeing a batch twice.
+
+    Progress is saved inside the catalog under ``name``. The query stops when it has caught up, unless
+    ``every`` gives an interval such as ``"1 minute"``.
+    """
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{catalog.root}/streams/{name}")
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return writer.foreachBatch(lambda batch, _: handle(batch)).start()
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A catalog table in which a newer row replaces the one with its key.
+
+    A batch writes only its own rows, and readers pick each key's newest. Now and then the table is
+    rewritten without the replaced rows. Writing a batch twice does no harm.
+    """
+
+    name: str
+    key: Sequence[str]
+    compact_after: int = 32
+
+    def upsert(self, changes: Transaction, rows: DataFrame) -> DataFrame:
+        written = changes.append(self.name, rows.withColumn("version", F.lit(changes.version).cast("bigint")))
+        if len(changes.folders(self.name)) > self.compact_after:
+            changes.replace(self.name, last_per_key(changes.read(self.name), self.key, "version"))
+        return written
+
+    def read(self, tables: Snapshot) -> DataFrame:
+        return self.newest(tables.read(self.name))
+
+    def newest(self, rows: DataFrame) -> DataFrame:
+        return last_per_key(rows, self.key, "version").drop("version")
+
+    def follow(self, stream: DataFrame, catalog: Catalog, every: str | None = None) -> StreamingQuery:
+        """Keep the table equal to a streaming aggregation over its key."""
+
+        def commit(batch: DataFrame) -> None:
+            with catalog.transaction() as changes:
+                self.upsert(changes, batch)
+
+        return start(stream, catalog, self.name, commit, every)

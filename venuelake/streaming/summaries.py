@@ -1,0 +1,63 @@
+"""Running aggregates over arriving rows.
+
+None has a watermark, because a row counts however late it comes. State therefore grows with the
+number of keys, and a cluster should keep it in RocksDB (``spark.sql.streaming.stateStore.providerClass``).
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from venuelake.operators import captures as capture_ops
+from venuelake.operators import merging
+from venuelake.sources.catalog import Catalog
+from venuelake.streaming.sinks import KeyedTable
+
+CRAWL_HEALTH = KeyedTable("crawl_health", ("provider", "hour_start"))
+CURRENT_RATINGS = KeyedTable("current_ratings", ("provider", "uuid"))
+DISTINCT_MENU_ITEMS = KeyedTable("distinct_menu_items", ("uuid", "unkeyed_id"))
+
+# An hour raises an alert if a smaller percentage of its fetches is usable.
+HEALTHY_PERCENT = 80
+
+
+def watch_crawl_health(captures: DataFrame, catalog: Catalog, every: str | None = None) -> StreamingQuery:
+    """Count usable, blocked and failed fetches per provider and hour."""
+    hourly = (
+        captures.withColumn("fault", capture_ops.fault())
+        .groupBy("provider", F.window("fetched_at", "1 hour"))
+        .agg(
+            F.count("*").alias("attempts"),
+            F.count_if(F.col("fault").isNull()).alias("usable"),
+            F.count_if(F.col("fault") == "blocked").alias("blocked"),
+        )
+    )
+    health = hourly.selectExpr(
+        "provider",
+        "window.start AS hour_start",
+        "attempts",
+        "usable",
+        "blocked",
+        "attempts - usable - blocked AS failed",
+        f"usable * 100 < attempts * {HEALTHY_PERCENT} AS alert",
+    )
+    return CRAWL_HEALTH.follow(health, catalog, every)
+
+
+def track_current_ratings(ratings: DataFrame, catalog: Catalog, every: str | None = None) -> StreamingQuery:
+    """Keep each listing's newest rating, which a late row never displaces, and the mean of all of them."""
+    listings = ratings.groupBy("provider", "uuid").agg(
+        F.max(F.struct("created_at", "id", "rating")).alias("newest"),
+        F.count("*").alias("observations"),
+        F.avg("rating").alias("mean_rating"),
+    )
+    current = listings.selectExpr(
+        "provider", "uuid", "newest.id AS rating_id", "newest.rating", "newest.created_at", "observations", "mean_rating"
+    )
+    return CURRENT_RATINGS.follow(current, catalog, every)
+
+
+def dedup_menu(menu: DataFrame, catalog: Catalog, every: str | None = None) -> StreamingQuery:
+    """Keep the lowest id per menu uuid, even if it arrives last, with its ``copies`` and ``last_seen``."""
+    kept = merging.dedup_menu_items(menu, (), F.max("scraping_date").alias("last_seen"))
+    return DISTINCT_MENU_ITEMS.follow(kept.withColumn("unkeyed_id", F.expr("if(uuid IS NULL, id, NULL)")), catalog, every)
