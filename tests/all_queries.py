@@ -1,0 +1,15 @@
+"""Every ready-made query, by name."""
+
+import inspect
+import pkgutil
+from importlib import import_module
+
+from venuelake import queries
+
+QUERIES = {
+    name: function
+    for found in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}.")
+    if not found.ispkg
+    for name, function in inspect.getmembers(import_module(found.name), inspect.isfunction)
+    if function.__module__ == found.name and not name.startswith("_")
+}

@@ -1,0 +1,25 @@
+"""The exact queries that have no SQL return what plain Python computes."""
+
+from functools import cache
+
+import pytest
+
+from tests.all_queries import QUERIES
+from tests.brute_force import tables
+from tests.brute_force.crawl import Crawl
+from tests.helpers import assert_same_rows
+
+ON_CAPTURES = sorted(QUERIES.keys() & set(dir(Crawl)))
+ON_TABLES = sorted(QUERIES.keys() & set(dir(tables)))
+crawl_of = cache(Crawl)
+
+
+def expected_rows(name: str, data_dir: str) -> list[dict]:
+    return list(getattr(crawl_of(data_dir), name)() if name in ON_CAPTURES else getattr(tables, name)(data_dir))
+
+
+@pytest.mark.parametrize("name", ON_CAPTURES + ON_TABLES)
+def test_on_the_sample_tables(spark, data_dir, name):
+    expected = expected_rows(name, data_dir)
+    assert expected
+    assert_same_rows(QUERIES[name](spark, data_dir), expected)

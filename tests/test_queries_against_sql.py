@@ -1,0 +1,29 @@
+"""Every query that has a SQL statement returns what DuckDB computes from it."""
+
+from importlib.resources import files
+
+import duckdb
+import pytest
+
+from tests.all_queries import QUERIES
+from tests.helpers import assert_same_rows
+from venuelake.queries import sql
+from venuelake.schemas import SCHEMAS
+
+STATED = sorted(path.name.removesuffix(".sql") for path in files(sql).iterdir() if path.name.endswith(".sql"))
+
+
+@pytest.fixture(scope="module")
+def database(data_dir):
+    connection = duckdb.connect()
+    for name in SCHEMAS.keys() - {"id_map"}:
+        connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+    return connection
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_query_matches_its_sql(spark, data_dir, database, name):
+    result = database.sql(sql.statement(name))
+    expected = [dict(zip(result.columns, row)) for row in result.fetchall()]
+    assert expected
+    assert_same_rows(QUERIES[name](spark, data_dir), expected)

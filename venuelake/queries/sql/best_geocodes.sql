@@ -1,0 +1,2 @@
+WITH {{shared/best_geocodes}}
+SELECT * FROM best
