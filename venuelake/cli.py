@@ -111,7 +111,7 @@ def _archive(catalog: Catalog) -> str:
 
 def _captures(catalog: Catalog, options: argparse.Namespace) -> DataFrame:
     if options.data:
-        return read_for_parsing(catalog.spark, options.data, "captures")
+        return read_table(catalog.spark, options.data, "captures")
     return read_archive(catalog.spark, _archive(catalog)).captures
 
 

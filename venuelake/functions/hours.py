@@ -16,8 +16,8 @@ DAY_NAMES = ("Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "
 DAY_ABBREVIATIONS = ("sun", "mon", "tue", "wed", "thu", "fri", "sat")
 MINUTES_PER_DAY = 1440
 
-HOUR_MINUTE = r"\A([01]?\d|2[0-3]):([0-5]?\d)\z"
-HOUR_MINUTE_SECOND = r"\A([01]?\d|2[0-3]):([0-5]?\d):[0-5]?\d\z"
+HOUR_MINUTE = r"\A([01]?\d|2[0-3]):[0-5]?\d\z"
+HOUR_MINUTE_SECOND = r"\A([01]?\d|2[0-3]):[0-5]?\d:[0-5]?\d\z"
 
 _TWELVE_HOUR = r"(0?[1-9]|1[0-2])(?::([0-5]\d))?"
 _LABELLED_RANGE = rf"(?i)\A{_TWELVE_HOUR}([ap]m)? - {_TWELVE_HOUR}([ap]m)\z"
@@ -55,11 +55,13 @@ def _by_weekday(days: Column) -> Column:
 
 def clock_label(time: Column, pattern: str = HOUR_MINUTE, offset_hours: int = 0) -> Column:
     """A 24-hour time, moved by an offset, as ``9am`` or ``9:05pm``; null if it does not fit the pattern."""
-    hour, minute = (F.regexp_extract(time, pattern, group).try_cast("int") for group in (1, 2))
-    if offset_hours:
-        hour = (hour + offset_hours % 24) % 24
-    minutes = F.when(minute == 0, "").otherwise(F.concat(F.lit(":"), F.lpad(minute.cast("string"), 2, "0")))
-    return F.concat(((hour + 11) % 12 + 1).cast("string"), minutes, F.when(hour < 12, "am").otherwise("pm"))
+
+    def label(parts: Column) -> Column:
+        hour, minute = F.pmod(parts[0] + offset_hours, 24), parts[1]
+        minutes = F.when(minute > 0, F.concat(F.lit(":"), F.lpad(minute.cast("string"), 2, "0")))
+        return F.concat_ws("", ((hour + 11) % 12 + 1).cast("string"), minutes, F.when(hour < 12, "am").otherwise("pm"))
+
+    return F.when(time.rlike(pattern), let(F.split(time, ":").cast("array<int>"), label))
 
 
 def shift_label(opens: Column, closes: Column) -> Column:
@@ -93,25 +95,23 @@ def stored_days(json_text: ColumnOrName) -> Column:
     )
 
 
-def minute_interval(label: ColumnOrName) -> Column:
+def minute_interval(label: Column) -> Column:
     """``struct<open_minute, close_minute>`` for a label such as ``5 - 9:30PM``; null for any other text.
 
     Minutes count from the opening day's midnight, so a shift past midnight closes after minute 1440.
     """
 
-    def minutes(hour: Column, minute: Column, half: Column) -> Column:
-        afternoon = F.when(F.lower(half) == "pm", 720).otherwise(0)
-        return hour.cast("int") % 12 * 60 + F.coalesce(minute.try_cast("int"), F.lit(0)) + afternoon
+    def minutes(time: Column, half: Column) -> Column:
+        clock = F.btrim(time, F.lit("apmAPM"))
+        past_the_hour = F.when(clock.contains(":"), F.right(clock, F.lit(2)).cast("int")).otherwise(0)
+        afternoon = F.when(F.lower(half).endswith("pm"), 720).otherwise(0)
+        return F.substring_index(clock, ":", 1).cast("int") % 12 * 60 + past_the_hour + afternoon
 
-    def interval(parts: Column) -> Column:
-        opens = minutes(parts[0], parts[1], F.when(parts[2] == "", parts[5]).otherwise(parts[2]))
-        closes = minutes(parts[3], parts[4], parts[5])
-        length = F.pmod(closes - opens - 1, F.lit(MINUTES_PER_DAY)) + 1
+    def interval(opens: Column, length: Column) -> Column:
         return F.struct(opens.alias("open_minute"), (opens + length).alias("close_minute"))
 
-    def read(piece: Column) -> Column:
-        parts = F.split(F.regexp_replace(piece, _LABELLED_RANGE, "$1,$2,$3,$4,$5,$6"), ",")
-        all_day = F.struct(F.lit(0).alias("open_minute"), F.lit(MINUTES_PER_DAY).alias("close_minute"))
-        return F.when(piece == "Open 24 hours", all_day).when(piece.rlike(_LABELLED_RANGE), let(parts, interval))
-
-    return let(text.trim(label), read)
+    start, end = F.substring_index(label, " ", 1), F.substring_index(label, " ", -1)
+    opens = minutes(start, F.when(F.lower(start).endswith("m"), start).otherwise(end))
+    length = F.pmod(minutes(end, end) - opens - 1, MINUTES_PER_DAY) + 1
+    all_day = interval(F.lit(0), F.lit(MINUTES_PER_DAY))
+    return F.when(label == "Open 24 hours", all_day).when(label.rlike(_LABELLED_RANGE), interval(opens, length))

@@ -126,10 +126,10 @@ def _arrow_type(fields: Mapping[str, Field]) -> pa.DataType:
 class _Element:
     """A stretch of the page: the element spans ``opened:closed`` and its content ``start:end``."""
 
-    __slots__ = ("tag", "attributes", "parent", "children", "opened", "start", "end", "closed")
+    __slots__ = ("tag", "attributes", "parent", "opened", "start", "end", "closed")
 
     def __init__(self, tag: str, attributes: str, parent: "_Element | None", opened: int, start: int):
-        self.tag, self.attributes, self.parent, self.children = tag, attributes, parent, []
+        self.tag, self.attributes, self.parent = tag, attributes, parent
         self.opened = opened
         self.start = self.end = self.closed = start
 
@@ -152,6 +152,7 @@ class _Page:
     def __init__(self, html: str):
         self.html = html
         self.by_tag = defaultdict(list)
+        self.children = defaultdict(list)
         self.open_tags = defaultdict(int)
         self.root = self.innermost = _Element("", "", None, 0, 0)
         for token in _TAG.finditer(html):
@@ -169,7 +170,7 @@ class _Page:
 
     def _add(self, tag: str, attributes: str, token: re.Match) -> _Element:
         element = _Element(tag, attributes, self.innermost, *token.span())
-        self.innermost.children.append(element)
+        self.children[self.innermost].append(element)
         self.by_tag[tag].append(element)
         return element
 
@@ -218,7 +219,7 @@ class _Page:
         if pseudo == "contains":
             return any(argument in text for text in self._own_texts(element))
         if pseudo == "nth-of-type":
-            namesakes = [sibling for sibling in element.parent.children if sibling.tag == element.tag]
+            namesakes = [sibling for sibling in self.children[element.parent] if sibling.tag == element.tag]
             return namesakes.index(element) + 1 == int(argument)
         if value not in element.attributes and "&" not in element.attributes:
             return False
@@ -244,8 +245,8 @@ class _Page:
         yield unescape(self.html[start:end])
 
     def _own_texts(self, element: _Element) -> Iterator[str]:
-        starts = [element.start, *(child.closed for child in element.children)]
-        ends = [*(child.opened for child in element.children), element.end]
+        starts = [element.start, *(child.closed for child in self.children[element])]
+        ends = [*(child.opened for child in self.children[element]), element.end]
         for start, end in zip(starts, ends):
             yield from filter(None, self._texts(element, start, end))
 

@@ -18,15 +18,16 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 def leaves(text: Column) -> Column:
     """A map from dotted path to the scalar there, as written; null unless the text is an object or list."""
-    return _leaves_udf(None)(_containers_only(text))
+    return _leaves_udf(None)(containers_only(text))
 
 
 def leaf_patterns(text: Column, free_keys_under: Collection[str] = ()) -> Column:
     """The distinct leaf paths, with ``*`` for list indexes and for keys directly under the given fields."""
-    return F.map_keys(_leaves_udf(frozenset(free_keys_under))(_containers_only(text)))
+    return F.map_keys(_leaves_udf(frozenset(free_keys_under))(containers_only(text)))
 
 
-def _containers_only(text: Column) -> Column:
+def containers_only(text: Column) -> Column:
+    """The text if it starts like a JSON object or list, else null."""
     return F.when(text.rlike(r"\A\s*+[\[{]"), text)
 
 

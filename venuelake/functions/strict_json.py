@@ -11,11 +11,12 @@ whether they were there.
 
 On its own, ``from_json`` falls short of that in three ways, which this module makes up for:
 
-* It ignores whatever follows the first value. The text is therefore read inside an envelope whose
+* It ignores whatever follows the first value. The text is therefore read inside an *envelope* whose
   closing key is only reached if the text is exactly one value.
 * Read as a string, ``1.50`` becomes ``1.5`` and the list ``[1]`` looks like the string ``"[1]"``.
-  Numbers, booleans and ambiguous strings are therefore first quoted behind a ``=`` mark.
-* One misshapen element loses the rest of its list, so lists are read element by element.
+  Numbers, booleans and ambiguous strings are therefore first *marked*: ``"=1.50"``, ``"=[1]"``.
+* One misshapen element loses the rest of its list. The few documents in which it reports trouble are
+  therefore read again, field by field.
 
 The expressions are assembled as SQL text, because a layout has hundreds of nodes and every
 ``Column`` call is a trip to the JVM.
@@ -29,18 +30,19 @@ from pyspark.sql import functions as F
 
 from venuelake.functions.columns import ColumnOrName
 
-_CHARACTERS = r'(?:[^"\\]++|\\.)*+'
+_CHARACTERS = r'(?>[^"\\]*)(?:\\.[^"\\]*)*+'
 _AMBIGUOUS_START = r"[{\[=]|\\u00(?i:7b|5b|3d)"
 _LITERAL = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+|true|false"
+# Both patterns step over punctuation, nulls, keys and plain strings (group 1) up to the next value to change.
 _NEXT_TO_MARK = (
-    rf'\G((?:[^"\dtf-]++|"(?!{_AMBIGUOUS_START}){_CHARACTERS}"|"{_CHARACTERS}"\s*+:)*+)'
+    rf'\G((?:[ \t\r\n,:\[\]{{}}]+|"(?!{_AMBIGUOUS_START}){_CHARACTERS}"|"{_CHARACTERS}"\s*+:|null)*+)'
     rf'(?:"({_CHARACTERS})"|({_LITERAL})(?!\s*:))'
 )
 _NEXT_MARKED = (
     rf'\G((?:[^"]++|"(?!=){_CHARACTERS}"|"{_CHARACTERS}":)*+)(?:(")=([{{\[=]{_CHARACTERS}")|"=([^"]*+)")'
 )
 _CLOSING_KEY = "end of the enclosed document"
-_OPTIONS = """map(
+_STRICT = """map(
     'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'maxStringLen', '2000000000',
     'columnNameOfCorruptRecord', '_corrupt')"""
 
@@ -50,39 +52,53 @@ class Leaf:
     """How to read one value: ``decode`` maps the SQL of the marked value to the SQL of the result."""
 
     decode: Callable[[str], str]
-    marked_type: str = "string"
+    is_list: bool = False
 
 
 Layout = Leaf | list | dict
 
 
-def _text(value: str) -> str:
-    return f"""CASE substring({value}, 1, 1)
-        WHEN '{{' THEN NULL WHEN '[' THEN NULL WHEN '=' THEN substring({value}, 2) ELSE {value} END"""
+def _is_container(value: str) -> str:
+    return f"(startswith({value}, '{{') OR startswith({value}, '['))"
 
 
 def _is_literal(value: str) -> str:
     return f"(startswith({value}, '=') AND substring({value}, 2, 1) NOT IN ('{{', '[', '='))"
 
 
+def _text(value: str) -> str:
+    return f"""CASE WHEN startswith({value}, '=') THEN substring({value}, 2)
+        WHEN NOT {_is_container(value)} THEN {value} END"""
+
+
 def _number(value: str) -> str:
     return rf"""try_cast(
         if(startswith({value}, '='), substring({value}, 2),
            regexp_extract({value}, r'(?U)\A\s*+(-?[0-9]+(?:\.[0-9]+)?)\s*+\z', 1)) AS double)"""
 
 
-def _source(value: str) -> str:
-    return f"""CASE
-        WHEN {value} IS NULL THEN 'null'
-        WHEN {_is_literal(value)} THEN substring({value}, 2)
-        WHEN substring({value}, 1, 1) NOT IN ('{{', '[') THEN btrim(to_json(array({_text(value)})), '[]')
+def _container(value: str) -> str:
+    return f"""CASE WHEN NOT {_is_container(value)} THEN NULL
         WHEN contains({value}, '"=') THEN regexp_replace({value}, r'{_NEXT_MARKED}', '$1$2$3$4')
         ELSE {value} END"""
 
 
+def _source(value: str) -> str:
+    return f"""CASE WHEN {_is_literal(value)} THEN substring({value}, 2)
+        WHEN {_is_container(value)} THEN {_container(value)}
+        ELSE btrim(to_json(array({_text(value)})), '[]') END"""
+
+
+def _texts(values: str) -> str:
+    return f"coalesce(filter(transform({values}, x -> {_text('x')}), x -> x IS NOT NULL), array())"
+
+
 TEXT = Leaf(_text)
 """A string's content, or any other scalar as written."""
 
+TEXTS = Leaf(_texts, is_list=True)
+"""The scalars of a list as text; other elements are skipped."""
+
 STRING = Leaf(lambda value: f"if({_is_literal(value)}, NULL, {_text(value)})")
 """A string's content; numbers and booleans are null."""
 
@@ -95,23 +111,16 @@ FLAG = Leaf(lambda value: f"{value} <=> '=true'")
 NOT_NULL = Leaf(lambda value: f"{value} IS NOT NULL")
 """Whether there is a value of any shape."""
 
+CONTAINER = Leaf(_container)
+"""A list or object as JSON text."""
+
 SOURCE = Leaf(_source)
 """The value as JSON text, whatever its shape."""
 
-TEXTS = Leaf(
-    lambda value: f"coalesce(filter(transform({value}, x -> {_text('x')}), x -> x IS NOT NULL), array())",
-    "array<string>",
-)
-"""The scalars of a list as text; other elements are skipped."""
-
 
 def one_or_many(element: Leaf) -> Leaf:
     """A list, where a single value stands for a list of one."""
-    return Leaf(
-        lambda value: f"""transform(
-            if(startswith({value}, '['), {_from_json(value, "array<string>")}, array({value})),
-            x -> {element.decode("x")})"""
-    )
+    return Leaf(lambda value: f"transform(coalesce({_elements(value)}, array({value})), x -> {element.decode('x')})")
 
 
 def views(**leaves: Leaf) -> Leaf:
@@ -121,7 +130,7 @@ def views(**leaves: Leaf) -> Leaf:
 
 def embedded(layout: Layout) -> Leaf:
     """A string that holds a JSON document of its own."""
-    return Leaf(lambda value: f"{_let(_text(value), 'text', _parse('text', layout))}.value")
+    return Leaf(lambda value: f"{_parse(_text(value), layout)}.value")
 
 
 def parse(text: ColumnOrName, layout: Layout) -> Column:
@@ -141,7 +150,7 @@ def strings(text: ColumnOrName) -> Column:
 
 def shape(text: ColumnOrName) -> Column:
     """``object``, ``list`` or ``scalar``; null unless the text is exactly one strict JSON value."""
-    return _apply(text, f"if({_is_json('text')}, {_shape('text')}, NULL)")
+    return _apply(text, f"if({_is_json('text')}, {_shape(_from_first_token('text'))}, NULL)")
 
 
 def quote(text: ColumnOrName) -> Column:
@@ -155,25 +164,69 @@ def build_object(members: Column, key: Callable[[Column], Column], source: Calla
     return F.concat(F.lit("{"), F.array_join(rendered, ","), F.lit("}"))
 
 
-def _apply(text: ColumnOrName, body: str) -> Column:
-    return F.call_function("transform", F.array(text), F.expr(f"text -> {body}"))[0]
+def _parse(text: str, layout: Layout) -> str:
+    def document(content: str) -> str:
+        return _struct({"shape": _shape("marked"), "content": content})
 
+    either_reading = f"""CASE WHEN {_is_intact("envelope")} THEN {document("envelope.members.content")}
+        WHEN {_is_json("marked")} THEN {document(_field_by_field("marked", layout))} END"""
+    marked = f"""regexp_replace({_from_first_token(text)}, r'{_NEXT_TO_MARK}', '$1"=$2$3"')"""
+    return _let(
+        _let(marked, "marked", _let(_envelope("marked", _schema(layout)), "envelope", either_reading)),
+        "document",
+        _struct({"shape": "document.shape", "value": _decode("document.content", layout)}),
+    )
 
-def _let(value: str, name: str, body: str) -> str:
-    return f"transform(array({value}), {name} -> {body})[0]"
 
+def _schema(layout: Layout) -> str:
+    """The layout as a schema for ``from_json``, with every scalar as its marked string."""
+    if isinstance(layout, Leaf):
+        return "array<string>" if layout.is_list else "string"
+    if isinstance(layout, list):
+        return f"array<{_schema(layout[0])}>"
+    if "*" in layout:
+        return f"map<string, {_schema(layout['*'])}>"
+    return "struct<" + ", ".join(f"`{name}`: {_schema(field)}" for name, field in layout.items()) + ">"
 
-def _struct(fields: dict[str, str]) -> str:
-    return "named_struct(" + ", ".join(f"'{name}', {value}" for name, value in fields.items()) + ")"
 
+def _field_by_field(text: str, layout: Layout) -> str:
+    """The value of :func:`_schema` again, without ever asking ``from_json`` for a shape that is not there."""
+    if isinstance(layout, Leaf):
+        return _elements(text) if layout.is_list else text
+    if isinstance(layout, list):
+        return f"transform({_elements(text)}, part -> {_field_by_field('part', layout[0])})"
+    if "*" in layout:
+        members = _from_json(text, "map<string, string>")
+        found = f"transform_values({members}, (key, part) -> {_field_by_field('part', layout['*'])})"
+    else:
+        parts = {name: f"{_from_json(text, f'struct<`{name}`: string>')}.`{name}`" for name in layout}
+        found = _struct({name: _field_by_field(part, layout[name]) for name, part in parts.items()})
+    return f"if(startswith({text}, '{{'), {found}, NULL)"
 
-def _from_json(text: str, schema: str) -> str:
-    return f"from_json({text}, '{schema}', {_OPTIONS})"
+
+def _decode(value: str, layout: Layout) -> str:
+    """The result in the layout's own types, from a value of :func:`_schema`."""
+    if isinstance(layout, Leaf):
+        return layout.decode(value)
+    if isinstance(layout, list):
+        return f"coalesce(transform({value}, element -> {_decode('element', layout[0])}), array())"
+    if "*" in layout:
+        entry = _struct({"key": "entry.key", "value": _decode("entry.value", layout["*"])})
+        return f"coalesce(transform({_last_per_key(value)}, entry -> {entry}), array())"
+    fields = {name: _decode(f"{value}.`{name}`", field) for name, field in layout.items()}
+    return _struct({**fields, "present": f"{value} IS NOT NULL"})
+
+
+def _last_per_key(members: str) -> str:
+    """A map's entries. ``from_json`` keeps every repeat of a key, of which the last value counts."""
+    keys, entries = f"array_distinct(map_keys({members}))", f"map_entries({members})"
+    return f"""if(size({keys}) = size({members}), {entries},
+        transform({keys}, name -> element_at(filter({entries}, pair -> pair.key = name), -1)))"""
 
 
 def _envelope(text: str, schema: str) -> str:
     enclosed = f"""concat('{{"members":{{"content":', {text}, ',"{_CLOSING_KEY}":null}}}}')"""
-    return _from_json(enclosed, f"members map<string, {schema}>, _corrupt string")
+    return _from_json(enclosed, f"struct<members: map<string, {schema}>, _corrupt: string>")
 
 
 def _is_intact(envelope: str) -> str:
@@ -185,60 +238,28 @@ def _is_json(text: str) -> str:
 
 
 def _shape(text: str) -> str:
-    return rf"""CASE regexp_extract({text}, r'\S', 0)
-        WHEN '{{' THEN 'object' WHEN '[' THEN 'list' ELSE 'scalar' END"""
+    return f"CASE left({text}, 1) WHEN '{{' THEN 'object' WHEN '[' THEN 'list' ELSE 'scalar' END"
 
 
-def _parse(text: str, layout: Layout) -> str:
-    """One pass reads a well-shaped document. Only the others are checked and read a second time."""
-    schema = _marked_type(layout)
-    expected = "list" if schema.startswith("array") else "object"
-    reread = _from_json(f"if({_shape(text)} = '{expected}', marked, NULL)", schema)
-    document = f"""CASE
-        WHEN {_is_intact("envelope")} AND envelope.members.content IS NOT NULL
-            THEN {_struct({"shape": f"'{expected}'", "content": "envelope.members.content"})}
-        WHEN {_is_json(text)} THEN {_struct({"shape": _shape(text), "content": reread})} END"""
-    marked = f"""regexp_replace({text}, r'{_NEXT_TO_MARK}', '$1"=$2$3"')"""
-    return _let(
-        _let(marked, "marked", _let(_envelope("marked", schema), "envelope", document)),
-        "document",
-        _struct({"shape": "document.shape", "value": _decode("document.content", layout)}),
-    )
+def _from_first_token(text: str) -> str:
+    return rf"trim(LEADING ' \t\r\n' FROM {text})"
 
 
-def _marked_type(layout: Layout) -> str:
-    """The schema for ``from_json``, down to the first list or free-keyed object of each branch."""
-    if isinstance(layout, Leaf):
-        return layout.marked_type
-    if isinstance(layout, list):
-        return "array<string>"
-    if "*" in layout:
-        return "map<string, string>"
-    return "struct<" + ", ".join(f"`{name}`: {_marked_type(field)}" for name, field in layout.items()) + ">"
+def _elements(text: str) -> str:
+    return f"if(startswith({text}, '['), {_from_json(text, 'array<string>')}, NULL)"
 
 
-def _decode(value: str, layout: Layout) -> str:
-    if isinstance(layout, Leaf):
-        return layout.decode(value)
-    if isinstance(layout, list):
-        return f"coalesce(transform({value}, element -> {_decode_element('element', layout[0])}), array())"
-    if "*" in layout:
-        entry = _struct({"key": "entry.key", "value": _decode_element("entry.value", layout["*"])})
-        return f"coalesce(transform({_last_per_key(value)}, entry -> {entry}), array())"
-    fields = {name: _decode(f"{value}.`{name}`", field) for name, field in layout.items()}
-    return _struct({**fields, "present": f"{value} IS NOT NULL"})
+def _from_json(text: str, schema: str) -> str:
+    return f"from_json({text}, '{schema}', {_STRICT})"
 
 
-def _decode_element(text: str, layout: Layout) -> str:
-    schema = _marked_type(layout)
-    if schema == "string":
-        return _decode(text, layout)
-    opening = "[" if schema.startswith("array") else "{"
-    parsed = _from_json(f"if(startswith({text}, '{opening}'), {text}, NULL)", schema)
-    return _let(parsed, "parsed", _decode("parsed", layout))
+def _struct(fields: dict[str, str]) -> str:
+    return "named_struct(" + ", ".join(f"'{name}', {value}" for name, value in fields.items()) + ")"
 
 
-def _last_per_key(members: str) -> str:
-    keys, entries = f"array_distinct(map_keys({members}))", f"map_entries({members})"
-    return f"""if(size({keys}) = size({members}), {entries},
-        transform({keys}, name -> element_at(filter({entries}, member -> member.key = name), -1)))"""
+def _let(value: str, name: str, body: str) -> str:
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def _apply(text: ColumnOrName, body: str) -> Column:
+    return F.call_function("transform", F.array(text), F.expr(f"text -> {body}"))[0]

@@ -55,10 +55,10 @@ class CuisineModel:
         """``(id, label, predicted, confidence)``. Set ``leave_out_own`` for the words that it was trained on."""
         own = F.expr("int(label <=> cuisine)") if leave_out_own else F.lit(0)
         evidence = lookup(words, self.counts, "word", "inner").withColumns({"own": own, "menus": F.col("menus") - own})
-        # Decimals add up to the same sum in any order.
-        weight = F.log1p(F.col("menus") / _SMOOTHING).cast("decimal(12, 6)")
+        # Whole millionths add up to the same sum in any order.
+        weight = (F.log1p(F.col("menus") / _SMOOTHING) * 1e6).cast("bigint")
         candidates = evidence.groupBy("id", "cuisine", "own", "total").agg(
-            F.sum(weight).cast("double").alias("weight"), F.max("menus").alias("prior")
+            (F.sum(weight) / 1e6).alias("weight"), F.max("menus").alias("prior")
         )
         lengths = words.groupBy("id", "label").agg(F.count("*").alias("words"))
         score = F.expr(f"ln(prior) + weight + words * ln({_SMOOTHING}D / (total - own * words))")

@@ -1,9 +1,9 @@
 """From fetch attempts to pages: which captures are usable, what they contain and which one counts.
 
 A *page* is everything fetched for one provider, run, kind, entity and page number. Its *current*
-capture is the last usable one. Captures are parsed where they are read and reduced to pages before
-the first shuffle, so bodies never cross the network and a page refetched a million times is as well
-spread as any other.
+capture is the last usable one. Each task keeps only its own latest capture of a page before the
+shuffle, so a page refetched a million times weighs no more than any other. Parsing costs far more
+than that shuffle, and is therefore left until the current captures are known.
 """
 
 from collections.abc import Collection, Iterable, Sequence
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venuelake.functions import html_fields, strict_json
-from venuelake.operators.relational import lookup
+from venuelake.operators.relational import lookup, with_computed
 from venuelake.providers import PROVIDERS, grubhub, yelp
 from venuelake.providers.base import PAGE_CONTENTS, PageReader
 
@@ -59,59 +59,45 @@ def readers_of(
     ]
 
 
-def with_contents(captures: DataFrame, contents: Sequence[str], readers: Sequence[PageReader]) -> DataFrame:
-    """Add one column per named page content to captures that have ``fault``, in a single pass.
+def with_contents(rows: DataFrame, contents: Sequence[str], readers: Sequence[PageReader]) -> DataFrame:
+    """Add one column per named page content, parsing each ``body`` once for all of them.
 
-    A content is null for unusable captures and for those that no reader yields it for.
+    A content is null for rows without a body and for those that no reader yields it for.
     """
-    usable = F.col("fault").isNull()
-    columns = {
-        content: F.coalesce(
-            *(F.when(usable & r.applies, getattr(r, content)()) for r in readers if hasattr(r, content)),
-            F.lit(None).cast(PAGE_CONTENTS[content]),
-        )
+    has_body = F.isnotnull("body")
+    values = [
+        F.coalesce(
+            *(F.when(has_body & r.applies, getattr(r, content)()) for r in readers if hasattr(r, content)),
+            F.expr(f"CAST(NULL AS {PAGE_CONTENTS[content]})"),
+        ).alias(content)
         for content in contents
-    }
+    ]
+    parsed = rows
     html_readers = [reader for reader in readers if reader.used_selectors]
     if html_readers:
-        layout = F.when(usable, F.coalesce(*(F.when(reader.applies, reader.key) for reader in html_readers)))
+        layout = F.when(has_body, F.coalesce(*(F.when(reader.applies, reader.key) for reader in html_readers)))
+        html = F.when(_any_applies(html_readers), F.col("body"))
         selectors = {reader.key: reader.used_selectors for reader in html_readers}
-        html = html_fields.select_by_layout(layout, F.when(layout.isNotNull(), F.col("body")), selectors)
-        captures = captures.withColumn("_html", html)
-    documents = {
-        name: F.when(usable & reader.applies, document)
-        for reader in readers
-        for name, document in reader.used_documents.items()
-    }
-    return captures.withColumns(documents).withColumns(columns).drop("_html", *documents)
-
-
-def to_pages(
-    parsed: DataFrame, columns: Sequence[str], *totals: Column, split_by: Sequence[str] = ()
-) -> DataFrame:
-    """One row per page: its ``attempts``, and its current capture's id and columns, or nulls without one."""
-    usable_id = F.when(F.col("fault").isNull(), F.col("capture_id"))
-    return parsed.groupBy(*PAGE_KEY, *split_by).agg(
-        F.count("*").alias("attempts"),
-        F.max(usable_id).alias("capture_id"),
-        *(F.max_by(name, usable_id).alias(name) for name in columns),
-        *totals,
-    )
+        parsed = parsed.withColumn("_html", html_fields.select_by_layout(layout, html, selectors))
+    # One document at a time, because the analyzer revisits a whole projection for each level of nesting.
+    for reader in readers:
+        for name, document in reader.used_documents.items():
+            parsed = parsed.withColumn(name, F.when(reader.applies, document))
+    return with_computed(parsed, "_contents", F.struct(*values)).select(*rows.columns, "_contents.*")
 
 
-def parse(
-    captures: DataFrame,
-    contents: Sequence[str],
-    providers: Iterable[str] = PROVIDERS,
-    kinds: Collection[str] = KINDS,
-) -> DataFrame:
-    """The captures of all pages that yield any of the contents, with ``fault`` and those contents.
+def _any_applies(readers: Sequence[PageReader]) -> Column:
+    return reduce(or_, (reader.applies for reader in readers), F.lit(False))
 
-    The choice of captures is a filter on provider and kind, which reaches the scan.
+
+def to_pages(attempts: DataFrame, *totals: Column, split_by: Sequence[str] = ()) -> DataFrame:
+    """One row per page, from captures :func:`with_fault`.
+
+    A page has its ``attempts`` and its current capture's id, URLs and body, which are null without one.
     """
-    readers = readers_of(contents, providers, kinds)
-    chosen = captures.where(reduce(or_, (reader.applies for reader in readers), F.lit(False)))
-    return with_contents(with_fault(chosen), contents, readers)
+    usable_id = "if(fault IS NULL, capture_id, NULL)"
+    current = (f"max_by({name}, {usable_id}) AS {name}" for name in ("capture_id", "url", "final_url", "body"))
+    return attempts.groupBy(*PAGE_KEY, *split_by).agg(F.count("*").alias("attempts"), *map(F.expr, current), *totals)
 
 
 def read_pages(
@@ -120,8 +106,13 @@ def read_pages(
     providers: Iterable[str] = PROVIDERS,
     kinds: Collection[str] = KINDS,
 ) -> DataFrame:
-    """:func:`parse` followed by :func:`to_pages`."""
-    return to_pages(parse(captures, contents, providers, kinds), contents)
+    """The pages that yield any of the contents, with those contents in place of their bodies.
+
+    The choice of pages is a filter on provider and kind, which reaches the scan.
+    """
+    readers = readers_of(contents, providers, kinds)
+    pages = to_pages(with_fault(captures.where(_any_applies(readers))))
+    return with_contents(pages, contents, readers).drop("body")
 
 
 def with_run_date(rows: DataFrame, captures: DataFrame) -> DataFrame:
@@ -132,13 +123,13 @@ def with_run_date(rows: DataFrame, captures: DataFrame) -> DataFrame:
 
 def classify(captures: DataFrame) -> DataFrame:
     """Add ``state`` to every capture: its fault, ``superseded``, ``malformed`` or ``ok``."""
-    readers = readers_of(["malformed"])
-    parsed = with_contents(with_fault(captures), ["malformed"], readers)
-    # Responses that must be JSON even though no reader takes anything from them.
-    unread_json = F.col("kind").isin("suggest", "geocode") | (F.col("provider") == grubhub.PROVIDER.name)
-    broken = F.when(unread_json, F.coalesce(strict_json.shape("body") == "scalar", F.lit(True)))
-    pages = to_pages(parsed.withColumn("malformed", F.coalesce("malformed", broken)), ["malformed"])
-    current = pages.select("capture_id", F.when(F.col("malformed"), "malformed").otherwise("ok").alias("state"))
-    return lookup(captures, current, "capture_id").withColumn(
-        "state", F.coalesce("state", fault(), F.lit("superseded"))
-    )
+    current_ids = to_pages(with_fault(captures)).selectExpr("capture_id", "true AS is_current")
+    marked = lookup(captures, current_ids, "capture_id")
+    current_only = marked.withColumns({"original": F.col("body"), "body": F.expr("if(is_current, body, NULL)")})
+    parsed = with_contents(current_only, ["malformed"], readers_of(["malformed"])).withColumn("body", F.col("original"))
+    # Some responses must be JSON even though no reader takes anything from them.
+    must_be_json = F.col("kind").isin("suggest", "geocode") | (F.col("provider") == grubhub.PROVIDER.name)
+    is_not_json = F.coalesce(strict_json.shape("body") == "scalar", F.lit(True))
+    verdict = F.when(F.coalesce("malformed", must_be_json & is_not_json), "malformed").otherwise("ok")
+    state = F.coalesce(F.when(F.col("is_current"), verdict), fault(), F.lit("superseded"))
+    return parsed.select(*captures.columns, state.alias("state"))

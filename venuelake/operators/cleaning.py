@@ -39,12 +39,8 @@ def normalize_json_columns(restaurants: DataFrame) -> DataFrame:
 
 def opening_intervals(restaurants: DataFrame) -> DataFrame:
     """Every provider's hour labels as distinct ``(id, day_no, open_minute, close_minute)`` rows."""
-
-    def intervals(day: Column) -> Column:
-        pieces = F.split(F.array_join(day.shifts, ","), ",")
-        found = F.transform(pieces, lambda piece: hours.minute_interval(piece))
-        return F.array_distinct(found)
-
-    days = restaurants.select("id", F.explode(hours.stored_days("open_closed_time")).alias("day"))
-    shifts = days.where("day.day_no >= 0").select("id", "day.day_no", F.explode(intervals(F.col("day"))).alias("shift"))
+    days = restaurants.select("id", F.inline(hours.stored_days("open_closed_time"))).where("day_no >= 0")
+    labels = F.transform(F.split(F.array_join("shifts", ","), ","), lambda piece: text.trim(piece))
+    intervals = F.array_distinct(F.transform(labels, hours.minute_interval))
+    shifts = days.select("id", "day_no", F.explode(intervals).alias("shift"))
     return shifts.where("shift IS NOT NULL").select("id", "day_no", "shift.*")

@@ -8,7 +8,6 @@ from venuelake.operators import graph
 from venuelake.operators.captures import (
     ENTITY_KEY,
     PAGE_KEY,
-    parse,
     read_pages,
     readers_of,
     to_pages,
@@ -76,8 +75,9 @@ def missing_pages(captures: DataFrame) -> DataFrame:
 def detail_coverage(captures: DataFrame) -> DataFrame:
     """For each listed restaurant and run: how often it was listed, and how its detail page fared."""
     attempts = with_fault(captures.where("kind IN ('listing', 'detail')"))
-    pages = to_pages(with_contents(attempts, ["entries"], readers_of(["entries"])), ["entries"])
     is_detail = F.col("kind") == "detail"
+    without_detail_bodies = attempts.withColumn("body", F.when(~is_detail, F.col("body")))
+    pages = with_contents(to_pages(without_detail_bodies), ["entries"], readers_of(["entries"]))
     named = F.when(is_detail, F.array("entity_key")).otherwise(F.col("entries.entity_key"))
     mentions = pages.withColumn("entity_key", F.explode(named)).where("entity_key IS NOT NULL")
     coverage = mentions.groupBy(*ENTITY_KEY).agg(
@@ -112,7 +112,6 @@ def run_report(captures: DataFrame) -> DataFrame:
     """Attempts, retries, refusals and losses per provider, run and kind of page."""
     pages = to_pages(
         with_fault(captures),
-        [],
         F.count_if(F.col("fault") == "blocked").alias("blocked"),
         F.sum(F.coalesce(F.octet_length("body"), F.lit(0))).alias("body_bytes"),
         F.min("fetched_at").alias("first_fetch"),
@@ -133,8 +132,8 @@ def run_report(captures: DataFrame) -> DataFrame:
 
 def payload_drift(captures: DataFrame) -> DataFrame:
     """For each JSON field of each kind of page: the runs that had it, and whether it came or went."""
-    paths = json_leaves.leaf_patterns(F.when(F.col("fault").isNull(), F.col("body")), KEYED_BY_ID)
-    pages = to_pages(with_fault(captures).withColumn("paths", paths), ["paths"])
+    pages = to_pages(with_fault(captures).withColumn("body", json_leaves.containers_only(F.col("body"))))
+    pages = pages.withColumn("paths", json_leaves.leaf_patterns(F.col("body"), KEYED_BY_ID))
     # The null path stands for the document itself, so its row spans all runs of its provider and kind.
     seen = pages.select("provider", "kind", "run_id", F.explode(F.expr("concat(paths, array(NULL))")).alias("path"))
     spans = materialize(
@@ -149,8 +148,7 @@ def payload_drift(captures: DataFrame) -> DataFrame:
 
 def crawl_depth(captures: DataFrame, provider: str) -> DataFrame:
     """Every URL that a run's start pages lead to, the fewest links to it, and whether it was fetched."""
-    contents = ["suggestions", "links"]
-    pages = materialize(to_pages(parse(captures, contents, [provider]), [*contents, "url"]))
+    pages = materialize(read_pages(captures, ["suggestions", "links"], [provider]))
     starts = matching_suggestions(pages).where("target IS NOT NULL").selectExpr("run_id", "target AS url")
     listings = pages.where("kind = 'listing' AND capture_id IS NOT NULL")
     arrows = listings.select("run_id", "entity_key", "page_no", "url", F.explode("links.url").alias("target"))

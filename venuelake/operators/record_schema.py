@@ -1,13 +1,14 @@
 """Columns and types for records whose fields are not known in advance."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from venuelake.functions import geo, text
 from venuelake.functions.columns import let
-from venuelake.operators.records import payload_members
+from venuelake.functions.strict_json import CONTAINER, NOT_NULL
+from venuelake.operators import records as feed
 from venuelake.operators.relational import lookup
 
 # A table cannot be arbitrarily wide. Beyond this, keys are data rather than field names.
@@ -24,25 +25,22 @@ TYPE_WORDS = {
 }
 
 
-def with_cells(parsed: DataFrame, with_source: bool = False) -> DataFrame:
-    """Add ``cells``: the payload's members under safe column names, in document order."""
-    members = payload_members(with_source=with_source)
-    return parsed.withColumn("cells", F.transform(members, lambda m: m.withField("key", text.safe_name(m.key))))
+def read_cells(records: DataFrame, sheets: Collection[str]) -> DataFrame:
+    """The sound records of some sheets with their ``cells``: the payload's members under safe column names."""
+    parsed = feed.parse_members(records, sheets, json=CONTAINER)
+    cells = F.transform("members", lambda member: member.withField("key", text.safe_name(member.key)))
+    return parsed.select("sheet", "record_id", cells.alias("cells"))
 
 
-def cell_values(ignore_case: bool = False) -> Column:
+def _cell_values(ignore_case: bool = False) -> Column:
     """``cells`` as a map from column name to value. Where two keys share a name, the later one wins."""
 
-    def last_of_each(backwards: Column, names: Column) -> Column:
-        distinct = F.array_distinct(names)
-        positions = F.transform(distinct, lambda name: F.array_position(names, name).cast("int"))
-        return F.map_from_arrays(distinct, F.transform(positions, lambda at: F.element_at(backwards, at)["value"]))
+    def to_map(names: Column) -> Column:
+        values, distinct = F.col("cells.value"), F.array_distinct(names)
+        last = F.transform(distinct, lambda name: F.element_at(values, -F.array_position(F.reverse(names), name).cast("int")))
+        return F.map_from_arrays(distinct, F.when(F.size(distinct) < F.size(names), last).otherwise(values))
 
-    def to_map(backwards: Column) -> Column:
-        names = F.transform(backwards, lambda cell: F.lower(cell.key) if ignore_case else cell.key)
-        return let(names, lambda bound: last_of_each(backwards, bound))
-
-    return let(F.reverse("cells"), to_map)
+    return let(F.transform("cells.key", F.lower), to_map) if ignore_case else to_map(F.col("cells.key"))
 
 
 def design_columns(records: DataFrame) -> DataFrame:
@@ -50,10 +48,10 @@ def design_columns(records: DataFrame) -> DataFrame:
 
     A sheet's first record creates the table and has its columns typed by name. Later ones are text.
     """
-    cells = records.select("sheet", "record_id", F.explode(cell_values()).alias("column_name", "value"))
+    cells = records.select("sheet", "record_id", F.explode(_cell_values()).alias("column_name", "value"))
     columns = cells.groupBy("sheet", "column_name").agg(
         F.min("record_id").alias("first_record_id"),
-        F.count_if(F.expr("value.is_set AND NOT value.text <=> ''")).alias("filled"),
+        F.count_if(F.coalesce("value.text", "value.json") != "").alias("filled"),
     )
     founders = records.groupBy("sheet").agg(F.min("record_id").alias("founding_record_id"))
     column_type = F.when(F.expr("first_record_id = founding_record_id"), _type_by_name()).otherwise("text")
@@ -70,10 +68,10 @@ def _type_by_name() -> Column:
 
 
 def typed_rows(records: DataFrame, columns: Sequence[Row]) -> DataFrame:
-    """Records with ``cells`` (and their sources) as rows of the designed columns; misfits become null."""
+    """Records with ``cells`` as rows of the designed columns; misfits become null."""
     names = storable_names([column.column_name for column in columns], taken=["record_id"])
     values = (_cast(F.col("values")[column.column_name], column.column_type) for column in columns)
-    return records.withColumn("values", cell_values()).select(
+    return records.withColumn("values", _cell_values()).select(
         "record_id", *(value.alias(name) for name, value in zip(names, values))
     )
 
@@ -83,14 +81,13 @@ def _cast(value: Column, column_type: str) -> Column:
         case "bigint":
             return value.text.try_cast("bigint")
         case "double":
-            quoted = value.source.startswith('"')
-            return F.when(quoted, text.to_number(value.text)).otherwise(value.text.try_cast("double"))
+            return F.when(value.text.rlike(r"\d\s*\z"), value.text.try_cast("double"))
         case "date":
             return text.to_date(value.text)
         case "json":
-            return F.when(value.is_set, value.source)
+            return value.json
         case "point":
-            numbers = F.regexp_extract_all(value.source, F.lit(text.DECIMAL), 0).cast("array<double>")
+            numbers = F.regexp_extract_all(F.coalesce(value.text, value.json), F.lit(text.DECIMAL), 0).cast("array<double>")
             return F.when(F.size(numbers) == 2, geo.location(numbers[0], numbers[1]))
         case _:
             return value.text
@@ -123,24 +120,24 @@ def collect_columns(columns: DataFrame) -> list[Row]:
     return sorted(found)
 
 
-def text_columns(records: DataFrame, since: Mapping[str, int | None]) -> DataFrame:
-    """Each ``record_id`` with the named ``cells`` in stored form; null before the record that added a column."""
+def text_columns(records: DataFrame, since: Mapping[str, int | None], key: str) -> DataFrame:
+    """The named ``cells`` in stored form, null before the record that added each; ``key`` is the record id."""
 
     def value(name: str, first_record_id: int | None) -> Column:
         stored = text.stored_form(F.col("values")[name.lower()].text)
         return stored if first_record_id is None else F.when(F.col("record_id") >= first_record_id, stored)
 
-    mapped = records.select("record_id", cell_values(ignore_case=True).alias("values"))
-    return mapped.select("record_id", *(value(*column).alias(column[0]) for column in since.items()))
+    mapped = records.select("record_id", _cell_values(ignore_case=True).alias("values"))
+    return mapped.select(F.col("record_id").alias(key), *(value(name, first).alias(name) for name, first in since.items()))
 
 
-def infer_types(parsed: DataFrame) -> DataFrame:
+def infer_types(records: DataFrame) -> DataFrame:
     """For each sheet and payload key: how many values look like INT, FLOAT or TEXT, and the widest of those."""
-    members = parsed.select("sheet", F.inline(payload_members()))
-    scalar = text.trim("value.text")
+    members = feed.parse_members(records, feed.SHEETS, is_set=NOT_NULL).select("sheet", F.inline("members"))
+    scalar = F.col("value.text")
     value_class = (
-        F.when(scalar.rlike(r"\A[0-9]*+\z"), "INT")
-        .when(scalar.rlike(r"\A[0-9]*+\.[0-9]*+\z"), "FLOAT")
+        F.when(scalar.rlike(r"(?U)\A\s*+[0-9]*+\s*+\z"), "INT")
+        .when(scalar.rlike(r"(?U)\A\s*+[0-9]*+\.[0-9]*+\s*+\z"), "FLOAT")
         .when(F.col("value.is_set"), "TEXT")
     )
     classified = members.select("sheet", F.col("key").alias("field"), value_class.alias("class"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venuelake.functions import strict_json, text
-from venuelake.functions.strict_json import NOT_NULL, NUMBER, SOURCE, TEXT, TEXTS
+from venuelake.functions.strict_json import CONTAINER, NUMBER, TEXT, TEXTS, Layout, Leaf
 from venuelake.operators.relational import with_computed, with_ordinal
 
 SHEET_KEY = "SHEET"
@@ -29,7 +29,7 @@ _FIELDS = {
     "url": ("url", TEXT),
     "types": ("types", TEXTS),
     "images": ("images", TEXTS),
-    "open_closed_time": ("open_closed_time", SOURCE),
+    "open_closed_time": ("open_closed_time", CONTAINER),
     "restaurant_uuid": ("restaurant uuid", TEXT),
     "parent_uuid": ("restaurant_id", TEXT),
     "price": ("price", TEXT),
@@ -40,21 +40,48 @@ RESTAURANT_COLUMNS = (*_SHARED_COLUMNS, "provider", "address", "url", "types", "
 MENU_COLUMNS = (*_SHARED_COLUMNS, "restaurant_uuid", "parent_uuid")
 
 
-def parse(records: DataFrame, columns: Collection[str] = ()) -> DataFrame:
+def parse(records: DataFrame, columns: Collection[str] = (), sheets: Collection[str] | None = None) -> DataFrame:
     """Each record once, with its ``deliveries``, ``sheet``, ``uuid`` and the given payload columns.
 
-    ``reason`` is ``bad_json``, ``no_sheet`` or ``no_uuid`` for a record that cannot go anywhere.
+    ``reason`` is ``bad_json``, ``no_sheet`` or ``no_uuid`` for a record that cannot go anywhere. Given
+    ``sheets``, only the sound records of those tables are returned.
     """
     fields = {name: _FIELDS[name] for name in ("sheet", "uuid", *columns)}
+    values = {name: _converted(name, F.col(f"_record.value.`{key}`")) for name, (key, _) in fields.items()}
+    return _parse(records, dict(fields.values()), values, sheets)
+
+
+def parse_members(records: DataFrame, sheets: Collection[str] | None = None, **readings: Leaf) -> DataFrame:
+    """:func:`parse` for fields that are not known in advance.
+
+    ``members`` lists all but the tag as ``(key, value)``; ``value`` has a field for each of the readings.
+    """
+    members = F.col("_record.value")
+
+    def text_of(key: str) -> Column:
+        return F.get(F.filter(members, lambda member: member.key == key), 0)["value"].text
+
+    values = {
+        "sheet": text_of(SHEET_KEY),
+        "uuid": text_of("uuid"),
+        "members": F.filter(members, lambda member: member.key != SHEET_KEY),
+    }
+    return _parse(records, {"*": strict_json.views(text=TEXT, **readings)}, values, sheets)
+
+
+def _parse(records: DataFrame, layout: Layout, values: dict[str, Column], sheets: Collection[str] | None) -> DataFrame:
+    if sheets:
+        # A payload that neither names one of the sheets nor escapes a letter is dropped unparsed.
+        records = records.where(F.col("payload").rlike("|".join([*sheets, r"\\u00[5-7]"])))
     distinct = records.groupBy("record_id", "spider", "payload").agg(F.count("*").alias("deliveries"))
-    parsed = with_computed(distinct, "_record", strict_json.read("payload", dict(fields.values())))
-    values = {name: _converted(name, F.col(f"_record.`{key}`")) for name, (key, _) in fields.items()}
+    parsed = with_computed(distinct, "_record", strict_json.parse("payload", layout)).withColumns(values)
     reason = (
-        F.when(~F.col("_record.present"), "bad_json")
-        .when(text.or_blank(values["sheet"]) == "", "no_sheet")
-        .when(text.or_blank(values["uuid"]) == "", "no_uuid")
+        F.when(~F.col("_record.shape").eqNullSafe("object"), "bad_json")
+        .when(text.or_blank("sheet") == "", "no_sheet")
+        .when(text.or_blank("uuid") == "", "no_uuid")
     )
-    return parsed.withColumns({**values, "reason": reason}).drop("_record")
+    judged = parsed.withColumn("reason", reason).drop("_record")
+    return judged.where(is_for(*sheets)) if sheets else judged
 
 
 def _converted(name: str, value: Column) -> Column:
@@ -70,31 +97,6 @@ def is_for(*sheets: str) -> Column:
     return F.col("reason").isNull() & F.col("sheet").isin(*sheets)
 
 
-def parse_sheets(records: DataFrame, sheets: Collection[str], columns: Collection[str] = ()) -> DataFrame:
-    """:func:`parse` for the sound records of some tables only.
-
-    A payload that neither names one of them nor escapes a letter is dropped unparsed, before the shuffle.
-    """
-    may_name_sheet = F.col("payload").rlike("|".join([*(f'"{sheet}"' for sheet in sheets), r"\\u00[5-7]"]))
-    return parse(records.where(may_name_sheet), columns).where(is_for(*sheets))
-
-
-def payload_members(payload: str = "payload", with_source: bool = False) -> Column:
-    """A payload's members, except the tag, as ``(key, value)`` in document order.
-
-    ``value`` has ``text`` (null for lists and objects), ``is_set`` and, on request, its JSON ``source``.
-    """
-    readings = {"text": TEXT, "is_set": NOT_NULL, **({"source": SOURCE} if with_source else {})}
-    members = strict_json.read(payload, {"*": strict_json.views(**readings)})
-    return F.filter(members, lambda member: member.key != SHEET_KEY)
-
-
-def without_tag(payload: str = "payload") -> Column:
-    """The payload as JSON text without its tag."""
-    members = payload_members(payload, with_source=True)
-    return strict_json.build_object(members, lambda member: member.key, lambda member: member["value"].source)
-
-
 def apply_run_limits(records: DataFrame, limits: Mapping[str, int] = RUN_LIMITS) -> DataFrame:
     """Each record's ``position`` in its spider's run, and whether it is ``kept`` under that spider's limit."""
     distinct = records.select("record_id", "spider", "run_id").distinct()

@@ -25,7 +25,7 @@ def geocode_new_addresses(
     Returns each asked address with its best answer and a ``status`` of ``found``, ``miss`` or ``failed``.
     """
     tables = catalog.snapshot()
-    incoming = feed.parse_sheets(records, ["restaurants"], ["address"])
+    incoming = feed.parse(records, ["address"], ["restaurants"])
     backlog = geocoding.backlog(incoming, tables.read("restaurants"), tables.read("geocodes"))
     pending = materialize((backlog if retry_misses else backlog.where("NOT asked_before")).select("address"))
     batches = -(-pending.count() // batch_size)

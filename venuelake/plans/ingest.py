@@ -58,10 +58,10 @@ def _stage_pages(captures: DataFrame, providers: Collection[str]) -> DataFrame:
     """Read the captures once for everything that follows. Each unusable capture stays a row of its own."""
     contents = [*extraction.RESTAURANT_CONTENTS, "menu"]
     attempts = capture_ops.with_fault(captures.where(F.col("provider").isin(*providers)))
-    parsed = capture_ops.with_contents(attempts, contents, capture_ops.readers_of(contents, providers))
-    flagged = parsed.withColumn("faulty_id", F.expr("if(fault IS NULL, NULL, capture_id)"))
-    first_fetch = F.min("fetched_at").alias("fetched_at")
-    return materialize(capture_ops.to_pages(flagged, contents, first_fetch, split_by=["fault", "faulty_id"]))
+    flagged = attempts.withColumn("faulty_id", F.expr("if(fault IS NULL, NULL, capture_id)"))
+    pages = capture_ops.to_pages(flagged, F.min("fetched_at").alias("fetched_at"), split_by=["fault", "faulty_id"])
+    parsed = capture_ops.with_contents(pages, contents, capture_ops.readers_of(contents, providers))
+    return materialize(parsed.drop("url", "final_url", "body"))
 
 
 def _append_menus(changes: Transaction, pages: DataFrame) -> None:

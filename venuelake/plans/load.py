@@ -7,18 +7,19 @@ is skipped from then on, so neither a redelivery nor a second run loads anything
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from venuelake.operators import loading, record_schema
 from venuelake.operators import records as feed
 from venuelake.operators.relational import union_all
 from venuelake.plans import ids
-from venuelake.schemas import SCHEMAS
 from venuelake.sources.catalog import Catalog, Snapshot, Transaction
 from venuelake.sources.workspace import materialize
 
+# With a space in its name, this column cannot clash with one that a payload adds.
+SOURCE_RECORD = "source record"
+
 
 def load(catalog: Catalog, records: DataFrame, loaded_at: datetime | None = None, widen: bool = False) -> None:
     """Append the records' restaurants, menu rows and ratings in one commit.
@@ -46,20 +47,29 @@ def numbered_restaurants(changes: Transaction, restaurant_records: DataFrame) ->
 
 
 def append_restaurants(changes: Transaction, restaurant_records: DataFrame, widen: bool = False) -> DataFrame:
+    """Append restaurant records, and return their standard columns and ``record_id`` as written."""
     rows = numbered_restaurants(changes, restaurant_records)
+    standard = [name for name in rows.columns if name != "record_id"]
+    rows = rows.withColumnRenamed("record_id", SOURCE_RECORD)
     if widen:
-        rows = rows.join(_widen(changes, restaurant_records), "record_id")
-    return ids.append_numbered(changes, "restaurants", rows, log="loaded_restaurants")
+        rows = rows.join(_widen(changes, restaurant_records, standard), SOURCE_RECORD)
+    written = ids.append_numbered(changes, "restaurants", rows, log="loaded_restaurants")
+    return written.select(source_record_id(), *standard)
+
+
+def source_record_id() -> Column:
+    """The ``record_id`` of a row of ``loaded_restaurants``."""
+    return F.col(SOURCE_RECORD).alias("record_id")
 
 
-def _widen(changes: Transaction, restaurant_records: DataFrame) -> DataFrame:
+def _widen(changes: Transaction, restaurant_records: DataFrame, standard: list[str]) -> DataFrame:
     """Add the records' unknown fields to the table. Returns each record's values for all added columns."""
-    standard = StructType.fromDDL(SCHEMAS["restaurants"]).names
-    earlier = [name for name in changes.read("restaurants").columns if name not in standard]
-    cells = materialize(record_schema.with_cells(restaurant_records).select("record_id", "cells"))
-    unknown = record_schema.unknown_columns(cells, [*standard, *earlier, "record_id"])
+    known = changes.read("restaurants").columns
+    cells = materialize(record_schema.read_cells(restaurant_records, ["restaurants"]))
+    unknown = record_schema.unknown_columns(cells, known)
     changes.add_text_columns("restaurants", unknown)
-    return record_schema.text_columns(cells, dict.fromkeys(earlier) | unknown)
+    added_earlier = {name: None for name in known if name not in standard}
+    return record_schema.text_columns(cells, added_earlier | unknown, key=SOURCE_RECORD)
 
 
 def resolve_menu(stored: DataFrame, parsed: DataFrame, new_restaurants: DataFrame) -> DataFrame:
@@ -86,7 +96,7 @@ def outcomes(tables: Snapshot) -> DataFrame:
     """What became of every record so far: ``restaurant``, ``menu_item``, ``orphan`` or ``rejected``."""
     return union_all(
         [
-            tables.read("loaded_restaurants").selectExpr("record_id", "'restaurant' AS outcome", "id"),
+            tables.read("loaded_restaurants").select(source_record_id(), F.lit("restaurant").alias("outcome"), "id"),
             tables.read("loaded_menu_items").selectExpr("record_id", "'menu_item' AS outcome", "id", "restaurant_id"),
             tables.read("record_quarantine").select("record_id", "outcome"),
         ]

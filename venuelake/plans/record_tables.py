@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from venuelake.functions import strict_json
 from venuelake.operators import record_schema
 from venuelake.operators import records as feed
 from venuelake.sources.workspace import materialize, write_table
@@ -17,13 +18,14 @@ def route(records: DataFrame, output: str) -> DataFrame:
     sound = F.col("reason").isNull()
     # A sheet can be any text, which need not be a possible folder name.
     sheet_name = F.when(F.col("sheet").rlike(r"\A\w{1,100}\z"), F.col("sheet")).otherwise(F.md5("sheet"))
-    routed = feed.parse(records).select(
+    untagged = strict_json.build_object(F.col("members"), lambda member: member.key, lambda member: member["value"].source)
+    routed = feed.parse_members(records, source=strict_json.SOURCE).select(
         "record_id",
         "spider",
         F.when(sound, F.col("sheet")).alias("destination"),
         "reason",
         "deliveries",
-        F.when(sound, feed.without_tag()).otherwise(F.col("payload")).alias("payload"),
+        F.when(sound, untagged).otherwise(F.col("payload")).alias("payload"),
         F.when(sound, F.concat(F.lit("sheet_"), sheet_name)).otherwise("quarantine").alias("folder"),
     )
     return write_table(routed, output, partition_by=["folder"])
@@ -31,8 +33,7 @@ def route(records: DataFrame, output: str) -> DataFrame:
 
 def create_tables(records: DataFrame, output: str) -> DataFrame:
     """Write one table per sheet below a new folder, with columns taken from the records. Returns the columns."""
-    parsed = record_schema.with_cells(feed.parse_sheets(records, feed.SHEETS), with_source=True)
-    cells = materialize(parsed.select("sheet", "record_id", "cells"))
+    cells = materialize(record_schema.read_cells(records, feed.SHEETS))
     design = write_table(record_schema.design_columns(cells), f"{output}/columns")
     columns = record_schema.collect_columns(design.select("first_record_id", "column_name", "column_type", "sheet"))
     for sheet in sorted({column.sheet for column in columns}):

@@ -18,7 +18,7 @@ from venuelake.sources.workspace import materialize
 def upsert_restaurants(catalog: Catalog, records: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
     """Update or insert restaurants. Only an insert logs a rating."""
     with catalog.transaction() as changes:
-        parsed = feed.parse_sheets(records, ["restaurants"], feed.RESTAURANT_COLUMNS)
+        parsed = feed.parse(records, feed.RESTAURANT_COLUMNS, ["restaurants"])
         rows = loading.conform_restaurants(parsed.select("record_id", *feed.RESTAURANT_COLUMNS), changes.read("geocodes"))
         written = _upsert(changes, "restaurants", rows)
         ids.append_ratings(changes, written.where("action = 'inserted'"), loaded_at)
@@ -28,7 +28,7 @@ def upsert_restaurants(catalog: Catalog, records: DataFrame, loaded_at: datetime
 def upsert_menu_items(catalog: Catalog, records: DataFrame) -> DataFrame:
     """Update or insert menu rows. Records without a stored parent go to ``skipped_menu_records``."""
     with catalog.transaction() as changes:
-        parsed = feed.parse_sheets(records, ["menu_items"], feed.MENU_COLUMNS).select("record_id", *feed.MENU_COLUMNS)
+        parsed = feed.parse(records, feed.MENU_COLUMNS, ["menu_items"]).select("record_id", *feed.MENU_COLUMNS)
         rows = materialize(loading.with_parent_id(loading.conform_menu_records(parsed), changes.read("restaurants")))
         changes.append_unseen("skipped_menu_records", rows.where("restaurant_id IS NULL"), ["record_id"])
         written = _upsert(changes, "menu_items", rows.where("restaurant_id IS NOT NULL"))

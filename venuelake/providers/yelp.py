@@ -35,12 +35,12 @@ def is_blocked(status: Column, body: Column) -> Column:
     Nearly every job on captures asks this, so it is answered by patterns inside the JVM: the page is
     reduced to its text and block-level tags, in which a notice is one unbroken stretch.
     """
+    starts = {tag: rf"(?i:{tag})(?=[\s/>]){TAG_ATTRIBUTES}>" for tag in BLOCKED_NOTICES}
+    openings = "|".join(f"{starts[tag]}[<&{message[0]}]" for tag, message in BLOCKED_NOTICES.items())
+    notices = "|".join(starts[tag] + "".join(map(_plain_or_entity, message)) for tag, message in BLOCKED_NOTICES.items())
     outline = F.regexp_replace(body, f"<(?!/?{_BLOCK_NAME})(?:{_COMMENT}|{_SCRIPT}|{_TAG})", "")
-    notices = "|".join(
-        rf"(?i:{tag})(?=[\s/>]){TAG_ATTRIBUTES}>" + "".join(map(_plain_or_entity, message))
-        for tag, message in BLOCKED_NOTICES.items()
-    )
-    shows_notice = outline.rlike(rf"<(?:{notices})(?:</?{_BLOCK_NAME}|\z)")
+    # The first test is quick and rules out nearly all pages.
+    shows_notice = body.rlike(f"<(?:{openings})") & outline.rlike(rf"<(?:{notices})(?:</?{_BLOCK_NAME}|\z)")
     return F.coalesce((status == BLOCKED_STATUS) | shows_notice, F.lit(False))
 
 

@@ -32,7 +32,7 @@ def match_search_places(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages that listings and menus point to."""
-    links = crawl.links(read_for_parsing(spark, data_dir, "captures"))
+    links = crawl.links(read_table(spark, data_dir, "captures"))
     return links.select("capture_id", "link_kind", "pos", "provider", "run_id", "url")
 
 
@@ -44,13 +44,13 @@ def distinct_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listing and gallery pages that were announced but never fetched, for resuming a stopped crawl."""
-    gaps = crawl.missing_pages(read_for_parsing(spark, data_dir, "captures"))
+    gaps = crawl.missing_pages(read_table(spark, data_dir, "captures"))
     return gaps.select("capture_id", "provider", "run_id", "kind", "entity_key", "missing_page_no", "failed_attempts")
 
 
 def attach_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listed restaurant with its detail page, showing which are lost for want of one."""
-    return crawl.detail_coverage(read_for_parsing(spark, data_dir, "captures"))
+    return crawl.detail_coverage(read_table(spark, data_dir, "captures"))
 
 
 def fallback_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +65,7 @@ def crawl_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """JSON fields that appear or vanish between crawls, before they break extraction."""
-    return crawl.payload_drift(read_for_parsing(spark, data_dir, "captures"))
+    return crawl.payload_drift(read_table(spark, data_dir, "captures"))
 
 
 def crawl_depth(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from venuelake.operators.loading import with_lists
 from venuelake.plans import ingest, merge
 from venuelake.schemas import CATALOG_TABLES
 from venuelake.sources.catalog import trial_catalog
-from venuelake.sources.tables import read_for_parsing
+from venuelake.sources.tables import read_table
 
 _SHOWN = (
     "capture_id pos uuid name address description rating types url images scraping_date latitude longitude"
@@ -42,7 +42,7 @@ def ingest_yelp(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all providers and merge. Returns the remaining restaurants, with how many ``new_rows`` each took in."""
     catalog = trial_catalog(spark, data_dir, *CATALOG_TABLES, "geocodes")
-    ingest.refresh(catalog, read_for_parsing(spark, data_dir, "captures"))
+    ingest.refresh(catalog, read_table(spark, data_dir, "captures"))
     tables = catalog.snapshot()
     arrivals = tables.read("ingested_restaurants").select("id").join(tables.read("id_map"), "id", "left")
     new_rows = arrivals.groupBy(F.coalesce("survivor_id", "id").alias("id")).agg(F.count("*").alias("new_rows"))
@@ -51,5 +51,5 @@ def refresh_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _ingest(spark: SparkSession, data_dir: str, provider: str, tables: tuple[str, ...] = CATALOG_TABLES) -> DataFrame:
     catalog = trial_catalog(spark, data_dir, *tables, "geocodes")
-    ingest.ingest(catalog, read_for_parsing(spark, data_dir, "captures"), [provider])
+    ingest.ingest(catalog, read_table(spark, data_dir, "captures"), [provider])
     return with_lists(catalog.read("ingested_restaurants"), "types", "images").select(*_SHOWN)

@@ -74,13 +74,13 @@ def yelp_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collect_galleries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each restaurant's photo pages as one ordered list, and whether every page was fetched."""
-    photos = read_for_parsing(spark, data_dir, "captures")
+    photos = read_table(spark, data_dir, "captures")
     return extraction.galleries(read_pages(photos, ["images", "has_next"], kinds=["photos"]))
 
 
 def extract_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of extraction: every provider's restaurants as found, and why any would not be loaded."""
-    pages = read_pages(read_for_parsing(spark, data_dir, "captures"), extraction.RESTAURANT_CONTENTS, kinds=extraction.RESTAURANT_KINDS)
+    pages = read_pages(read_table(spark, data_dir, "captures"), extraction.RESTAURANT_CONTENTS, kinds=extraction.RESTAURANT_KINDS)
     restaurants = extraction.assemble_restaurants(materialize(pages))
     return restaurants.withColumn("open_closed_time", hours.week_to_json("hours")).drop("hours")
 
@@ -108,13 +108,13 @@ def url_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _menu(spark: SparkSession, data_dir: str, provider: str) -> DataFrame:
-    pages = read_pages(read_for_parsing(spark, data_dir, "captures"), ["menu"], [provider])
+    pages = read_pages(read_table(spark, data_dir, "captures"), ["menu"], [provider])
     fetches = read_table(spark, data_dir, "captures").where(F.col("provider") == provider)
     return with_run_date(extraction.menu_rows(pages), fetches).drop("provider", "run_id")
 
 
 def _hours(spark: SparkSession, data_dir: str, provider: str, week: str = "hours") -> DataFrame:
-    pages = read_pages(read_for_parsing(spark, data_dir, "captures"), [week], [provider])
+    pages = read_pages(read_table(spark, data_dir, "captures"), [week], [provider])
     return extraction.hours_rows(pages, week).select("capture_id", "day", "day_no", "shifts")
 
 

@@ -44,4 +44,4 @@ def dining_districts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _incoming(spark: SparkSession, data_dir: str) -> DataFrame:
     records = read_for_parsing(spark, data_dir, "spider_records")
-    return feed.parse_sheets(records, ["restaurants"], ["address", "latitude", "longitude"])
+    return feed.parse(records, ["address", "latitude", "longitude"], ["restaurants"])

@@ -21,14 +21,15 @@ def load_records(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog = trial_catalog(spark, data_dir, *CATALOG_TABLES, "geocodes")
     load.load(catalog, _records(spark, data_dir))
     return loading.with_lists(catalog.read("loaded_restaurants"), "types", "images").select(
-        *("record_id", "id", "provider", "uuid", "name", "address", "description", "rating", "types", "url"),
+        load.source_record_id(),
+        *("id", "provider", "uuid", "name", "address", "description", "rating", "types", "url"),
         *("images", "scraping_date", "latitude", "longitude", "open_closed_time"),
     )
 
 
 def load_menu_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loader's menu step alone: append the menu records under their parents' ids, and return them."""
-    parsed = materialize(feed.parse_sheets(_records(spark, data_dir), feed.SHEETS, feed.MENU_COLUMNS))
+    parsed = materialize(feed.parse(_records(spark, data_dir), feed.MENU_COLUMNS, feed.SHEETS))
     with trial_catalog(spark, data_dir, *CATALOG_TABLES).transaction() as changes:
         incoming = parsed.where(feed.is_for("restaurants")).select("record_id", text.stored_form("uuid").alias("uuid"))
         parents = ids.with_next_ids(changes, "restaurants", incoming, ["record_id"])
@@ -41,14 +42,14 @@ def load_menu_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def record_rating_history(spark: SparkSession, data_dir: str, loaded_at: datetime | None = None) -> DataFrame:
     """The loader's rating step alone: append one observation per restaurant record, and return them."""
-    parsed = materialize(feed.parse_sheets(_records(spark, data_dir), ["restaurants"], feed.RESTAURANT_COLUMNS))
+    parsed = materialize(feed.parse(_records(spark, data_dir), feed.RESTAURANT_COLUMNS, ["restaurants"]))
     with trial_catalog(spark, data_dir, "restaurants", "rating_log", "geocodes").transaction() as changes:
         return ids.append_ratings(changes, materialize(load.numbered_restaurants(changes, parsed)), loaded_at)
 
 
 def orphan_menu_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The menu records that the loader would drop. Those whose parent merely came later can be replayed."""
-    parsed = feed.parse_sheets(_records(spark, data_dir), feed.SHEETS, ["parent_uuid"])
+    parsed = feed.parse(_records(spark, data_dir), ["parent_uuid"], feed.SHEETS)
     keys = materialize(parsed.select("record_id", "spider", "sheet", "uuid", "parent_uuid"))
     # Only whether a parent exists matters here, so any id will do for the incoming ones.
     incoming = keys.where("sheet = 'restaurants'").withColumn("id", F.col("record_id"))
@@ -78,12 +79,13 @@ def evolve_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the restaurant records, widening the table for their new fields. Returns the added cells."""
     catalog = trial_catalog(spark, data_dir, "restaurants")
     known = catalog.read("restaurants").columns
-    parsed = materialize(feed.parse_sheets(_records(spark, data_dir), ["restaurants"], feed.RESTAURANT_COLUMNS))
+    parsed = materialize(feed.parse(_records(spark, data_dir), feed.RESTAURANT_COLUMNS, ["restaurants"]))
     with catalog.transaction() as changes:
-        written = load.append_restaurants(changes, parsed, widen=True)
+        load.append_restaurants(changes, parsed, widen=True)
     added = [name for name in catalog.read("restaurants").columns if name not in known]
     cells = F.map_from_arrays(F.lit(added), F.array(*(f"`{name}`" for name in added))).cast("map<string, string>")
-    return written.select("record_id", F.explode(cells).alias("column_name", "value"))
+    written = catalog.read("loaded_restaurants")
+    return written.select(load.source_record_id(), F.explode(cells).alias("column_name", "value"))
 
 
 def create_tables_from_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +100,7 @@ def route_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """A column type for every payload field, suggested by the values that it holds."""
-    return record_schema.infer_types(feed.parse_sheets(_records(spark, data_dir), feed.SHEETS))
+    return record_schema.infer_types(_records(spark, data_dir))
 
 
 def cap_records_per_run(spark: SparkSession, data_dir: str, limits: Mapping[str, int] = feed.RUN_LIMITS) -> DataFrame:
@@ -108,7 +110,7 @@ def cap_records_per_run(spark: SparkSession, data_dir: str, limits: Mapping[str,
 
 def keep_characters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The digits of each record's price and phone number, and the letters of its name."""
-    return feed.parse_sheets(_records(spark, data_dir), feed.SHEETS, ["price", "phone_number", "name"]).select(
+    return feed.parse(_records(spark, data_dir), ["price", "phone_number", "name"], feed.SHEETS).select(
         "record_id",
         text.keep_digits("price").alias("price_digits"),
         text.keep_digits("phone_number").alias("phone_digits"),

@@ -11,7 +11,7 @@ from venuelake.sources.files import SharedPath
 from venuelake.sources.tables import read_table, table_path
 from venuelake.sources.workspace import new_folder, write_table
 
-_FILE_BYTES = 16 * 2**20
+_MIN_FILE_BYTES = 2**20
 
 
 def read_arrivals(spark: SparkSession, inbox: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -29,8 +29,9 @@ def replay(spark: SparkSession, data_dir: str, table: str, batches: int = 3) ->
     """
     rows, folder = read_table(spark, data_dir, table), table_path(data_dir, table)
     if len(rows.inputFiles()) < batches:
+        tasks_worth_having = math.ceil(SharedPath(spark, folder).size() / batches / _MIN_FILE_BYTES)
+        files = batches * min(tasks_worth_having, spark.sparkContext.defaultParallelism)
         folder = new_folder(spark, "inbox")
-        files = max(batches, SharedPath(spark, table_path(data_dir, table)).size() // _FILE_BYTES)
         rows = write_table(rows.repartition(files, rows.columns[0]), folder)
     return read_arrivals(spark, folder, table, math.ceil(len(rows.inputFiles()) / batches))
 

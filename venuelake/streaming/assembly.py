@@ -40,11 +40,11 @@ def _page_summaries(captures: DataFrame, provider: str) -> DataFrame:
     """A row per restaurant and page of its own, and one for all the listings that name it."""
     contents = ["entries", "images", "has_next"]
     chosen = captures.where((F.col("provider") == provider) & F.col("kind").isin(*extraction.RESTAURANT_KINDS))
-    parsed = capture_ops.with_contents(capture_ops.with_fault(chosen), contents, capture_ops.readers_of(contents, [provider]))
+    usable = chosen.where(capture_ops.fault().isNull())
+    parsed = capture_ops.with_contents(usable, contents, capture_ops.readers_of(contents, [provider]))
     mentions = parsed.selectExpr(
         "run_id",
-        """explode(CASE
-            WHEN kind = 'listing' THEN entries.entity_key WHEN fault IS NULL THEN array(entity_key) END) AS entity_key""",
+        "explode(if(kind = 'listing', entries.entity_key, array(entity_key))) AS entity_key",
         "kind",
         "if(kind = 'photos', page_no, NULL) AS page_no",
         "struct(capture_id, has_next, size(images) AS image_count) AS capture",
