@@ -5,6 +5,7 @@ import pytest
 
 from venuelake.session import build_session
 from venuelake.sources.catalog import Catalog
+from venuelake.sources.files import SharedPath
 
 
 @pytest.fixture(scope="session")
@@ -63,3 +64,19 @@ def settings(spark):
                 spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
     return changed
+
+
+@pytest.fixture
+def stop_at_commit(monkeypatch):
+    """A context manager in which a job is stopped just before it publishes, with all its files written."""
+
+    def stop(*_):
+        raise InterruptedError
+
+    @contextmanager
+    def stopping():
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(SharedPath, "publish_text", stop)
+            yield
+
+    return stopping

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from venuelake.schemas import SCHEMAS
+from venuelake.schemas import CATALOG_TABLES, SCHEMAS
 
 
 def stored(data_dir: str, name: str) -> list[dict]:
@@ -25,6 +25,11 @@ def column(frame: DataFrame, name: str, order: str = "id") -> list:
     return [row[name] for row in sorted(rows_of(frame), key=lambda row: row[order])]
 
 
+def contents(catalog, names=CATALOG_TABLES) -> dict[str, list[dict]]:
+    """The rows of some of a catalog's tables, in a fixed order."""
+    return {name: sorted(rows_of(catalog.read(name)), key=lambda row: (row.get("id"), repr(row))) for name in names}
+
+
 def _arrow(name: str, rows: list[dict]) -> pa.Table:
     return pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(SCHEMAS.get(name, name))))
 

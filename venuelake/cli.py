@@ -14,7 +14,7 @@ from venuelake.sources.archive import read_archive
 from venuelake.sources.catalog import Catalog
 from venuelake.sources.database import URL_SETTING, Database
 from venuelake.sources.geocoder import HttpGeocoder, RateLimit
-from venuelake.sources.tables import read_for_parsing, read_table
+from venuelake.sources.tables import read_table
 from venuelake.streaming import arrivals, assembly, summaries
 from venuelake.streaming.load import load_records
 
@@ -45,12 +45,12 @@ def refresh_catalog(catalog: Catalog, options: argparse.Namespace) -> None:
 
 def append_records(catalog: Catalog, options: argparse.Namespace) -> None:
     """Append spider records to the restaurant, menu and rating tables."""
-    load.load(catalog, read_for_parsing(catalog.spark, options.data, "spider_records"), widen=options.widen)
+    load.load(catalog, read_table(catalog.spark, options.data, "spider_records"), widen=options.widen)
 
 
 def upsert_records(catalog: Catalog, options: argparse.Namespace) -> None:
     """Apply spider records in place, by uuid."""
-    records = read_for_parsing(catalog.spark, options.data, "spider_records")
+    records = read_table(catalog.spark, options.data, "spider_records")
     upsert.upsert_restaurants(catalog, records)
     upsert.upsert_menu_items(catalog, records)
 
@@ -62,7 +62,7 @@ def merge_catalog(catalog: Catalog, options: argparse.Namespace) -> None:
 
 def geocode_addresses(catalog: Catalog, options: argparse.Namespace) -> None:
     """Ask a geocoding service about new addresses, then place the restaurants that lack a point."""
-    records = read_for_parsing(catalog.spark, options.data, "spider_records")
+    records = read_table(catalog.spark, options.data, "spider_records")
     limit = RateLimit(options.calls_per_second)
     asked = geocode.geocode_new_addresses(catalog, records, HttpGeocoder(options.url), limit)
     asked.groupBy("status").count().show()

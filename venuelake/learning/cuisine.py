@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from venuelake.functions import strict_json, text
 from venuelake.functions.columns import let
-from venuelake.operators.relational import lookup
+from venuelake.operators.relational import lookup, spread
 from venuelake.sources.workspace import materialize, write_table
 
 # Every menu holds this word, so its count for a label is that label's number of menus.
@@ -28,7 +28,7 @@ def menu_words(menu: DataFrame, restaurants: DataFrame, min_dishes: int = 3) ->
     eligible = restaurants.join(sizes.where(F.col("dishes") >= min_dishes), "id").select("id", label.alias("label"))
     # A word says more in a dish's name than in its description, so the two are counted apart.
     described = F.transform(text.words("description"), lambda word: F.concat(F.lit("with "), word))
-    words = rows.select("id", F.explode(F.concat(F.array(F.lit(_ANY_MENU)), text.words("name"), described)).alias("word"))
+    words = spread(rows).select("id", F.explode(F.concat(F.array(F.lit(_ANY_MENU)), text.words("name"), described)).alias("word"))
     return materialize(lookup(words.distinct(), eligible, "id", "inner"))
 
 
@@ -54,7 +54,7 @@ class CuisineModel:
     def predict(self, words: DataFrame, leave_out_own: bool = False) -> DataFrame:
         """``(id, label, predicted, confidence)``. Set ``leave_out_own`` for the words that it was trained on."""
         own = F.expr("int(label <=> cuisine)") if leave_out_own else F.lit(0)
-        evidence = lookup(words, self.counts, "word", "inner").withColumns({"own": own, "menus": F.col("menus") - own})
+        evidence = lookup(spread(words, "id"), self.counts, "word", "inner").withColumns({"own": own, "menus": F.col("menus") - own})
         # Whole millionths add up to the same sum in any order.
         weight = (F.log1p(F.col("menus") / _SMOOTHING) * 1e6).cast("bigint")
         candidates = evidence.groupBy("id", "cuisine", "own", "total").agg(

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venuelake.functions import geo, text
-from venuelake.operators.relational import lookup, with_computed
+from venuelake.operators.relational import lookup, spread, with_computed
 
 # What providers add to a name: a leading article, and a branch, town or tag list after it.
 _NAME_DECORATION = r"(?isU)\A\s*+the\s|\s[-|]\s.*|\([^()]*+\)"
@@ -23,7 +23,7 @@ PROFILE_COLUMNS = ("core_name", "name_words", "address_words", "latitude", "long
 
 def profiles(restaurants: DataFrame) -> DataFrame:
     """Each restaurant's ``id`` with the normalised ``PROFILE_COLUMNS`` that comparisons use."""
-    return restaurants.select(
+    return spread(restaurants).select(
         "id",
         F.array_join(text.words(F.regexp_replace("name", _NAME_DECORATION, " ")), " ").alias("core_name"),
         text.words("name").alias("name_words"),

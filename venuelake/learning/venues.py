@@ -7,7 +7,7 @@ from venuelake.functions import geo, text
 from venuelake.learning import matcher
 from venuelake.operators.blocking import find_partners
 from venuelake.operators.merging import links_by_key, with_clusters
-from venuelake.operators.relational import lookup, union_all
+from venuelake.operators.relational import lookup, spread, union_all
 from venuelake.sources.workspace import materialize
 
 # The width of a blocking cell, about 200 m.
@@ -55,5 +55,5 @@ def _memberships(distinct: DataFrame) -> DataFrame:
         for offset in (0.0, 0.5)
     )
     places = F.array_compact(F.array(F.when(street.isNotNull(), F.xxhash64(street)), *cells))
-    spelled = distinct.where(_is_identifiable()).select("id", places.alias("places"), F.explode(text.typo_keys("core_name")).alias("spelling"))
+    spelled = spread(distinct).where(_is_identifiable()).select("id", places.alias("places"), F.explode(text.typo_keys("core_name")).alias("spelling"))
     return spelled.withColumn("place", F.explode("places")).select("id", F.xxhash64("place", "spelling").alias("block"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from venuelake.functions import geo, strict_json, text
 from venuelake.functions.columns import let
-from venuelake.operators.relational import lookup, union_all
+from venuelake.operators.relational import lookup, spread, union_all
 
 # The JSON columns of each table, and the shape that each must have (None for any).
 JSON_RULES = {
@@ -28,7 +28,7 @@ def json_failures(tables: Mapping[str, DataFrame]) -> DataFrame:
         return F.struct(F.lit(column).alias("column_name"), rule.alias("rule"), F.col(column).alias("text"))
 
     checked = union_all(
-        rows.select(F.lit(name).alias("table_name"), "id", F.inline(F.array(*(check(*rule) for rule in JSON_RULES[name].items()))))
+        spread(rows).select(F.lit(name).alias("table_name"), "id", F.inline(F.array(*(check(*rule) for rule in JSON_RULES[name].items()))))
         for name, rows in tables.items()
     )
     return checked.where("rule IS NOT NULL")
@@ -87,7 +87,7 @@ def completeness(restaurants: DataFrame) -> DataFrame:
         "with_images": lists_something("images"),
         "with_hours": F.size(strict_json.read("open_closed_time", {"*": strict_json.NOT_NULL})) > 0,
     }
-    return restaurants.groupBy("provider", "scraping_date").agg(
+    return spread(restaurants).groupBy("provider", "scraping_date").agg(
         F.count("*").alias("loads"),
         F.count_distinct("uuid").alias("distinct_uuids"),
         *(F.count(F.when(condition, 1)).alias(name) for name, condition in filled.items()),

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venuelake.functions import html_fields, strict_json
-from venuelake.operators.relational import lookup, with_computed
+from venuelake.operators.relational import lookup, spread, with_computed
 from venuelake.providers import PROVIDERS, grubhub, yelp
 from venuelake.providers.base import PAGE_CONTENTS, PageReader
 
@@ -72,7 +72,7 @@ def with_contents(rows: DataFrame, contents: Sequence[str], readers: Sequence[Pa
         ).alias(content)
         for content in contents
     ]
-    parsed = rows
+    parsed = spread(rows)
     html_readers = [reader for reader in readers if reader.used_selectors]
     if html_readers:
         layout = F.when(has_body, F.coalesce(*(F.when(reader.applies, reader.key) for reader in html_readers)))
@@ -124,7 +124,7 @@ def with_run_date(rows: DataFrame, captures: DataFrame) -> DataFrame:
 def classify(captures: DataFrame) -> DataFrame:
     """Add ``state`` to every capture: its fault, ``superseded``, ``malformed`` or ``ok``."""
     current_ids = to_pages(with_fault(captures)).selectExpr("capture_id", "true AS is_current")
-    marked = lookup(captures, current_ids, "capture_id")
+    marked = lookup(spread(captures), current_ids, "capture_id")
     current_only = marked.withColumns({"original": F.col("body"), "body": F.expr("if(is_current, body, NULL)")})
     parsed = with_contents(current_only, ["malformed"], readers_of(["malformed"])).withColumn("body", F.col("original"))
     # Some responses must be JSON even though no reader takes anything from them.

@@ -1,4 +1,4 @@
-"""Tidying columns of stored tables. All of it is row by row, without a shuffle."""
+"""Tidying the columns of stored tables, row by row."""
 
 from collections.abc import Callable, Sequence
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from venuelake.functions import hours, strict_json, text
 from venuelake.functions.columns import let
+from venuelake.operators.relational import spread
 
 
 def clean_columns(rows: DataFrame, columns: Sequence[str], clean: Callable[[str], Column]) -> DataFrame:
@@ -34,12 +35,12 @@ def normalize_json_columns(restaurants: DataFrame) -> DataFrame:
         return F.when(is_sound(F.flatten(days.shifts)), hours.week_to_json(hours.week_of_last_mentions(days)))
 
     lists = {name: let(strict_json.parse(name, [strict_json.STRING]), encode_list) for name in ("types", "images")}
-    return restaurants.withColumns({**lists, "open_closed_time": let(hours.stored_days("open_closed_time"), encode_hours)})
+    return spread(restaurants).withColumns({**lists, "open_closed_time": let(hours.stored_days("open_closed_time"), encode_hours)})
 
 
 def opening_intervals(restaurants: DataFrame) -> DataFrame:
     """Every provider's hour labels as distinct ``(id, day_no, open_minute, close_minute)`` rows."""
-    days = restaurants.select("id", F.inline(hours.stored_days("open_closed_time"))).where("day_no >= 0")
+    days = spread(restaurants).select("id", F.inline(hours.stored_days("open_closed_time"))).where("day_no >= 0")
     labels = F.transform(F.split(F.array_join("shifts", ","), ","), lambda piece: text.trim(piece))
     intervals = F.array_distinct(F.transform(labels, hours.minute_interval))
     shifts = days.select("id", "day_no", F.explode(intervals).alias("shift"))

@@ -15,7 +15,7 @@ from venuelake.operators.captures import (
     with_fault,
 )
 from venuelake.operators.extraction import entry_rows
-from venuelake.operators.relational import first_per_key, id_block, lookup, with_ordinal
+from venuelake.operators.relational import first_per_key, id_block, lookup, spread, with_ordinal
 from venuelake.providers import grubhub
 from venuelake.sources.workspace import materialize
 
@@ -133,7 +133,7 @@ def run_report(captures: DataFrame) -> DataFrame:
 def payload_drift(captures: DataFrame) -> DataFrame:
     """For each JSON field of each kind of page: the runs that had it, and whether it came or went."""
     pages = to_pages(with_fault(captures).withColumn("body", json_leaves.containers_only(F.col("body"))))
-    pages = pages.withColumn("paths", json_leaves.leaf_patterns(F.col("body"), KEYED_BY_ID))
+    pages = spread(pages).withColumn("paths", json_leaves.leaf_patterns(F.col("body"), KEYED_BY_ID))
     # The null path stands for the document itself, so its row spans all runs of its provider and kind.
     seen = pages.select("provider", "kind", "run_id", F.explode(F.expr("concat(paths, array(NULL))")).alias("path"))
     spans = materialize(
@@ -151,7 +151,7 @@ def crawl_depth(captures: DataFrame, provider: str) -> DataFrame:
     pages = materialize(read_pages(captures, ["suggestions", "links"], [provider]))
     starts = matching_suggestions(pages).where("target IS NOT NULL").selectExpr("run_id", "target AS url")
     listings = pages.where("kind = 'listing' AND capture_id IS NOT NULL")
-    arrows = listings.select("run_id", "entity_key", "page_no", "url", F.explode("links.url").alias("target"))
+    arrows = listings.select("run_id", "entity_key", "chain", "page_no", "url", F.explode("links.url").alias("target"))
     # Most links lead to pages without links of their own. Those stay out of the search and are added after it.
     onward = lookup(arrows, listings.selectExpr("run_id", "url AS target").distinct(), ["run_id", "target"], "left_semi")
     depths = graph.hop_counts(
@@ -159,7 +159,7 @@ def crawl_depth(captures: DataFrame, provider: str) -> DataFrame:
         onward.select(
             F.struct("run_id", "url").alias("source"),
             F.struct("run_id", F.col("target").alias("url")).alias("target"),
-            F.xxhash64("run_id", "entity_key", id_block("page_no")).alias("neighbourhood"),
+            F.xxhash64("run_id", "entity_key", "chain", id_block("page_no")).alias("neighbourhood"),
         ),
     ).select("node.*", "depth")
     beyond = lookup(arrows, depths, ["run_id", "url"], "inner").selectExpr("run_id", "target AS url", "depth + 1 AS depth")

@@ -1,9 +1,8 @@
 """Connected components and shortest paths over edge tables.
 
-Both alternate between shuffles, which carry results across partitions, and a step that settles
-whatever can be settled within one partition. Long chains therefore take few passes. Partitions are
-sized by adaptive execution, which splits those around a hub, and every pass is written to shared
-storage, so lineage stays short.
+Both alternate between joins, which guarantee progress however the edges are partitioned, and a step
+that settles whatever can be settled within each partition. Long chains therefore take few passes.
+Every pass is written to shared storage, so lineage stays short.
 """
 
 import heapq
@@ -30,22 +29,23 @@ _EDGES_IN_MEMORY = 1_000_000
 def component_roots(edges: DataFrame) -> DataFrame:
     """``(id, root)`` for every node that is connected to a lower one; ``root`` is its component's lowest.
 
-    ``edges`` has two bigint columns. This is the alternating algorithm of Kiveris et al., "Connected
-    Components in MapReduce and Beyond" (2014), with its small-star step widened to whole partitions.
+    ``edges`` has two bigint columns. The passes follow Liu and Tarjan, "Simple Concurrent Labeling
+    Algorithms for Connected Components" (2019). Edges are spread by both their ends, so a hub is no burden.
     """
-    forest = edges.select(F.greatest(*edges.columns).alias("id"), F.least(*edges.columns).alias("root"))
-    forest = forest.where("id > root")
     while True:
-        forest = materialize(forest.hint("rebalance", "id").mapInArrow(_contract, "id bigint, root bigint"))
+        downward = edges.select(F.greatest(*edges.columns).alias("id"), F.least(*edges.columns).alias("root"))
+        forest = materialize(downward.where("id > root").distinct().mapInArrow(_contract, "id bigint, root bigint"))
         if _is_flat(forest):
             return forest
-        forest = _large_star(forest)
+        edges = _moved_towards_roots(forest)
 
 
-def _large_star(forest: DataFrame) -> DataFrame:
-    """Point every node at the lowest neighbour of the node that it pointed at."""
-    lowest = forest.groupBy(F.col("id").alias("root")).agg(F.min("root").alias("lower"))
-    return lookup(forest, lowest, "root").select("id", F.coalesce("lower", "root").alias("root"))
+def _moved_towards_roots(forest: DataFrame) -> DataFrame:
+    """Call a node's lowest neighbour its parent. Its edge to it skips a generation; other edges join parents."""
+    parents = forest.groupBy("id").agg(F.min("root").alias("parent"))
+    grandparents = parents.selectExpr("id AS root", "parent AS grandparent")
+    related = lookup(lookup(forest, parents, "id"), grandparents, "root")
+    return related.selectExpr("if(root = parent, id, parent) AS one", "coalesce(grandparent, root) AS other")
 
 
 def _is_flat(forest: DataFrame) -> bool:
@@ -74,14 +74,14 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def hop_counts(starts: DataFrame, edges: DataFrame) -> DataFrame:
     """``(node, depth)`` for every node that the ``starts`` lead to: the fewest edges from any of them.
 
-    ``edges`` has ``source``, ``target`` and ``neighbourhood``. Paths within one neighbourhood are
-    followed in a single pass, so the choice of neighbourhoods affects the speed but not the result.
+    ``edges`` has ``source``, ``target`` and ``neighbourhood``. A neighbourhood is a group of edges of bounded
+    size whose paths are followed in a single pass; the choice affects the speed but not the result.
     """
     edges = materialize(edges)
     depths = starts.distinct().withColumn("depth", F.lit(0))
     while True:
         known = lookup(edges, depths.withColumnRenamed("node", "source"), "source")
-        labelled = known.hint("rebalance", "neighbourhood").select(
+        labelled = known.repartition("neighbourhood").sortWithinPartitions("neighbourhood").select(
             F.to_json(F.array("source")).alias("from"), F.to_json(F.array("target")).alias("to"), "target", "depth"
         )
         offers = labelled.mapInArrow(_relax, f"node {edges.schema['target'].dataType.simpleString()}, depth int")

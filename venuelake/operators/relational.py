@@ -11,6 +11,7 @@ from venuelake.functions.columns import ColumnOrName
 # An id's lowest bits address it within a block, and the next ones address the block within a zone.
 _BLOCK_BITS = 14
 _ZONE_BITS = 25
+_SMALL_INPUT_BYTES = 256 * 2**20
 
 
 def lookup(
@@ -60,6 +61,17 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.select("*", F.explode(F.array(value)).alias(name))
 
 
+def spread(rows: DataFrame, *together: str) -> DataFrame:
+    """Deal a small input out to all cores ahead of costly per-row work; leave a large one as it is.
+
+    Spark sizes partitions by bytes, so a few compressed megabytes that take a minute to parse become
+    a single task.
+    """
+    if rows.isStreaming or rows._jdf.queryExecution().analyzed().stats().sizeInBytes() > _SMALL_INPUT_BYTES:
+        return rows
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *together)
+
+
 def id_block(id_column: ColumnOrName) -> Column:
     """The number of the range of consecutive ids that an id falls in. A range holds at most 16,384 ids."""
     return F.shiftright(id_column, _BLOCK_BITS)

@@ -36,7 +36,7 @@ def is_blocked(status: Column, body: Column) -> Column:
     reduced to its text and block-level tags, in which a notice is one unbroken stretch.
     """
     starts = {tag: rf"(?i:{tag})(?=[\s/>]){TAG_ATTRIBUTES}>" for tag in BLOCKED_NOTICES}
-    openings = "|".join(f"{starts[tag]}[<&{message[0]}]" for tag, message in BLOCKED_NOTICES.items())
+    openings = "|".join(starts[tag] + _as_far_as_plain(message) for tag, message in BLOCKED_NOTICES.items())
     notices = "|".join(starts[tag] + "".join(map(_plain_or_entity, message)) for tag, message in BLOCKED_NOTICES.items())
     outline = F.regexp_replace(body, f"<(?!/?{_BLOCK_NAME})(?:{_COMMENT}|{_SCRIPT}|{_TAG})", "")
     # The first test is quick and rules out nearly all pages.
@@ -44,6 +44,11 @@ def is_blocked(status: Column, body: Column) -> Column:
     return F.coalesce((status == BLOCKED_STATUS) | shows_notice, F.lit(False))
 
 
+def _as_far_as_plain(message: str) -> str:
+    """A pattern for the message, or for any start of it that a tag or entity interrupts."""
+    return f"(?:[<&]|{re.escape(message[0])}{_as_far_as_plain(message[1:])})" if message else ""
+
+
 def _plain_or_entity(character: str) -> str:
     named = "".join(f"|&{name}" for name, value in html5.items() if value == character)
     return f"(?:{re.escape(character)}|(?i:&#(?:0*{ord(character)}|x0*{ord(character):x});){named})"

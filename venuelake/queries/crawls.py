@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from venuelake.operators import crawl
 from venuelake.plans.captures import archive_and_verify, triage
-from venuelake.sources.tables import read_for_parsing, read_table
+from venuelake.sources.tables import read_table
 from venuelake.sources.workspace import new_folder
 
 
 def classify_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the captures fit for extraction apart from the rest, and give each one's state."""
-    written = triage(read_for_parsing(spark, data_dir, "captures"), new_folder(spark, "triage"))
+    written = triage(read_table(spark, data_dir, "captures"), new_folder(spark, "triage"))
     return written.select("capture_id", "provider", "kind", "state")
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from venuelake.operators import cleaning, history, merging, reports
-from venuelake.sources.tables import read_for_parsing, read_table
+from venuelake.sources.tables import read_table
 from venuelake.sources.workspace import materialize
 
 
@@ -34,7 +34,7 @@ def top_rated_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def opening_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """All providers' opening hours as comparable minute intervals, to answer what is open when."""
-    return cleaning.opening_intervals(read_for_parsing(spark, data_dir, "restaurants"))
+    return cleaning.opening_intervals(read_table(spark, data_dir, "restaurants"))
 
 
 def rating_trends(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ from venuelake.functions import hours, html_fields, json_leaves, urls
 from venuelake.functions.html_fields import every, first
 from venuelake.operators import extraction
 from venuelake.operators.captures import read_pages, with_run_date
-from venuelake.sources.tables import read_for_parsing, read_table
+from venuelake.operators.relational import spread
+from venuelake.sources.tables import read_table
 from venuelake.sources.workspace import materialize
 
 PAGE_OUTLINE = {
@@ -87,7 +88,7 @@ def extract_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per leaf of every JSON response, for exploring payloads of unknown shape."""
-    captures = read_for_parsing(spark, data_dir, "captures")
+    captures = spread(read_table(spark, data_dir, "captures"))
     return captures.select("capture_id", F.explode(json_leaves.leaves(F.col("body"))).alias("path", "value"))
 
 
@@ -95,7 +96,7 @@ def extract_html_fields(
     spark: SparkSession, data_dir: str, fields: Mapping[str, html_fields.Field] = PAGE_OUTLINE
 ) -> DataFrame:
     """Columns from the raw pages of any site, by selector: the first step in adding a provider."""
-    pages = read_for_parsing(spark, data_dir, "pages")
+    pages = spread(read_table(spark, data_dir, "pages"))
     return pages.select("page_id", html_fields.select(F.col("html"), fields).alias("found")).select("page_id", "found.*")
 
 

@@ -6,7 +6,7 @@ from venuelake.operators import geocoding, spatial
 from venuelake.operators import records as feed
 from venuelake.plans import geocode
 from venuelake.sources.catalog import trial_catalog
-from venuelake.sources.tables import read_for_parsing, read_table
+from venuelake.sources.tables import read_table
 
 
 def best_geocodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,5 +43,5 @@ def dining_districts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _incoming(spark: SparkSession, data_dir: str) -> DataFrame:
-    records = read_for_parsing(spark, data_dir, "spider_records")
+    records = read_table(spark, data_dir, "spider_records")
     return feed.parse(records, ["address", "latitude", "longitude"], ["restaurants"])

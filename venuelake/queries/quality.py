@@ -8,7 +8,7 @@ from venuelake.operators import audit, cleaning
 from venuelake.plans import publish
 from venuelake.schemas import CATALOG_TABLES
 from venuelake.sources.database import Database
-from venuelake.sources.tables import read_for_parsing, read_table
+from venuelake.sources.tables import read_table
 from venuelake.sources.workspace import new_folder
 
 
@@ -25,12 +25,12 @@ def audit_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def provider_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How completely each provider's loads fill the restaurant fields."""
-    return audit.completeness(read_for_parsing(spark, data_dir, "restaurants"))
+    return audit.completeness(read_table(spark, data_dir, "restaurants"))
 
 
 def encode_json_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored lists and opening hours as uniform, valid JSON for export."""
-    encoded = cleaning.normalize_json_columns(read_for_parsing(spark, data_dir, "restaurants"))
+    encoded = cleaning.normalize_json_columns(read_table(spark, data_dir, "restaurants"))
     return encoded.select("id", "types", "images", "open_closed_time")
 
 

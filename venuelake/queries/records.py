@@ -12,7 +12,7 @@ from venuelake.operators import records as feed
 from venuelake.plans import ids, load, record_tables, upsert
 from venuelake.schemas import CATALOG_TABLES
 from venuelake.sources.catalog import trial_catalog
-from venuelake.sources.tables import read_for_parsing, read_table
+from venuelake.sources.tables import read_table
 from venuelake.sources.workspace import materialize, new_folder
 
 
@@ -119,4 +119,4 @@ def keep_characters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_for_parsing(spark, data_dir, "spider_records")
+    return read_table(spark, data_dir, "spider_records")

@@ -4,6 +4,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from venuelake.schemas import SCHEMAS
 from venuelake.sources.files import SharedPath
@@ -32,12 +33,12 @@ def read_archive(spark: SparkSession, path: str) -> ArchiveContents:
     """The archive's captures, and apart from them the lines that are not captures, with their files."""
     reader = spark.read.schema(f"{SCHEMAS['captures']}, line string")
     rows = reader.options(**_FORMAT, columnNameOfCorruptRecord="line", maxStringLen=2_000_000_000).json(path)
-    columns = spark.createDataFrame([], SCHEMAS["captures"]).columns
+    columns = StructType.fromDDL(SCHEMAS["captures"]).names
     sound = F.expr("line IS NULL AND " + " AND ".join(f"{name} IS NOT NULL" for name in _REQUIRED))
+    # A folder name cannot tell empty from null, and these two are never null.
+    captures = rows.where(sound).select(*columns).fillna("", ["provider", "kind"])
     line = F.coalesce("line", F.to_json(F.struct(*columns))).alias("line")
-    return ArchiveContents(
-        rows.where(sound).select(*columns), rows.where(~sound).select("_metadata.file_path", line)
-    )
+    return ArchiveContents(captures, rows.where(~sound).select("_metadata.file_path", line))
 
 
 def read_saved_pages(spark: SparkSession, path: str, pattern: str = "*.html") -> DataFrame:

@@ -3,10 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from venuelake.schemas import SCHEMAS
-from venuelake.sources.files import SharedPath
-
-# Parquet cannot be split below a row group, so up to about this size a table may come as one split.
-_SMALL_TABLE_BYTES = 128 * 2**20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -15,14 +11,3 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
-
-
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table whose rows are costly to parse.
-
-    A small table is spread over all cores by its id. A large one has enough splits and is not shuffled.
-    """
-    rows = read_table(spark, data_dir, name)
-    if SharedPath(spark, table_path(data_dir, name)).size() > _SMALL_TABLE_BYTES:
-        return rows
-    return rows.repartition(spark.sparkContext.defaultParallelism, rows.columns[0])
