@@ -125,3 +125,5 @@ def test_run_limits_apply_per_spider_and_run(spark):
     rows = [record(1, None, "a"), record(1, None, "a"), record(2, None, "a"), record(3, None, "a", 2), record(4, None, "b"), record(5, None, "b")]
     limited = feed.apply_run_limits(table(spark, "spider_records", rows), {"a": 1})
     assert column(limited, "kept", order="record_id") == [True, False, True, True, True]
+    kept = feed.within_run_limits(table(spark, "spider_records", rows), {"a": 1})
+    assert column(kept, "record_id", order="record_id") == [1, 1, 3, 4, 5]

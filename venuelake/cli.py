@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from venuelake.operators.audit import JSON_RULES
+from venuelake.operators.records import within_run_limits
 from venuelake.plans import captures, geocode, ingest, load, merge, publish, train, upsert
 from venuelake.providers import PROVIDERS
 from venuelake.schemas import CATALOG_TABLES
@@ -45,7 +46,8 @@ def refresh_catalog(catalog: Catalog, options: argparse.Namespace) -> None:
 
 def append_records(catalog: Catalog, options: argparse.Namespace) -> None:
     """Append spider records to the restaurant, menu and rating tables."""
-    load.load(catalog, read_table(catalog.spark, options.data, "spider_records"), widen=options.widen)
+    records = read_table(catalog.spark, options.data, "spider_records")
+    load.load(catalog, within_run_limits(records) if options.run_limits else records, widen=options.widen)
 
 
 def upsert_records(catalog: Catalog, options: argparse.Namespace) -> None:
@@ -142,6 +144,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     loading = command("load", append_records, needs_data=True)
     loading.add_argument("--widen", action="store_true", help="add unknown fields as text columns")
+    loading.add_argument("--run-limits", action="store_true", help="skip records beyond their spider's limit per run")
     command("upsert", upsert_records, needs_data=True)
 
     merging = command("merge", merge_catalog)

@@ -1,8 +1,8 @@
 """Columns from HTML pages, chosen by CSS-style selectors.
 
-Spark's ``xpath`` functions need well-formed XML, which web pages are not, so this is one of the two
-places where rows pass through Python. Each page is scanned once for all fields, and only the raw
-values come back: everything else about them is decided in Spark expressions.
+Spark's ``xpath`` functions need well-formed XML, which web pages are not, so pages pass through
+Python in Arrow batches. Each is scanned once for all fields, and only the raw values come back:
+everything else about them is decided in Spark expressions.
 
 Selectors are tag names joined by a space (descendant), ``>`` (child) or ``~`` (later sibling), each
 with any of ``[name]``, ``[name=value]``, ``[name*=value]``, ``:contains(own text)`` and
@@ -209,8 +209,8 @@ class _Page:
         found, position = [scope], attrgetter("opened")
         for combinator, tag, tests in steps:
             tagged = self.by_tag[tag]
-            inside = tagged[bisect_left(tagged, scope.start, key=position) : bisect_left(tagged, scope.end, key=position)]
-            found = list(_related(inside, combinator, found))
+            low, high = bisect_left(tagged, scope.start, key=position), bisect_left(tagged, scope.end, key=position)
+            found = list(_related(tagged[low:high], combinator, found))
             for test in tests:
                 found = [element for element in found if self._passes(element, *test)]
         return found

@@ -1,6 +1,6 @@
 """The leaves of JSON documents whose shape and depth are unknown.
 
-Spark expressions cannot recurse, so this is one of the two places where rows pass through Python.
+Spark expressions cannot recurse, so the documents pass through Python in Arrow batches.
 """
 
 import json

@@ -135,10 +135,15 @@ def words(text: ColumnOrName) -> Column:
     return F.regexp_extract_all(or_blank(plain), F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
-def typo_keys(key: ColumnOrName) -> Column:
-    """Hashes of the text and of each way to drop one character. Texts one slip apart share one."""
+def typo_keys(key: ColumnOrName, max_length: int = 200) -> Column:
+    """Hashes of the text and of each way to drop one character. Texts one slip apart share one.
+
+    That work grows with the square of the length, so a text too long to be a name gets only its own hash.
+    """
     key = as_column(key)
-    variants = F.transform(
-        F.sequence(F.lit(0), F.length(key)), lambda kept: F.xxhash64(F.concat(F.left(key, kept), F.substr(key, kept + 2)))
-    )
-    return F.array_distinct(variants)
+
+    def without_character_after(kept: Column) -> Column:
+        return F.xxhash64(F.concat(F.left(key, kept), F.substr(key, kept + 2)))
+
+    variants = F.transform(F.sequence(F.lit(0), F.length(key)), without_character_after)
+    return F.when(F.length(key) <= max_length, F.array_distinct(variants)).otherwise(F.array(F.xxhash64(key)))

@@ -11,6 +11,10 @@ def absolute(root: str, link: ColumnOrName) -> Column:
     return F.concat(F.lit(root), link)
 
 
+def all_absolute(root: str, links: ColumnOrName) -> Column:
+    return F.transform(links, lambda link: absolute(root, link))
+
+
 def percent_decode(encoded: ColumnOrName) -> Column:
     """Decode ``%XX`` escapes once, as UTF-8. Unlike in a form, ``+`` and a stray ``%`` stay."""
     escaped = F.regexp_replace(encoded, r"%(?![0-9A-Fa-f]{2})", "%25")

@@ -28,8 +28,9 @@ def menu_words(menu: DataFrame, restaurants: DataFrame, min_dishes: int = 3) ->
     eligible = restaurants.join(sizes.where(F.col("dishes") >= min_dishes), "id").select("id", label.alias("label"))
     # A word says more in a dish's name than in its description, so the two are counted apart.
     described = F.transform(text.words("description"), lambda word: F.concat(F.lit("with "), word))
-    words = spread(rows).select("id", F.explode(F.concat(F.array(F.lit(_ANY_MENU)), text.words("name"), described)).alias("word"))
-    return materialize(lookup(words.distinct(), eligible, "id", "inner"))
+    all_words = F.concat(F.array(F.lit(_ANY_MENU)), text.words("name"), described)
+    words = spread(rows).select("id", F.explode(all_words).alias("word")).distinct()
+    return materialize(lookup(words, eligible, "id", "inner"))
 
 
 @dataclass(frozen=True)
@@ -43,7 +44,8 @@ class CuisineModel:
         """Learn from the labelled ones of the :func:`menu_words`, and save the model in a new folder."""
         labelled = words.where("label IS NOT NULL").withColumnRenamed("label", "cuisine")
         vocabulary = words.agg(F.count_distinct("word")).scalar()
-        totals = labelled.groupBy("cuisine").count().select("cuisine", (F.col("count") + vocabulary * _SMOOTHING).alias("total"))
+        totals = labelled.groupBy("cuisine").agg(F.count("*").alias("total"))
+        totals = totals.withColumn("total", F.col("total") + vocabulary * _SMOOTHING)
         counts = labelled.groupBy("word", "cuisine").agg(F.count("*").alias("menus"))
         return cls(write_table(lookup(counts, totals, "cuisine"), path))
 
@@ -54,7 +56,8 @@ class CuisineModel:
     def predict(self, words: DataFrame, leave_out_own: bool = False) -> DataFrame:
         """``(id, label, predicted, confidence)``. Set ``leave_out_own`` for the words that it was trained on."""
         own = F.expr("int(label <=> cuisine)") if leave_out_own else F.lit(0)
-        evidence = lookup(spread(words, "id"), self.counts, "word", "inner").withColumns({"own": own, "menus": F.col("menus") - own})
+        evidence = lookup(spread(words, "id"), self.counts, "word", "inner")
+        evidence = evidence.withColumns({"own": own, "menus": F.col("menus") - own})
         # Whole millionths add up to the same sum in any order.
         weight = (F.log1p(F.col("menus") / _SMOOTHING) * 1e6).cast("bigint")
         candidates = evidence.groupBy("id", "cuisine", "own", "total").agg(

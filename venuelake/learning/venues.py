@@ -48,12 +48,19 @@ def _is_identifiable() -> Column:
 
 def _memberships(distinct: DataFrame) -> DataFrame:
     """A block per place and spelling. The name is part of the key, so a busy address is many small blocks."""
+
+    def cell(offset: float) -> Column:
+        indexes = (F.floor(F.col(axis) / _CELL_DEGREES + offset) for axis in ("latitude", "longitude"))
+        return F.when(geo.has_point(), F.xxhash64(F.lit(offset), *indexes))
+
     street = matcher.street_key("address_words")
     # The second grid is offset by half a cell, to join close points that a line of the first divides.
-    cells = (
-        F.when(geo.has_point(), F.xxhash64(F.lit(offset), *(F.floor(F.col(axis) / _CELL_DEGREES + offset) for axis in ("latitude", "longitude"))))
-        for offset in (0.0, 0.5)
+    places = F.array_compact(F.array(F.when(street.isNotNull(), F.xxhash64(street)), cell(0.0), cell(0.5)))
+    return (
+        spread(distinct)
+        .where(_is_identifiable())
+        .withColumn("places", places)
+        .withColumn("spelling", F.explode(text.typo_keys("core_name")))
+        .withColumn("place", F.explode("places"))
+        .select("id", F.xxhash64("place", "spelling").alias("block"))
     )
-    places = F.array_compact(F.array(F.when(street.isNotNull(), F.xxhash64(street)), *cells))
-    spelled = spread(distinct).where(_is_identifiable()).select("id", places.alias("places"), F.explode(text.typo_keys("core_name")).alias("spelling"))
-    return spelled.withColumn("place", F.explode("places")).select("id", F.xxhash64("place", "spelling").alias("block"))

@@ -27,11 +27,11 @@ def json_failures(tables: Mapping[str, DataFrame]) -> DataFrame:
         rule = let(strict_json.shape(column), judge)
         return F.struct(F.lit(column).alias("column_name"), rule.alias("rule"), F.col(column).alias("text"))
 
-    checked = union_all(
-        spread(rows).select(F.lit(name).alias("table_name"), "id", F.inline(F.array(*(check(*rule) for rule in JSON_RULES[name].items()))))
-        for name, rows in tables.items()
-    )
-    return checked.where("rule IS NOT NULL")
+    def checked(name: str) -> DataFrame:
+        checks = F.array(*(check(column, required) for column, required in JSON_RULES[name].items()))
+        return spread(tables[name]).select(F.lit(name).alias("table_name"), "id", F.inline(checks))
+
+    return union_all(map(checked, tables)).where("rule IS NOT NULL")
 
 
 def json_summary(tables: Mapping[str, DataFrame], failures: DataFrame) -> DataFrame:

@@ -35,7 +35,8 @@ def normalize_json_columns(restaurants: DataFrame) -> DataFrame:
         return F.when(is_sound(F.flatten(days.shifts)), hours.week_to_json(hours.week_of_last_mentions(days)))
 
     lists = {name: let(strict_json.parse(name, [strict_json.STRING]), encode_list) for name in ("types", "images")}
-    return spread(restaurants).withColumns({**lists, "open_closed_time": let(hours.stored_days("open_closed_time"), encode_hours)})
+    week = let(hours.stored_days("open_closed_time"), encode_hours)
+    return spread(restaurants).withColumns({**lists, "open_closed_time": week})
 
 
 def opening_intervals(restaurants: DataFrame) -> DataFrame:

@@ -153,17 +153,17 @@ def crawl_depth(captures: DataFrame, provider: str) -> DataFrame:
     listings = pages.where("kind = 'listing' AND capture_id IS NOT NULL")
     arrows = listings.select("run_id", "entity_key", "chain", "page_no", "url", F.explode("links.url").alias("target"))
     # Most links lead to pages without links of their own. Those stay out of the search and are added after it.
-    onward = lookup(arrows, listings.selectExpr("run_id", "url AS target").distinct(), ["run_id", "target"], "left_semi")
-    depths = graph.hop_counts(
-        starts.select(F.struct("run_id", "url").alias("node")),
-        onward.select(
-            F.struct("run_id", "url").alias("source"),
-            F.struct("run_id", F.col("target").alias("url")).alias("target"),
-            F.xxhash64("run_id", "entity_key", "chain", id_block("page_no")).alias("neighbourhood"),
-        ),
-    ).select("node.*", "depth")
-    beyond = lookup(arrows, depths, ["run_id", "url"], "inner").selectExpr("run_id", "target AS url", "depth + 1 AS depth")
-    reached = depths.unionByName(beyond).groupBy("run_id", "url").agg(F.min("depth").alias("depth"))
-    fetched = with_fault(captures.where(F.col("provider") == provider)).where("fault IS NULL")
-    marked = lookup(reached, fetched.selectExpr("run_id", "url", "true AS captured").distinct(), ["run_id", "url"])
-    return marked.fillna({"captured": False})
+    junctions = listings.selectExpr("run_id", "url AS target").distinct()
+    edges = lookup(arrows, junctions, ["run_id", "target"], "left_semi").select(
+        F.struct("run_id", "url").alias("source"),
+        F.struct("run_id", F.col("target").alias("url")).alias("target"),
+        F.xxhash64("run_id", "entity_key", "chain", id_block("page_no")).alias("neighbourhood"),
+    )
+    depths = graph.hop_counts(starts.select(F.struct("run_id", "url").alias("node")), edges).select("node.*", "depth")
+    followed = lookup(arrows, depths, ["run_id", "url"], "inner")
+    offers = depths.unionByName(followed.selectExpr("run_id", "target AS url", "depth + 1 AS depth"))
+    reached = offers.groupBy("run_id", "url").agg(F.min("depth").alias("depth"))
+
+    usable = with_fault(captures.where(F.col("provider") == provider)).where("fault IS NULL")
+    fetched = usable.selectExpr("run_id", "url", "true AS captured").distinct()
+    return lookup(reached, fetched, ["run_id", "url"]).fillna({"captured": False})

@@ -17,9 +17,9 @@ RESTAURANT_CONTENTS = ("malformed", "entries", "facts", "hours", "is_shop", "ima
 
 
 def menu_rows(pages: DataFrame) -> DataFrame:
-    """One row per item of each page's ``menu``, with its position ``pos`` in the capture."""
-    items = pages.select("provider", "run_id", "capture_id", F.posexplode("menu").alias("pos", "item"))
-    return items.select("provider", "run_id", "capture_id", "pos", "item.*")
+    """One row per item of each dated page's ``menu``, with its position ``pos`` in the capture."""
+    items = pages.select("capture_id", "scraping_date", F.posexplode("menu").alias("pos", "item"))
+    return items.select("capture_id", "pos", "item.*", "scraping_date")
 
 
 def hours_rows(pages: DataFrame, week: str = "hours") -> DataFrame:
@@ -28,9 +28,9 @@ def hours_rows(pages: DataFrame, week: str = "hours") -> DataFrame:
     return days.withColumn("day", hours.day_name("day_no"))
 
 
-def entry_rows(pages: DataFrame) -> DataFrame:
+def entry_rows(pages: DataFrame, *keep: str) -> DataFrame:
     """One row per listing entry. ``entity_key`` becomes that of the restaurant's own pages."""
-    return pages.where("kind = 'listing'").select("provider", "run_id", "capture_id", F.inline("entries"))
+    return pages.where("kind = 'listing'").select("provider", "run_id", "capture_id", *keep, F.inline("entries"))
 
 
 def walk_gallery(photo_pages: Column) -> Column:
@@ -67,12 +67,12 @@ def galleries(pages: DataFrame) -> DataFrame:
 def assemble_restaurants(pages: DataFrame, providers: Collection[str] = PROVIDERS) -> DataFrame:
     """Join listing entries, detail pages and galleries into restaurants.
 
-    ``pages`` carries the ``RESTAURANT_CONTENTS``. Each row is known by the ``capture_id`` and ``pos``
-    it started from. Its ``reason`` is null if it is fit to load, and otherwise says what is wrong.
-    The coordinates are the provider's own.
+    ``pages`` carries the ``RESTAURANT_CONTENTS`` and its run date. Each row is known by the ``capture_id``
+    and ``pos`` it started from. Its ``reason`` is null if it is fit to load, and otherwise says what is
+    wrong. The coordinates are the provider's own.
     """
-    details = pages.where("kind = 'detail' AND capture_id IS NOT NULL").select(
-        *ENTITY_KEY, F.col("capture_id").alias("detail_id"), F.col("facts").alias("detailed"), "malformed", "is_shop", "hours"
+    details = pages.where("kind = 'detail' AND capture_id IS NOT NULL").selectExpr(
+        *ENTITY_KEY, "capture_id AS detail_id", "facts AS detailed", "malformed", "is_shop", "hours", "scraping_date"
     )
     candidates = union_all(
         _candidates(pages, details, row_per, names)
@@ -97,6 +97,7 @@ def assemble_restaurants(pages: DataFrame, providers: Collection[str] = PROVIDER
         "pos",
         *(value.alias(name) for name, value in facts.items()),
         or_empty("hours").alias("hours"),
+        "scraping_date",
         reason.alias("reason"),
     )
 
@@ -106,7 +107,7 @@ def _candidates(pages: DataFrame, details: DataFrame, row_per: RowPer, providers
     if row_per is RowPer.DETAIL_PAGE:
         own = {"capture_id": F.col("detail_id"), "pos": F.lit(0), "listed": F.lit(None).cast(PAGE_CONTENTS["facts"])}
         return details.where(chosen).withColumns(own)
-    entries = entry_rows(pages.where(chosen)).withColumnRenamed("facts", "listed")
+    entries = entry_rows(pages.where(chosen), "scraping_date").withColumnRenamed("facts", "listed")
     if row_per is RowPer.FIRST_LISTING_ENTRY:
         entries = first_per_key(entries, ENTITY_KEY, F.struct("capture_id", "pos"))
-    return lookup(entries, details.where(chosen), ENTITY_KEY)
+    return lookup(entries, details.where(chosen).drop("scraping_date"), ENTITY_KEY)

@@ -86,7 +86,7 @@ def hop_counts(starts: DataFrame, edges: DataFrame) -> DataFrame:
         )
         offers = labelled.mapInArrow(_relax, f"node {edges.schema['target'].dataType.simpleString()}, depth int")
         candidates = offers.unionByName(depths.withColumn("before", F.col("depth")), allowMissingColumns=True)
-        best = materialize(candidates.groupBy("node").agg(F.min("depth").alias("depth"), F.min("before").alias("before")))
+        best = materialize(candidates.groupBy("node").agg(*(F.min(name).alias(name) for name in ("depth", "before"))))
         depths = best.drop("before")
         if best.where("NOT depth <=> before").isEmpty():
             return depths

@@ -64,13 +64,17 @@ def listing_versions(
 
     position = F.struct("scraping_date", "id")
     next_date = F.expr("if(changes < block_changes, scraping_date, next_block_date)")
-    versions = stretches.join(offsets, block).groupBy(*_SERIES, F.expr("int(first_version + changes) AS version"), "state")
-    return versions.agg(
-        F.min_by("id", position).alias("first_id"),
-        F.sum("loads").alias("loads"),
-        F.min("scraping_date").alias("valid_from"),
-        F.max_by(next_date, position).alias("valid_to"),
-    ).select(*_SERIES, "version", "first_id", "state.*", "loads", "valid_from", "valid_to")
+    return (
+        stretches.join(offsets, block)
+        .groupBy(*_SERIES, F.expr("int(first_version + changes) AS version"), "state")
+        .agg(
+            F.min_by("id", position).alias("first_id"),
+            F.sum("loads").alias("loads"),
+            F.min("scraping_date").alias("valid_from"),
+            F.max_by(next_date, position).alias("valid_to"),
+        )
+        .select(*_SERIES, "version", "first_id", "state.*", "loads", "valid_from", "valid_to")
+    )
 
 
 def menu_changes(menu: DataFrame) -> DataFrame:
@@ -78,17 +82,15 @@ def menu_changes(menu: DataFrame) -> DataFrame:
     rows = menu.where("restaurant_id IS NOT NULL AND uuid IS NOT NULL AND scraping_date IS NOT NULL")
     load = ["restaurant_id", "scraping_date"]
     by_load = Window.partitionBy("restaurant_id").orderBy("scraping_date")
-    calendar = (
-        rows.select(*load)
-        .distinct()
-        .withColumns({"previous_load": F.lag("scraping_date").over(by_load), "next_load": F.lead("scraping_date").over(by_load)})
-    )
-    dishes = first_per_key(rows.selectExpr(*load, "uuid", "id", "struct(name, description) AS dish"), [*load, "uuid"], "id")
     by_sighting = Window.partitionBy("restaurant_id", "uuid").orderBy("scraping_date")
-    sightings = dishes.withColumns(
+    earlier, later = F.lag("scraping_date"), F.lead("scraping_date")
+    loads = rows.select(*load).distinct()
+    calendar = loads.withColumns({"previous_load": earlier.over(by_load), "next_load": later.over(by_load)})
+    dishes = rows.select(*load, "uuid", "id", F.struct("name", "description").alias("dish"))
+    sightings = first_per_key(dishes, [*load, "uuid"], "id").withColumns(
         {
-            "seen_before": F.lag("scraping_date").over(by_sighting),
-            "seen_next": F.lead("scraping_date").over(by_sighting),
+            "seen_before": earlier.over(by_sighting),
+            "seen_next": later.over(by_sighting),
             "differs": F.col("dish") != F.lag("dish").over(by_sighting),
         }
     )

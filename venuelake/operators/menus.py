@@ -8,7 +8,7 @@ from venuelake.functions.columns import let
 from venuelake.operators import graph
 from venuelake.operators.blocking import find_partners
 from venuelake.operators.merging import dedup_menu_items
-from venuelake.operators.relational import first_per_key, lookup
+from venuelake.operators.relational import first_per_key, lookup, spread
 from venuelake.sources.workspace import materialize
 
 # MinHash bands. Two menus of similarity 0.8 share at least one with probability 1 - (1 - 0.8^5)^16 = 99.8%.
@@ -31,7 +31,7 @@ def dedup_per_restaurant(menu: DataFrame) -> DataFrame:
     """Each restaurant's dishes once. ``lost_if_global`` marks those that a table-wide dedup would drop."""
     kept = dedup_menu_items(menu, ["restaurant_id"])
     firsts = menu.groupBy("uuid").agg(F.min("id").alias("_first"))
-    return lookup(kept, firsts, "uuid").withColumn("lost_if_global", F.expr("coalesce(_first < id, false)")).drop("_first")
+    return lookup(kept, firsts, "uuid").selectExpr(*kept.columns, "coalesce(_first < id, false) AS lost_if_global")
 
 
 def similar_menus(menu: DataFrame, min_similarity: float = 0.8, min_dishes: int = 5) -> DataFrame:
@@ -51,22 +51,29 @@ def similar_menus(menu: DataFrame, min_similarity: float = 0.8, min_dishes: int
         "id AS restaurant_id", "dishes", "if(id = original, last_copy, original) AS similar_id", "1D AS similarity"
     )
 
-    def verify(pairs: DataFrame) -> DataFrame:
-        for side in ("left", "right"):
-            pairs = lookup(pairs, menus.selectExpr(f"id AS {side}_id", f"dishes AS {side}_dishes"), f"{side}_id", "inner")
-        size_ratio = F.least("left_dishes", "right_dishes") / F.greatest("left_dishes", "right_dishes")
-        offered = lookup(pairs.where(size_ratio >= min_similarity), dishes.withColumnRenamed("id", "left_id"), "left_id", "inner")
-        shared = lookup(offered, dishes.withColumnRenamed("id", "right_id"), ["right_id", "dish"], "left_semi")
-        scored = shared.groupBy(*pairs.columns).agg(F.expr("count(*) / (left_dishes + right_dishes - count(*)) AS similarity"))
-        return scored.where(F.col("similarity") >= min_similarity)
-
-    near = find_partners(originals.select("id", F.explode("bands").alias("block")), verify).selectExpr(
-        "stack(2, left_id, left_dishes, right_id, right_id, right_dishes, left_id) AS (restaurant_id, dishes, similar_id)",
+    bands = originals.select("id", F.explode("bands").alias("block"))
+    near = find_partners(bands, lambda pairs: _similar_pairs(pairs, menus, dishes, min_similarity)).selectExpr(
+        """stack(2,
+            left_id, left_dishes, right_id,
+            right_id, right_dishes, left_id) AS (restaurant_id, dishes, similar_id)""",
         "similarity",
     )
     return first_per_key(identical.unionByName(near), ["restaurant_id"], F.expr("struct(-similarity, similar_id)"))
 
 
+def _similar_pairs(pairs: DataFrame, menus: DataFrame, dishes: DataFrame, min_similarity: float) -> DataFrame:
+    """The pairs that are similar enough, with their ``similarity``. Menus of unlike sizes are not compared."""
+    for side in ("left", "right"):
+        sizes = menus.selectExpr(f"id AS {side}_id", f"dishes AS {side}_dishes")
+        pairs = lookup(pairs, sizes, f"{side}_id", "inner")
+    size_ratio = F.least("left_dishes", "right_dishes") / F.greatest("left_dishes", "right_dishes")
+    plausible = pairs.where(size_ratio >= min_similarity)
+    offered = lookup(dishes.withColumnRenamed("id", "left_id"), plausible, "left_id", "inner")
+    shared = lookup(offered, dishes.withColumnRenamed("id", "right_id"), ["right_id", "dish"], "left_semi")
+    jaccard = F.count("*") / (F.col("left_dishes") + F.col("right_dishes") - F.count("*"))
+    return shared.groupBy(*pairs.columns).agg(jaccard.alias("similarity")).where(F.col("similarity") >= min_similarity)
+
+
 def _signatures(dishes: DataFrame) -> DataFrame:
     """Per menu: its number of ``dishes``, a 128-bit ``fingerprint`` of the set, and its MinHash ``bands``."""
 
@@ -101,10 +108,10 @@ def unified_menus(menu: DataFrame, owners: DataFrame) -> DataFrame:
         F.max(described).alias("described"),
         F.max("scraping_date").alias("last_seen"),
     )
-    spellings = materialize(_with_dish_key(spellings))
+    spellings = materialize(_with_dish_key(spread(materialize(spellings))))
 
-    keys = spellings.groupBy("venue_id", "dish_key").agg(F.min("id").alias("id"), F.collect_set("provider").alias("providers"))
-    keys = materialize(keys)
+    by_key = spellings.groupBy("venue_id", "dish_key")
+    keys = materialize(by_key.agg(F.min("id").alias("id"), F.collect_set("provider").alias("providers")))
     rooted = keys.join(graph.component_roots(_misspellings(keys)), "id", "left")
     dish_ids = rooted.select("venue_id", "dish_key", F.coalesce("root", "id").alias("dish_id"))
     preference = F.expr("struct(name NOT IN (upper(name), lower(name)), menu_rows, -id)")
@@ -151,10 +158,16 @@ def _misspellings(keys: DataFrame) -> DataFrame:
 
     Where three or more keys are that close, or a digit is involved, they are a range of products.
     """
-    wordy = keys.where((F.length("dish_key") >= _MIN_LENGTH_FOR_TYPOS) & ~F.col("dish_key").rlike(r"\d"))
-    variants = wordy.select("venue_id", F.struct("id", "providers", "dish_key").alias("key"), F.explode(text.typo_keys("dish_key")).alias("variant"))
-    close = variants.groupBy("venue_id", "variant").agg(F.count("*").alias("keys"), F.min("key").alias("one"), F.max("key").alias("other"))
+    wordy = spread(keys).where((F.length("dish_key") >= _MIN_LENGTH_FOR_TYPOS) & ~F.col("dish_key").rlike(r"\d"))
+    variants = wordy.select("venue_id", "id", F.explode(text.typo_keys("dish_key")).alias("variant"))
+    close = variants.groupBy("venue_id", "variant").agg(
+        F.count("*").alias("keys"), F.min("id").alias("one_id"), F.max("id").alias("other_id")
+    )
+    pairs = close.where("keys = 2")
+    for side in ("one", "other"):
+        details = keys.selectExpr(f"id AS {side}_id", f"struct(dish_key, providers) AS {side}")
+        pairs = pairs.join(details, f"{side}_id")
     # Equal lengths with different letters mean a substitution, which more often makes another word.
-    slipped = "length(one.dish_key) != length(other.dish_key) OR sort_array(split(one.dish_key, '')) = sort_array(split(other.dish_key, ''))"
-    pairs = close.where("keys = 2 AND NOT arrays_overlap(one.providers, other.providers)").where(slipped)
-    return pairs.selectExpr("one.id AS one", "other.id AS other")
+    letters, other_letters = (F.sort_array(F.split(f"{side}.dish_key", "")) for side in ("one", "other"))
+    slipped = (F.size(letters) != F.size(other_letters)) | (letters == other_letters)
+    return pairs.where(slipped & ~F.arrays_overlap("one.providers", "other.providers")).select("one_id", "other_id")

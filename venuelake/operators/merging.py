@@ -139,7 +139,8 @@ def rekey_ratings(ratings: DataFrame, id_map: DataFrame, merged_uuids: DataFrame
     """
     mapped = with_survivor_id(ratings, id_map).withColumn("_venue", F.coalesce("survivor_id", "restaurant_id"))
     keyed = lookup(mapped, merged_uuids.selectExpr("id AS _venue", "merged_uuid"), "_venue")
-    return keyed.withColumn("restaurant_uuid", F.coalesce("merged_uuid", "restaurant_uuid")).drop("_venue", "merged_uuid")
+    rekeyed = keyed.withColumn("restaurant_uuid", F.coalesce("merged_uuid", "restaurant_uuid"))
+    return rekeyed.drop("_venue", "merged_uuid")
 
 
 def point_groups(restaurants: DataFrame) -> DataFrame:

@@ -37,7 +37,8 @@ def _cell_values(ignore_case: bool = False) -> Column:
 
     def to_map(names: Column) -> Column:
         values, distinct = F.col("cells.value"), F.array_distinct(names)
-        last = F.transform(distinct, lambda name: F.element_at(values, -F.array_position(F.reverse(names), name).cast("int")))
+        from_the_end = F.transform(distinct, lambda name: -F.array_position(F.reverse(names), name).cast("int"))
+        last = F.transform(from_the_end, lambda position: F.element_at(values, position))
         return F.map_from_arrays(distinct, F.when(F.size(distinct) < F.size(names), last).otherwise(values))
 
     return let(F.transform("cells.key", F.lower), to_map) if ignore_case else to_map(F.col("cells.key"))
@@ -87,7 +88,8 @@ def _cast(value: Column, column_type: str) -> Column:
         case "json":
             return value.json
         case "point":
-            numbers = F.regexp_extract_all(F.coalesce(value.text, value.json), F.lit(text.DECIMAL), 0).cast("array<double>")
+            written = F.coalesce(value.text, value.json)
+            numbers = F.regexp_extract_all(written, F.lit(text.DECIMAL), 0).cast("array<double>")
             return F.when(F.size(numbers) == 2, geo.location(numbers[0], numbers[1]))
         case _:
             return value.text
@@ -128,7 +130,8 @@ def text_columns(records: DataFrame, since: Mapping[str, int | None], key: str)
         return stored if first_record_id is None else F.when(F.col("record_id") >= first_record_id, stored)
 
     mapped = records.select("record_id", _cell_values(ignore_case=True).alias("values"))
-    return mapped.select(F.col("record_id").alias(key), *(value(name, first).alias(name) for name, first in since.items()))
+    columns = (value(name, first_record_id).alias(name) for name, first_record_id in since.items())
+    return mapped.select(F.col("record_id").alias(key), *columns)
 
 
 def infer_types(records: DataFrame) -> DataFrame:

@@ -103,3 +103,8 @@ def apply_run_limits(records: DataFrame, limits: Mapping[str, int] = RUN_LIMITS)
     numbered = with_ordinal(distinct, "position", ["record_id"], within=["spider", "run_id"])
     verdicts = (F.when(F.col("spider") == spider, F.col("position") <= limit) for spider, limit in limits.items())
     return numbered.select(*distinct.columns, "position", F.coalesce(*verdicts, F.lit(True)).alias("kept"))
+
+
+def within_run_limits(records: DataFrame, limits: Mapping[str, int] = RUN_LIMITS) -> DataFrame:
+    """The records that :func:`apply_run_limits` keeps."""
+    return records.join(apply_run_limits(records, limits).where("NOT kept"), "record_id", "left_anti")

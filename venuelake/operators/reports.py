@@ -19,7 +19,8 @@ def venue_profiles(restaurants: DataFrame, menu: DataFrame, survivors: DataFrame
         return F.max_by(name, F.when(text.has_content(name), F.col("id"))).alias(name)
 
     def tagged(kind: str) -> Column:
-        return F.transform(strict_json.strings(kind), lambda value: F.struct(F.lit(kind).alias("kind"), value.alias("value")))
+        tag = F.lit(kind).alias("kind")
+        return F.transform(strict_json.strings(kind), lambda value: F.struct(tag, value.alias("value")))
 
     members = restaurants.join(survivors, "id")
     basics = members.groupBy("survivor_id").agg(
@@ -67,7 +68,11 @@ def provider_overlap(restaurants: DataFrame, survivors: DataFrame) -> DataFrame:
     # What a provider shares with itself is all that it lists.
     own, other = Window.partitionBy("provider"), Window.partitionBy("other_provider")
     totals = counts.withColumns(
-        {"venues": F.max("shared").over(own), "exclusive": F.max("alone").over(own), "other": F.max("shared").over(other)}
+        {
+            "venues": F.max("shared").over(own),
+            "exclusive": F.max("alone").over(own),
+            "other": F.max("shared").over(other),
+        }
     )
     return totals.where("provider != other_provider").selectExpr(
         "provider", "other_provider", "venues", "shared", "exclusive", "shared / (venues + other - shared) AS jaccard"

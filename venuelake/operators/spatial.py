@@ -61,10 +61,8 @@ def nearest_sites(restaurants: DataFrame, count: int = 5, radius_m: float = 1000
     pairs = lookup(_with_reachable_cells(seekers, F.col("reach"), width), others, ["level", "cell"], "inner")
     near = pairs.where("site_id != other.site_id").withColumn("distance_m", _distance()).where("distance_m <= reach")
     closest_first = Window.partitionBy("site_id").orderBy(F.floor(F.col("distance_m") * 1000 + 0.5), "other.site_id")
-    ranked = near.select(
-        "site_id", F.row_number().over(closest_first).alias("place"), F.col("other.site_id").alias("neighbour_id"), "distance_m"
-    )
-    return ranked.where(F.col("place") <= count)
+    ranked = near.withColumn("place", F.row_number().over(closest_first)).where(F.col("place") <= count)
+    return ranked.selectExpr("site_id", "place", "other.site_id AS neighbour_id", "distance_m")
 
 
 def _with_sure_distance(points: DataFrame, count: int) -> DataFrame:
@@ -82,7 +80,9 @@ def _with_sure_distance(points: DataFrame, count: int) -> DataFrame:
     stretches = along_curve.repartitionByRange("_curve", "site_id").withColumn("_stretch", F.spark_partition_id())
     around = Window.partitionBy("_stretch").orderBy("_curve").rowsBetween(-count, count)
     nearby = stretches.withColumn("_nearby", F.collect_list(F.struct("latitude", "longitude")).over(around))
-    distances = F.transform("_nearby", lambda near: geo.distance_m("latitude", "longitude", near.latitude, near.longitude))
+    distances = F.transform(
+        "_nearby", lambda near: geo.distance_m("latitude", "longitude", near.latitude, near.longitude)
+    )
     return nearby.select(*points.columns, F.get(F.sort_array(distances), count).alias("sure_within"))
 
 
@@ -113,19 +113,8 @@ def _contacts(points: DataFrame, radius_m: float, crowd: int) -> DataFrame:
     chord_m = geo.chord_m(radius_m)
     settled = []
     while True:
-        pool = pool.withColumns({"cell": _cell(F.lit(width)), "part": _cell(F.lit(width / _REFINEMENT))})
-        parts = pool.groupBy("part").agg(F.count("*").alias("sites"), F.min("site_id").alias("lowest"))
-        crowded = parts.where((F.col("sites") > crowd) & F.lit(width > _SLACK_M)).drop("sites")
-        pool = materialize(lookup(pool, crowded, "part").withColumn("anchor", F.coalesce("anchor", "lowest", "site_id")))
-        singles = pool.where("lowest IS NULL").select("cell", "anchor", F.lit(1).alias("sites"), _as_other())
-        pool = pool.where("lowest IS NOT NULL").drop("lowest")
-        boxes = pool.groupBy("cell", "part", "anchor").agg(
-            F.count("*").alias("sites"),
-            *(F.min(axis).alias(f"low_{axis}") for axis in _AXES),
-            *(F.max(axis).alias(f"high_{axis}") for axis in _AXES),
-        )
-
-        pairs = lookup(seekers, union_all([singles, boxes]), "cell", "inner")
+        contents, pool = _cell_contents(pool, width, crowd)
+        pairs = lookup(seekers, contents, "cell", "inner")
         inside = F.coalesce(_distance() <= radius_m, _distance_to_box(farthest=True) <= chord_m - _SLACK_M)
         touches = F.col("part").isNotNull() & (_distance_to_box(farthest=False) <= chord_m + _SLACK_M)
         met = pairs.where(inside | touches).withColumn("cell", F.when(~inside, F.col("part")))
@@ -137,6 +126,26 @@ def _contacts(points: DataFrame, radius_m: float, crowd: int) -> DataFrame:
         width /= _REFINEMENT
 
 
+def _cell_contents(pool: DataFrame, width: float, crowd: int) -> tuple[DataFrame, DataFrame]:
+    """What each ``cell`` of this width holds: a bounding box per crowded ``part``, and its other sites singly.
+
+    Also returns the sites of the crowded parts, which are the pool of the next finer grid.
+    """
+    placed = pool.withColumns({"cell": _cell(F.lit(width)), "part": _cell(F.lit(width / _REFINEMENT))})
+    parts = placed.groupBy("part").agg(F.count("*").alias("sites"), F.min("site_id").alias("lowest"))
+    crowded = parts.where((F.col("sites") > crowd) & F.lit(width > _SLACK_M)).drop("sites")
+    anchor = F.coalesce("anchor", "lowest", "site_id")
+    anchored = materialize(lookup(placed, crowded, "part").withColumn("anchor", anchor))
+    singles = anchored.where("lowest IS NULL").select("cell", "anchor", F.lit(1).alias("sites"), _as_other())
+    crowds = anchored.where("lowest IS NOT NULL").drop("lowest")
+    boxes = crowds.groupBy("cell", "part", "anchor").agg(
+        F.count("*").alias("sites"),
+        *(F.min(axis).alias(f"low_{axis}") for axis in _AXES),
+        *(F.max(axis).alias(f"high_{axis}") for axis in _AXES),
+    )
+    return union_all([singles, boxes]), crowds
+
+
 def _cell(width: Column) -> Column:
     return F.struct(*(F.floor(F.col(axis) / width).alias(axis) for axis in _AXES))
 

@@ -44,8 +44,8 @@ def _ingest(changes: Transaction, captures: DataFrame, providers: Collection[str
     found = materialize(changes.unseen("ingested_restaurants", found, _ORIGIN))
 
     numbered = ids.with_next_ids(changes, "restaurants", found.where("reason IS NULL"), _ORIGIN)
-    dated = capture_ops.with_run_date(numbered, pages).withColumn("open_closed_time", hours.week_to_json("hours"))
-    conformed = loading.conform_restaurants(dated.drop("hours", "reason"), changes.read("geocodes"))
+    rows = numbered.withColumn("open_closed_time", hours.week_to_json("hours")).drop("hours", "reason")
+    conformed = loading.conform_restaurants(rows, changes.read("geocodes"))
     restaurants = ids.append_numbered(changes, "restaurants", conformed, log="ingested_restaurants")
     changes.concurrently(
         lambda: _append_menus(changes, pages),
@@ -57,16 +57,16 @@ def _ingest(changes: Transaction, captures: DataFrame, providers: Collection[str
 def _stage_pages(captures: DataFrame, providers: Collection[str]) -> DataFrame:
     """Read the captures once for everything that follows. Each unusable capture stays a row of its own."""
     contents = [*extraction.RESTAURANT_CONTENTS, "menu"]
-    attempts = capture_ops.with_fault(captures.where(F.col("provider").isin(*providers)))
-    flagged = attempts.withColumn("faulty_id", F.expr("if(fault IS NULL, NULL, capture_id)"))
-    pages = capture_ops.to_pages(flagged, F.min("fetched_at").alias("fetched_at"), split_by=["fault", "faulty_id"])
+    captures = captures.where(F.col("provider").isin(*providers))
+    attempts = capture_ops.with_fault(captures).withColumn("faulty_id", F.expr("if(fault IS NULL, NULL, capture_id)"))
+    pages = capture_ops.to_pages(attempts, split_by=["fault", "faulty_id"])
     parsed = capture_ops.with_contents(pages, contents, capture_ops.readers_of(contents, providers))
-    return materialize(parsed.drop("url", "final_url", "body"))
+    return materialize(capture_ops.with_run_date(parsed.drop("url", "final_url", "body"), captures))
 
 
 def _append_menus(changes: Transaction, pages: DataFrame) -> None:
     items = changes.unseen("ingested_menu_items", extraction.menu_rows(pages), _ORIGIN)
-    items = capture_ops.with_run_date(items, pages).withColumn("images", F.to_json("images"))
+    items = items.withColumn("images", F.to_json("images"))
     resolved = materialize(loading.with_parent_id(items, changes.read("restaurants"), "restaurant_uuid"))
     numbered = ids.with_next_ids(changes, "menu_items", resolved.where("restaurant_id IS NOT NULL"), _ORIGIN)
     changes.concurrently(

@@ -15,7 +15,7 @@ from venuelake.operators import records as feed
 from venuelake.operators.relational import union_all
 from venuelake.plans import ids
 from venuelake.sources.catalog import Catalog, Snapshot, Transaction
-from venuelake.sources.workspace import materialize
+from venuelake.sources.workspace import materialize, release
 
 # With a space in its name, this column cannot clash with one that a payload adds.
 SOURCE_RECORD = "source record"
@@ -27,8 +27,7 @@ def load(catalog: Catalog, records: DataFrame, loaded_at: datetime | None = None
     With ``widen``, payload fields that the restaurant table lacks become new text columns of it.
     """
     with catalog.transaction() as changes:
-        parsed = feed.parse(_unseen(changes, records), [*feed.RESTAURANT_COLUMNS, *feed.MENU_COLUMNS])
-        parsed = materialize(parsed)
+        parsed = materialize(feed.parse(_unseen(changes, records), [*feed.RESTAURANT_COLUMNS, *feed.MENU_COLUMNS]))
         stored = changes.read("restaurants")
         restaurants = append_restaurants(changes, parsed.where(feed.is_for("restaurants")), widen)
         menu = resolve_menu(stored, parsed, restaurants)
@@ -37,6 +36,7 @@ def load(catalog: Catalog, records: DataFrame, loaded_at: datetime | None = None
             lambda: ids.append_ratings(changes, restaurants, loaded_at),
             lambda: changes.append("record_quarantine", _rejects(parsed, menu)),
         )
+    release(parsed, menu)
 
 
 def numbered_restaurants(changes: Transaction, restaurant_records: DataFrame) -> DataFrame:

@@ -61,7 +61,13 @@ def merge_tables(changes: Transaction, menus_per_restaurant: bool = False) -> No
 
 def overview(tables: Snapshot) -> DataFrame:
     """Each restaurant with the original rows that it stands for (``merged_rows``) and its ``menu_count``."""
-    absorbed = tables.read("id_map").groupBy(F.col("survivor_id").alias("id")).agg((F.count("*") + 1).alias("merged_rows"))
-    menus = tables.read("menu_items").groupBy(F.col("restaurant_id").alias("id")).agg(F.count("*").alias("menu_count"))
-    shown = tables.read("restaurants").select("id", "provider", "uuid", "name", "address", "rating", "latitude", "longitude")
-    return shown.join(absorbed, "id", "left").join(menus, "id", "left").fillna({"merged_rows": 1, "menu_count": 0})
+    shown = ("id", "provider", "uuid", "name", "address", "rating", "latitude", "longitude")
+    absorbed = tables.read("id_map").groupBy(F.col("survivor_id").alias("id"))
+    menus = tables.read("menu_items").groupBy(F.col("restaurant_id").alias("id"))
+    return (
+        tables.read("restaurants")
+        .select(*shown)
+        .join(absorbed.agg((F.count("*") + 1).alias("merged_rows")), "id", "left")
+        .join(menus.agg(F.count("*").alias("menu_count")), "id", "left")
+        .fillna({"merged_rows": 1, "menu_count": 0})
+    )

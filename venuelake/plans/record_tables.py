@@ -18,7 +18,9 @@ def route(records: DataFrame, output: str) -> DataFrame:
     sound = F.col("reason").isNull()
     # A sheet can be any text, which need not be a possible folder name.
     sheet_name = F.when(F.col("sheet").rlike(r"\A\w{1,100}\z"), F.col("sheet")).otherwise(F.md5("sheet"))
-    untagged = strict_json.build_object(F.col("members"), lambda member: member.key, lambda member: member["value"].source)
+    untagged = strict_json.build_object(
+        F.col("members"), key=lambda member: member.key, source=lambda member: member["value"].source
+    )
     routed = feed.parse_members(records, source=strict_json.SOURCE).select(
         "record_id",
         "spider",

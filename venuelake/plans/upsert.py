@@ -19,8 +19,8 @@ def upsert_restaurants(catalog: Catalog, records: DataFrame, loaded_at: datetime
     """Update or insert restaurants. Only an insert logs a rating."""
     with catalog.transaction() as changes:
         parsed = feed.parse(records, feed.RESTAURANT_COLUMNS, ["restaurants"])
-        rows = loading.conform_restaurants(parsed.select("record_id", *feed.RESTAURANT_COLUMNS), changes.read("geocodes"))
-        written = _upsert(changes, "restaurants", rows)
+        rows = parsed.select("record_id", *feed.RESTAURANT_COLUMNS)
+        written = _upsert(changes, "restaurants", loading.conform_restaurants(rows, changes.read("geocodes")))
         ids.append_ratings(changes, written.where("action = 'inserted'"), loaded_at)
     return written
 

@@ -80,8 +80,7 @@ class Listing(base.JsonPageReader):
         return F.transform(self.body["results"], read)
 
     def links(self) -> Column:
-        ids = self.body["results.restaurant_id"]
-        return base.links("detail", F.transform(ids, lambda key: urls.absolute(f"{ROOT}/restaurants/", key)))
+        return base.links("detail", urls.all_absolute(f"{ROOT}/restaurants/", self.body["results.restaurant_id"]))
 
     def has_next(self) -> Column:
         return self.body["pager.current_page"] < self.body["pager.total_pages"]

@@ -67,9 +67,7 @@ class Listing(base.PageReader):
             "region": F.concat(F.array_compact(self.html("region_tiles").link), self.html("region_list")),
             "next": F.array(self._next_link()),
         }
-        return F.concat(
-            *(base.links(kind, F.transform(paths, lambda path: urls.absolute(ROOT, path))) for kind, paths in found.items())
-        )
+        return F.concat(*(base.links(kind, urls.all_absolute(ROOT, paths)) for kind, paths in found.items()))
 
     def has_next(self) -> Column:
         return self._next_link().isNotNull()
@@ -152,11 +150,11 @@ def _priced_variants(item: Column, restaurant_uuid: Column) -> Column:
     def name(price: Column) -> Column:
         return text.trim(F.array_join(F.array_remove(F.array(item.title, price.title, price.unit), ""), " "))
 
-    no_images = F.array().cast("array<string>")
-    return F.transform(
-        F.transform(item.prices, name),
-        lambda variant: base.menu_item(text.content_key(variant), restaurant_uuid, variant, item.description, no_images),
-    )
+    def variant(title: Column) -> Column:
+        no_images = F.array().cast("array<string>")
+        return base.menu_item(text.content_key(title), restaurant_uuid, title, item.description, no_images)
+
+    return F.transform(F.transform(item.prices, name), variant)
 
 
 class Photos(base.PageReader):

@@ -55,8 +55,7 @@ class Listing(base.JsonPageReader):
         return F.array_compact(F.transform(self.body["data.feedItems.store"], read))
 
     def links(self) -> Column:
-        paths = self.body["data.feedItems.store.actionUrl"]
-        return base.links("detail", F.transform(paths, lambda path: urls.absolute(ROOT, path)))
+        return base.links("detail", urls.all_absolute(ROOT, self.body["data.feedItems.store.actionUrl"]))
 
     def has_next(self) -> Column:
         return self.body["data.meta.hasMore"]

@@ -1,6 +1,7 @@
 """Review site pages: JSON searches, then HTML business, gallery and menu pages, some of them refusals."""
 
 import re
+from collections.abc import Callable
 from html.entities import html5
 
 from pyspark.sql import Column
@@ -35,13 +36,16 @@ def is_blocked(status: Column, body: Column) -> Column:
     Nearly every job on captures asks this, so it is answered by patterns inside the JVM: the page is
     reduced to its text and block-level tags, in which a notice is one unbroken stretch.
     """
-    starts = {tag: rf"(?i:{tag})(?=[\s/>]){TAG_ATTRIBUTES}>" for tag in BLOCKED_NOTICES}
-    openings = "|".join(starts[tag] + _as_far_as_plain(message) for tag, message in BLOCKED_NOTICES.items())
-    notices = "|".join(starts[tag] + "".join(map(_plain_or_entity, message)) for tag, message in BLOCKED_NOTICES.items())
     outline = F.regexp_replace(body, f"<(?!/?{_BLOCK_NAME})(?:{_COMMENT}|{_SCRIPT}|{_TAG})", "")
     # The first test is quick and rules out nearly all pages.
-    shows_notice = body.rlike(f"<(?:{openings})") & outline.rlike(rf"<(?:{notices})(?:</?{_BLOCK_NAME}|\z)")
-    return F.coalesce((status == BLOCKED_STATUS) | shows_notice, F.lit(False))
+    may_show_notice = body.rlike(_any_notice(_as_far_as_plain))
+    shows_notice = outline.rlike(rf"{_any_notice(_plain_or_entities)}(?:</?{_BLOCK_NAME}|\z)")
+    return F.coalesce((status == BLOCKED_STATUS) | (may_show_notice & shows_notice), F.lit(False))
+
+
+def _any_notice(pattern_for: Callable[[str], str]) -> str:
+    starts = (rf"(?i:{tag})(?=[\s/>]){TAG_ATTRIBUTES}>{pattern_for(words)}" for tag, words in BLOCKED_NOTICES.items())
+    return f"<(?:{'|'.join(starts)})"
 
 
 def _as_far_as_plain(message: str) -> str:
@@ -49,9 +53,14 @@ def _as_far_as_plain(message: str) -> str:
     return f"(?:[<&]|{re.escape(message[0])}{_as_far_as_plain(message[1:])})" if message else ""
 
 
-def _plain_or_entity(character: str) -> str:
-    named = "".join(f"|&{name}" for name, value in html5.items() if value == character)
-    return f"(?:{re.escape(character)}|(?i:&#(?:0*{ord(character)}|x0*{ord(character):x});){named})"
+def _plain_or_entities(message: str) -> str:
+    """A pattern for the message in which any character may be written as an entity."""
+
+    def spellings(character: str) -> str:
+        named = "".join(f"|&{name}" for name, value in html5.items() if value == character)
+        return f"(?:{re.escape(character)}|(?i:&#(?:0*{ord(character)}|x0*{ord(character):x});){named})"
+
+    return "".join(map(spellings, message))
 
 
 class Listing(base.JsonPageReader):
@@ -167,7 +176,7 @@ class Menu(base.PageReader):
 
     def links(self) -> Column:
         """Only the main menu's links are followed; sub-menus repeat them."""
-        sub_menus = F.transform(self.html("sub_menus"), lambda path: urls.absolute(ROOT, path))
+        sub_menus = urls.all_absolute(ROOT, self.html("sub_menus"))
         return F.when(F.col("page_no") == 1, base.links("submenu", sub_menus))
 
 

@@ -30,7 +30,9 @@ def incremental_merge(spark: SparkSession, data_dir: str, cutoff: date = date(20
     merge.merge_load(catalog, restaurants.where(~early), f"rows from {cutoff}")
 
     tables = catalog.snapshot()
-    survivors = tables.read("restaurants").selectExpr("id AS survivor_id", "uuid AS survivor_uuid", "rating AS survivor_rating")
+    survivors = tables.read("restaurants").selectExpr(
+        "id AS survivor_id", "uuid AS survivor_uuid", "rating AS survivor_rating"
+    )
     removed = lookup(tables.read("id_map"), survivors, "survivor_id")
     return union_all([survivors.withColumn("id", F.col("survivor_id")), removed]).selectExpr(
         "id", *survivors.columns, "removed_by_merge AS removed_in_round"
@@ -51,13 +53,15 @@ def merged_menu_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The menu table as a merge would leave it: without duplicates, and moved to the surviving restaurants."""
     removed = merging.assign_survivors(read_table(spark, data_dir, "restaurants")).where("id != survivor_id")
     kept = merging.dedup_menu_items(read_table(spark, data_dir, "menu_items"))
-    return merging.move_menu_items(kept, removed).select("id", "uuid", "restaurant_uuid", "name", "restaurant_id", "moved")
+    moved = merging.move_menu_items(kept, removed)
+    return moved.select("id", "uuid", "restaurant_uuid", "name", "restaurant_id", "moved")
 
 
 def rekey_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rating history as a merge would leave it: attached to the merged venues' uuids."""
     assigned = materialize(merging.assign_survivors(read_table(spark, data_dir, "restaurants")))
-    rekeyed = merging.rekey_ratings(read_table(spark, data_dir, "rating_log"), assigned, merging.survivor_updates(assigned))
+    ratings = read_table(spark, data_dir, "rating_log")
+    rekeyed = merging.rekey_ratings(ratings, assigned, merging.survivor_updates(assigned))
     return rekeyed.select("id", "uuid", "rating", "restaurant_id", "restaurant_uuid", "survivor_id")
 
 

@@ -81,8 +81,9 @@ def collect_galleries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of extraction: every provider's restaurants as found, and why any would not be loaded."""
-    pages = read_pages(read_table(spark, data_dir, "captures"), extraction.RESTAURANT_CONTENTS, kinds=extraction.RESTAURANT_KINDS)
-    restaurants = extraction.assemble_restaurants(materialize(pages))
+    captures = read_table(spark, data_dir, "captures")
+    pages = read_pages(captures, extraction.RESTAURANT_CONTENTS, kinds=extraction.RESTAURANT_KINDS)
+    restaurants = extraction.assemble_restaurants(materialize(with_run_date(pages, captures)))
     return restaurants.withColumn("open_closed_time", hours.week_to_json("hours")).drop("hours")
 
 
@@ -97,7 +98,7 @@ def extract_html_fields(
 ) -> DataFrame:
     """Columns from the raw pages of any site, by selector: the first step in adding a provider."""
     pages = spread(read_table(spark, data_dir, "pages"))
-    return pages.select("page_id", html_fields.select(F.col("html"), fields).alias("found")).select("page_id", "found.*")
+    return pages.withColumn("found", html_fields.select(F.col("html"), fields)).select("page_id", "found.*")
 
 
 def url_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +112,7 @@ def url_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 def _menu(spark: SparkSession, data_dir: str, provider: str) -> DataFrame:
     pages = read_pages(read_table(spark, data_dir, "captures"), ["menu"], [provider])
     fetches = read_table(spark, data_dir, "captures").where(F.col("provider") == provider)
-    return with_run_date(extraction.menu_rows(pages), fetches).drop("provider", "run_id")
+    return extraction.menu_rows(with_run_date(pages, fetches))
 
 
 def _hours(spark: SparkSession, data_dir: str, provider: str, week: str = "hours") -> DataFrame:

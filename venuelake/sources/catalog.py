@@ -42,9 +42,13 @@ class Snapshot:
 
     def read(self, name: str) -> DataFrame:
         """A table's rows. A declared table that nothing has been written to is empty."""
-        if not self.has(name):
-            return self.spark.createDataFrame([], SCHEMAS[name]).limit(0)
-        return self.spark.read.schema(self._schema(name)).parquet(*self.folders(name))
+        schema = self._schema(name)
+        if schema is None:
+            raise LookupError(f"no job has written the table {name!r} to {self.root}")
+        if not self.folders(name):
+            # The limit tells the optimizer that there are no rows.
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).parquet(*self.folders(name))
 
     def _schema(self, name: str) -> StructType | None:
         if self.has(name):

@@ -10,11 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from venuelake.sources.workspace import is_local, materialize
+from venuelake.sources.workspace import is_local, materialize, new_folder
 
 URL_SETTING = "spark.venuelake.jdbc.url"
 
-_COLUMN_TYPES = {"bigint": "BIGINT", "double": "DOUBLE PRECISION", "date": "DATE", "timestamp_ntz": "TIMESTAMP", "string": "TEXT"}
+_COLUMN_TYPES = {
+    "bigint": "BIGINT",
+    "double": "DOUBLE PRECISION",
+    "date": "DATE",
+    "timestamp_ntz": "TIMESTAMP",
+    "string": "TEXT",
+}
 _MYSQL_TYPES = {"string": "LONGTEXT CHARACTER SET utf8mb4", "timestamp_ntz": "DATETIME(6)"}
 _DIALECT_TYPES = {"derby": {"string": "CLOB"}, "mysql": _MYSQL_TYPES, "mariadb": _MYSQL_TYPES}
 _SYNC_ATTEMPTS = 3
@@ -33,7 +39,7 @@ class Database:
     def from_settings(cls, spark: SparkSession) -> "Database":
         """The database at ``spark.venuelake.jdbc.url``.
 
-        A local session without that setting gets an in-memory database inside its own process. That is
+        A local session without that setting gets a new database embedded in its own process. That is
         good for trying an export, but executors on other machines could not see it.
         """
         url = spark.conf.get(URL_SETTING, None)
@@ -42,7 +48,8 @@ class Database:
         if not is_local(spark):
             raise RuntimeError(f"set {URL_SETTING} to a database that every executor can reach")
         spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
-        return cls(spark, "jdbc:derby:memory:venuelake;create=true")
+        spark._jvm.System.setProperty("derby.system.durability", "test")
+        return cls(spark, f"jdbc:derby:{new_folder(spark, 'database').removeprefix('file:')};create=true")
 
     def mirror(self, table: str, rows: DataFrame) -> None:
         """Make a table hold exactly these rows, keyed by ``id``, creating it if it is missing.
@@ -67,7 +74,8 @@ class Database:
     def _send_difference(self, table: str, rows: DataFrame) -> None:
         if self._id_range(table):
             digest = F.md5(F.to_json(F.struct(*rows.columns), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}))
-            held, wanted = self.read(table).select("id", digest.alias("held")), rows.select("id", digest.alias("wanted"))
+            held = self.read(table).select("id", digest.alias("held"))
+            wanted = rows.select("id", digest.alias("wanted"))
             differences = materialize(held.join(wanted, "id", "full").where("NOT held <=> wanted"))
             self._delete(table, differences.where("held IS NOT NULL").select("id"))
             rows = rows.join(differences, "id", "left_semi")

@@ -48,3 +48,7 @@ class SharedPath:
 
     def remove_at_exit(self) -> None:
         self._files.deleteOnExit(self._path)
+
+    def remove_now(self) -> None:
+        self._files.cancelDeleteOnExit(self._path)
+        self._files.delete(self._path, True)

@@ -2,11 +2,15 @@
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from venuelake.sources.files import SharedPath
 
+# The folders that this process made for intermediate results. Nothing else is ever removed.
+_staged_folders: WeakKeyDictionary[DataFrame, SharedPath] = WeakKeyDictionary()
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside the session's own process."""
@@ -45,5 +49,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     path = new_folder(rows.sparkSession, "stage")
     staged = write_table(rows, path)
-    SharedPath(rows.sparkSession, path).remove_at_exit()
+    _staged_folders[staged] = SharedPath(rows.sparkSession, path)
+    _staged_folders[staged].remove_at_exit()
     return staged
+
+
+def release(*staged: DataFrame) -> None:
+    """Remove results of :func:`materialize` early, as a job must that repeats for as long as a stream runs."""
+    for rows in staged:
+        _staged_folders.pop(rows).remove_now()

@@ -47,12 +47,12 @@ def watch_crawl_health(captures: DataFrame, catalog: Catalog, every: str | None
 def track_current_ratings(ratings: DataFrame, catalog: Catalog, every: str | None = None) -> StreamingQuery:
     """Keep each listing's newest rating, which a late row never displaces, and the mean of all of them."""
     listings = ratings.groupBy("provider", "uuid").agg(
-        F.max(F.struct("created_at", "id", "rating")).alias("newest"),
+        F.max(F.struct("created_at", F.col("id").alias("rating_id"), "rating")).alias("newest"),
         F.count("*").alias("observations"),
         F.avg("rating").alias("mean_rating"),
     )
-    current = listings.selectExpr(
-        "provider", "uuid", "newest.id AS rating_id", "newest.rating", "newest.created_at", "observations", "mean_rating"
+    current = listings.select(
+        "provider", "uuid", "newest.rating_id", "newest.rating", "newest.created_at", "observations", "mean_rating"
     )
     return CURRENT_RATINGS.follow(current, catalog, every)
 
@@ -60,4 +60,5 @@ def track_current_ratings(ratings: DataFrame, catalog: Catalog, every: str | Non
 def dedup_menu(menu: DataFrame, catalog: Catalog, every: str | None = None) -> StreamingQuery:
     """Keep the lowest id per menu uuid, even if it arrives last, with its ``copies`` and ``last_seen``."""
     kept = merging.dedup_menu_items(menu, (), F.max("scraping_date").alias("last_seen"))
-    return DISTINCT_MENU_ITEMS.follow(kept.withColumn("unkeyed_id", F.expr("if(uuid IS NULL, id, NULL)")), catalog, every)
+    keyed = kept.withColumn("unkeyed_id", F.expr("if(uuid IS NULL, id, NULL)"))
+    return DISTINCT_MENU_ITEMS.follow(keyed, catalog, every)
