@@ -121,7 +121,9 @@ class Crawl:
             page, url = v.tree(c["body"]), c["entity_key"]
             name = v.inner(page.find(".//h1"))
             address = v.attribute(page, ".//button[@data-item-id='address']", "aria-label")
-            rating = v.inner(page.find(".//div[@jsaction='pane.reviewChart.moreReviews']//div[@class='fontDisplayLarge']"))
+            rating = v.inner(
+                page.find(".//div[@jsaction='pane.reviewChart.moreReviews']//div[@class='fontDisplayLarge']")
+            )
             category = v.inner(page.find(".//button[@jsaction='pane.rating.category']"))
             if None not in (name, address, rating, re.search(r"/@-?[0-9.]+,-?[0-9]", c["final_url"] or "")):
                 types, images = [] if category is None else [category.strip()], self._whole_gallery(c, url) or []

@@ -80,7 +80,9 @@ def suggestions(capture) -> list[tuple]:
         case "tripadvisor":
             results = [v.at(r, "details") for r in v.items(body, 0, "data", "Typeahead_autocomplete", "results")]
             root = ROOTS["tripadvisor"]
-            found = [(v.text(r, "localizedName") == place, v.joined(root, v.text(r, "RESTAURANTS_URL"))) for r in results]
+            found = [
+                (v.text(r, "localizedName") == place, v.joined(root, v.text(r, "RESTAURANTS_URL"))) for r in results
+            ]
         case "ubereats":
             found = [
                 (v.text(r, "addressLine1") == place and "USA" in (v.text(r, "addressLine2") or ""), v.text(r, "id"))
@@ -179,7 +181,9 @@ def menu(capture):
         case "grubhub", "detail":
             for category in v.items(v.loads(capture["body"]), "restaurant", "menu_category_list"):
                 for item in v.items(category, "menu_item_list"):
-                    uuid, number, *rest = (v.text(item, k) for k in ("uuid", "id", "restaurant_id", "name", "description"))
+                    uuid, number, *rest = (
+                        v.text(item, k) for k in ("uuid", "id", "restaurant_id", "name", "description")
+                    )
                     yield number if uuid is None else uuid, *rest, v.present([media_url(item)])
         case "tripadvisor", "detail":
             restaurant = guide_restaurant(capture)
@@ -189,7 +193,9 @@ def menu(capture):
             menus = [m for a in cached_answers(capture) for m in v.items(a, "menuResponse", "providerMenu", "menu")]
             for item in (item for m in menus for part in v.items(m, "sections") for item in v.items(part, "items")):
                 for price in v.items(item, "prices"):
-                    name = " ".join(filter(None, [v.text(item, "title"), v.text(price, "title"), v.text(price, "unit")]))
+                    name = " ".join(
+                        filter(None, [v.text(item, "title"), v.text(price, "title"), v.text(price, "unit")])
+                    )
                     yield v.content_key(name), owner, name.strip(), v.text(item, "description"), []
         case "ubereats", "detail" if store(capture) is not v.BROKEN and not is_shop(capture):
             source = v.inner(v.tree(capture["body"]).find(".//script[@id='__REACT_QUERY_STATE__']")) or ""
@@ -198,7 +204,9 @@ def menu(capture):
                 sections = v.members(query, "state", "data", "catalogSectionsMap").values()
                 for part in (part for parts in sections for part in v.items(parts)):
                     for item in v.items(part, "payload", "standardItemsPayload", "catalogItems"):
-                        uuid, name, about, image = (v.text(item, k) for k in ("uuid", "title", "itemDescription", "imageUrl"))
+                        uuid, name, about, image = (
+                            v.text(item, k) for k in ("uuid", "title", "itemDescription", "imageUrl")
+                        )
                         if "getStoreV1" in (v.text(query, "queryHash") or ""):
                             yield uuid, entity, name, about, [image] if (image or "").strip() else []
         case "yelp_com", "menu":
@@ -259,7 +267,9 @@ def hours(capture) -> dict[str, list[str]]:
                     week[v.DAYS[int(day) % 7]] = [label]
         case "tripadvisor":
             for day, shifts in v.members(guide_restaurant(capture), "open_hours", "schedule").items():
-                ends = [[_clock(v.text(s, key), "%H:%M:%S") for key in ("open_time", "close_time")] for s in v.items(shifts)]
+                ends = [
+                    [_clock(v.text(s, key), "%H:%M:%S") for key in ("open_time", "close_time")] for s in v.items(shifts)
+                ]
                 week[SHORT_DAYS.get(day)] = [", ".join(" - ".join(pair) for pair in ends if None not in pair)]
         case "ubereats":
             for element in v.items(store(capture), "openingHoursSpecification"):

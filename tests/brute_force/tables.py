@@ -124,7 +124,9 @@ def refresh_catalog(data_dir):
     menu.sort(key=lambda row: row["id"])
     menu += [{**d, "restaurant_id": parents[d["restaurant_uuid"]]} for d in dishes if d["restaurant_uuid"] in parents]
     copies = group(menu, lambda row: row["uuid"])
-    sizes = Counter(row["restaurant_id"] for uuid, same in copies.items() for row in (same if uuid is None else same[:1]))
+    sizes = Counter(
+        row["restaurant_id"] for uuid, same in copies.items() for row in (same if uuid is None else same[:1])
+    )
 
     for key in (point, spelling):
         groups = group(rows, lambda row: key(row) or row["id"]).values()

@@ -96,7 +96,9 @@ def odd_restaurants() -> list[dict]:
         "longitude": [0.0, 180.0, -179.9995, 179.9995, 12.0, None],
         "types": ['["Thai", " thai", "", 7, null]', '["[Bar]"]', '"Thai"', "null", "['Thai']", "[1] x", "", None],
         "images": ['[""]', "[]", '["a", "a", "b"]', "{}", None],
-        "open_closed_time": ['{"Monday": ["1 - 2pm, 1pm - 2PM", 5], "Funday": "1am - 2am"}', '{"Friday": ["é/"]}', "{}", "[]", None],
+        "open_closed_time": [
+            '{"Monday": ["1 - 2pm, 1pm - 2PM", 5], "Funday": "1am - 2am"}', '{"Friday": ["é/"]}', "{}", "[]", None
+        ],
     }
     ids = chance.sample(range(-20, 200), 120)
     return [{"id": n * 5000, **{name: chance.choice(values) for name, values in choices.items()}} for n in ids]
@@ -118,7 +120,9 @@ def write_odd_tables(folder, sample_dir: str) -> str:
         }
         for number in range(200)
     ]
-    moments = [None, datetime(2024, 3, 10, 2, 30), datetime(2024, 3, 10, 23, 59), datetime(2024, 4, 6), datetime(2024, 4, 7)]
+    moments = [
+        None, datetime(2024, 3, 10, 2, 30), datetime(2024, 3, 10, 23, 59), datetime(2024, 4, 6), datetime(2024, 4, 7)
+    ]
     ratings = [
         {
             "id": number,
@@ -130,7 +134,13 @@ def write_odd_tables(folder, sample_dir: str) -> str:
         }
         for number in range(80)
     ]
-    answers = [("1 Oak", 1, None, 3.0), ("1 Oak", 2, 5.0, 1.0), ("1 Oak", 2, 4.0, 2.0), ("1\\ Oak", 1, 6.0, 6.0), ("", 1, None, None)]
+    answers = [
+        ("1 Oak", 1, None, 3.0),
+        ("1 Oak", 2, 5.0, 1.0),
+        ("1 Oak", 2, 4.0, 2.0),
+        ("1\\ Oak", 1, 6.0, 6.0),
+        ("", 1, None, None),
+    ]
     return write_tables(
         folder,
         captures=odd_captures(sample_dir),
@@ -138,7 +148,9 @@ def write_odd_tables(folder, sample_dir: str) -> str:
         restaurants=restaurants,
         menu_items=menu,
         rating_log=ratings,
-        geocodes=[dict(zip(("address", "rank", "latitude", "longitude"), row)) for row in answers * 2] + stored(sample_dir, "geocodes"),
+        geocodes=[
+            dict(zip(("address", "rank", "latitude", "longitude"), row)) for row in answers * 2
+        ] + stored(sample_dir, "geocodes"),
         search_places=stored(sample_dir, "search_places") * 2,
         pages=[{"page_id": 1}, {"page_id": 2, "html": "<HTML LANG=x><nav><a>no</a><a href=''><b>&lt;</nav><h1>open"}],
     )

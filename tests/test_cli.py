@@ -13,7 +13,9 @@ def test_commands_take_a_catalog_from_its_start_to_a_passing_audit(spark, catalo
             # Its JSON is broken on purpose; the merge removes the row.
             {"id": 2, "name": "Diner", "address": "1 Oak ,", "types": "['a']"},
         ],
-        captures=[capture(1, "grubhub", "listing", "Elm", {"results": results}), capture(2, "grubhub", "detail", "b", {})],
+        captures=[
+            capture(1, "grubhub", "listing", "Elm", {"results": results}), capture(2, "grubhub", "detail", "b", {})
+        ],
         spider_records=[record(1, {"SHEET": "restaurants", "uuid": "c", "name": "Other"})],
     )
 

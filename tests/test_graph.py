@@ -5,7 +5,7 @@ import random
 import pytest
 
 from tests.brute_force.tables import lowest_connected
-from tests.helpers import rows_of, table
+from tests.helpers import assert_same_rows, rows_of, table
 from venuelake.operators import graph
 
 
@@ -14,7 +14,8 @@ def passes(settings, monkeypatch) -> list:
     """Forces small partitions, and gains an entry for each table that an algorithm writes."""
     written, materialize = [], graph.materialize
     monkeypatch.setattr(graph, "materialize", lambda rows: written.append(None) or materialize(rows))
-    with settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k"}):
+    small = {"coalescePartitions.enabled": "false", "advisoryPartitionSizeInBytes": "4k"}
+    with settings({f"spark.sql.adaptive.{key}": value for key, value in small.items()}):
         yield written
 
 
@@ -26,7 +27,7 @@ def test_components_of_long_chains_hubs_and_cycles_take_few_passes(spark, passes
     edges += [(chance.choice(rest), chance.choice(rest)) for _ in range(1200)]
     found = graph.component_roots(table(spark, "a bigint, b bigint", [{"a": a, "b": b} for a, b in edges + edges[:50]]))
     expected = lowest_connected({node for edge in edges for node in edge}, edges)
-    assert sorted((row["id"], row["root"]) for row in rows_of(found)) == sorted(p for p in expected.items() if p[0] != p[1])
+    assert_same_rows(found, [{"id": node, "root": root} for node, root in expected.items() if node != root])
     assert 1 < len(passes) < 16
 
 

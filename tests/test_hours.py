@@ -10,7 +10,9 @@ def span(opens: int, closes: int) -> dict:
 
 
 CASES = {
-    hours.clock_label: {"0:0": "12am", "12:00": "12pm", "21:5": "9:05pm", **dict.fromkeys(["24:00", "9:60", "9", "", None])},
+    hours.clock_label: {
+        "0:0": "12am", "12:00": "12pm", "21:5": "9:05pm", **dict.fromkeys(["24:00", "9:60", "9", "", None])
+    },
     grubhub.local_range: {
         "15:00-03:30": "10am - 10:30PM",
         "5:0-17:01": "12am - 12:01PM",
@@ -41,5 +43,7 @@ def test_function_gives_the_known_results(spark, function):
 
 def test_a_stored_week_runs_from_sunday_and_keeps_the_last_repeat_of_a_day(spark):
     stored = '{"Monday": "a", "Holiday": "b", "Sunday": ["it\'s \\"c\\""], "Friday": [], "Monday": ["d", "e"]}'
-    (rewritten,) = evaluate(spark, lambda text: hours.week_to_json(hours.week_of_last_mentions(hours.stored_days(text))), [stored])
+    (rewritten,) = evaluate(
+        spark, lambda text: hours.week_to_json(hours.week_of_last_mentions(hours.stored_days(text))), [stored]
+    )
     assert rewritten == '{"Sunday":"it\'s \\"c\\"","Monday":["d","e"],"Friday":[]}'

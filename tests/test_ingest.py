@@ -40,7 +40,9 @@ CAPTURES = [
 ]
 
 
-def test_ingestion_fills_all_tables_once_however_often_it_is_stopped_or_repeated(spark, catalog, tmp_path, stop_at_commit):
+def test_ingestion_fills_all_tables_once_however_often_it_is_stopped_or_repeated(
+    spark, catalog, tmp_path, stop_at_commit
+):
     data = write_tables(
         tmp_path / "data",
         restaurants=[{"id": 4, "uuid": "old"}],
@@ -81,7 +83,9 @@ def test_ingestion_fills_all_tables_once_however_often_it_is_stopped_or_repeated
 
 def test_the_dry_run_accepts_what_is_loaded_and_has_the_detail_pages_hours(spark, data_dir):
     crawl = Crawl(data_dir)
-    jobs = (crawl.ingest_google, crawl.ingest_grubhub, crawl.ingest_tripadvisor, crawl.ingest_ubereats, crawl.ingest_yelp)
+    jobs = (
+        crawl.ingest_google, crawl.ingest_grubhub, crawl.ingest_tripadvisor, crawl.ingest_ubereats, crawl.ingest_yelp
+    )
     loaded = sorted((row["capture_id"], row.get("pos", 0)) for job in jobs for row in job())
     found = rows_of(extract_restaurants(spark, data_dir))
     accepted = [row for row in found if row["reason"] is None]

@@ -24,10 +24,17 @@ def test_the_matcher_agrees_with_held_out_verdicts_and_scores_new_pairs_once_loa
 
     swapped = reviews.withColumns({"left_id": reviews.right_id, "right_id": reviews.left_id}).repartition(3)
     again = train.train_matcher(restaurants, swapped, str(tmp_path / "second"))
-    assert column(again, "probability", "review_id") == [r["probability"] for r in sorted(predictions, key=lambda r: r["review_id"])]
+    assert column(again, "probability", "review_id") == [
+        r["probability"] for r in sorted(predictions, key=lambda r: r["review_id"])
+    ]
 
     here = {"address": "12 Oak St, Elm", "latitude": 1.0, "longitude": 1.0}
-    unseen = [{"id": 1, "name": "The Zeta Café", **here}, {"id": 2, "name": "ZETA CAFE - Elm", **here}, {"id": 3, "name": "Wok Orly", **here}, {"id": 4}]
+    unseen = [
+        {"id": 1, "name": "The Zeta Café", **here},
+        {"id": 2, "name": "ZETA CAFE - Elm", **here},
+        {"id": 3, "name": "Wok Orly", **here},
+        {"id": 4},
+    ]
     pairs = spark.range(2, 5).selectExpr("1L AS left_id", "id AS right_id")
     featured = matcher.with_features(pairs, matcher.profiles(table(spark, "restaurants", unseen)))
     loaded = matcher.Matcher.load(str(tmp_path / "first" / "model"))
@@ -71,7 +78,9 @@ def test_a_restaurants_own_label_never_reaches_its_prediction(spark, tmp_path):
     labels = {1: '["Thai"]', 2: '["Greek"]', 3: None}
     words = {1: "noodle", 2: "olive", 3: "olive"}
     restaurants = table(spark, "restaurants", [{"id": n, "types": types} for n, types in labels.items()])
-    menu = table(spark, "menu_items", [{"restaurant_id": n, "name": f"{words[n]} {dish}"} for n in words for dish in "abc"])
+    menu = table(
+        spark, "menu_items", [{"restaurant_id": n, "name": f"{words[n]} {dish}"} for n in words for dish in "abc"]
+    )
     predictions = train.train_cuisine(restaurants, menu, str(tmp_path / "out"))
     assert column(predictions, "predicted") == ["Greek", "Thai", "Greek"]
 

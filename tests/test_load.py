@@ -6,8 +6,8 @@ from datetime import UTC, date, datetime, timedelta, timezone
 import pytest
 
 from tests.brute_force import values as v
+from tests.expected import expected_rows
 from tests.helpers import assert_same_rows, column, contents, record, rows_of, stored, table, write_tables
-from tests.test_queries import expected_rows
 from venuelake.operators import record_schema
 from venuelake.operators import records as feed
 from venuelake.plans import load, record_tables, upsert
@@ -36,7 +36,14 @@ def stocked(catalog, tmp_path):
 
 def test_every_record_is_loaded_or_quarantined_exactly_once(spark, stocked, stop_at_commit):
     # The last payload is broken on purpose.
-    payloads = [dish("a", "new"), restaurant("new", rating="4"), dish("b", "new"), dish("c", "old"), {"SHEET": "x", "uuid": 1}, "{"]
+    payloads = [
+        dish("a", "new"),
+        restaurant("new", rating="4"),
+        dish("b", "new"),
+        dish("c", "old"),
+        {"SHEET": "x", "uuid": 1},
+        "{",
+    ]
     with stop_at_commit():
         load.load(stocked, feed_of(spark, *payloads))
     load.load(stocked, feed_of(spark, *payloads))
@@ -56,7 +63,11 @@ def test_every_record_is_loaded_or_quarantined_exactly_once(spark, stocked, stop
 
 def test_new_fields_widen_the_table_and_stay_in_use(spark, stocked):
     load.load(stocked, feed_of(spark, restaurant("a"), restaurant("b", **{"Phone no.": "1"})), widen=True)
-    load.load(stocked, feed_of(spark, restaurant("c", seats=4), restaurant("d", **{"phone-no ?": 0, "phone no:": "2"}), first_id=3), widen=True)
+    load.load(
+        stocked,
+        feed_of(spark, restaurant("c", seats=4), restaurant("d", **{"phone-no ?": 0, "phone no:": "2"}), first_id=3),
+        widen=True,
+    )
     widened = stocked.read("restaurants")
     assert widened.columns[15:] == ["Phone_no_", "seats", "phone_no__"]
     assert column(widened, "Phone_no_") == [None, None, None, "1", "", "2"]
@@ -76,7 +87,9 @@ def test_upserts_replace_the_lowest_id_and_can_be_repeated(spark, stocked):
         return contents(stocked, [*CATALOG_TABLES, "skipped_menu_records"])
 
     tables = run()
-    assert [(row["id"], row["name"], row["types"]) for row in tables["restaurants"]] == [(3, "", "[]"), (5, "Again", None), (6, "Last", "[]")]
+    assert [
+        (row["id"], row["name"], row["types"]) for row in tables["restaurants"]
+    ] == [(3, "", "[]"), (5, "Again", None), (6, "Last", "[]")]
     assert [row["restaurant_id"] for row in tables["rating_log"]] == [6]
     assert [(row["id"], row["restaurant_id"]) for row in tables["menu_items"]] == [(7, 6), (8, 3)]
     assert [row["uuid"] for row in tables["skipped_menu_records"]] == ["stray"]
@@ -105,7 +118,9 @@ def test_routing_writes_a_folder_per_sheet_without_the_tag(spark, tmp_path):
 
 
 def test_created_tables_have_typed_columns_and_null_for_misfits(spark, tmp_path):
-    fitting = dish("a", "12", rating=4.5, images=["x"], location=[1, -2.5], Name="A", name="a", **{"scraping date": "2024-01-02"})
+    fitting = dish(
+        "a", "12", rating=4.5, images=["x"], location=[1, -2.5], Name="A", name="a", **{"scraping date": "2024-01-02"}
+    )
     misfits = dish("b", "abc", rating="4,5", images="x", location="here", late=[1], **{"scraping date": "soon"})
     record_tables.create_tables(feed_of(spark, fitting, misfits), str(tmp_path / "out"))
     first, second = rows_of(spark.read.parquet(str(tmp_path / "out" / "menu_items")).orderBy("record_id"))
@@ -122,7 +137,14 @@ def test_records_with_endless_keys_are_refused_rather_than_cut_short(spark):
 
 
 def test_run_limits_apply_per_spider_and_run(spark):
-    rows = [record(1, None, "a"), record(1, None, "a"), record(2, None, "a"), record(3, None, "a", 2), record(4, None, "b"), record(5, None, "b")]
+    rows = [
+        record(1, None, "a"),
+        record(1, None, "a"),
+        record(2, None, "a"),
+        record(3, None, "a", 2),
+        record(4, None, "b"),
+        record(5, None, "b"),
+    ]
     limited = feed.apply_run_limits(table(spark, "spider_records", rows), {"a": 1})
     assert column(limited, "kept", order="record_id") == [True, False, True, True, True]
     kept = feed.within_run_limits(table(spark, "spider_records", rows), {"a": 1})

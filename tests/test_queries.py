@@ -1,54 +1,49 @@
-"""Every query with an exact result agrees with a second statement of it: SQL in DuckDB, or else plain Python."""
+"""Every query on the sample tables, on odd ones and on empty ones."""
 
-from functools import cache
-from importlib.resources import files
+from concurrent.futures import ThreadPoolExecutor
 
-import duckdb
 import pytest
 
-from tests.all_queries import QUERIES
-from tests.brute_force import tables
-from tests.brute_force.crawl import Crawl
+from tests.expected import EXACT, QUERIES, expected_rows
 from tests.helpers import assert_same_rows, rows_of, write_tables
 from tests.odd_tables import write_odd_tables
-from venuelake.queries import sql
-from venuelake.schemas import SCHEMAS
 
-IN_SQL = {path.name.removesuffix(".sql") for path in files(sql).iterdir() if path.name.endswith(".sql")}
-EXACT = sorted(IN_SQL | (QUERIES.keys() & {*dir(Crawl), *dir(tables)}))
-crawl_of = cache(Crawl)
 
-
-def expected_rows(name: str, data_dir: str) -> list[dict]:
-    if name not in IN_SQL:
-        return list(getattr(crawl_of(data_dir), name)() if hasattr(Crawl, name) else getattr(tables, name)(data_dir))
-    with duckdb.connect() as database:
-        for table in SCHEMAS.keys() - {"id_map"}:
-            database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
-        result = database.sql(sql.statement(name))
-        return [dict(zip(result.columns, row)) for row in result.fetchall()]
+@pytest.fixture(scope="module")
+def folders(spark, tmp_path_factory, data_dir, small_data_dir) -> dict[str, str]:
+    return {
+        "sample": data_dir,
+        "odd": write_odd_tables(tmp_path_factory.mktemp("odd"), small_data_dir),
+        "empty": write_tables(tmp_path_factory.mktemp("empty")),
+    }
 
 
 @pytest.fixture(scope="module")
-def odd_dir(spark, tmp_path_factory, small_data_dir) -> str:
-    return write_odd_tables(tmp_path_factory.mktemp("odd"), small_data_dir)
+def running(spark, request, folders):
+    """The selected tests' queries, run side by side, since one on small data keeps few cores busy."""
 
+    def run(tables: str, name: str) -> list[dict]:
+        return rows_of(QUERIES[name](spark, folders[tables]))
 
-@pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("empty"))
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(5)
+    yield {(case["tables"], case["name"]): pool.submit(run, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", EXACT)
-@pytest.mark.parametrize("folder", ["data_dir", "odd_dir"])
-def test_result_is_right(spark, request, folder, name):
-    data_dir = request.getfixturevalue(folder)
-    expected = expected_rows(name, data_dir)
+@pytest.mark.parametrize("tables", ["sample", "odd"])
+def test_the_result_is_right(running, folders, tables, name):
+    expected = expected_rows(name, folders[tables])
     assert expected
-    assert_same_rows(QUERIES[name](spark, data_dir), expected)
+    assert_same_rows(running[tables, name].result(), expected)
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_empty_tables_are_no_error(spark, empty_dir, name):
-    rows = rows_of(QUERIES[name](spark, empty_dir))
-    assert [row["passed"] for row in rows] == [True] * 4 if name == "audit_json_columns" else rows == []
+@pytest.mark.parametrize("tables", ["empty"])
+def test_no_input_is_no_error(running, tables, name):
+    rows = running[tables, name].result()
+    if name == "audit_json_columns":
+        assert [(row["total"], row["passed"]) for row in rows] == [(0, True)] * 4
+    else:
+        assert rows == []

@@ -49,6 +49,6 @@ def test_ordinals_are_consecutive_for_dense_sparse_and_negative_ids(spark):
 
 
 def test_only_small_inputs_are_spread(spark):
-    large = spark.range(10**10, numPartitions=1)
+    small, large = (spark.range(size, numPartitions=1) for size in (100, 10**10))
     assert relational.spread(large) is large
-    assert relational.spread(spark.range(100, numPartitions=1)).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert relational.spread(small).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism

@@ -60,7 +60,9 @@ def test_the_database_follows_inserts_changes_and_removals(spark):
         tables = {"restaurants": rows, "menu_items": [], "rating_log": ratings}
         frames = {name: table(spark, name, content) for name, content in tables.items()}
         publish.export(frames, database)
-        assert_same_rows(database.read("restaurants").drop("location_x", "location_y"), frames["restaurants"].drop("location"))
+        assert_same_rows(
+            database.read("restaurants").drop("location_x", "location_y"), frames["restaurants"].drop("location")
+        )
     assert_same_rows(database.read("rating_log"), frames["rating_log"])
 
 
@@ -95,7 +97,9 @@ def test_geocoding_pays_for_each_address_once_and_resumes_after_an_outage(spark,
 
 def test_all_tasks_together_stay_within_the_rate_limit(spark, catalog):
     limit = RateLimit(calls_per_second=40, workers=4)
-    asked = geocode.geocode_new_addresses(catalog, records_at(spark, map(str, range(80))), lambda _: [(time.time(), 0.0)], limit)
+    asked = geocode.geocode_new_addresses(
+        catalog, records_at(spark, map(str, range(80))), lambda _: [(time.time(), 0.0)], limit
+    )
     moments = column(asked, "latitude", order="latitude")
     assert len(moments) == 80
     assert max(sum(start <= moment < start + 0.95 for moment in moments) for start in moments) <= 40

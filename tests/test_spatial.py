@@ -4,8 +4,8 @@ import random
 
 import pytest
 
-from tests.all_queries import QUERIES
 from tests.brute_force import tables
+from tests.expected import QUERIES
 from tests.helpers import assert_same_rows, write_tables
 
 # Latitude, longitude, spread in degrees and number of points.
@@ -32,7 +32,12 @@ def awkward_dir(spark, tmp_path_factory) -> str:
     points += [(-90.0, float(east)) for east in range(30)]
     points += [(10.0, 10 + step * 0.0005) for step in range(200)]
     rows = [
-        {"id": number, "name": chance.choice(["Café", "CAFE", *map(str, range(20))]), "latitude": north, "longitude": east}
+        {
+            "id": number,
+            "name": chance.choice(["Café", "CAFE", *map(str, range(20))]),
+            "latitude": north,
+            "longitude": east,
+        }
         for number, (north, east) in enumerate(chance.sample(points + points[:100], len(points) + 100))
     ]
     return write_tables(tmp_path_factory.mktemp("points"), restaurants=rows)

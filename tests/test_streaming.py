@@ -4,8 +4,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tests.expected import expected_rows
 from tests.helpers import assert_same_rows, rows_of, table
-from tests.test_queries import expected_rows
 from venuelake.plans.load import outcomes
 from venuelake.schemas import CATALOG_TABLES
 from venuelake.sources.files import SharedPath
@@ -17,12 +17,16 @@ STREAMS = {
     "stream_crawl_health": ("captures", summaries.watch_crawl_health, summaries.CRAWL_HEALTH.read),
     "stream_current_ratings": ("rating_log", summaries.track_current_ratings, summaries.CURRENT_RATINGS.read),
     "stream_dedup_menu": ("menu_items", summaries.dedup_menu, summaries.DISTINCT_MENU_ITEMS.read),
-    "stream_assemble_restaurants": ("captures", assembly.assemble_restaurants, assembly.progress_table("yelp_com").read),
+    "stream_assemble_restaurants": (
+        "captures", assembly.assemble_restaurants, assembly.progress_table("yelp_com").read
+    ),
 }
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_a_crash_between_the_write_and_the_saved_progress_counts_nothing_twice(spark, catalog, small_data_dir, tmp_path, monkeypatch, name):
+def test_a_crash_between_the_write_and_the_saved_progress_counts_nothing_twice(
+    spark, catalog, small_data_dir, tmp_path, monkeypatch, name
+):
     source, job, read = STREAMS[name]
     catalog.adopt(small_data_dir, [*CATALOG_TABLES, "geocodes"])
     inbox = tmp_path / "inbox"

@@ -47,7 +47,8 @@ def expected_value(value, layout):
         fields = {name: expected_value(v.at(value, name), field) for name, field in layout.items()}
         return {**fields, "present": isinstance(value, dict)}
     string = value if type(value) is str else None
-    return {TEXT: v.text(value), NUMBER: v.number(value), TEXTS: v.texts(value), FLAG: value is True, STRING: string}[layout]
+    leaves = {TEXT: v.text(value), NUMBER: v.number(value), TEXTS: v.texts(value), FLAG: value is True, STRING: string}
+    return leaves[layout]
 
 
 def expected_shape(value):
@@ -68,8 +69,9 @@ def test_shape_accepts_exactly_one_strict_value(spark):
     assert evaluate(spark, strict_json.shape, texts) == [expected_shape(v.loads(text)) for text in texts]
 
 
+numbers = st.integers() | st.floats(allow_nan=False, allow_infinity=False)
 json_values = st.recursive(
-    st.none() | st.booleans() | st.integers() | st.floats(allow_nan=False, allow_infinity=False) | st.text('=[]{}"\\:, aé\n'),
+    st.none() | st.booleans() | numbers | st.text('=[]{}"\\:, aé\n'),
     lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.text('=["a', max_size=2), inner, max_size=3),
 )
 

@@ -20,7 +20,9 @@ CASES = {
     },
     text.fold: {"Café": "cafe", f"CAFE{ACUTE}": "cafe", "Phở": "pho", "Straße": "strasse", f"A{NBSP}b ": f"a{NBSP}b "},
     text.label_key: {f" CAFÉ Latte{NBSP}": "café latte", " ": None},
-    text.to_number: {" -4.50 ": -4.5, "007": 7.0, **dict.fromkeys(["4,5", "1e3", "NaN", ".5", "5.", "+1", "٤", "", "1d"])},
+    text.to_number: {
+        " -4.50 ": -4.5, "007": 7.0, **dict.fromkeys(["4,5", "1e3", "NaN", ".5", "5.", "+1", "٤", "", "1d"])
+    },
     text.to_date: {
         "2024-02-29": date(2024, 2, 29),
         **dict.fromkeys(["2023-02-29", "2024-2-9", "2024-02-09 10:00", "2024-02-09\n", "0000-01-01", ""]),
@@ -48,7 +50,9 @@ CASES = {
         "/place/A/@35.5,-97.25,17z/x": {"latitude": 35.5, "longitude": -97.25},
         **dict.fromkeys(["/a@b/@1,2", "/@1", "/@1,x", "/1,2", None]),
     },
-    urls.review_ids: {"/Restaurant_Review-g012-d34-x": {"area_id": "012", "detail_id": "34"}, "/restaurant_review-g1-d2": None},
+    urls.review_ids: {
+        "/Restaurant_Review-g012-d34-x": {"area_id": "012", "detail_id": "34"}, "/restaurant_review-g1-d2": None
+    },
     urls.css_image: {'background-image: url("p=w80");': "p=w80", "color: red": None},
     urls.full_size: {"p=w80-h60-k": "p=w1920-h1080-k"},
 }
