@@ -1,26 +1,16 @@
 """Every ready-made query by name, and the rows that the exact ones should return."""
 
-import inspect
-import pkgutil
 from functools import cache
-from importlib import import_module
 from importlib.resources import files
 
 import duckdb
 
 from tests.brute_force import tables
 from tests.brute_force.crawl import Crawl
-from venuelake import queries
-from venuelake.queries import sql
+from venuelake.queries import all_queries, sql
 from venuelake.schemas import SCHEMAS
 
-QUERIES = {
-    name: function
-    for found in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}.")
-    if not found.ispkg
-    for name, function in inspect.getmembers(import_module(found.name), inspect.isfunction)
-    if function.__module__ == found.name and not name.startswith("_")
-}
+QUERIES = all_queries()
 IN_SQL = {path.name.removesuffix(".sql") for path in files(sql).iterdir() if path.name.endswith(".sql")}
 EXACT = sorted(IN_SQL | (QUERIES.keys() & {*dir(Crawl), *dir(tables)}))
 

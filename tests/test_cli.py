@@ -36,6 +36,12 @@ def test_commands_take_a_catalog_from_its_start_to_a_passing_audit(spark, catalo
     assert run("audit", "--report", tmp_path / "after") == 0
 
 
+def test_a_query_can_be_saved(spark, tmp_path):
+    data = write_tables(tmp_path / "data", restaurants=[{"id": 1, "description": "<b>Open</b> late"}])
+    assert cli.main(["query", "html_to_text", "--data", data, "--output", str(tmp_path / "out")]) == 0
+    assert column(spark.read.parquet(str(tmp_path / "out")), "text") == ["Open\nlate"]
+
+
 def test_an_unknown_provider_is_refused():
     with pytest.raises(SystemExit):
         cli.build_parser().parse_args(["ingest", "--catalog", "anywhere", "--provider", "unknown"])

@@ -10,7 +10,7 @@ from tests.expected import expected_rows
 from tests.helpers import assert_same_rows, column, contents, record, rows_of, stored, table, write_tables
 from venuelake.operators import record_schema
 from venuelake.operators import records as feed
-from venuelake.plans import load, record_tables, upsert
+from venuelake.plans import ids, load, record_tables, upsert
 from venuelake.queries.records import record_rating_history
 from venuelake.schemas import CATALOG_TABLES
 
@@ -61,6 +61,14 @@ def test_every_record_is_loaded_or_quarantined_exactly_once(spark, stocked, stop
     assert contents(stocked, tables) == tables
 
 
+def test_ids_continue_after_a_table_that_was_adopted_later(spark, catalog, tmp_path):
+    load.load(catalog, feed_of(spark, restaurant("a")))
+    data = write_tables(tmp_path / "data", restaurants=[{"id": 40}])
+    with catalog.transaction() as changes:
+        changes.adopt("restaurants", f"{data}/restaurants.parquet")
+        assert [ids.last_id(changes, name) for name in CATALOG_TABLES] == [40, 0, 1]
+
+
 def test_new_fields_widen_the_table_and_stay_in_use(spark, stocked):
     load.load(stocked, feed_of(spark, restaurant("a"), restaurant("b", **{"Phone no.": "1"})), widen=True)
     load.load(

@@ -45,5 +45,7 @@ def test_no_input_is_no_error(running, tables, name):
     rows = running[tables, name].result()
     if name == "audit_json_columns":
         assert [(row["total"], row["passed"]) for row in rows] == [(0, True)] * 4
+    elif name == "approx_catalog_counts":
+        assert [tuple(row.values()) for row in rows] == [(None, None, 0, 0, 0)]
     else:
         assert rows == []

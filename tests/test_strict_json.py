@@ -65,7 +65,7 @@ def test_reads_what_python_reads(spark, layout):
 
 
 def test_shape_accepts_exactly_one_strict_value(spark):
-    texts = [" [1]\n", "{}", "null", '"[1]"', '{"a":1,"a":2}', *NOT_JSON]
+    texts = [" [1]\n", "{}", "null", '"[1]"', '{"a":1,"a":2}', "[" * 1200 + "1" * 1200 + "]" * 1200, *NOT_JSON]
     assert evaluate(spark, strict_json.shape, texts) == [expected_shape(v.loads(text)) for text in texts]
 
 

@@ -3,12 +3,13 @@
 import argparse
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from venuelake.operators.audit import JSON_RULES
 from venuelake.operators.records import within_run_limits
 from venuelake.plans import captures, geocode, ingest, load, merge, publish, train, upsert
 from venuelake.providers import PROVIDERS
+from venuelake.queries import all_queries
 from venuelake.schemas import CATALOG_TABLES
 from venuelake.session import build_session
 from venuelake.sources.archive import read_archive
@@ -107,6 +108,15 @@ def train_model(catalog: Catalog, options: argparse.Namespace) -> None:
         job(tables.read("restaurants"), tables.read("match_reviews"), options.output)
 
 
+def run_query(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a ready-made query on a data folder, and show or save its result."""
+    result = all_queries()[options.name](spark, options.data)
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(truncate=60)
+
+
 def _archive(catalog: Catalog) -> str:
     return f"{catalog.root}/archive"
 
@@ -128,7 +138,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     def command(name: str, run, needs_data: bool = False) -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        options.set_defaults(run=run)
+        options.set_defaults(run=lambda spark, given: run(Catalog(spark, given.catalog), given))
         options.add_argument("--catalog", required=True, help="the catalog's folder")
         if needs_data:
             options.add_argument("--data", required=True, help="a folder of <table>.parquet inputs")
@@ -167,9 +177,15 @@ def build_parser() -> argparse.ArgumentParser:
     training = command("train", train_model)
     training.add_argument("model", choices=["matcher", "venues", "cuisine"])
     training.add_argument("--output", required=True, help="a new folder for the model and its report")
+
+    querying = commands.add_parser("query", help=run_query.__doc__, description=run_query.__doc__)
+    querying.set_defaults(run=run_query)
+    querying.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")
+    querying.add_argument("--data", required=True, help="a folder of <table>.parquet inputs")
+    querying.add_argument("--output", help="a new Parquet folder for the whole result")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     options = build_parser().parse_args(arguments)
-    return options.run(Catalog(build_session(), options.catalog), options) or 0
+    return options.run(build_session(), options) or 0

@@ -42,9 +42,9 @@ _NEXT_MARKED = (
     rf'\G((?:[^"]++|"(?!=){_CHARACTERS}"|"{_CHARACTERS}":)*+)(?:(")=([{{\[=]{_CHARACTERS}")|"=([^"]*+)")'
 )
 _CLOSING_KEY = "end of the enclosed document"
-_STRICT = """map(
-    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'maxStringLen', '2000000000',
-    'columnNameOfCorruptRecord', '_corrupt')"""
+_NO_LIMITS = "'maxStringLen', '2000000000', 'maxNestingDepth', '2000000000'"
+_STRICT = f"""{_NO_LIMITS}, 'maxNumLen', '2000000000', 'columnNameOfCorruptRecord', '_corrupt',
+    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'"""
 
 
 @dataclass(frozen=True)
@@ -226,7 +226,7 @@ def _last_per_key(members: str) -> str:
 
 def _envelope(text: str, schema: str) -> str:
     enclosed = f"""concat('{{"members":{{"content":', {text}, ',"{_CLOSING_KEY}":null}}}}')"""
-    return _from_json(enclosed, f"struct<members: map<string, {schema}>, _corrupt: string>")
+    return _from_json(enclosed, f"struct<members: map<string, {schema}>, _corrupt: string>", _STRICT)
 
 
 def _is_intact(envelope: str) -> str:
@@ -249,8 +249,8 @@ def _elements(text: str) -> str:
     return f"if(startswith({text}, '['), {_from_json(text, 'array<string>')}, NULL)"
 
 
-def _from_json(text: str, schema: str) -> str:
-    return f"from_json({text}, '{schema}', {_STRICT})"
+def _from_json(text: str, schema: str, options: str = _NO_LIMITS) -> str:
+    return f"from_json({text}, '{schema}', map({options}))"
 
 
 def _struct(fields: dict[str, str]) -> str:

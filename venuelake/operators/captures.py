@@ -79,11 +79,9 @@ def with_contents(rows: DataFrame, contents: Sequence[str], readers: Sequence[Pa
         html = F.when(_any_applies(html_readers), F.col("body"))
         selectors = {reader.key: reader.used_selectors for reader in html_readers}
         parsed = parsed.withColumn("_html", html_fields.select_by_layout(layout, html, selectors))
-    # One document at a time, because the analyzer revisits a whole projection for each level of nesting.
-    for reader in readers:
-        for name, document in reader.used_documents.items():
-            parsed = parsed.withColumn(name, F.when(reader.applies, document))
-    return with_computed(parsed, "_contents", F.struct(*values)).select(*rows.columns, "_contents.*")
+    documents = {d.column: F.when(reader.applies, d.parsed()) for reader in readers for d in reader.used_documents}
+    parsed = with_computed(parsed.withColumns(documents), "_contents", F.struct(*values))
+    return parsed.select(*rows.columns, "_contents.*")
 
 
 def _any_applies(readers: Sequence[PageReader]) -> Column:

@@ -17,7 +17,7 @@ _HASHES_PER_BAND = 5
 
 # Portions in a dish's name: an amount with its unit anywhere, or a size word at either end.
 _UNITS = "oz|ounces?|lbs?|kg|g|ml|l|in|inch|pcs?|pieces?|ct"
-_SIZE_WORDS = "small|medium|regular|large|extra large|xl|half|full"
+_SIZE_WORDS = "small|medium|regular|large|extra large|xl|half|full|tray|each"
 _PORTION = (
     rf"""(?iU)\(?\b\d++(?:[./]\d++)? ?(?:(?:{_UNITS})\b\.?|")\)?"""
     rf"|\A(?:{_SIZE_WORDS}) | \(?(?:{_SIZE_WORDS})\)?(?=\z| \(?\d)"

@@ -107,10 +107,12 @@ def catalog_counts(menu: DataFrame, restaurants: DataFrame) -> DataFrame:
         F.hll_sketch_agg("uuid", _SKETCH_BITS).alias("uuids"),
         F.hll_sketch_agg(text.label_key("name"), _SKETCH_BITS).alias("dishes"),
     )
-    return monthly.rollup("provider", "month").agg(
-        F.sum("menu_rows").alias("menu_rows"),
+    totals = (
+        F.coalesce(F.sum("menu_rows"), F.lit(0)).alias("menu_rows"),
         *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"distinct_{name}") for name in ("uuids", "dishes")),
     )
+    # Unlike a rollup, this has an overall row even for an empty table. The three levels share one scan.
+    return union_all(monthly.groupBy(*level).agg(*totals) for level in (["provider", "month"], ["provider"], []))
 
 
 def rating_quantiles(ratings: DataFrame) -> DataFrame:

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from venuelake.operators import loading
 from venuelake.operators.relational import union_all, with_ordinal
 from venuelake.schemas import CATALOG_TABLES
-from venuelake.sources.catalog import Transaction
+from venuelake.sources.catalog import ADOPTIONS, Transaction
+
+_ADOPTIONS_SEEN = "adoptions seen by the last ids"
 
 
 def _mark(table: str) -> str:
@@ -18,7 +20,8 @@ def _mark(table: str) -> str:
 
 def remember_last_ids(changes: Transaction) -> None:
     """Look up the highest ids of adopted tables, once. Ratings outlive their restaurants, so they count too."""
-    if _mark("restaurants") in changes.marks:
+    adoptions = changes.marks.get(ADOPTIONS, 0)
+    if changes.marks.get(_ADOPTIONS_SEEN) == adoptions:
         return
     ids = union_all(
         [
@@ -28,7 +31,10 @@ def remember_last_ids(changes: Transaction) -> None:
         ]
     )
     highest = ids.agg(*map(F.max, CATALOG_TABLES)).first()
-    changes.marks.update({_mark(table): last or 0 for table, last in zip(CATALOG_TABLES, highest)})
+    for table, found in zip(CATALOG_TABLES, highest):
+        known = [last for last in (found, changes.marks.get(_mark(table))) if last is not None]
+        changes.marks[_mark(table)] = max(known, default=0)
+    changes.marks[_ADOPTIONS_SEEN] = adoptions
 
 
 def last_id(changes: Transaction, table: str) -> int:

@@ -67,7 +67,7 @@ class PageReader:
         self.key = f"{provider}_{self.kind}"
         self.applies = F.expr(f"provider = '{provider}' AND kind = '{self.kind}'")
         self.used_selectors: dict[str, Field] = {}
-        self.used_documents: dict[str, Column] = {}
+        self.used_documents: list[Document] = []
 
     def html(self, name: str) -> Column:
         """The value of one of ``selectors``."""
@@ -75,23 +75,32 @@ class PageReader:
         return F.col(f"_html.{self.key}.{name}")
 
     def json(self, name: str, source: Column, layout: strict_json.Layout) -> "Document":
-        """A JSON document on the page, parsed once however many contents use it."""
-        column = f"_{self.key}_{name}"
-        self.used_documents[column] = strict_json.parse(source, layout)
-        return Document(column)
+        """A JSON document on the page. Keep the result if several contents use it, so that it is parsed once."""
+        self.used_documents.append(Document(f"_{self.key}_{name}", source, layout))
+        return self.used_documents[-1]
 
 
-@dataclass(frozen=True)
+@dataclass
 class Document:
-    """A parsed JSON document. Index it with a dotted path."""
+    """A JSON document that is parsed into ``column``. Index it with a dotted path."""
 
     column: str
+    source: Column
+    layout: strict_json.Layout
+    content_is_used: bool = False
+
+    def parsed(self) -> Column:
+        if self.content_is_used:
+            return strict_json.parse(self.source, self.layout)
+        return F.struct(strict_json.shape(self.source).alias("shape"))
 
     def __getitem__(self, path: str) -> Column:
+        self.content_is_used = True
         return F.col(f"{self.column}.value.{path}")
 
     @property
     def root(self) -> Column:
+        self.content_is_used = True
         return F.col(f"{self.column}.value")
 
     @property

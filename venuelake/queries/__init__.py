@@ -6,3 +6,21 @@ The data folder is only read. Queries that write tables do so in a new folder be
 
 The ``sql`` folder states many of the results a second time, for DuckDB. The tests compare the two.
 """
+
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of this package's modules, by name."""
+    modules = [found.name for found in pkgutil.iter_modules(__path__, f"{__name__}.") if not found.ispkg]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(import_module(module), inspect.isfunction)
+        if function.__module__ == module and not name.startswith("_")
+    }

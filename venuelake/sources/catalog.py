@@ -21,6 +21,9 @@ from venuelake.sources.files import SharedPath
 from venuelake.sources.tables import table_path
 from venuelake.sources.workspace import new_folder, write_table
 
+# The mark that counts how often rows have come in from outside.
+ADOPTIONS = "adoptions"
+
 
 class Snapshot:
     """One version of the catalog. ``marks`` are named counters that are committed with the tables."""
@@ -65,6 +68,7 @@ class Transaction(Snapshot):
     def adopt(self, name: str, path: str) -> None:
         """Make existing Parquet files part of a declared table, without copying them."""
         self._set(name, [*self.folders(name), SharedPath(self.spark, path).absolute()], self._schema(name))
+        self.marks[ADOPTIONS] = self.marks.get(ADOPTIONS, 0) + 1
 
     def append(self, name: str, rows: DataFrame, log: str | None = None) -> DataFrame:
         """Add rows to a table and return them as written.

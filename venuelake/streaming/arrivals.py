@@ -11,7 +11,8 @@ from venuelake.sources.files import SharedPath
 from venuelake.sources.tables import read_table, table_path
 from venuelake.sources.workspace import new_folder, write_table
 
-_MIN_FILE_BYTES = 2**20
+_MIN_TASK_BYTES = 256 * 2**10
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def read_arrivals(spark: SparkSession, inbox: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -28,12 +29,23 @@ def replay(spark: SparkSession, data_dir: str, table: str, batches: int = 3) ->
     A folder of many files is streamed where it lies. A table of too few files is first split.
     """
     rows, folder = read_table(spark, data_dir, table), table_path(data_dir, table)
+    tasks_worth_having = math.ceil(SharedPath(spark, folder).size() / batches / _MIN_TASK_BYTES)
     if len(rows.inputFiles()) < batches:
-        tasks_worth_having = math.ceil(SharedPath(spark, folder).size() / batches / _MIN_FILE_BYTES)
         files = batches * min(tasks_worth_having, spark.sparkContext.defaultParallelism)
         folder = new_folder(spark, "inbox")
         rows = write_table(rows.repartition(files, rows.columns[0]), folder)
-    return read_arrivals(spark, folder, table, math.ceil(len(rows.inputFiles()) / batches))
+    session = _with_at_most(spark, tasks_worth_having)
+    return read_arrivals(session, folder, table, math.ceil(len(rows.inputFiles()) / batches))
+
+
+def _with_at_most(spark: SparkSession, partitions: int) -> SparkSession:
+    """A copy of the session with fewer shuffle partitions. A stream commits each one's state in every batch."""
+    copy = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if copy.conf.isModifiable(key):
+            copy.conf.set(key, value)
+    copy.conf.set(_PARTITIONS, min(partitions, int(spark.conf.get(_PARTITIONS))))
+    return copy
 
 
 def deliver_in_order(rows: DataFrame, key: str, inbox: str, deliveries: int = 3) -> Iterator[None]:
