@@ -60,6 +60,10 @@ def test_every_record_is_loaded_or_quarantined_exactly_once(spark, stocked, stop
     load.load(stocked, feed_of(spark, *payloads))
     assert contents(stocked, tables) == tables
 
+    assert column(load.replay_orphans(stocked), "restaurant_id") == [6]
+    assert load.replay_orphans(stocked).isEmpty()
+    assert column(load.outcomes(stocked.snapshot()), "id", order="record_id") == [10, 6, 8, 9, None, None]
+
 
 def test_ids_continue_after_a_table_that_was_adopted_later(spark, catalog, tmp_path):
     load.load(catalog, feed_of(spark, restaurant("a")))

@@ -66,6 +66,17 @@ def test_the_database_follows_inserts_changes_and_removals(spark):
     assert_same_rows(database.read("rating_log"), frames["rating_log"])
 
 
+def test_an_export_survives_tasks_that_run_again_after_their_commit(spark, monkeypatch):
+    def write_twice(database, name, rows, mode, write=Database._write):
+        write(database, name, rows.where("id < 5"), mode)
+        write(database, name, rows, mode)
+
+    database, rows = Database.from_settings(spark), spark.range(10)
+    monkeypatch.setattr(Database, "_write", write_twice)
+    database.mirror("numbers", rows)
+    assert_same_rows(database.read("numbers"), rows)
+
+
 def records_at(spark, addresses):
     rows = [record(n, {"SHEET": "restaurants", "uuid": n, "address": address}) for n, address in enumerate(addresses)]
     return table(spark, "spider_records", rows)

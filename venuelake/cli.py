@@ -49,6 +49,8 @@ def append_records(catalog: Catalog, options: argparse.Namespace) -> None:
     """Append spider records to the restaurant, menu and rating tables."""
     records = read_table(catalog.spark, options.data, "spider_records")
     load.load(catalog, within_run_limits(records) if options.run_limits else records, widen=options.widen)
+    if options.replay_orphans:
+        load.replay_orphans(catalog)
 
 
 def upsert_records(catalog: Catalog, options: argparse.Namespace) -> None:
@@ -155,6 +157,7 @@ def build_parser() -> argparse.ArgumentParser:
     loading = command("load", append_records, needs_data=True)
     loading.add_argument("--widen", action="store_true", help="add unknown fields as text columns")
     loading.add_argument("--run-limits", action="store_true", help="skip records beyond their spider's limit per run")
+    loading.add_argument("--replay-orphans", action="store_true", help="then load dishes that preceded their parent")
     command("upsert", upsert_records, needs_data=True)
 
     merging = command("merge", merge_catalog)

@@ -234,7 +234,9 @@ def _is_intact(envelope: str) -> str:
 
 
 def _is_json(text: str) -> str:
-    return _let(_envelope(text, "string"), "checked", _is_intact("checked"))
+    """Only a single value can stand both after a key and inside a list. Both copies are skipped, not kept."""
+    twice = f"""concat('{{"member":', {text}, ',"list":[', {text}, ']}}')"""
+    return _let(_envelope(twice, "struct<nothing: string>"), "checked", _is_intact("checked"))
 
 
 def _shape(text: str) -> str:

@@ -23,8 +23,11 @@ def find_partners(memberships: DataFrame, accept: Callable[[DataFrame], DataFram
     it, until they have met everyone. A huge block of near-copies thus costs a few comparisons per
     member, and nobody is given up on.
     """
-    sizes = memberships.groupBy("block").agg(F.count("*").alias("size")).where("size > 1")
-    shared = lookup(memberships, sizes, "block", "inner")
+    fingerprint = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "id")) for seed in range(2))).alias("fingerprint")
+    blocks = memberships.groupBy("block").agg(F.count("*").alias("size"), fingerprint).where("size > 1")
+    # Near-copies share most of their blocks. One block for each set of members is enough.
+    distinct = blocks.groupBy("size", "fingerprint").agg(F.min("block").alias("block")).drop("fingerprint")
+    shared = lookup(memberships, materialize(distinct), "block", "inner")
     members = materialize(shared.withColumn("turn", F.pmod(F.xxhash64("block", "id"), "size")))
     alone, met, width, found = members, 0, _FIRST_PASS, []
     while True:

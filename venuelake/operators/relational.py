@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from venuelake.functions.columns import ColumnOrName
 
 # An id's lowest bits address it within a block, and the next ones address the block within a zone.
-_BLOCK_BITS = 14
-_ZONE_BITS = 25
+_BLOCK_BITS = 12
+_ZONE_BITS = 24
 _SMALL_INPUT_BYTES = 256 * 2**20
 
 
@@ -73,7 +73,7 @@ def spread(rows: DataFrame, *together: str) -> DataFrame:
 
 
 def id_block(id_column: ColumnOrName) -> Column:
-    """The number of the range of consecutive ids that an id falls in. A range holds at most 16,384 ids."""
+    """The number of the range of consecutive ids that an id falls in. A range holds at most 4,096 ids."""
     return F.shiftright(id_column, _BLOCK_BITS)
 
 

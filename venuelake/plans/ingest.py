@@ -3,6 +3,7 @@
 Besides the three main tables, the job keeps ``ingested_restaurants`` and ``ingested_menu_items``
 (every loaded row with the capture it came from), ``capture_quarantine`` and ``orphan_menu_items``.
 Rows that these already hold are skipped, so the job can be run again on the same or a grown table.
+A page that was fetched again since it was loaded counts as a new load.
 """
 
 from collections.abc import Collection

@@ -39,6 +39,16 @@ def load(catalog: Catalog, records: DataFrame, loaded_at: datetime | None = None
     release(parsed, menu)
 
 
+def replay_orphans(catalog: Catalog) -> DataFrame:
+    """Load the quarantined menu records whose parent has arrived by now, and return them as written."""
+    with catalog.transaction() as changes:
+        quarantine = changes.read("record_quarantine")
+        waiting = feed.parse(quarantine.where("outcome = 'orphan'"), feed.MENU_COLUMNS)
+        recovered = append_menu(changes, materialize(loading.with_parent_id(waiting, changes.read("restaurants"))))
+        changes.replace("record_quarantine", quarantine.join(recovered, "record_id", "left_anti"))
+    return recovered
+
+
 def numbered_restaurants(changes: Transaction, restaurant_records: DataFrame) -> DataFrame:
     """Restaurant records as rows of the table, under its next ids."""
     rows = restaurant_records.select("record_id", *feed.RESTAURANT_COLUMNS)
@@ -74,9 +84,8 @@ def _widen(changes: Transaction, restaurant_records: DataFrame, standard: list[s
 
 def resolve_menu(stored: DataFrame, parsed: DataFrame, new_restaurants: DataFrame) -> DataFrame:
     """The menu records among the parsed ones, each with its parent's ``restaurant_id`` or null."""
-    items = parsed.where(feed.is_for("menu_items")).select("record_id", "spider", "payload", *feed.MENU_COLUMNS)
-    resolved = loading.with_earlier_parent_id(items, stored, new_restaurants)
-    return materialize(resolved.withColumn("payload", F.expr("if(restaurant_id IS NULL, payload, NULL)")))
+    items = parsed.where(feed.is_for("menu_items")).select("record_id", *feed.MENU_COLUMNS)
+    return materialize(loading.with_earlier_parent_id(items, stored, new_restaurants))
 
 
 def append_menu(changes: Transaction, resolved: DataFrame) -> DataFrame:
@@ -88,7 +97,8 @@ def append_menu(changes: Transaction, resolved: DataFrame) -> DataFrame:
 def _rejects(parsed: DataFrame, resolved_menu: DataFrame) -> DataFrame:
     columns = ["record_id", "spider", "reason", "payload"]
     rejected = parsed.where(~feed.is_for(*feed.SHEETS)).select(*columns).fillna({"reason": "unknown_sheet"})
-    orphans = loading.orphans(resolved_menu).select(*columns)
+    reasons = loading.orphans(resolved_menu).select("record_id", "reason")
+    orphans = parsed.drop("reason").join(reasons, "record_id").select(*columns)
     return rejected.withColumn("outcome", F.lit("rejected")).unionByName(orphans.withColumn("outcome", F.lit("orphan")))
 
 

@@ -58,6 +58,13 @@ def orphan_menu_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return loading.orphans(resolved).select("record_id", "spider", "uuid", "parent_uuid", "reason", "parent_record_id")
 
 
+def replay_orphan_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the feed, then give its orphans a second chance. Returns the menu rows that this recovers."""
+    catalog = trial_catalog(spark, data_dir, *CATALOG_TABLES, "geocodes")
+    load.load(catalog, _records(spark, data_dir))
+    return load.replay_orphans(catalog).select("record_id", "id", "uuid", "name", "restaurant_id")
+
+
 def upsert_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update restaurants in place by uuid and insert unknown ones. Returns the new table."""
     catalog = trial_catalog(spark, data_dir, "restaurants", "rating_log", "geocodes")
