@@ -1,6 +1,7 @@
 import pytest
 
 from tests.helpers import column, rows_of, table, write_tables
+from venuelake.session import concurrently
 from venuelake.sources import workspace
 
 
@@ -25,7 +26,7 @@ def test_changes_appear_together_at_the_commit_and_old_snapshots_stay_readable(s
 
 def test_a_failed_step_publishes_nothing(spark, catalog):
     with pytest.raises(ZeroDivisionError), catalog.transaction() as changes:
-        changes.concurrently(lambda: changes.append("search_places", places(spark, "a")), lambda: 1 / 0)
+        concurrently(spark, lambda: changes.append("search_places", places(spark, "a")), lambda: 1 / 0)
     assert catalog.snapshot().version == 0 and listed(catalog) == []
 
 

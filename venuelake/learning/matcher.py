@@ -1,9 +1,8 @@
 """How likely two restaurant rows are the same venue: a logistic regression on symmetric similarities."""
 
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 
 from venuelake.functions import geo, text
 from venuelake.operators.relational import lookup, spread, with_computed
+from venuelake.session import concurrently
 
 # What providers add to a name: a leading article, and a branch, town or tag list after it.
 _NAME_DECORATION = r"(?isU)\A\s*+the\s|\s[-|]\s.*|\([^()]*+\)"
@@ -104,12 +104,10 @@ def held_out_probabilities(reviewed: DataFrame, folds: int = 3) -> DataFrame:
     """Add ``probability`` and ``predicted`` from a model that saw no verdict on the pair, in either order."""
     fold = F.pmod(F.xxhash64(F.least("left_id", "right_id"), F.greatest("left_id", "right_id")), F.lit(folds))
 
-    @inheritable_thread_target(reviewed.sparkSession)
-    def probability_in(number: int) -> Column:
-        return F.when(fold == number, Matcher.train(reviewed.where(fold != number)).probability())
-
-    with ThreadPoolExecutor(folds) as pool:
-        probability = F.coalesce(*pool.map(probability_in, range(folds)))
+    models = concurrently(
+        reviewed.sparkSession, *(partial(Matcher.train, reviewed.where(fold != number)) for number in range(folds))
+    )
+    probability = F.coalesce(*(F.when(fold == number, model.probability()) for number, model in enumerate(models)))
     return reviewed.withColumn("probability", probability).withColumn("predicted", F.col("probability") >= 0.5)
 
 

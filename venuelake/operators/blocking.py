@@ -16,22 +16,19 @@ _WIDENING = 8
 def find_partners(memberships: DataFrame, accept: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Accepted pairs such that every member with an acceptable partner in one of its blocks is in one.
 
-    ``memberships`` has distinct ``(block, id)`` rows. ``accept`` takes ``(left_id, right_id)`` pairs
-    and returns those that match, with any columns of its own.
+    ``memberships`` has distinct ``(block, id)`` rows. Optional flags limit a membership to one role:
+    only a member that ``seeks`` is compared, and only with one that ``hosts``. ``accept`` takes
+    ``(left_id, right_id)`` pairs and returns those that match, with any columns of its own.
 
     Members are compared with a few of their block, and only those still alone go on to a wider part of
     it, until they have met everyone. A huge block of near-copies thus costs a few comparisons per
     member, and nobody is given up on.
     """
-    fingerprint = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "id")) for seed in range(2))).alias("fingerprint")
-    blocks = memberships.groupBy("block").agg(F.count("*").alias("size"), fingerprint).where("size > 1")
-    # Near-copies share most of their blocks. One block for each set of members is enough.
-    distinct = blocks.groupBy("size", "fingerprint").agg(F.min("block").alias("block")).drop("fingerprint")
-    shared = lookup(memberships, materialize(distinct), "block", "inner")
-    members = materialize(shared.withColumn("turn", F.pmod(F.xxhash64("block", "id"), "size")))
-    alone, met, width, found = members, 0, _FIRST_PASS, []
+    roles = {role: F.lit(True) for role in ("seeks", "hosts") if role not in memberships.columns}
+    members = _take_turns(memberships.withColumns(roles))
+    alone, met, width, found = members.where("seeks"), 0, _FIRST_PASS, []
     while True:
-        hosts = members.where(f"turn >= {met} AND turn < {width}").selectExpr("block", "id AS host")
+        hosts = members.where(f"hosts AND turn >= {met} AND turn < {width}").selectExpr("block", "id AS host")
         meetings = lookup(alone, hosts, "block", "inner").where("id != host")
         pairs = meetings.selectExpr("least(id, host) AS left_id", "greatest(id, host) AS right_id").distinct()
         found.append(materialize(accept(pairs)))
@@ -40,3 +37,17 @@ def find_partners(memberships: DataFrame, accept: Callable[[DataFrame], DataFram
         if alone.isEmpty():
             return union_all(found)
         met, width = width, width * _WIDENING
+
+
+def _take_turns(memberships: DataFrame) -> DataFrame:
+    """The memberships worth searching, each with its block's ``size`` in hosts and a random ``turn`` below it."""
+    fingerprint = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "id", "seeks", "hosts")) for seed in range(2)))
+    blocks = memberships.groupBy("block").agg(
+        F.count_if("hosts").alias("size"),
+        F.expr("count(*) > 1 AND bool_or(seeks) AND bool_or(hosts) AS has_pairs"),
+        fingerprint.alias("fingerprint"),
+    )
+    # Near-copies share most of their blocks. One block for each set of members is enough.
+    distinct = blocks.where("has_pairs").groupBy("size", "fingerprint").agg(F.min("block").alias("block"))
+    searched = lookup(memberships, materialize(distinct.select("block", "size")), "block", "inner")
+    return materialize(searched.withColumn("turn", F.pmod(F.xxhash64("block", "id"), "size")))

@@ -1,6 +1,6 @@
 """Comparing menus with each other, and dishes across providers."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from venuelake.functions import text
@@ -14,6 +14,8 @@ from venuelake.sources.workspace import materialize
 # MinHash bands. Two menus of similarity 0.8 share at least one with probability 1 - (1 - 0.8^5)^16 = 99.8%.
 _BANDS = 16
 _HASHES_PER_BAND = 5
+# A band value that more menus than this share is split further.
+_CROWDED_BAND = 64
 
 # Portions in a dish's name: an amount with its unit anywhere, or a size word at either end.
 _UNITS = "oz|ounces?|lbs?|kg|g|ml|l|in|inch|pcs?|pieces?|ct"
@@ -51,8 +53,9 @@ def similar_menus(menu: DataFrame, min_similarity: float = 0.8, min_dishes: int
         "id AS restaurant_id", "dishes", "if(id = original, last_copy, original) AS similar_id", "1D AS similarity"
     )
 
-    bands = originals.select("id", F.explode("bands").alias("block"))
-    near = find_partners(bands, lambda pairs: _similar_pairs(pairs, menus, dishes, min_similarity)).selectExpr(
+    bands = originals.select("id", "dishes", F.explode("bands").alias("block"))
+    blocks = _split_crowded(bands, dishes, min_similarity)
+    near = find_partners(blocks, lambda pairs: _similar_pairs(pairs, menus, dishes, min_similarity)).selectExpr(
         """stack(2,
             left_id, left_dishes, right_id,
             right_id, right_dishes, left_id) AS (restaurant_id, dishes, similar_id)""",
@@ -61,6 +64,35 @@ def similar_menus(menu: DataFrame, min_similarity: float = 0.8, min_dishes: int
     return first_per_key(identical.unionByName(near), ["restaurant_id"], F.expr("struct(-similarity, similar_id)"))
 
 
+def _split_crowded(bands: DataFrame, dishes: DataFrame, min_similarity: float) -> DataFrame:
+    """Blocks for :func:`find_partners`: the bands, with crowded ones divided by their menus' rarest dishes.
+
+    A crowd may be a brand whose menus are alike but not alike enough. With dishes ordered from rare to
+    common, similar menus share one that is early in both, and very early in the smaller (Xiao et al.,
+    "Efficient Similarity Joins for Near Duplicate Detection", 2008). So no similar pair is divided.
+    """
+    sized = materialize(lookup(bands, bands.groupBy("block").count(), "block", "inner"))
+    is_crowded = F.col("count") > _CROWDED_BAND
+    whole = sized.where(~is_crowded).selectExpr("id", "block", "true AS seeks", "true AS hosts")
+    crowded = sized.where(is_crowded)
+    if crowded.isEmpty():
+        return whole
+    served = lookup(dishes, crowded.select("id", "dishes").distinct(), "id", "inner")
+    counted = lookup(served, served.groupBy("dish").agg(F.count("*").alias("menus")), "dish", "inner")
+    rarer = F.row_number().over(Window.partitionBy("id").orderBy("menus", "dish")) - 1
+    # If this dish is the first that a partner shares, they can share no more than this part of the menu.
+    ranked = counted.select("id", "dish", (1 - rarer / F.col("dishes") + 1e-9).alias("at_most"))
+    early = ranked.where(F.col("at_most") >= min_similarity)
+    graded = early.withColumn("very_early", F.col("at_most") >= 2 * min_similarity / (1 + min_similarity))
+    split = crowded.join(graded, "id").selectExpr(
+        "id",
+        """stack(2,
+            xxhash64(block, dish, 'very early'), true, very_early,
+            xxhash64(block, dish, 'early'), very_early, NOT very_early) AS (block, seeks, hosts)""",
+    )
+    return whole.unionByName(materialize(split))
+
+
 def _similar_pairs(pairs: DataFrame, menus: DataFrame, dishes: DataFrame, min_similarity: float) -> DataFrame:
     """The pairs that are similar enough, with their ``similarity``. Menus of unlike sizes are not compared."""
     for side in ("left", "right"):
@@ -79,7 +111,7 @@ def _signatures(dishes: DataFrame) -> DataFrame:
 
     def band(number: int) -> str:
         seeds = range(number * _HASHES_PER_BAND, (number + 1) * _HASHES_PER_BAND)
-        return "xxhash64(" + ", ".join(f"min(xxhash64({seed}, dish_hash))" for seed in seeds) + ")"
+        return "xxhash64(" + ", ".join(f"min(hash({seed}, dish_hash))" for seed in seeds) + ")"
 
     return (
         dishes.withColumn("dish_hash", F.xxhash64("dish"))

@@ -11,7 +11,7 @@ from venuelake.functions.columns import ColumnOrName
 # An id's lowest bits address it within a block, and the next ones address the block within a zone.
 _BLOCK_BITS = 12
 _ZONE_BITS = 24
-_SMALL_INPUT_BYTES = 256 * 2**20
+_SMALL_INPUT_BYTES = 64 * 2**20
 
 
 def lookup(

@@ -18,6 +18,7 @@ from venuelake.operators import extraction, loading
 from venuelake.plans import ids
 from venuelake.plans.merge import merge_tables
 from venuelake.providers import PROVIDERS
+from venuelake.session import concurrently
 from venuelake.sources.catalog import Catalog, Transaction
 from venuelake.sources.workspace import materialize
 
@@ -40,7 +41,9 @@ def refresh(catalog: Catalog, captures: DataFrame, loaded_at: datetime | None =
 
 
 def _ingest(changes: Transaction, captures: DataFrame, providers: Collection[str], loaded_at: datetime | None) -> None:
-    pages = _stage_pages(captures, providers)
+    pages, _ = concurrently(
+        changes.spark, lambda: _stage_pages(captures, providers), lambda: ids.remember_last_ids(changes)
+    )
     found = extraction.assemble_restaurants(pages, providers)
     found = materialize(changes.unseen("ingested_restaurants", found, _ORIGIN))
 
@@ -48,7 +51,8 @@ def _ingest(changes: Transaction, captures: DataFrame, providers: Collection[str
     rows = numbered.withColumn("open_closed_time", hours.week_to_json("hours")).drop("hours", "reason")
     conformed = loading.conform_restaurants(rows, changes.read("geocodes"))
     restaurants = ids.append_numbered(changes, "restaurants", conformed, log="ingested_restaurants")
-    changes.concurrently(
+    concurrently(
+        changes.spark,
         lambda: _append_menus(changes, pages),
         lambda: ids.append_ratings(changes, restaurants, loaded_at),
         lambda: changes.append_unseen("capture_quarantine", _rejects(pages, found), [*_ORIGIN, "reason"]),
@@ -70,7 +74,8 @@ def _append_menus(changes: Transaction, pages: DataFrame) -> None:
     items = items.withColumn("images", F.to_json("images"))
     resolved = materialize(loading.with_parent_id(items, changes.read("restaurants"), "restaurant_uuid"))
     numbered = ids.with_next_ids(changes, "menu_items", resolved.where("restaurant_id IS NOT NULL"), _ORIGIN)
-    changes.concurrently(
+    concurrently(
+        changes.spark,
         lambda: ids.append_numbered(changes, "menu_items", numbered, log="ingested_menu_items"),
         lambda: changes.append_unseen("orphan_menu_items", resolved.where("restaurant_id IS NULL"), _ORIGIN),
     )

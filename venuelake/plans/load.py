@@ -14,6 +14,7 @@ from venuelake.operators import loading, record_schema
 from venuelake.operators import records as feed
 from venuelake.operators.relational import union_all
 from venuelake.plans import ids
+from venuelake.session import concurrently
 from venuelake.sources.catalog import Catalog, Snapshot, Transaction
 from venuelake.sources.workspace import materialize, release
 
@@ -31,7 +32,8 @@ def load(catalog: Catalog, records: DataFrame, loaded_at: datetime | None = None
         stored = changes.read("restaurants")
         restaurants = append_restaurants(changes, parsed.where(feed.is_for("restaurants")), widen)
         menu = resolve_menu(stored, parsed, restaurants)
-        changes.concurrently(
+        concurrently(
+            changes.spark,
             lambda: append_menu(changes, menu),
             lambda: ids.append_ratings(changes, restaurants, loaded_at),
             lambda: changes.append("record_quarantine", _rejects(parsed, menu)),

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from venuelake.operators import merging
 from venuelake.plans import ids
+from venuelake.session import concurrently
 from venuelake.sources.catalog import Catalog, Snapshot, Transaction
 from venuelake.sources.workspace import materialize
 
@@ -35,10 +36,14 @@ def merge_tables(changes: Transaction, menus_per_restaurant: bool = False) -> No
     Menus and ratings follow the lasting ``id_map``, so rows of restaurants that an earlier merge removed
     still reach their present survivor.
     """
-    ids.remember_last_ids(changes)
     merge_no = changes.marks[_MERGES] = changes.marks.get(_MERGES, 0) + 1
     restaurants = changes.read("restaurants")
-    assigned = materialize(merging.assign_survivors(restaurants).where("group_size > 1"))
+    assigned, _ = concurrently(
+        changes.spark,
+        lambda: materialize(merging.assign_survivors(restaurants).where("group_size > 1")),
+        # The rows with the highest ids may be about to go.
+        lambda: ids.remember_last_ids(changes),
+    )
     id_map = changes.replace("id_map", merging.extend_id_map(changes.read("id_map"), assigned, merge_no))
 
     def rewrite_menus() -> None:
@@ -56,7 +61,7 @@ def merge_tables(changes: Transaction, menus_per_restaurant: bool = False) -> No
         rekeyed = merging.rekey_ratings(ratings, id_map, absorbing.selectExpr("id", "uuid AS merged_uuid"))
         changes.replace("rating_log", rekeyed.select(*ratings.columns))
 
-    changes.concurrently(rewrite_menus, rewrite_restaurants_and_ratings)
+    concurrently(changes.spark, rewrite_menus, rewrite_restaurants_and_ratings)
 
 
 def overview(tables: Snapshot) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from venuelake.learning import cuisine, matcher, venues
+from venuelake.session import concurrently
 from venuelake.sources.workspace import materialize, write_table
 
 
@@ -13,8 +14,11 @@ def train_matcher(restaurants: DataFrame, reviews: DataFrame, output: str) -> Da
     """
     pairs = reviews.select("review_id", "left_id", "right_id", "same_venue")
     reviewed = materialize(matcher.with_features(pairs, matcher.profiles(restaurants)))
-    matcher.Matcher.train(reviewed).save(f"{output}/model")
-    predictions = matcher.held_out_probabilities(reviewed).drop("features")
+    predictions, _ = concurrently(
+        reviewed.sparkSession,
+        lambda: matcher.held_out_probabilities(reviewed).drop("features"),
+        lambda: matcher.Matcher.train(reviewed).save(f"{output}/model"),
+    )
     matcher.precision_and_recall(predictions).write.json(f"{output}/report")
     return predictions
 

@@ -1,7 +1,9 @@
-"""A Spark session with the settings that suit this library."""
+"""Starting a Spark session that suits this library, and keeping it busy."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -10,7 +12,7 @@ DEFAULT_SETTINGS = {
     # Joins on a hot key are split at run time; see operators.relational.lookup.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Recording a Python call site for every column operation triples the time to build a plan.
+    # Recording a Python call site for every column operation slows down building large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -19,3 +21,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or join a session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("venuelake").config(map={**DEFAULT_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps at the same time, so that no core waits for a straggler. Returns their results."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]

@@ -8,11 +8,9 @@ slower of two overlapping jobs fails at its commit.
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructType
 
@@ -63,7 +61,10 @@ class Snapshot:
 
 
 class Transaction(Snapshot):
-    """The next version of the catalog. It reads its own changes; nobody else sees them until the commit."""
+    """The next version of the catalog. It reads its own changes; nobody else sees them until the commit.
+
+    Different tables may be changed from different threads.
+    """
 
     def adopt(self, name: str, path: str) -> None:
         """Make existing Parquet files part of a declared table, without copying them."""
@@ -102,12 +103,6 @@ class Transaction(Snapshot):
             schema.add(column, StringType())
         self._set(name, self.folders(name), schema)
 
-    def concurrently(self, *steps: Callable[[], object]) -> None:
-        """Run steps that change different tables at the same time, so that no core waits for a straggler."""
-        with ThreadPoolExecutor(len(steps)) as pool:
-            for running in [pool.submit(inheritable_thread_target(self.spark)(step)) for step in steps]:
-                running.result()
-
     def _write(self, name: str, rows: DataFrame) -> tuple[str, DataFrame]:
         folder = f"{self.root}/tables/{name}/v{self.version + 1}-{uuid.uuid4().hex}"
         return folder, write_table(rows, folder)

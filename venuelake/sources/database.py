@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from urllib.parse import urlparse
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -49,7 +50,7 @@ class Database:
             raise RuntimeError(f"set {URL_SETTING} to a database that every executor can reach")
         spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
         spark._jvm.System.setProperty("derby.system.durability", "test")
-        return cls(spark, f"jdbc:derby:{new_folder(spark, 'database').removeprefix('file:')};create=true")
+        return cls(spark, f"jdbc:derby:{urlparse(new_folder(spark, 'database')).path};create=true")
 
     def mirror(self, table: str, rows: DataFrame) -> None:
         """Make a table hold exactly these rows, keyed by ``id``, creating it if it is missing.
