@@ -1,5 +1,7 @@
 """Grouping the whole restaurant table into real venues with a learned matcher."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,8 +12,8 @@ from venuelake.operators.merging import links_by_key, with_clusters
 from venuelake.operators.relational import lookup, spread, union_all
 from venuelake.sources.workspace import materialize
 
-# The width of a blocking cell, about 200 m.
-_CELL_DEGREES = 0.002
+# The width of a blocking cell, about 2 km.
+_CELL_DEGREES = 0.02
 
 
 def resolve_venues(
@@ -20,8 +22,8 @@ def resolve_venues(
     """``(id, venue_id, venue_size)`` for every restaurant, given their :func:`matcher.profiles`.
 
     Rows with one provider id always share a venue. Other rows are candidates if their names are at most
-    a slip apart and they share a street address or a map cell, and the model decides. Matches chain, so
-    the default threshold is stricter than an even chance.
+    a slip apart and they agree in street and map cell as far as both have them, and the model decides.
+    Matches chain, so the default threshold is stricter than an even chance.
     """
     distinct = materialize(profiles.groupBy(*matcher.PROFILE_COLUMNS).agg(F.min("id").alias("id")))
 
@@ -47,20 +49,26 @@ def _is_identifiable() -> Column:
 
 
 def _memberships(distinct: DataFrame) -> DataFrame:
-    """A block per place and spelling. The name is part of the key, so a busy address is many small blocks."""
+    """A block per spelling and place.
+
+    Every row can be found by its street, its cell or both, but searches only by all that it knows. Rows
+    that meet therefore nearly always match, and neither a brand nor a busy address makes a costly block.
+    """
 
-    def cell(offset: float) -> Column:
-        indexes = (F.floor(F.col(axis) / _CELL_DEGREES + offset) for axis in ("latitude", "longitude"))
-        return F.when(geo.has_point(), F.xxhash64(F.lit(offset), *indexes))
+    def place(key: Sequence[Column], known: Column, seeks: Column) -> Column:
+        return F.when(known, F.struct(F.xxhash64(*key).alias("place"), seeks.alias("seeks")))
 
-    street = matcher.street_key("address_words")
+    street, has_point = matcher.street_key("address_words"), geo.has_point()
+    has_street = street.isNotNull()
+    places = [place([street], has_street, seeks=~has_point)]
     # The second grid is offset by half a cell, to join close points that a line of the first divides.
-    places = F.array_compact(F.array(F.when(street.isNotNull(), F.xxhash64(street)), cell(0.0), cell(0.5)))
-    return (
-        spread(distinct)
-        .where(_is_identifiable())
-        .withColumn("places", places)
-        .withColumn("spelling", F.explode(text.typo_keys("core_name")))
-        .withColumn("place", F.explode("places"))
-        .select("id", F.xxhash64("place", "spelling").alias("block"))
-    )
+    for offset in (0.0, 0.5):
+        cell = [F.lit(offset), *(F.floor(F.col(axis) / _CELL_DEGREES + offset) for axis in ("latitude", "longitude"))]
+        places.append(place(cell, has_point, seeks=~has_street))
+        places.append(place([*cell, street], has_point & has_street, seeks=F.lit(True)))
+    placed = distinct.where(_is_identifiable()).select("id", "core_name", F.inline(F.array_compact(F.array(*places))))
+    # Spellings multiply the rows, so they are only worked out for places where someone may find another.
+    visited = placed.groupBy("place").agg(F.expr("count(*) > 1 AND bool_or(seeks) AS visited")).where("visited")
+    shared = spread(materialize(lookup(placed, visited, "place", "left_semi")))
+    spelled = shared.withColumn("spelling", F.explode(text.typo_keys("core_name")))
+    return spelled.select("id", F.xxhash64("place", "spelling").alias("block"), "seeks")
