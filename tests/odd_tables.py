@@ -42,7 +42,10 @@ def odd_captures(sample_dir: str) -> list[dict]:
             if chance.random() < 0.8:
                 rows.append({**row, lost: None})
     next_page = '<ul><img class="photo-box-img" src="a"></ul><a class="next " href="x">'
+    filler = f"<script>{'🍕 <p>' * 200_000}</script><!-- {'é-' * 200_000} -->" + "<b title='🍕'>x</b>" * 20_000
     return rows + [
+        capture(9, "yelp_com", "detail", "long", filler + "<h1>This page is not available</h1>"),
+        capture(10, "yelp_com", "photos", "long", filler + next_page),
         capture(11, "unheard_of", "geocode", "a", "<html>"),
         capture(12, "grubhub", "photos", "a", "7"),
         capture(13, "yelp_com", "photos", "a", next_page, page_no=0),

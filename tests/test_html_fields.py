@@ -1,3 +1,5 @@
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -50,6 +52,16 @@ def test_selector(results, name):
     assert results[name] == CASES[name][2]
 
 
+def test_no_tag_soup_fails_a_page(spark):
+    # Fragments made up to produce broken markup.
+    pieces = ["<", ">", "</", "<!--", "-->", "<?", "&#", "&", "=", '"', "'", " ", "/", "é", "9" * 5000, "href", "About"]
+    pieces += [f"<{end}{tag}>" for tag in "a p li ul tr td table div script h1 br".split() for end in ("", "/")]
+    chance = random.Random(9)
+    soups = ["".join(chance.choices(pieces, k=40)) for _ in range(3000)]
+    fields = {name: field for name, (field, _, _) in CASES.items()}
+    assert None not in evaluate(spark, lambda html: html_fields.select(html, fields).default, soups)
+
+
 @pytest.mark.parametrize("selector, take", [("div.ad", "text"), ("a + b", "text"), ("", "text"), ("a", "href")])
 def test_unsupported_fields_are_refused_before_any_job_runs(selector, take):
     with pytest.raises(ValueError):

@@ -1,4 +1,4 @@
-"""The models are judged on verdicts and labels that they did not see."""
+"""The models are measured on verdicts and labels that they did not see."""
 
 from statistics import fmean
 

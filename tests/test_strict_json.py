@@ -84,6 +84,13 @@ def test_source_gives_back_the_value(spark, values):
     assert [json.loads(source) for source in sources] == values
 
 
+def test_a_document_of_many_megabytes_is_read_to_its_end(spark):
+    document = {"a": '\\"🍕\n' * 1_000_000, "c": {"b": {"x": ["=", "y", 1.5] * 100_000}, "a": "x" * 21_000_000}}
+    (found,) = evaluate(spark, lambda text: strict_json.read(text, LAYOUT), [json.dumps(document, ensure_ascii=False)])
+    is_complete = found == expected_value(v.loads(json.dumps(document)), LAYOUT)
+    assert is_complete
+
+
 def test_embedded_documents_are_read_as_strictly(spark):
     layout = {"data": strict_json.embedded({"id": TEXT})}
     texts = [json.dumps({"data": data}) for data in ['{"id": 1.10}', '{"id": 1} x', {"id": 1}]]

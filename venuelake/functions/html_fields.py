@@ -141,9 +141,17 @@ class _Element:
         return None
 
 
+def _decode(text: str) -> str:
+    try:
+        return unescape(text)
+    except ValueError:
+        # A numeric entity with thousands of digits; one such page must not fail the job.
+        return text
+
+
 def _decode_whole_entity(entity: re.Match) -> str:
     """Unlike in text, the ``&copy`` in a link's ``&copyright=1`` is not an entity."""
-    return unescape(entity[0]) if entity[1].startswith("#") or entity[1] in html5 else entity[0]
+    return _decode(entity[0]) if entity[1].startswith("#") or entity[1] in html5 else entity[0]
 
 
 class _Page:
@@ -240,9 +248,9 @@ class _Page:
             yield self.html[start:end]
             return
         for token in _TAG.finditer(self.html, start, end):
-            yield unescape(self.html[start : token.start()]) + (token[3] or "")
+            yield _decode(self.html[start : token.start()]) + (token[3] or "")
             start = token.end()
-        yield unescape(self.html[start:end])
+        yield _decode(self.html[start:end])
 
     def _own_texts(self, element: _Element) -> Iterator[str]:
         starts = [element.start, *(child.closed for child in self.children[element])]

@@ -20,11 +20,11 @@ def json_failures(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per value that breaks a ``rule``: ``null``, ``malformed`` or ``wrong_type``."""
 
     def check(column: str, required: str | None) -> Column:
-        def judge(shape: Column) -> Column:
+        def broken_rule(shape: Column) -> Column:
             broken = F.when(F.col(column).isNull(), "null").when(shape.isNull(), "malformed")
             return broken.when(shape != required, "wrong_type") if required else broken
 
-        rule = let(strict_json.shape(column), judge)
+        rule = let(strict_json.shape(column), broken_rule)
         return F.struct(F.lit(column).alias("column_name"), rule.alias("rule"), F.col(column).alias("text"))
 
     def checked(name: str) -> DataFrame:

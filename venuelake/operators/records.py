@@ -80,8 +80,8 @@ def _parse(records: DataFrame, layout: Layout, values: dict[str, Column], sheets
         .when(text.or_blank("sheet") == "", "no_sheet")
         .when(text.or_blank("uuid") == "", "no_uuid")
     )
-    judged = parsed.withColumn("reason", reason).drop("_record")
-    return judged.where(is_for(*sheets)) if sheets else judged
+    checked = parsed.withColumn("reason", reason).drop("_record")
+    return checked.where(is_for(*sheets)) if sheets else checked
 
 
 def _converted(name: str, value: Column) -> Column:

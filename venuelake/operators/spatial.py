@@ -21,7 +21,7 @@ _POSITION = ("latitude", "longitude", *_AXES)
 _REFINEMENT = 4
 # Far more than floating point can be off by in a position, in metres.
 _SLACK_M = 1e-6
-# A cell with more sites than this is judged by its bounding box before its sites are looked at.
+# A cell with more sites than this is tested by its bounding box before its sites are looked at.
 _CROWD = 16
 
 

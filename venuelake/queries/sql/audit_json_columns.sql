@@ -5,7 +5,7 @@ WITH cells AS (
     UNION ALL
     SELECT 'menu_items', 'images', images, id FROM menu_items
 ),
-judged AS (
+checked AS (
     SELECT *, CASE WHEN content IS NULL THEN 'null' WHEN NOT json_valid(content) THEN 'malformed'
         WHEN column_name != 'open_closed_time' AND json_type(content) != 'ARRAY' THEN 'wrong_type' END AS rule
     FROM cells
@@ -13,5 +13,5 @@ judged AS (
 SELECT table_name, column_name, count(*) AS total, count(*) FILTER (rule = 'null') AS nulls,
     count(*) FILTER (rule = 'malformed') AS malformed, count(*) FILTER (rule = 'wrong_type') AS wrong_type,
     min(id) FILTER (rule IS NOT NULL) AS first_bad_id, count(rule) = 0 AS passed
-FROM judged
+FROM checked
 GROUP BY table_name, column_name
