@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from venuelake.operators.relational import lookup
-from venuelake.sources.workspace import materialize
+from venuelake.sources.workspace import materialize, release
 
 # Tasks carry this module's helpers with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -32,12 +32,16 @@ def component_roots(edges: DataFrame) -> DataFrame:
     ``edges`` has two bigint columns. The passes follow Liu and Tarjan, "Simple Concurrent Labeling
     Algorithms for Connected Components" (2019). Edges are spread by both their ends, so a hub is no burden.
     """
-    while True:
-        downward = edges.select(F.greatest(*edges.columns).alias("id"), F.least(*edges.columns).alias("root"))
-        forest = materialize(downward.where("id > root").distinct().mapInArrow(_contract, "id bigint, root bigint"))
-        if _is_flat(forest):
-            return forest
-        edges = _moved_towards_roots(forest)
+    forest = _contracted(edges)
+    while not _is_flat(forest):
+        previous, forest = forest, _contracted(_moved_towards_roots(forest))
+        release(previous)
+    return forest
+
+
+def _contracted(edges: DataFrame) -> DataFrame:
+    downward = edges.select(F.greatest(*edges.columns).alias("id"), F.least(*edges.columns).alias("root"))
+    return materialize(downward.where("id > root").distinct().mapInArrow(_contract, "id bigint, root bigint"))
 
 
 def _moved_towards_roots(forest: DataFrame) -> DataFrame:

@@ -55,6 +55,6 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def release(*staged: DataFrame) -> None:
-    """Remove results of :func:`materialize` early, as a job must that repeats for as long as a stream runs."""
+    """Remove results of :func:`materialize` early, so that loops and streams do not pile them up."""
     for rows in staged:
         _staged_folders.pop(rows).remove_now()
