@@ -50,7 +50,8 @@ def write_tables(folder, **tables: list[dict]) -> str:
 def evaluate(spark, function, texts: list) -> list:
     """A column function's result for each text."""
     frame = table(spark, "id int, text string", [{"id": n, "text": text} for n, text in enumerate(texts)])
-    return column(frame.withColumn("result", function(frame.text)), "result")
+    # Without the shuffle, Spark would evaluate the function directly, skipping the optimizer and code generation.
+    return column(frame.repartition(1).withColumn("result", function(frame.text)), "result")
 
 
 def capture(capture_id: int, provider: str, kind: str, entity_key: str, body, **others) -> dict:

@@ -18,7 +18,10 @@ CASES = {
         f" abc{NBSP}": "902fbdd2b1df0c4f70b4a5d23525e932",
         "Weißwurst": hashlib.md5(b"WEISSWURST").hexdigest(),
     },
-    text.fold: {"Café": "cafe", f"CAFE{ACUTE}": "cafe", "Phở": "pho", "Straße": "strasse", f"A{NBSP}b ": f"a{NBSP}b "},
+    text.fold: {
+        **{"Café": "cafe", f"CAFE{ACUTE}": "cafe", "Phở": "pho", "İzmir": "izmir", f"A{NBSP}b ": f"a{NBSP}b "},
+        **dict.fromkeys(["Straße", "STRAẞE", "STRASSE"], "strasse"),
+    },
     text.label_key: {f" CAFÉ Latte{NBSP}": "café latte", " ": None},
     text.to_number: {
         " -4.50 ": -4.5, "007": 7.0, **dict.fromkeys(["4,5", "1e3", "NaN", ".5", "5.", "+1", "٤", "", "1d"])

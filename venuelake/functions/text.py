@@ -67,9 +67,10 @@ def fold(text: ColumnOrName) -> Column:
     characters, and it would rule out hash aggregation.
     """
     text = as_column(text)
-    caseless = F.lower(F.upper(F.lower(text)))
-    unaccented = F.regexp_replace(F.translate(caseless, *_accented_letters()), r"\p{Mn}+", "")
-    return F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(unaccented)
+    # Going through capitals makes a sharp s equal to "ss". Spark would drop an upper() directly inside a lower().
+    capitals = replace(F.upper(text), "\N{LATIN CAPITAL LETTER SHARP S}", "SS")
+    unaccented = F.regexp_replace(F.translate(capitals, *_accented_letters()), r"\p{Mn}+", "")
+    return F.lower(F.when(F.length(text) == F.octet_length(text), text).otherwise(unaccented))
 
 
 def label_key(name: ColumnOrName) -> Column:
