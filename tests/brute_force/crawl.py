@@ -210,6 +210,71 @@ class Crawl:
                         url=url,
                     )
 
+    def ingest_quarantine(self):
+        def row(c, pos, entity, reasons):
+            reason = next((reason for reason, applies in reasons.items() if applies), None)
+            return pick(c, "capture_id", "provider", "run_id", "kind") | {
+                "pos": pos, "entity": entity, "reason": reason
+            }
+
+        rows, seen = [], set()
+        for c in self._current(kind="listing"):
+            for pos, key, _, _ in pages.entries(c):
+                detail = self._detail(c, key)
+                reasons = {"no_entity": key is None, "no_detail": not detail}
+                if detail and c["provider"] == "grubhub":
+                    reasons["malformed"] = not isinstance(v.loads(detail["body"]), dict)
+                    reasons["repeat"] = (c["run_id"], key) in seen
+                    seen.add((c["run_id"], key))
+                elif detail and c["provider"] == "ubereats":
+                    names = ("streetAddress", "addressLocality", "addressRegion", "postalCode", "addressCountry")
+                    store = pages.store(detail)
+                    reasons["malformed"] = not isinstance(store, dict)
+                    reasons["no_address"] = None in [v.text(store, "address", name) for name in names]
+                    reasons["shop"] = pages.is_shop(detail)
+                elif c["provider"] == "yelp_com":
+                    reasons["gallery_incomplete"] = self._whole_gallery(c, key) is None
+                rows.append(row(c, pos, key, reasons))
+        for c in self._current("google_restaurant", "detail"):
+            page, chart = v.tree(c["body"]), ".//div[@jsaction='pane.reviewChart.moreReviews']"
+            reasons = {
+                "no_name": page.find(".//h1") is None,
+                "no_address": v.attribute(page, ".//button[@data-item-id='address']", "aria-label") is None,
+                "no_rating": page.find(f"{chart}//div[@class='fontDisplayLarge']") is None,
+                "no_coordinates": not re.search(r"/@-?[0-9.]+,-?[0-9]", c["final_url"] or ""),
+            }
+            rows.append(row(c, 0, c["entity_key"], reasons))
+        for c in self._current("tripadvisor", "detail"):
+            reasons = {
+                "malformed": not isinstance(pages.manifest(c), dict),
+                "no_session": not pages.has_session(c),
+                "no_id": v.text(pages.guide_restaurant(c), "external_reference", "id") is None,
+                "gallery_incomplete": self._whole_gallery(c, c["entity_key"]) is None,
+            }
+            rows.append(row(c, 0, c["entity_key"], reasons))
+        return [row for row in rows if row["reason"]]
+
+    def delisted_restaurants(self):
+        broken_off = {row["capture_id"] for row in self.missing_pages()}
+        searches, sightings = {}, defaultdict(set)
+        for c in (c for c in self._captures if c["kind"] == "listing"):
+            search, current = (c["provider"], c["run_id"], c["entity_key"]), self._by_page.get(page_of(c))
+            is_fit = bool(current) and self._state(current) == "ok" and c["capture_id"] not in broken_off
+            searches[search] = searches.get(search, True) and is_fit
+            for entity in v.present(entry[1] for entry in pages.entries(c)) if c is current else []:
+                sightings[c["provider"], entity].add(search)
+        fruitful = set().union(*sightings.values())
+        for (provider, entity), own in sightings.items():
+            runs, places = [search[1] for search in own], {search[2] for search in own}
+            later = [s for s in searches if s[0] == provider and s[1] > max(runs) and s[2] in places]
+            sound = sum(searches[search] and search in fruitful for search in later)
+            if later:
+                yield {"provider": provider, "entity": entity, "first_run": min(runs), "last_run": max(runs)} | {
+                    "later_searches": len(later),
+                    "sound_searches": sound,
+                    "status": "delisted" if sound else "unconfirmed",
+                }
+
     def classify_captures(self):
         for c in self._captures:
             yield {**pick(c, "capture_id", "provider", "kind"), "state": self._state(c)}

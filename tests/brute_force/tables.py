@@ -4,12 +4,24 @@ import hashlib
 import json
 import re
 from collections import Counter, defaultdict
+from datetime import date
+from itertools import groupby
 from statistics import fmean
 
 from tests.brute_force import values as v
 from tests.brute_force.crawl import Crawl, pick
 from tests.helpers import stored
 
+TYPE_RULES = [
+    ("restaurant_id", "bigint"),
+    ("open_closed_time|types|image", "json"),
+    ("description", "text"),
+    ("scraping_date", "date"),
+    ("latitude|longitude|rating", "double"),
+    ("location", "point"),
+    ("", "varchar"),
+]
+
 
 def group(rows, key) -> dict:
     groups = defaultdict(list)
@@ -128,10 +140,7 @@ def refresh_catalog(data_dir):
         row["restaurant_id"] for uuid, same in copies.items() for row in (same if uuid is None else same[:1])
     )
 
-    for key in (point, spelling):
-        groups = group(rows, lambda row: key(row) or row["id"]).values()
-        rows = [members[0] if len(members) == 1 else _merged(members) for members in groups]
-    for row in rows:
+    for row in _survivors(rows):
         yield pick(row, "id", "provider", "uuid", "name", "address", "rating", "latitude", "longitude") | {
             "merged_rows": len(row["absorbed"]),
             "menu_count": sum(sizes[member] for member in row["absorbed"]),
@@ -139,6 +148,189 @@ def refresh_catalog(data_dir):
         }
 
 
+def _survivors(rows):
+    for key in (point, spelling):
+        groups = group(rows, lambda row: key(row) or row["id"]).values()
+        rows = [members[0] if len(members) == 1 else _merged(members) for members in groups]
+    return rows
+
+
+def _unmerged(data_dir):
+    return [{**row, "absorbed": [row["id"]]} for row in sorted(stored(data_dir, "restaurants"), key=lambda r: r["id"])]
+
+
+def _best_points(data_dir):
+    answers = [tuple(answer.values()) for answer in stored(data_dir, "geocodes") if None not in answer.values()]
+    return {address: (latitude, longitude) for address, _, latitude, longitude in sorted(answers, reverse=True)}
+
+
+def _loaded(data_dir, parents, points):
+    """The restaurants and menu rows that the records add, given stored ``(id, uuid)`` parents and geocodes."""
+    issued = [r["id"] for r in _unmerged(data_dir)] + [r["restaurant_id"] for r in stored(data_dir, "rating_log")]
+    last_menu_id = max(row["id"] for row in stored(data_dir, "menu_items"))
+    parents = {uuid: parent for parent, uuid in sorted((p for p in parents if p[1] is not None), reverse=True)}
+    restaurants, menu, last_id = [], [], max(v.present(issued))
+    for record_id, sheet, payload in sound_records(data_dir):
+        row = {name: v.stored_form(v.text(payload, name)) for name in ("provider", "uuid", "name", "address")}
+        row |= {"record_id": record_id, "payload": payload}
+        if sheet == "restaurants":
+            number = last_id + len(restaurants) + 1
+            place = dict(zip(("latitude", "longitude"), points.get(v.text(payload, "address"), (None, None))))
+            restaurants.append(
+                row | place | {"id": number, "rating": v.number(payload, "rating"), "absorbed": [number]}
+            )
+            parents.setdefault(row["uuid"], number)
+        elif v.text(payload, "restaurant_id") in parents:
+            parent = parents[v.text(payload, "restaurant_id")]
+            row["restaurant_uuid"] = v.stored_form(v.text(payload, "restaurant uuid"))
+            menu.append(row | {"id": last_menu_id + len(menu) + 1, "restaurant_id": parent})
+    return restaurants, menu
+
+
+def _without_copies(menu):
+    copies = group(sorted(menu, key=lambda row: row["id"]), lambda row: row["uuid"])
+    return [row for uuid, same in copies.items() for row in (same if uuid is None else same[:1])]
+
+
+def update_merged_catalog(data_dir):
+    points, found = _best_points(data_dir), {}
+    replies = sorted(stored(data_dir, "geocoder_replies"), key=lambda reply: reply["reply_id"])
+    for address, own in group(replies, lambda reply: reply["address"]).items():
+        for body in (v.loads(reply["body"]) for reply in own[:3] if reply["status"] == 200):
+            north, east = (v.number(body, "results", 0, "geometry", "location", axis) for axis in ("lat", "lng"))
+            if v.text(body, "status") == "ZERO_RESULTS" or address in points or not address.strip():
+                break
+            if v.text(body, "status") == "OK" and None not in (north, east) and abs(north) <= 90 and abs(east) <= 180:
+                found.setdefault(address, (north, east))
+
+    uuids, rows = {row["id"]: row["uuid"] for row in _unmerged(data_dir)}, _survivors(_unmerged(data_dir))
+    parents = [(row["id"], uuid) for row in rows for uuid in (row["uuid"], *map(uuids.get, row["absorbed"]))]
+    restaurants, menu = _loaded(data_dir, parents, points | found)
+    tallies = {
+        "new_rows": Counter(row["id"] for row in restaurants),
+        "service_rows": Counter(row["id"] for row in restaurants if v.text(row["payload"], "address") in found),
+        "new_menu_rows": Counter(row["restaurant_id"] for row in menu),
+        "menu_count": Counter(row["restaurant_id"] for row in _without_copies(stored(data_dir, "menu_items") + menu)),
+    }
+    for row in _survivors(rows + restaurants):
+        counts = {name: sum(tally[member] for member in row["absorbed"]) for name, tally in tallies.items()}
+        shown = pick(row, "id", "provider", "uuid", "name", "address", "rating", "latitude", "longitude")
+        yield shown | counts | {"merged_rows": len(row["absorbed"])}
+
+
+def _cells(rows, known):
+    """(row, column name, the first row with that column, value) for the payloads' fields beyond the known ones."""
+    added = {}
+    for row in rows:
+        for name in map(column_name, row["payload"]):
+            if name and name.lower() not in known:
+                added.setdefault(name.lower(), (name, row))
+    for row in rows:
+        values = {column_name(key).lower(): value for key, value in row["payload"].items()}
+        yield from ((row, name, first, values.get(key)) for key, (name, first) in added.items())
+
+
+def stream_widen_tables(data_dir):
+    parents = [(row["id"], row["uuid"]) for row in _unmerged(data_dir)]
+    for table, rows in zip(("restaurants", "menu_items"), _loaded(data_dir, parents, {})):
+        for row, name, first, value in _cells(rows, stored(data_dir, table)[0]):
+            text = None if row["id"] < first["id"] else v.stored_form(v.text(value))
+            yield pick(row, "id", "record_id") | {"table_name": table, "column_name": name, "value": text}
+
+
+def sync_database(data_dir):
+    old = _unmerged(data_dir)
+    restaurants, menu = _loaded(data_dir, [(row["id"], row["uuid"]) for row in old], _best_points(data_dir))
+    old_ids, old_menu, old_ratings = {r["id"] for r in old}, stored(
+        data_dir, "menu_items"
+    ), stored(data_dir, "rating_log")
+    ratings = [
+        {"id": n, "uuid": v.content_key(row["uuid"]), "restaurant_id": row["id"], "restaurant_uuid": row["uuid"]}
+        for n, row in enumerate(restaurants, max(row["id"] for row in old_ratings) + 1)
+    ]
+    survivors = _survivors(old + restaurants)
+    venues = {member: row for row in survivors for member in row["absorbed"]} | {None: {"id": None, "absorbed": []}}
+    merged = {member: {"restaurant_uuid": row["uuid"]} for member, row in venues.items() if len(row["absorbed"]) > 1}
+    kept_menu = [row for row in _without_copies(old_menu + menu) if row["restaurant_id"] in venues]
+    states = {
+        "restaurants": (old, survivors),
+        "menu_items": (
+            [row for row in old_menu if row["restaurant_id"] in old_ids or row["restaurant_id"] is None],
+            [row | {"restaurant_id": venues[row["restaurant_id"]]["id"]} for row in kept_menu],
+        ),
+        "rating_log": (old_ratings, [row | merged.get(row["restaurant_id"], {}) for row in old_ratings + ratings]),
+    }
+    extras = group(
+        (cell for cell in stream_widen_tables(data_dir) if cell["value"]), lambda c: (c["table_name"], c["id"])
+    )
+    for table, state in states.items():
+        before, after = ({row["id"]: row for row in rows} for rows in state)
+        for key in before.keys() | after.keys():
+            same = "kept" if before.get(key) == after.get(key) else "updated"
+            yield {name: after.get(key, {}).get(name) for name in ("uuid", "restaurant_id", "restaurant_uuid")} | {
+                "table_name": table,
+                "id": key,
+                "action": "inserted" if key not in before else same if key in after else "deleted",
+                "extras": sorted(
+                    f"{cell['column_name']}={cell['value']}" for cell in extras[table, key] if key in after
+                ),
+            }
+
+
+def load_other_sheets(data_dir):
+    def real_date(text):
+        try:
+            return date.fromisoformat(text) if re.fullmatch(r"\d{4}-\d\d-\d\d", text or "") else None
+        except ValueError:
+            return None
+
+    def as_written(value):
+        if isinstance(value, dict):
+            return "{" + ",".join(f"{as_written(key)}:{as_written(part)}" for key, part in value.items()) + "}"
+        if isinstance(value, list):
+            return f"[{','.join(map(as_written, value))}]"
+        return value if isinstance(value, v.Number) else json.dumps(value, ensure_ascii=False)
+
+    payloads = {r["record_id"]: v.members(v.loads(r["payload"])) for r in stored(data_dir, "spider_records")}
+    sheets, points = defaultdict(list), _best_points(data_dir)
+    for record_id, payload in sorted(payloads.items()):
+        sheet = v.text(payload.pop("SHEET", None))
+        if sheet and sheet not in ("restaurants", "menu_items") and v.text(payload, "uuid"):
+            sheets[sheet].append({"id": len(sheets[sheet]) + 1, "record_id": record_id, "payload": payload})
+    for sheet, rows in sheets.items():
+        for row, name, first, value in _cells(rows, ("id", "latitude", "longitude", "location")):
+            by_name = next(kind for words, kind in TYPE_RULES[1:] if re.search(words, name.lower()))
+            kind = by_name if first["id"] == 1 else "text"
+            is_text = kind in ("varchar", "text") and row["id"] >= first["id"]
+            yield {
+                **{"sheet": sheet, "column_name": name, "column_type": kind} | pick(row, "id", "record_id"),
+                **dict(zip(("latitude", "longitude"), points.get(v.text(row["payload"], "address"), (None, None)))),
+                "text_value": v.stored_form(v.text(value)) if is_text else None,
+                "number_value": v.number(value) if kind == "double" else None,
+                "date_value": real_date(v.text(value)) if kind == "date" else None,
+                "json_value": as_written(value) if kind == "json" and isinstance(value, (dict, list)) else None,
+            }
+
+
+def reconcile_hours(data_dir):
+    intervals = group(opening_intervals(data_dir), lambda row: row["id"])
+    providers = {row["id"]: row["provider"] for row in _unmerged(data_dir)}
+    for venue in _survivors(_unmerged(data_dir)):
+        latest = {providers[member]: intervals[member] for member in sorted(venue["absorbed"]) if member in intervals}
+        week = [set() for _ in range(10080)]
+        for provider, shifts in latest.items():
+            for shift in shifts:
+                for minute in range(shift["open_minute"], shift["close_minute"]):
+                    week[(shift["day_no"] * 1440 + minute) % 10080].add(provider)
+        for names, (start, *rest) in groupby(range(10080), week.__getitem__):
+            if names:
+                yield {"venue_id": venue["id"], "start_minute": start, "end_minute": start + 1 + len(rest)} | {
+                    "open_providers": sorted(names),
+                    "reporting": len(latest),
+                    "majority": 2 * len(names) > len(latest),
+                }
+
+
 def _merged(members):
     return members[0] | {
         "rating": mean(row["rating"] for row in members),
@@ -148,19 +340,12 @@ def _merged(members):
 
 
 def create_tables_from_records(data_dir):
-    rules = [
-        ("restaurant_id", "bigint"),
-        ("open_closed_time|types|image", "json"),
-        ("description", "text"),
-        ("scraping_date", "date"),
-        ("latitude|longitude|rating", "double"),
-        ("location", "point"),
-        ("", "varchar"),
-    ]
     columns, founders = {}, {}
     for record_id, sheet, payload in sound_records(data_dir):
         for name, value in {column_name(key): value for key, value in payload.items()}.items():
-            by_name = next(kind for words, kind in rules[sheet != "menu_items" :] if re.search(words, name.lower()))
+            by_name = next(
+                kind for words, kind in TYPE_RULES[sheet != "menu_items" :] if re.search(words, name.lower())
+            )
             kind = by_name if founders.setdefault(sheet, record_id) == record_id else "text"
             new = {"sheet": sheet, "column_name": name, "column_type": kind, "first_record_id": record_id, "filled": 0}
             columns.setdefault((sheet, name), new)["filled"] += value not in (None, "")

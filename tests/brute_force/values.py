@@ -81,7 +81,7 @@ def content_key(value):
 
 
 def folded(value):
-    return "".join(c for c in unicodedata.normalize("NFD", value.casefold()) if unicodedata.category(c) != "Mn")
+    return "".join(c for c in unicodedata.normalize("NFD", value.casefold()) if not 0x300 <= ord(c) < 0x370)
 
 
 def dish(name):

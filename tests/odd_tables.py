@@ -80,6 +80,10 @@ def odd_records() -> list[dict]:
         '{"SHEET": "restaurants", "uuid": "trailing"} x',
         "[]",
         None,
+        {"SHEET": "Menu_Items", "uuid": 1, "Rating": "1e3", "ID": 9, "image": {"a": 1}, "geo location": [1, 2], " ": 0},
+        {"SHEET": "Menu_Items", "uuid": 2, "rating": " 4.5", "address": "1\\ Oak", "record id": [1], "image": "x"},
+        {"SHEET": "Menu_Items", "uuid": 3, "scraping date": "2024-01-02"},
+        *(restaurant(f"new {number}", address=f"{number} Elm") for number in range(4)),
     ]
     rows = [record((number - 3) * 2**40, payload) for number, payload in enumerate(payloads)]
     return rows[::-1] + rows[:3]
@@ -144,6 +148,15 @@ def write_odd_tables(folder, sample_dir: str) -> str:
         ("1\\ Oak", 1, 6.0, 6.0),
         ("", 1, None, None),
     ]
+    def reply(lat, lng="2.5"):
+        return json.dumps({"status": "OK", "results": [{"geometry": {"location": {"lat": lat, "lng": lng}}}]})
+
+    replies = [
+        *(("0 Elm", status, body) for status, body in [(500, reply(9)), (200, "<html>"), (200, reply(1))]),
+        *(("1 Elm", 200, body) for body in [reply(91), reply(1, None), '{"error": 1}', reply(1)]),
+        *(("2 Elm", 200, body) for body in ['{"status": "ZERO_RESULTS"}', reply(1)]),
+        ("3 Elm", 200, reply(1)),
+    ]
     return write_tables(
         folder,
         captures=odd_captures(sample_dir),
@@ -154,6 +167,7 @@ def write_odd_tables(folder, sample_dir: str) -> str:
         geocodes=[
             dict(zip(("address", "rank", "latitude", "longitude"), row)) for row in answers * 2
         ] + stored(sample_dir, "geocodes"),
+        geocoder_replies=[dict(zip(("address", "status", "body"), row), reply_id=n) for n, row in enumerate(replies)],
         search_places=stored(sample_dir, "search_places") * 2,
         pages=[{"page_id": 1}, {"page_id": 2, "html": "<HTML LANG=x><nav><a>no</a><a href=''><b>&lt;</nav><h1>open"}],
     )

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import column, rows_of, table, write_tables
 from venuelake.session import concurrently
@@ -55,3 +56,22 @@ def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_folder(spark)
+
+
+def test_an_edit_rewrites_only_the_folders_that_hold_its_rows(spark, catalog):
+    with catalog.transaction() as changes:
+        for ids in ([1, 2], [3, 4]):
+            changes.append("menu_items", table(spark, "menu_items", [{"id": n} for n in ids]))
+        first, second = changes.folders("menu_items")
+        changes.edit("menu_items", spark.range(3, 4), lambda rows: rows.where(F.col("id") != 3))
+    assert column(catalog.read("menu_items"), "id") == [1, 2, 4]
+    assert first in catalog.snapshot().folders("menu_items") and second not in catalog.snapshot().folders("menu_items")
+
+
+def test_many_appends_leave_few_folders(spark, catalog, monkeypatch):
+    monkeypatch.setattr("venuelake.sources.catalog.MAX_FOLDERS", 2)
+    with catalog.transaction() as changes:
+        for name in "abcde":
+            changes.append("search_places", places(spark, name), log="added")
+    assert listed(catalog) == listed(catalog, "added") == list("abcde")
+    assert len(catalog.snapshot().folders("added")) <= 2

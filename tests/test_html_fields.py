@@ -1,4 +1,5 @@
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -89,3 +90,27 @@ def test_refusals_are_recognised_as_a_parser_would(spark):
     expected = [pages.is_blocked(capture(1, "yelp_com", "detail", "a", body)) for body in bodies]
     assert expected == [True] * 6 + [False] * 8
     assert evaluate(spark, lambda body: yelp.is_blocked(F.lit(200), body), bodies) == expected
+
+
+def test_a_refusal_is_the_whole_text_of_its_element(spark):
+    notice = "This page is not available"
+    verdicts = {
+        f"<h1><div>{notice}</div></h1>": True,
+        "<h1>This page is not&#32available</h1>": True,
+        f"<div><h1>{notice}</div>more": True,
+        "<p>" * 50_000 + f"<h1>{notice}</h1>": True,
+        f"<h1>{notice}<div> in French</div></h1>": False,
+        f"<h1><div>{notice}</div> in French</h1>": False,
+        f'<a title="<h1>{notice}</h1>">': False,
+    }
+    assert evaluate(spark, lambda body: yelp.is_blocked(F.lit(200), body), list(verdicts)) == list(verdicts.values())
+    headings = evaluate(spark, lambda body: html_fields.select(body, {"h1": first("h1")})["h1"], list(verdicts))
+    assert [heading == notice for heading in headings] == list(verdicts.values())
+
+
+def test_a_row_of_100_000_cells_is_read_in_linear_time(spark):
+    page, started = "<table><tr>" + "".join(f"<td>{n}" for n in range(100_000)), time.monotonic()
+    assert evaluate(
+        spark, lambda body: html_fields.select(body, {"n": first("td:nth-of-type(2)")})["n"], [page]
+    ) == ["1"]
+    assert time.monotonic() - started < 60

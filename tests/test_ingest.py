@@ -7,9 +7,12 @@ from tests.brute_force import pages
 from tests.brute_force import values as v
 from tests.brute_force.crawl import Crawl
 from tests.helpers import capture, contents, rows_of, stored, table, write_tables
+from venuelake.operators import audit
+from venuelake.operators import captures as capture_ops
 from venuelake.plans import ingest
-from venuelake.queries.pages import extract_restaurants
+from venuelake.queries.pages import extract_restaurants, flatten_json, ubereats_menu
 from venuelake.schemas import CATALOG_TABLES
+from venuelake.sources.geocoder import RateLimit, http_service
 
 LOADED_AT = datetime(2024, 3, 10, 2, 30)
 ALL_TABLES = (*CATALOG_TABLES, "capture_quarantine", "orphan_menu_items")
@@ -69,8 +72,9 @@ def test_ingestion_fills_all_tables_once_however_often_it_is_stopped_or_repeated
     assert logged == [(31, 10, v.content_key("new"), LOADED_AT), (32, 11, v.content_key("old"), LOADED_AT)]
     assert [row["restaurant_uuid"] for row in tables["orphan_menu_items"]] == ["nobody"]
     assert sorted((row["capture_id"], row["entity_key"], row["reason"]) for row in tables["capture_quarantine"]) == [
-        (1, "cut", "malformed_detail"),
+        (1, "cut", "malformed"),
         (1, "late", "no_detail"),
+        (1, "new", "repeat"),
         (4, "new", "http_error"),
         (6, "cut", "malformed"),
     ]
@@ -90,7 +94,7 @@ def test_the_dry_run_accepts_what_is_loaded_and_has_the_detail_pages_hours(spark
     found = rows_of(extract_restaurants(spark, data_dir))
     accepted = [row for row in found if row["reason"] is None]
     assert sorted((row["capture_id"], row["pos"]) for row in accepted) == loaded
-    assert {"shop", "no_detail", "incomplete_gallery"} < {row["reason"] for row in found}
+    assert {"shop", "no_detail", "gallery_incomplete"} < {row["reason"] for row in found}
 
     current = {row["capture_id"] for row in crawl.classify_captures() if row["state"] == "ok"}
     details = [c for c in stored(data_dir, "captures") if c["kind"] == "detail" and c["capture_id"] in current]
@@ -99,3 +103,49 @@ def test_the_dry_run_accepts_what_is_loaded_and_has_the_detail_pages_hours(spark
         week = weeks[row["provider"], row["run_id"], row["entity_key"]]
         expected = [(day, shifts[0] if len(shifts) == 1 else shifts) for day, shifts in week.items()]
         assert list(json.loads(row["open_closed_time"]).items()) == expected
+
+
+def test_a_newly_geocoded_restaurant_merges_by_point_and_a_rerun_parses_nothing(spark, catalog, tmp_path, monkeypatch):
+    old = {
+        "id": 4,
+        "name": "Old",
+        "latitude": 1.0,
+        "longitude": 2.0,
+        "types": "[]",
+        "images": "[]",
+        "open_closed_time": "{}",
+    }
+    catalog.adopt(write_tables(tmp_path / "data", restaurants=[old]), CATALOG_TABLES)
+    reply = {"status": "OK", "results": [{"geometry": {"location": {"lat": 1, "lng": 2}}}]}
+    (tmp_path / "1 Oak Elm, XA 1.json").write_text(json.dumps(reply))
+    service = http_service(f"{tmp_path.as_uri()}/{{address}}.json", RateLimit(calls_per_second=1000))
+
+    ingest.ingest(catalog, table(spark, "captures", CAPTURES), ["grubhub"], service=service, then_merge=True)
+    tables = contents(catalog)
+    assert [row["id"] for row in tables["restaurants"]] == [4] == [
+        row["restaurant_id"] for row in tables["menu_items"][:1]
+    ]
+    assert audit.json_failures({name: catalog.read(name) for name in audit.JSON_RULES}).isEmpty()
+
+    folders = {name: catalog.snapshot().folders(name) for name in CATALOG_TABLES}
+    monkeypatch.setattr(capture_ops.PageReader, "__init__", None)
+    ingest.ingest(catalog, table(spark, "captures", CAPTURES), ["grubhub"], service=service, then_merge=True)
+    assert {name: catalog.snapshot().folders(name) for name in CATALOG_TABLES} == folders
+
+
+def test_a_state_of_21_million_characters_gives_its_menu(spark, tmp_path):
+    section = {"payload": {"standardItemsPayload": {"catalogItems": [{"uuid": "u", "title": "Soup"}]}}}
+    query = {"queryHash": "getStoreV1", "state": {"data": {"catalogSectionsMap": {"a": [section]}}}}
+    state = json.dumps({"padding": "x" * 21_000_000, "queries": [query]})
+    page = f'<main id="main-content"><script>{{}}</script></main><script id="__REACT_QUERY_STATE__">{state}</script>'
+    data = write_tables(tmp_path / "data", captures=[capture(1, "ubereats", "detail", "store", page)])
+    assert [row["name"] for row in rows_of(ubereats_menu(spark, data))] == ["Soup"]
+
+
+def test_a_document_of_40_000_levels_gives_its_leaf(spark, tmp_path):
+    # All but the first two bodies are broken on purpose.
+    bodies = ['{"a":[' * 20_000 + "1.50" + "]}" * 20_000, '{"a": [1], "]": [[]], "a": {"b": "["}}']
+    bodies += ["[1]]", "[1][2]", "[1] [", "[[1]", '{"a": [1}]', "[[1] [2]]", '["1]']
+    captures = [capture(n, "grubhub", "detail", str(n), body) for n, body in enumerate(bodies)]
+    found = rows_of(flatten_json(spark, write_tables(tmp_path / "data", captures=captures)))
+    assert sorted(tuple(row.values()) for row in found) == [(0, ".".join(["a.0"] * 20_000), "1.50"), (1, "a.b", "[")]

@@ -9,11 +9,12 @@ from tests.brute_force.tables import group
 from tests.helpers import assert_same_rows, column, rows_of, stored, table
 from venuelake.learning import cuisine, matcher
 from venuelake.plans import train
-from venuelake.sources.tables import read_table
+from venuelake.schemas import SCHEMAS
 
 
 def test_the_matcher_agrees_with_held_out_verdicts_and_scores_new_pairs_once_loaded(spark, data_dir, tmp_path):
-    restaurants, reviews = read_table(spark, data_dir, "restaurants"), read_table(spark, data_dir, "match_reviews")
+    restaurants = spark.read.schema(SCHEMAS["restaurants"]).parquet(f"{data_dir}/restaurants.parquet")
+    reviews = spark.read.schema(SCHEMAS["match_reviews"]).parquet(f"{data_dir}/match_reviews.parquet")
     predictions = rows_of(train.train_matcher(restaurants, reviews, str(tmp_path / "first")))
     known = set(column(restaurants, "id"))
     assert len(predictions) == sum({r["left_id"], r["right_id"]} <= known for r in stored(data_dir, "match_reviews"))
@@ -43,8 +44,10 @@ def test_the_matcher_agrees_with_held_out_verdicts_and_scores_new_pairs_once_loa
 
 
 def test_venues_agree_with_verdicts_that_were_kept_out_of_training(spark, data_dir, tmp_path):
-    training = read_table(spark, data_dir, "match_reviews").where("(left_id + right_id) % 2 = 0")
-    found = rows_of(train.resolve_venues(read_table(spark, data_dir, "restaurants"), training, str(tmp_path / "out")))
+    reviews = spark.read.schema(SCHEMAS["match_reviews"]).parquet(f"{data_dir}/match_reviews.parquet")
+    training = reviews.where("(left_id + right_id) % 2 = 0")
+    restaurants = spark.read.schema(SCHEMAS["restaurants"]).parquet(f"{data_dir}/restaurants.parquet")
+    found = rows_of(train.resolve_venues(restaurants, training, str(tmp_path / "out")))
     venue, restaurants = {row["id"]: row["venue_id"] for row in found}, stored(data_dir, "restaurants")
     assert len(found) == len(venue) == len(restaurants)
     for venue_id, members in group(found, lambda row: row["venue_id"]).items():
@@ -59,7 +62,8 @@ def test_venues_agree_with_verdicts_that_were_kept_out_of_training(spark, data_d
 
 
 def test_cuisines_are_predicted_for_restaurants_left_out_of_the_model(spark, data_dir, tmp_path):
-    restaurants, menu = read_table(spark, data_dir, "restaurants"), read_table(spark, data_dir, "menu_items")
+    restaurants = spark.read.schema(SCHEMAS["restaurants"]).parquet(f"{data_dir}/restaurants.parquet")
+    menu = spark.read.schema(SCHEMAS["menu_items"]).parquet(f"{data_dir}/menu_items.parquet")
     predictions = rows_of(train.train_cuisine(restaurants, menu, str(tmp_path / "out")))
     cards = group(stored(data_dir, "menu_items"), lambda row: row["restaurant_id"])
     labels = {
@@ -86,3 +90,23 @@ def test_a_restaurants_own_label_never_reaches_its_prediction(spark, tmp_path):
 
     loaded = cuisine.CuisineModel.load(spark, str(tmp_path / "out" / "model"))
     assert_same_rows(loaded.predict(cuisine.menu_words(menu, restaurants.where("id = 3"))), predictions.where("id = 3"))
+
+
+def test_chains_of_namesakes_and_addresses_with_a_suite_are_one_venue(spark, data_dir, tmp_path):
+    chain = [{"id": -n, "name": "Zeta Grill", "address": "7 Yew St", "latitude": n / 10_000} for n in range(1, 61)]
+    suites = [
+        {"id": -100 - n, "name": "Wok Orly", "address": address, "latitude": 5.0}
+        for n, address in enumerate(["12 Oak St", "Suite 4, 12 Oak St"])
+    ]
+    extra = table(spark, "restaurants", [row | {"provider": "grubhub", "longitude": 1.0} for row in chain + suites])
+    restaurants = spark.read.schema(SCHEMAS["restaurants"]).parquet(f"{data_dir}/restaurants.parquet")
+    reviews = spark.read.schema(SCHEMAS["match_reviews"]).parquet(f"{data_dir}/match_reviews.parquet")
+    found = rows_of(train.resolve_venues(restaurants.unionByName(extra), reviews, str(tmp_path / "out")))
+    assert {(row["venue_id"], row["venue_size"]) for row in found if row["id"] < 0} == {(-60, 60), (-101, 2)}
+
+
+def test_thousands_of_cuisines_are_told_apart(spark, tmp_path):
+    restaurants = table(spark, "restaurants", [{"id": n, "types": f'["c{n // 2}"]'} for n in range(4000)])
+    dishes = [{"restaurant_id": n, "name": f"house {dish}{n // 2}"} for n in range(4000) for dish in "abc"]
+    predictions = rows_of(train.train_cuisine(restaurants, table(spark, "menu_items", dishes), str(tmp_path / "out")))
+    assert sum(row["predicted"] == row["label"] for row in predictions) == 4000

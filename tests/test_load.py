@@ -10,7 +10,7 @@ from tests.expected import expected_rows
 from tests.helpers import assert_same_rows, column, contents, record, rows_of, stored, table, write_tables
 from venuelake.operators import record_schema
 from venuelake.operators import records as feed
-from venuelake.plans import ids, load, record_tables, upsert
+from venuelake.plans import ids, load, merge, record_tables, upsert
 from venuelake.queries.records import record_rating_history
 from venuelake.schemas import CATALOG_TABLES
 
@@ -135,7 +135,9 @@ def test_created_tables_have_typed_columns_and_null_for_misfits(spark, tmp_path)
     )
     misfits = dish("b", "abc", rating="4,5", images="x", location="here", late=[1], **{"scraping date": "soon"})
     record_tables.create_tables(feed_of(spark, fitting, misfits), str(tmp_path / "out"))
-    first, second = rows_of(spark.read.parquet(str(tmp_path / "out" / "menu_items")).orderBy("record_id"))
+    first, second = rows_of(
+        spark.read.parquet(str(tmp_path / "out" / "menu_items")).drop("other fields").orderBy("record_id")
+    )
     assert first == {
         **{"record_id": 1, "uuid": "a", "restaurant_id": 12, "rating": 4.5, "images": '["x"]', "late": None},
         **{"location": {"x": 1.0, "y": -2.5}, "Name": "A", "name_": "a", "scraping_date": date(2024, 1, 2)},
@@ -143,9 +145,33 @@ def test_created_tables_have_typed_columns_and_null_for_misfits(spark, tmp_path)
     assert {name: value for name, value in second.items() if value is not None} == {"record_id": 2, "uuid": "b"}
 
 
-def test_records_with_endless_keys_are_refused_rather_than_cut_short(spark):
-    with pytest.raises(ValueError, match="different fields"):
-        record_schema.collect_columns(spark.range(record_schema.MAX_COLUMNS + 1))
+def test_a_record_with_5000_keys_loses_nothing_and_stops_nothing(spark, stocked, tmp_path):
+    fields = {f"key_{n}": str(n) for n in range(5000)}
+    records = feed_of(spark, restaurant("a", **fields))
+    load.load(stocked, records, widen=True)
+    cells = rows_of(load.added_cells(stocked.snapshot(), "restaurants"))
+    assert {cell["column_name"]: cell["value"] for cell in cells} == fields
+    assert len(stocked.read("restaurants").columns) == record_schema.MAX_COLUMNS
+
+    assert record_tables.create_tables(records, str(tmp_path / "out")).count() == 5001
+    (row,) = rows_of(spark.read.parquet(str(tmp_path / "out" / "restaurants")))
+    assert dict(row.pop("other fields")) | row == fields | {"record_id": 1, "uuid": "a"}
+
+
+def test_a_late_dish_finds_its_parent_after_a_merge(spark, catalog):
+    twins = [restaurant(uuid, name="Diner", address="1 Oak") for uuid in "ab"]
+    load.load(catalog, feed_of(spark, dish("early", "b"), *twins))
+    merge.merge(catalog)
+    assert column(load.replay_orphans(catalog), "restaurant_id") == [1]
+
+
+def test_further_sheets_grow_from_load_to_load_and_take_no_record_twice(spark, catalog):
+    offers = [{"SHEET": "offers", "uuid": "a", "rating": "4"}, {"SHEET": "offers", "uuid": "b", "image": "x"}]
+    record_tables.load_sheets(catalog, feed_of(spark, "{", offers[0]))
+    record_tables.load_sheets(catalog, feed_of(spark, "{", *offers))
+    rows = catalog.read(record_tables.sheet_table("offers")).select("id", "uuid", "rating", "image").collect()
+    assert sorted(rows) == [(1, "a", 4.0, None), (2, "b", None, "x")]
+    assert column(catalog.read("sheet_quarantine"), "reason", order="record_id") == ["bad_json"]
 
 
 def test_run_limits_apply_per_spider_and_run(spark):

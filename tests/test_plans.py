@@ -30,9 +30,12 @@ def test_json_and_refusals_are_handled_without_python(plan_of, name):
 
 
 @pytest.mark.parametrize("name", ONE_PASS)
-def test_captures_are_scanned_and_parsed_once_for_all_providers(plan_of, name):
-    found = operators(plan_of(name))
-    assert (found.count("Scan"), found.count("ArrowEvalPython")) == (1, 1)
+def test_pages_are_parsed_once_for_all_providers_and_bodies_are_never_sorted(plan_of, settings, name):
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(name)
+    # One scan picks the current captures, and one fetches their bodies.
+    assert (operators(plan).count("Scan"), operators(plan).count("ArrowEvalPython")) == (2, 1)
+    assert not re.search(r"\) Sort\w*\nInput .*(body|answer)#", plan)
 
 
 @pytest.mark.parametrize("name", PAIRWISE)
@@ -40,10 +43,11 @@ def test_no_join_pairs_every_row_with_every_other(plan_of, name):
     assert not {"CartesianProduct", "BroadcastNestedLoopJoin"} & set(operators(plan_of(name)))
 
 
-def test_the_choice_of_pages_reaches_the_scan_and_refetches_go_before_the_shuffle(plan_of):
+def test_the_choice_of_pages_reaches_the_scan_and_refetches_are_counted_before_the_shuffle(plan_of):
     plan = plan_of("yelp_hours")
     assert re.search(r"PushedFilters: .*EqualTo\(provider,yelp_com\), EqualTo\(kind,detail\)", plan)
-    assert plan.index("partial_max_by(body") < plan.index(") Exchange")
+    (by_page,) = re.findall(r"\) Exchange\nInput (.*)\nArguments: hashpartitioning\(provider", plan)
+    assert "partial_max(" in plan and "body#" not in by_page
 
 
 def test_jobs_that_need_no_payload_do_not_read_it(plan_of):

@@ -48,7 +48,12 @@ def test_ordinals_are_consecutive_for_dense_sparse_and_negative_ids(spark):
     assert_same_rows(relational.with_ordinal(shuffled, "n", ["id", "pos"], within=["run"], after=100), expected)
 
 
-def test_only_small_inputs_are_spread(spark):
-    small, large = (spark.range(size, numPartitions=1) for size in (100, 10**10))
-    assert relational.spread(large) is large
-    assert relational.spread(small).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+def test_the_final_plan_shows_the_hot_key_split(spark, settings, capsys):
+    rows = spark.range(60_000, numPartitions=8).withColumn(
+        "key", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id"))
+    )
+    with settings(EVERY_KEY_LOOKS_LARGE):
+        joined = relational.lookup(rows, rows.groupBy("key").count(), "key")
+        joined.collect()
+        joined.explain()
+    assert "skew=true" in capsys.readouterr().out

@@ -5,13 +5,14 @@ import time
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, capture, column, record, rows_of, table, write_tables
 from venuelake.plans import geocode, publish
 from venuelake.plans.captures import archive_and_verify, triage
 from venuelake.sources import archive
 from venuelake.sources.database import Database
-from venuelake.sources.geocoder import HttpGeocoder, RateLimit
+from venuelake.sources.geocoder import HttpGeocoder, RateLimit, recorded_service
 
 AWKWARD_TEXT = "é🍕 \"'\\ \r\n\N{LINE SEPARATOR}\0 "
 CAPTURES = [
@@ -67,16 +68,30 @@ def test_the_database_follows_inserts_changes_and_removals(spark):
 
 
 def test_an_export_survives_tasks_that_run_again_after_their_commit(spark, monkeypatch):
-    def write_twice(database, name, rows, mode, write=Database._write):
-        write(database, name, rows.where("id < 5"), mode)
-        write(database, name, rows, mode)
+    def write_twice(database, name, rows, write=Database._insert):
+        write(database, name, rows.where("id < 5"))
+        write(database, name, rows)
 
     database, rows = Database.from_settings(spark), spark.range(10)
-    monkeypatch.setattr(Database, "_write", write_twice)
-    database.mirror("numbers", rows)
+    monkeypatch.setattr(Database, "_insert", write_twice)
+    database.upsert("numbers", rows)
     assert_same_rows(database.read("numbers"), rows)
 
 
+def test_an_export_adds_new_columns_and_a_foreign_key_that_the_database_enforces(spark, tmp_path):
+    database = Database.from_settings(spark)
+    menu = [{"id": 1, "restaurant_id": 1}, {"id": 2, "restaurant_id": 9}]
+    tables = {"restaurants": [{"id": 1}], "menu_items": menu, "rating_log": []}
+    frames = {name: table(spark, name, rows) for name, rows in tables.items()}
+    publish.export(frames, database)
+    frames["menu_items"] = frames["menu_items"].withColumn("price", F.lit("$1"))
+    publish.export(frames, database, refused=str(tmp_path / "refused"))
+    assert database.read("menu_items").select("id", "price").collect() == [(1, "$1")]
+    assert column(spark.read.parquet(str(tmp_path / "refused")), "id") == [2]
+    with pytest.raises(Exception, match="foreign key"):
+        database.delete_others("restaurants", frames["rating_log"])
+
+
 def records_at(spark, addresses):
     rows = [record(n, {"SHEET": "restaurants", "uuid": n, "address": address}) for n, address in enumerate(addresses)]
     return table(spark, "spider_records", rows)
@@ -122,3 +137,22 @@ def test_the_http_geocoder_quotes_the_address_and_reports_outages(tmp_path):
     assert geocoder("1 Oak #2") == [(1.5, -2.0)]
     with pytest.raises(OSError):
         geocoder("elsewhere")
+
+
+def test_a_bad_answer_fails_only_its_own_address(spark, catalog, tmp_path):
+    # Made-up answers of a service in trouble.
+    for address, body in {"good": '[{"lat": 1, "lon": 2}]', "error": '{"error": "quota"}', "page": "<html>"}.items():
+        (tmp_path / address).write_text(body)
+    geocoder, limit = HttpGeocoder(f"{tmp_path.as_uri()}/{{address}}"), RateLimit(1000, workers=1, first_backoff_s=0)
+    asked = geocode.geocode_new_addresses(catalog, records_at(spark, ["good", "error", "page"]), geocoder, limit)
+    assert column(asked, "status", order="address") == ["failed", "found", "failed"]
+
+
+def test_no_saved_request_is_made_again(spark, catalog):
+    replies = [{"reply_id": 1, "address": "missed", "status": 200, "body": '{"status": "ZERO_RESULTS"}'}]
+    service = recorded_service(table(spark, "geocoder_replies", replies))
+    addresses = table(spark, "address string", [{"address": "missed"}, {"address": "silent"}])
+    for max_requests in (1, 2):
+        geocode.request_points(catalog, addresses, service, max_requests)
+    requests = catalog.read("geocoder_requests").select("address", "attempt", "outcome").collect()
+    assert sorted(requests) == [("missed", 1, "miss"), ("silent", 1, "failed"), ("silent", 2, "failed")]

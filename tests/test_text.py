@@ -76,3 +76,8 @@ def test_a_canonical_url_is_the_redirect_target_or_the_page_without_its_query(sp
 def test_texts_share_a_typo_key_only_if_one_slip_apart(spark):
     word, *others = map(set, evaluate(spark, text.typo_keys, ["burrito", "burito", "burriot", "burrata"]))
     assert [bool(word & other) for other in others] == [True, True, False]
+
+
+def test_folding_removes_accents_but_not_vowel_signs(spark):
+    folded = evaluate(spark, text.fold, ["Café", "CAFE", "Cafe\N{COMBINING ACUTE ACCENT}", "กิน", "กัน", "कुल", "कल"])
+    assert folded[:3] == ["cafe"] * 3 and len(set(folded[3:])) == 4

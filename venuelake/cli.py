@@ -2,27 +2,29 @@
 
 import argparse
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from venuelake.operators.audit import JSON_RULES
 from venuelake.operators.records import within_run_limits
-from venuelake.plans import captures, geocode, ingest, load, merge, publish, train, upsert
+from venuelake.plans import captures, geocode, ingest, load, merge, publish, record_tables, train, upsert
 from venuelake.providers import PROVIDERS
 from venuelake.queries import all_queries
-from venuelake.schemas import CATALOG_TABLES
+from venuelake.schemas import CATALOG_TABLES, SCHEMAS
 from venuelake.session import build_session
 from venuelake.sources.archive import read_archive
 from venuelake.sources.catalog import Catalog
 from venuelake.sources.database import URL_SETTING, Database
-from venuelake.sources.geocoder import HttpGeocoder, RateLimit
-from venuelake.sources.tables import read_table
+from venuelake.sources.geocoder import HttpGeocoder, RateLimit, http_service
 from venuelake.streaming import arrivals, assembly, summaries
 from venuelake.streaming.load import load_records
 
 # Each stream's input table and job.
 STREAMS = {
     "records": ("spider_records", load_records),
+    "widening-records": ("spider_records", partial(load_records, widen=True)),
     "crawl-health": ("captures", summaries.watch_crawl_health),
     "assembly": ("captures", assembly.assemble_restaurants),
     "ratings": ("rating_log", summaries.track_current_ratings),
@@ -42,12 +44,26 @@ def ingest_captures(catalog: Catalog, options: argparse.Namespace) -> None:
 
 def refresh_catalog(catalog: Catalog, options: argparse.Namespace) -> None:
     """Load the captured pages of all providers, then merge duplicates."""
-    ingest.refresh(catalog, _captures(catalog, options))
+    service = http_service(options.url, RateLimit(options.calls_per_second)) if options.url else None
+    ingest.ingest(catalog, _captures(catalog, options), service=service, then_merge=True)
+
+
+def update_from_records(catalog: Catalog, options: argparse.Namespace) -> None:
+    """Geocode the spider records' new addresses, load the records, and merge duplicates."""
+    records = catalog.spark.read.schema(SCHEMAS["spider_records"]).parquet(f"{options.data}/spider_records.parquet")
+    service = http_service(options.url, RateLimit(options.calls_per_second))
+    ingest.update_catalog(catalog, records, service, options.max_requests)
+
+
+def append_other_sheets(catalog: Catalog, options: argparse.Namespace) -> None:
+    """Load the records of all further sheets into typed tables of their own."""
+    records = catalog.spark.read.schema(SCHEMAS["spider_records"]).parquet(f"{options.data}/spider_records.parquet")
+    record_tables.load_sheets(catalog, records)
 
 
 def append_records(catalog: Catalog, options: argparse.Namespace) -> None:
     """Append spider records to the restaurant, menu and rating tables."""
-    records = read_table(catalog.spark, options.data, "spider_records")
+    records = catalog.spark.read.schema(SCHEMAS["spider_records"]).parquet(f"{options.data}/spider_records.parquet")
     load.load(catalog, within_run_limits(records) if options.run_limits else records, widen=options.widen)
     if options.replay_orphans:
         load.replay_orphans(catalog)
@@ -55,7 +71,7 @@ def append_records(catalog: Catalog, options: argparse.Namespace) -> None:
 
 def upsert_records(catalog: Catalog, options: argparse.Namespace) -> None:
     """Apply spider records in place, by uuid."""
-    records = read_table(catalog.spark, options.data, "spider_records")
+    records = catalog.spark.read.schema(SCHEMAS["spider_records"]).parquet(f"{options.data}/spider_records.parquet")
     upsert.upsert_restaurants(catalog, records)
     upsert.upsert_menu_items(catalog, records)
 
@@ -67,29 +83,29 @@ def merge_catalog(catalog: Catalog, options: argparse.Namespace) -> None:
 
 def geocode_addresses(catalog: Catalog, options: argparse.Namespace) -> None:
     """Ask a geocoding service about new addresses, then place the restaurants that lack a point."""
-    records = read_table(catalog.spark, options.data, "spider_records")
+    records = catalog.spark.read.schema(SCHEMAS["spider_records"]).parquet(f"{options.data}/spider_records.parquet")
     limit = RateLimit(options.calls_per_second)
     asked = geocode.geocode_new_addresses(catalog, records, HttpGeocoder(options.url), limit)
     asked.groupBy("status").count().show()
-    geocode.backfill_coordinates(catalog)
+    geocode.place_restaurants(catalog)
 
 
 def audit_catalog(catalog: Catalog, options: argparse.Namespace) -> int:
     """Check the JSON columns. The exit status is 1 if any value fails."""
     summary = publish.audit_json(_tables(catalog, JSON_RULES), options.report).cache()
     summary.show(truncate=False)
-    return 0 if summary.where("NOT passed").isEmpty() else 1
+    return 0 if summary.where(~F.col("passed")).isEmpty() else 1
 
 
 def export_catalog(catalog: Catalog, options: argparse.Namespace) -> None:
     """Mirror the three tables into the database at the setting spark.venuelake.jdbc.url."""
     database = Database(catalog.spark, catalog.spark.conf.get(URL_SETTING), connections=options.connections)
-    publish.export(_tables(catalog, CATALOG_TABLES), database)
+    publish.export(_tables(catalog, CATALOG_TABLES), database, options.foreign_key)
 
 
 def archive_captures(catalog: Catalog, options: argparse.Namespace) -> None:
     """Add captures to the catalog's JSON-lines archive, and set its unreadable lines aside."""
-    fetched = read_table(catalog.spark, options.data, "captures")
+    fetched = catalog.spark.read.schema(SCHEMAS["captures"]).parquet(f"{options.data}/captures.parquet")
     captures.archive_and_verify(fetched, _archive(catalog), options.report)
 
 
@@ -125,7 +141,7 @@ def _archive(catalog: Catalog) -> str:
 
 def _captures(catalog: Catalog, options: argparse.Namespace) -> DataFrame:
     if options.data:
-        return read_table(catalog.spark, options.data, "captures")
+        return catalog.spark.read.schema(SCHEMAS["captures"]).parquet(f"{options.data}/captures.parquet")
     return read_archive(catalog.spark, _archive(catalog)).captures
 
 
@@ -159,6 +175,13 @@ def build_parser() -> argparse.ArgumentParser:
     loading.add_argument("--run-limits", action="store_true", help="skip records beyond their spider's limit per run")
     loading.add_argument("--replay-orphans", action="store_true", help="then load dishes that preceded their parent")
     command("upsert", upsert_records, needs_data=True)
+    command("sheets", append_other_sheets, needs_data=True)
+
+    updating = command("update", update_from_records, needs_data=True)
+    updating.add_argument("--max-requests", type=int, default=3, help="per address, if requests fail")
+    for options in (updating, refreshing):
+        options.add_argument("--url", required=options is updating, help="a geocoder's URL, with {address} in it")
+        options.add_argument("--calls-per-second", type=float, default=RateLimit.calls_per_second)
 
     merging = command("merge", merge_catalog)
     merging.add_argument("--menus-per-restaurant", action="store_true", help="rather than table-wide")
@@ -169,7 +192,11 @@ def build_parser() -> argparse.ArgumentParser:
 
     for options in (command("audit", audit_catalog), command("archive", archive_captures, needs_data=True)):
         options.add_argument("--report", required=True, help="a new folder for the rows that fail")
-    command("export", export_catalog).add_argument("--connections", type=int, default=Database.connections)
+    exporting = command("export", export_catalog)
+    exporting.add_argument("--connections", type=int, default=Database.connections)
+    exporting.add_argument(
+        "--foreign-key", metavar="FOLDER", help="tie menus to restaurants, and write refused rows to this new folder"
+    )
 
     streaming = command("stream", follow_stream)
     streaming.add_argument("job", choices=list(STREAMS))

@@ -48,7 +48,7 @@ def week_of_all_mentions(days: Column) -> Column:
 
 def _by_weekday(days: Column) -> Column:
     def group(bound: Column) -> Column:
-        return F.transform(F.expr("sequence(0, 6)"), lambda number: F.filter(bound, lambda d: d.day_no == number))
+        return F.transform(F.sequence(F.lit(0), F.lit(6)), lambda number: F.filter(bound, lambda d: d.day_no == number))
 
     return F.filter(let(days, group), lambda mentions: F.size(mentions) > 0)
 

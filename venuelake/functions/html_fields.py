@@ -126,7 +126,7 @@ def _arrow_type(fields: Mapping[str, Field]) -> pa.DataType:
 class _Element:
     """A stretch of the page: the element spans ``opened:closed`` and its content ``start:end``."""
 
-    __slots__ = ("tag", "attributes", "parent", "opened", "start", "end", "closed")
+    __slots__ = ("tag", "attributes", "parent", "opened", "start", "end", "closed", "nth_of_type")
 
     def __init__(self, tag: str, attributes: str, parent: "_Element | None", opened: int, start: int):
         self.tag, self.attributes, self.parent = tag, attributes, parent
@@ -162,6 +162,7 @@ class _Page:
         self.by_tag = defaultdict(list)
         self.children = defaultdict(list)
         self.open_tags = defaultdict(int)
+        self.namesakes = defaultdict(int)
         self.root = self.innermost = _Element("", "", None, 0, 0)
         for token in _TAG.finditer(html):
             raw_tag, raw_attributes, _, closing, tag, attributes = token.groups()
@@ -178,6 +179,8 @@ class _Page:
 
     def _add(self, tag: str, attributes: str, token: re.Match) -> _Element:
         element = _Element(tag, attributes, self.innermost, *token.span())
+        self.namesakes[self.innermost, tag] += 1
+        element.nth_of_type = self.namesakes[self.innermost, tag]
         self.children[self.innermost].append(element)
         self.by_tag[tag].append(element)
         return element
@@ -227,8 +230,7 @@ class _Page:
         if pseudo == "contains":
             return any(argument in text for text in self._own_texts(element))
         if pseudo == "nth-of-type":
-            namesakes = [sibling for sibling in self.children[element.parent] if sibling.tag == element.tag]
-            return namesakes.index(element) + 1 == int(argument)
+            return element.nth_of_type == int(argument)
         if value not in element.attributes and "&" not in element.attributes:
             return False
         actual = element.attribute(name)

@@ -4,6 +4,7 @@ Spark expressions cannot recurse, so the documents pass through Python in Arrow
 """
 
 import json
+import re
 import sys
 from collections.abc import Collection
 
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 # Tasks carry this module with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_STRING_OR_BRACKET = re.compile(r'"(?:[^"\\]++|\\.)*+"?|([\[{])|([\]}])')
+
 
 def leaves(text: Column) -> Column:
     """A map from dotted path to the scalar there, as written; null unless the text is an object or list."""
@@ -58,10 +61,36 @@ def _members(pairs: list[tuple]) -> dict:
     return members
 
 
+def _load(text: str) -> dict | list:
+    """Parse one container at a time, with ``[]`` in place of those inside it, so that no depth is too great."""
+    decoder = json.JSONDecoder(parse_int=str, parse_float=str, parse_constant=_reject, object_pairs_hook=tuple)
+
+    def container(pieces: list[str], children: list) -> dict | list:
+        flat, waiting = decoder.decode("[]".join(pieces)), iter(children)
+        if isinstance(flat, list):
+            return [next(waiting) if value == [] else value for value in flat]
+        return _members([(key, next(waiting) if value == [] else value) for key, value in flat])
+
+    unfinished, start = [([], [])], 0
+    for token in _STRING_OR_BRACKET.finditer(text):
+        if token[1]:
+            unfinished[-1][0].append(text[start : token.start()])
+            unfinished.append(([], []))
+            start = token.start()
+        elif token[2] and len(unfinished) > 1:
+            pieces, children = unfinished.pop()
+            unfinished[-1][1].append(container([*pieces, text[start : token.end()]], children))
+            start = token.end()
+    before, documents = unfinished[0]
+    if len(documents) != 1 or "".join([*before, text[start:]]).strip(" \t\r\n"):
+        raise ValueError("the text is not exactly one object or list")
+    return documents[0]
+
+
 def _walk(text: str, free_keys_under: frozenset[str] | None) -> dict[str, str | None] | None:
     try:
-        root = json.loads(text, parse_int=str, parse_float=str, parse_constant=_reject, object_pairs_hook=_members)
-    except (ValueError, RecursionError):
+        root = _load(text)
+    except ValueError:
         return None
     found = {}
     # The stack visits the document backwards, so the first value seen for a path is the one that wins.

@@ -42,7 +42,9 @@ _NEXT_MARKED = (
     rf'\G((?:[^"]++|"(?!=){_CHARACTERS}"|"{_CHARACTERS}":)*+)(?:(")=([{{\[=]{_CHARACTERS}")|"=([^"]*+)")'
 )
 _CLOSING_KEY = "end of the enclosed document"
-_NO_LIMITS = "'maxStringLen', '2000000000', 'maxNestingDepth', '2000000000'"
+# Without these options, from_json silently gives null for a very long string or a very deep document.
+NO_LIMITS = {"maxStringLen": "2000000000", "maxNestingDepth": "2000000000"}
+_NO_LIMITS = ", ".join(f"'{option}', '{value}'" for option, value in NO_LIMITS.items())
 _STRICT = f"""{_NO_LIMITS}, 'maxNumLen', '2000000000', 'columnNameOfCorruptRecord', '_corrupt',
     'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'"""
 

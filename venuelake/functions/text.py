@@ -1,18 +1,21 @@
 """Cleaning, comparing and converting text. White space and letter case follow Unicode."""
 
+import re
 import unicodedata
 from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from venuelake.functions.columns import ColumnOrName, as_column
+from venuelake.functions.columns import ColumnOrName, as_column, let
 
 # The characters with the Unicode property White_Space.
 WHITE_SPACE = "\t\n\v\f\r " + "".join(
     map(chr, (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000))
 )
 DECIMAL = r"-?[0-9]+(?:\.[0-9]+)?"
+# The Unicode blocks of combining diacritical marks. Other marks, such as Thai or Devanagari vowels, are not accents.
+_ACCENTS = r"[\u0300-\u036f\u1ab0-\u1aff\u1dc0-\u1dff\u20d0-\u20ff\ufe20-\ufe2f]+"
 
 
 def trim(text: ColumnOrName) -> Column:
@@ -55,7 +58,7 @@ def _accented_letters() -> tuple[str, str]:
     bases = {}
     for letter in filter(unicodedata.decomposition, map(chr, range(0xC0, 0x3100))):
         base, *marks = unicodedata.normalize("NFD", letter)
-        if base != letter and not letter.isspace() and all(unicodedata.category(m) == "Mn" for m in marks):
+        if base != letter and not letter.isspace() and all(re.match(_ACCENTS, mark) for mark in marks):
             bases[letter] = base
     return "".join(bases), "".join(bases.values())
 
@@ -69,7 +72,7 @@ def fold(text: ColumnOrName) -> Column:
     text = as_column(text)
     # Going through capitals makes a sharp s equal to "ss". Spark would drop an upper() directly inside a lower().
     capitals = replace(F.upper(text), "\N{LATIN CAPITAL LETTER SHARP S}", "SS")
-    unaccented = F.regexp_replace(F.translate(capitals, *_accented_letters()), r"\p{Mn}+", "")
+    unaccented = F.regexp_replace(F.translate(capitals, *_accented_letters()), _ACCENTS, "")
     return F.lower(F.when(F.length(text) == F.octet_length(text), text).otherwise(unaccented))
 
 
@@ -133,18 +136,18 @@ def repair_encoding(text: ColumnOrName) -> Column:
 def words(text: ColumnOrName) -> Column:
     """The folded words of a text, in order. Apostrophes do not split a word, and ``&`` is one."""
     plain = replace(F.regexp_replace(fold(text), "['\N{RIGHT SINGLE QUOTATION MARK}]", ""), "&", " and ")
-    return F.regexp_extract_all(or_blank(plain), F.lit(r"[\p{L}\p{N}]+"), 0)
+    return F.regexp_extract_all(or_blank(plain), F.lit(r"[\p{L}\p{N}][\p{L}\p{M}\p{N}]*"), 0)
 
 
-def typo_keys(key: ColumnOrName, max_length: int = 200) -> Column:
-    """Hashes of the text and of each way to drop one character. Texts one slip apart share one.
+def typo_keys(key: ColumnOrName) -> Column:
+    """Hashes of the text's characters, in any order: first of all of them, then of all but each one.
 
-    That work grows with the square of the length, so a text too long to be a name gets only its own hash.
+    Texts one slip apart share a key. So do anagrams, which a caller tells apart by their edit distance.
     """
-    key = as_column(key)
 
-    def without_character_after(kept: Column) -> Column:
-        return F.xxhash64(F.concat(F.left(key, kept), F.substr(key, kept + 2)))
+    def sums(codes: Column) -> Column:
+        total = F.aggregate(codes, F.lit(0).cast("long"), lambda so_far, code: so_far + code)
+        left_out = F.array_distinct(F.array_prepend(codes, 0))
+        return let(total, lambda whole: F.transform(left_out, lambda code: whole - code))
 
-    variants = F.transform(F.sequence(F.lit(0), F.length(key)), without_character_after)
-    return F.when(F.length(key) <= max_length, F.array_distinct(variants)).otherwise(F.array(F.xxhash64(key)))
+    return let(F.transform(F.split(key, ""), lambda character: F.hash(character)), sums)

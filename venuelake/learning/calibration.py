@@ -12,7 +12,7 @@ def calibrate_ratings(restaurants: DataFrame, standard: str = "google_restaurant
     rated = restaurants.where(geo.has_point() & (F.col("rating") > 0))
     latest = rated.groupBy("provider", *point).agg(F.max_by("rating", "id").alias("x"))
     is_standard = F.col("provider") == standard
-    pairs = latest.where(~is_standard).join(latest.where(is_standard).selectExpr(*point, "x AS y"), point)
+    pairs = latest.where(~is_standard).join(latest.where(is_standard).select(*point, F.col("x").alias("y")), point)
     varies = F.min("x") < F.max("x")
     residual_squares = F.regr_syy("y", "x") - F.regr_slope("y", "x") * F.regr_sxy("y", "x")
     return pairs.groupBy("provider").agg(

@@ -1,35 +1,41 @@
 """A restaurant's main category from the words on its menu, by naive Bayes.
 
 The model is a table of how many menus of each label hold each word, so training is an aggregation and
-prediction a join, with no limit on vocabulary or menu size. Counts also make held-out prediction
+prediction a lookup, with no limit on vocabulary or menu size. Counts also make held-out prediction
 exact and free: taking a restaurant's own words out of them gives the model trained without it.
 """
 
+import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuelake.functions import strict_json, text
 from venuelake.functions.columns import let
-from venuelake.operators.relational import lookup, spread
-from venuelake.sources.workspace import materialize, write_table
+from venuelake.operators.relational import lookup
+from venuelake.sources.workspace import materialize
 
 # Every menu holds this word, so its count for a label is that label's number of menus.
 _ANY_MENU = ""
 _SMOOTHING = 0.5
+_WORDS_PER_SHARD = 500_000
+_PREDICTIONS = pa.schema({"id": pa.int64(), "label": pa.string(), "predicted": pa.string(), "confidence": pa.float64()})
 
 
 def menu_words(menu: DataFrame, restaurants: DataFrame, min_dishes: int = 3) -> DataFrame:
     """Distinct ``(id, label, word)`` rows for the restaurants with enough dishes; ``label`` may be null."""
-    rows = menu.selectExpr("restaurant_id AS id", "name", "description").distinct()
+    rows = menu.select(F.col("restaurant_id").alias("id"), "name", "description").distinct()
     sizes = rows.groupBy("id").agg(F.count_distinct(text.label_key("name")).alias("dishes"))
     label = let(F.get(strict_json.strings("types"), 0), lambda first: F.when(first != "", first))
     eligible = restaurants.join(sizes.where(F.col("dishes") >= min_dishes), "id").select("id", label.alias("label"))
     # A word says more in a dish's name than in its description, so the two are counted apart.
     described = F.transform(text.words("description"), lambda word: F.concat(F.lit("with "), word))
     all_words = F.concat(F.array(F.lit(_ANY_MENU)), text.words("name"), described)
-    words = spread(rows).select("id", F.explode(all_words).alias("word")).distinct()
+    words = rows.select("id", F.explode(all_words).alias("word")).distinct()
     return materialize(lookup(words, eligible, "id", "inner"))
 
 
@@ -42,39 +48,61 @@ class CuisineModel:
     @classmethod
     def train(cls, words: DataFrame, path: str) -> "CuisineModel":
         """Learn from the labelled ones of the :func:`menu_words`, and save the model in a new folder."""
-        labelled = words.where("label IS NOT NULL").withColumnRenamed("label", "cuisine")
+        labelled = words.where(F.col("label").isNotNull()).withColumnRenamed("label", "cuisine")
         vocabulary = words.agg(F.count_distinct("word")).scalar()
         totals = labelled.groupBy("cuisine").agg(F.count("*").alias("total"))
         totals = totals.withColumn("total", F.col("total") + vocabulary * _SMOOTHING)
         counts = labelled.groupBy("word", "cuisine").agg(F.count("*").alias("menus"))
-        return cls(write_table(lookup(counts, totals, "cuisine"), path))
+        lookup(counts, totals, "cuisine").write.parquet(path)
+        return cls.load(words.sparkSession, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "CuisineModel":
         return cls(spark.read.parquet(path))
 
     def predict(self, words: DataFrame, leave_out_own: bool = False) -> DataFrame:
-        """``(id, label, predicted, confidence)``. Set ``leave_out_own`` for the words that it was trained on."""
-        own = F.expr("int(label <=> cuisine)") if leave_out_own else F.lit(0)
-        evidence = lookup(spread(words, "id"), self.counts, "word", "inner")
-        evidence = evidence.withColumns({"own": own, "menus": F.col("menus") - own})
-        # Whole millionths add up to the same sum in any order.
-        weight = (F.log1p(F.col("menus") / _SMOOTHING) * 1e6).cast("bigint")
-        candidates = evidence.groupBy("id", "cuisine", "own", "total").agg(
-            (F.sum(weight) / 1e6).alias("weight"), F.max("menus").alias("prior")
-        )
-        lengths = words.groupBy("id", "label").agg(F.count("*").alias("words"))
-        score = F.expr(f"ln(prior) + weight + words * ln({_SMOOTHING}D / (total - own * words))")
-        scored = lengths.join(candidates.where("prior > 0"), "id", "left").withColumn("score", score)
-        odds = scored.withColumn("odds", F.exp(F.col("score") - F.max("score").over(Window.partitionBy("id"))))
-        return odds.groupBy("id", "label").agg(
-            F.max(F.struct("score", "cuisine")).cuisine.alias("predicted"),
-            F.round(1 / F.sum("odds"), 6).alias("confidence"),
+        """``(id, label, predicted, confidence)``. Set ``leave_out_own`` for the words that it was trained on.
+
+        Menus are dealt into shards. A shard fetches each of its words' counts once, as a sparse vector over
+        the cuisines, and adds up those vectors per menu, so there is never a row per menu, word and cuisine.
+        """
+
+        def classify(menus: pa.Table, model: pa.Table) -> pa.Table:
+            model = model.sort_by([("word", "ascending"), ("cuisine", "descending")])
+            cuisines = model.filter(pc.equal(model["word"], _ANY_MENU))
+            names, priors, totals = (cuisines[name].to_numpy() for name in ("cuisine", "menus", "total"))
+            slots, counts = pc.index_in(model["cuisine"], cuisines["cuisine"]).to_numpy(), model["menus"].to_numpy()
+            known, lengths = pc.value_counts(model["word"]).flatten()
+            vectors = pa.ListArray.from_arrays(np.append(0, lengths.to_numpy().cumsum()), np.arange(model.num_rows))
+
+            numbered = menus.append_column("vector", pc.index_in(menus["word"], known)).sort_by("vector")
+            rows = numbered.group_by(["id", "label"], use_threads=False).aggregate([("vector", "list")]).to_pylist()
+            for row in rows:
+                own, n_words = (names == row["label"]) & leave_out_own, len(row["vector_list"])
+                possible = np.flatnonzero(priors > own)
+                if len(possible):
+                    entries = vectors.take(pa.array(row["vector_list"], pa.int32())).flatten().to_numpy()
+                    weights = np.log1p((counts[entries] - own[slots[entries]]) / _SMOOTHING)
+                    scores = np.log((priors - own)[possible])
+                    scores += np.bincount(slots[entries], weights, len(names))[possible]
+                    scores += n_words * np.log(_SMOOTHING / (totals - own * n_words)[possible])
+                    row["predicted"] = names[possible[scores.argmax()]]
+                    row["confidence"] = round(1 / np.exp(scores - scores.max()).sum(), 6)
+            return pa.Table.from_pylist(rows, _PREDICTIONS)
+
+        n_shards = max(math.ceil(words.count() / _WORDS_PER_SHARD), words.sparkSession.sparkContext.defaultParallelism)
+        sharded = words.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(n_shards)))
+        wanted = materialize(lookup(sharded.select("shard", "word").distinct(), self.counts, "word", "inner"))
+        return (
+            sharded.groupBy("shard")
+            .cogroup(wanted.groupBy("shard"))
+            .applyInArrow(classify, "id long, label string, predicted string, confidence double")
         )
 
 
 def accuracy(predictions: DataFrame) -> DataFrame:
     """One row: how many predictions have a label, and the share of them that agree with it."""
-    return predictions.where("label IS NOT NULL").agg(
-        F.count("*").alias("restaurants"), F.avg(F.expr("int(predicted <=> label)")).alias("accuracy")
+    return predictions.where(F.col("label").isNotNull()).agg(
+        F.count("*").alias("restaurants"),
+        F.avg(F.col("predicted").eqNullSafe(F.col("label")).cast("int")).alias("accuracy"),
     )

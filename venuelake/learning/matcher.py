@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venuelake.functions import geo, text
-from venuelake.operators.relational import lookup, spread, with_computed
+from venuelake.functions.columns import let
+from venuelake.operators.relational import lookup, with_computed
 from venuelake.session import concurrently
 
 # What providers add to a name: a leading article, and a branch, town or tag list after it.
@@ -23,7 +24,7 @@ PROFILE_COLUMNS = ("core_name", "name_words", "address_words", "latitude", "long
 
 def profiles(restaurants: DataFrame) -> DataFrame:
     """Each restaurant's ``id`` with the normalised ``PROFILE_COLUMNS`` that comparisons use."""
-    return spread(restaurants).select(
+    return restaurants.select(
         "id",
         F.array_join(text.words(F.regexp_replace("name", _NAME_DECORATION, " ")), " ").alias("core_name"),
         text.words("name").alias("name_words"),
@@ -56,14 +57,26 @@ def _similarities() -> dict[str, Column]:
         "spelling": F.when(F.least(*lengths) > 0, (1 - edits / F.greatest(*lengths)) ** 4),
         "wording": overlap("name_words"),
         "locality": overlap("address_words") ** 2,
-        "doorstep": (street_key("left.address_words") == street_key("right.address_words")).cast("double"),
+        "doorstep": F.arrays_overlap(doorsteps("left.address_words"), doorsteps("right.address_words")).cast("double"),
         "closeness": F.exp(-distance / _NEARBY_M),
     }
 
 
-def street_key(address_words: str) -> Column:
-    """The house number and first word of the street, on which providers agree; null without an address."""
-    return F.when(F.size(address_words) > 0, F.slice(address_words, 1, 2))
+def doorsteps(address_words: str) -> Column:
+    """Every number in an address with the name after it, on which providers agree; null without an address.
+
+    The last word is no street, but often the country after a postal code. An address without such a
+    pair is its own doorstep.
+    """
+
+    def with_street(number: Column, position: Column) -> Column:
+        street = F.get(address_words, position + 1)
+        is_doorstep = number.rlike(r"\A\d") & street.rlike(r"\D") & (position + 2 < F.size(address_words))
+        return F.when(is_doorstep, F.concat_ws(" ", number, street))
+
+    found = F.array_distinct(F.array_compact(F.transform(address_words, with_street)))
+    whole = F.when(F.size(address_words) > 0, F.array(F.array_join(address_words, " ")))
+    return let(found, lambda pairs: F.when(F.size(pairs) > 0, pairs).otherwise(whole))
 
 
 def _features() -> Column:
@@ -80,11 +93,14 @@ class Matcher:
     def train(cls, reviewed: DataFrame) -> "Matcher":
         """Learn from pairs with ``features`` and a ``same_venue`` verdict; unsure ones are skipped."""
         # Two self-evident examples keep the fit defined when there are no verdicts, or only of one kind.
-        evident = reviewed.sparkSession.range(2, numPartitions=1).selectExpr(
-            f"array_repeat(id * 2D - 1, {len(_MEASURES) + 1}) AS features", "id = 1 AS same_venue"
+        evident = reviewed.sparkSession.range(2, numPartitions=1).select(
+            F.array_repeat(F.col("id") * 2.0 - 1, len(_MEASURES) + 1).alias("features"),
+            (F.col("id") == 1).alias("same_venue"),
+        )
+        examples = reviewed.where(F.col("same_venue").isNotNull()).select("features", "same_venue").unionByName(evident)
+        training = examples.select(
+            array_to_vector("features").alias("features"), F.col("same_venue").cast("double").alias("label")
         )
-        examples = reviewed.where("same_venue IS NOT NULL").select("features", "same_venue").unionByName(evident)
-        training = examples.select(array_to_vector("features").alias("features"), F.expr("double(same_venue) AS label"))
         return cls(LogisticRegression(regParam=0.01, tol=1e-4).fit(training))
 
     @classmethod
@@ -113,9 +129,9 @@ def held_out_probabilities(reviewed: DataFrame, folds: int = 3) -> DataFrame:
 
 def precision_and_recall(predictions: DataFrame) -> DataFrame:
     """One row on how ``predicted`` compares with the verdicts."""
-    return predictions.where("same_venue IS NOT NULL").selectExpr(
-        "count(*) AS pairs",
-        "try_divide(count_if(predicted AND same_venue), count_if(predicted)) AS precision",
-        "try_divide(count_if(predicted AND same_venue), count_if(same_venue)) AS recall",
-        "avg(int(predicted = same_venue)) AS accuracy",
+    return predictions.where(F.col("same_venue").isNotNull()).select(
+        F.count("*").alias("pairs"),
+        F.try_divide(F.count_if(F.col("predicted") & F.col("same_venue")), F.count_if("predicted")).alias("precision"),
+        F.try_divide(F.count_if(F.col("predicted") & F.col("same_venue")), F.count_if("same_venue")).alias("recall"),
+        F.avg((F.col("predicted") == F.col("same_venue")).cast("int")).alias("accuracy"),
     )

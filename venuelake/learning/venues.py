@@ -6,14 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venuelake.functions import geo, text
+from venuelake.functions.columns import or_empty
 from venuelake.learning import matcher
-from venuelake.operators.blocking import find_partners
+from venuelake.operators.blocking import connect_members
 from venuelake.operators.merging import links_by_key, with_clusters
-from venuelake.operators.relational import lookup, spread, union_all
+from venuelake.operators.relational import lookup
 from venuelake.sources.workspace import materialize
 
-# The width of a blocking cell, about 2 km.
+# The widths of the blocking cells: about 2 km, and about 200 m for rows whose addresses need not agree.
 _CELL_DEGREES = 0.02
+_FINE_CELL_DEGREES = 0.002
 
 
 def resolve_venues(
@@ -22,8 +24,8 @@ def resolve_venues(
     """``(id, venue_id, venue_size)`` for every restaurant, given their :func:`matcher.profiles`.
 
     Rows with one provider id always share a venue. Other rows are candidates if their names are at most
-    a slip apart and they agree in street and map cell as far as both have them, and the model decides.
-    Matches chain, so the default threshold is stricter than an even chance.
+    a slip apart and they either lie close together or agree in doorstep and map cell as far as both have
+    them. The model decides. Matches chain, so the default threshold is stricter than an even chance.
     """
     distinct = materialize(profiles.groupBy(*matcher.PROFILE_COLUMNS).agg(F.min("id").alias("id")))
 
@@ -34,13 +36,9 @@ def resolve_venues(
     # Rows with equal profiles search as one, provided the model finds such a profile telling enough.
     originals = distinct.where(_is_identifiable()).withColumnRenamed("id", "left_id")
     copies = lookup(profiles, originals, matcher.PROFILE_COLUMNS, "inner", nulls_match=True)
-    edges = union_all(
-        [
-            links_by_key(restaurants.where("uuid != ''"), ["provider", "uuid"]).toDF("left_id", "right_id"),
-            accept(copies.where("id != left_id").selectExpr("left_id", "id AS right_id")),
-            find_partners(_memberships(distinct), accept),
-        ]
-    )
+    reloaded = links_by_key(restaurants.where(F.col("uuid") != ""), ["provider", "uuid"])
+    identical = accept(copies.where(F.col("id") != F.col("left_id")).select("left_id", F.col("id").alias("right_id")))
+    edges = reloaded.union(identical).union(connect_members(_memberships(distinct), accept))
     return with_clusters(restaurants.select("id"), edges).toDF("id", "venue_id", "venue_size")
 
 
@@ -51,24 +49,39 @@ def _is_identifiable() -> Column:
 def _memberships(distinct: DataFrame) -> DataFrame:
     """A block per spelling and place.
 
-    Every row can be found by its street, its cell or both, but searches only by all that it knows. Rows
-    that meet therefore nearly always match, and neither a brand nor a busy address makes a costly block.
+    Every row can be found by its street, its cell or both, but searches only by all that it knows, and by
+    its fine cell. Rows that meet therefore nearly always match, and neither a brand nor a busy address
+    makes a costly block.
     """
 
     def place(key: Sequence[Column], known: Column, seeks: Column) -> Column:
         return F.when(known, F.struct(F.xxhash64(*key).alias("place"), seeks.alias("seeks")))
 
-    street, has_point = matcher.street_key("address_words"), geo.has_point()
-    has_street = street.isNotNull()
-    places = [place([street], has_street, seeks=~has_point)]
-    # The second grid is offset by half a cell, to join close points that a line of the first divides.
-    for offset in (0.0, 0.5):
-        cell = [F.lit(offset), *(F.floor(F.col(axis) / _CELL_DEGREES + offset) for axis in ("latitude", "longitude"))]
-        places.append(place(cell, has_point, seeks=~has_street))
-        places.append(place([*cell, street], has_point & has_street, seeks=F.lit(True)))
-    placed = distinct.where(_is_identifiable()).select("id", "core_name", F.inline(F.array_compact(F.array(*places))))
+    def cell(width: float, offset: float) -> list[Column]:
+        numbers = (F.floor(F.col(axis) / width + offset) for axis in ("latitude", "longitude"))
+        return [F.lit(width), F.lit(offset), *numbers]
+
+    has_street, has_point, always = F.size("address_words") > 0, geo.has_point(), F.lit(True)
+    # Further grids are offset, to join close points that a line of the first divides.
+    cells = [cell(_CELL_DEGREES, offset) for offset in (0.0, 0.5)]
+    fine_cells = [cell(_FINE_CELL_DEGREES, offset) for offset in (0.0, 1 / 3, 2 / 3)]
+
+    def street_places(street: Column) -> Column:
+        on_map = (place([*key, street], has_point, seeks=always) for key in cells)
+        return F.array(place([street], always, seeks=~has_point), *on_map)
+
+    places = F.concat(
+        F.array([place(key, has_point, seeks=~has_street) for key in cells]),
+        F.array([place(key, has_point, seeks=always) for key in fine_cells]),
+        F.flatten(F.transform(or_empty(matcher.doorsteps("address_words")), street_places)),
+    )
+    placed = distinct.where(_is_identifiable()).select("id", "core_name", F.inline(F.array_compact(places)))
     # Spellings multiply the rows, so they are only worked out for places where someone may find another.
-    visited = placed.groupBy("place").agg(F.expr("count(*) > 1 AND bool_or(seeks) AS visited")).where("visited")
-    shared = spread(materialize(lookup(placed, visited, "place", "left_semi")))
+    visited = (
+        placed.groupBy("place")
+        .agg(((F.count("*") > 1) & F.bool_or("seeks")).alias("visited"))
+        .where(F.col("visited"))
+    )
+    shared = materialize(lookup(placed, visited, "place", "left_semi"))
     spelled = shared.withColumn("spelling", F.explode(text.typo_keys("core_name")))
     return spelled.select("id", F.xxhash64("place", "spelling").alias("block"), "seeks")

@@ -1,13 +1,14 @@
 """Checks of the stored tables: their JSON columns, their links and how completely they are filled."""
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venuelake.functions import geo, strict_json, text
 from venuelake.functions.columns import let
-from venuelake.operators.relational import lookup, spread, union_all
+from venuelake.operators.relational import lookup
 
 # The JSON columns of each table, and the shape that each must have (None for any).
 JSON_RULES = {
@@ -29,14 +30,14 @@ def json_failures(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     def checked(name: str) -> DataFrame:
         checks = F.array(*(check(column, required) for column, required in JSON_RULES[name].items()))
-        return spread(tables[name]).select(F.lit(name).alias("table_name"), "id", F.inline(checks))
+        return tables[name].select(F.lit(name).alias("table_name"), "id", F.inline(checks))
 
-    return union_all(map(checked, tables)).where("rule IS NOT NULL")
+    return reduce(DataFrame.union, map(checked, tables)).where(F.col("rule").isNotNull())
 
 
 def json_summary(tables: Mapping[str, DataFrame], failures: DataFrame) -> DataFrame:
     """One row per checked column, also for an empty table: its failures by rule, and whether it ``passed``."""
-    totals = union_all(
+    totals = (
         rows.agg(F.count("*").alias("total")).select(
             F.lit(name).alias("table_name"), F.explode(F.lit(list(JSON_RULES[name]))).alias("column_name"), "total"
         )
@@ -44,7 +45,8 @@ def json_summary(tables: Mapping[str, DataFrame], failures: DataFrame) -> DataFr
     )
     rule = F.col("rule")
     return (
-        union_all([totals, failures])
+        reduce(DataFrame.union, totals)
+        .unionByName(failures, allowMissingColumns=True)
         .groupBy("table_name", "column_name")
         .agg(
             F.max("total").alias("total"),
@@ -59,16 +61,18 @@ def json_summary(tables: Mapping[str, DataFrame], failures: DataFrame) -> DataFr
 
 def broken_links(restaurants: DataFrame, menu: DataFrame, ratings: DataFrame) -> DataFrame:
     """``(rule, row_id, restaurant_id)`` for rows without a parent, with a stale uuid or without a rating."""
-    children = union_all(
-        rows.selectExpr(f"'{kind}' AS kind", "id AS row_id", "restaurant_id", "restaurant_uuid")
-        for kind, rows in (("menu", menu), ("rating", ratings))
+    link = [F.col("id").alias("row_id"), "restaurant_id", "restaurant_uuid"]
+    dishes = menu.select(F.lit("menu").alias("kind"), *link)
+    children = dishes.union(ratings.select(F.lit("rating").alias("kind"), *link))
+    parents = restaurants.select(F.col("id").alias("restaurant_id"), "uuid", F.lit(True).alias("found"))
+    offenders = lookup(children, parents, "restaurant_id").where(
+        F.col("found").isNull() | ~F.col("uuid").eqNullSafe(F.col("restaurant_uuid"))
     )
-    parents = restaurants.selectExpr("id AS restaurant_id", "uuid", "true AS found")
-    offenders = lookup(children, parents, "restaurant_id").where("found IS NULL OR NOT uuid <=> restaurant_uuid")
     unrated = parents.join(ratings.select("restaurant_id").distinct(), "restaurant_id", "left_anti")
-    return offenders.selectExpr(
-        "concat(kind, if(found, '_stale_uuid', '_without_parent')) AS rule", "row_id", "restaurant_id"
-    ).unionByName(unrated.selectExpr("'restaurant_without_rating' AS rule", "restaurant_id AS row_id", "restaurant_id"))
+    rule = F.concat("kind", F.when(F.col("found"), "_stale_uuid").otherwise("_without_parent"))
+    return offenders.select(rule.alias("rule"), "row_id", "restaurant_id").union(
+        unrated.select(F.lit("restaurant_without_rating"), F.col("restaurant_id").alias("row_id"), "restaurant_id")
+    )
 
 
 def completeness(restaurants: DataFrame) -> DataFrame:
@@ -87,7 +91,7 @@ def completeness(restaurants: DataFrame) -> DataFrame:
         "with_images": lists_something("images"),
         "with_hours": F.size(strict_json.read("open_closed_time", {"*": strict_json.NOT_NULL})) > 0,
     }
-    return spread(restaurants).groupBy("provider", "scraping_date").agg(
+    return restaurants.groupBy("provider", "scraping_date").agg(
         F.count("*").alias("loads"),
         F.count_distinct("uuid").alias("distinct_uuids"),
         *(F.count(F.when(condition, 1)).alias(name) for name, condition in filled.items()),

@@ -1,12 +1,14 @@
 """Finding matching rows among those that share a blocking key, without comparing all their pairs."""
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from venuelake.operators.relational import lookup, union_all
-from venuelake.sources.workspace import materialize
+from venuelake.operators.graph import component_roots
+from venuelake.operators.relational import lookup
+from venuelake.sources.workspace import materialize, release
 
 # Each member first meets about this many of its block, and each further pass widens that by this factor.
 _FIRST_PASS = 8
@@ -24,30 +26,69 @@ def find_partners(memberships: DataFrame, accept: Callable[[DataFrame], DataFram
     it, until they have met everyone. A huge block of near-copies thus costs a few comparisons per
     member, and nobody is given up on.
     """
-    roles = {role: F.lit(True) for role in ("seeks", "hosts") if role not in memberships.columns}
-    members = _take_turns(memberships.withColumns(roles))
-    alone, met, width, found = members.where("seeks"), 0, _FIRST_PASS, []
+    members = _take_turns(memberships)
+    alone, met, width, found = members.where(F.col("seeks")), 0, _FIRST_PASS, []
     while True:
-        hosts = members.where(f"hosts AND turn >= {met} AND turn < {width}").selectExpr("block", "id AS host")
-        meetings = lookup(alone, hosts, "block", "inner").where("id != host")
-        pairs = meetings.selectExpr("least(id, host) AS left_id", "greatest(id, host) AS right_id").distinct()
-        found.append(materialize(accept(pairs)))
-        matched = found[-1].selectExpr("explode(array(left_id, right_id)) AS id").distinct()
-        alone = alone.where(f"size > {width}").join(matched, "id", "left_anti")
+        hosts = members.where(F.col("hosts") & F.col("turn").between(met, width - 1))
+        found.append(materialize(accept(_meetings(alone, hosts, apart_in="id").distinct())))
+        matched = found[-1].select(F.explode(F.array("left_id", "right_id")).alias("id")).distinct()
+        alone = alone.where(F.col("size") > width).join(matched, "id", "left_anti")
         if alone.isEmpty():
-            return union_all(found)
+            return reduce(DataFrame.unionByName, found)
+        met, width = width, width * _WIDENING
+
+
+def connect_members(memberships: DataFrame, accept: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``(id, root)``: the components that all acceptable pairs form, for arguments as in :func:`find_partners`.
+
+    The search widens in the same way, for as long as a block holds several components. After the first
+    pass only members of different components are compared, and a block's largest component never meets itself.
+    """
+    members = _take_turns(memberships)
+    seeks, width = F.col("seeks"), _FIRST_PASS
+    first_hosts = members.where(F.col("hosts") & (F.col("turn") < width))
+    roots = component_roots(accept(_meetings(members.where(seeks), first_hosts, apart_in="id").distinct()))
+    while True:
         met, width = width, width * _WIDENING
+        rooted = members.where(F.col("size") > met).join(roots, "id", "left")
+        rooted = rooted.withColumn("root", F.coalesce("root", "id"))
+        divided = (
+            rooted.groupBy("block", "root")
+            .count()
+            .groupBy("block")
+            .agg(F.max_by("root", F.struct("count", "root")).alias("main_root"), F.count("*").alias("components"))
+            .where(F.col("components") > 1)
+        )
+        unsettled = materialize(lookup(rooted, divided, "block", "inner"))
+        if unsettled.isEmpty():
+            release(members, unsettled)
+            return roots
+        is_stray = F.col("root") != F.col("main_root")
+        hosts = unsettled.where(F.col("hosts") & F.col("turn").between(met, width - 1))
+        from_strays = _meetings(unsettled.where(seeks & is_stray), hosts, apart_in="root")
+        to_strays = _meetings(unsettled.where(seeks & ~is_stray), hosts.where(is_stray), apart_in="root")
+        previous, roots = roots, component_roots(roots.union(accept(from_strays.union(to_strays).distinct())))
+        release(previous, unsettled)
+
+
+def _meetings(seekers: DataFrame, hosts: DataFrame, apart_in: str) -> DataFrame:
+    """``(left_id, right_id)`` for each seeker and host of one block that differ in the given column."""
+    hosts = hosts.select("block", F.col("id").alias("host"), F.col(apart_in).alias("host_side"))
+    meetings = lookup(seekers, hosts, "block", "inner").where(F.col(apart_in) != F.col("host_side"))
+    return meetings.select(F.least("id", "host").alias("left_id"), F.greatest("id", "host").alias("right_id"))
 
 
 def _take_turns(memberships: DataFrame) -> DataFrame:
     """The memberships worth searching, each with its block's ``size`` in hosts and a random ``turn`` below it."""
+    roles = {role: F.lit(True) for role in ("seeks", "hosts") if role not in memberships.columns}
+    memberships = memberships.withColumns(roles)
     fingerprint = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "id", "seeks", "hosts")) for seed in range(2)))
     blocks = memberships.groupBy("block").agg(
         F.count_if("hosts").alias("size"),
-        F.expr("count(*) > 1 AND bool_or(seeks) AND bool_or(hosts) AS has_pairs"),
+        ((F.count("*") > 1) & F.bool_or("seeks") & F.bool_or("hosts")).alias("has_pairs"),
         fingerprint.alias("fingerprint"),
     )
     # Near-copies share most of their blocks. One block for each set of members is enough.
-    distinct = blocks.where("has_pairs").groupBy("size", "fingerprint").agg(F.min("block").alias("block"))
+    distinct = blocks.where(F.col("has_pairs")).groupBy("size", "fingerprint").agg(F.min("block").alias("block"))
     searched = lookup(memberships, materialize(distinct.select("block", "size")), "block", "inner")
     return materialize(searched.withColumn("turn", F.pmod(F.xxhash64("block", "id"), "size")))

@@ -1,9 +1,9 @@
 """From fetch attempts to pages: which captures are usable, what they contain and which one counts.
 
 A *page* is everything fetched for one provider, run, kind, entity and page number. Its *current*
-capture is the last usable one. Each task keeps only its own latest capture of a page before the
-shuffle, so a page refetched a million times weighs no more than any other. Parsing costs far more
-than that shuffle, and is therefore left until the current captures are known.
+capture is the last usable one. A narrow aggregate finds its id, and the bodies are then joined by id,
+so they are never sorted and a page refetched a million times stays spread out. Parsing costs far more
+than that join, and is therefore left until the current captures are known.
 """
 
 from collections.abc import Collection, Iterable, Sequence
@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venuelake.functions import html_fields, strict_json
-from venuelake.operators.relational import lookup, spread, with_computed
+from venuelake.operators.relational import lookup, with_computed
 from venuelake.providers import PROVIDERS, grubhub, yelp
 from venuelake.providers.base import PAGE_CONTENTS, PageReader
+from venuelake.sources.workspace import materialize, release
 
 PAGE_KEY = ("provider", "run_id", "kind", "entity_key", "chain", "page_no")
 ENTITY_KEY = ("provider", "run_id", "entity_key")
@@ -68,11 +69,11 @@ def with_contents(rows: DataFrame, contents: Sequence[str], readers: Sequence[Pa
     values = [
         F.coalesce(
             *(F.when(has_body & r.applies, getattr(r, content)()) for r in readers if hasattr(r, content)),
-            F.expr(f"CAST(NULL AS {PAGE_CONTENTS[content]})"),
+            F.lit(None).cast(PAGE_CONTENTS[content]),
         ).alias(content)
         for content in contents
     ]
-    parsed = spread(rows)
+    parsed = rows
     html_readers = [reader for reader in readers if reader.used_selectors]
     if html_readers:
         layout = F.when(has_body, F.coalesce(*(F.when(reader.applies, reader.key) for reader in html_readers)))
@@ -91,11 +92,26 @@ def _any_applies(readers: Sequence[PageReader]) -> Column:
 def to_pages(attempts: DataFrame, *totals: Column, split_by: Sequence[str] = ()) -> DataFrame:
     """One row per page, from captures :func:`with_fault`.
 
-    A page has its ``attempts`` and its current capture's id, URLs and body, which are null without one.
+    A page has its number of ``attempts``, the ``last_attempt`` and its current ``capture_id``, if it has one.
     """
-    usable_id = "if(fault IS NULL, capture_id, NULL)"
-    current = (f"max_by({name}, {usable_id}) AS {name}" for name in ("capture_id", "url", "final_url", "body"))
-    return attempts.groupBy(*PAGE_KEY, *split_by).agg(F.count("*").alias("attempts"), *map(F.expr, current), *totals)
+    return attempts.groupBy(*PAGE_KEY, *split_by).agg(
+        F.count("*").alias("attempts"),
+        F.max("capture_id").alias("last_attempt"),
+        F.max(F.when(F.col("fault").isNull(), F.col("capture_id"))).alias("capture_id"),
+        *totals,
+    )
+
+
+def with_bodies(pages: DataFrame, captures: DataFrame) -> DataFrame:
+    """Add the URLs and the ``body`` of each page's current capture, or nulls.
+
+    A page without one joins its last attempt, because null keys would all go to one task.
+    """
+    answer = F.when(F.col("status") == 200, F.struct("url", "final_url", "body"))
+    answers = captures.select(F.col("capture_id").alias("answer_id"), answer.alias("answer"))
+    joined = answers.join(pages.hint("shuffle_hash"), F.col("answer_id") == F.coalesce("capture_id", "last_attempt"))
+    current = joined.withColumn("answer", F.when(F.col("capture_id").isNotNull(), F.col("answer")))
+    return current.select(*pages.columns, "answer.*").drop("last_attempt")
 
 
 def read_pages(
@@ -109,7 +125,8 @@ def read_pages(
     The choice of pages is a filter on provider and kind, which reaches the scan.
     """
     readers = readers_of(contents, providers, kinds)
-    pages = to_pages(with_fault(captures.where(_any_applies(readers))))
+    chosen = captures.where(_any_applies(readers))
+    pages = with_bodies(to_pages(with_fault(chosen)), chosen)
     return with_contents(pages, contents, readers).drop("body")
 
 
@@ -120,14 +137,30 @@ def with_run_date(rows: DataFrame, captures: DataFrame) -> DataFrame:
 
 
 def classify(captures: DataFrame) -> DataFrame:
-    """Add ``state`` to every capture: its fault, ``superseded``, ``malformed`` or ``ok``."""
-    current_ids = to_pages(with_fault(captures)).selectExpr("capture_id", "true AS is_current")
-    marked = lookup(spread(captures), current_ids, "capture_id")
-    current_only = marked.withColumns({"original": F.col("body"), "body": F.expr("if(is_current, body, NULL)")})
+    """Add ``state`` to every capture: its fault, ``superseded``, ``malformed`` or ``ok``.
+
+    Only superseded captures need to be told apart by a join. Their ids are written first, so Spark knows
+    their size, and while they are few enough to broadcast the bodies are judged where they are read.
+    """
+    usable = materialize(with_fault(captures).where(F.col("fault").isNull()).select(*PAGE_KEY, "capture_id"))
+    refetched = (
+        usable.groupBy(*PAGE_KEY)
+        .agg(F.max("capture_id").alias("current_id"), F.count("*").alias("fetches"))
+        .where(F.col("fetches") > 1)
+    )
+    superseded = materialize(
+        lookup(usable, refetched, PAGE_KEY, "inner", nulls_match=True)
+        .where(F.col("capture_id") < F.col("current_id"))
+        .select("capture_id", F.lit("superseded").alias("state"))
+    )
+    release(usable)
+
+    marked = captures.join(superseded, "capture_id", "left").withColumn("state", F.coalesce("state", fault()))
+    current_body = F.when(F.col("state").isNull(), F.col("body"))
+    current_only = marked.withColumns({"original": F.col("body"), "body": current_body})
     parsed = with_contents(current_only, ["malformed"], readers_of(["malformed"])).withColumn("body", F.col("original"))
     # Some responses must be JSON even though no reader takes anything from them.
     must_be_json = F.col("kind").isin("suggest", "geocode") | (F.col("provider") == grubhub.PROVIDER.name)
     is_not_json = F.coalesce(strict_json.shape("body") == "scalar", F.lit(True))
     verdict = F.when(F.coalesce("malformed", must_be_json & is_not_json), "malformed").otherwise("ok")
-    state = F.coalesce(F.when(F.col("is_current"), verdict), fault(), F.lit("superseded"))
-    return parsed.select(*captures.columns, state.alias("state"))
+    return parsed.select(*captures.columns, F.coalesce("state", verdict).alias("state"))

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from venuelake.functions import hours, strict_json, text
 from venuelake.functions.columns import let
-from venuelake.operators.relational import spread
 
 
 def clean_columns(rows: DataFrame, columns: Sequence[str], clean: Callable[[str], Column]) -> DataFrame:
@@ -36,13 +35,13 @@ def normalize_json_columns(restaurants: DataFrame) -> DataFrame:
 
     lists = {name: let(strict_json.parse(name, [strict_json.STRING]), encode_list) for name in ("types", "images")}
     week = let(hours.stored_days("open_closed_time"), encode_hours)
-    return spread(restaurants).withColumns({**lists, "open_closed_time": week})
+    return restaurants.withColumns({**lists, "open_closed_time": week})
 
 
 def opening_intervals(restaurants: DataFrame) -> DataFrame:
     """Every provider's hour labels as distinct ``(id, day_no, open_minute, close_minute)`` rows."""
-    days = spread(restaurants).select("id", F.inline(hours.stored_days("open_closed_time"))).where("day_no >= 0")
+    days = restaurants.select("id", F.inline(hours.stored_days("open_closed_time"))).where(F.col("day_no") >= 0)
     labels = F.transform(F.split(F.array_join("shifts", ","), ","), lambda piece: text.trim(piece))
     intervals = F.array_distinct(F.transform(labels, hours.minute_interval))
     shifts = days.select("id", "day_no", F.explode(intervals).alias("shift"))
-    return shifts.where("shift IS NOT NULL").select("id", "day_no", "shift.*")
+    return shifts.where(F.col("shift").isNotNull()).select("id", "day_no", "shift.*")

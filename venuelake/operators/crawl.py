@@ -11,11 +11,12 @@ from venuelake.operators.captures import (
     read_pages,
     readers_of,
     to_pages,
+    with_bodies,
     with_contents,
     with_fault,
 )
 from venuelake.operators.extraction import entry_rows
-from venuelake.operators.relational import first_per_key, id_block, lookup, spread, with_ordinal
+from venuelake.operators.relational import first_per_key, id_block, lookup, with_ordinal
 from venuelake.providers import grubhub
 from venuelake.sources.workspace import materialize
 
@@ -26,7 +27,7 @@ KEYED_BY_ID = ("hovercardData",)
 def matching_suggestions(pages: DataFrame) -> DataFrame:
     """The suggestions on these pages that are the very place their search asked for."""
     offered = pages.select(*ENTITY_KEY, "capture_id", F.posexplode("suggestions").alias("pos", "suggestion"))
-    return offered.where("suggestion.matches").select(
+    return offered.where(F.col("suggestion.matches")).select(
         "capture_id", "pos", "provider", "run_id", F.col("entity_key").alias("place"), "suggestion.target"
     )
 
@@ -44,8 +45,13 @@ def links(captures: DataFrame) -> DataFrame:
 
 def work_list(captures: DataFrame, provider: str) -> DataFrame:
     """Each restaurant link once per run, numbered in the order in which the listings first showed it."""
-    entries = entry_rows(read_pages(captures, ["entries"], [provider])).where("entity_key IS NOT NULL")
-    sightings = entries.selectExpr("run_id", "entity_key AS url", "capture_id AS first_capture_id", "pos AS first_pos")
+    entries = entry_rows(read_pages(captures, ["entries"], [provider])).where(F.col("entity_key").isNotNull())
+    sightings = entries.select(
+        "run_id",
+        F.col("entity_key").alias("url"),
+        F.col("capture_id").alias("first_capture_id"),
+        F.col("pos").alias("first_pos"),
+    )
     order = ["first_capture_id", "first_pos"]
     distinct = first_per_key(sightings, ["run_id", "url"], F.struct(*order), F.count("*").alias("times_seen"))
     return with_ordinal(materialize(distinct), "visit_order", order, within=["run_id"])
@@ -57,36 +63,36 @@ def missing_pages(captures: DataFrame) -> DataFrame:
     Each page reports to its own key and, if it announces a successor, to that one's. Grouping the
     reports finds the gaps without parsing the captures a second time for a self-join.
     """
-    reports = read_pages(captures, ["has_next"]).selectExpr(
-        *PAGE_KEY[:-1],
-        """stack(2,
-            page_no, attempts, capture_id IS NOT NULL, NULL,
-            page_no + 1, 0L, false, if(has_next, capture_id, NULL)) AS (page_no, attempts, fetched, announcer)""",
-    )
+    to_itself = (F.col("page_no"), F.col("attempts"), F.col("capture_id").isNotNull(), F.lit(None))
+    announcer = F.when(F.col("has_next"), F.col("capture_id"))
+    to_successor = (F.col("page_no") + 1, F.lit(0).cast("long"), F.lit(False), announcer)
+    both = F.stack(F.lit(2), *to_itself, *to_successor).alias("page_no", "attempts", "fetched", "announcer")
+    reports = read_pages(captures, ["has_next"]).select(*PAGE_KEY[:-1], both)
     pages = reports.groupBy(*PAGE_KEY).agg(
         F.max("announcer").alias("capture_id"),
         F.sum("attempts").alias("failed_attempts"),
         F.bool_or("fetched").alias("fetched"),
     )
-    gaps = pages.where("capture_id IS NOT NULL AND NOT fetched")
+    gaps = pages.where(F.col("capture_id").isNotNull() & ~F.col("fetched"))
     return gaps.withColumnRenamed("page_no", "missing_page_no").drop("fetched")
 
 
 def detail_coverage(captures: DataFrame) -> DataFrame:
     """For each listed restaurant and run: how often it was listed, and how its detail page fared."""
-    attempts = with_fault(captures.where("kind IN ('listing', 'detail')"))
+    attempts = captures.where(F.col("kind").isin("listing", "detail"))
     is_detail = F.col("kind") == "detail"
     without_detail_bodies = attempts.withColumn("body", F.when(~is_detail, F.col("body")))
-    pages = with_contents(to_pages(without_detail_bodies), ["entries"], readers_of(["entries"]))
+    pages = with_bodies(to_pages(with_fault(attempts)), without_detail_bodies)
+    pages = with_contents(pages, ["entries"], readers_of(["entries"]))
     named = F.when(is_detail, F.array("entity_key")).otherwise(F.col("entries.entity_key"))
-    mentions = pages.withColumn("entity_key", F.explode(named)).where("entity_key IS NOT NULL")
+    mentions = pages.withColumn("entity_key", F.explode(named)).where(F.col("entity_key").isNotNull())
     coverage = mentions.groupBy(*ENTITY_KEY).agg(
         F.count_if(~is_detail).alias("entries"),
         F.min(F.when(~is_detail, F.col("capture_id"))).alias("first_listing_id"),
         F.max(F.when(is_detail, F.col("capture_id"))).alias("detail_capture_id"),
         F.sum(F.when(is_detail, F.col("attempts")).otherwise(0)).alias("detail_attempts"),
     )
-    return coverage.where("entries > 0")
+    return coverage.where(F.col("entries") > 0)
 
 
 def listing_coordinates(captures: DataFrame, provider: str = grubhub.PROVIDER.name) -> DataFrame:
@@ -96,15 +102,15 @@ def listing_coordinates(captures: DataFrame, provider: str = grubhub.PROVIDER.na
     entries = listings.select(*search, "capture_id", F.explode("entries").alias("entry")).select(
         *search, "capture_id", "entry.pos", "entry.facts.uuid", "entry.facts.latitude", "entry.facts.longitude"
     )
-    centres = read_pages(captures, ["centre"], [provider]).where("page_no = 1").select(*search, "centre")
-    return lookup(entries, centres, search, nulls_match=True).selectExpr(
+    centres = read_pages(captures, ["centre"], [provider]).where(F.col("page_no") == 1).select(*search, "centre")
+    borrows = [F.col(axis).isNull() & F.col("centre")[axis].isNotNull() for axis in ("latitude", "longitude")]
+    return lookup(entries, centres, search, nulls_match=True).select(
         "capture_id",
         "pos",
         "uuid",
-        "coalesce(latitude, centre.latitude) AS latitude",
-        "coalesce(longitude, centre.longitude) AS longitude",
-        """(latitude IS NULL AND centre.latitude IS NOT NULL)
-            OR (longitude IS NULL AND centre.longitude IS NOT NULL) AS from_centre""",
+        F.coalesce("latitude", "centre.latitude").alias("latitude"),
+        F.coalesce("longitude", "centre.longitude").alias("longitude"),
+        (borrows[0] | borrows[1]).alias("from_centre"),
     )
 
 
@@ -132,28 +138,39 @@ def run_report(captures: DataFrame) -> DataFrame:
 
 def payload_drift(captures: DataFrame) -> DataFrame:
     """For each JSON field of each kind of page: the runs that had it, and whether it came or went."""
-    pages = to_pages(with_fault(captures).withColumn("body", json_leaves.containers_only(F.col("body"))))
-    pages = spread(pages).withColumn("paths", json_leaves.leaf_patterns(F.col("body"), KEYED_BY_ID))
+    documents = captures.withColumn("body", json_leaves.containers_only(F.col("body")))
+    pages = with_bodies(to_pages(with_fault(captures)), documents)
+    pages = pages.withColumn("paths", json_leaves.leaf_patterns(F.col("body"), KEYED_BY_ID))
     # The null path stands for the document itself, so its row spans all runs of its provider and kind.
-    seen = pages.select("provider", "kind", "run_id", F.explode(F.expr("concat(paths, array(NULL))")).alias("path"))
+    seen = pages.select("provider", "kind", "run_id", F.explode(F.concat("paths", F.array(F.lit(None)))).alias("path"))
     spans = materialize(
         seen.groupBy("provider", "kind", "path").agg(
             F.count("*").alias("captures"), F.min("run_id").alias("first_run"), F.max("run_id").alias("last_run")
         )
     )
-    overall = spans.where("path IS NULL").selectExpr("provider", "kind", "first_run AS earliest", "last_run AS latest")
-    fields = lookup(spans.where("path IS NOT NULL"), overall, ["provider", "kind"])
-    return fields.selectExpr(*spans.columns, "first_run > earliest AS appeared", "last_run < latest AS vanished")
+    overall = spans.where(F.col("path").isNull()).select(
+        "provider", "kind", F.col("first_run").alias("earliest"), F.col("last_run").alias("latest")
+    )
+    fields = lookup(spans.where(F.col("path").isNotNull()), overall, ["provider", "kind"])
+    return fields.select(
+        *spans.columns,
+        (F.col("first_run") > F.col("earliest")).alias("appeared"),
+        (F.col("last_run") < F.col("latest")).alias("vanished"),
+    )
 
 
 def crawl_depth(captures: DataFrame, provider: str) -> DataFrame:
     """Every URL that a run's start pages lead to, the fewest links to it, and whether it was fetched."""
     pages = materialize(read_pages(captures, ["suggestions", "links"], [provider]))
-    starts = matching_suggestions(pages).where("target IS NOT NULL").selectExpr("run_id", "target AS url")
-    listings = pages.where("kind = 'listing' AND capture_id IS NOT NULL")
+    starts = (
+        matching_suggestions(pages)
+        .where(F.col("target").isNotNull())
+        .select("run_id", F.col("target").alias("url"))
+    )
+    listings = pages.where((F.col("kind") == "listing") & F.col("capture_id").isNotNull())
     arrows = listings.select("run_id", "entity_key", "chain", "page_no", "url", F.explode("links.url").alias("target"))
     # Most links lead to pages without links of their own. Those stay out of the search and are added after it.
-    junctions = listings.selectExpr("run_id", "url AS target").distinct()
+    junctions = listings.select("run_id", F.col("url").alias("target")).distinct()
     edges = lookup(arrows, junctions, ["run_id", "target"], "left_semi").select(
         F.struct("run_id", "url").alias("source"),
         F.struct("run_id", F.col("target").alias("url")).alias("target"),
@@ -161,9 +178,11 @@ def crawl_depth(captures: DataFrame, provider: str) -> DataFrame:
     )
     depths = graph.hop_counts(starts.select(F.struct("run_id", "url").alias("node")), edges).select("node.*", "depth")
     followed = lookup(arrows, depths, ["run_id", "url"], "inner")
-    offers = depths.unionByName(followed.selectExpr("run_id", "target AS url", "depth + 1 AS depth"))
+    offers = depths.unionByName(
+        followed.select("run_id", F.col("target").alias("url"), (F.col("depth") + 1).alias("depth"))
+    )
     reached = offers.groupBy("run_id", "url").agg(F.min("depth").alias("depth"))
 
-    usable = with_fault(captures.where(F.col("provider") == provider)).where("fault IS NULL")
-    fetched = usable.selectExpr("run_id", "url", "true AS captured").distinct()
+    usable = with_fault(captures.where(F.col("provider") == provider)).where(F.col("fault").isNull())
+    fetched = usable.select("run_id", "url", F.lit(True).alias("captured")).distinct()
     return lookup(reached, fetched, ["run_id", "url"]).fillna({"captured": False})

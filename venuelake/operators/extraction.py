@@ -1,19 +1,17 @@
 """From parsed pages to rows: menus, hours, galleries and whole restaurants, for all providers alike."""
 
-from collections.abc import Collection
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venuelake.functions import hours
 from venuelake.functions.columns import let, or_empty
 from venuelake.operators.captures import ENTITY_KEY
-from venuelake.operators.relational import first_per_key, lookup, union_all
+from venuelake.operators.relational import lookup
 from venuelake.providers import PROVIDERS
-from venuelake.providers.base import FACT_TYPES, PAGE_CONTENTS, RowPer
+from venuelake.providers.base import FACT_TYPES, RowPer
 
 RESTAURANT_KINDS = ("listing", "detail", "photos")
-RESTAURANT_CONTENTS = ("malformed", "entries", "facts", "hours", "is_shop", "images", "has_next")
+RESTAURANT_CONTENTS = ("malformed", "entries", "facts", "defect", "hours", "images", "has_next")
 
 
 def menu_rows(pages: DataFrame) -> DataFrame:
@@ -30,7 +28,9 @@ def hours_rows(pages: DataFrame, week: str = "hours") -> DataFrame:
 
 def entry_rows(pages: DataFrame, *keep: str) -> DataFrame:
     """One row per listing entry. ``entity_key`` becomes that of the restaurant's own pages."""
-    return pages.where("kind = 'listing'").select("provider", "run_id", "capture_id", *keep, F.inline("entries"))
+    return pages.where(F.col("kind") == "listing").select(
+        "provider", "run_id", "capture_id", *keep, F.inline("entries")
+    )
 
 
 def walk_gallery(photo_pages: Column) -> Column:
@@ -55,7 +55,7 @@ def galleries(pages: DataFrame) -> DataFrame:
     Refetches are gone by now, so a group holds just the pages of the one gallery that it returns.
     """
     fetched = F.when(F.col("capture_id").isNotNull(), F.struct("page_no", "has_next", "images"))
-    walks = pages.where("kind = 'photos'").groupBy(*ENTITY_KEY).agg(F.collect_list(fetched).alias("walk"))
+    walks = pages.where(F.col("kind") == "photos").groupBy(*ENTITY_KEY).agg(F.collect_list(fetched).alias("walk"))
     return walks.withColumn("walk", walk_gallery(F.col("walk"))).select(
         *ENTITY_KEY,
         F.size("walk.visited").alias("pages"),
@@ -64,35 +64,50 @@ def galleries(pages: DataFrame) -> DataFrame:
     )
 
 
-def assemble_restaurants(pages: DataFrame, providers: Collection[str] = PROVIDERS) -> DataFrame:
+def assemble_restaurants(pages: DataFrame) -> DataFrame:
     """Join listing entries, detail pages and galleries into restaurants.
 
     ``pages`` carries the ``RESTAURANT_CONTENTS`` and its run date. Each row is known by the ``capture_id``
-    and ``pos`` it started from. Its ``reason`` is null if it is fit to load, and otherwise says what is
-    wrong. The coordinates are the provider's own.
+    and ``pos`` it started from, on a page of some ``kind``. Its ``reason`` is null if it is fit to load, and
+    otherwise says what is wrong. Where detail pages make the rows, an entry appears only if it leads to
+    none. The coordinates are the provider's own.
     """
-    details = pages.where("kind = 'detail' AND capture_id IS NOT NULL").selectExpr(
-        *ENTITY_KEY, "capture_id AS detail_id", "facts AS detailed", "malformed", "is_shop", "hours", "scraping_date"
+
+    def has_row_per(row_per: RowPer) -> Column:
+        return F.col("provider").isin([name for name, provider in PROVIDERS.items() if provider.row_per is row_per])
+
+    details = pages.where((F.col("kind") == "detail") & F.col("capture_id").isNotNull()).select(
+        *ENTITY_KEY, "kind", "capture_id", "scraping_date", F.col("facts").alias("detailed"), "defect", "hours"
     )
-    candidates = union_all(
-        _candidates(pages, details, row_per, names)
-        for row_per in RowPer
-        if (names := [name for name in providers if PROVIDERS[name].row_per is row_per])
+    details = details.withColumn("has_detail", F.lit(True))
+    entries = entry_rows(pages, "kind", "scraping_date").withColumnRenamed("facts", "listed")
+    place = F.struct("capture_id", "pos")
+    firsts = (
+        entries.where(has_row_per(RowPer.FIRST_LISTING_ENTRY))
+        .groupBy(*ENTITY_KEY)
+        .agg(F.min(place).alias("first"))
     )
-    complete = galleries(pages).where("complete").select(*ENTITY_KEY, F.col("images").alias("gallery"))
-    needs_gallery = F.col("provider").isin(*(name for name in providers if PROVIDERS[name].needs_complete_gallery))
+    entries = lookup(entries, firsts, ENTITY_KEY)
+    listed = lookup(entries, details.drop("kind", "capture_id", "scraping_date"), ENTITY_KEY)
+    listed = listed.where(~has_row_per(RowPer.DETAIL_PAGE) | F.col("has_detail").isNull())
+    own_pages = details.where(has_row_per(RowPer.DETAIL_PAGE)).withColumn("pos", F.lit(0))
+    candidates = listed.unionByName(own_pages, allowMissingColumns=True)
+
+    complete = galleries(pages).where(F.col("complete")).select(*ENTITY_KEY, F.col("images").alias("gallery"))
+    with_galleries = [name for name, provider in PROVIDERS.items() if provider.needs_complete_gallery]
     reason = (
-        F.when(F.col("detail_id").isNull(), "no_detail")
-        .when(F.col("malformed"), "malformed_detail")
-        .when(F.col("is_shop"), "shop")
-        .when(F.col("detailed").isNull(), "incomplete_detail")
-        .when(needs_gallery & F.col("gallery").isNull(), "incomplete_gallery")
+        F.when(F.col("entity_key").isNull(), "no_entity")
+        .when(F.col("has_detail").isNull(), "no_detail")
+        .when(F.col("defect").isNotNull(), F.col("defect"))
+        .when(place != F.col("first"), "repeat")
+        .when(F.col("provider").isin(with_galleries) & F.col("gallery").isNull(), "gallery_incomplete")
     )
     facts = {name: F.coalesce(f"listed.{name}", f"detailed.{name}") for name in FACT_TYPES}
     facts["types"] = or_empty(facts["types"])
     facts["images"] = or_empty(F.coalesce("gallery", facts["images"]))
     return lookup(candidates, complete, ENTITY_KEY).select(
         *ENTITY_KEY,
+        "kind",
         "capture_id",
         "pos",
         *(value.alias(name) for name, value in facts.items()),
@@ -100,14 +115,3 @@ def assemble_restaurants(pages: DataFrame, providers: Collection[str] = PROVIDER
         "scraping_date",
         reason.alias("reason"),
     )
-
-
-def _candidates(pages: DataFrame, details: DataFrame, row_per: RowPer, providers: list[str]) -> DataFrame:
-    chosen = F.col("provider").isin(*providers)
-    if row_per is RowPer.DETAIL_PAGE:
-        own = {"capture_id": F.col("detail_id"), "pos": F.lit(0), "listed": F.lit(None).cast(PAGE_CONTENTS["facts"])}
-        return details.where(chosen).withColumns(own)
-    entries = entry_rows(pages.where(chosen), "scraping_date").withColumnRenamed("facts", "listed")
-    if row_per is RowPer.FIRST_LISTING_ENTRY:
-        entries = first_per_key(entries, ENTITY_KEY, F.struct("capture_id", "pos"))
-    return lookup(entries, details.where(chosen).drop("scraping_date"), ENTITY_KEY)

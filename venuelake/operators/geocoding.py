@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from venuelake.functions import geo, text
-from venuelake.operators.relational import lookup, union_all
+from venuelake.operators.relational import lookup
 
 
 def best_geocodes(geocodes: DataFrame) -> DataFrame:
@@ -20,10 +20,6 @@ def with_geocode(rows: DataFrame, geocodes: DataFrame) -> DataFrame:
     return found.withColumn("location", geo.location())
 
 
-def _with_answer(rows: DataFrame, geocodes: DataFrame) -> DataFrame:
-    return lookup(rows, best_geocodes(geocodes).select("address", geo.location().alias("answer")), "address")
-
-
 def with_geocode_or_own(rows: DataFrame, geocodes: DataFrame) -> DataFrame:
     """Like :func:`with_geocode`, but keep a row's own point on a miss.
 
@@ -38,39 +34,28 @@ def with_geocode_or_own(rows: DataFrame, geocodes: DataFrame) -> DataFrame:
         "source": source,
         "offset_m": geo.distance_m("answer.x", "answer.y", "latitude", "longitude"),
     }
-    return _with_answer(rows, geocodes).withColumns(columns).drop("answer")
-
-
-def backfill(restaurants: DataFrame, geocodes: DataFrame) -> DataFrame:
-    """Geocode the restaurants that have no point. ``action`` is ``kept``, ``filled`` or ``unresolved``."""
-    fills = ~geo.has_point() & F.col("answer").isNotNull()
-    answers = {"latitude": F.col("answer.x"), "longitude": F.col("answer.y"), "location": F.col("answer")}
-    columns = {name: F.when(fills, answer).otherwise(F.col(name)) for name, answer in answers.items()}
-    action = F.when(geo.has_point(), "kept").when(fills, "filled").otherwise("unresolved")
-    return _with_answer(restaurants, geocodes).withColumns({**columns, "action": action}).drop("answer")
+    points = best_geocodes(geocodes).select("address", geo.location().alias("answer"))
+    return lookup(rows, points, "address").withColumns(columns).drop("answer")
 
 
 def backlog(incoming: DataFrame, restaurants: DataFrame, geocodes: DataFrame) -> DataFrame:
     """Each address of an incoming or unplaced restaurant that has no usable answer, once."""
-    mentions = union_all(
-        [
-            incoming.selectExpr("address", "true AS incoming"),
-            restaurants.where(~geo.has_point()).selectExpr("address", "true AS stored"),
-            geocodes.select("address", geo.has_point().alias("answered")),
-        ]
-    )
+    arriving = incoming.select("address", F.lit(True).alias("incoming"))
+    unplaced = restaurants.where(~geo.has_point()).select("address", F.lit(True).alias("stored"))
+    asked = geocodes.select("address", geo.has_point().alias("answered"))
+    mentions = arriving.unionByName(unplaced, allowMissingColumns=True).unionByName(asked, allowMissingColumns=True)
     addresses = mentions.where(text.has_content("address")).groupBy("address").agg(
         F.count("incoming").alias("records"),
         F.count("stored").alias("stored_rows"),
         (F.count("answered") > 0).alias("asked_before"),
         F.count_if("answered").alias("answers"),
     )
-    return addresses.where("answers = 0 AND records + stored_rows > 0").drop("answers")
+    return addresses.where((F.col("answers") == 0) & (F.col("records") + F.col("stored_rows") > 0)).drop("answers")
 
 
 def answers(addresses: DataFrame, geocodes: DataFrame) -> DataFrame:
     """Each address's best answer, with a ``status`` of ``found``, ``miss`` or, without any row, ``failed``."""
     asked = geocodes.groupBy("address").agg(F.count_if(geo.has_point()).alias("candidates"))
     found = lookup(lookup(addresses, asked, "address"), best_geocodes(geocodes), "address")
-    status = F.expr("CASE WHEN candidates > 0 THEN 'found' WHEN candidates = 0 THEN 'miss' ELSE 'failed' END")
+    status = F.when(F.col("candidates") > 0, "found").when(F.col("candidates") == 0, "miss").otherwise("failed")
     return found.withColumn("status", status)

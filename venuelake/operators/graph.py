@@ -41,22 +41,25 @@ def component_roots(edges: DataFrame) -> DataFrame:
 
 def _contracted(edges: DataFrame) -> DataFrame:
     downward = edges.select(F.greatest(*edges.columns).alias("id"), F.least(*edges.columns).alias("root"))
-    return materialize(downward.where("id > root").distinct().mapInArrow(_contract, "id bigint, root bigint"))
+    return materialize(
+        downward.where(F.col("id") > F.col("root")).distinct().mapInArrow(_contract, "id bigint, root bigint")
+    )
 
 
 def _moved_towards_roots(forest: DataFrame) -> DataFrame:
     """Call a node's lowest neighbour its parent. Its edge to it skips a generation; other edges join parents."""
     parents = forest.groupBy("id").agg(F.min("root").alias("parent"))
-    grandparents = parents.selectExpr("id AS root", "parent AS grandparent")
+    grandparents = parents.select(F.col("id").alias("root"), F.col("parent").alias("grandparent"))
     related = lookup(lookup(forest, parents, "id"), grandparents, "root")
-    return related.selectExpr("if(root = parent, id, parent) AS one", "coalesce(grandparent, root) AS other")
+    one = F.when(F.col("root") == F.col("parent"), F.col("id")).otherwise(F.col("parent"))
+    return related.select(one.alias("one"), F.coalesce("grandparent", "root").alias("other"))
 
 
 def _is_flat(forest: DataFrame) -> bool:
     """Whether each node has a single root, and no root has one."""
-    roles = forest.selectExpr("stack(2, id, 1, root, 0) AS (node, upward)")
+    roles = forest.select(F.posexplode(F.array("root", "id")).alias("upward", "node"))
     nodes = roles.groupBy("node").agg(F.sum("upward").alias("upward"), F.count("*").alias("edges"))
-    return nodes.where("upward > 0 AND edges > 1").isEmpty()
+    return nodes.where((F.col("upward") > 0) & (F.col("edges") > 1)).isEmpty()
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,7 +85,7 @@ def hop_counts(starts: DataFrame, edges: DataFrame) -> DataFrame:
     size whose paths are followed in a single pass; the choice affects the speed but not the result.
     """
     edges = materialize(edges)
-    depths = starts.distinct().withColumn("depth", F.lit(0))
+    depths = best = materialize(starts.distinct().withColumn("depth", F.lit(0)))
     while True:
         known = lookup(edges, depths.withColumnRenamed("node", "source"), "source")
         labelled = known.repartition("neighbourhood").sortWithinPartitions("neighbourhood").select(
@@ -90,9 +93,12 @@ def hop_counts(starts: DataFrame, edges: DataFrame) -> DataFrame:
         )
         offers = labelled.mapInArrow(_relax, f"node {edges.schema['target'].dataType.simpleString()}, depth int")
         candidates = offers.unionByName(depths.withColumn("before", F.col("depth")), allowMissingColumns=True)
-        best = materialize(candidates.groupBy("node").agg(*(F.min(name).alias(name) for name in ("depth", "before"))))
+        shortest = candidates.groupBy("node").agg(F.min("depth").alias("depth"), F.min("before").alias("before"))
+        previous, best = best, materialize(shortest)
+        release(previous)
         depths = best.drop("before")
-        if best.where("NOT depth <=> before").isEmpty():
+        if best.where(~F.col("depth").eqNullSafe(F.col("before"))).isEmpty():
+            release(edges)
             return depths
 
 

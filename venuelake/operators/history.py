@@ -15,7 +15,7 @@ _SERIES = ("provider", "uuid")
 
 def rating_trends(ratings: DataFrame, window_days: int = 28) -> DataFrame:
     """Each listing's last rating per day, with the one before it and a moving mean. Zero means unrated."""
-    rated = ratings.where("created_at IS NOT NULL AND rating > 0")
+    rated = ratings.where(F.col("created_at").isNotNull() & (F.col("rating") > 0))
     daily = rated.groupBy(*_SERIES, F.col("created_at").cast("date").alias("day")).agg(
         F.max_by("rating", F.struct("created_at", "id")).alias("rating")
     )
@@ -37,7 +37,7 @@ def listing_versions(
     versions came before it and whether it carries on the previous block's last one.
     """
     block = [*_SERIES, "scraping_date", "block"]
-    loads = restaurants.where("uuid IS NOT NULL AND scraping_date IS NOT NULL").select(
+    loads = restaurants.where(F.col("uuid").isNotNull() & F.col("scraping_date").isNotNull()).select(
         *_SERIES, "scraping_date", id_block("id").alias("block"), "id", F.struct(*tracked).alias("state")
     )
     in_block = Window.partitionBy(*block).orderBy("id")
@@ -63,10 +63,12 @@ def listing_versions(
     )
 
     position = F.struct("scraping_date", "id")
-    next_date = F.expr("if(changes < block_changes, scraping_date, next_block_date)")
+    next_date = F.when(
+        F.col("changes") < F.col("block_changes"), F.col("scraping_date")
+    ).otherwise(F.col("next_block_date"))
     return (
         stretches.join(offsets, block)
-        .groupBy(*_SERIES, F.expr("int(first_version + changes) AS version"), "state")
+        .groupBy(*_SERIES, (F.col("first_version") + F.col("changes")).cast("int").alias("version"), "state")
         .agg(
             F.min_by("id", position).alias("first_id"),
             F.sum("loads").alias("loads"),
@@ -79,7 +81,9 @@ def listing_versions(
 
 def menu_changes(menu: DataFrame) -> DataFrame:
     """The dishes ``added``, ``removed`` or ``edited`` since each restaurant's previous menu load."""
-    rows = menu.where("restaurant_id IS NOT NULL AND uuid IS NOT NULL AND scraping_date IS NOT NULL")
+    rows = menu.where(
+        F.col("restaurant_id").isNotNull() & F.col("uuid").isNotNull() & F.col("scraping_date").isNotNull()
+    )
     load = ["restaurant_id", "scraping_date"]
     by_load = Window.partitionBy("restaurant_id").orderBy("scraping_date")
     by_sighting = Window.partitionBy("restaurant_id", "uuid").orderBy("scraping_date")
@@ -94,14 +98,9 @@ def menu_changes(menu: DataFrame) -> DataFrame:
             "differs": F.col("dish") != F.lag("dish").over(by_sighting),
         }
     )
-    changes = lookup(sightings, calendar, load).selectExpr(
-        "restaurant_id",
-        "uuid",
-        "dish.name",
-        """stack(2,
-            CASE WHEN NOT seen_before <=> previous_load THEN 'added' WHEN differs THEN 'edited' END,
-            scraping_date, previous_load,
-            CASE WHEN NOT seen_next <=> next_load THEN 'removed' END,
-            next_load, scraping_date) AS (change, scraping_date, previous_date)""",
-    )
-    return changes.where("change IS NOT NULL").select(*load, "uuid", "change", "previous_date", "name")
+    is_new = ~F.col("seen_before").eqNullSafe(F.col("previous_load"))
+    at_this_load = (F.when(is_new, "added").when(F.col("differs"), "edited"), "scraping_date", "previous_load")
+    at_next_load = (F.when(~F.col("seen_next").eqNullSafe(F.col("next_load")), "removed"), "next_load", "scraping_date")
+    events = F.stack(F.lit(2), *at_this_load, *at_next_load).alias("change", "scraping_date", "previous_date")
+    changes = lookup(sightings, calendar, load).select("restaurant_id", "uuid", "dish.name", events)
+    return changes.where(F.col("change").isNotNull()).select(*load, "uuid", "change", "previous_date", "name")

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from venuelake.functions import text
+from venuelake.functions.strict_json import NO_LIMITS
 from venuelake.operators.geocoding import with_geocode
-from venuelake.operators.relational import last_per_key, lookup, union_all, with_ordinal
+from venuelake.operators.relational import last_per_key, lookup, with_ordinal
 from venuelake.sources.workspace import materialize
 
 
@@ -25,7 +26,7 @@ def conform_menu_records(rows: DataFrame) -> DataFrame:
 
 def with_lists(stored: DataFrame, *columns: str) -> DataFrame:
     """Turn JSON lists that this library wrote back into arrays."""
-    return stored.withColumns({name: F.from_json(name, "array<string>") for name in columns})
+    return stored.withColumns({name: F.from_json(name, "array<string>", NO_LIMITS) for name in columns})
 
 
 def with_parent_id(menu: DataFrame, restaurants: DataFrame, parent_uuid: str = "parent_uuid") -> DataFrame:
@@ -39,16 +40,16 @@ def with_earlier_parent_id(menu_records: DataFrame, stored: DataFrame, incoming:
 
     Also adds ``parent_record_id``, the first incoming record with the parent uuid.
     """
-    wanted = menu_records.selectExpr("parent_uuid AS uuid").distinct()
+    wanted = menu_records.select(F.col("parent_uuid").alias("uuid")).distinct()
     # Narrowing first lets a small batch be matched against a large table without shuffling the table.
     known = lookup(stored.select("uuid", "id"), wanted, "uuid", "left_semi")
-    candidates = union_all([known, incoming.select("uuid", "id", "record_id")])
+    candidates = known.unionByName(incoming.select("uuid", "id", "record_id"), allowMissingColumns=True)
     parents = candidates.groupBy(F.col("uuid").alias("parent_uuid")).agg(
         F.min("id").alias("restaurant_id"),
         F.min("record_id").alias("parent_record_id"),
         F.bool_or(F.col("record_id").isNull()).alias("_stored"),
     )
-    parent_id = F.expr("if(_stored OR parent_record_id < record_id, restaurant_id, NULL)")
+    parent_id = F.when(F.col("_stored") | (F.col("parent_record_id") < F.col("record_id")), F.col("restaurant_id"))
     return lookup(menu_records, parents, "parent_uuid").withColumn("restaurant_id", parent_id).drop("_stored")
 
 
@@ -59,7 +60,7 @@ def orphans(resolved: DataFrame) -> DataFrame:
         .when(F.col("parent_record_id").isNotNull(), "parent_later")
         .otherwise("parent_unknown")
     )
-    return resolved.where("restaurant_id IS NULL").withColumn("reason", reason)
+    return resolved.where(F.col("restaurant_id").isNull()).withColumn("reason", reason)
 
 
 def rating_rows(new_restaurants: DataFrame, id_offset: int, loaded_at: datetime) -> DataFrame:
@@ -87,12 +88,6 @@ def plan_upsert(stored: DataFrame, records: DataFrame, last_id: int) -> DataFram
     """
     latest = last_per_key(records, ["uuid"], "record_id", F.min("record_id").alias("first_record_id"))
     targeted = materialize(lookup(latest, stored.groupBy("uuid").agg(F.min("id").alias("id")), "uuid"))
-    updates = targeted.where("id IS NOT NULL").withColumn("action", F.lit("updated"))
-    inserts = with_ordinal(targeted.where("id IS NULL").drop("id"), "id", ["first_record_id"], after=last_id)
+    updates = targeted.where(F.col("id").isNotNull()).withColumn("action", F.lit("updated"))
+    inserts = with_ordinal(targeted.where(F.col("id").isNull()).drop("id"), "id", ["first_record_id"], after=last_id)
     return updates.unionByName(inserts.withColumn("action", F.lit("inserted")))
-
-
-def apply_upsert(stored: DataFrame, planned: DataFrame) -> DataFrame:
-    """The whole table after :func:`plan_upsert`; the ``action`` of untouched rows is ``kept``."""
-    kept = stored.join(planned.where("action = 'updated'").select("id"), "id", "left_anti")
-    return union_all([kept.withColumn("action", F.lit("kept")), planned]).select(*stored.columns, "action")

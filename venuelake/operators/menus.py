@@ -8,7 +8,7 @@ from venuelake.functions.columns import let
 from venuelake.operators import graph
 from venuelake.operators.blocking import find_partners
 from venuelake.operators.merging import dedup_menu_items
-from venuelake.operators.relational import first_per_key, lookup, spread
+from venuelake.operators.relational import first_per_key, lookup
 from venuelake.sources.workspace import materialize
 
 # MinHash bands. Two menus of similarity 0.8 share at least one with probability 1 - (1 - 0.8^5)^16 = 99.8%.
@@ -25,15 +25,17 @@ _PORTION = (
     rf"|\A(?:{_SIZE_WORDS}) | \(?(?:{_SIZE_WORDS})\)?(?=\z| \(?\d)"
 )
 _ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'", "&amp;": "&"}
-# In shorter names, one letter tells dishes apart ("beef", "beer").
-_MIN_LENGTH_FOR_TYPOS = 10
+# The share of the longer name that a slip must leave intact: one letter tells "pea" from "pear".
+_MIN_SPELLING_SIMILARITY = 0.9
 
 
 def dedup_per_restaurant(menu: DataFrame) -> DataFrame:
     """Each restaurant's dishes once. ``lost_if_global`` marks those that a table-wide dedup would drop."""
     kept = dedup_menu_items(menu, ["restaurant_id"])
     firsts = menu.groupBy("uuid").agg(F.min("id").alias("_first"))
-    return lookup(kept, firsts, "uuid").selectExpr(*kept.columns, "coalesce(_first < id, false) AS lost_if_global")
+    return lookup(kept, firsts, "uuid").select(
+        *kept.columns, F.coalesce(F.col("_first") < F.col("id"), F.lit(False)).alias("lost_if_global")
+    )
 
 
 def similar_menus(menu: DataFrame, min_similarity: float = 0.8, min_dishes: int = 5) -> DataFrame:
@@ -48,20 +50,20 @@ def similar_menus(menu: DataFrame, min_similarity: float = 0.8, min_dishes: int
     menus = materialize(_signatures(dishes).where(F.col("dishes") >= min_dishes))
     originals = first_per_key(menus, ["fingerprint"], "id", F.max("id").alias("last_copy"))
 
-    twins = lookup(menus, originals.selectExpr("fingerprint", "id AS original", "last_copy"), "fingerprint")
-    identical = twins.where("original != last_copy").selectExpr(
-        "id AS restaurant_id", "dishes", "if(id = original, last_copy, original) AS similar_id", "1D AS similarity"
+    twins = lookup(menus, originals.select("fingerprint", F.col("id").alias("original"), "last_copy"), "fingerprint")
+    identical = twins.where(F.col("original") != F.col("last_copy")).select(
+        F.col("id").alias("restaurant_id"),
+        "dishes",
+        F.when(F.col("id") == F.col("original"), F.col("last_copy")).otherwise(F.col("original")).alias("similar_id"),
+        F.lit(1.0).alias("similarity"),
     )
 
     bands = originals.select("id", "dishes", F.explode("bands").alias("block"))
     blocks = _split_crowded(bands, dishes, min_similarity)
-    near = find_partners(blocks, lambda pairs: _similar_pairs(pairs, menus, dishes, min_similarity)).selectExpr(
-        """stack(2,
-            left_id, left_dishes, right_id,
-            right_id, right_dishes, left_id) AS (restaurant_id, dishes, similar_id)""",
-        "similarity",
-    )
-    return first_per_key(identical.unionByName(near), ["restaurant_id"], F.expr("struct(-similarity, similar_id)"))
+    both_ways = F.stack(F.lit(2), "left_id", "left_dishes", "right_id", "right_id", "right_dishes", "left_id")
+    partners = find_partners(blocks, lambda pairs: _similar_pairs(pairs, menus, dishes, min_similarity))
+    near = partners.select(both_ways.alias("restaurant_id", "dishes", "similar_id"), "similarity")
+    return first_per_key(identical.unionByName(near), ["restaurant_id"], F.struct(-F.col("similarity"), "similar_id"))
 
 
 def _split_crowded(bands: DataFrame, dishes: DataFrame, min_similarity: float) -> DataFrame:
@@ -73,7 +75,7 @@ def _split_crowded(bands: DataFrame, dishes: DataFrame, min_similarity: float) -
     """
     sized = materialize(lookup(bands, bands.groupBy("block").count(), "block", "inner"))
     is_crowded = F.col("count") > _CROWDED_BAND
-    whole = sized.where(~is_crowded).selectExpr("id", "block", "true AS seeks", "true AS hosts")
+    whole = sized.where(~is_crowded).select("id", "block", F.lit(True).alias("seeks"), F.lit(True).alias("hosts"))
     crowded = sized.where(is_crowded)
     if crowded.isEmpty():
         return whole
@@ -83,20 +85,18 @@ def _split_crowded(bands: DataFrame, dishes: DataFrame, min_similarity: float) -
     # If this dish is the first that a partner shares, they can share no more than this part of the menu.
     ranked = counted.select("id", "dish", (1 - rarer / F.col("dishes") + 1e-9).alias("at_most"))
     early = ranked.where(F.col("at_most") >= min_similarity)
-    graded = early.withColumn("very_early", F.col("at_most") >= 2 * min_similarity / (1 + min_similarity))
-    split = crowded.join(graded, "id").selectExpr(
-        "id",
-        """stack(2,
-            xxhash64(block, dish, 'very early'), true, very_early,
-            xxhash64(block, dish, 'early'), very_early, NOT very_early) AS (block, seeks, hosts)""",
-    )
+    very_early = F.col("at_most") >= 2 * min_similarity / (1 + min_similarity)
+    very_early_block = (F.xxhash64("block", "dish", F.lit("very early")), F.lit(True), very_early)
+    early_block = (F.xxhash64("block", "dish", F.lit("early")), very_early, ~very_early)
+    both_blocks = F.stack(F.lit(2), *very_early_block, *early_block).alias("block", "seeks", "hosts")
+    split = crowded.join(early, "id").select("id", both_blocks)
     return whole.unionByName(materialize(split))
 
 
 def _similar_pairs(pairs: DataFrame, menus: DataFrame, dishes: DataFrame, min_similarity: float) -> DataFrame:
     """The pairs that are similar enough, with their ``similarity``. Menus of unlike sizes are not compared."""
     for side in ("left", "right"):
-        sizes = menus.selectExpr(f"id AS {side}_id", f"dishes AS {side}_dishes")
+        sizes = menus.select(F.col("id").alias(f"{side}_id"), F.col("dishes").alias(f"{side}_dishes"))
         pairs = lookup(pairs, sizes, f"{side}_id", "inner")
     size_ratio = F.least("left_dishes", "right_dishes") / F.greatest("left_dishes", "right_dishes")
     plausible = pairs.where(size_ratio >= min_similarity)
@@ -109,17 +109,17 @@ def _similar_pairs(pairs: DataFrame, menus: DataFrame, dishes: DataFrame, min_si
 def _signatures(dishes: DataFrame) -> DataFrame:
     """Per menu: its number of ``dishes``, a 128-bit ``fingerprint`` of the set, and its MinHash ``bands``."""
 
-    def band(number: int) -> str:
+    def band(number: int) -> Column:
         seeds = range(number * _HASHES_PER_BAND, (number + 1) * _HASHES_PER_BAND)
-        return "xxhash64(" + ", ".join(f"min(hash({seed}, dish_hash))" for seed in seeds) + ")"
+        return F.xxhash64(*(F.min(F.hash(F.lit(seed), "dish_hash")) for seed in seeds))
 
     return (
         dishes.withColumn("dish_hash", F.xxhash64("dish"))
         .groupBy("id")
         .agg(
             F.count("*").alias("dishes"),
-            F.expr("array(bit_xor(dish_hash), bit_xor(xxhash64(1, dish))) AS fingerprint"),
-            F.expr(f"array({', '.join(map(band, range(_BANDS)))}) AS bands"),
+            F.array(F.bit_xor("dish_hash"), F.bit_xor(F.xxhash64(F.lit(1), "dish"))).alias("fingerprint"),
+            F.array(*map(band, range(_BANDS))).alias("bands"),
         )
     )
 
@@ -131,7 +131,24 @@ def unified_menus(menu: DataFrame, owners: DataFrame) -> DataFrame:
     accents, punctuation, word order, plurals and portions; or if two providers' names for it are a
     single slip apart. A dish is known by its lowest menu id and named by its commonest tidy spelling.
     """
-    venues = owners.selectExpr("id AS restaurant_id", "survivor_id AS venue_id", "provider")
+    preference = F.struct(~F.col("name").isin(F.upper("name"), F.lower("name")), "menu_rows", -F.col("id"))
+    return (
+        dish_spellings(menu, owners)
+        .groupBy("venue_id", "dish_id")
+        .agg(
+            F.max_by("name", preference).alias("name"),
+            _tidy(F.max("described").description).alias("description"),
+            F.sort_array(F.collect_set("portion")).alias("portions"),
+            F.sort_array(F.collect_set("provider")).alias("providers"),
+            F.sum("menu_rows").alias("menu_rows"),
+            F.max("last_seen").alias("last_seen"),
+        )
+    )
+
+
+def dish_spellings(menu: DataFrame, owners: DataFrame) -> DataFrame:
+    """Each ``spelling`` of a name that a provider uses at a venue, with the ``dish_id`` that it stands for."""
+    venues = owners.select(F.col("id").alias("restaurant_id"), F.col("survivor_id").alias("venue_id"), "provider")
     served = lookup(menu.where(text.has_content("name")), venues, "restaurant_id", "inner")
     described = F.when(text.has_content("description"), F.struct("id", "description"))
     spellings = served.groupBy("venue_id", "provider", "name").agg(
@@ -140,25 +157,13 @@ def unified_menus(menu: DataFrame, owners: DataFrame) -> DataFrame:
         F.max(described).alias("described"),
         F.max("scraping_date").alias("last_seen"),
     )
-    spellings = materialize(_with_dish_key(spread(materialize(spellings))))
+    spellings = materialize(_with_dish_key(spellings.withColumn("spelling", F.col("name"))))
 
     by_key = spellings.groupBy("venue_id", "dish_key")
     keys = materialize(by_key.agg(F.min("id").alias("id"), F.collect_set("provider").alias("providers")))
     rooted = keys.join(graph.component_roots(_misspellings(keys)), "id", "left")
     dish_ids = rooted.select("venue_id", "dish_key", F.coalesce("root", "id").alias("dish_id"))
-    preference = F.expr("struct(name NOT IN (upper(name), lower(name)), menu_rows, -id)")
-    return (
-        spellings.join(dish_ids, ["venue_id", "dish_key"])
-        .groupBy("venue_id", "dish_id")
-        .agg(
-            F.max_by("name", preference).alias("name"),
-            _tidy(F.max("described").description).alias("description"),
-            F.sort_array(F.collect_set("portion")).alias("portions"),
-            F.sort_array(F.collect_set("provider")).alias("providers"),
-            F.sum("menu_rows").alias("menu_rows"),
-            F.max("last_seen").alias("last_seen"),
-        )
-    )
+    return spellings.join(dish_ids, ["venue_id", "dish_key"])
 
 
 def _tidy(raw: Column) -> Column:
@@ -188,18 +193,22 @@ def _with_dish_key(spellings: DataFrame) -> DataFrame:
 def _misspellings(keys: DataFrame) -> DataFrame:
     """Edges between two keys of a venue that are one slip apart and that no provider lists side by side.
 
-    Where three or more keys are that close, or a digit is involved, they are a range of products.
+    A slip drops a letter or moves one. Changing a letter more often makes another word, and names with
+    digits are ranges of products.
     """
-    wordy = spread(keys).where((F.length("dish_key") >= _MIN_LENGTH_FOR_TYPOS) & ~F.col("dish_key").rlike(r"\d"))
-    variants = wordy.select("venue_id", "id", F.explode(text.typo_keys("dish_key")).alias("variant"))
-    close = variants.groupBy("venue_id", "variant").agg(
-        F.count("*").alias("keys"), F.min("id").alias("one_id"), F.max("id").alias("other_id")
+    variants = keys.where(~F.col("dish_key").rlike(r"\d")).select(
+        "venue_id",
+        F.struct("id", "dish_key", "providers").alias("dish"),
+        F.posexplode(text.typo_keys("dish_key")).alias("pos", "variant"),
+    )
+    longer = variants.select("venue_id", "variant", F.col("dish").alias("longer"))
+    shorter = variants.where(F.col("pos") == 0).select("venue_id", "variant", F.col("dish").alias("shorter"))
+    length = F.length("longer.dish_key")
+    edits_of_a_slip = F.when(length == F.length("shorter.dish_key"), 2).otherwise(1)
+    return (
+        longer.join(shorter, ["venue_id", "variant"])
+        .where(F.levenshtein("longer.dish_key", "shorter.dish_key", 2) == edits_of_a_slip)
+        .where(length - 1 >= _MIN_SPELLING_SIMILARITY * length)
+        .where(~F.arrays_overlap("longer.providers", "shorter.providers"))
+        .select(F.col("longer.id").alias("one_id"), F.col("shorter.id").alias("other_id"))
     )
-    pairs = close.where("keys = 2")
-    for side in ("one", "other"):
-        details = keys.selectExpr(f"id AS {side}_id", f"struct(dish_key, providers) AS {side}")
-        pairs = pairs.join(details, f"{side}_id")
-    # Equal lengths with different letters mean a substitution, which more often makes another word.
-    letters, other_letters = (F.sort_array(F.split(f"{side}.dish_key", "")) for side in ("one", "other"))
-    slipped = (F.size(letters) != F.size(other_letters)) | (letters == other_letters)
-    return pairs.where(slipped & ~F.arrays_overlap("one.providers", "other.providers")).select("one_id", "other_id")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from venuelake.functions import geo, text
 from venuelake.operators import graph
-from venuelake.operators.relational import first_per_key, id_block, lookup, union_all
+from venuelake.operators.relational import first_per_key, id_block, lookup
 from venuelake.sources.workspace import materialize
 
 # Tasks carry this module's helper with them, so executors need not have the package installed.
@@ -49,18 +49,18 @@ def assign_survivors(restaurants: DataFrame) -> DataFrame:
         F.avg("rating").alias("site_rating"),
     )
     sites = materialize(
-        _with_venue_key(sites).selectExpr(*_SITE_KEY, *_VENUE_KEY, "id AS site_id", "site_size", "site_rating")
+        _with_venue_key(sites).select(*_SITE_KEY, *_VENUE_KEY, F.col("id").alias("site_id"), "site_size", "site_rating")
     )
     venues = sites.groupBy(*_VENUE_KEY).agg(
         F.min("site_id").alias("venue_id"), F.count("*").alias("venue_size"), F.avg("site_rating").alias("venue_rating")
     )
-    placed = lookup(sites, venues.where("venue_size > 1"), _VENUE_KEY).drop(*_VENUE_KEY)
-    return lookup(located.select("id", *_SITE_KEY), placed, _SITE_KEY, "inner", nulls_match=True).selectExpr(
+    placed = lookup(sites, venues.where(F.col("venue_size") > 1), _VENUE_KEY).drop(*_VENUE_KEY)
+    return lookup(located.select("id", *_SITE_KEY), placed, _SITE_KEY, "inner", nulls_match=True).select(
         "id",
-        "coalesce(venue_id, site_id) AS survivor_id",
-        "coalesce(venue_rating, site_rating) AS merged_rating",
-        "coalesce(venue_size, site_size) AS group_size",
-        "venue_id IS NULL OR id = site_id AS in_group",
+        F.coalesce("venue_id", "site_id").alias("survivor_id"),
+        F.coalesce("venue_rating", "site_rating").alias("merged_rating"),
+        F.coalesce("venue_size", "site_size").alias("group_size"),
+        (F.col("venue_id").isNull() | (F.col("id") == F.col("site_id"))).alias("in_group"),
     )
 
 
@@ -70,14 +70,14 @@ def survivor_updates(assigned: DataFrame, large_group: int = LARGE_GROUP) -> Dat
     The new uuid is the MD5 of its group's ids, ascending and joined by ``", "``. MD5 cannot be computed
     in parts, so a large group's text is rendered in parallel, block by block, and streamed through it.
     """
-    members = assigned.where("group_size > 1 AND in_group")
+    members = assigned.where((F.col("group_size") > 1) & F.col("in_group"))
     listed = F.array_join(F.sort_array(F.collect_list("id")), ", ")
     is_large = F.col("group_size") > large_group
     small = members.where(~is_large).groupBy("survivor_id").agg(F.md5(listed).alias("merged_uuid"))
     blocks = members.where(is_large).groupBy("survivor_id", id_block("id").alias("block")).agg(listed.alias("ids"))
     in_order = blocks.repartition("survivor_id").sortWithinPartitions("survivor_id", "block")
     large = in_order.mapInArrow(_stream_digests, "survivor_id bigint, merged_uuid string")
-    survivors = members.where("id = survivor_id").join(small.unionByName(large), "survivor_id")
+    survivors = members.where(F.col("id") == F.col("survivor_id")).join(small.unionByName(large), "survivor_id")
     return survivors.select("id", "merged_uuid", "merged_rating")
 
 
@@ -93,30 +93,22 @@ def _stream_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def merged_restaurants(restaurants: DataFrame, assigned: DataFrame) -> DataFrame:
     """The survivors with all their columns; only ``uuid`` and ``rating`` change."""
-    survivors = restaurants.join(assigned.where("id != survivor_id").select("id"), "id", "left_anti")
+    survivors = restaurants.join(assigned.where(F.col("id") != F.col("survivor_id")).select("id"), "id", "left_anti")
     updated = survivors.join(survivor_updates(assigned), "id", "left")
     changes = {"uuid": F.coalesce("merged_uuid", "uuid"), "rating": F.coalesce("merged_rating", "rating")}
     return updated.withColumns(changes).select(*restaurants.columns)
 
 
-def extend_id_map(id_map: DataFrame, assigned: DataFrame, merge_no: int) -> DataFrame:
-    """Add a merge's removed rows to the id map, and forward the entries whose survivor it removed."""
-    removed = assigned.where("id != survivor_id").select("id", "survivor_id")
-    forwards = removed.selectExpr("id AS survivor_id", "survivor_id AS _next")
-    earlier = lookup(id_map, forwards, "survivor_id").withColumn("survivor_id", F.coalesce("_next", "survivor_id"))
-    return earlier.drop("_next").unionByName(removed.withColumn("removed_by_merge", F.lit(merge_no)))
-
-
 def with_survivor_id(rows: DataFrame, id_map: DataFrame) -> DataFrame:
     """Add the ``survivor_id`` that the map gives for each row's ``restaurant_id``, or null."""
-    return lookup(rows, id_map.selectExpr("id AS restaurant_id", "survivor_id"), "restaurant_id")
+    return lookup(rows, id_map.select(F.col("id").alias("restaurant_id"), "survivor_id"), "restaurant_id")
 
 
 def move_menu_items(menu: DataFrame, id_map: DataFrame) -> DataFrame:
     """Point menu rows at their restaurant's survivor and flag them ``moved``. ``restaurant_uuid`` stays."""
     changes = {
         "restaurant_id": F.coalesce("survivor_id", "restaurant_id"),
-        "moved": F.expr("coalesce(survivor_id != restaurant_id, false)"),
+        "moved": F.coalesce(F.col("survivor_id") != F.col("restaurant_id"), F.lit(False)),
     }
     return with_survivor_id(menu, id_map).withColumns(changes).drop("survivor_id")
 
@@ -138,7 +130,7 @@ def rekey_ratings(ratings: DataFrame, id_map: DataFrame, merged_uuids: DataFrame
     Adds ``survivor_id`` as :func:`with_survivor_id` does. Survivors need no entry of their own in the map.
     """
     mapped = with_survivor_id(ratings, id_map).withColumn("_venue", F.coalesce("survivor_id", "restaurant_id"))
-    keyed = lookup(mapped, merged_uuids.selectExpr("id AS _venue", "merged_uuid"), "_venue")
+    keyed = lookup(mapped, merged_uuids.select(F.col("id").alias("_venue"), "merged_uuid"), "_venue")
     rekeyed = keyed.withColumn("restaurant_uuid", F.coalesce("merged_uuid", "restaurant_uuid"))
     return rekeyed.drop("_venue", "merged_uuid")
 
@@ -153,7 +145,7 @@ def point_groups(restaurants: DataFrame) -> DataFrame:
 
 def name_address_groups(restaurants: DataFrame) -> DataFrame:
     """The groups that the second pass would find if there were no first, with the survivor's spelling."""
-    keyed = _with_venue_key(restaurants.where("name IS NOT NULL AND address IS NOT NULL"))
+    keyed = _with_venue_key(restaurants.where(F.col("name").isNotNull() & F.col("address").isNotNull()))
     return _duplicate_groups(keyed, _VENUE_KEY, ["name", "address"]).drop(*_VENUE_KEY)
 
 
@@ -176,13 +168,13 @@ def _duplicate_groups(rows: DataFrame, key: Sequence[str], from_survivor: Sequen
         F.flatten(F.sort_array(F.collect_list("ids"))).alias("member_ids"),
         F.try_divide(F.sum("rating_sum"), F.sum("ratings")).alias("mean_rating"),
     )
-    return groups.where("members > 1")
+    return groups.where(F.col("members") > 1)
 
 
 def links_by_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Edges that connect all rows with equal, non-null keys: from each ``id`` to the ``lowest`` of its group."""
     groups = rows.groupBy(*key).agg(F.min("id").alias("lowest"), F.count("*").alias("members"))
-    return lookup(rows.select("id", *key), groups.where("members > 1"), key, "inner").select("id", "lowest")
+    return lookup(rows.select("id", *key), groups.where(F.col("members") > 1), key, "inner").select("id", "lowest")
 
 
 def with_clusters(rows: DataFrame, edges: DataFrame, *totals: Column) -> DataFrame:
@@ -196,6 +188,10 @@ def with_clusters(rows: DataFrame, edges: DataFrame, *totals: Column) -> DataFra
 def transitive_clusters(restaurants: DataFrame) -> DataFrame:
     """Follow equal points, equal names and addresses, and equal provider ids through chains of any length."""
     keyed = _with_venue_key(restaurants)
-    edges = union_all(links_by_key(keyed, key) for key in (["latitude", "longitude"], _VENUE_KEY, ["provider", "uuid"]))
+    edges = (
+        links_by_key(keyed, ["latitude", "longitude"])
+        .union(links_by_key(keyed, _VENUE_KEY))
+        .union(links_by_key(keyed, ["provider", "uuid"]))
+    )
     clustered = with_clusters(restaurants.select("id", "rating"), edges, F.avg("rating").alias("cluster_rating"))
     return clustered.drop("rating")

@@ -1,18 +1,21 @@
 """Columns and types for records whose fields are not known in advance."""
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from venuelake.functions import geo, text
 from venuelake.functions.columns import let
-from venuelake.functions.strict_json import CONTAINER, NOT_NULL
+from venuelake.functions.strict_json import CONTAINER, NOT_NULL, NUMBER
 from venuelake.operators import records as feed
 from venuelake.operators.relational import lookup
 
-# A table cannot be arbitrarily wide. Beyond this, keys are data rather than field names.
-MAX_COLUMNS = 4096
+# A table cannot be arbitrarily wide. Fields that come after so many are kept as keys and values instead.
+MAX_COLUMNS = 256
+# With a space in their names, these columns cannot clash with one that a payload adds.
+SOURCE_RECORD = "source record"
+OTHER_FIELDS = "other fields"
 
 # The first type with a word that a column's name contains. The bigint rule holds for menus only.
 TYPE_WORDS = {
@@ -27,12 +30,12 @@ TYPE_WORDS = {
 
 def read_cells(records: DataFrame, sheets: Collection[str]) -> DataFrame:
     """The sound records of some sheets with their ``cells``: the payload's members under safe column names."""
-    parsed = feed.parse_members(records, sheets, json=CONTAINER)
+    parsed = feed.parse_members(records, sheets, json=CONTAINER, number=NUMBER)
     cells = F.transform("members", lambda member: member.withField("key", text.safe_name(member.key)))
     return parsed.select("sheet", "record_id", cells.alias("cells"))
 
 
-def _cell_values(ignore_case: bool = False) -> Column:
+def cell_values(ignore_case: bool = False) -> Column:
     """``cells`` as a map from column name to value. Where two keys share a name, the later one wins."""
 
     def to_map(names: Column) -> Column:
@@ -49,19 +52,20 @@ def design_columns(records: DataFrame) -> DataFrame:
 
     A sheet's first record creates the table and has its columns typed by name. Later ones are text.
     """
-    cells = records.select("sheet", "record_id", F.explode(_cell_values()).alias("column_name", "value"))
+    cells = records.select("sheet", "record_id", F.explode(cell_values()).alias("column_name", "value"))
     columns = cells.groupBy("sheet", "column_name").agg(
         F.min("record_id").alias("first_record_id"),
         F.count_if(F.coalesce("value.text", "value.json") != "").alias("filled"),
     )
     founders = records.groupBy("sheet").agg(F.min("record_id").alias("founding_record_id"))
-    column_type = F.when(F.expr("first_record_id = founding_record_id"), _type_by_name()).otherwise("text")
+    column_type = F.when(F.col("first_record_id") == F.col("founding_record_id"), type_by_name()).otherwise("text")
     return lookup(columns, founders, "sheet").select(
         "sheet", "column_name", column_type.alias("column_type"), "first_record_id", "filled"
     )
 
 
-def _type_by_name() -> Column:
+def type_by_name() -> Column:
+    """The type that ``TYPE_WORDS`` gives a ``column_name`` of a ``sheet``."""
     name = F.lower("column_name")
     rules = {column_type: name.rlike("|".join(words)) for column_type, words in TYPE_WORDS.items()}
     rules["bigint"] &= F.col("sheet") == "menu_items"
@@ -69,20 +73,24 @@ def _type_by_name() -> Column:
 
 
 def typed_rows(records: DataFrame, columns: Sequence[Row]) -> DataFrame:
-    """Records with ``cells`` as rows of the designed columns; misfits become null."""
+    """Records with ``cells`` as rows of the designed columns, with null for misfits, and ``OTHER_FIELDS``."""
     names = storable_names([column.column_name for column in columns], taken=["record_id"])
-    values = (_cast(F.col("values")[column.column_name], column.column_type) for column in columns)
-    return records.withColumn("values", _cell_values()).select(
-        "record_id", *(value.alias(name) for name, value in zip(names, values))
+    values = (typed_value(F.col("values")[column.column_name], column.column_type) for column in columns)
+    others = F.map_filter("values", lambda name, _: ~name.isin([column.column_name for column in columns]))
+    return records.withColumn("values", cell_values()).select(
+        "record_id",
+        *(value.alias(name) for name, value in zip(names, values)),
+        F.transform_values(others, lambda _, value: F.coalesce(value.text, value.json)).alias(OTHER_FIELDS),
     )
 
 
-def _cast(value: Column, column_type: str) -> Column:
+def typed_value(value: Column, column_type: str) -> Column:
+    """A cell's value in a column of the given type, or null if it does not fit."""
     match column_type:
         case "bigint":
             return value.text.try_cast("bigint")
         case "double":
-            return F.when(value.text.rlike(r"\d\s*\z"), value.text.try_cast("double"))
+            return value.number
         case "date":
             return text.to_date(value.text)
         case "json":
@@ -106,32 +114,11 @@ def storable_names(names: Sequence[str], taken: Sequence[str] = ()) -> list[str]
     return result
 
 
-def unknown_columns(records: DataFrame, known: Sequence[str]) -> dict[str, int]:
-    """The names in ``cells`` that are not known in any case, as first spelled, with their first record ids."""
-    cells = records.select("record_id", F.posexplode("cells.key").alias("pos", "column_name"))
-    unknown = cells.where(~F.lower("column_name").isin(*map(str.lower, known)))
-    firsts = unknown.groupBy(F.lower("column_name")).agg(F.min(F.struct(*cells.columns)).alias("first"))
-    return {first.column_name: first.record_id for first in collect_columns(firsts.select("first.*"))}
-
-
-def collect_columns(columns: DataFrame) -> list[Row]:
-    """A sorted list of column descriptions, for building a schema. Raises if no table could be that wide."""
-    found = columns.take(MAX_COLUMNS + 1)
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"the records have more than {MAX_COLUMNS} different fields")
-    return sorted(found)
-
-
-def text_columns(records: DataFrame, since: Mapping[str, int | None], key: str) -> DataFrame:
-    """The named ``cells`` in stored form, null before the record that added each; ``key`` is the record id."""
-
-    def value(name: str, first_record_id: int | None) -> Column:
-        stored = text.stored_form(F.col("values")[name.lower()].text)
-        return stored if first_record_id is None else F.when(F.col("record_id") >= first_record_id, stored)
-
-    mapped = records.select("record_id", _cell_values(ignore_case=True).alias("values"))
-    columns = (value(name, first_record_id).alias(name) for name, first_record_id in since.items())
-    return mapped.select(F.col("record_id").alias(key), *columns)
+def first_mentions(records: DataFrame) -> DataFrame:
+    """Each sheet's names in ``cells``, whatever their case: as first spelled, by which record and at which ``pos``."""
+    cells = records.select("sheet", "record_id", F.posexplode("cells.key").alias("pos", "column_name"))
+    first = F.min(F.struct(F.col("record_id").alias("first_record_id"), "pos", "column_name"))
+    return cells.groupBy("sheet", F.lower("column_name")).agg(first.alias("first")).select("sheet", "first.*")
 
 
 def infer_types(records: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from venuelake.functions import strict_json, text
 from venuelake.functions.strict_json import CONTAINER, NUMBER, TEXT, TEXTS, Layout, Leaf
-from venuelake.operators.relational import spread, with_computed, with_ordinal
+from venuelake.operators.relational import with_computed, with_ordinal
 
 SHEET_KEY = "SHEET"
 SHEETS = ("restaurants", "menu_items")
@@ -74,7 +74,7 @@ def _parse(records: DataFrame, layout: Layout, values: dict[str, Column], sheets
         # A payload that neither names one of the sheets nor escapes a letter is dropped unparsed.
         records = records.where(F.col("payload").rlike("|".join([*sheets, r"\\u00[5-7]"])))
     distinct = records.groupBy("record_id", "spider", "payload").agg(F.count("*").alias("deliveries"))
-    parsed = with_computed(spread(distinct), "_record", strict_json.parse("payload", layout)).withColumns(values)
+    parsed = with_computed(distinct, "_record", strict_json.parse("payload", layout)).withColumns(values)
     reason = (
         F.when(~F.col("_record.shape").eqNullSafe("object"), "bad_json")
         .when(text.or_blank("sheet") == "", "no_sheet")
@@ -107,4 +107,4 @@ def apply_run_limits(records: DataFrame, limits: Mapping[str, int] = RUN_LIMITS)
 
 def within_run_limits(records: DataFrame, limits: Mapping[str, int] = RUN_LIMITS) -> DataFrame:
     """The records that :func:`apply_run_limits` keeps."""
-    return records.join(apply_run_limits(records, limits).where("NOT kept"), "record_id", "left_anti")
+    return records.join(apply_run_limits(records, limits).where(~F.col("kept")), "record_id", "left_anti")

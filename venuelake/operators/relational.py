@@ -1,7 +1,8 @@
 """Joins, top-1 and numbering that stay spread out when one key holds a large share of the rows."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,7 +12,6 @@ from venuelake.functions.columns import ColumnOrName
 # An id's lowest bits address it within a block, and the next ones address the block within a zone.
 _BLOCK_BITS = 12
 _ZONE_BITS = 24
-_SMALL_INPUT_BYTES = 64 * 2**20
 
 
 def lookup(
@@ -26,9 +26,9 @@ def lookup(
     """
     keys = [on] if isinstance(on, str) else list(on)
     if not nulls_match:
-        table = table.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+        table = table.where(reduce(and_, map(F.isnotnull, keys)))
     renamed = {key: f"_lookup_{key}" for key in keys}
-    condition = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
+    condition = reduce(and_, (F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()))
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
@@ -47,11 +47,6 @@ def _one_per_key(rows: DataFrame, keys: Sequence[str], pick, order: ColumnOrName
     return rows.groupBy(*keys).agg(*picked, *totals)
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all frames, matching columns by name; a column that a frame lacks is null."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
-
-
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that later filters use.
 
@@ -61,17 +56,6 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.select("*", F.explode(F.array(value)).alias(name))
 
 
-def spread(rows: DataFrame, *together: str) -> DataFrame:
-    """Deal a small input out to all cores ahead of costly per-row work; leave a large one as it is.
-
-    Spark sizes partitions by bytes, so a few compressed megabytes that take a minute to parse become
-    a single task.
-    """
-    if rows.isStreaming or rows._jdf.queryExecution().analyzed().stats().sizeInBytes() > _SMALL_INPUT_BYTES:
-        return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *together)
-
-
 def id_block(id_column: ColumnOrName) -> Column:
     """The number of the range of consecutive ids that an id falls in. A range holds at most 4,096 ids."""
     return F.shiftright(id_column, _BLOCK_BITS)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from venuelake.functions import strict_json, text
-from venuelake.operators.relational import last_per_key, lookup, union_all
+from venuelake.operators.relational import last_per_key, lookup
 
 # 2^14 registers give distinct counts a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -29,27 +29,23 @@ def venue_profiles(restaurants: DataFrame, menu: DataFrame, survivors: DataFrame
         F.max("scraping_date").alias("last_seen"),
     )
     served = lookup(menu, survivors.withColumnRenamed("id", "restaurant_id"), "restaurant_id", "inner")
-    mentions = union_all(
-        [
-            members.select("survivor_id", F.inline(F.concat(tagged("types"), tagged("images")))),
-            served.select("survivor_id", F.lit("dishes").alias("kind"), text.label_key("name").alias("value")),
-        ]
-    )
+    dishes = served.select("survivor_id", F.lit("dishes").alias("kind"), text.label_key("name").alias("value"))
+    mentions = members.select("survivor_id", F.inline(F.concat(tagged("types"), tagged("images")))).union(dishes)
     # Spreading the values by distinct() first leaves each venue's task only partial counts to add up.
     sets = mentions.distinct().groupBy("survivor_id").agg(
-        F.sort_array(F.collect_list(F.expr("if(kind = 'types', value, NULL)"))).alias("types"),
-        F.count_if(F.expr("kind = 'images' AND value != ''")).alias("images"),
-        F.count_if(F.expr("kind = 'dishes' AND value IS NOT NULL")).alias("dishes"),
+        F.sort_array(F.collect_list(F.when(F.col("kind") == "types", F.col("value")))).alias("types"),
+        F.count_if((F.col("kind") == "images") & (F.col("value") != "")).alias("images"),
+        F.count_if((F.col("kind") == "dishes") & F.col("value").isNotNull()).alias("dishes"),
     )
-    return basics.join(sets, "survivor_id", "left").selectExpr(
-        "survivor_id AS id",
+    return basics.join(sets, "survivor_id", "left").select(
+        F.col("survivor_id").alias("id"),
         "name",
         "address",
         "description",
         "providers",
-        "coalesce(types, array()) AS types",
-        "coalesce(images, 0) AS images",
-        "coalesce(dishes, 0) AS dishes",
+        F.coalesce("types", F.array()).alias("types"),
+        F.coalesce("images", F.lit(0)).alias("images"),
+        F.coalesce("dishes", F.lit(0)).alias("dishes"),
         "last_seen",
     )
 
@@ -63,7 +59,8 @@ def provider_overlap(restaurants: DataFrame, survivors: DataFrame) -> DataFrame:
     combinations = venues.groupBy("line_up").count().unionByName(restaurants.agg(line_up).withColumn("count", F.lit(0)))
     pairs = combinations.withColumn("provider", F.explode("line_up")).withColumn("other_provider", F.explode("line_up"))
     counts = pairs.groupBy("provider", "other_provider").agg(
-        F.sum("count").alias("shared"), F.sum(F.expr("if(size(line_up) = 1, count, 0)")).alias("alone")
+        F.sum("count").alias("shared"),
+        F.sum(F.when(F.size("line_up") == 1, F.col("count")).otherwise(0)).alias("alone"),
     )
     # What a provider shares with itself is all that it lists.
     own, other = Window.partitionBy("provider"), Window.partitionBy("other_provider")
@@ -74,24 +71,29 @@ def provider_overlap(restaurants: DataFrame, survivors: DataFrame) -> DataFrame:
             "other": F.max("shared").over(other),
         }
     )
-    return totals.where("provider != other_provider").selectExpr(
-        "provider", "other_provider", "venues", "shared", "exclusive", "shared / (venues + other - shared) AS jaccard"
+    return totals.where(F.col("provider") != F.col("other_provider")).select(
+        "provider",
+        "other_provider",
+        "venues",
+        "shared",
+        "exclusive",
+        (F.col("shared") / (F.col("venues") + F.col("other") - F.col("shared"))).alias("jaccard"),
     )
 
 
 def latest_by_uuid(restaurants: DataFrame) -> DataFrame:
     """Each uuid's most recently loaded row, with the ``first_id`` that its menus attach to and its ``loads``."""
-    keyed = restaurants.where("uuid IS NOT NULL")
+    keyed = restaurants.where(F.col("uuid").isNotNull())
     latest = last_per_key(keyed, ["uuid"], "id", F.min("id").alias("first_id"), F.count("*").alias("loads"))
     return latest.withColumnRenamed("id", "latest_id")
 
 
 def top_rated_by_type(restaurants: DataFrame, places: int = 10) -> DataFrame:
     """The best-rated listings per provider and category, as last loaded. Providers' scales are never mixed."""
-    listings = restaurants.where("uuid IS NOT NULL").select("provider", "uuid", "id", "name", "rating", "types")
-    rated = last_per_key(listings, ["provider", "uuid"], "id").where("rating > 0")
+    listings = restaurants.where(F.col("uuid").isNotNull()).select("provider", "uuid", "id", "name", "rating", "types")
+    rated = last_per_key(listings, ["provider", "uuid"], "id").where(F.col("rating") > 0)
     categories = F.array_distinct(F.transform(strict_json.strings("types"), lambda name: text.label_key(name)))
-    entries = rated.withColumn("category", F.explode(categories)).where("category IS NOT NULL")
+    entries = rated.withColumn("category", F.explode(categories)).where(F.col("category").isNotNull())
     # Spark applies the limit within every task before the shuffle, so a large category is no burden.
     place = F.row_number().over(Window.partitionBy("provider", "category").orderBy(F.desc("rating"), "id"))
     ranked = entries.select("provider", "category", place.alias("place"), "id", "name", "rating")
@@ -100,8 +102,8 @@ def top_rated_by_type(restaurants: DataFrame, places: int = 10) -> DataFrame:
 
 def catalog_counts(menu: DataFrame, restaurants: DataFrame) -> DataFrame:
     """Menu rows and estimated distinct keys and dishes per provider and month, per provider, and overall."""
-    owners = restaurants.selectExpr("id AS restaurant_id", "provider")
-    rows = lookup(menu.where("scraping_date IS NOT NULL"), owners, "restaurant_id", "inner")
+    owners = restaurants.select(F.col("id").alias("restaurant_id"), "provider")
+    rows = lookup(menu.where(F.col("scraping_date").isNotNull()), owners, "restaurant_id", "inner")
     monthly = rows.groupBy("provider", F.trunc("scraping_date", "month").alias("month")).agg(
         F.count("*").alias("menu_rows"),
         F.hll_sketch_agg("uuid", _SKETCH_BITS).alias("uuids"),
@@ -112,21 +114,33 @@ def catalog_counts(menu: DataFrame, restaurants: DataFrame) -> DataFrame:
         *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"distinct_{name}") for name in ("uuids", "dishes")),
     )
     # Unlike a rollup, this has an overall row even for an empty table. The three levels share one scan.
-    return union_all(monthly.groupBy(*level).agg(*totals) for level in (["provider", "month"], ["provider"], []))
+    return (
+        monthly.groupBy("provider", "month")
+        .agg(*totals)
+        .unionByName(monthly.groupBy("provider").agg(*totals), allowMissingColumns=True)
+        .unionByName(monthly.agg(*totals), allowMissingColumns=True)
+    )
 
 
 def rating_quantiles(ratings: DataFrame) -> DataFrame:
     """The estimated 10th, 50th and 90th percentile of each provider's ratings per month."""
-    rated = ratings.where("created_at IS NOT NULL AND rating > 0")
+    rated = ratings.where(F.col("created_at").isNotNull() & (F.col("rating") > 0))
     monthly = rated.groupBy("provider", F.trunc(F.col("created_at").cast("date"), "month").alias("month")).agg(
         F.count("*").alias("ratings"), F.percentile_approx("rating", [0.1, 0.5, 0.9], _QUANTILE_ACCURACY).alias("p")
     )
-    return monthly.selectExpr("provider", "month", "ratings", "p[0] AS p10", "p[1] AS p50", "p[2] AS p90")
+    return monthly.select(
+        "provider",
+        "month",
+        "ratings",
+        F.col("p")[0].alias("p10"),
+        F.col("p")[1].alias("p50"),
+        F.col("p")[2].alias("p90"),
+    )
 
 
 def frequent_dishes(menu: DataFrame, one_in: int = 500) -> DataFrame:
     """The dishes on at least one in so many menu rows. Counting exactly costs one pre-aggregated shuffle."""
-    counts = menu.groupBy(text.label_key("name").alias("dish")).count().where("dish IS NOT NULL")
+    counts = menu.groupBy(text.label_key("name").alias("dish")).count().where(F.col("dish").isNotNull())
     total = counts.agg(F.sum("count")).scalar()
     shares = counts.select("dish", F.col("count").alias("estimated_rows"), total.alias("total_rows"))
     return shares.where(F.col("estimated_rows") * one_in >= F.col("total_rows"))

@@ -6,13 +6,14 @@ crowded town centre does not turn into a comparison of all its pairs.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from venuelake.functions import geo, text
 from venuelake.operators import graph
-from venuelake.operators.relational import lookup, union_all
+from venuelake.operators.relational import lookup
 from venuelake.sources.workspace import materialize
 
 _AXES = ("x", "y", "z")
@@ -37,7 +38,7 @@ def namesakes_within(restaurants: DataFrame, radius_m: float = 100.0) -> DataFra
     width = F.lit(2 * radius_m)
     others = named.select("name", _cell(width).alias("cell"), _as_other())
     pairs = lookup(_with_reachable_cells(named, F.lit(radius_m), width), others, ["name", "cell"], "inner")
-    measured = pairs.where("site_id < other.site_id").select(
+    measured = pairs.where(F.col("site_id") < F.col("other.site_id")).select(
         F.col("site_id").alias("left_id"), F.col("other.site_id").alias("right_id"), _distance().alias("distance_m")
     )
     return measured.where(F.col("distance_m") <= radius_m)
@@ -59,10 +60,14 @@ def nearest_sites(restaurants: DataFrame, count: int = 5, radius_m: float = 1000
     indexed = seekers.withColumn("levels", levels_in_use).withColumn("level", F.explode("levels"))
     others = indexed.select("level", _cell(width).alias("cell"), _as_other())
     pairs = lookup(_with_reachable_cells(seekers, F.col("reach"), width), others, ["level", "cell"], "inner")
-    near = pairs.where("site_id != other.site_id").withColumn("distance_m", _distance()).where("distance_m <= reach")
+    near = (
+        pairs.where(F.col("site_id") != F.col("other.site_id"))
+        .withColumn("distance_m", _distance())
+        .where(F.col("distance_m") <= F.col("reach"))
+    )
     closest_first = Window.partitionBy("site_id").orderBy(F.floor(F.col("distance_m") * 1000 + 0.5), "other.site_id")
     ranked = near.withColumn("place", F.row_number().over(closest_first)).where(F.col("place") <= count)
-    return ranked.selectExpr("site_id", "place", "other.site_id AS neighbour_id", "distance_m")
+    return ranked.select("site_id", "place", F.col("other.site_id").alias("neighbour_id"), "distance_m")
 
 
 def _with_sure_distance(points: DataFrame, count: int) -> DataFrame:
@@ -119,10 +124,10 @@ def _contacts(points: DataFrame, radius_m: float, crowd: int) -> DataFrame:
         touches = F.col("part").isNotNull() & (_distance_to_box(farthest=False) <= chord_m + _SLACK_M)
         met = pairs.where(inside | touches).withColumn("cell", F.when(~inside, F.col("part")))
         met = materialize(met.groupBy("site_id", *_POSITION, "anchor", "cell").agg(F.sum("sites").alias("sites")))
-        settled.append(met.where("cell IS NULL").select("site_id", "anchor", "sites"))
-        seekers = met.where("cell IS NOT NULL").drop("anchor", "sites")
+        settled.append(met.where(F.col("cell").isNull()).select("site_id", "anchor", "sites"))
+        seekers = met.where(F.col("cell").isNotNull()).drop("anchor", "sites")
         if seekers.isEmpty():
-            return union_all(settled)
+            return reduce(DataFrame.union, settled)
         width /= _REFINEMENT
 
 
@@ -136,14 +141,14 @@ def _cell_contents(pool: DataFrame, width: float, crowd: int) -> tuple[DataFrame
     crowded = parts.where((F.col("sites") > crowd) & F.lit(width > _SLACK_M)).drop("sites")
     anchor = F.coalesce("anchor", "lowest", "site_id")
     anchored = materialize(lookup(placed, crowded, "part").withColumn("anchor", anchor))
-    singles = anchored.where("lowest IS NULL").select("cell", "anchor", F.lit(1).alias("sites"), _as_other())
-    crowds = anchored.where("lowest IS NOT NULL").drop("lowest")
+    singles = anchored.where(F.col("lowest").isNull()).select("cell", "anchor", F.lit(1).alias("sites"), _as_other())
+    crowds = anchored.where(F.col("lowest").isNotNull()).drop("lowest")
     boxes = crowds.groupBy("cell", "part", "anchor").agg(
         F.count("*").alias("sites"),
         *(F.min(axis).alias(f"low_{axis}") for axis in _AXES),
         *(F.max(axis).alias(f"high_{axis}") for axis in _AXES),
     )
-    return union_all([singles, boxes]), crowds
+    return singles.unionByName(boxes, allowMissingColumns=True), crowds
 
 
 def _cell(width: Column) -> Column:
@@ -169,5 +174,9 @@ def _distance() -> Column:
 
 def _distance_to_box(farthest: bool) -> Column:
     """The straight-line distance to the farthest or the nearest point of a bounding box."""
-    gap = "greatest({0} - low_{0}, high_{0} - {0})" if farthest else "greatest(low_{0} - {0}, {0} - high_{0}, 0)"
-    return F.sqrt(F.expr(" + ".join(f"pow({gap.format(axis)}, 2)" for axis in _AXES)))
+    squares = F.lit(0.0)
+    for axis in _AXES:
+        above_low, below_high = F.col(axis) - F.col(f"low_{axis}"), F.col(f"high_{axis}") - F.col(axis)
+        gap = F.greatest(above_low, below_high) if farthest else F.greatest(-above_low, -below_high, F.lit(0.0))
+        squares += gap**2
+    return F.sqrt(squares)

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from venuelake.operators.captures import classify
 from venuelake.sources import archive
-from venuelake.sources.workspace import write_table
 
 
 def triage(captures: DataFrame, output: str) -> DataFrame:
@@ -14,7 +13,9 @@ def triage(captures: DataFrame, output: str) -> DataFrame:
     Every row keeps its body and gains a ``state``. Returns both parts as written.
     """
     verdict = F.when(F.col("state") == "ok", "ok").otherwise("quarantine")
-    return write_table(classify(captures).withColumn("verdict", verdict), output, partition_by=["verdict"])
+    judged = classify(captures).withColumn("verdict", verdict)
+    judged.write.partitionBy("verdict").parquet(output)
+    return captures.sparkSession.read.schema(judged.schema).parquet(output)
 
 
 def archive_and_verify(captures: DataFrame, path: str, rejects_path: str) -> DataFrame:

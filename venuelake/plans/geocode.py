@@ -1,20 +1,27 @@
 """Keeping coordinates complete: asking the geocoder about new addresses and filling in old rows."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from venuelake.functions import geo, strict_json, text
+from venuelake.functions.strict_json import NUMBER, TEXT
 from venuelake.operators import geocoding
 from venuelake.operators import records as feed
 from venuelake.sources import geocoder as service
 from venuelake.sources.catalog import Catalog
-from venuelake.sources.workspace import materialize
+from venuelake.sources.geocoder import Geocoder, RateLimit, Service, ask
+from venuelake.sources.workspace import materialize, release
+
+_REPLY = {"status": TEXT, "results": [{"geometry": {"location": {"lat": NUMBER, "lng": NUMBER}}}]}
 
 
 def geocode_new_addresses(
     catalog: Catalog,
     records: DataFrame,
-    geocoder: service.Geocoder,
-    limit: service.RateLimit = service.RateLimit(),
+    geocoder: Geocoder,
+    limit: RateLimit = RateLimit(),
     batch_size: int = 50_000,
     retry_misses: bool = False,
 ) -> DataFrame:
@@ -27,7 +34,7 @@ def geocode_new_addresses(
     tables = catalog.snapshot()
     incoming = feed.parse(records, ["address"], ["restaurants"])
     backlog = geocoding.backlog(incoming, tables.read("restaurants"), tables.read("geocodes"))
-    pending = materialize((backlog if retry_misses else backlog.where("NOT asked_before")).select("address"))
+    pending = materialize((backlog if retry_misses else backlog.where(~F.col("asked_before"))).select("address"))
     batches = -(-pending.count() // batch_size)
     if batches > 1:
         # In batch order, each batch reads only its own row groups.
@@ -36,11 +43,63 @@ def geocode_new_addresses(
     for batch in range(batches):
         addresses = pending.where(F.col("batch") == batch) if batches > 1 else pending
         with catalog.transaction() as changes:
-            changes.append("geocodes", service.ask(addresses, geocoder, limit))
+            changes.append("geocodes", ask(addresses, geocoder, limit))
     return geocoding.answers(pending.select("address"), catalog.read("geocodes"))
 
 
-def backfill_coordinates(catalog: Catalog) -> DataFrame:
-    """Place the restaurants whose address has an answer by now. Returns the table with each row's ``action``."""
+def request_points(
+    catalog: Catalog, addresses: DataFrame, service: Service, max_requests: int = 3, batch_size: int = 50_000
+) -> None:
+    """Ask the service about each non-blank ``address`` without a geocode, and add the points found to ``geocodes``.
+
+    Every request is saved in ``geocoder_requests`` as ``found``, ``miss`` or ``failed``, whatever the reply
+    looks like, and a failed one is repeated up to ``max_requests`` in all. Outcomes are committed after about
+    every ``batch_size`` requests, and no saved request is ever made again.
+    """
+    answered = catalog.read("geocodes").where(geo.has_point())
+    distinct = addresses.select("address").where(text.has_content("address")).distinct()
+    unknown = materialize(distinct.join(answered, "address", "left_anti"))
+
+    location = F.get("reply.results", 0).geometry.location
+    verdict = F.when(F.col("status") == 200, F.col("reply.status"))
+    is_found = (verdict == "OK") & (F.abs(location.lat) <= 90) & (F.abs(location.lng) <= 180)
+    outcome = F.when(is_found, "found").when(verdict == "ZERO_RESULTS", "miss").otherwise("failed")
+
+    for attempt in range(1, max_requests + 1):
+        is_settled = (F.col("attempt") >= attempt) | (F.col("outcome") != "failed")
+        pending = unknown.join(catalog.read("geocoder_requests").where(is_settled), "address", "left_anti")
+        batches = math.ceil(pending.count() / batch_size)
+        if not batches:
+            continue
+        # In batch order, each batch reads only its own row groups.
+        batch_no = F.pmod(F.xxhash64("address"), F.lit(batches))
+        pending = materialize(pending.withColumn("batch", batch_no).orderBy("batch"))
+        for batch in range(batches):
+            requests = pending.where(F.col("batch") == batch).select("address", F.lit(attempt).alias("attempt"))
+            replies = service(requests).withColumn("reply", strict_json.read("body", _REPLY))
+            outcomes = replies.select(
+                "address",
+                "attempt",
+                outcome.alias("outcome"),
+                F.when(is_found, location.lat).alias("latitude"),
+                F.when(is_found, location.lng).alias("longitude"),
+            )
+            with catalog.transaction() as changes:
+                found = changes.append("geocoder_requests", outcomes).where(F.col("outcome") == "found")
+                changes.append("geocodes", found.select("address", F.lit(1).alias("rank"), "latitude", "longitude"))
+        release(pending)
+    release(unknown)
+
+
+def place_restaurants(catalog: Catalog) -> DataFrame:
+    """Place the restaurants whose address has an answer by now, rewriting only the folders that hold one.
+
+    Returns the table with each row's ``action``: ``kept``, ``filled`` or ``unresolved``.
+    """
     with catalog.transaction() as changes:
-        return changes.replace("restaurants", geocoding.backfill(changes.read("restaurants"), changes.read("geocodes")))
+        unplaced = changes.read("restaurants").where(~geo.has_point())
+        filled = materialize(geocoding.with_geocode(unplaced, changes.read("geocodes")).where(geo.has_point()))
+        changes.edit("restaurants", filled, lambda rows: rows.join(filled, "id", "left_anti").unionByName(filled))
+    marked = catalog.read("restaurants").join(filled.select("id", F.lit(True).alias("was filled")), "id", "left")
+    action = F.when(F.col("was filled"), "filled").when(geo.has_point(), "kept").otherwise("unresolved")
+    return marked.withColumn("action", action).drop("was filled")

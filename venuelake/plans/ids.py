@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from venuelake.operators import loading
-from venuelake.operators.relational import union_all, with_ordinal
+from venuelake.operators.relational import with_ordinal
 from venuelake.schemas import CATALOG_TABLES
-from venuelake.sources.catalog import ADOPTIONS, Transaction
+from venuelake.sources.catalog import ADOPTIONS, Snapshot, Transaction
 
 _ADOPTIONS_SEEN = "adoptions seen by the last ids"
 
@@ -23,14 +23,13 @@ def remember_last_ids(changes: Transaction) -> None:
     adoptions = changes.marks.get(ADOPTIONS, 0)
     if changes.marks.get(_ADOPTIONS_SEEN) == adoptions:
         return
-    ids = union_all(
-        [
-            changes.read("restaurants").selectExpr("id AS restaurants"),
-            changes.read("menu_items").selectExpr("id AS menu_items"),
-            changes.read("rating_log").selectExpr("id AS rating_log", "restaurant_id AS restaurants"),
-        ]
+    restaurants, menu, ratings = (changes.read(table).withColumnRenamed("id", table) for table in CATALOG_TABLES)
+    issued = (
+        ratings.select("rating_log", F.col("restaurant_id").alias("restaurants"))
+        .unionByName(restaurants.select("restaurants"), allowMissingColumns=True)
+        .unionByName(menu.select("menu_items"), allowMissingColumns=True)
     )
-    highest = ids.agg(*map(F.max, CATALOG_TABLES)).first()
+    highest = issued.agg(*map(F.max, CATALOG_TABLES)).first()
     for table, found in zip(CATALOG_TABLES, highest):
         known = [last for last in (found, changes.marks.get(_mark(table))) if last is not None]
         changes.marks[_mark(table)] = max(known, default=0)
@@ -64,3 +63,8 @@ def append_ratings(changes: Transaction, new_restaurants: DataFrame, loaded_at:
     offset = last_id(changes, "rating_log") + 1 - (first_id or 0)
     use_up(changes, "rating_log", count)
     return changes.append("rating_log", loading.rating_rows(new_restaurants, offset, loaded_at or datetime.now(UTC)))
+
+
+def parent_uuids(tables: Snapshot) -> DataFrame:
+    """``(uuid, id)``: each restaurant under its own uuid, and under the former ones of all rows that it stands for."""
+    return tables.read("restaurants").select("uuid", "id").union(tables.read("former_uuids"))

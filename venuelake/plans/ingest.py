@@ -3,6 +3,7 @@
 Besides the three main tables, the job keeps ``ingested_restaurants`` and ``ingested_menu_items``
 (every loaded row with the capture it came from), ``capture_quarantine`` and ``orphan_menu_items``.
 Rows that these already hold are skipped, so the job can be run again on the same or a grown table.
+``ingested_runs`` remembers which captures each crawl had, and only crawls with others are parsed again.
 A page that was fetched again since it was loaded counts as a new load.
 """
 
@@ -13,80 +14,113 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from venuelake.functions import hours
-from venuelake.operators import captures as capture_ops
 from venuelake.operators import extraction, loading
+from venuelake.operators import captures as capture_ops
+from venuelake.operators import records as feed
 from venuelake.plans import ids
-from venuelake.plans.merge import merge_tables
+from venuelake.plans.geocode import request_points
+from venuelake.plans.load import load_tables
+from venuelake.plans.merge import merge, merge_tables
 from venuelake.providers import PROVIDERS
 from venuelake.session import concurrently
 from venuelake.sources.catalog import Catalog, Transaction
-from venuelake.sources.workspace import materialize
+from venuelake.sources.geocoder import Service
+from venuelake.sources.workspace import materialize, release
 
 _ORIGIN = ["capture_id", "pos"]
 
 
 def ingest(
-    catalog: Catalog, captures: DataFrame, providers: Collection[str] = PROVIDERS, loaded_at: datetime | None = None
+    catalog: Catalog,
+    captures: DataFrame,
+    providers: Collection[str] = PROVIDERS,
+    loaded_at: datetime | None = None,
+    service: Service | None = None,
+    then_merge: bool = False,
 ) -> None:
-    """Append the restaurants, menus and ratings of one or more providers in one commit."""
-    with catalog.transaction() as changes:
-        _ingest(changes, captures, providers, loaded_at)
-
-
-def refresh(catalog: Catalog, captures: DataFrame, loaded_at: datetime | None = None) -> None:
-    """Ingest all providers and merge duplicates in one commit, so that readers never see the duplicates."""
-    with catalog.transaction() as changes:
-        _ingest(changes, captures, PROVIDERS, loaded_at)
-        merge_tables(changes)
-
-
-def _ingest(changes: Transaction, captures: DataFrame, providers: Collection[str], loaded_at: datetime | None) -> None:
-    pages, _ = concurrently(
-        changes.spark, lambda: _stage_pages(captures, providers), lambda: ids.remember_last_ids(changes)
-    )
-    found = extraction.assemble_restaurants(pages, providers)
-    found = materialize(changes.unseen("ingested_restaurants", found, _ORIGIN))
+    """Append the restaurants, menus and ratings of one or more providers in one commit.
 
-    numbered = ids.with_next_ids(changes, "restaurants", found.where("reason IS NULL"), _ORIGIN)
-    rows = numbered.withColumn("open_closed_time", hours.week_to_json("hours")).drop("hours", "reason")
-    conformed = loading.conform_restaurants(rows, changes.read("geocodes"))
-    restaurants = ids.append_numbered(changes, "restaurants", conformed, log="ingested_restaurants")
-    concurrently(
-        changes.spark,
-        lambda: _append_menus(changes, pages),
-        lambda: ids.append_ratings(changes, restaurants, loaded_at),
-        lambda: changes.append_unseen("capture_quarantine", _rejects(pages, found), [*_ORIGIN, "reason"]),
+    A geocoding ``service`` is asked about new addresses first. With ``then_merge``, duplicates are merged
+    in the same commit, so that readers never see them.
+    """
+    tables = catalog.snapshot()
+    captures = captures.where(F.col("provider").isin(*providers))
+    runs = captures.groupBy("provider", "run_id").agg(
+        F.bit_xor(F.xxhash64("capture_id")).alias("checksum"), F.min("fetched_at").cast("date").alias("scraping_date")
     )
+    runs = materialize(tables.unseen("ingested_runs", runs, ["provider", "run_id", "checksum"]))
+    if tables.has("ingested_runs") and runs.isEmpty():
+        release(runs)
+        if then_merge:
+            merge(catalog)
+        return
+
+    # Pages are parsed once for everything that follows. Each unusable capture stays a row of its own.
+    captures = captures.join(runs, ["provider", "run_id"])
+    faulty_id = F.when(F.col("fault").isNotNull(), F.col("capture_id"))
+    attempts = capture_ops.with_fault(captures).withColumn("faulty_id", faulty_id)
+    pages = capture_ops.to_pages(attempts, split_by=["scraping_date", "fault", "faulty_id"])
+    contents = [*extraction.RESTAURANT_CONTENTS, "menu"]
+    readers = capture_ops.readers_of(contents, providers)
+    pages = capture_ops.with_contents(capture_ops.with_bodies(pages, captures), contents, readers)
+    pages = materialize(pages.drop("url", "final_url", "body"))
 
+    found = materialize(tables.unseen("ingested_restaurants", extraction.assemble_restaurants(pages), _ORIGIN))
+    complete = found.where(F.col("reason").isNull())
+    if service:
+        request_points(catalog, complete, service)
 
-def _stage_pages(captures: DataFrame, providers: Collection[str]) -> DataFrame:
-    """Read the captures once for everything that follows. Each unusable capture stays a row of its own."""
-    contents = [*extraction.RESTAURANT_CONTENTS, "menu"]
-    captures = captures.where(F.col("provider").isin(*providers))
-    attempts = capture_ops.with_fault(captures).withColumn("faulty_id", F.expr("if(fault IS NULL, NULL, capture_id)"))
-    pages = capture_ops.to_pages(attempts, split_by=["fault", "faulty_id"])
-    parsed = capture_ops.with_contents(pages, contents, capture_ops.readers_of(contents, providers))
-    return materialize(capture_ops.with_run_date(parsed.drop("url", "final_url", "body"), captures))
+    with catalog.transaction() as changes:
+        numbered = ids.with_next_ids(changes, "restaurants", complete, _ORIGIN)
+        rows = numbered.withColumn("open_closed_time", hours.week_to_json("hours")).drop("kind", "hours", "reason")
+        geocodes = changes.read("geocodes").join(complete, "address", "left_semi")
+        conformed = loading.conform_restaurants(rows, geocodes)
+        restaurants = ids.append_numbered(changes, "restaurants", conformed, log="ingested_restaurants")
+        concurrently(
+            changes.spark,
+            lambda: _append_menus(changes, pages),
+            lambda: ids.append_ratings(changes, restaurants, loaded_at),
+            lambda: changes.append_unseen("capture_quarantine", _rejects(pages, found), [*_ORIGIN, "reason"]),
+            lambda: changes.append("ingested_runs", runs),
+        )
+        if then_merge:
+            merge_tables(changes)
+    release(runs, pages, found)
+
+
+def update_catalog(catalog: Catalog, records: DataFrame, service: Service, max_requests: int = 3) -> None:
+    """Load spider records into a merged catalog and merge again, in one commit.
+
+    New addresses are geocoded first, so that their restaurants merge by point at once. Those answers are
+    committed as they come. The first merge writes nothing if the catalog is merged already.
+    """
+    request_points(catalog, feed.parse(records, ["address"], ["restaurants"]), service, max_requests)
+    with catalog.transaction() as changes:
+        merge_tables(changes)
+        load_tables(changes, records)
+        merge_tables(changes)
 
 
 def _append_menus(changes: Transaction, pages: DataFrame) -> None:
     items = changes.unseen("ingested_menu_items", extraction.menu_rows(pages), _ORIGIN)
     items = items.withColumn("images", F.to_json("images"))
-    resolved = materialize(loading.with_parent_id(items, changes.read("restaurants"), "restaurant_uuid"))
-    numbered = ids.with_next_ids(changes, "menu_items", resolved.where("restaurant_id IS NOT NULL"), _ORIGIN)
+    resolved = materialize(loading.with_parent_id(items, ids.parent_uuids(changes), "restaurant_uuid"))
+    numbered = ids.with_next_ids(changes, "menu_items", resolved.where(F.col("restaurant_id").isNotNull()), _ORIGIN)
     concurrently(
         changes.spark,
         lambda: ids.append_numbered(changes, "menu_items", numbered, log="ingested_menu_items"),
-        lambda: changes.append_unseen("orphan_menu_items", resolved.where("restaurant_id IS NULL"), _ORIGIN),
+        lambda: changes.append_unseen("orphan_menu_items", resolved.where(F.col("restaurant_id").isNull()), _ORIGIN),
     )
+    release(resolved)
 
 
 def _rejects(pages: DataFrame, found: DataFrame) -> DataFrame:
     """Unusable and malformed captures (at position -1), and restaurants that could not be completed."""
-    captures = pages.where("fault IS NOT NULL OR malformed").selectExpr(
+    captures = pages.where(F.col("fault").isNotNull() | F.col("malformed")).select(
         *capture_ops.ENTITY_KEY,
-        "coalesce(faulty_id, capture_id) AS capture_id",
-        "-1 AS pos",
-        "coalesce(fault, 'malformed') AS reason",
+        "kind",
+        F.coalesce("faulty_id", "capture_id").alias("capture_id"),
+        F.lit(-1).alias("pos"),
+        F.coalesce("fault", F.lit("malformed")).alias("reason"),
     )
-    return captures.unionByName(found.where("reason IS NOT NULL").select(*captures.columns))
+    return captures.unionByName(found.where(F.col("reason").isNotNull()).select(*captures.columns))

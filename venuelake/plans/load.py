@@ -9,45 +9,56 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from venuelake.functions import text
 from venuelake.operators import loading, record_schema
 from venuelake.operators import records as feed
-from venuelake.operators.relational import union_all
+from venuelake.operators.record_schema import MAX_COLUMNS, OTHER_FIELDS, SOURCE_RECORD
 from venuelake.plans import ids
+from venuelake.schemas import SCHEMAS
 from venuelake.session import concurrently
 from venuelake.sources.catalog import Catalog, Snapshot, Transaction
 from venuelake.sources.workspace import materialize, release
 
-# With a space in its name, this column cannot clash with one that a payload adds.
-SOURCE_RECORD = "source record"
+_LOGS = {"restaurants": "loaded_restaurants", "menu_items": "loaded_menu_items"}
 
 
 def load(catalog: Catalog, records: DataFrame, loaded_at: datetime | None = None, widen: bool = False) -> None:
     """Append the records' restaurants, menu rows and ratings in one commit.
 
-    With ``widen``, payload fields that the restaurant table lacks become new text columns of it.
+    With ``widen``, fields of loaded records that their table lacks become new text columns of it.
     """
     with catalog.transaction() as changes:
-        parsed = materialize(feed.parse(_unseen(changes, records), [*feed.RESTAURANT_COLUMNS, *feed.MENU_COLUMNS]))
-        stored = changes.read("restaurants")
-        restaurants = append_restaurants(changes, parsed.where(feed.is_for("restaurants")), widen)
-        menu = resolve_menu(stored, parsed, restaurants)
-        concurrently(
-            changes.spark,
-            lambda: append_menu(changes, menu),
-            lambda: ids.append_ratings(changes, restaurants, loaded_at),
-            lambda: changes.append("record_quarantine", _rejects(parsed, menu)),
-        )
+        load_tables(changes, records, loaded_at, widen)
+
+
+def load_tables(
+    changes: Transaction, records: DataFrame, loaded_at: datetime | None = None, widen: bool = False
+) -> None:
+    """The load as a step of a larger transaction."""
+    parsed = materialize(feed.parse(_unseen(changes, records), [*feed.RESTAURANT_COLUMNS, *feed.MENU_COLUMNS]))
+    stored = ids.parent_uuids(changes)
+    restaurants = append_restaurants(changes, parsed.where(feed.is_for("restaurants")), widen)
+    menu = resolve_menu(stored, parsed, restaurants)
+    concurrently(
+        changes.spark,
+        lambda: append_menu(changes, menu, widen_from=parsed if widen else None),
+        lambda: ids.append_ratings(changes, restaurants, loaded_at),
+        lambda: changes.append("record_quarantine", _rejects(parsed, menu)),
+    )
     release(parsed, menu)
 
 
 def replay_orphans(catalog: Catalog) -> DataFrame:
-    """Load the quarantined menu records whose parent has arrived by now, and return them as written."""
+    """Load the quarantined menu records whose parent has arrived by now, merged or not, and return them."""
     with catalog.transaction() as changes:
         quarantine = changes.read("record_quarantine")
-        waiting = feed.parse(quarantine.where("outcome = 'orphan'"), feed.MENU_COLUMNS)
-        recovered = append_menu(changes, materialize(loading.with_parent_id(waiting, changes.read("restaurants"))))
+        waiting = feed.parse(quarantine.where(F.col("outcome") == "orphan"), feed.MENU_COLUMNS)
+        resolved = materialize(loading.with_parent_id(waiting, ids.parent_uuids(changes)))
+        recovered = append_menu(changes, resolved, widen_from=resolved if changes.has("added_columns") else None)
         changes.replace("record_quarantine", quarantine.join(recovered, "record_id", "left_anti"))
+    release(resolved)
     return recovered
 
 
@@ -55,7 +66,9 @@ def numbered_restaurants(changes: Transaction, restaurant_records: DataFrame) ->
     """Restaurant records as rows of the table, under its next ids."""
     rows = restaurant_records.select("record_id", *feed.RESTAURANT_COLUMNS)
     numbered = ids.with_next_ids(changes, "restaurants", rows, ["record_id"])
-    return loading.conform_restaurants(numbered, changes.read("geocodes"))
+    # A small batch thus ranks only its own addresses' answers.
+    geocodes = changes.read("geocodes").join(rows, "address", "left_semi")
+    return loading.conform_restaurants(numbered, geocodes)
 
 
 def append_restaurants(changes: Transaction, restaurant_records: DataFrame, widen: bool = False) -> DataFrame:
@@ -64,24 +77,65 @@ def append_restaurants(changes: Transaction, restaurant_records: DataFrame, wide
     standard = [name for name in rows.columns if name != "record_id"]
     rows = rows.withColumnRenamed("record_id", SOURCE_RECORD)
     if widen:
-        rows = rows.join(_widen(changes, restaurant_records, standard), SOURCE_RECORD)
+        rows = rows.join(_widen(changes, "restaurants", restaurant_records), SOURCE_RECORD)
     written = ids.append_numbered(changes, "restaurants", rows, log="loaded_restaurants")
     return written.select(source_record_id(), *standard)
 
 
 def source_record_id() -> Column:
-    """The ``record_id`` of a row of ``loaded_restaurants``."""
+    """The ``record_id`` of a row of ``loaded_restaurants`` or ``loaded_menu_items``."""
     return F.col(SOURCE_RECORD).alias("record_id")
 
 
-def _widen(changes: Transaction, restaurant_records: DataFrame, standard: list[str]) -> DataFrame:
-    """Add the records' unknown fields to the table. Returns each record's values for all added columns."""
-    known = changes.read("restaurants").columns
-    cells = materialize(record_schema.read_cells(restaurant_records, ["restaurants"]))
-    unknown = record_schema.unknown_columns(cells, known)
-    changes.add_text_columns("restaurants", unknown)
-    added_earlier = {name: None for name in known if name not in standard}
-    return record_schema.text_columns(cells, added_earlier | unknown, key=SOURCE_RECORD)
+def _widen(changes: Transaction, table: str, records: DataFrame) -> DataFrame:
+    """Add the records' unknown fields to a table. Returns each record's values for all added fields.
+
+    ``added_columns`` lists them all. Those without a name, or for which the table has no room left, get no
+    column of their own and stay in the map ``OTHER_FIELDS`` of the table's log.
+    """
+    cells = record_schema.read_cells(records, [table])
+    known, name = changes.read(table).columns, F.lower("column_name")
+    listed = changes.read("added_columns").where(F.col("table_name") == table).select(name.alias("listed"))
+    mentioned = record_schema.first_mentions(cells).withColumnRenamed("sheet", "table_name")
+    unknown = mentioned.where(~name.isin(*map(str.lower, known))).join(listed, name == F.col("listed"), "left_anti")
+    named = changes.append("added_columns", unknown).where(name != "")
+    fitting = named.orderBy("first_record_id", "pos").limit(max(MAX_COLUMNS - len(known), 0)).collect()
+    since = {column.column_name: column.first_record_id for column in fitting}
+    changes.add_text_columns(table, since)
+
+    def value(column: str) -> Column:
+        stored = F.coalesce(F.col("values")[column.lower()], F.lit(""))
+        return (F.when(F.col("record_id") >= since[column], stored) if column in since else stored).alias(column)
+
+    by_name = record_schema.cell_values(ignore_case=True)
+    values = F.transform_values(by_name, lambda _, cell: text.stored_form(cell.text))
+    others = F.map_filter("values", lambda key, _: ~key.isin(*map(str.lower, [*known, *since])))
+    return cells.select("record_id", values.alias("values")).select(
+        F.col("record_id").alias(SOURCE_RECORD), *map(value, added_names(changes, table)), others.alias(OTHER_FIELDS)
+    )
+
+
+def added_names(tables: Snapshot, table: str) -> list[str]:
+    """The columns that records have added to a table."""
+    return tables.read(table).columns[len(StructType.fromDDL(SCHEMAS[table])) :]
+
+
+def added_cells(tables: Snapshot, table: str) -> DataFrame:
+    """A row per record loaded with ``widen`` and field added to its table. Earlier records have a null ``value``."""
+    names = added_names(tables, table)
+    own_columns = F.map_from_arrays(F.lit([name.lower() for name in names]), F.array(*names))
+    values = F.map_concat(own_columns.cast("map<string, string>"), F.col(OTHER_FIELDS))
+    rows = tables.read(_LOGS[table]).select("id", source_record_id(), values.alias("values"))
+
+    added = tables.read("added_columns").where(F.col("table_name") == table)
+    fields = added.agg(F.collect_list(F.struct("column_name", "first_record_id"))).scalar()
+    stored = F.coalesce(F.col("values")[F.lower("column_name")], F.lit(""))
+    value = F.when(F.col("record_id") >= F.col("first_record_id"), stored)
+    return (
+        rows.withColumn("fields", fields)
+        .select("id", "record_id", "values", F.inline("fields"))
+        .select(F.lit(table).alias("table_name"), "id", "record_id", "column_name", value.alias("value"))
+    )
 
 
 def resolve_menu(stored: DataFrame, parsed: DataFrame, new_restaurants: DataFrame) -> DataFrame:
@@ -90,10 +144,19 @@ def resolve_menu(stored: DataFrame, parsed: DataFrame, new_restaurants: DataFram
     return materialize(loading.with_earlier_parent_id(items, stored, new_restaurants))
 
 
-def append_menu(changes: Transaction, resolved: DataFrame) -> DataFrame:
-    rows = resolved.where("restaurant_id IS NOT NULL").select("record_id", "restaurant_id", *feed.MENU_COLUMNS)
+def append_menu(changes: Transaction, resolved: DataFrame, widen_from: DataFrame | None = None) -> DataFrame:
+    """Append the menu records that have a parent, and return their standard columns and ``record_id`` as written.
+
+    Given their payloads in ``widen_from``, their unknown fields are added to the table.
+    """
+    rows = resolved.where(F.col("restaurant_id").isNotNull()).select("record_id", "restaurant_id", *feed.MENU_COLUMNS)
     numbered = ids.with_next_ids(changes, "menu_items", rows.drop("parent_uuid"), ["record_id"])
-    return ids.append_numbered(changes, "menu_items", loading.conform_menu_records(numbered), log="loaded_menu_items")
+    conformed = loading.conform_menu_records(numbered).withColumnRenamed("record_id", SOURCE_RECORD)
+    if widen_from is not None:
+        loaded = widen_from.join(rows.select("record_id"), "record_id", "left_semi")
+        conformed = conformed.join(_widen(changes, "menu_items", loaded), SOURCE_RECORD)
+    written = ids.append_numbered(changes, "menu_items", conformed, log="loaded_menu_items")
+    return written.select(source_record_id(), *numbered.drop("record_id").columns)
 
 
 def _rejects(parsed: DataFrame, resolved_menu: DataFrame) -> DataFrame:
@@ -106,13 +169,14 @@ def _rejects(parsed: DataFrame, resolved_menu: DataFrame) -> DataFrame:
 
 def outcomes(tables: Snapshot) -> DataFrame:
     """What became of every record so far: ``restaurant``, ``menu_item``, ``orphan`` or ``rejected``."""
-    return union_all(
-        [
-            tables.read("loaded_restaurants").select(source_record_id(), F.lit("restaurant").alias("outcome"), "id"),
-            tables.read("loaded_menu_items").selectExpr("record_id", "'menu_item' AS outcome", "id", "restaurant_id"),
-            tables.read("record_quarantine").select("record_id", "outcome"),
-        ]
+    restaurants = tables.read("loaded_restaurants").select(
+        source_record_id(), F.lit("restaurant").alias("outcome"), "id"
+    )
+    menu = tables.read("loaded_menu_items").select(
+        source_record_id(), F.lit("menu_item").alias("outcome"), "id", "restaurant_id"
     )
+    set_aside = tables.read("record_quarantine").select("record_id", "outcome")
+    return restaurants.unionByName(menu, allowMissingColumns=True).unionByName(set_aside, allowMissingColumns=True)
 
 
 def _unseen(changes: Transaction, records: DataFrame) -> DataFrame:

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from venuelake.operators import merging
+from venuelake.operators.relational import lookup
 from venuelake.plans import ids
 from venuelake.session import concurrently
 from venuelake.sources.catalog import Catalog, Snapshot, Transaction
-from venuelake.sources.workspace import materialize
+from venuelake.sources.workspace import materialize, release
 
 _MERGES = "merges"
 
@@ -31,37 +32,80 @@ def merge_load(catalog: Catalog, restaurants: DataFrame, load_name: str) -> None
 
 
 def merge_tables(changes: Transaction, menus_per_restaurant: bool = False) -> None:
-    """The merge as a step of a larger transaction.
+    """The merge as a step of a larger transaction. Only folders that hold a changed row are written again.
 
     Menus and ratings follow the lasting ``id_map``, so rows of restaurants that an earlier merge removed
-    still reach their present survivor.
+    still reach their present survivor. ``former_uuids`` does the same for menu records yet to come.
     """
     merge_no = changes.marks[_MERGES] = changes.marks.get(_MERGES, 0) + 1
     restaurants = changes.read("restaurants")
     assigned, _ = concurrently(
         changes.spark,
-        lambda: materialize(merging.assign_survivors(restaurants).where("group_size > 1")),
+        lambda: materialize(merging.assign_survivors(restaurants).where(F.col("group_size") > 1)),
         # The rows with the highest ids may be about to go.
         lambda: ids.remember_last_ids(changes),
     )
-    id_map = changes.replace("id_map", merging.extend_id_map(changes.read("id_map"), assigned, merge_no))
-
-    def rewrite_menus() -> None:
-        menu = changes.read("menu_items")
-        if menus_per_restaurant:
-            merged = merging.dedup_menu_items(merging.move_menu_items(menu, id_map), ["restaurant_id"])
-        else:
-            merged = merging.move_menu_items(merging.dedup_menu_items(menu), id_map)
-        changes.replace("menu_items", merged.select(*menu.columns))
-
-    def rewrite_restaurants_and_ratings() -> None:
-        survivors = changes.replace("restaurants", merging.merged_restaurants(restaurants, assigned))
-        absorbing = survivors.join(id_map.selectExpr("survivor_id AS id").distinct(), "id", "left_semi")
-        ratings = changes.read("rating_log")
-        rekeyed = merging.rekey_ratings(ratings, id_map, absorbing.selectExpr("id", "uuid AS merged_uuid"))
-        changes.replace("rating_log", rekeyed.select(*ratings.columns))
-
-    concurrently(changes.spark, rewrite_menus, rewrite_restaurants_and_ratings)
+    removed = assigned.where(F.col("id") != F.col("survivor_id"))
+    forwards = removed.select(F.col("id").alias("survivor_id"), F.col("survivor_id").alias("next_id"))
+    has_duplicates = not assigned.isEmpty()
+
+    def extend_map(name: str, entries: DataFrame) -> None:
+        """Add a merge's entries to a map, and forward the earlier ones whose survivor it removed."""
+        earlier = lookup(changes.read(name), forwards, "survivor_id")
+        forwarded = earlier.withColumn("survivor_id", F.coalesce("next_id", "survivor_id")).drop("next_id")
+        changes.replace(name, forwarded.unionByName(entries))
+
+    if has_duplicates:
+        extend_map("id_map", removed.select("id", "survivor_id", F.lit(merge_no).alias("removed_by_merge")))
+    id_map = changes.read("id_map")
+
+    def remember_uuids() -> None:
+        if has_duplicates:
+            members = restaurants.select("id", "uuid").join(assigned, "id")
+            extend_map("former_uuids", members.select("uuid", "survivor_id").distinct())
+
+    def edit_menus() -> None:
+        # What changes is worked out from three columns, so the wide rows are only joined by id.
+        menu = merging.move_menu_items(changes.read("menu_items").select("id", "uuid", "restaurant_id"), id_map)
+        key = ["restaurant_id", "uuid"] if menus_per_restaurant else ["uuid"]
+        firsts = menu.where(F.col("uuid").isNotNull()).groupBy(*key).agg(F.min("id").alias("first_id"))
+        edits = materialize(
+            lookup(menu, firsts, key, nulls_match=True)
+            .withColumn("is_copy", F.col("id") > F.col("first_id"))
+            .where(F.col("is_copy") | F.col("moved"))
+            .select("id", F.struct("is_copy", "restaurant_id").alias("menu edit"))
+        )
+        edit = F.col("menu edit")
+
+        def edited(rows: DataFrame) -> DataFrame:
+            kept = rows.join(edits, "id", "left").where(~edit.is_copy.eqNullSafe(True))
+            return kept.withColumn("restaurant_id", F.coalesce(edit.restaurant_id, "restaurant_id"))
+
+        changes.edit("menu_items", edits, edited)
+        release(edits)
+
+    def edit_restaurants_and_ratings() -> None:
+        if has_duplicates:
+            changes.edit("restaurants", assigned, lambda rows: merging.merged_restaurants(rows, assigned))
+        absorbing = id_map.select(F.col("survivor_id").alias("id")).distinct()
+        survivors = changes.read("restaurants").join(absorbing, "id", "left_semi")
+        merged_uuids = survivors.select("id", F.col("uuid").alias("merged_uuid"))
+        ratings = changes.read("rating_log").withColumn("old_uuid", F.col("restaurant_uuid"))
+        edits = materialize(
+            merging.rekey_ratings(ratings, id_map, merged_uuids)
+            .where(~F.col("restaurant_uuid").eqNullSafe(F.col("old_uuid")))
+            .select("id", F.col("restaurant_uuid").alias("new_uuid"))
+        )
+
+        def rekeyed(rows: DataFrame) -> DataFrame:
+            uuid = F.coalesce("new_uuid", "restaurant_uuid")
+            return rows.join(edits, "id", "left").withColumn("restaurant_uuid", uuid)
+
+        changes.edit("rating_log", edits, rekeyed)
+        release(edits)
+
+    concurrently(changes.spark, remember_uuids, edit_menus, edit_restaurants_and_ratings)
+    release(assigned)
 
 
 def overview(tables: Snapshot) -> DataFrame:

@@ -3,22 +3,47 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from venuelake.operators import audit
+from venuelake.operators.relational import lookup
 from venuelake.schemas import CATALOG_TABLES
 from venuelake.sources.database import Database
-from venuelake.sources.workspace import write_table
 
 
 def audit_json(tables: Mapping[str, DataFrame], report: str) -> DataFrame:
     """Write every failing JSON value to a new folder, with its id and rule. Returns a summary per column."""
-    return audit.json_summary(tables, write_table(audit.json_failures(tables), report))
+    failures = audit.json_failures(tables)
+    failures.write.parquet(report)
+    return audit.json_summary(tables, failures.sparkSession.read.schema(failures.schema).parquet(report))
 
 
-def export(tables: Mapping[str, DataFrame], database: Database) -> None:
-    """Mirror the three tables, parents first. ``location`` becomes ``location_x`` and ``location_y``."""
-    for name in CATALOG_TABLES:
-        rows = tables[name]
-        if "location" in rows.columns:
-            rows = rows.withColumns({"location_x": rows.location.x, "location_y": rows.location.y}).drop("location")
-        database.mirror(name, rows)
+def export(tables: Mapping[str, DataFrame], database: Database, refused: str | None = None) -> None:
+    """Make the database's three tables equal these. ``location`` becomes ``location_x`` and ``location_y``.
+
+    Given a new folder ``refused``, menus get a foreign key to restaurants, and the menu rows that it would
+    refuse are written there instead. Parents are written first and deleted last, so the key holds throughout.
+    """
+    coordinates = {"location_x": F.col("location.x"), "location_y": F.col("location.y")}
+    wanted = {name: tables[name] for name in CATALOG_TABLES}
+    wanted["restaurants"] = tables["restaurants"].withColumns(coordinates).drop("location")
+    for name, rows in wanted.items():
+        database.prepare(name, rows.schema)
+    filled = [name for name in CATALOG_TABLES if database.id_range(name)]
+
+    if refused:
+        parents = tables["restaurants"].select(F.col("id").alias("restaurant_id"), F.lit(True).alias("has parent"))
+        menu = lookup(tables["menu_items"], parents, "restaurant_id")
+        dangles = F.col("restaurant_id").isNotNull() & F.col("has parent").isNull()
+        menu.where(dangles).drop("has parent").write.parquet(refused)
+        wanted["menu_items"] = menu.where(~dangles).drop("has parent")
+        if "menu_items" not in filled:
+            database.require_parent("menu_items", "restaurant_id", "restaurants")
+
+    for name, rows in wanted.items():
+        database.upsert(name, rows)
+    for name in reversed(filled):
+        database.delete_others(name, wanted[name])
+    if refused:
+        # Menus that were exported without the key can take it only now that none of them dangles.
+        database.require_parent("menu_items", "restaurant_id", "restaurants")

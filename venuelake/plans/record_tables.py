@@ -1,12 +1,21 @@
-"""Writing spider records to plain tables of their own, outside the catalog."""
+"""Writing spider records to tables of their own, whose names and columns come from the data."""
 
-from pyspark.sql import DataFrame
+import hashlib
+from collections.abc import Callable, Collection
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from venuelake.functions import strict_json
+from venuelake.functions import strict_json, text
+from venuelake.functions.strict_json import CONTAINER, NUMBER
 from venuelake.operators import record_schema
 from venuelake.operators import records as feed
-from venuelake.sources.workspace import materialize, write_table
+from venuelake.operators.geocoding import with_geocode
+from venuelake.operators.record_schema import MAX_COLUMNS, SOURCE_RECORD
+from venuelake.operators.relational import lookup, with_ordinal
+from venuelake.sources.catalog import Catalog, Snapshot
+from venuelake.sources.workspace import materialize, release
 
 
 def route(records: DataFrame, output: str) -> DataFrame:
@@ -30,15 +39,133 @@ def route(records: DataFrame, output: str) -> DataFrame:
         F.when(sound, untagged).otherwise(F.col("payload")).alias("payload"),
         F.when(sound, F.concat(F.lit("sheet_"), sheet_name)).otherwise("quarantine").alias("folder"),
     )
-    return write_table(routed, output, partition_by=["folder"])
+    routed.write.partitionBy("folder").parquet(output)
+    return records.sparkSession.read.schema(routed.schema).parquet(output)
+
 
+def create_tables(records: DataFrame, output: str, sheets: Collection[str] = feed.SHEETS) -> DataFrame:
+    """Write one table per sheet below a new folder, with columns taken from the records. Returns the columns.
 
-def create_tables(records: DataFrame, output: str) -> DataFrame:
-    """Write one table per sheet below a new folder, with columns taken from the records. Returns the columns."""
-    cells = materialize(record_schema.read_cells(records, feed.SHEETS))
-    design = write_table(record_schema.design_columns(cells), f"{output}/columns")
-    columns = record_schema.collect_columns(design.select("first_record_id", "column_name", "column_type", "sheet"))
-    for sheet in sorted({column.sheet for column in columns}):
-        own = [column for column in columns if column.sheet == sheet]
-        write_table(record_schema.typed_rows(cells.where(F.col("sheet") == sheet), own), f"{output}/{sheet}")
+    Fields beyond a table's first ``MAX_COLUMNS`` are kept, as text, in one map column.
+    """
+    cells = materialize(record_schema.read_cells(records, sheets))
+    record_schema.design_columns(cells).write.parquet(f"{output}/columns")
+    design = records.sparkSession.read.parquet(f"{output}/columns")
+    for sheet in sheets:
+        in_sheet = F.col("sheet") == sheet
+        columns = design.where(in_sheet).orderBy("first_record_id", "column_name").limit(MAX_COLUMNS).collect()
+        if columns:
+            record_schema.typed_rows(cells.where(in_sheet), columns).write.parquet(f"{output}/{sheet}")
+    release(cells)
     return design
+
+
+def sheet_table(sheet: str) -> str:
+    """The name of a sheet's table in the catalog. A digest keeps any two sheets apart, on any file system."""
+    return f"sheet_{hashlib.sha256(sheet.encode()).hexdigest()[:32]}"
+
+
+def load_sheets(catalog: Catalog, records: DataFrame) -> None:
+    """Load the records of every sheet but restaurants and menus into a typed table of its own, in one commit.
+
+    A sheet's first record has its columns typed by name, and later fields become text columns. Every row
+    also gets an id and the geocode of its address. ``sheet_columns`` lists each sheet's fields, and
+    ``sheet_records`` keeps every record's cells, also those beyond ``MAX_COLUMNS``. Records that it holds
+    are skipped, so the job can be run again. Invalid records go to ``sheet_quarantine``.
+    """
+    with catalog.transaction() as changes:
+        unseen = changes.unseen("sheet_records", records, ["record_id"])
+        parsed = feed.parse_members(unseen, json=CONTAINER, number=NUMBER)
+        parsed = materialize(parsed.where(~feed.is_for(*feed.SHEETS)))
+        invalid = parsed.where(F.col("reason").isNotNull()).select("record_id", "spider", "reason", "payload")
+        changes.append_unseen("sheet_quarantine", invalid, ["record_id"])
+
+        named = F.transform("members", lambda member: member.withField("key", text.safe_name(member.key)))
+        cells = F.filter(named, lambda cell: ~F.lower(cell.key).isin("", "id", "latitude", "longitude", "location"))
+        address = F.get(F.filter("members", lambda member: member.key == "address"), 0)["value"].text
+        sound = parsed.where(F.col("reason").isNull())
+        rows = sound.select("sheet", "record_id", cells.alias("cells"), address.alias("address"))
+        rows = with_ordinal(rows, "id", ["record_id"], within=["sheet"])
+        if changes.has("sheet_records"):
+            last_ids = changes.read("sheet_records").groupBy("sheet").agg(F.max("id").alias("last_id"))
+            rows = (
+                lookup(rows, last_ids, "sheet")
+                .withColumn("id", F.col("id") + F.zeroifnull("last_id"))
+                .drop("last_id")
+            )
+        # In sheet order, each sheet reads only its own row groups.
+        rows = changes.append("sheet_records", with_geocode(rows, changes.read("geocodes")).orderBy("sheet", "id"))
+
+        founders = rows.where(F.col("id") == 1).select(F.col("record_id").alias("first_record_id"), "id")
+        mentioned = (
+            record_schema.first_mentions(rows)
+            .join(founders, "first_record_id", "left")
+            .withColumn("column_type", F.when(F.col("id").isNotNull(), record_schema.type_by_name()).otherwise("text"))
+            .withColumns({"field": F.lower("column_name"), "version": F.lit(changes.version)})
+        )
+        changes.append_unseen("sheet_columns", mentioned.drop("id"), ["sheet", "field"])
+
+        for sheet, columns in _table_layouts(changes).join(rows.select("sheet").distinct(), "sheet").toLocalIterator():
+            table = sheet_table(sheet)
+            if changes.has(table):
+                present = changes.read(table).columns
+                changes.add_text_columns(table, [c.column_name for c in columns if c.column_name not in present])
+            values = (
+                _sheet_value(F.col("values")[c.field], c.column_type, F.lit(c.first_record_id)).alias(c.column_name)
+                for c in columns
+            )
+            own = rows.where(F.col("sheet") == sheet).withColumn("values", record_schema.cell_values(ignore_case=True))
+            source = F.col("record_id").alias(SOURCE_RECORD)
+            changes.append(table, own.select("id", source, "latitude", "longitude", "location", *values))
+    release(parsed)
+
+
+def sheet_cells(tables: Snapshot) -> DataFrame:
+    """The tables of :func:`load_sheets` as a row per record and field, with a value column for each type."""
+
+    def by_type(column_type: Column, value_as: Callable[[str], Column]) -> list[Column]:
+        return [
+            F.when(column_type.isin("varchar", "text"), value_as("text")).cast("string").alias("text_value"),
+            F.when(column_type == "double", value_as("double")).cast("double").alias("number_value"),
+            F.when(column_type == "date", value_as("date")).cast("date").alias("date_value"),
+            F.when(column_type == "json", value_as("json")).cast("string").alias("json_value"),
+        ]
+
+    def stored_cell(column: Row) -> Column:
+        own_type, column_type = column.column_type.replace("varchar", "text"), F.lit(column.column_type)
+        values = by_type(column_type, lambda wanted: F.col(column.column_name) if wanted == own_type else F.lit(None))
+        return F.struct(F.lit(column.column_name).alias("column_name"), column_type.alias("column_type"), *values)
+
+    records = tables.read("sheet_records").withColumn("values", record_schema.cell_values(ignore_case=True))
+    cell, since = F.col("values")[F.col("field")], F.col("first_record_id")
+    without_column = records.join(_placed_fields(tables).where(F.col("place") > MAX_COLUMNS), "sheet").select(
+        *("sheet", "id", "record_id", "latitude", "longitude", "column_name", "column_type"),
+        *by_type(F.col("column_type"), lambda wanted: _sheet_value(cell, wanted, since)),
+    )
+    with_column = (
+        tables.read(sheet_table(sheet)).select(
+            F.lit(sheet), "id", SOURCE_RECORD, "latitude", "longitude", F.inline(F.array(*map(stored_cell, columns)))
+        )
+        for sheet, columns in _table_layouts(tables).toLocalIterator()
+    )
+    return reduce(DataFrame.union, with_column, without_column)
+
+
+def _placed_fields(tables: Snapshot) -> DataFrame:
+    in_order = Window.partitionBy("sheet").orderBy("version", "first_record_id", "pos")
+    return tables.read("sheet_columns").withColumn("place", F.row_number().over(in_order))
+
+
+def _table_layouts(tables: Snapshot) -> DataFrame:
+    """Each sheet with the fields that have a column of their own, in order."""
+    column = F.struct("place", "field", "column_name", "column_type", "first_record_id")
+    fitting = _placed_fields(tables).where(F.col("place") <= MAX_COLUMNS)
+    return fitting.groupBy("sheet").agg(F.sort_array(F.collect_list(column)).alias("columns"))
+
+
+def _sheet_value(cell: Column, column_type: str, first_record_id: Column) -> Column:
+    """Text takes stored form, so it is empty rather than null once the column exists."""
+    value = record_schema.typed_value(cell, column_type)
+    if column_type in ("varchar", "text"):
+        return F.when(cell.isNotNull() | (F.col("record_id") >= first_record_id), text.stored_form(value))
+    return value

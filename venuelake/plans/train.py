@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from venuelake.learning import cuisine, matcher, venues
 from venuelake.session import concurrently
-from venuelake.sources.workspace import materialize, write_table
+from venuelake.sources.workspace import materialize
 
 
 def train_matcher(restaurants: DataFrame, reviews: DataFrame, output: str) -> DataFrame:
@@ -27,13 +27,15 @@ def resolve_venues(restaurants: DataFrame, reviews: DataFrame, output: str) -> D
     """Learn a matcher, apply it to the whole table, and write the map from id to venue as ``venues``."""
     profiles = materialize(matcher.profiles(restaurants))
     model = matcher.Matcher.train(materialize(matcher.with_features(reviews, profiles)))
-    return write_table(venues.resolve_venues(restaurants, profiles, model), f"{output}/venues")
+    venues.resolve_venues(restaurants, profiles, model).write.parquet(f"{output}/venues")
+    return restaurants.sparkSession.read.parquet(f"{output}/venues")
 
 
 def train_cuisine(restaurants: DataFrame, menu: DataFrame, output: str) -> DataFrame:
     """Save a cuisine model as ``model`` and its held-out accuracy as ``report``. Returns the predictions."""
     words = cuisine.menu_words(menu, restaurants)
     model = cuisine.CuisineModel.train(words, f"{output}/model")
-    predictions = write_table(model.predict(words, leave_out_own=True), f"{output}/predictions")
+    model.predict(words, leave_out_own=True).write.parquet(f"{output}/predictions")
+    predictions = restaurants.sparkSession.read.parquet(f"{output}/predictions")
     cuisine.accuracy(predictions).write.json(f"{output}/report")
     return predictions

@@ -7,6 +7,7 @@ Applying the same records again changes no row. Both jobs return the whole new t
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from venuelake.operators import loading
 from venuelake.operators import records as feed
@@ -21,7 +22,7 @@ def upsert_restaurants(catalog: Catalog, records: DataFrame, loaded_at: datetime
         parsed = feed.parse(records, feed.RESTAURANT_COLUMNS, ["restaurants"])
         rows = parsed.select("record_id", *feed.RESTAURANT_COLUMNS)
         written = _upsert(changes, "restaurants", loading.conform_restaurants(rows, changes.read("geocodes")))
-        ids.append_ratings(changes, written.where("action = 'inserted'"), loaded_at)
+        ids.append_ratings(changes, written.where(F.col("action") == "inserted"), loaded_at)
     return written
 
 
@@ -30,14 +31,21 @@ def upsert_menu_items(catalog: Catalog, records: DataFrame) -> DataFrame:
     with catalog.transaction() as changes:
         parsed = feed.parse(records, feed.MENU_COLUMNS, ["menu_items"]).select("record_id", *feed.MENU_COLUMNS)
         rows = materialize(loading.with_parent_id(loading.conform_menu_records(parsed), changes.read("restaurants")))
-        changes.append_unseen("skipped_menu_records", rows.where("restaurant_id IS NULL"), ["record_id"])
-        written = _upsert(changes, "menu_items", rows.where("restaurant_id IS NOT NULL"))
+        changes.append_unseen("skipped_menu_records", rows.where(F.col("restaurant_id").isNull()), ["record_id"])
+        written = _upsert(changes, "menu_items", rows.where(F.col("restaurant_id").isNotNull()))
     return written
 
 
 def _upsert(changes: Transaction, table: str, rows: DataFrame) -> DataFrame:
-    stored = changes.read(table)
-    planned = loading.plan_upsert(stored, rows, ids.last_id(changes, table))
-    written = changes.replace(table, loading.apply_upsert(stored, planned))
-    ids.use_up(changes, table, written.where("action = 'inserted'").count())
-    return written
+    """Write the new and updated rows as one folder, and take the old ones out of the folders that held them."""
+    planned = materialize(loading.plan_upsert(changes.read(table), rows, ids.last_id(changes, table)))
+    updated = planned.where(F.col("action") == "updated").select("id")
+    changes.edit(table, updated, lambda held: held.join(updated, "id", "left_anti"))
+    changes.append(table, planned.drop("record_id", "first_record_id", "parent_uuid", "action"))
+    ids.use_up(changes, table, planned.where(F.col("action") == "inserted").count())
+    return (
+        changes.read(table)
+        .drop("action")
+        .join(planned.select("id", "action"), "id", "left")
+        .fillna({"action": "kept"})
+    )

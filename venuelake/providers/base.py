@@ -39,13 +39,12 @@ PAGE_CONTENTS = {
     "entries": f"array<struct<pos: int, entity_key: string, facts: {_FACTS}>>",
     "links": "array<struct<link_kind: string, pos: int, url: string>>",
     "has_next": "boolean",
-    # What a detail page says of its restaurant; null if the page lacks something essential.
+    # What a detail page says of its restaurant, and why that cannot be loaded, if it cannot.
     "facts": _FACTS,
+    "defect": "string",
     "hours": _WEEK,
     # The hours as a one-line summary on the page gives them.
     "label_hours": _WEEK,
-    # Whether the page is that of a shop rather than a restaurant.
-    "is_shop": "boolean",
     "images": "array<string>",
     "menu": """array<struct<
         uuid: string, restaurant_uuid: string, name: string, description: string, images: array<string>>>""",
@@ -65,7 +64,7 @@ class PageReader:
 
     def __init__(self, provider: str):
         self.key = f"{provider}_{self.kind}"
-        self.applies = F.expr(f"provider = '{provider}' AND kind = '{self.kind}'")
+        self.applies = (F.col("provider") == provider) & (F.col("kind") == self.kind)
         self.used_selectors: dict[str, Field] = {}
         self.used_documents: list[Document] = []
 
@@ -111,6 +110,10 @@ class Document:
     def is_malformed(self) -> Column:
         return self.shape.isNull() | (self.shape == "scalar")
 
+    @property
+    def is_object(self) -> Column:
+        return self.shape.eqNullSafe("object")
+
 
 class JsonPageReader(PageReader):
     """Reads a response whose whole body is JSON."""
@@ -143,12 +146,8 @@ class Provider:
 
 def facts(**known: Column) -> Column:
     """What one page knows of a restaurant; the other facts are null."""
-    return F.struct(
-        *(
-            known[name].alias(name) if name in known else F.expr(f"CAST(NULL AS {kind}) AS {name}")
-            for name, kind in FACT_TYPES.items()
-        )
-    )
+    unknown = F.lit(None)
+    return F.struct(*(known.get(name, unknown) for name in FACT_TYPES)).cast(_FACTS)
 
 
 def entry(pos: Column, entity_key: Column, **known: Column) -> Column:

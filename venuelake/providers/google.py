@@ -40,21 +40,25 @@ class Detail(base.PageReader):
         "week_label": first('div[aria-label*="Hide open hours"]', "@aria-label", ""),
     }
 
+    def defect(self) -> Column:
+        return (
+            F.when(self.html("name").isNull(), "no_name")
+            .when(self.html("address").isNull(), "no_address")
+            .when(self.html("rating").isNull(), "no_rating")
+            .when(~text.or_blank("final_url").rlike(_PLACED_ON_MAP), "no_coordinates")
+        )
+
     def facts(self) -> Column:
-        name, address, rating = self.html("name"), self.html("address"), self.html("rating")
         point = urls.map_point("final_url")
-        return F.when(
-            name.isNotNull() & address.isNotNull() & rating.isNotNull() & F.col("final_url").rlike(_PLACED_ON_MAP),
-            base.facts(
-                uuid=text.content_key("entity_key"),
-                name=text.trim(name),
-                address=base.clean_address(address),
-                rating=text.to_number(rating),
-                types=only(text.trim(self.html("category"))),
-                url=F.col("entity_key"),
-                latitude=point.latitude,
-                longitude=point.longitude,
-            ),
+        return base.facts(
+            uuid=text.content_key("entity_key"),
+            name=text.trim(self.html("name")),
+            address=base.clean_address(self.html("address")),
+            rating=text.to_number(self.html("rating")),
+            types=only(text.trim(self.html("category"))),
+            url=F.col("entity_key"),
+            latitude=point.latitude,
+            longitude=point.longitude,
         )
 
     def hours(self) -> Column:

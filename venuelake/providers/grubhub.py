@@ -101,8 +101,8 @@ class Detail(base.JsonPageReader):
         "restaurant": {"menu_category_list": [{"menu_item_list": [_item]}]},
     }
 
-    def facts(self) -> Column:
-        return F.when(self.body["present"], base.facts())
+    def defect(self) -> Column:
+        return F.when(~self.body.is_object, "malformed")
 
     def hours(self) -> Column:
         def read(element: Column) -> Column:

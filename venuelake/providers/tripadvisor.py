@@ -87,21 +87,25 @@ class Detail(base.PageReader):
     def malformed(self) -> Column:
         return self._manifest.is_malformed
 
+    def defect(self) -> Column:
+        return (
+            F.when(~self._manifest.is_object, "malformed")
+            .when(~self._has_session.eqNullSafe(True), "no_session")
+            .when(self._restaurant.external_reference.id.isNull(), "no_id")
+        )
+
     def facts(self) -> Column:
         def read(restaurant: Column) -> Column:
             rating = restaurant.reviewSummary.rating
             primary_tags = F.filter(restaurant.topTags, lambda tag: tag.secondary_name.isNull())
-            return F.when(
-                self._has_session & restaurant.external_reference.id.isNotNull(),
-                base.facts(
-                    uuid=restaurant.external_reference.id,
-                    name=restaurant["name"],
-                    address=base.clean_address(restaurant.localizedRealtimeAddress),
-                    description=self.html("about"),
-                    rating=F.when(rating == UNRATED, 0.0).otherwise(rating),
-                    types=F.array_compact(primary_tags.tag.localizedName),
-                    url=F.col("final_url"),
-                ),
+            return base.facts(
+                uuid=restaurant.external_reference.id,
+                name=restaurant["name"],
+                address=base.clean_address(restaurant.localizedRealtimeAddress),
+                description=self.html("about"),
+                rating=F.when(rating == UNRATED, 0.0).otherwise(rating),
+                types=F.array_compact(primary_tags.tag.localizedName),
+                url=F.col("final_url"),
             )
 
         return let(self._restaurant, read)

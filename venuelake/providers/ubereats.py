@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from venuelake.functions import hours, text, urls
 from venuelake.functions.columns import let, only
 from venuelake.functions.html_fields import first
-from venuelake.functions.strict_json import FLAG, NUMBER, TEXT, TEXTS, one_or_many
+from venuelake.functions.strict_json import FLAG, NO_LIMITS, NUMBER, TEXT, TEXTS, one_or_many
 from venuelake.providers import base
 
 ROOT = "https://eats.example"
@@ -74,30 +74,35 @@ class Detail(base.PageReader):
     def is_shop(self) -> Column:
         return F.arrays_overlap(self._store["servesCuisine"], F.lit(list(SHOP_CATEGORIES)))
 
+    def defect(self) -> Column:
+        address = F.concat(*(self._store[f"address.{part}"] for part in _ADDRESS_PARTS))
+        return (
+            F.when(~self._store.is_object, "malformed")
+            .when(address.isNull(), "no_address")
+            .when(self.is_shop(), "shop")
+        )
+
     def facts(self) -> Column:
         store = self._store
-        address_parts = [store[f"address.{part}"] for part in _ADDRESS_PARTS]
-        return F.when(
-            F.concat(*address_parts).isNotNull(),
-            base.facts(
-                address=base.clean_address(F.format_string("%s, %s, %s %s, %s", *address_parts)),
-                rating=store["aggregateRating.ratingValue"],
-                types=store["servesCuisine"],
-                url=store["@id"],
-                images=only(F.try_element_at(store["image"], F.lit(-1))),
-                latitude=store["geo.latitude"],
-                longitude=store["geo.longitude"],
-            ),
+        address_parts = [text.or_blank(store[f"address.{part}"]) for part in _ADDRESS_PARTS]
+        return base.facts(
+            address=base.clean_address(F.format_string("%s, %s, %s %s, %s", *address_parts)),
+            rating=store["aggregateRating.ratingValue"],
+            types=store["servesCuisine"],
+            url=store["@id"],
+            images=only(F.try_element_at(store["image"], F.lit(-1))),
+            latitude=store["geo.latitude"],
+            longitude=store["geo.longitude"],
         )
 
     def hours(self) -> Column:
-        def spread(days: Column, shift: Column) -> Column:
+        def on_each(days: Column, shift: Column) -> Column:
             mentions = F.transform(days, lambda name: hours.day(hours.day_number(name), F.array(shift)))
             return F.when(shift.isNotNull(), mentions)
 
         def read(element: Column) -> Column:
             shift = hours.shift_label(hours.clock_label(element.opens), hours.clock_label(element.closes))
-            return let(shift, lambda label: spread(element.dayOfWeek, label))
+            return let(shift, lambda label: on_each(element.dayOfWeek, label))
 
         mentions = F.array_compact(F.transform(self._store["openingHoursSpecification"], read))
         return hours.week_of_all_mentions(F.flatten(mentions))
@@ -127,7 +132,7 @@ def _unescape_state(script: Column) -> Column:
     """Undo the page's Unicode escapes, by reading the script as one JSON string, and then its ``%5C``."""
     protected = text.replace(F.regexp_replace(script, r"\\(?!u[0-9a-fA-F]{4})", "$0$0"), '"', '\\"')
     quoted = F.concat(F.lit('["'), protected, F.lit('"]'))
-    unescaped = F.from_json(quoted, "array<string>", {"allowUnquotedControlChars": "true"})
+    unescaped = F.from_json(quoted, "array<string>", {**NO_LIMITS, "allowUnquotedControlChars": "true"})
     return text.replace(F.get(unescaped, 0), "%5C", "\\")
 
 

@@ -1,7 +1,7 @@
 """Review site pages: JSON searches, then HTML business, gallery and menu pages, some of them refusals."""
 
 import re
-from collections.abc import Callable
+from functools import cache
 from html.entities import html5
 
 from pyspark.sql import Column
@@ -28,39 +28,45 @@ _COMMENT = r"!--(?s:.*?)(?:-->|\z)"
 _SCRIPT = r"(?is:(script|style)[\s/>].*?(?:</\1\s*>|\z))"
 _TAG = rf"/?[A-Za-z]{TAG_ATTRIBUTES}>?"
 _BLOCK_NAME = rf"(?i:{'|'.join(BLOCK_TAGS)}|html|li|td|th)[\s/>]"
+_HEADING_NAME = r"(?i:h1)[\s/>]"
 
 
 def is_blocked(status: Column, body: Column) -> Column:
     """Whether a response is a refusal.
 
-    Nearly every job on captures asks this, so it is answered by patterns inside the JVM: the page is
-    reduced to its text and block-level tags, in which a notice is one unbroken stretch.
+    Nearly every job on captures asks this, so it is answered by patterns inside the JVM. A notice may be
+    interrupted by any markup that stays inside its element: a paragraph ends at the next block-level tag,
+    and a heading at its own end tag or, if it has none, where a block around it ends.
     """
-    outline = F.regexp_replace(body, f"<(?!/?{_BLOCK_NAME})(?:{_COMMENT}|{_SCRIPT}|{_TAG})", "")
-    # The first test is quick and rules out nearly all pages.
-    may_show_notice = body.rlike(_any_notice(_as_far_as_plain))
-    shows_notice = outline.rlike(rf"{_any_notice(_plain_or_entities)}(?:</?{_BLOCK_NAME}|\z)")
+    never_closed = rf"(?!(?:[^<]++|<(?!/?{_HEADING_NAME}))*+</{_HEADING_NAME})"
+    closing = {"h1": rf"</(?:{_HEADING_NAME}|{_BLOCK_NAME}{never_closed})", "p": rf"</?{_BLOCK_NAME}"}
+
+    starts, notices = [], []
+    for tag, message in BLOCKED_NOTICES.items():
+        opening = rf"(?i:{tag})(?=[\s/>]){TAG_ATTRIBUTES}>"
+        inner_markup = rf"(?:(?!{closing[tag]})<(?:{_COMMENT}|{_TAG}))*+"
+        starts.append(opening + _as_far_as_plain(message))
+        notices.append(inner_markup.join([opening, *map(_plain_or_entity, message), rf"(?:{closing[tag]}|\z)"]))
+
+    # The first test is quick and rules out nearly all pages. The second steps through the page token by
+    # token, so that nothing inside a comment, script or attribute is taken for an element.
+    may_show_notice = body.rlike(f"<(?:{'|'.join(starts)})")
+    other_token = rf"[^<]++|<(?!{'|'.join(notices)})(?:{_COMMENT}|{_SCRIPT}|{_TAG})?+"
+    shows_notice = body.rlike(rf"\A(?:{other_token})*+<")
     return F.coalesce((status == BLOCKED_STATUS) | (may_show_notice & shows_notice), F.lit(False))
 
 
-def _any_notice(pattern_for: Callable[[str], str]) -> str:
-    starts = (rf"(?i:{tag})(?=[\s/>]){TAG_ATTRIBUTES}>{pattern_for(words)}" for tag, words in BLOCKED_NOTICES.items())
-    return f"<(?:{'|'.join(starts)})"
-
-
 def _as_far_as_plain(message: str) -> str:
     """A pattern for the message, or for any start of it that a tag or entity interrupts."""
     return f"(?:[<&]|{re.escape(message[0])}{_as_far_as_plain(message[1:])})" if message else ""
 
 
-def _plain_or_entities(message: str) -> str:
-    """A pattern for the message in which any character may be written as an entity."""
-
-    def spellings(character: str) -> str:
-        named = "".join(f"|&{name}" for name, value in html5.items() if value == character)
-        return f"(?:{re.escape(character)}|(?i:&#(?:0*{ord(character)}|x0*{ord(character):x});){named})"
-
-    return "".join(map(spellings, message))
+@cache
+def _plain_or_entity(character: str) -> str:
+    """A pattern for every way to write a character. A numeric entity needs no semicolon."""
+    numeric = rf"(?i:&#(?:0*{ord(character)}(?!\d)|x0*{ord(character):x}(?![\da-f]));?+)"
+    named = (f"&{name}" for name, value in html5.items() if value == character)
+    return f"(?:{'|'.join([re.escape(character), numeric, *named])})"
 
 
 class Listing(base.JsonPageReader):

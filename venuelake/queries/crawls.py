@@ -4,21 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuelake.operators import crawl
+from venuelake.operators.captures import read_pages
+from venuelake.operators.relational import lookup
 from venuelake.plans.captures import archive_and_verify, triage
-from venuelake.sources.tables import read_table
-from venuelake.sources.workspace import new_folder
+from venuelake.schemas import SCHEMAS
+from venuelake.sources.workspace import materialize, new_folder
 
 
 def classify_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the captures fit for extraction apart from the rest, and give each one's state."""
-    written = triage(read_table(spark, data_dir, "captures"), new_folder(spark, "triage"))
+    captures = spark.read.schema(SCHEMAS["captures"]).parquet(f"{data_dir}/captures.parquet")
+    written = triage(captures, new_folder(spark, "triage"))
     return written.select("capture_id", "provider", "kind", "state")
 
 
 def archive_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the captures as JSON lines, and list what reads back with each body's size and MD5."""
     folder = new_folder(spark, "archive")
-    restored = archive_and_verify(read_table(spark, data_dir, "captures"), f"{folder}/captures", f"{folder}/unreadable")
+    captures = spark.read.schema(SCHEMAS["captures"]).parquet(f"{data_dir}/captures.parquet")
+    restored = archive_and_verify(captures, f"{folder}/captures", f"{folder}/unreadable")
     return restored.withColumns(
         {"body_bytes": F.octet_length("body").cast("bigint"), "body_md5": F.md5("body")}
     ).drop("body")
@@ -26,48 +30,97 @@ def archive_captures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_search_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """The location suggestions that match a place which the provider was told to search."""
-    captures, places = read_table(spark, data_dir, "captures"), read_table(spark, data_dir, "search_places")
+    captures = spark.read.schema(SCHEMAS["captures"]).parquet(f"{data_dir}/captures.parquet")
+    places = spark.read.schema(SCHEMAS["search_places"]).parquet(f"{data_dir}/search_places.parquet")
     return crawl.match_search_places(captures, places).drop("run_id")
 
 
 def listing_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages that listings and menus point to."""
-    links = crawl.links(read_table(spark, data_dir, "captures"))
+    captures = spark.read.schema(SCHEMAS["captures"]).parquet(f"{data_dir}/captures.parquet")
+    links = crawl.links(captures)
     return links.select("capture_id", "link_kind", "pos", "provider", "run_id", "url")
 
 
 def distinct_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each google_restaurant place once per run, in first-seen order: the work list for detail pages."""
-    links = crawl.work_list(read_table(spark, data_dir, "captures"), "google_restaurant")
+    captures = spark.read.schema(SCHEMAS["captures"]).parquet(f"{data_dir}/captures.parquet")
+    links = crawl.work_list(captures, "google_restaurant")
     return links.select("run_id", "url", "first_capture_id", "first_pos", "visit_order", "times_seen")
 
 
 def missing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listing and gallery pages that were announced but never fetched, for resuming a stopped crawl."""
-    gaps = crawl.missing_pages(read_table(spark, data_dir, "captures"))
+    captures = spark.read.schema(SCHEMAS["captures"]).parquet(f"{data_dir}/captures.parquet")
+    gaps = crawl.missing_pages(captures)
     return gaps.select("capture_id", "provider", "run_id", "kind", "entity_key", "missing_page_no", "failed_attempts")
 
 
 def attach_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listed restaurant with its detail page, showing which are lost for want of one."""
-    return crawl.detail_coverage(read_table(spark, data_dir, "captures"))
+    captures = spark.read.schema(SCHEMAS["captures"]).parquet(f"{data_dir}/captures.parquet")
+    return crawl.detail_coverage(captures)
 
 
 def fallback_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coordinates of grubhub's listing entries, taken from the search centre where they are missing."""
-    return crawl.listing_coordinates(read_table(spark, data_dir, "captures"))
+    captures = spark.read.schema(SCHEMAS["captures"]).parquet(f"{data_dir}/captures.parquet")
+    return crawl.listing_coordinates(captures)
 
 
 def crawl_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per crawl and kind of page: how much was fetched, retried, blocked and lost."""
-    return crawl.run_report(read_table(spark, data_dir, "captures"))
+    captures = spark.read.schema(SCHEMAS["captures"]).parquet(f"{data_dir}/captures.parquet")
+    return crawl.run_report(captures)
 
 
 def payload_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """JSON fields that appear or vanish between crawls, before they break extraction."""
-    return crawl.payload_drift(read_table(spark, data_dir, "captures"))
+    captures = spark.read.schema(SCHEMAS["captures"]).parquet(f"{data_dir}/captures.parquet")
+    return crawl.payload_drift(captures)
 
 
 def crawl_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each tripadvisor crawl got from its start pages, and what it left unfetched."""
-    return crawl.crawl_depth(read_table(spark, data_dir, "captures"), "tripadvisor")
+    captures = spark.read.schema(SCHEMAS["captures"]).parquet(f"{data_dir}/captures.parquet")
+    return crawl.crawl_depth(captures, "tripadvisor")
+
+
+def delisted_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restaurants that later searches of their places no longer list; the loader itself never removes a row.
+
+    A search is *sound* if it lists something, all its pages are fit for extraction, and none announces a
+    page that is missing. A restaurant that a sound later search lacks is ``delisted``, and likely closed.
+    If all later searches had gaps, it is ``unconfirmed``.
+    """
+    captures = spark.read.schema(SCHEMAS["captures"]).parquet(f"{data_dir}/captures.parquet")
+    search = ["provider", "run_id", "place"]
+    pages = read_pages(captures, ["entries", "has_next", "malformed"], kinds=["listing"])
+    is_fit = F.col("capture_id").isNotNull() & ~F.col("malformed").eqNullSafe(True)
+    entities = F.array_compact("entries.entity_key").alias("entities")
+    pages = materialize(
+        pages.withColumnRenamed("entity_key", "place").select(
+            *search, "chain", "page_no", "has_next", entities, is_fit.alias("is_fit")
+        )
+    )
+
+    followed = pages.select(*search, "chain", (F.col("page_no") - 1).alias("page_no"), F.lit(True).alias("is_followed"))
+    breaks_off = F.col("has_next").eqNullSafe(True) & F.col("is_followed").isNull()
+    searches = (
+        lookup(pages, followed, [*search, "chain", "page_no"], nulls_match=True)
+        .groupBy(*search)
+        .agg((F.bool_and(F.col("is_fit") & ~breaks_off) & F.bool_or(F.size("entities") > 0)).alias("is_sound"))
+    )
+
+    sightings = pages.select(*search, F.explode("entities").alias("entity"))
+    spans = sightings.groupBy("provider", "entity").agg(
+        F.min("run_id").alias("first_run"), F.max("run_id").alias("last_run")
+    )
+    places = lookup(sightings.select("provider", "entity", "place").distinct(), spans, ["provider", "entity"], "inner")
+    return (
+        lookup(places, searches, ["provider", "place"], "inner")
+        .where(F.col("run_id") > F.col("last_run"))
+        .groupBy("provider", "entity", "first_run", "last_run")
+        .agg(F.count("*").alias("later_searches"), F.count_if("is_sound").alias("sound_searches"))
+        .withColumn("status", F.when(F.col("sound_searches") > 0, "delisted").otherwise("unconfirmed"))
+    )

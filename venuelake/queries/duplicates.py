@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuelake.operators import menus, merging, spatial
-from venuelake.operators.relational import lookup, union_all
+from venuelake.operators.relational import lookup
 from venuelake.plans import merge
-from venuelake.schemas import CATALOG_TABLES
+from venuelake.schemas import CATALOG_TABLES, SCHEMAS
 from venuelake.sources.catalog import trial_catalog
-from venuelake.sources.tables import read_table
 from venuelake.sources.workspace import materialize
 
 
@@ -24,70 +23,101 @@ def merge_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_merge(spark: SparkSession, data_dir: str, cutoff: date = date(2024, 4, 1)) -> DataFrame:
     """Merge the rows loaded before a date, then merge the rest into that. Returns every id's fate."""
     catalog = trial_catalog(spark, data_dir, "menu_items", "rating_log")
-    restaurants = read_table(spark, data_dir, "restaurants")
+    restaurants = spark.read.schema(SCHEMAS["restaurants"]).parquet(f"{data_dir}/restaurants.parquet")
     early = F.coalesce(F.col("scraping_date") < F.lit(cutoff), F.lit(False))
     merge.merge_load(catalog, restaurants.where(early), f"rows before {cutoff}")
     merge.merge_load(catalog, restaurants.where(~early), f"rows from {cutoff}")
 
     tables = catalog.snapshot()
-    survivors = tables.read("restaurants").selectExpr(
-        "id AS survivor_id", "uuid AS survivor_uuid", "rating AS survivor_rating"
+    survivors = tables.read("restaurants").select(
+        F.col("id").alias("survivor_id"), F.col("uuid").alias("survivor_uuid"), F.col("rating").alias("survivor_rating")
     )
     removed = lookup(tables.read("id_map"), survivors, "survivor_id")
-    return union_all([survivors.withColumn("id", F.col("survivor_id")), removed]).selectExpr(
-        "id", *survivors.columns, "removed_by_merge AS removed_in_round"
+    remaining = survivors.withColumn("id", F.col("survivor_id"))
+    return remaining.unionByName(removed, allowMissingColumns=True).select(
+        "id", *survivors.columns, F.col("removed_by_merge").alias("removed_in_round")
     )
 
 
 def geo_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """A preview of the merge by point, showing where different businesses would be merged."""
-    return merging.point_groups(read_table(spark, data_dir, "restaurants"))
+    restaurants = spark.read.schema(SCHEMAS["restaurants"]).parquet(f"{data_dir}/restaurants.parquet")
+    return merging.point_groups(restaurants)
 
 
 def name_address_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of restaurants that share a name and address, ignoring case and accents."""
-    return merging.name_address_groups(read_table(spark, data_dir, "restaurants"))
+    restaurants = spark.read.schema(SCHEMAS["restaurants"]).parquet(f"{data_dir}/restaurants.parquet")
+    return merging.name_address_groups(restaurants)
 
 
 def merged_menu_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The menu table as a merge would leave it: without duplicates, and moved to the surviving restaurants."""
-    removed = merging.assign_survivors(read_table(spark, data_dir, "restaurants")).where("id != survivor_id")
-    kept = merging.dedup_menu_items(read_table(spark, data_dir, "menu_items"))
+    restaurants = spark.read.schema(SCHEMAS["restaurants"]).parquet(f"{data_dir}/restaurants.parquet")
+    removed = merging.assign_survivors(restaurants).where(F.col("id") != F.col("survivor_id"))
+    menu = spark.read.schema(SCHEMAS["menu_items"]).parquet(f"{data_dir}/menu_items.parquet")
+    kept = merging.dedup_menu_items(menu)
     moved = merging.move_menu_items(kept, removed)
     return moved.select("id", "uuid", "restaurant_uuid", "name", "restaurant_id", "moved")
 
 
 def rekey_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rating history as a merge would leave it: attached to the merged venues' uuids."""
-    assigned = materialize(merging.assign_survivors(read_table(spark, data_dir, "restaurants")))
-    ratings = read_table(spark, data_dir, "rating_log")
+    restaurants = spark.read.schema(SCHEMAS["restaurants"]).parquet(f"{data_dir}/restaurants.parquet")
+    assigned = materialize(merging.assign_survivors(restaurants))
+    ratings = spark.read.schema(SCHEMAS["rating_log"]).parquet(f"{data_dir}/rating_log.parquet")
     rekeyed = merging.rekey_ratings(ratings, assigned, merging.survivor_updates(assigned))
     return rekeyed.select("id", "uuid", "rating", "restaurant_id", "restaurant_uuid", "survivor_id")
 
 
 def dedup_menu_per_restaurant(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each restaurant's dishes once, marking those that the table-wide rule would lose."""
-    kept = menus.dedup_per_restaurant(read_table(spark, data_dir, "menu_items"))
+    menu = spark.read.schema(SCHEMAS["menu_items"]).parquet(f"{data_dir}/menu_items.parquet")
+    kept = menus.dedup_per_restaurant(menu)
     return kept.select("id", "restaurant_id", "uuid", "name", "copies", "lost_if_global")
 
 
 def nearby_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Locations with the same name within 100 m of each other, which the exact merge leaves apart."""
-    return spatial.namesakes_within(read_table(spark, data_dir, "restaurants"))
+    restaurants = spark.read.schema(SCHEMAS["restaurants"]).parquet(f"{data_dir}/restaurants.parquet")
+    return spatial.namesakes_within(restaurants)
 
 
 def transitive_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each restaurant's cluster when duplicate evidence is followed through chains of any length."""
-    return merging.transitive_clusters(read_table(spark, data_dir, "restaurants"))
+    restaurants = spark.read.schema(SCHEMAS["restaurants"]).parquet(f"{data_dir}/restaurants.parquet")
+    return merging.transitive_clusters(restaurants)
 
 
 def similar_menus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restaurants whose menu nearly equals another's: missed duplicates, brands and delivery-only copies."""
-    return menus.similar_menus(read_table(spark, data_dir, "menu_items"))
+    menu = spark.read.schema(SCHEMAS["menu_items"]).parquet(f"{data_dir}/menu_items.parquet")
+    return menus.similar_menus(menu)
 
 
 def match_dishes_across_providers(spark: SparkSession, data_dir: str) -> DataFrame:
     """One clean menu per merged venue, with each dish once however providers spell, size or key it."""
-    restaurants = read_table(spark, data_dir, "restaurants")
+    restaurants = spark.read.schema(SCHEMAS["restaurants"]).parquet(f"{data_dir}/restaurants.parquet")
     owners = restaurants.select("id", "provider").join(merging.assign_survivors(restaurants), "id")
-    return menus.unified_menus(read_table(spark, data_dir, "menu_items"), owners)
+    menu = spark.read.schema(SCHEMAS["menu_items"]).parquet(f"{data_dir}/menu_items.parquet")
+    return menus.unified_menus(menu, owners)
+
+
+def review_dish_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each reviewed pair of named menu rows of one merged venue: the verdict, and whether matching joins the two."""
+    restaurants = spark.read.schema(SCHEMAS["restaurants"]).parquet(f"{data_dir}/restaurants.parquet")
+    menu = spark.read.schema(SCHEMAS["menu_items"]).parquet(f"{data_dir}/menu_items.parquet")
+    reviews = spark.read.schema(SCHEMAS["dish_reviews"]).parquet(f"{data_dir}/dish_reviews.parquet")
+    owners = materialize(restaurants.select("id", "provider").join(merging.assign_survivors(restaurants), "id"))
+
+    venues = owners.select(F.col("id").alias("restaurant_id"), F.col("survivor_id").alias("venue_id"), "provider")
+    served = lookup(menu.select("id", "restaurant_id", F.col("name").alias("spelling")), venues, "restaurant_id")
+    spelling = ["venue_id", "provider", "spelling"]
+    dishes = lookup(served, menus.dish_spellings(menu, owners).select(*spelling, "dish_id"), spelling, "inner")
+    for side in ("left", "right"):
+        known = dishes.select(F.col("id").alias(f"{side}_id"), F.struct("venue_id", "dish_id").alias(side))
+        reviews = lookup(reviews, known, f"{side}_id", "inner")
+    is_matched = F.col("left.dish_id") == F.col("right.dish_id")
+    return reviews.where(F.col("left.venue_id") == F.col("right.venue_id")).select(
+        "review_id", "left_id", "right_id", "same_dish", is_matched.alias("matched")
+    )

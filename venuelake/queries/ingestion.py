@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from venuelake.operators import records as feed
 from venuelake.operators.loading import with_lists
-from venuelake.plans import ingest, merge
-from venuelake.schemas import CATALOG_TABLES
+from venuelake.operators.merging import with_survivor_id
+from venuelake.plans import ingest, load, merge
+from venuelake.schemas import CATALOG_TABLES, SCHEMAS
 from venuelake.sources.catalog import trial_catalog
-from venuelake.sources.tables import read_table
+from venuelake.sources.geocoder import recorded_service
 
 _SHOWN = (
     "capture_id pos uuid name address description rating types url images scraping_date latitude longitude"
@@ -42,14 +44,61 @@ def ingest_yelp(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all providers and merge. Returns the remaining restaurants, with how many ``new_rows`` each took in."""
     catalog = trial_catalog(spark, data_dir, *CATALOG_TABLES, "geocodes")
-    ingest.refresh(catalog, read_table(spark, data_dir, "captures"))
+    captures = spark.read.schema(SCHEMAS["captures"]).parquet(f"{data_dir}/captures.parquet")
+    ingest.ingest(catalog, captures, then_merge=True)
     tables = catalog.snapshot()
     arrivals = tables.read("ingested_restaurants").select("id").join(tables.read("id_map"), "id", "left")
     new_rows = arrivals.groupBy(F.coalesce("survivor_id", "id").alias("id")).agg(F.count("*").alias("new_rows"))
     return merge.overview(tables).join(new_rows, "id", "left").fillna({"new_rows": 0})
 
 
+def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every listed restaurant and detail page that ingestion does not load, with the reason in its quarantine."""
+    catalog = trial_catalog(spark, data_dir)
+    captures = spark.read.schema(SCHEMAS["captures"]).parquet(f"{data_dir}/captures.parquet")
+    ingest.ingest(catalog, captures)
+    return (
+        catalog.read("capture_quarantine")
+        .where(F.col("pos") >= 0)
+        .select("capture_id", "pos", "provider", "run_id", "kind", F.col("entity_key").alias("entity"), "reason")
+    )
+
+
+def update_merged_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Geocode, load and merge the records on top of merged tables, against the recorded geocoder replies.
+
+    Returns the remaining restaurants with how many of their ``merged_rows`` are new, how many of those the
+    service placed, and how many menu records were loaded under any of them.
+    """
+    records = spark.read.schema(SCHEMAS["spider_records"]).parquet(f"{data_dir}/spider_records.parquet")
+    replies = spark.read.schema(SCHEMAS["geocoder_replies"]).parquet(f"{data_dir}/geocoder_replies.parquet")
+    catalog = trial_catalog(spark, data_dir, *CATALOG_TABLES, "geocodes")
+    ingest.update_catalog(catalog, records, recorded_service(replies))
+
+    tables = catalog.snapshot()
+    found = tables.read("geocoder_requests").where(F.col("outcome") == "found")
+    placed = feed.parse(records, ["address"], ["restaurants"]).join(found, "address").select("record_id", "outcome")
+    restaurants = (
+        tables.read("loaded_restaurants")
+        .select(load.source_record_id(), F.col("id").alias("restaurant_id"))
+        .join(placed, "record_id", "left")
+    )
+    loaded = restaurants.unionByName(tables.read("loaded_menu_items").select("restaurant_id"), allowMissingColumns=True)
+    counts = (
+        with_survivor_id(loaded, tables.read("id_map"))
+        .groupBy(F.coalesce("survivor_id", "restaurant_id").alias("id"))
+        .agg(
+            F.count("record_id").alias("new_rows"),
+            F.count("outcome").alias("service_rows"),
+            F.count_if(F.col("record_id").isNull()).alias("new_menu_rows"),
+        )
+    )
+    merged, added = merge.overview(tables), counts.columns[1:]
+    return merged.join(counts, "id", "left").fillna(0, added).select(*merged.columns[:-1], *added, "menu_count")
+
+
 def _ingest(spark: SparkSession, data_dir: str, provider: str, tables: tuple[str, ...] = CATALOG_TABLES) -> DataFrame:
     catalog = trial_catalog(spark, data_dir, *tables, "geocodes")
-    ingest.ingest(catalog, read_table(spark, data_dir, "captures"), [provider])
+    captures = spark.read.schema(SCHEMAS["captures"]).parquet(f"{data_dir}/captures.parquet")
+    ingest.ingest(catalog, captures, [provider])
     return with_lists(catalog.read("ingested_restaurants"), "types", "images").select(*_SHOWN)

@@ -1,67 +1,136 @@
 """Reports on the catalog: venues, providers, rankings and change over time."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from venuelake.functions import hours
 from venuelake.operators import cleaning, history, merging, reports
-from venuelake.sources.tables import read_table
+from venuelake.schemas import SCHEMAS
 from venuelake.sources.workspace import materialize
 
 
 def venue_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """What all providers know about each merged venue, rather than only its oldest row."""
-    restaurants = read_table(spark, data_dir, "restaurants")
+    restaurants = spark.read.schema(SCHEMAS["restaurants"]).parquet(f"{data_dir}/restaurants.parquet")
     survivors = materialize(merging.assign_survivors(restaurants).select("id", "survivor_id"))
-    return reports.venue_profiles(restaurants, read_table(spark, data_dir, "menu_items"), survivors)
+    menu = spark.read.schema(SCHEMAS["menu_items"]).parquet(f"{data_dir}/menu_items.parquet")
+    return reports.venue_profiles(restaurants, menu, survivors)
 
 
 def provider_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many venues each pair of providers has in common, and how many only one provider lists."""
-    restaurants = read_table(spark, data_dir, "restaurants")
+    restaurants = spark.read.schema(SCHEMAS["restaurants"]).parquet(f"{data_dir}/restaurants.parquet")
     return reports.provider_overlap(restaurants, merging.assign_survivors(restaurants))
 
 
 def latest_by_uuid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most recently loaded restaurant row of each uuid."""
-    return reports.latest_by_uuid(read_table(spark, data_dir, "restaurants")).select(
+    restaurants = spark.read.schema(SCHEMAS["restaurants"]).parquet(f"{data_dir}/restaurants.parquet")
+    return reports.latest_by_uuid(restaurants).select(
         "uuid", "latest_id", "first_id", "loads", "provider", "name", "address", "rating", "scraping_date"
     )
 
 
 def top_rated_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each provider's ten best-rated restaurants per cuisine or category."""
-    return reports.top_rated_by_type(read_table(spark, data_dir, "restaurants"))
+    restaurants = spark.read.schema(SCHEMAS["restaurants"]).parquet(f"{data_dir}/restaurants.parquet")
+    return reports.top_rated_by_type(restaurants)
 
 
 def opening_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """All providers' opening hours as comparable minute intervals, to answer what is open when."""
-    return cleaning.opening_intervals(read_table(spark, data_dir, "restaurants"))
+    restaurants = spark.read.schema(SCHEMAS["restaurants"]).parquet(f"{data_dir}/restaurants.parquet")
+    return cleaning.opening_intervals(restaurants)
 
 
 def rating_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's rating day by day, with its previous value and a 28-day mean."""
-    return history.rating_trends(read_table(spark, data_dir, "rating_log"))
+    ratings = spark.read.schema(SCHEMAS["rating_log"]).parquet(f"{data_dir}/rating_log.parquet")
+    return history.rating_trends(ratings)
 
 
 def listing_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions of each listing's name, address and hours, with their periods of validity."""
-    return history.listing_versions(read_table(spark, data_dir, "restaurants"))
+    restaurants = spark.read.schema(SCHEMAS["restaurants"]).parquet(f"{data_dir}/restaurants.parquet")
+    return history.listing_versions(restaurants)
 
 
 def menu_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dishes added, removed or edited between successive loads of each menu."""
-    return history.menu_changes(read_table(spark, data_dir, "menu_items"))
+    menu = spark.read.schema(SCHEMAS["menu_items"]).parquet(f"{data_dir}/menu_items.parquet")
+    return history.menu_changes(menu)
 
 
 def approx_catalog_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct menu keys and dishes per provider and month, with totals that count no repeat twice."""
-    return reports.catalog_counts(read_table(spark, data_dir, "menu_items"), read_table(spark, data_dir, "restaurants"))
+    menu = spark.read.schema(SCHEMAS["menu_items"]).parquet(f"{data_dir}/menu_items.parquet")
+    restaurants = spark.read.schema(SCHEMAS["restaurants"]).parquet(f"{data_dir}/restaurants.parquet")
+    return reports.catalog_counts(menu, restaurants)
 
 
 def approx_rating_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each provider's estimated monthly rating distribution, to compare scales and spot shifts."""
-    return reports.rating_quantiles(read_table(spark, data_dir, "rating_log"))
+    ratings = spark.read.schema(SCHEMAS["rating_log"]).parquet(f"{data_dir}/rating_log.parquet")
+    return reports.rating_quantiles(ratings)
 
 
 def frequent_dishes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dishes on at least 0.2% of the menu rows, which deduplication by name hits hardest."""
-    return reports.frequent_dishes(read_table(spark, data_dir, "menu_items"))
+    menu = spark.read.schema(SCHEMAS["menu_items"]).parquet(f"{data_dir}/menu_items.parquet")
+    return reports.frequent_dishes(menu)
+
+
+def reconcile_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One weekly timetable per merged venue, from each provider's latest hours, showing where they disagree.
+
+    A row is a longest stretch in which the same ``open_providers`` say that the venue is open. Minutes
+    count from the start of Sunday, and a shift that runs past the end of the week continues at 0.
+    """
+    restaurants = spark.read.schema(SCHEMAS["restaurants"]).parquet(f"{data_dir}/restaurants.parquet")
+    intervals = materialize(opening_intervals(spark, data_dir))
+    latest = (
+        restaurants.select("id", "provider")
+        .join(intervals, "id", "left_semi")
+        .join(merging.assign_survivors(restaurants), "id")
+        .groupBy(F.col("survivor_id").alias("venue_id"), "provider")
+        .agg(F.max("id").alias("id"))
+    )
+
+    week = 7 * hours.MINUTES_PER_DAY
+    opens, closes = (F.col("day_no") * hours.MINUTES_PER_DAY + F.col(end) for end in ("open_minute", "close_minute"))
+    ends = F.when(closes > week, F.array(opens, F.lit(week), F.lit(0), closes - week)).otherwise(F.array(opens, closes))
+    # Counting a provider's open shifts through the week merges those that overlap or touch.
+    open_shifts = F.sum("step").over(Window.partitionBy("venue_id", "provider").orderBy("minute"))
+    switches = (
+        intervals.join(latest, "id")
+        .select("venue_id", "provider", F.posexplode(ends).alias("pos", "minute"))
+        .groupBy("venue_id", "provider", "minute")
+        .agg(F.sum(F.when(F.col("pos") % 2 == 0, 1).otherwise(-1)).alias("step"))
+        .withColumn("is_switch", (open_shifts > 0) != (open_shifts - F.col("step") > 0))
+        .where(F.col("is_switch"))
+    )
+
+    # A venue has at most one switch per provider and minute of the week, so its lists are bounded.
+    venues = (
+        switches.groupBy("venue_id", "provider")
+        .agg(F.collect_list("minute").alias("switches"))
+        .groupBy("venue_id")
+        .agg(F.collect_list(F.struct("provider", "switches")).alias("reports"))
+        .withColumn("cuts", F.sort_array(F.array_distinct(F.flatten("reports.switches"))))
+    )
+
+    def is_open(report: Column) -> Column:
+        return F.size(F.filter(report.switches, lambda minute: minute <= F.col("start_minute"))) % 2 == 1
+
+    return (
+        venues.select("*", F.posexplode("cuts").alias("pos", "start_minute"))
+        .select(
+            "venue_id",
+            "start_minute",
+            F.get("cuts", F.col("pos") + 1).alias("end_minute"),
+            F.sort_array(F.filter("reports", is_open).provider).alias("open_providers"),
+            F.size("reports").alias("reporting"),
+        )
+        .where(F.size("open_providers") > 0)
+        .withColumn("majority", F.size("open_providers") * 2 > F.col("reporting"))
+    )

@@ -4,28 +4,32 @@ from pyspark.sql import DataFrame, SparkSession
 
 from venuelake.learning.calibration import calibrate_ratings
 from venuelake.plans import train
-from venuelake.sources.tables import read_table
+from venuelake.schemas import SCHEMAS
 from venuelake.sources.workspace import new_folder
 
 
 def learn_duplicate_matcher(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the duplicate matcher, and return each reviewed pair's held-out probability."""
-    restaurants, reviews = read_table(spark, data_dir, "restaurants"), read_table(spark, data_dir, "match_reviews")
+    restaurants = spark.read.schema(SCHEMAS["restaurants"]).parquet(f"{data_dir}/restaurants.parquet")
+    reviews = spark.read.schema(SCHEMAS["match_reviews"]).parquet(f"{data_dir}/match_reviews.parquet")
     return train.train_matcher(restaurants, reviews, new_folder(spark, "matcher"))
 
 
 def resolve_venues(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each restaurant's real venue: spelling variants joined, and businesses at one address kept apart."""
-    restaurants, reviews = read_table(spark, data_dir, "restaurants"), read_table(spark, data_dir, "match_reviews")
+    restaurants = spark.read.schema(SCHEMAS["restaurants"]).parquet(f"{data_dir}/restaurants.parquet")
+    reviews = spark.read.schema(SCHEMAS["match_reviews"]).parquet(f"{data_dir}/match_reviews.parquet")
     return train.resolve_venues(restaurants, reviews, new_folder(spark, "venues"))
 
 
 def learn_cuisine_from_menu(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the cuisine model, and return each restaurant's category as its menu alone suggests."""
-    restaurants, menu = read_table(spark, data_dir, "restaurants"), read_table(spark, data_dir, "menu_items")
+    restaurants = spark.read.schema(SCHEMAS["restaurants"]).parquet(f"{data_dir}/restaurants.parquet")
+    menu = spark.read.schema(SCHEMAS["menu_items"]).parquet(f"{data_dir}/menu_items.parquet")
     return train.train_cuisine(restaurants, menu, new_folder(spark, "cuisine"))
 
 
 def calibrate_provider_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line that maps each provider's ratings onto google_restaurant's scale."""
-    return calibrate_ratings(read_table(spark, data_dir, "restaurants"))
+    restaurants = spark.read.schema(SCHEMAS["restaurants"]).parquet(f"{data_dir}/restaurants.parquet")
+    return calibrate_ratings(restaurants)

@@ -9,8 +9,7 @@ from venuelake.functions import hours, html_fields, json_leaves, urls
 from venuelake.functions.html_fields import every, first
 from venuelake.operators import extraction
 from venuelake.operators.captures import read_pages, with_run_date
-from venuelake.operators.relational import spread
-from venuelake.sources.tables import read_table
+from venuelake.schemas import SCHEMAS
 from venuelake.sources.workspace import materialize
 
 PAGE_OUTLINE = {
@@ -75,13 +74,13 @@ def yelp_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collect_galleries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each restaurant's photo pages as one ordered list, and whether every page was fetched."""
-    photos = read_table(spark, data_dir, "captures")
+    photos = spark.read.schema(SCHEMAS["captures"]).parquet(f"{data_dir}/captures.parquet")
     return extraction.galleries(read_pages(photos, ["images", "has_next"], kinds=["photos"]))
 
 
 def extract_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of extraction: every provider's restaurants as found, and why any would not be loaded."""
-    captures = read_table(spark, data_dir, "captures")
+    captures = spark.read.schema(SCHEMAS["captures"]).parquet(f"{data_dir}/captures.parquet")
     pages = read_pages(captures, extraction.RESTAURANT_CONTENTS, kinds=extraction.RESTAURANT_KINDS)
     restaurants = extraction.assemble_restaurants(materialize(with_run_date(pages, captures)))
     return restaurants.withColumn("open_closed_time", hours.week_to_json("hours")).drop("hours")
@@ -89,7 +88,7 @@ def extract_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per leaf of every JSON response, for exploring payloads of unknown shape."""
-    captures = spread(read_table(spark, data_dir, "captures"))
+    captures = spark.read.schema(SCHEMAS["captures"]).parquet(f"{data_dir}/captures.parquet")
     return captures.select("capture_id", F.explode(json_leaves.leaves(F.col("body"))).alias("path", "value"))
 
 
@@ -97,26 +96,29 @@ def extract_html_fields(
     spark: SparkSession, data_dir: str, fields: Mapping[str, html_fields.Field] = PAGE_OUTLINE
 ) -> DataFrame:
     """Columns from the raw pages of any site, by selector: the first step in adding a provider."""
-    pages = spread(read_table(spark, data_dir, "pages"))
+    pages = spark.read.schema(SCHEMAS["pages"]).parquet(f"{data_dir}/pages.parquet")
     return pages.withColumn("found", html_fields.select(F.col("html"), fields)).select("page_id", "found.*")
 
 
 def url_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The map coordinates and provider ids in the URL that each fetch arrived at."""
-    found = read_table(spark, data_dir, "captures").select(
+    captures = spark.read.schema(SCHEMAS["captures"]).parquet(f"{data_dir}/captures.parquet")
+    found = captures.select(
         "capture_id", urls.map_point("final_url").alias("point"), urls.review_ids("final_url").alias("ids")
     )
     return found.select("capture_id", "point.*", "ids.*")
 
 
 def _menu(spark: SparkSession, data_dir: str, provider: str) -> DataFrame:
-    pages = read_pages(read_table(spark, data_dir, "captures"), ["menu"], [provider])
-    fetches = read_table(spark, data_dir, "captures").where(F.col("provider") == provider)
+    captures = spark.read.schema(SCHEMAS["captures"]).parquet(f"{data_dir}/captures.parquet")
+    pages = read_pages(captures, ["menu"], [provider])
+    fetches = captures.where(F.col("provider") == provider)
     return extraction.menu_rows(with_run_date(pages, fetches))
 
 
 def _hours(spark: SparkSession, data_dir: str, provider: str, week: str = "hours") -> DataFrame:
-    pages = read_pages(read_table(spark, data_dir, "captures"), [week], [provider])
+    captures = spark.read.schema(SCHEMAS["captures"]).parquet(f"{data_dir}/captures.parquet")
+    pages = read_pages(captures, [week], [provider])
     return extraction.hours_rows(pages, week).select("capture_id", "day", "day_no", "shifts")
 
 

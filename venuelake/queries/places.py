@@ -5,43 +5,46 @@ from pyspark.sql import DataFrame, SparkSession
 from venuelake.operators import geocoding, spatial
 from venuelake.operators import records as feed
 from venuelake.plans import geocode
+from venuelake.schemas import SCHEMAS
 from venuelake.sources.catalog import trial_catalog
-from venuelake.sources.tables import read_table
 
 
 def best_geocodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one answer per address that loads use."""
-    return geocoding.best_geocodes(read_table(spark, data_dir, "geocodes"))
+    geocodes = spark.read.schema(SCHEMAS["geocodes"]).parquet(f"{data_dir}/geocodes.parquet")
+    return geocoding.best_geocodes(geocodes)
 
 
 def geocode_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each incoming restaurant's geocode or else its provider's point, and how far the two disagree."""
-    placed = geocoding.with_geocode_or_own(_incoming(spark, data_dir), read_table(spark, data_dir, "geocodes"))
+    records = spark.read.schema(SCHEMAS["spider_records"]).parquet(f"{data_dir}/spider_records.parquet")
+    geocodes = spark.read.schema(SCHEMAS["geocodes"]).parquet(f"{data_dir}/geocodes.parquet")
+    incoming = feed.parse(records, ["address", "latitude", "longitude"], ["restaurants"])
+    placed = geocoding.with_geocode_or_own(incoming, geocodes)
     return placed.select("record_id", "latitude", "longitude", "source", "offset_m")
 
 
 def geocode_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each address that still needs the geocoder, once, so that no call is paid for twice."""
-    restaurants, geocodes = read_table(spark, data_dir, "restaurants"), read_table(spark, data_dir, "geocodes")
-    return geocoding.backlog(_incoming(spark, data_dir), restaurants, geocodes)
+    restaurants = spark.read.schema(SCHEMAS["restaurants"]).parquet(f"{data_dir}/restaurants.parquet")
+    geocodes = spark.read.schema(SCHEMAS["geocodes"]).parquet(f"{data_dir}/geocodes.parquet")
+    records = spark.read.schema(SCHEMAS["spider_records"]).parquet(f"{data_dir}/spider_records.parquet")
+    return geocoding.backlog(feed.parse(records, ["address"], ["restaurants"]), restaurants, geocodes)
 
 
 def backfill_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill in the coordinates that the geocoder missed at load time, and return what happened to each row."""
     catalog = trial_catalog(spark, data_dir, "restaurants", "geocodes")
-    return geocode.backfill_coordinates(catalog).select("id", "latitude", "longitude", "action")
+    return geocode.place_restaurants(catalog).select("id", "latitude", "longitude", "action")
 
 
 def nearest_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five closest other locations within a kilometre of each restaurant location."""
-    return spatial.nearest_sites(read_table(spark, data_dir, "restaurants"))
+    restaurants = spark.read.schema(SCHEMAS["restaurants"]).parquet(f"{data_dir}/restaurants.parquet")
+    return spatial.nearest_sites(restaurants)
 
 
 def dining_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected areas in which restaurant locations lie within 150 m of at least four others."""
-    return spatial.districts(read_table(spark, data_dir, "restaurants"))
-
-
-def _incoming(spark: SparkSession, data_dir: str) -> DataFrame:
-    records = read_table(spark, data_dir, "spider_records")
-    return feed.parse(records, ["address", "latitude", "longitude"], ["restaurants"])
+    restaurants = spark.read.schema(SCHEMAS["restaurants"]).parquet(f"{data_dir}/restaurants.parquet")
+    return spatial.districts(restaurants)

@@ -5,57 +5,68 @@ from pyspark.sql import functions as F
 
 from venuelake.functions import text
 from venuelake.operators import audit, cleaning
-from venuelake.plans import publish
-from venuelake.schemas import CATALOG_TABLES
-from venuelake.sources.database import Database
-from venuelake.sources.tables import read_table
-from venuelake.sources.workspace import new_folder
+from venuelake.plans import load, merge, publish
+from venuelake.schemas import CATALOG_TABLES, SCHEMAS
+from venuelake.sources.catalog import trial_catalog
+from venuelake.sources.database import Database, row_digest
+from venuelake.sources.workspace import materialize, new_folder
 
 
 def audit_json_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether stored hours are JSON and stored images and types are JSON lists. Writes out the failing rows."""
-    tables = {name: read_table(spark, data_dir, name) for name in audit.JSON_RULES}
+    tables = {name: spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet") for name in audit.JSON_RULES}
     return publish.audit_json(tables, new_folder(spark, "json-failures"))
 
 
 def audit_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that break the links between restaurants, menus and ratings."""
-    return audit.broken_links(*(read_table(spark, data_dir, name) for name in CATALOG_TABLES))
+    restaurants = spark.read.schema(SCHEMAS["restaurants"]).parquet(f"{data_dir}/restaurants.parquet")
+    menu = spark.read.schema(SCHEMAS["menu_items"]).parquet(f"{data_dir}/menu_items.parquet")
+    ratings = spark.read.schema(SCHEMAS["rating_log"]).parquet(f"{data_dir}/rating_log.parquet")
+    return audit.broken_links(restaurants, menu, ratings)
 
 
 def provider_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How completely each provider's loads fill the restaurant fields."""
-    return audit.completeness(read_table(spark, data_dir, "restaurants"))
+    restaurants = spark.read.schema(SCHEMAS["restaurants"]).parquet(f"{data_dir}/restaurants.parquet")
+    return audit.completeness(restaurants)
 
 
 def encode_json_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored lists and opening hours as uniform, valid JSON for export."""
-    encoded = cleaning.normalize_json_columns(read_table(spark, data_dir, "restaurants"))
+    restaurants = spark.read.schema(SCHEMAS["restaurants"]).parquet(f"{data_dir}/restaurants.parquet")
+    encoded = cleaning.normalize_json_columns(restaurants)
     return encoded.select("id", "types", "images", "open_closed_time")
 
 
 def html_to_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restaurant descriptions without their markup."""
-    return read_table(spark, data_dir, "restaurants").select("id", text.html_to_text("description").alias("text"))
+    restaurants = spark.read.schema(SCHEMAS["restaurants"]).parquet(f"{data_dir}/restaurants.parquet")
+    return restaurants.select("id", text.html_to_text("description").alias("text"))
 
 
 def squash_whitespace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restaurant names, addresses and descriptions on one tidy line."""
     columns = ["name", "address", "description"]
-    restaurants = read_table(spark, data_dir, "restaurants").select("id", *columns)
+    restaurants = spark.read.schema(SCHEMAS["restaurants"]).parquet(f"{data_dir}/restaurants.parquet")
+    restaurants = restaurants.select("id", *columns)
     return cleaning.clean_columns(restaurants, columns, text.squash_whitespace)
 
 
 def repair_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Menu texts with any misreading of UTF-8 as Latin-1 undone."""
     columns = ["name", "description"]
-    return cleaning.repair_columns(read_table(spark, data_dir, "menu_items").select("id", *columns), columns)
+    menu = spark.read.schema(SCHEMAS["menu_items"]).parquet(f"{data_dir}/menu_items.parquet")
+    return cleaning.repair_columns(menu.select("id", *columns), columns)
 
 
 def database_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the three tables to the session's database, and return the restaurants as it then holds them."""
     database = Database.from_settings(spark)
-    publish.export({name: read_table(spark, data_dir, name) for name in CATALOG_TABLES}, database)
+    publish.export(
+        {name: spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet") for name in CATALOG_TABLES},
+        database,
+    )
     restaurants = database.read("restaurants").select(
         *("id", "provider", "uuid", "name", "address", "description", "rating", "scraping_date", "latitude"),
         *("longitude", "location_x", "location_y", "types", "url", "open_closed_time", "images"),
@@ -64,3 +75,46 @@ def database_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
         counts = database.read(table).groupBy(F.col("restaurant_id").alias("id")).agg(F.count("*").alias(column))
         restaurants = restaurants.join(counts, "id", "left").fillna({column: 0})
     return restaurants
+
+
+def sync_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the tables, load and merge the records with their new fields, and export again under a foreign key.
+
+    Returns what the database held before or holds after, row by row, with the ``action`` taken and the
+    row's filled added columns as ``extras``.
+    """
+    records = spark.read.schema(SCHEMAS["spider_records"]).parquet(f"{data_dir}/spider_records.parquet")
+    catalog = trial_catalog(spark, data_dir, *CATALOG_TABLES, "geocodes")
+    database = Database.from_settings(spark)
+    publish.export({name: catalog.read(name) for name in CATALOG_TABLES}, database, new_folder(spark, "refused"))
+    digests = {name: row_digest(database.read(name).columns) for name in CATALOG_TABLES}
+    before = {name: materialize(database.read(name).select("id", digests[name].alias("before"))) for name in digests}
+
+    with catalog.transaction() as changes:
+        load.load_tables(changes, records, widen=True)
+        merge.merge_tables(changes)
+    tables = catalog.snapshot()
+    publish.export({name: tables.read(name) for name in CATALOG_TABLES}, database, new_folder(spark, "refused"))
+
+    action = (
+        F.when(F.col("before").isNull(), "inserted")
+        .when(F.col("after").isNull(), "deleted")
+        .when(F.col("before") != F.col("after"), "updated")
+        .otherwise("kept")
+    )
+
+    def compared(name: str) -> DataFrame:
+        added = load.added_names(tables, name)
+        cells = [F.when(F.col(column) != "", F.concat(F.lit(f"{column}="), column)) for column in added]
+        extras = F.sort_array(F.array_compact(F.array(*cells).cast("array<string>")))
+        shown = ["uuid"] if name == "restaurants" else ["uuid", "restaurant_id", "restaurant_uuid"]
+        after = database.read(name).select("id", digests[name].alias("after"), *shown, extras.alias("extras"))
+        return before[name].join(after, "id", "full").withColumns({"table_name": F.lit(name), "action": action})
+
+    restaurants, menu, ratings = map(compared, CATALOG_TABLES)
+    return (
+        menu.unionByName(ratings)
+        .unionByName(restaurants, allowMissingColumns=True)
+        .withColumn("extras", F.coalesce("extras", F.array()))
+        .select("table_name", "id", "action", "uuid", "restaurant_id", "restaurant_uuid", "extras")
+    )

@@ -10,16 +10,16 @@ from venuelake.functions import text
 from venuelake.operators import loading, record_schema
 from venuelake.operators import records as feed
 from venuelake.plans import ids, load, record_tables, upsert
-from venuelake.schemas import CATALOG_TABLES
+from venuelake.schemas import CATALOG_TABLES, SCHEMAS
 from venuelake.sources.catalog import trial_catalog
-from venuelake.sources.tables import read_table
 from venuelake.sources.workspace import materialize, new_folder
 
 
 def load_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the whole feed into the three tables, and return the new restaurants."""
     catalog = trial_catalog(spark, data_dir, *CATALOG_TABLES, "geocodes")
-    load.load(catalog, _records(spark, data_dir))
+    records = spark.read.schema(SCHEMAS["spider_records"]).parquet(f"{data_dir}/spider_records.parquet")
+    load.load(catalog, records)
     return loading.with_lists(catalog.read("loaded_restaurants"), "types", "images").select(
         load.source_record_id(),
         *("id", "provider", "uuid", "name", "address", "description", "rating", "types", "url"),
@@ -29,7 +29,8 @@ def load_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_menu_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loader's menu step alone: append the menu records under their parents' ids, and return them."""
-    parsed = materialize(feed.parse(_records(spark, data_dir), feed.MENU_COLUMNS, feed.SHEETS))
+    records = spark.read.schema(SCHEMAS["spider_records"]).parquet(f"{data_dir}/spider_records.parquet")
+    parsed = materialize(feed.parse(records, feed.MENU_COLUMNS, feed.SHEETS))
     with trial_catalog(spark, data_dir, *CATALOG_TABLES).transaction() as changes:
         incoming = parsed.where(feed.is_for("restaurants")).select("record_id", text.stored_form("uuid").alias("uuid"))
         parents = ids.with_next_ids(changes, "restaurants", incoming, ["record_id"])
@@ -42,33 +43,37 @@ def load_menu_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def record_rating_history(spark: SparkSession, data_dir: str, loaded_at: datetime | None = None) -> DataFrame:
     """The loader's rating step alone: append one observation per restaurant record, and return them."""
-    parsed = materialize(feed.parse(_records(spark, data_dir), feed.RESTAURANT_COLUMNS, ["restaurants"]))
+    records = spark.read.schema(SCHEMAS["spider_records"]).parquet(f"{data_dir}/spider_records.parquet")
+    parsed = materialize(feed.parse(records, feed.RESTAURANT_COLUMNS, ["restaurants"]))
     with trial_catalog(spark, data_dir, "restaurants", "rating_log", "geocodes").transaction() as changes:
         return ids.append_ratings(changes, materialize(load.numbered_restaurants(changes, parsed)), loaded_at)
 
 
 def orphan_menu_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The menu records that the loader would drop. Those whose parent merely came later can be replayed."""
-    parsed = feed.parse(_records(spark, data_dir), ["parent_uuid"], feed.SHEETS)
+    records = spark.read.schema(SCHEMAS["spider_records"]).parquet(f"{data_dir}/spider_records.parquet")
+    parsed = feed.parse(records, ["parent_uuid"], feed.SHEETS)
     keys = materialize(parsed.select("record_id", "spider", "sheet", "uuid", "parent_uuid"))
     # Only whether a parent exists matters here, so any id will do for the incoming ones.
-    incoming = keys.where("sheet = 'restaurants'").withColumn("id", F.col("record_id"))
-    stored = read_table(spark, data_dir, "restaurants")
-    resolved = loading.with_earlier_parent_id(keys.where("sheet = 'menu_items'"), stored, incoming)
+    incoming = keys.where(F.col("sheet") == "restaurants").withColumn("id", F.col("record_id"))
+    stored = spark.read.schema(SCHEMAS["restaurants"]).parquet(f"{data_dir}/restaurants.parquet")
+    resolved = loading.with_earlier_parent_id(keys.where(F.col("sheet") == "menu_items"), stored, incoming)
     return loading.orphans(resolved).select("record_id", "spider", "uuid", "parent_uuid", "reason", "parent_record_id")
 
 
 def replay_orphan_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feed, then give its orphans a second chance. Returns the menu rows that this recovers."""
     catalog = trial_catalog(spark, data_dir, *CATALOG_TABLES, "geocodes")
-    load.load(catalog, _records(spark, data_dir))
+    records = spark.read.schema(SCHEMAS["spider_records"]).parquet(f"{data_dir}/spider_records.parquet")
+    load.load(catalog, records)
     return load.replay_orphans(catalog).select("record_id", "id", "uuid", "name", "restaurant_id")
 
 
 def upsert_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update restaurants in place by uuid and insert unknown ones. Returns the new table."""
     catalog = trial_catalog(spark, data_dir, "restaurants", "rating_log", "geocodes")
-    return upsert.upsert_restaurants(catalog, _records(spark, data_dir)).select(
+    records = spark.read.schema(SCHEMAS["spider_records"]).parquet(f"{data_dir}/spider_records.parquet")
+    return upsert.upsert_restaurants(catalog, records).select(
         *("id", "action", "provider", "uuid", "name", "address", "description", "rating", "scraping_date"),
         *("latitude", "longitude", "url"),
     )
@@ -77,7 +82,8 @@ def upsert_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_menu_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update menu rows in place by uuid and insert unknown ones. Returns the new table."""
     catalog = trial_catalog(spark, data_dir, "restaurants", "menu_items")
-    return upsert.upsert_menu_items(catalog, _records(spark, data_dir)).select(
+    records = spark.read.schema(SCHEMAS["spider_records"]).parquet(f"{data_dir}/spider_records.parquet")
+    return upsert.upsert_menu_items(catalog, records).select(
         "id", "action", "uuid", "restaurant_uuid", "name", "description", "scraping_date", "restaurant_id"
     )
 
@@ -85,39 +91,41 @@ def upsert_menu_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def evolve_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the restaurant records, widening the table for their new fields. Returns the added cells."""
     catalog = trial_catalog(spark, data_dir, "restaurants")
-    known = catalog.read("restaurants").columns
-    parsed = materialize(feed.parse(_records(spark, data_dir), feed.RESTAURANT_COLUMNS, ["restaurants"]))
+    records = spark.read.schema(SCHEMAS["spider_records"]).parquet(f"{data_dir}/spider_records.parquet")
+    parsed = materialize(feed.parse(records, feed.RESTAURANT_COLUMNS, ["restaurants"]))
     with catalog.transaction() as changes:
         load.append_restaurants(changes, parsed, widen=True)
-    added = [name for name in catalog.read("restaurants").columns if name not in known]
-    cells = F.map_from_arrays(F.lit(added), F.array(*(f"`{name}`" for name in added))).cast("map<string, string>")
-    written = catalog.read("loaded_restaurants")
-    return written.select(load.source_record_id(), F.explode(cells).alias("column_name", "value"))
+    return load.added_cells(catalog.snapshot(), "restaurants").select("record_id", "column_name", "value")
 
 
 def create_tables_from_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create a table per sheet from the records alone, and return their columns and types."""
-    return record_tables.create_tables(_records(spark, data_dir), new_folder(spark, "tables"))
+    records = spark.read.schema(SCHEMAS["spider_records"]).parquet(f"{data_dir}/spider_records.parquet")
+    return record_tables.create_tables(records, new_folder(spark, "tables"))
 
 
 def route_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the feed by target table, and return each record's destination or why it was quarantined."""
-    return record_tables.route(_records(spark, data_dir), new_folder(spark, "routed")).drop("payload", "folder")
+    records = spark.read.schema(SCHEMAS["spider_records"]).parquet(f"{data_dir}/spider_records.parquet")
+    return record_tables.route(records, new_folder(spark, "routed")).drop("payload", "folder")
 
 
 def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """A column type for every payload field, suggested by the values that it holds."""
-    return record_schema.infer_types(_records(spark, data_dir))
+    records = spark.read.schema(SCHEMAS["spider_records"]).parquet(f"{data_dir}/spider_records.parquet")
+    return record_schema.infer_types(records)
 
 
 def cap_records_per_run(spark: SparkSession, data_dir: str, limits: Mapping[str, int] = feed.RUN_LIMITS) -> DataFrame:
     """Each record's position in its run, and whether it falls within its spider's limit."""
-    return feed.apply_run_limits(read_table(spark, data_dir, "spider_records"), limits)
+    records = spark.read.schema(SCHEMAS["spider_records"]).parquet(f"{data_dir}/spider_records.parquet")
+    return feed.apply_run_limits(records, limits)
 
 
 def keep_characters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The digits of each record's price and phone number, and the letters of its name."""
-    return feed.parse(_records(spark, data_dir), ["price", "phone_number", "name"], feed.SHEETS).select(
+    records = spark.read.schema(SCHEMAS["spider_records"]).parquet(f"{data_dir}/spider_records.parquet")
+    return feed.parse(records, ["price", "phone_number", "name"], feed.SHEETS).select(
         "record_id",
         text.keep_digits("price").alias("price_digits"),
         text.keep_digits("phone_number").alias("phone_digits"),
@@ -125,5 +133,9 @@ def keep_characters(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "spider_records")
+def load_other_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every further sheet a typed table with ids and coordinates, and return those tables cell by cell."""
+    records = spark.read.schema(SCHEMAS["spider_records"]).parquet(f"{data_dir}/spider_records.parquet")
+    catalog = trial_catalog(spark, data_dir, "geocodes")
+    record_tables.load_sheets(catalog, records)
+    return record_tables.sheet_cells(catalog.snapshot())

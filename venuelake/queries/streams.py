@@ -1,11 +1,11 @@
 """Replays of stored tables through the streaming jobs. Each returns the table that the job keeps."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from venuelake.plans.load import outcomes
-from venuelake.schemas import CATALOG_TABLES
+from venuelake.plans.load import added_cells, outcomes
+from venuelake.schemas import CATALOG_TABLES, SCHEMAS
 from venuelake.sources.catalog import trial_catalog
-from venuelake.sources.tables import read_table
 from venuelake.sources.workspace import new_folder
 from venuelake.streaming import arrivals, assembly, load, summaries
 
@@ -13,11 +13,23 @@ from venuelake.streaming import arrivals, assembly, load, summaries
 def stream_load_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """What becomes of each record when the loader stops after every delivery and resumes for the next."""
     catalog, inbox = trial_catalog(spark, data_dir, *CATALOG_TABLES, "geocodes"), new_folder(spark, "inbox")
-    for _ in arrivals.deliver_in_order(read_table(spark, data_dir, "spider_records"), "record_id", inbox):
+    records = spark.read.schema(SCHEMAS["spider_records"]).parquet(f"{data_dir}/spider_records.parquet")
+    for _ in arrivals.deliver_in_order(records, "record_id", inbox):
         load.load_records(arrivals.read_arrivals(spark, inbox, "spider_records"), catalog).awaitTermination()
     return outcomes(catalog.snapshot())
 
 
+def stream_widen_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells of the columns that restaurants and menus gain while the loader runs, stops and resumes."""
+    records = spark.read.schema(SCHEMAS["spider_records"]).parquet(f"{data_dir}/spider_records.parquet")
+    catalog, inbox = trial_catalog(spark, data_dir, *CATALOG_TABLES, "geocodes"), new_folder(spark, "inbox")
+    for _ in arrivals.deliver_in_order(records, "record_id", inbox):
+        arriving = arrivals.read_arrivals(spark, inbox, "spider_records")
+        load.load_records(arriving, catalog, widen=True).awaitTermination()
+    tables = catalog.snapshot()
+    return added_cells(tables, "restaurants").union(added_cells(tables, "menu_items")).where(F.col("column_name") != "")
+
+
 def stream_crawl_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetches, blocks and failures per provider and hour, with an alert for bad hours."""
     catalog = trial_catalog(spark, data_dir)

@@ -19,9 +19,17 @@ SCHEMAS = {
         restaurant_uuid string, latitude double, longitude double, created_at timestamp_ntz""",
     # Every restaurant that a merge removed: the row that now stands for it, and which merge it was.
     "id_map": "id bigint, survivor_id bigint, removed_by_merge int",
+    # Every uuid that a merge replaced or removed, and the restaurant that now stands for its row.
+    "former_uuids": "uuid string, survivor_id bigint",
+    # Every field that records added to a table, and the first record that had it.
+    "added_columns": "table_name string, column_name string, first_record_id bigint, pos int",
+    "geocoder_replies": "reply_id bigint, address string, status int, body string",
+    "geocoder_requests": "address string, attempt int, outcome string, latitude double, longitude double",
     "geocodes": "address string, rank int, latitude double, longitude double",
     "match_reviews": """
         review_id bigint, left_id bigint, right_id bigint, same_venue boolean, reviewed_at timestamp_ntz""",
+    "dish_reviews": """
+        review_id bigint, left_id bigint, right_id bigint, same_dish boolean, reviewed_at timestamp_ntz""",
     "search_places": "provider string, place string",
     "pages": "page_id bigint, url string, html string",
 }

@@ -12,6 +12,8 @@ DEFAULT_SETTINGS = {
     # Joins on a hot key are split at run time; see operators.relational.lookup.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Pages and payloads compress well and are costly to parse, so even a small shuffle is worth all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Recording a Python call site for every column operation slows down building large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

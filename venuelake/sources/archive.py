@@ -1,5 +1,7 @@
 """Raw responses outside Parquet: JSON-lines archives, and folders of saved pages."""
 
+from functools import reduce
+from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +36,7 @@ def read_archive(spark: SparkSession, path: str) -> ArchiveContents:
     reader = spark.read.schema(f"{SCHEMAS['captures']}, line string")
     rows = reader.options(**_FORMAT, columnNameOfCorruptRecord="line", maxStringLen=2_000_000_000).json(path)
     columns = StructType.fromDDL(SCHEMAS["captures"]).names
-    sound = F.expr("line IS NULL AND " + " AND ".join(f"{name} IS NOT NULL" for name in _REQUIRED))
+    sound = reduce(and_, map(F.isnotnull, _REQUIRED), F.col("line").isNull())
     # A folder name cannot tell empty from null, and these two are never null.
     captures = rows.where(sound).select(*columns).fillna("", ["provider", "kind"])
     line = F.coalesce("line", F.to_json(F.struct(*columns))).alias("line")

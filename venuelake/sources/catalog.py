@@ -8,19 +8,22 @@ slower of two overlapping jobs fails at its commit.
 
 import json
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from venuelake.schemas import SCHEMAS
 from venuelake.sources.files import SharedPath
-from venuelake.sources.tables import table_path
-from venuelake.sources.workspace import new_folder, write_table
+from venuelake.sources.workspace import new_folder
 
 # The mark that counts how often rows have come in from outside.
 ADOPTIONS = "adoptions"
+# When appends have left a table with more folders than this, the smaller half of them becomes one.
+MAX_FOLDERS = 48
 
 
 class Snapshot:
@@ -51,6 +54,10 @@ class Snapshot:
             return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.schema(schema).parquet(*self.folders(name))
 
+    def unseen(self, name: str, rows: DataFrame, key: list[str]) -> DataFrame:
+        """The rows whose key a table does not have."""
+        return rows.join(self.read(name).select(*key), key, "left_anti") if self.has(name) else rows
+
     def _schema(self, name: str) -> StructType | None:
         if self.has(name):
             return StructType.fromJson(self._tables[name]["schema"])
@@ -78,18 +85,28 @@ class Transaction(Snapshot):
         files with all their columns, and keeps them when ``name`` is rewritten later.
         """
         folder, written = self._write(name, rows)
-        for table in filter(None, (name, log)):
-            self._set(table, [*self.folders(table), folder], self._schema(table) or written.schema)
+        self._add_folder(name, folder, self._schema(name) or written.schema)
+        if log:
+            fields = {field.name: field for field in [*(self._schema(log) or []), *written.schema]}
+            self._add_folder(log, folder, StructType(list(fields.values())))
         return written
 
+    def edit(self, name: str, ids: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Pass the rows of the folders that hold any of the ``ids`` through ``change``. Other folders stay."""
+        folders, reader = self.folders(name), self.spark.read.schema(self._schema(name))
+        if len(folders) > 1:
+            held = (reader.parquet(folder).select("id", F.lit(folder).alias("folder")) for folder in folders)
+            hit = reduce(DataFrame.union, held).join(ids, "id", "left_semi").select("folder").distinct()
+            touched = [row.folder for row in hit.collect()]
+        else:
+            touched = folders if folders and not ids.isEmpty() else []
+        if touched:
+            self._swap_folders(name, touched, change(reader.parquet(*touched)).select(self._schema(name).names))
+
     def append_unseen(self, name: str, rows: DataFrame, key: list[str]) -> DataFrame:
         """Add the rows whose key the table does not have yet."""
         return self.append(name, self.unseen(name, rows, key))
 
-    def unseen(self, name: str, rows: DataFrame, key: list[str]) -> DataFrame:
-        """The rows whose key a table does not have."""
-        return rows.join(self.read(name).select(*key), key, "left_anti") if self.has(name) else rows
-
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Swap a table's rows for new ones and return them as written."""
         folder, written = self._write(name, rows)
@@ -103,9 +120,21 @@ class Transaction(Snapshot):
             schema.add(column, StringType())
         self._set(name, self.folders(name), schema)
 
+    def _add_folder(self, name: str, folder: str, schema: StructType) -> None:
+        self._set(name, [*self.folders(name), folder], schema)
+        if len(self.folders(name)) > MAX_FOLDERS:
+            by_size = sorted(self.folders(name), key=lambda path: SharedPath(self.spark, path).size())
+            smaller = by_size[: MAX_FOLDERS // 2 + 1]
+            self._swap_folders(name, smaller, self.spark.read.schema(schema).parquet(*smaller))
+
+    def _swap_folders(self, name: str, old_folders: list[str], rows: DataFrame) -> None:
+        folder, _ = self._write(name, rows)
+        self._set(name, [*(kept for kept in self.folders(name) if kept not in old_folders), folder], self._schema(name))
+
     def _write(self, name: str, rows: DataFrame) -> tuple[str, DataFrame]:
         folder = f"{self.root}/tables/{name}/v{self.version + 1}-{uuid.uuid4().hex}"
-        return folder, write_table(rows, folder)
+        rows.write.parquet(folder)
+        return folder, self.spark.read.schema(rows.schema).parquet(folder)
 
     def _set(self, name: str, folders: list[str], schema: StructType) -> None:
         self._tables[name] = {"folders": folders, "schema": schema.jsonValue()}
@@ -140,7 +169,7 @@ class Catalog:
         with self.transaction() as changes:
             for name in tables:
                 if not changes.has(name):
-                    changes.adopt(name, table_path(data_dir, name))
+                    changes.adopt(name, f"{data_dir}/{name}.parquet")
         return self
 
 

@@ -7,11 +7,11 @@ from dataclasses import dataclass, field
 from urllib.parse import urlparse
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from venuelake.sources.workspace import is_local, materialize, new_folder
+from venuelake.sources.workspace import is_local, materialize, new_folder, release
 
 URL_SETTING = "spark.venuelake.jdbc.url"
 
@@ -49,15 +49,15 @@ class Database:
         if not is_local(spark):
             raise RuntimeError(f"set {URL_SETTING} to a database that every executor can reach")
         spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
-        spark._jvm.System.setProperty("derby.system.durability", "test")
         return cls(spark, f"jdbc:derby:{urlparse(new_folder(spark, 'database')).path};create=true")
 
-    def mirror(self, table: str, rows: DataFrame) -> None:
-        """Make a table hold exactly these rows, keyed by ``id``, creating it if it is missing.
+    def upsert(self, table: str, rows: DataFrame) -> None:
+        """Insert or update the rows, keyed by ``id``, that the table lacks or has with other values.
 
-        Only the difference is sent, so a repeated export writes nothing and a stopped one resumes.
+        The table and any missing columns are created first. Only the difference is sent, so a repeated
+        export writes nothing and a stopped one resumes.
         """
-        self._create_if_missing(table, rows.schema)
+        self.prepare(table, rows.schema)
         for attempts_left in reversed(range(_SYNC_ATTEMPTS)):
             try:
                 return self._send_difference(table, rows)
@@ -66,50 +66,87 @@ class Database:
                 if not attempts_left:
                     raise
 
+    def delete_others(self, table: str, rows: DataFrame) -> None:
+        """Delete the table's rows whose ``id`` is not among these."""
+        stale = materialize(self.read(table).select("id").join(rows, "id", "left_anti"))
+        if not stale.isEmpty():
+            with self._staged(stale) as staging, self._statement() as (statement, quote):
+                key = f"{quote}id{quote}"
+                statement.executeUpdate(f"DELETE FROM {table} WHERE {key} IN (SELECT {key} FROM {staging})")
+        release(stale)
+
+    def prepare(self, table: str, schema: StructType) -> None:
+        """Create the table, or add the columns that it lacks."""
+        types = _COLUMN_TYPES | _DIALECT_TYPES.get(self.url.split(":")[1], {})
+        with self._statement() as (statement, quote):
+            kinds = {column.name: types[column.dataType.simpleString()] for column in schema}
+            columns = {name: f"{quote}{name}{quote} {kind}" for name, kind in kinds.items()}
+            columns["id"] += " NOT NULL PRIMARY KEY"
+            try:
+                described = statement.executeQuery(f"SELECT * FROM {table} WHERE 1 = 0").getMetaData()
+            except Py4JJavaError:
+                statement.executeUpdate(f"CREATE TABLE {table} ({', '.join(columns.values())})")
+                return
+            present = {described.getColumnName(number + 1) for number in range(described.getColumnCount())}
+            for name, definition in columns.items():
+                if name not in present:
+                    statement.executeUpdate(f"ALTER TABLE {table} ADD COLUMN {definition}")
+
+    def require_parent(self, table: str, column: str, parent: str) -> None:
+        """Make a column a foreign key to another table's ``id``, unless the table has a foreign key already."""
+        with self._statement() as (statement, quote):
+            connection = statement.getConnection()
+            metadata = connection.getMetaData()
+            stored_name = table.upper() if metadata.storesUpperCaseIdentifiers() else table
+            keys = metadata.getImportedKeys(connection.getCatalog(), None, stored_name)
+            has_key = keys.next()
+            keys.close()
+            if not has_key:
+                reference = f"({quote}{column}{quote}) REFERENCES {parent} ({quote}id{quote})"
+                statement.executeUpdate(f"ALTER TABLE {table} ADD FOREIGN KEY {reference}")
+
     def read(self, table: str) -> DataFrame:
         """A table's rows, read in parallel by ranges of ``id``."""
-        low, high = self._id_range(table) or (0, 0)
+        low, high = self.id_range(table) or (0, 0)
         options = {**self.properties, "fetchsize": "10000", "preferTimestampNTZ": "true"}
         return self.spark.read.jdbc(self.url, table, "id", low, high, self.connections, properties=options)
 
     def _send_difference(self, table: str, rows: DataFrame) -> None:
-        if self._id_range(table):
-            digest = F.md5(F.to_json(F.struct(*rows.columns), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}))
-            held = self.read(table).select("id", digest.alias("held"))
-            wanted = rows.select("id", digest.alias("wanted"))
-            differences = materialize(held.join(wanted, "id", "full").where("NOT held <=> wanted"))
-            self._delete(table, differences.where("held IS NOT NULL").select("id"))
-            rows = rows.join(differences, "id", "left_semi")
-        self._write(table, rows, "append")
-
-    def _delete(self, table: str, ids: DataFrame) -> None:
-        if ids.isEmpty():
-            return
-        stale = f"{table}_stale_{uuid.uuid4().hex[:8]}"
-        self._write(stale, ids, "errorifexists")
-        with self._statement() as (statement, quote):
-            key = f"{quote}id{quote}"
-            statement.executeUpdate(f"DELETE FROM {table} WHERE {key} IN (SELECT {key} FROM {stale})")
-            statement.executeUpdate(f"DROP TABLE {stale}")
+        if not self.id_range(table):
+            return self._insert(table, rows)
+        held = self.read(table).select("id", row_digest(rows.columns).alias("held digest"))
+        held_digest = F.col("held digest")
+        differing = materialize(rows.join(held, "id", "left").where(~held_digest.eqNullSafe(row_digest(rows.columns))))
+        changed = differing.where(held_digest.isNotNull()).select(rows.columns)
+        if not changed.isEmpty():
+            # Rows are updated in place, because a foreign key would refuse to let a parent go for a moment.
+            with self._staged(changed) as staging, self._statement() as (statement, quote):
+                key = f"{quote}id{quote}"
+                source = f"FROM {staging} WHERE {staging}.{key} = {table}.{key}"
+                names = [f"{quote}{name}{quote}" for name in rows.columns if name != "id"]
+                values = ", ".join(f"{name} = (SELECT {staging}.{name} {source})" for name in names)
+                statement.executeUpdate(f"UPDATE {table} SET {values} WHERE {key} IN (SELECT {key} FROM {staging})")
+        self._insert(table, differing.where(held_digest.isNull()).select(rows.columns))
+        release(differing)
 
-    def _write(self, table: str, rows: DataFrame, mode: str) -> None:
+    @contextmanager
+    def _staged(self, rows: DataFrame) -> Iterator[str]:
+        """A new table of these rows for one statement to refer to."""
+        staging = f"staging_{uuid.uuid4().hex[:12]}"
+        self.prepare(staging, rows.schema)
+        try:
+            self._insert(staging, rows)
+            yield staging
+        finally:
+            with self._statement() as (statement, _):
+                statement.executeUpdate(f"DROP TABLE {staging}")
+
+    def _insert(self, table: str, rows: DataFrame) -> None:
         options = {**self.properties, "batchsize": "10000", "numPartitions": str(self.connections)}
-        rows.write.jdbc(self.url, table, mode, options)
+        rows.write.jdbc(self.url, table, "append", options)
 
-    def _create_if_missing(self, table: str, schema: StructType) -> None:
-        types = _COLUMN_TYPES | _DIALECT_TYPES.get(self.url.split(":")[1], {})
-        with self._statement() as (statement, quote):
-            try:
-                statement.executeQuery(f"SELECT 1 FROM {table} WHERE 1 = 0")
-            except Py4JJavaError:
-                columns = (
-                    f"{quote}{column.name}{quote} {types[column.dataType.simpleString()]}"
-                    + (" NOT NULL PRIMARY KEY" if column.name == "id" else "")
-                    for column in schema
-                )
-                statement.executeUpdate(f"CREATE TABLE {table} ({', '.join(columns)})")
-
-    def _id_range(self, table: str) -> tuple[int, int] | None:
+    def id_range(self, table: str) -> tuple[int, int] | None:
+        """The lowest and highest id, or nothing for an empty table."""
         with self._statement() as (statement, quote):
             result = statement.executeQuery(f"SELECT MIN({quote}id{quote}), MAX({quote}id{quote}) FROM {table}")
             result.next()
@@ -127,3 +164,8 @@ class Database:
             yield connection.createStatement(), connection.getMetaData().getIdentifierQuoteString()
         finally:
             connection.close()
+
+
+def row_digest(columns: list[str]) -> Column:
+    """A digest that is equal exactly if all the columns are, with nulls equal to each other."""
+    return F.md5(F.to_json(F.struct(*columns), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}))

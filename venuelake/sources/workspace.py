@@ -35,12 +35,6 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/venuelake/{purpose}-{uuid.uuid4().hex}"
 
 
-def write_table(rows: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write a new Parquet folder and return a scan of it."""
-    rows.write.parquet(path, partitionBy=partition_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once for several readers, and cut their lineage.
 
@@ -48,7 +42,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     gives the optimizer a true size for choosing joins. It is removed when the application ends.
     """
     path = new_folder(rows.sparkSession, "stage")
-    staged = write_table(rows, path)
+    rows.write.parquet(path)
+    staged = rows.sparkSession.read.schema(rows.schema).parquet(path)
     _staged_folders[staged] = SharedPath(rows.sparkSession, path)
     _staged_folders[staged].remove_at_exit()
     return staged

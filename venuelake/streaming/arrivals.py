@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from venuelake.schemas import SCHEMAS
 from venuelake.sources.files import SharedPath
-from venuelake.sources.tables import read_table, table_path
-from venuelake.sources.workspace import new_folder, write_table
+from venuelake.sources.workspace import new_folder
 
 _MIN_TASK_BYTES = 256 * 2**10
 _PARTITIONS = "spark.sql.shuffle.partitions"
@@ -28,12 +27,14 @@ def replay(spark: SparkSession, data_dir: str, table: str, batches: int = 3) ->
 
     A folder of many files is streamed where it lies. A table of too few files is first split.
     """
-    rows, folder = read_table(spark, data_dir, table), table_path(data_dir, table)
+    folder = f"{data_dir}/{table}.parquet"
+    rows = spark.read.schema(SCHEMAS[table]).parquet(folder)
     tasks_worth_having = math.ceil(SharedPath(spark, folder).size() / batches / _MIN_TASK_BYTES)
     if len(rows.inputFiles()) < batches:
         files = batches * min(tasks_worth_having, spark.sparkContext.defaultParallelism)
         folder = new_folder(spark, "inbox")
-        rows = write_table(rows.repartition(files, rows.columns[0]), folder)
+        rows.repartition(files, rows.columns[0]).write.parquet(folder)
+        rows = spark.read.schema(SCHEMAS[table]).parquet(folder)
     session = _with_at_most(spark, tasks_worth_having)
     return read_arrivals(session, folder, table, math.ceil(len(rows.inputFiles()) / batches))
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from venuelake.operators import captures as capture_ops
 from venuelake.operators import extraction
+from venuelake.operators import captures as capture_ops
 from venuelake.operators.relational import lookup
 from venuelake.sources.catalog import Catalog
 from venuelake.streaming import sinks
@@ -42,12 +42,13 @@ def _page_summaries(captures: DataFrame, provider: str) -> DataFrame:
     chosen = captures.where((F.col("provider") == provider) & F.col("kind").isin(*extraction.RESTAURANT_KINDS))
     usable = chosen.where(capture_ops.fault().isNull())
     parsed = capture_ops.with_contents(usable, contents, capture_ops.readers_of(contents, [provider]))
-    mentions = parsed.selectExpr(
+    named = F.when(F.col("kind") == "listing", F.col("entries.entity_key")).otherwise(F.array("entity_key"))
+    mentions = parsed.select(
         "run_id",
-        "explode(if(kind = 'listing', entries.entity_key, array(entity_key))) AS entity_key",
+        F.explode(named).alias("entity_key"),
         "kind",
-        "if(kind = 'photos', page_no, NULL) AS page_no",
-        "struct(capture_id, has_next, size(images) AS image_count) AS capture",
+        F.when(F.col("kind") == "photos", F.col("page_no")).alias("page_no"),
+        F.struct("capture_id", "has_next", F.size("images").alias("image_count")).alias("capture"),
     )
     summaries = mentions.groupBy(*_RESTAURANT, "kind", "page_no").agg(
         F.min("capture.capture_id").alias("first_capture_id"), F.max("capture").alias("current")
@@ -56,19 +57,23 @@ def _page_summaries(captures: DataFrame, provider: str) -> DataFrame:
 
 
 def _progress(pages: DataFrame) -> DataFrame:
-    photo_page = F.expr("if(kind = 'photos', struct(page_no, has_next, image_count), NULL)")
+    photo_page = F.when(F.col("kind") == "photos", F.struct("page_no", "has_next", "image_count"))
     restaurants = pages.groupBy(*_RESTAURANT).agg(
-        F.min(F.expr("if(kind = 'listing', first_capture_id, NULL)")).alias("listing_capture_id"),
-        F.max(F.expr("if(kind = 'detail', capture_id, NULL)")).alias("detail_capture_id"),
+        F.min(F.when(F.col("kind") == "listing", F.col("first_capture_id"))).alias("listing_capture_id"),
+        F.max(F.when(F.col("kind") == "detail", F.col("capture_id"))).alias("detail_capture_id"),
         F.collect_list(photo_page).alias("gallery"),
     )
-    return restaurants.withColumn("gallery", extraction.walk_gallery(F.col("gallery"))).selectExpr(
+    image_count = F.aggregate("gallery.visited.image_count", F.lit(0), lambda total, count: total + count)
+    state = (
+        F.when(F.col("listing_capture_id").isNull(), "no_listing")
+        .when(F.col("detail_capture_id").isNull(), "no_detail")
+        .when(~F.col("gallery.complete"), "gallery_incomplete")
+        .otherwise("ready")
+    )
+    return restaurants.withColumn("gallery", extraction.walk_gallery(F.col("gallery"))).select(
         *_RESTAURANT,
         "listing_capture_id",
         "detail_capture_id",
-        "if(gallery.complete, aggregate(gallery.visited.image_count, 0, (a, b) -> a + b), NULL) AS image_count",
-        """CASE WHEN listing_capture_id IS NULL THEN 'no_listing'
-                WHEN detail_capture_id IS NULL THEN 'no_detail'
-                WHEN NOT gallery.complete THEN 'gallery_incomplete'
-                ELSE 'ready' END AS state""",
+        F.when(F.col("gallery.complete"), image_count).alias("image_count"),
+        state.alias("state"),
     )

@@ -8,10 +8,11 @@ from venuelake.sources.catalog import Catalog
 from venuelake.streaming import sinks
 
 
-def load_records(records: DataFrame, catalog: Catalog, every: str | None = None) -> StreamingQuery:
+def load_records(records: DataFrame, catalog: Catalog, every: str | None = None, widen: bool = False) -> StreamingQuery:
     """Run the batch loader on each batch of a record stream.
 
     The catalog is the only state: parents are looked up in it, and it knows which records it has seen,
-    so a batch that is replayed after a crash adds nothing.
+    so a batch that is replayed after a crash adds nothing. With ``widen``, new fields become columns
+    while the stream runs.
     """
-    return sinks.start(records, catalog, "load_records", lambda batch: load(catalog, batch), every)
+    return sinks.start(records, catalog, "load_records", lambda batch: load(catalog, batch, widen=widen), every)

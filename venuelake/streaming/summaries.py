@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from venuelake.operators import captures as capture_ops
 from venuelake.operators import merging
+from venuelake.operators import captures as capture_ops
 from venuelake.sources.catalog import Catalog
 from venuelake.streaming.sinks import KeyedTable
 
@@ -32,14 +32,14 @@ def watch_crawl_health(captures: DataFrame, catalog: Catalog, every: str | None
             F.count_if(F.col("fault") == "blocked").alias("blocked"),
         )
     )
-    health = hourly.selectExpr(
+    health = hourly.select(
         "provider",
-        "window.start AS hour_start",
+        F.col("window.start").alias("hour_start"),
         "attempts",
         "usable",
         "blocked",
-        "attempts - usable - blocked AS failed",
-        f"usable * 100 < attempts * {HEALTHY_PERCENT} AS alert",
+        (F.col("attempts") - F.col("usable") - F.col("blocked")).alias("failed"),
+        (F.col("usable") * 100 < F.col("attempts") * HEALTHY_PERCENT).alias("alert"),
     )
     return CRAWL_HEALTH.follow(health, catalog, every)
 
@@ -60,5 +60,5 @@ def track_current_ratings(ratings: DataFrame, catalog: Catalog, every: str | Non
 def dedup_menu(menu: DataFrame, catalog: Catalog, every: str | None = None) -> StreamingQuery:
     """Keep the lowest id per menu uuid, even if it arrives last, with its ``copies`` and ``last_seen``."""
     kept = merging.dedup_menu_items(menu, (), F.max("scraping_date").alias("last_seen"))
-    keyed = kept.withColumn("unkeyed_id", F.expr("if(uuid IS NULL, id, NULL)"))
+    keyed = kept.withColumn("unkeyed_id", F.when(F.col("uuid").isNull(), F.col("id")))
     return DISTINCT_MENU_ITEMS.follow(keyed, catalog, every)
