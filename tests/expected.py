@@ -7,7 +7,7 @@ import duckdb
 
 from tests.brute_force import tables
 from tests.brute_force.crawl import Crawl
-from venuelake.queries import all_queries, sql
+from venuelake.jobs import all_queries, sql
 from venuelake.schemas import SCHEMAS
 
 QUERIES = all_queries()

@@ -7,10 +7,9 @@ from tests.brute_force import pages
 from tests.brute_force import values as v
 from tests.brute_force.crawl import Crawl
 from tests.helpers import capture, contents, rows_of, stored, table, write_tables
-from venuelake.operators import audit
+from venuelake.jobs import ingestion, quality
+from venuelake.jobs.pages import extract_restaurants, flatten_json, ubereats_menu
 from venuelake.operators import captures as capture_ops
-from venuelake.plans import ingest
-from venuelake.queries.pages import extract_restaurants, flatten_json, ubereats_menu
 from venuelake.schemas import CATALOG_TABLES
 from venuelake.sources.geocoder import RateLimit, http_service
 
@@ -56,7 +55,7 @@ def test_ingestion_fills_all_tables_once_however_often_it_is_stopped_or_repeated
     catalog.adopt(data, [*CATALOG_TABLES, "geocodes"])
 
     def run(captures):
-        ingest.ingest(catalog, table(spark, "captures", captures), ["grubhub"], LOADED_AT)
+        ingestion.ingest(catalog, table(spark, "captures", captures), ["grubhub"], LOADED_AT)
         return contents(catalog, ALL_TABLES)
 
     with stop_at_commit():
@@ -120,16 +119,16 @@ def test_a_newly_geocoded_restaurant_merges_by_point_and_a_rerun_parses_nothing(
     (tmp_path / "1 Oak Elm, XA 1.json").write_text(json.dumps(reply))
     service = http_service(f"{tmp_path.as_uri()}/{{address}}.json", RateLimit(calls_per_second=1000))
 
-    ingest.ingest(catalog, table(spark, "captures", CAPTURES), ["grubhub"], service=service, then_merge=True)
+    ingestion.ingest(catalog, table(spark, "captures", CAPTURES), ["grubhub"], service=service, then_merge=True)
     tables = contents(catalog)
     assert [row["id"] for row in tables["restaurants"]] == [4] == [
         row["restaurant_id"] for row in tables["menu_items"][:1]
     ]
-    assert audit.json_failures({name: catalog.read(name) for name in audit.JSON_RULES}).isEmpty()
+    assert quality.json_failures({name: catalog.read(name) for name in quality.JSON_RULES}).isEmpty()
 
     folders = {name: catalog.snapshot().folders(name) for name in CATALOG_TABLES}
     monkeypatch.setattr(capture_ops.PageReader, "__init__", None)
-    ingest.ingest(catalog, table(spark, "captures", CAPTURES), ["grubhub"], service=service, then_merge=True)
+    ingestion.ingest(catalog, table(spark, "captures", CAPTURES), ["grubhub"], service=service, then_merge=True)
     assert {name: catalog.snapshot().folders(name) for name in CATALOG_TABLES} == folders
 
 

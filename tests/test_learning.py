@@ -7,15 +7,14 @@ import pytest
 from tests.brute_force import values as v
 from tests.brute_force.tables import group
 from tests.helpers import assert_same_rows, column, rows_of, stored, table
-from venuelake.learning import cuisine, matcher
-from venuelake.plans import train
+from venuelake.jobs import cuisine, venues
 from venuelake.schemas import SCHEMAS
 
 
 def test_the_matcher_agrees_with_held_out_verdicts_and_scores_new_pairs_once_loaded(spark, data_dir, tmp_path):
     restaurants = spark.read.schema(SCHEMAS["restaurants"]).parquet(f"{data_dir}/restaurants.parquet")
     reviews = spark.read.schema(SCHEMAS["match_reviews"]).parquet(f"{data_dir}/match_reviews.parquet")
-    predictions = rows_of(train.train_matcher(restaurants, reviews, str(tmp_path / "first")))
+    predictions = rows_of(venues.train_matcher(restaurants, reviews, str(tmp_path / "first")))
     known = set(column(restaurants, "id"))
     assert len(predictions) == sum({r["left_id"], r["right_id"]} <= known for r in stored(data_dir, "match_reviews"))
     assert all(0 <= row["probability"] <= 1 for row in predictions)
@@ -24,7 +23,7 @@ def test_the_matcher_agrees_with_held_out_verdicts_and_scores_new_pairs_once_loa
     assert report.accuracy == pytest.approx(accuracy) and min(accuracy, report.precision, report.recall) >= 0.9
 
     swapped = reviews.withColumns({"left_id": reviews.right_id, "right_id": reviews.left_id}).repartition(3)
-    again = train.train_matcher(restaurants, swapped, str(tmp_path / "second"))
+    again = venues.train_matcher(restaurants, swapped, str(tmp_path / "second"))
     assert column(again, "probability", "review_id") == [
         r["probability"] for r in sorted(predictions, key=lambda r: r["review_id"])
     ]
@@ -37,8 +36,8 @@ def test_the_matcher_agrees_with_held_out_verdicts_and_scores_new_pairs_once_loa
         {"id": 4},
     ]
     pairs = spark.range(2, 5).selectExpr("1L AS left_id", "id AS right_id")
-    featured = matcher.with_features(pairs, matcher.profiles(table(spark, "restaurants", unseen)))
-    loaded = matcher.Matcher.load(str(tmp_path / "first" / "model"))
+    featured = venues.with_features(pairs, venues.restaurant_profiles(table(spark, "restaurants", unseen)))
+    loaded = venues.Matcher.load(str(tmp_path / "first" / "model"))
     same, neighbour, unknown = column(featured.withColumn("p", loaded.probability()), "p", "right_id")
     assert neighbour < 0.5 < same and 0 < unknown < same
 
@@ -47,7 +46,7 @@ def test_venues_agree_with_verdicts_that_were_kept_out_of_training(spark, data_d
     reviews = spark.read.schema(SCHEMAS["match_reviews"]).parquet(f"{data_dir}/match_reviews.parquet")
     training = reviews.where("(left_id + right_id) % 2 = 0")
     restaurants = spark.read.schema(SCHEMAS["restaurants"]).parquet(f"{data_dir}/restaurants.parquet")
-    found = rows_of(train.resolve_venues(restaurants, training, str(tmp_path / "out")))
+    found = rows_of(venues.write_venues(restaurants, training, str(tmp_path / "out")))
     venue, restaurants = {row["id"]: row["venue_id"] for row in found}, stored(data_dir, "restaurants")
     assert len(found) == len(venue) == len(restaurants)
     for venue_id, members in group(found, lambda row: row["venue_id"]).items():
@@ -64,7 +63,7 @@ def test_venues_agree_with_verdicts_that_were_kept_out_of_training(spark, data_d
 def test_cuisines_are_predicted_for_restaurants_left_out_of_the_model(spark, data_dir, tmp_path):
     restaurants = spark.read.schema(SCHEMAS["restaurants"]).parquet(f"{data_dir}/restaurants.parquet")
     menu = spark.read.schema(SCHEMAS["menu_items"]).parquet(f"{data_dir}/menu_items.parquet")
-    predictions = rows_of(train.train_cuisine(restaurants, menu, str(tmp_path / "out")))
+    predictions = rows_of(cuisine.train_cuisine(restaurants, menu, str(tmp_path / "out")))
     cards = group(stored(data_dir, "menu_items"), lambda row: row["restaurant_id"])
     labels = {
         row["id"]: v.at(v.loads(row["types"]), 0) or None
@@ -85,7 +84,7 @@ def test_a_restaurants_own_label_never_reaches_its_prediction(spark, tmp_path):
     menu = table(
         spark, "menu_items", [{"restaurant_id": n, "name": f"{words[n]} {dish}"} for n in words for dish in "abc"]
     )
-    predictions = train.train_cuisine(restaurants, menu, str(tmp_path / "out"))
+    predictions = cuisine.train_cuisine(restaurants, menu, str(tmp_path / "out"))
     assert column(predictions, "predicted") == ["Greek", "Thai", "Greek"]
 
     loaded = cuisine.CuisineModel.load(spark, str(tmp_path / "out" / "model"))
@@ -101,12 +100,12 @@ def test_chains_of_namesakes_and_addresses_with_a_suite_are_one_venue(spark, dat
     extra = table(spark, "restaurants", [row | {"provider": "grubhub", "longitude": 1.0} for row in chain + suites])
     restaurants = spark.read.schema(SCHEMAS["restaurants"]).parquet(f"{data_dir}/restaurants.parquet")
     reviews = spark.read.schema(SCHEMAS["match_reviews"]).parquet(f"{data_dir}/match_reviews.parquet")
-    found = rows_of(train.resolve_venues(restaurants.unionByName(extra), reviews, str(tmp_path / "out")))
+    found = rows_of(venues.write_venues(restaurants.unionByName(extra), reviews, str(tmp_path / "out")))
     assert {(row["venue_id"], row["venue_size"]) for row in found if row["id"] < 0} == {(-60, 60), (-101, 2)}
 
 
 def test_thousands_of_cuisines_are_told_apart(spark, tmp_path):
     restaurants = table(spark, "restaurants", [{"id": n, "types": f'["c{n // 2}"]'} for n in range(4000)])
     dishes = [{"restaurant_id": n, "name": f"house {dish}{n // 2}"} for n in range(4000) for dish in "abc"]
-    predictions = rows_of(train.train_cuisine(restaurants, table(spark, "menu_items", dishes), str(tmp_path / "out")))
+    predictions = rows_of(cuisine.train_cuisine(restaurants, table(spark, "menu_items", dishes), str(tmp_path / "out")))
     assert sum(row["predicted"] == row["label"] for row in predictions) == 4000

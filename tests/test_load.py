@@ -8,10 +8,9 @@ import pytest
 from tests.brute_force import values as v
 from tests.expected import expected_rows
 from tests.helpers import assert_same_rows, column, contents, record, rows_of, stored, table, write_tables
-from venuelake.operators import record_schema
+from venuelake.jobs import loading, merging, record_tables
+from venuelake.jobs.loading import record_rating_history
 from venuelake.operators import records as feed
-from venuelake.plans import ids, load, merge, record_tables, upsert
-from venuelake.queries.records import record_rating_history
 from venuelake.schemas import CATALOG_TABLES
 
 
@@ -45,8 +44,8 @@ def test_every_record_is_loaded_or_quarantined_exactly_once(spark, stocked, stop
         "{",
     ]
     with stop_at_commit():
-        load.load(stocked, feed_of(spark, *payloads))
-    load.load(stocked, feed_of(spark, *payloads))
+        loading.load(stocked, feed_of(spark, *payloads))
+    loading.load(stocked, feed_of(spark, *payloads))
     tables = contents(stocked, [*CATALOG_TABLES, "record_quarantine"])
     assert [row["id"] for row in tables["restaurants"]] == [3, 5, 6]
     assert [(row["id"], row["restaurant_id"]) for row in tables["menu_items"]] == [(7, None), (8, 6), (9, 3)]
@@ -57,25 +56,25 @@ def test_every_record_is_loaded_or_quarantined_exactly_once(spark, stocked, stop
         (6, "bad_json", "{"),
     ]
 
-    load.load(stocked, feed_of(spark, *payloads))
+    loading.load(stocked, feed_of(spark, *payloads))
     assert contents(stocked, tables) == tables
 
-    assert column(load.replay_orphans(stocked), "restaurant_id") == [6]
-    assert load.replay_orphans(stocked).isEmpty()
-    assert column(load.outcomes(stocked.snapshot()), "id", order="record_id") == [10, 6, 8, 9, None, None]
+    assert column(loading.replay_orphans(stocked), "restaurant_id") == [6]
+    assert loading.replay_orphans(stocked).isEmpty()
+    assert column(loading.outcomes(stocked.snapshot()), "id", order="record_id") == [10, 6, 8, 9, None, None]
 
 
 def test_ids_continue_after_a_table_that_was_adopted_later(spark, catalog, tmp_path):
-    load.load(catalog, feed_of(spark, restaurant("a")))
+    loading.load(catalog, feed_of(spark, restaurant("a")))
     data = write_tables(tmp_path / "data", restaurants=[{"id": 40}])
     with catalog.transaction() as changes:
         changes.adopt("restaurants", f"{data}/restaurants.parquet")
-        assert [ids.last_id(changes, name) for name in CATALOG_TABLES] == [40, 0, 1]
+        assert [loading.last_id(changes, name) for name in CATALOG_TABLES] == [40, 0, 1]
 
 
 def test_new_fields_widen_the_table_and_stay_in_use(spark, stocked):
-    load.load(stocked, feed_of(spark, restaurant("a"), restaurant("b", **{"Phone no.": "1"})), widen=True)
-    load.load(
+    loading.load(stocked, feed_of(spark, restaurant("a"), restaurant("b", **{"Phone no.": "1"})), widen=True)
+    loading.load(
         stocked,
         feed_of(spark, restaurant("c", seats=4), restaurant("d", **{"phone-no ?": 0, "phone no:": "2"}), first_id=3),
         widen=True,
@@ -94,8 +93,8 @@ def test_upserts_replace_the_lowest_id_and_can_be_repeated(spark, stocked):
     )
 
     def run():
-        upsert.upsert_restaurants(stocked, records)
-        upsert.upsert_menu_items(stocked, records)
+        loading.apply_restaurant_records(stocked, records)
+        loading.apply_menu_records(stocked, records)
         return contents(stocked, [*CATALOG_TABLES, "skipped_menu_records"])
 
     tables = run()
@@ -148,10 +147,10 @@ def test_created_tables_have_typed_columns_and_null_for_misfits(spark, tmp_path)
 def test_a_record_with_5000_keys_loses_nothing_and_stops_nothing(spark, stocked, tmp_path):
     fields = {f"key_{n}": str(n) for n in range(5000)}
     records = feed_of(spark, restaurant("a", **fields))
-    load.load(stocked, records, widen=True)
-    cells = rows_of(load.added_cells(stocked.snapshot(), "restaurants"))
+    loading.load(stocked, records, widen=True)
+    cells = rows_of(loading.added_cells(stocked.snapshot(), "restaurants"))
     assert {cell["column_name"]: cell["value"] for cell in cells} == fields
-    assert len(stocked.read("restaurants").columns) == record_schema.MAX_COLUMNS
+    assert len(stocked.read("restaurants").columns) == record_tables.MAX_COLUMNS
 
     assert record_tables.create_tables(records, str(tmp_path / "out")).count() == 5001
     (row,) = rows_of(spark.read.parquet(str(tmp_path / "out" / "restaurants")))
@@ -160,9 +159,9 @@ def test_a_record_with_5000_keys_loses_nothing_and_stops_nothing(spark, stocked,
 
 def test_a_late_dish_finds_its_parent_after_a_merge(spark, catalog):
     twins = [restaurant(uuid, name="Diner", address="1 Oak") for uuid in "ab"]
-    load.load(catalog, feed_of(spark, dish("early", "b"), *twins))
-    merge.merge(catalog)
-    assert column(load.replay_orphans(catalog), "restaurant_id") == [1]
+    loading.load(catalog, feed_of(spark, dish("early", "b"), *twins))
+    merging.merge(catalog)
+    assert column(loading.replay_orphans(catalog), "restaurant_id") == [1]
 
 
 def test_further_sheets_grow_from_load_to_load_and_take_no_record_twice(spark, catalog):

@@ -3,8 +3,7 @@ import hashlib
 import pytest
 
 from tests.helpers import contents, rows_of, table, write_tables
-from venuelake.operators import merging
-from venuelake.plans import ids, merge
+from venuelake.jobs import loading, merging
 from venuelake.schemas import CATALOG_TABLES
 
 RESTAURANTS = [
@@ -41,10 +40,10 @@ def data(spark, tmp_path) -> str:
 def test_a_stopped_merge_changes_nothing_and_a_repeated_one_nothing_more(catalog, data, stop_at_commit):
     before = contents(catalog.adopt(data, CATALOG_TABLES))
     with stop_at_commit():
-        merge.merge(catalog)
+        merging.merge(catalog)
     assert contents(catalog) == before
 
-    merge.merge(catalog)
+    merging.merge(catalog)
     merged = contents(catalog)
     assert [(row["id"], row["uuid"], row["rating"], row["url"]) for row in merged["restaurants"]] == [
         (1, md5("1, 5"), 3.75, "u1"),
@@ -59,14 +58,14 @@ def test_a_stopped_merge_changes_nothing_and_a_repeated_one_nothing_more(catalog
     rekeyed = {row["restaurant_id"]: row["restaurant_uuid"] for row in merged["rating_log"]}
     assert rekeyed == {1: md5("1, 5"), 2: md5("1, 5"), 5: md5("1, 5"), 6: "as loaded"}
 
-    merge.merge(catalog)
+    merging.merge(catalog)
     assert contents(catalog) == merged
     with catalog.transaction() as changes:
-        assert ids.last_id(changes, "restaurants") == 10
+        assert loading.last_id(changes, "restaurants") == 10
 
 
 def test_menus_can_be_deduplicated_per_merged_restaurant(catalog, data):
-    merge.merge(catalog.adopt(data, CATALOG_TABLES), menus_per_restaurant=True)
+    merging.merge(catalog.adopt(data, CATALOG_TABLES), menus_per_restaurant=True)
     fries = [row for row in contents(catalog)["menu_items"] if row["uuid"] == "fries"]
     assert [(row["id"], row["restaurant_id"]) for row in fries] == [(1, 1), (3, 9)]
 
@@ -75,11 +74,11 @@ def test_a_later_merge_reaches_the_rows_of_restaurants_removed_earlier(spark, ca
     catalog.adopt(data, ["menu_items", "rating_log"])
     place = {"latitude": 1.0, "longitude": 1.0}
     first, second = (table(spark, "restaurants", [{"id": n, **place} for n in load]) for load in ([2, 5], [1]))
-    merge.merge_load(catalog, first, "first")
+    merging.merge_load(catalog, first, "first")
     with stop_at_commit():
-        merge.merge_load(catalog, second, "second")
-    merge.merge_load(catalog, first, "first")
-    merge.merge_load(catalog, second, "second")
+        merging.merge_load(catalog, second, "second")
+    merging.merge_load(catalog, first, "first")
+    merging.merge_load(catalog, second, "second")
 
     tables = contents(catalog, [*CATALOG_TABLES, "id_map"])
     assert [tuple(row.values()) for row in tables["id_map"]] == [(2, 1, 2), (5, 1, 1)]

@@ -8,9 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, capture, column, record, rows_of, table, write_tables
-from venuelake.plans import geocode, publish
-from venuelake.plans.captures import archive_and_verify, triage
-from venuelake.sources import archive
+from venuelake.jobs import crawls, geocoding, quality
+from venuelake.jobs.crawls import archive_and_verify, triage
 from venuelake.sources.database import Database
 from venuelake.sources.geocoder import HttpGeocoder, RateLimit, recorded_service
 
@@ -25,7 +24,7 @@ CAPTURES = [
 
 def test_the_archive_gives_back_each_capture_once_and_sets_other_lines_aside(spark, tmp_path):
     folder = tmp_path / "archive"
-    archive.write_archive(table(spark, "captures", CAPTURES[:2]), str(folder))
+    crawls.write_archive(table(spark, "captures", CAPTURES[:2]), str(folder))
     # Lines damaged on purpose.
     (folder / "provider=grubhub" / "kind=detail" / "damaged.json").write_text('{"capture_id": 9, "bo\n{"run_id": 1}\n')
     restored = archive_and_verify(table(spark, "captures", CAPTURES), str(folder), str(tmp_path / "rejects"))
@@ -39,7 +38,7 @@ def test_saved_pages_are_read_from_nested_folders(spark, tmp_path):
     (tmp_path / "site").mkdir()
     (tmp_path / "site" / "a.html").write_bytes("<h1>é".encode() + b"\xff")
     (tmp_path / "notes.txt").write_text("skipped")
-    assert column(archive.read_saved_pages(spark, str(tmp_path)), "html", "url") == ["<h1>é\N{REPLACEMENT CHARACTER}"]
+    assert column(crawls.read_saved_pages(spark, str(tmp_path)), "html", "url") == ["<h1>é\N{REPLACEMENT CHARACTER}"]
 
 
 def test_triage_keeps_the_bodies_of_quarantined_captures(spark, tmp_path):
@@ -60,7 +59,7 @@ def test_the_database_follows_inserts_changes_and_removals(spark):
     for rows in (restaurants[:1], restaurants, [restaurants[0], {"id": 2, "rating": 0.1}, {"id": -4}]):
         tables = {"restaurants": rows, "menu_items": [], "rating_log": ratings}
         frames = {name: table(spark, name, content) for name, content in tables.items()}
-        publish.export(frames, database)
+        quality.export(frames, database)
         assert_same_rows(
             database.read("restaurants").drop("location_x", "location_y"), frames["restaurants"].drop("location")
         )
@@ -83,9 +82,9 @@ def test_an_export_adds_new_columns_and_a_foreign_key_that_the_database_enforces
     menu = [{"id": 1, "restaurant_id": 1}, {"id": 2, "restaurant_id": 9}]
     tables = {"restaurants": [{"id": 1}], "menu_items": menu, "rating_log": []}
     frames = {name: table(spark, name, rows) for name, rows in tables.items()}
-    publish.export(frames, database)
+    quality.export(frames, database)
     frames["menu_items"] = frames["menu_items"].withColumn("price", F.lit("$1"))
-    publish.export(frames, database, refused=str(tmp_path / "refused"))
+    quality.export(frames, database, refused=str(tmp_path / "refused"))
     assert database.read("menu_items").select("id", "price").collect() == [(1, "$1")]
     assert column(spark.read.parquet(str(tmp_path / "refused")), "id") == [2]
     with pytest.raises(Exception, match="foreign key"):
@@ -111,7 +110,7 @@ def test_geocoding_pays_for_each_address_once_and_resumes_after_an_outage(spark,
             return [] if address == "nowhere" else [(1.0, 2.0), (0.0, 0.0)]
 
         limit = RateLimit(calls_per_second=1000, workers=2, attempts=2, first_backoff_s=0)
-        asked = geocode.geocode_new_addresses(catalog, records, made_up_service, limit, batch_size=2)
+        asked = geocoding.geocode_new_addresses(catalog, records, made_up_service, limit, batch_size=2)
         return {row["address"]: (row["status"], row["latitude"]) for row in rows_of(asked)}
 
     found = ("found", 1.0)
@@ -123,7 +122,7 @@ def test_geocoding_pays_for_each_address_once_and_resumes_after_an_outage(spark,
 
 def test_all_tasks_together_stay_within_the_rate_limit(spark, catalog):
     limit = RateLimit(calls_per_second=40, workers=4)
-    asked = geocode.geocode_new_addresses(
+    asked = geocoding.geocode_new_addresses(
         catalog, records_at(spark, map(str, range(80))), lambda _: [(time.time(), 0.0)], limit
     )
     moments = column(asked, "latitude", order="latitude")
@@ -144,7 +143,7 @@ def test_a_bad_answer_fails_only_its_own_address(spark, catalog, tmp_path):
     for address, body in {"good": '[{"lat": 1, "lon": 2}]', "error": '{"error": "quota"}', "page": "<html>"}.items():
         (tmp_path / address).write_text(body)
     geocoder, limit = HttpGeocoder(f"{tmp_path.as_uri()}/{{address}}"), RateLimit(1000, workers=1, first_backoff_s=0)
-    asked = geocode.geocode_new_addresses(catalog, records_at(spark, ["good", "error", "page"]), geocoder, limit)
+    asked = geocoding.geocode_new_addresses(catalog, records_at(spark, ["good", "error", "page"]), geocoder, limit)
     assert column(asked, "status", order="address") == ["failed", "found", "failed"]
 
 
@@ -153,6 +152,6 @@ def test_no_saved_request_is_made_again(spark, catalog):
     service = recorded_service(table(spark, "geocoder_replies", replies))
     addresses = table(spark, "address string", [{"address": "missed"}, {"address": "silent"}])
     for max_requests in (1, 2):
-        geocode.request_points(catalog, addresses, service, max_requests)
+        geocoding.request_points(catalog, addresses, service, max_requests)
     requests = catalog.read("geocoder_requests").select("address", "attempt", "outcome").collect()
     assert sorted(requests) == [("missed", 1, "miss"), ("silent", 1, "failed"), ("silent", 2, "failed")]

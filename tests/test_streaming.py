@@ -6,19 +6,19 @@ from pyspark.errors import StreamingQueryException
 
 from tests.expected import expected_rows
 from tests.helpers import assert_same_rows, rows_of, table
-from venuelake.plans.load import outcomes
+from venuelake.jobs import streams
+from venuelake.jobs.loading import outcomes
 from venuelake.schemas import CATALOG_TABLES
 from venuelake.sources.files import SharedPath
-from venuelake.streaming import arrivals, assembly, load, sinks, summaries
 
 # The query that states the result: the input table, the job and how to read what it keeps.
 STREAMS = {
-    "stream_load_records": ("spider_records", load.load_records, outcomes),
-    "stream_crawl_health": ("captures", summaries.watch_crawl_health, summaries.CRAWL_HEALTH.read),
-    "stream_current_ratings": ("rating_log", summaries.track_current_ratings, summaries.CURRENT_RATINGS.read),
-    "stream_dedup_menu": ("menu_items", summaries.dedup_menu, summaries.DISTINCT_MENU_ITEMS.read),
+    "stream_load_records": ("spider_records", streams.follow_records, outcomes),
+    "stream_crawl_health": ("captures", streams.watch_crawl_health, streams.CRAWL_HEALTH.read),
+    "stream_current_ratings": ("rating_log", streams.track_current_ratings, streams.CURRENT_RATINGS.read),
+    "stream_dedup_menu": ("menu_items", streams.dedup_menu, streams.DISTINCT_MENU_ITEMS.read),
     "stream_assemble_restaurants": (
-        "captures", assembly.assemble_restaurants, assembly.progress_table("yelp_com").read
+        "captures", streams.assemble_restaurants, streams.progress_table("yelp_com").read
     ),
 }
 
@@ -37,7 +37,7 @@ def test_a_crash_between_the_write_and_the_saved_progress_counts_nothing_twice(
     half = len(rows) // 2
 
     def run():
-        job(arrivals.read_arrivals(spark, str(inbox), source), catalog).awaitTermination()
+        job(streams.read_arrivals(spark, str(inbox), source), catalog).awaitTermination()
 
     def publish_and_crash(path, content, publish=SharedPath.publish_text):
         publish(path, content)
@@ -58,7 +58,7 @@ def test_a_crash_between_the_write_and_the_saved_progress_counts_nothing_twice(
 
 
 def test_compaction_keeps_each_keys_newest_row(spark, catalog):
-    keyed = sinks.KeyedTable("totals", ["key"], compact_after=2)
+    keyed = streams.KeyedTable("totals", ["key"], compact_after=2)
     for total, keys in enumerate([(1, 2, 3), (2, 3), (3,), (4,)]):
         with catalog.transaction() as changes:
             keyed.upsert(changes, table(spark, "key int, total int", [{"key": key, "total": total} for key in keys]))

@@ -7,28 +7,38 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuelake.operators.audit import JSON_RULES
+from venuelake.jobs import (
+    all_queries,
+    crawls,
+    cuisine,
+    geocoding,
+    ingestion,
+    loading,
+    merging,
+    quality,
+    record_tables,
+    streams,
+    venues,
+)
+from venuelake.jobs.crawls import read_archive
+from venuelake.jobs.quality import JSON_RULES
+from venuelake.jobs.streams import follow_records
 from venuelake.operators.records import within_run_limits
-from venuelake.plans import captures, geocode, ingest, load, merge, publish, record_tables, train, upsert
 from venuelake.providers import PROVIDERS
-from venuelake.queries import all_queries
 from venuelake.schemas import CATALOG_TABLES, SCHEMAS
 from venuelake.session import build_session
-from venuelake.sources.archive import read_archive
 from venuelake.sources.catalog import Catalog
 from venuelake.sources.database import URL_SETTING, Database
 from venuelake.sources.geocoder import HttpGeocoder, RateLimit, http_service
-from venuelake.streaming import arrivals, assembly, summaries
-from venuelake.streaming.load import load_records
 
 # Each stream's input table and job.
 STREAMS = {
-    "records": ("spider_records", load_records),
-    "widening-records": ("spider_records", partial(load_records, widen=True)),
-    "crawl-health": ("captures", summaries.watch_crawl_health),
-    "assembly": ("captures", assembly.assemble_restaurants),
-    "ratings": ("rating_log", summaries.track_current_ratings),
-    "menus": ("menu_items", summaries.dedup_menu),
+    "records": ("spider_records", follow_records),
+    "widening-records": ("spider_records", partial(follow_records, widen=True)),
+    "crawl-health": ("captures", streams.watch_crawl_health),
+    "assembly": ("captures", streams.assemble_restaurants),
+    "ratings": ("rating_log", streams.track_current_ratings),
+    "menus": ("menu_items", streams.dedup_menu),
 }
 
 
@@ -39,20 +49,20 @@ def init_catalog(catalog: Catalog, options: argparse.Namespace) -> None:
 
 def ingest_captures(catalog: Catalog, options: argparse.Namespace) -> None:
     """Load the captured pages of some or all providers."""
-    ingest.ingest(catalog, _captures(catalog, options), options.provider or PROVIDERS)
+    ingestion.ingest(catalog, _captures(catalog, options), options.provider or PROVIDERS)
 
 
 def refresh_catalog(catalog: Catalog, options: argparse.Namespace) -> None:
     """Load the captured pages of all providers, then merge duplicates."""
     service = http_service(options.url, RateLimit(options.calls_per_second)) if options.url else None
-    ingest.ingest(catalog, _captures(catalog, options), service=service, then_merge=True)
+    ingestion.ingest(catalog, _captures(catalog, options), service=service, then_merge=True)
 
 
 def update_from_records(catalog: Catalog, options: argparse.Namespace) -> None:
     """Geocode the spider records' new addresses, load the records, and merge duplicates."""
     records = catalog.spark.read.schema(SCHEMAS["spider_records"]).parquet(f"{options.data}/spider_records.parquet")
     service = http_service(options.url, RateLimit(options.calls_per_second))
-    ingest.update_catalog(catalog, records, service, options.max_requests)
+    ingestion.update_catalog(catalog, records, service, options.max_requests)
 
 
 def append_other_sheets(catalog: Catalog, options: argparse.Namespace) -> None:
@@ -64,35 +74,35 @@ def append_other_sheets(catalog: Catalog, options: argparse.Namespace) -> None:
 def append_records(catalog: Catalog, options: argparse.Namespace) -> None:
     """Append spider records to the restaurant, menu and rating tables."""
     records = catalog.spark.read.schema(SCHEMAS["spider_records"]).parquet(f"{options.data}/spider_records.parquet")
-    load.load(catalog, within_run_limits(records) if options.run_limits else records, widen=options.widen)
+    loading.load(catalog, within_run_limits(records) if options.run_limits else records, widen=options.widen)
     if options.replay_orphans:
-        load.replay_orphans(catalog)
+        loading.replay_orphans(catalog)
 
 
 def upsert_records(catalog: Catalog, options: argparse.Namespace) -> None:
     """Apply spider records in place, by uuid."""
     records = catalog.spark.read.schema(SCHEMAS["spider_records"]).parquet(f"{options.data}/spider_records.parquet")
-    upsert.upsert_restaurants(catalog, records)
-    upsert.upsert_menu_items(catalog, records)
+    loading.apply_restaurant_records(catalog, records)
+    loading.apply_menu_records(catalog, records)
 
 
 def merge_catalog(catalog: Catalog, options: argparse.Namespace) -> None:
     """Merge duplicate restaurants and drop duplicate menu rows."""
-    merge.merge(catalog, options.menus_per_restaurant)
+    merging.merge(catalog, options.menus_per_restaurant)
 
 
 def geocode_addresses(catalog: Catalog, options: argparse.Namespace) -> None:
     """Ask a geocoding service about new addresses, then place the restaurants that lack a point."""
     records = catalog.spark.read.schema(SCHEMAS["spider_records"]).parquet(f"{options.data}/spider_records.parquet")
     limit = RateLimit(options.calls_per_second)
-    asked = geocode.geocode_new_addresses(catalog, records, HttpGeocoder(options.url), limit)
+    asked = geocoding.geocode_new_addresses(catalog, records, HttpGeocoder(options.url), limit)
     asked.groupBy("status").count().show()
-    geocode.place_restaurants(catalog)
+    geocoding.place_restaurants(catalog)
 
 
 def audit_catalog(catalog: Catalog, options: argparse.Namespace) -> int:
     """Check the JSON columns. The exit status is 1 if any value fails."""
-    summary = publish.audit_json(_tables(catalog, JSON_RULES), options.report).cache()
+    summary = quality.audit_json(_tables(catalog, JSON_RULES), options.report).cache()
     summary.show(truncate=False)
     return 0 if summary.where(~F.col("passed")).isEmpty() else 1
 
@@ -100,19 +110,19 @@ def audit_catalog(catalog: Catalog, options: argparse.Namespace) -> int:
 def export_catalog(catalog: Catalog, options: argparse.Namespace) -> None:
     """Mirror the three tables into the database at the setting spark.venuelake.jdbc.url."""
     database = Database(catalog.spark, catalog.spark.conf.get(URL_SETTING), connections=options.connections)
-    publish.export(_tables(catalog, CATALOG_TABLES), database, options.foreign_key)
+    quality.export(_tables(catalog, CATALOG_TABLES), database, options.foreign_key)
 
 
 def archive_captures(catalog: Catalog, options: argparse.Namespace) -> None:
     """Add captures to the catalog's JSON-lines archive, and set its unreadable lines aside."""
     fetched = catalog.spark.read.schema(SCHEMAS["captures"]).parquet(f"{options.data}/captures.parquet")
-    captures.archive_and_verify(fetched, _archive(catalog), options.report)
+    crawls.archive_and_verify(fetched, _archive(catalog), options.report)
 
 
 def follow_stream(catalog: Catalog, options: argparse.Namespace) -> None:
     """Process the files that arrive in a folder, resuming where the last run stopped."""
     table, job = STREAMS[options.job]
-    stream = arrivals.read_arrivals(catalog.spark, options.inbox, table, options.files_per_batch)
+    stream = streams.read_arrivals(catalog.spark, options.inbox, table, options.files_per_batch)
     job(stream, catalog, options.every).awaitTermination()
 
 
@@ -120,9 +130,9 @@ def train_model(catalog: Catalog, options: argparse.Namespace) -> None:
     """Train the duplicate matcher or the cuisine model, or resolve venues."""
     tables = catalog.snapshot()
     if options.model == "cuisine":
-        train.train_cuisine(tables.read("restaurants"), tables.read("menu_items"), options.output)
+        cuisine.train_cuisine(tables.read("restaurants"), tables.read("menu_items"), options.output)
     else:
-        job = train.train_matcher if options.model == "matcher" else train.resolve_venues
+        job = venues.train_matcher if options.model == "matcher" else venues.write_venues
         job(tables.read("restaurants"), tables.read("match_reviews"), options.output)
 
 

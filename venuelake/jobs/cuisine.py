@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from venuelake.functions import strict_json, text
 from venuelake.functions.columns import let
 from venuelake.operators.relational import lookup
-from venuelake.sources.workspace import materialize
+from venuelake.schemas import SCHEMAS
+from venuelake.sources.workspace import materialize, new_folder
 
 # Every menu holds this word, so its count for a label is that label's number of menus.
 _ANY_MENU = ""
@@ -26,19 +27,6 @@ _WORDS_PER_SHARD = 500_000
 _PREDICTIONS = pa.schema({"id": pa.int64(), "label": pa.string(), "predicted": pa.string(), "confidence": pa.float64()})
 
 
-def menu_words(menu: DataFrame, restaurants: DataFrame, min_dishes: int = 3) -> DataFrame:
-    """Distinct ``(id, label, word)`` rows for the restaurants with enough dishes; ``label`` may be null."""
-    rows = menu.select(F.col("restaurant_id").alias("id"), "name", "description").distinct()
-    sizes = rows.groupBy("id").agg(F.count_distinct(text.label_key("name")).alias("dishes"))
-    label = let(F.get(strict_json.strings("types"), 0), lambda first: F.when(first != "", first))
-    eligible = restaurants.join(sizes.where(F.col("dishes") >= min_dishes), "id").select("id", label.alias("label"))
-    # A word says more in a dish's name than in its description, so the two are counted apart.
-    described = F.transform(text.words("description"), lambda word: F.concat(F.lit("with "), word))
-    all_words = F.concat(F.array(F.lit(_ANY_MENU)), text.words("name"), described)
-    words = rows.select("id", F.explode(all_words).alias("word")).distinct()
-    return materialize(lookup(words, eligible, "id", "inner"))
-
-
 @dataclass(frozen=True)
 class CuisineModel:
     """``counts`` has a row per word and cuisine: its ``menus``, and the cuisine's smoothed word ``total``."""
@@ -100,6 +88,36 @@ class CuisineModel:
         )
 
 
+def learn_cuisine_from_menu(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save the cuisine model, and return each restaurant's category as its menu alone suggests."""
+    restaurants = spark.read.schema(SCHEMAS["restaurants"]).parquet(f"{data_dir}/restaurants.parquet")
+    menu = spark.read.schema(SCHEMAS["menu_items"]).parquet(f"{data_dir}/menu_items.parquet")
+    return train_cuisine(restaurants, menu, new_folder(spark, "cuisine"))
+
+
+def train_cuisine(restaurants: DataFrame, menu: DataFrame, output: str) -> DataFrame:
+    """Save a cuisine model as ``model`` and its held-out accuracy as ``report``. Returns the predictions."""
+    words = menu_words(menu, restaurants)
+    model = CuisineModel.train(words, f"{output}/model")
+    model.predict(words, leave_out_own=True).write.parquet(f"{output}/predictions")
+    predictions = restaurants.sparkSession.read.parquet(f"{output}/predictions")
+    accuracy(predictions).write.json(f"{output}/report")
+    return predictions
+
+
+def menu_words(menu: DataFrame, restaurants: DataFrame, min_dishes: int = 3) -> DataFrame:
+    """Distinct ``(id, label, word)`` rows for the restaurants with enough dishes; ``label`` may be null."""
+    rows = menu.select(F.col("restaurant_id").alias("id"), "name", "description").distinct()
+    sizes = rows.groupBy("id").agg(F.count_distinct(text.label_key("name")).alias("dishes"))
+    label = let(F.get(strict_json.strings("types"), 0), lambda first: F.when(first != "", first))
+    eligible = restaurants.join(sizes.where(F.col("dishes") >= min_dishes), "id").select("id", label.alias("label"))
+    # A word says more in a dish's name than in its description, so the two are counted apart.
+    described = F.transform(text.words("description"), lambda word: F.concat(F.lit("with "), word))
+    all_words = F.concat(F.array(F.lit(_ANY_MENU)), text.words("name"), described)
+    words = rows.select("id", F.explode(all_words).alias("word")).distinct()
+    return materialize(lookup(words, eligible, "id", "inner"))
+
+
 def accuracy(predictions: DataFrame) -> DataFrame:
     """One row: how many predictions have a label, and the share of them that agree with it."""
     return predictions.where(F.col("label").isNotNull()).agg(

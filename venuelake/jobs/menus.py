@@ -1,14 +1,16 @@
 """Comparing menus with each other, and dishes across providers."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from venuelake.functions import text
 from venuelake.functions.columns import let
+from venuelake.jobs import merging
+from venuelake.jobs.merging import dedup_menu_items
 from venuelake.operators import graph
 from venuelake.operators.blocking import find_partners
-from venuelake.operators.merging import dedup_menu_items
 from venuelake.operators.relational import first_per_key, lookup
+from venuelake.schemas import SCHEMAS
 from venuelake.sources.workspace import materialize
 
 # MinHash bands. Two menus of similarity 0.8 share at least one with probability 1 - (1 - 0.8^5)^16 = 99.8%.
@@ -29,6 +31,47 @@ _ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'", "&amp;": "&"
 _MIN_SPELLING_SIMILARITY = 0.9
 
 
+def dedup_menu_per_restaurant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each restaurant's dishes once, marking those that the table-wide rule would lose."""
+    menu = spark.read.schema(SCHEMAS["menu_items"]).parquet(f"{data_dir}/menu_items.parquet")
+    kept = dedup_per_restaurant(menu)
+    return kept.select("id", "restaurant_id", "uuid", "name", "copies", "lost_if_global")
+
+
+def similar_menus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restaurants whose menu nearly equals another's: missed duplicates, brands and delivery-only copies."""
+    menu = spark.read.schema(SCHEMAS["menu_items"]).parquet(f"{data_dir}/menu_items.parquet")
+    return menu_partners(menu)
+
+
+def match_dishes_across_providers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One clean menu per merged venue, with each dish once however providers spell, size or key it."""
+    restaurants = spark.read.schema(SCHEMAS["restaurants"]).parquet(f"{data_dir}/restaurants.parquet")
+    owners = restaurants.select("id", "provider").join(merging.assign_survivors(restaurants), "id")
+    menu = spark.read.schema(SCHEMAS["menu_items"]).parquet(f"{data_dir}/menu_items.parquet")
+    return unified_menus(menu, owners)
+
+
+def review_dish_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each reviewed pair of named menu rows of one merged venue: the verdict, and whether matching joins the two."""
+    restaurants = spark.read.schema(SCHEMAS["restaurants"]).parquet(f"{data_dir}/restaurants.parquet")
+    menu = spark.read.schema(SCHEMAS["menu_items"]).parquet(f"{data_dir}/menu_items.parquet")
+    reviews = spark.read.schema(SCHEMAS["dish_reviews"]).parquet(f"{data_dir}/dish_reviews.parquet")
+    owners = materialize(restaurants.select("id", "provider").join(merging.assign_survivors(restaurants), "id"))
+
+    venues = owners.select(F.col("id").alias("restaurant_id"), F.col("survivor_id").alias("venue_id"), "provider")
+    served = lookup(menu.select("id", "restaurant_id", F.col("name").alias("spelling")), venues, "restaurant_id")
+    spelling = ["venue_id", "provider", "spelling"]
+    dishes = lookup(served, dish_spellings(menu, owners).select(*spelling, "dish_id"), spelling, "inner")
+    for side in ("left", "right"):
+        known = dishes.select(F.col("id").alias(f"{side}_id"), F.struct("venue_id", "dish_id").alias(side))
+        reviews = lookup(reviews, known, f"{side}_id", "inner")
+    is_matched = F.col("left.dish_id") == F.col("right.dish_id")
+    return reviews.where(F.col("left.venue_id") == F.col("right.venue_id")).select(
+        "review_id", "left_id", "right_id", "same_dish", is_matched.alias("matched")
+    )
+
+
 def dedup_per_restaurant(menu: DataFrame) -> DataFrame:
     """Each restaurant's dishes once. ``lost_if_global`` marks those that a table-wide dedup would drop."""
     kept = dedup_menu_items(menu, ["restaurant_id"])
@@ -38,7 +81,7 @@ def dedup_per_restaurant(menu: DataFrame) -> DataFrame:
     )
 
 
-def similar_menus(menu: DataFrame, min_similarity: float = 0.8, min_dishes: int = 5) -> DataFrame:
+def menu_partners(menu: DataFrame, min_similarity: float = 0.8, min_dishes: int = 5) -> DataFrame:
     """For each restaurant that has one, another whose set of dishes has at least this Jaccard similarity.
 
     Menus are summarised by aggregates and compared by joins, so none is ever gathered into a list.

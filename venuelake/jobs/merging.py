@@ -8,17 +8,24 @@ only ever aggregated and joined back, so a point that half the table shares cost
 import hashlib
 import sys
 from collections.abc import Iterator, Sequence
+from datetime import date
 from itertools import groupby
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuelake.functions import geo, text
+from venuelake.jobs import loading
 from venuelake.operators import graph
 from venuelake.operators.relational import first_per_key, id_block, lookup
-from venuelake.sources.workspace import materialize
+from venuelake.schemas import CATALOG_TABLES, SCHEMAS
+from venuelake.session import concurrently
+from venuelake.sources.catalog import Catalog, Snapshot, Transaction, trial_catalog
+from venuelake.sources.workspace import materialize, release
+
+_MERGES = "merges"
 
 # Tasks carry this module's helper with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -30,6 +37,192 @@ _SITE_KEY = ("latitude", "longitude", "_alone")
 _VENUE_KEY = ("_name", "_address")
 
 
+def merge_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge by point, then by name and address. Returns the remaining restaurants with their menu sizes."""
+    catalog = trial_catalog(spark, data_dir, *CATALOG_TABLES)
+    merge(catalog)
+    return overview(catalog.snapshot())
+
+
+def incremental_merge(spark: SparkSession, data_dir: str, cutoff: date = date(2024, 4, 1)) -> DataFrame:
+    """Merge the rows loaded before a date, then merge the rest into that. Returns every id's fate."""
+    catalog = trial_catalog(spark, data_dir, "menu_items", "rating_log")
+    restaurants = spark.read.schema(SCHEMAS["restaurants"]).parquet(f"{data_dir}/restaurants.parquet")
+    early = F.coalesce(F.col("scraping_date") < F.lit(cutoff), F.lit(False))
+    merge_load(catalog, restaurants.where(early), f"rows before {cutoff}")
+    merge_load(catalog, restaurants.where(~early), f"rows from {cutoff}")
+
+    tables = catalog.snapshot()
+    survivors = tables.read("restaurants").select(
+        F.col("id").alias("survivor_id"), F.col("uuid").alias("survivor_uuid"), F.col("rating").alias("survivor_rating")
+    )
+    removed = lookup(tables.read("id_map"), survivors, "survivor_id")
+    remaining = survivors.withColumn("id", F.col("survivor_id"))
+    return remaining.unionByName(removed, allowMissingColumns=True).select(
+        "id", *survivors.columns, F.col("removed_by_merge").alias("removed_in_round")
+    )
+
+
+def geo_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A preview of the merge by point, showing where different businesses would be merged.
+
+    Several ``distinct_names`` warn of different businesses at one point.
+    """
+    restaurants = spark.read.schema(SCHEMAS["restaurants"]).parquet(f"{data_dir}/restaurants.parquet")
+    point = ["latitude", "longitude"]
+    located = restaurants.where(geo.has_point())
+    names = located.groupBy(*point).agg(F.count_distinct(text.fold("name")).alias("distinct_names"))
+    return _duplicate_groups(located, point).join(names, point)
+
+
+def name_address_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of restaurants that share a name and address, ignoring case and accents."""
+    restaurants = spark.read.schema(SCHEMAS["restaurants"]).parquet(f"{data_dir}/restaurants.parquet")
+    keyed = _with_venue_key(restaurants.where(F.col("name").isNotNull() & F.col("address").isNotNull()))
+    return _duplicate_groups(keyed, _VENUE_KEY, ["name", "address"]).drop(*_VENUE_KEY)
+
+
+def merged_menu_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The menu table as a merge would leave it: without duplicates, and moved to the surviving restaurants."""
+    restaurants = spark.read.schema(SCHEMAS["restaurants"]).parquet(f"{data_dir}/restaurants.parquet")
+    removed = assign_survivors(restaurants).where(F.col("id") != F.col("survivor_id"))
+    menu = spark.read.schema(SCHEMAS["menu_items"]).parquet(f"{data_dir}/menu_items.parquet")
+    kept = dedup_menu_items(menu)
+    moved = move_menu_items(kept, removed)
+    return moved.select("id", "uuid", "restaurant_uuid", "name", "restaurant_id", "moved")
+
+
+def rekey_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rating history as a merge would leave it: attached to the merged venues' uuids."""
+    restaurants = spark.read.schema(SCHEMAS["restaurants"]).parquet(f"{data_dir}/restaurants.parquet")
+    assigned = materialize(assign_survivors(restaurants))
+    ratings = spark.read.schema(SCHEMAS["rating_log"]).parquet(f"{data_dir}/rating_log.parquet")
+    rekeyed = with_merged_uuids(ratings, assigned, survivor_updates(assigned))
+    return rekeyed.select("id", "uuid", "rating", "restaurant_id", "restaurant_uuid", "survivor_id")
+
+
+def transitive_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each restaurant's cluster when duplicate evidence is followed through chains of any length."""
+    restaurants = spark.read.schema(SCHEMAS["restaurants"]).parquet(f"{data_dir}/restaurants.parquet")
+    keyed = _with_venue_key(restaurants)
+    edges = (
+        links_by_key(keyed, ["latitude", "longitude"])
+        .union(links_by_key(keyed, _VENUE_KEY))
+        .union(links_by_key(keyed, ["provider", "uuid"]))
+    )
+    clustered = with_clusters(restaurants.select("id", "rating"), edges, F.avg("rating").alias("cluster_rating"))
+    return clustered.drop("rating")
+
+
+def merge(catalog: Catalog, menus_per_restaurant: bool = False) -> None:
+    """Merge duplicates and publish restaurants, menus, ratings and the id map together."""
+    with catalog.transaction() as changes:
+        merge_tables(changes, menus_per_restaurant)
+
+
+def merge_load(catalog: Catalog, restaurants: DataFrame, load_name: str) -> None:
+    """Merge restaurant rows that already have their ids into a merged catalog, once per load name."""
+    with catalog.transaction() as changes:
+        mark = f"merge of {load_name}"
+        if mark in changes.marks:
+            return
+        highest = changes.append("restaurants", restaurants).agg(F.max("id")).first()[0] or 0
+        loading.use_up(changes, "restaurants", max(0, highest - loading.last_id(changes, "restaurants")))
+        merge_tables(changes)
+        changes.marks[mark] = changes.marks[_MERGES]
+
+
+def merge_tables(changes: Transaction, menus_per_restaurant: bool = False) -> None:
+    """The merge as a step of a larger transaction. Only folders that hold a changed row are written again.
+
+    Menus and ratings follow the lasting ``id_map``, so rows of restaurants that an earlier merge removed
+    still reach their present survivor. ``former_uuids`` does the same for menu records yet to come.
+    """
+    merge_no = changes.marks[_MERGES] = changes.marks.get(_MERGES, 0) + 1
+    restaurants = changes.read("restaurants")
+    assigned, _ = concurrently(
+        changes.spark,
+        lambda: materialize(assign_survivors(restaurants).where(F.col("group_size") > 1)),
+        # The rows with the highest ids may be about to go.
+        lambda: loading.remember_last_ids(changes),
+    )
+    removed = assigned.where(F.col("id") != F.col("survivor_id"))
+    forwards = removed.select(F.col("id").alias("survivor_id"), F.col("survivor_id").alias("next_id"))
+    has_duplicates = not assigned.isEmpty()
+
+    def extend_map(name: str, entries: DataFrame) -> None:
+        """Add a merge's entries to a map, and forward the earlier ones whose survivor it removed."""
+        earlier = lookup(changes.read(name), forwards, "survivor_id")
+        forwarded = earlier.withColumn("survivor_id", F.coalesce("next_id", "survivor_id")).drop("next_id")
+        changes.replace(name, forwarded.unionByName(entries))
+
+    if has_duplicates:
+        extend_map("id_map", removed.select("id", "survivor_id", F.lit(merge_no).alias("removed_by_merge")))
+    id_map = changes.read("id_map")
+
+    def remember_uuids() -> None:
+        if has_duplicates:
+            members = restaurants.select("id", "uuid").join(assigned, "id")
+            extend_map("former_uuids", members.select("uuid", "survivor_id").distinct())
+
+    def edit_menus() -> None:
+        # What changes is worked out from three columns, so the wide rows are only joined by id.
+        menu = move_menu_items(changes.read("menu_items").select("id", "uuid", "restaurant_id"), id_map)
+        key = ["restaurant_id", "uuid"] if menus_per_restaurant else ["uuid"]
+        firsts = menu.where(F.col("uuid").isNotNull()).groupBy(*key).agg(F.min("id").alias("first_id"))
+        edits = materialize(
+            lookup(menu, firsts, key, nulls_match=True)
+            .withColumn("is_copy", F.col("id") > F.col("first_id"))
+            .where(F.col("is_copy") | F.col("moved"))
+            .select("id", F.struct("is_copy", "restaurant_id").alias("menu edit"))
+        )
+        edit = F.col("menu edit")
+
+        def edited(rows: DataFrame) -> DataFrame:
+            kept = rows.join(edits, "id", "left").where(~edit.is_copy.eqNullSafe(True))
+            return kept.withColumn("restaurant_id", F.coalesce(edit.restaurant_id, "restaurant_id"))
+
+        changes.edit("menu_items", edits, edited)
+        release(edits)
+
+    def edit_restaurants_and_ratings() -> None:
+        if has_duplicates:
+            changes.edit("restaurants", assigned, lambda rows: merged_restaurants(rows, assigned))
+        absorbing = id_map.select(F.col("survivor_id").alias("id")).distinct()
+        survivors = changes.read("restaurants").join(absorbing, "id", "left_semi")
+        merged_uuids = survivors.select("id", F.col("uuid").alias("merged_uuid"))
+        ratings = changes.read("rating_log").withColumn("old_uuid", F.col("restaurant_uuid"))
+        edits = materialize(
+            with_merged_uuids(ratings, id_map, merged_uuids)
+            .where(~F.col("restaurant_uuid").eqNullSafe(F.col("old_uuid")))
+            .select("id", F.col("restaurant_uuid").alias("new_uuid"))
+        )
+
+        def rekeyed(rows: DataFrame) -> DataFrame:
+            uuid = F.coalesce("new_uuid", "restaurant_uuid")
+            return rows.join(edits, "id", "left").withColumn("restaurant_uuid", uuid)
+
+        changes.edit("rating_log", edits, rekeyed)
+        release(edits)
+
+    concurrently(changes.spark, remember_uuids, edit_menus, edit_restaurants_and_ratings)
+    release(assigned)
+
+
+def overview(tables: Snapshot) -> DataFrame:
+    """Each restaurant with the original rows that it stands for (``merged_rows``) and its ``menu_count``."""
+    shown = ("id", "provider", "uuid", "name", "address", "rating", "latitude", "longitude")
+    absorbed = tables.read("id_map").groupBy(F.col("survivor_id").alias("id"))
+    menus = tables.read("menu_items").groupBy(F.col("restaurant_id").alias("id"))
+    return (
+        tables.read("restaurants")
+        .select(*shown)
+        .join(absorbed.agg((F.count("*") + 1).alias("merged_rows")), "id", "left")
+        .join(menus.agg(F.count("*").alias("menu_count")), "id", "left")
+        .fillna({"merged_rows": 1, "menu_count": 0})
+    )
+
+
 def _with_venue_key(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"_name": text.fold("name"), "_address": text.fold("address")})
 
@@ -124,7 +317,7 @@ def dedup_menu_items(menu: DataFrame, within: Sequence[str] = (), *totals: Colum
     return kept.drop("_alone")
 
 
-def rekey_ratings(ratings: DataFrame, id_map: DataFrame, merged_uuids: DataFrame) -> DataFrame:
+def with_merged_uuids(ratings: DataFrame, id_map: DataFrame, merged_uuids: DataFrame) -> DataFrame:
     """Give ratings their venue's ``merged_uuid`` as ``restaurant_uuid``. ``restaurant_id`` stays as provenance.
 
     Adds ``survivor_id`` as :func:`with_survivor_id` does. Survivors need no entry of their own in the map.
@@ -135,20 +328,6 @@ def rekey_ratings(ratings: DataFrame, id_map: DataFrame, merged_uuids: DataFrame
     return rekeyed.drop("_venue", "merged_uuid")
 
 
-def point_groups(restaurants: DataFrame) -> DataFrame:
-    """The groups of the first pass. Several ``distinct_names`` warn of different businesses at one point."""
-    point = ["latitude", "longitude"]
-    located = restaurants.where(geo.has_point())
-    names = located.groupBy(*point).agg(F.count_distinct(text.fold("name")).alias("distinct_names"))
-    return _duplicate_groups(located, point).join(names, point)
-
-
-def name_address_groups(restaurants: DataFrame) -> DataFrame:
-    """The groups that the second pass would find if there were no first, with the survivor's spelling."""
-    keyed = _with_venue_key(restaurants.where(F.col("name").isNotNull() & F.col("address").isNotNull()))
-    return _duplicate_groups(keyed, _VENUE_KEY, ["name", "address"]).drop(*_VENUE_KEY)
-
-
 def _duplicate_groups(rows: DataFrame, key: Sequence[str], from_survivor: Sequence[str] = ()) -> DataFrame:
     """Groups of two or more with all their ``member_ids``.
 
@@ -183,15 +362,3 @@ def with_clusters(rows: DataFrame, edges: DataFrame, *totals: Column) -> DataFra
     members = rooted.withColumn("cluster_id", F.coalesce("root", "id")).drop("root")
     clusters = members.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"), *totals)
     return lookup(members, clusters, "cluster_id")
-
-
-def transitive_clusters(restaurants: DataFrame) -> DataFrame:
-    """Follow equal points, equal names and addresses, and equal provider ids through chains of any length."""
-    keyed = _with_venue_key(restaurants)
-    edges = (
-        links_by_key(keyed, ["latitude", "longitude"])
-        .union(links_by_key(keyed, _VENUE_KEY))
-        .union(links_by_key(keyed, ["provider", "uuid"]))
-    )
-    clustered = with_clusters(restaurants.select("id", "rating"), edges, F.avg("rating").alias("cluster_rating"))
-    return clustered.drop("rating")

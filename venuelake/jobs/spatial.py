@@ -8,12 +8,13 @@ crowded town centre does not turn into a comparison of all its pairs.
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from venuelake.functions import geo, text
 from venuelake.operators import graph
 from venuelake.operators.relational import lookup
+from venuelake.schemas import SCHEMAS
 from venuelake.sources.workspace import materialize
 
 _AXES = ("x", "y", "z")
@@ -26,14 +27,9 @@ _SLACK_M = 1e-6
 _CROWD = 16
 
 
-def sites(restaurants: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One row per distinct point (and ``by`` value), known by its lowest restaurant id."""
-    points = restaurants.where(geo.has_point()).groupBy("latitude", "longitude", *by)
-    return points.agg(F.min("id").alias("site_id")).withColumns(geo.cartesian())
-
-
-def namesakes_within(restaurants: DataFrame, radius_m: float = 100.0) -> DataFrame:
-    """Pairs of sites with the same folded name within the radius: duplicates that the exact merge misses."""
+def nearby_duplicates(spark: SparkSession, data_dir: str, radius_m: float = 100.0) -> DataFrame:
+    """Locations with the same name within 100 m of each other, which the exact merge leaves apart."""
+    restaurants = spark.read.schema(SCHEMAS["restaurants"]).parquet(f"{data_dir}/restaurants.parquet")
     named = sites(restaurants.where(text.has_content("name")).withColumn("name", text.fold("name")), ["name"])
     width = F.lit(2 * radius_m)
     others = named.select("name", _cell(width).alias("cell"), _as_other())
@@ -44,12 +40,13 @@ def namesakes_within(restaurants: DataFrame, radius_m: float = 100.0) -> DataFra
     return measured.where(F.col("distance_m") <= radius_m)
 
 
-def nearest_sites(restaurants: DataFrame, count: int = 5, radius_m: float = 1000.0) -> DataFrame:
-    """Each site's closest others within the radius, by distance in whole millimetres and then by id.
+def nearest_restaurants(spark: SparkSession, data_dir: str, count: int = 5, radius_m: float = 1000.0) -> DataFrame:
+    """The five closest other locations within a kilometre of each restaurant location.
 
     A site first gets a distance within which it is sure to have enough neighbours, and then searches
     the grid whose cells are about that wide.
     """
+    restaurants = spark.read.schema(SCHEMAS["restaurants"]).parquet(f"{data_dir}/restaurants.parquet")
     reach = F.least(F.col("sure_within") + 0.002, F.lit(radius_m))
     level = F.floor(F.log(float(_REFINEMENT), 2 * radius_m / reach))
     bounded = _with_sure_distance(sites(restaurants), count)
@@ -70,6 +67,27 @@ def nearest_sites(restaurants: DataFrame, count: int = 5, radius_m: float = 1000
     return ranked.select("site_id", "place", F.col("other.site_id").alias("neighbour_id"), "distance_m")
 
 
+def dining_districts(spark: SparkSession, data_dir: str, radius_m: float = 150.0, min_neighbours: int = 4) -> DataFrame:
+    """Connected areas in which restaurant locations lie within 150 m of at least four others."""
+    restaurants = spark.read.schema(SCHEMAS["restaurants"]).parquet(f"{data_dir}/restaurants.parquet")
+    contacts = _contacts(sites(restaurants), radius_m, max(_CROWD, min_neighbours))
+    counted = materialize(contacts.groupBy("site_id").agg((F.sum("sites") - 1).alias("neighbours")))
+    is_core = F.col("neighbours") >= min_neighbours
+    cores = counted.where(is_core).select("site_id")
+    to_cores = lookup(contacts, cores.withColumnRenamed("site_id", "anchor"), "anchor", "left_semi")
+    roots = graph.component_roots(to_cores.join(cores, "site_id", "left_semi").select("site_id", "anchor"))
+    offers = lookup(to_cores, roots.withColumnRenamed("id", "anchor"), "anchor")
+    chosen = offers.groupBy("site_id").agg(F.min(F.coalesce("root", "anchor")).alias("district_id"))
+    role = F.when(is_core, "core").when(F.col("district_id").isNotNull(), "border").otherwise("isolated")
+    return counted.join(chosen, "site_id", "left").select("site_id", role.alias("role"), "district_id", "neighbours")
+
+
+def sites(restaurants: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row per distinct point (and ``by`` value), known by its lowest restaurant id."""
+    points = restaurants.where(geo.has_point()).groupBy("latitude", "longitude", *by)
+    return points.agg(F.min("id").alias("site_id")).withColumns(geo.cartesian())
+
+
 def _with_sure_distance(points: DataFrame, count: int) -> DataFrame:
     """Add ``sure_within``: a distance that holds at least ``count`` other sites, or null.
 
@@ -91,20 +109,6 @@ def _with_sure_distance(points: DataFrame, count: int) -> DataFrame:
     return nearby.select(*points.columns, F.get(F.sort_array(distances), count).alias("sure_within"))
 
 
-def districts(restaurants: DataFrame, radius_m: float = 150.0, min_neighbours: int = 4) -> DataFrame:
-    """Density-based clusters of sites (DBSCAN): each site's ``role``, ``district_id`` and ``neighbours``."""
-    contacts = _contacts(sites(restaurants), radius_m, max(_CROWD, min_neighbours))
-    counted = materialize(contacts.groupBy("site_id").agg((F.sum("sites") - 1).alias("neighbours")))
-    is_core = F.col("neighbours") >= min_neighbours
-    cores = counted.where(is_core).select("site_id")
-    to_cores = lookup(contacts, cores.withColumnRenamed("site_id", "anchor"), "anchor", "left_semi")
-    roots = graph.component_roots(to_cores.join(cores, "site_id", "left_semi").select("site_id", "anchor"))
-    offers = lookup(to_cores, roots.withColumnRenamed("id", "anchor"), "anchor")
-    chosen = offers.groupBy("site_id").agg(F.min(F.coalesce("root", "anchor")).alias("district_id"))
-    role = F.when(is_core, "core").when(F.col("district_id").isNotNull(), "border").otherwise("isolated")
-    return counted.join(chosen, "site_id", "left").select("site_id", role.alias("role"), "district_id", "neighbours")
-
-
 def _contacts(points: DataFrame, radius_m: float, crowd: int) -> DataFrame:
     """``(site_id, anchor, sites)``: how many sites lie within the radius of each site, itself included.
 

@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames. They know nothing of where tables are kept."""
+"""Transformations that many jobs share. They know nothing of where tables are kept."""

@@ -1 +1 @@
-"""Reading and writing: input tables, the versioned catalog, capture archives and databases."""
+"""What jobs read from and write to: the versioned catalog, shared storage, databases and the geocoder."""
