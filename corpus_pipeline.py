@@ -32,13 +32,14 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that ten documents or more share, and correct ``n_chars``.
 
-    Every row stays. A null text, or one that loses all its lines, becomes empty.
+    A document of which that leaves only white space goes. A null text becomes empty, and stays.
     """
     # Inside a struct, no column of the documents can clash with the counts that the operator adds.
     others = F.struct("*").withField("text", F.lit(""))
     cleaned = drop_common_lines(docs.select("doc_id", "text", others.alias("row")), min_documents=10)
     row = F.col("row").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("long"))
-    return cleaned.select(row.alias("row")).select("row.*")
+    was_all_boilerplate = (F.col("n_dropped") > 0) & ~F.col("text").rlike(r"\S")
+    return cleaned.where(~was_all_boilerplate).select(row.alias("row")).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,9 +58,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item. Each row is judged by its own text, whatever its id."""
-    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    leaks = find_leaks(docs, benchmark)
+    """Drop the documents that contain a benchmark item. Each row is judged by its own text, whatever its id.
+
+    An item that many documents quote has lost its inner lines as boilerplate by now, so each of its lines
+    of thirteen words or more is also searched for on its own.
+    """
+    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet").select("item_id", "text")
+    lines = benchmark.withColumn("text", F.explode(F.split("text", "\n")))
+    leaks = find_leaks(docs, benchmark.union(lines.where(F.regexp_count("text", F.lit(r"\S+")) >= 13)))
     is_leak = docs["doc_id"].eqNullSafe(leaks["doc_id"]) & (F.xxhash64(docs["text"]) == leaks["text_hash"])
     return docs.join(leaks, is_leak, "left_anti")
 
