@@ -18,7 +18,9 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, data_dir, tmp_path):
     # Made-up junk, a footer, copies and a leak, around sound sample texts.
     rows = [(number, f"{clean[number]}\nShared footer.") for number in range(10)]
     rows += [(10, "BUY!! NOW!! " * 20_000), (11, clean[0]), (12, edited(clean[1], 1, 1)), rows[2]]
-    rows += [(13, f"{clean[10]} {items[0]}"), (None, clean[11]), (14, None), (15, "")]
+    rows += [(13, f"{clean[10]} {items[0]}"), (None, clean[11]), (14, None), (15, ""), (16, "Shared footer.\n")]
+    line = next(line for item in items for line in item.splitlines() if 13 <= len(line.split()) < len(item.split()) / 2)
+    rows += [(17, f"{clean[12]} {line}")]
     docs = with_clashing_columns(spark, [(*row, None, "src", len(row[1] or "")) for row in rows], SCHEMA)
 
     columns, kept = docs.columns, [Counter(doc_id for doc_id, _ in rows)]
@@ -28,7 +30,7 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, data_dir, tmp_path):
         before, docs = docs, spark.read.parquet(f"{tmp_path}/{name}")
         kept.append(Counter(row.doc_id for row in docs.select("doc_id").collect()))
     dropped = [set(earlier - later) - {14, 15} for earlier, later in zip(kept, kept[1:])]
-    assert dropped == [{10}, set(), {2, 11, 12}, {13}, set()]
+    assert dropped == [{10}, {16}, {2, 11, 12}, {13, 17}, set()]
 
     digests = dict(docs.select("doc_id", "decoded_sha256").collect())
     for row in before.collect():

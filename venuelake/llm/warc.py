@@ -245,6 +245,7 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the pages, export them as WARC files with revisits, and describe each page as read back from those.
 
     Size and digest are those of the full payload, which for a revisit is that of the page it ``refers_to``.
+    The archive and the files stay in a new folder below ``spark.checkpoint.dir``.
     """
     pages = spark.read.parquet(f"{data_dir}/pages.parquet")
     folder = new_folder(spark, "warc")
@@ -260,7 +261,6 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
             F.coalesce(header_field("WARC-Refers-To"), header_field("WARC-Record-ID")).alias("response_id"),
         )
     )
-    SharedPath(spark, folder).remove_now()
 
     responses = read_back.where(F.col("record_type") == "response")
     revisits = (
