@@ -14,7 +14,7 @@ from venuelake.llm.decontamination import find_leaks
 from venuelake.llm.near_duplicates import near_duplicate_groups
 from venuelake.llm.quality import quality_score, train_classifier
 from venuelake.llm.repeats import drop_common_lines
-from venuelake.llm.tokenizer import decode, encode, read_ranks
+from venuelake.llm.tokenizer import encode, read_ranks
 from venuelake.sources.workspace import materialize, release
 
 
@@ -73,7 +73,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each row's token ids, with digests of the ids and of the bytes that they decode to. A null text has none."""
     ranks = read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    return decode(encode(docs, ranks), ranks).select(
+    return encode(docs, ranks, decoded=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         "ids_sha256",

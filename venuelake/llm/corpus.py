@@ -56,10 +56,10 @@ def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
-def text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches, between rows, into pieces with about ``SHARD_BYTES`` in their ``text`` column."""
+def text_slices(batches: Iterator[pa.RecordBatch], slice_bytes: int = SHARD_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut Arrow batches, between rows, into pieces with about ``slice_bytes`` in their ``text`` column."""
     for batch in batches:
-        piece = pc.binary_length(batch["text"]).fill_null(0).to_numpy().cumsum() // SHARD_BYTES
+        piece = pc.binary_length(batch["text"]).fill_null(0).to_numpy().cumsum() // slice_bytes
         for start, stop in pairwise([*np.flatnonzero(np.diff(piece, prepend=-1)), len(piece)]):
             yield batch.slice(start, stop - start)
 

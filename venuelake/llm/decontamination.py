@@ -27,6 +27,7 @@ _MAX_WEIGHT_SLOTS = 2**26
 _MAX_BROADCAST_ENTRIES = 1_000_000
 # A longer suspect stretch is cut into overlapping passages, so that its fingerprints fit in memory.
 _PASSAGE_SHINGLES = 2048
+_SCAN_BYTES = 2 * 2**20
 
 
 class ShingleWeights(NamedTuple):
@@ -233,7 +234,7 @@ def _suspect_passages(
     shortest, longest = (sizes[0], sizes[-1]) if len(sizes) else (1, 1)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_slices(batches):
+        for rows in text_slices(batches, _SCAN_BYTES):
             shingles, counts = _shingles(rows["text"], shingle_words)
             owners, text_bounds = np.arange(len(counts)).repeat(counts), np.append(0, counts.cumsum())
             surplus = weights.surplus(shingles, min_percent)

@@ -31,6 +31,9 @@ _MIN_OVERLAP = 8
 _CACHED_PIECES = 2**17
 _ROWS_PER_BATCH = 256
 
+_ENCODED = "doc_id long, token_ids array<int>"
+_DECODED = f"{_ENCODED}, ids_sha256 string, decoded binary"
+
 
 def read_ranks(path: str) -> dict[bytes, int]:
     """The tokens of a ``.tiktoken`` file with their ids. Only the submitting process needs the file."""
@@ -38,11 +41,14 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(None, lines))}
 
 
-def encode(documents: DataFrame, ranks: dict[bytes, int], chunk_chars: int = 32_768, overlap: int = 64) -> DataFrame:
+def encode(
+    documents: DataFrame, ranks: dict[bytes, int], chunk_chars: int = 32_768, overlap: int = 64, decoded: bool = False
+) -> DataFrame:
     """``doc_id`` and ``token_ids`` for every row, as tiktoken encodes the text without special tokens.
 
     A text of one chunk has nothing to stitch and is encoded where it is read. Neither ``chunk_chars``
-    nor ``overlap`` affects the ids.
+    nor ``overlap`` affects the ids. With ``decoded``, the result is that of :func:`decode` on the ids, for
+    which a task then needs one Python worker rather than two.
 
     A null or empty text has no tokens, and bytes that are not UTF-8 are read as U+FFFD. Repeated rows
     are each encoded, and ``doc_id`` may be null. Further columns are ignored.
@@ -81,6 +87,9 @@ def encode(documents: DataFrame, ranks: dict[bytes, int], chunk_chars: int = 32_
                 encoded.append(np.frombuffer(packed, np.int32))
             yield pa.record_batch({"doc_id": rows["doc_id"], "token_ids": pa.array(encoded, pa.list_(pa.int32()))})
 
+    def encode_and_decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _join_tokens(encode_pieces(batches), shared_ranks.value)
+
     texts = documents.select(
         F.col("doc_id").cast("long"), F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text")
     )
@@ -112,12 +121,9 @@ def encode(documents: DataFrame, ranks: dict[bytes, int], chunk_chars: int = 32_
         .groupBy("text_key")
         .agg(F.flatten(F.sort_array(F.collect_list(owned))).alias("starts"))
     )
-    return (
-        long_texts.join(stitched, "text_key")
-        .drop("text_key")
-        .unionByName(texts.where(~is_long), allowMissingColumns=True)
-        .mapInArrow(encode_pieces, "doc_id long, token_ids array<int>")
-    )
+    rows = long_texts.join(stitched, "text_key").drop("text_key")
+    rows = rows.unionByName(texts.where(~is_long), allowMissingColumns=True)
+    return rows.mapInArrow(encode_and_decode, _DECODED) if decoded else rows.mapInArrow(encode_pieces, _ENCODED)
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -127,25 +133,28 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     little-endian 32-bit integers. ``decoded`` is null if the list is null or holds a null or unknown id,
     and the checksum is null with it. Further columns are ignored.
     """
-    ids, tokens = pa.array(ranks.values(), pa.int32()), pa.array(ranks.keys(), pa.binary())
-    vocabulary = encoded.sparkSession.sparkContext.broadcast((ids, tokens))
-
-    def join_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known_ids, known_tokens = vocabulary.value
-        for rows in _small_batches(batches):
-            lists = rows["token_ids"]
-            bounds = np.append(0, pc.list_value_length(lists).fill_null(0).to_numpy().cumsum())
-            pieces = known_tokens.take(pc.index_in(lists.flatten(), known_ids))
-            decoded = pc.binary_join(pa.ListArray.from_arrays(bounds, pieces, mask=lists.is_null()), b"")
-            checksums = [
-                hashlib.sha256(row.values.to_numpy().astype("<u4")).hexdigest() if text.is_valid else None
-                for row, text in zip(lists, decoded)
-            ]
-            yield rows.append_column("ids_sha256", pa.array(checksums, pa.string())).append_column("decoded", decoded)
-
-    return encoded.select(F.col("doc_id").cast("long"), F.col("token_ids").cast("array<int>")).mapInArrow(
-        join_tokens, "doc_id long, token_ids array<int>, ids_sha256 string, decoded binary"
-    )
+    shared_ranks = encoded.sparkSession.sparkContext.broadcast(ranks)
+    rows = encoded.select(F.col("doc_id").cast("long"), F.col("token_ids").cast("array<int>"))
+    return rows.mapInArrow(lambda batches: _join_tokens(batches, shared_ranks.value), _DECODED)
+
+
+def _join_tokens(batches: Iterator[pa.RecordBatch], ranks: dict[bytes, int]) -> Iterator[pa.RecordBatch]:
+    known_ids = np.array(sorted(ranks.values()))
+    known_tokens = pa.array(sorted(ranks, key=ranks.get), pa.binary())
+    # Ids out of range are clipped to a slot that no token has.
+    slots = np.full(known_ids[-1] + 2, -1)
+    slots[known_ids] = np.arange(len(known_ids))
+    for rows in _small_batches(batches):
+        lists = rows["token_ids"]
+        bounds = np.append(0, pc.list_value_length(lists).fill_null(0).to_numpy().cumsum())
+        found = slots[lists.flatten().fill_null(-1).to_numpy().clip(-1, len(slots) - 1)]
+        pieces = known_tokens.take(pa.array(found, mask=found < 0))
+        texts = pc.binary_join(pa.ListArray.from_arrays(bounds, pieces, mask=lists.is_null()), b"")
+        checksums = [
+            hashlib.sha256(row.values.to_numpy().astype("<u4")).hexdigest() if text.is_valid else None
+            for row, text in zip(lists, texts)
+        ]
+        yield rows.append_column("ids_sha256", pa.array(checksums, pa.string())).append_column("decoded", texts)
 
 
 def _small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,7 +179,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     """
     ranks = read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
-    return decode(encode(documents, ranks), ranks).select(
+    return encode(documents, ranks, decoded=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         "ids_sha256",
