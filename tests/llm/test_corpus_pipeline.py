@@ -38,6 +38,13 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, data_dir, tmp_path):
         assert digests[row.doc_id] == hashlib.sha256(row.text.encode()).hexdigest()
 
 
+def test_boilerplate_leaves_a_text_of_200_000_lines_in_linear_time(spark, small_data_dir):
+    own_lines = [f"line {number}" for number in range(100_000)]
+    rows = [(number, "Menu", None, None, 4) for number in range(9)] + [(9, "\nMenu\n".join(own_lines), None, None, 0)]
+    kept = corpus_pipeline.drop_boilerplate(spark, spark.createDataFrame(rows, SCHEMA), small_data_dir).collect()
+    assert [(row.doc_id, row.text) for row in kept] == [(9, "\n".join(own_lines))]
+
+
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())
 def test_stages_accept_an_empty_table_and_a_row_of_nulls(spark, small_data_dir, stage):
     assert stage(spark, spark.createDataFrame([], SCHEMA), small_data_dir).collect() == []

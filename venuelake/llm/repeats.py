@@ -6,6 +6,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from venuelake.functions.columns import let
 from venuelake.llm.corpus import (
     PARTIAL_COUNTS,
     SHARD_BYTES,
@@ -72,7 +73,8 @@ def drop_common_lines(documents: DataFrame, min_documents: int = 10, min_length:
         F.coalesce("dropped", F.array().cast("array<int>")).alias("dropped"),
     )
     kept_positions = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
-    kept_lines = F.transform(kept_positions, lambda position: F.get("lines", position))
+    # Unbound, the split would run once per line wherever a caller's filter is pushed through this step.
+    kept_lines = let("lines", lambda bound: F.transform(kept_positions, lambda position: F.get(bound, position)))
     cleaned = (
         F.col("row")
         .withField("text", F.array_join(kept_lines, "\n"))
