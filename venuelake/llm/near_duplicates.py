@@ -68,7 +68,8 @@ def near_duplicate_groups(
                 F.first("shingles").alias("shingles"),
             )
         )
-        roots = _link_blocks(_blocks(sets, min_percent), sets, min_percent, tile_shingles)
+        members = materialize(_blocks(sets, min_percent))
+        roots = _link_blocks(members, sets, min_percent, tile_shingles)
 
         components = sets.join(roots, F.col("set_id") == F.col("id"), "left").select(
             "set_digest", F.coalesce("root", "set_id").alias("component_id")
@@ -77,7 +78,7 @@ def near_duplicate_groups(
         alone = profiles.where(F.col("digest").isNull()).withColumn("component_id", F.col("doc_id"))
         columns = ["doc_id", "n_shingles", "component_id"]
         groups = materialize(grouped.select(columns).unionByName(alone.select(columns)))
-    release(profiles, sets, roots)
+    release(profiles, sets, members, roots)
     return groups
 
 
@@ -137,7 +138,7 @@ def _profiles(documents: DataFrame, shingle_words: int, min_percent: int, shard_
 
 
 def _blocks(sets: DataFrame, min_percent: int) -> DataFrame:
-    """``(block, set_id, weight)`` such that any two linked sets have a block in common.
+    """``(block, set_id, size, n_shared)`` such that any two linked sets have a block in common.
 
     Linked sets share one of their rarest shingles, their *prefix*, so any function of that shingle may
     name the block. The one chosen keeps a family of near copies in one block rather than in one per
@@ -146,8 +147,8 @@ def _blocks(sets: DataFrame, min_percent: int) -> DataFrame:
     """
     least_overlap = F.ceil(F.col("size") * min_percent / 100)
     prefix = F.slice("shingles", 1, (F.size("shingles") - least_overlap + 1).cast("int"))
-    weight = F.size("shingles") + _SET_OVERHEAD
-    postings = sets.withColumn("weight", weight).select("set_id", "weight", F.explode(prefix).alias("shingle"))
+    member = ["set_id", "size", "n_shared"]
+    postings = sets.withColumn("n_shared", F.size("shingles")).select(*member, F.explode(prefix).alias("shingle"))
     anchors = (
         postings.groupBy(F.col("shingle").alias("shared_shingle"))
         .agg(F.min("set_id").alias("anchor"), F.count("*").alias("holders"))
@@ -157,15 +158,11 @@ def _blocks(sets: DataFrame, min_percent: int) -> DataFrame:
     # cannot split a hot key in a join to an aggregate.
     anchored = (
         postings.join(anchors, F.col("shingle").eqNullSafe(F.col("shared_shingle")))
-        .select("set_id", "weight", "anchor")
+        .select(*member, "anchor")
         .distinct()
     )
     homes = anchored.groupBy(F.col("set_id").alias("anchor_id")).agg(F.min("anchor").alias("block"))
-    return (
-        anchored.join(homes, F.col("anchor").eqNullSafe(F.col("anchor_id")))
-        .select("block", "set_id", "weight")
-        .distinct()
-    )
+    return anchored.join(homes, F.col("anchor").eqNullSafe(F.col("anchor_id"))).select("block", *member).distinct()
 
 
 def _link_blocks(members: DataFrame, sets: DataFrame, min_percent: int, tile_shingles: int) -> DataFrame:
@@ -175,10 +172,23 @@ def _link_blocks(members: DataFrame, sets: DataFrame, min_percent: int, tile_shi
     a small block and connects most of a large family. The second joins the sets still outside their
     block's main group with all the rest, so sets that are already connected are never compared.
     """
+    size, n_shared = F.col("size"), F.col("n_shared")
+    same_block = F.col("block").eqNullSafe(F.col("sized_block"))
+    # The smaller of two linked sets shares enough for a partner of its own size, and both share enough for
+    # the smallest such set of their block. That rules out a family whose members are all edited too much.
+    smallest = (
+        members.where(100 * n_shared >= min_percent * (2 * size - n_shared))
+        .groupBy(F.col("block").alias("sized_block"))
+        .agg(F.min(size).alias("smallest"))
+    )
+    members = (
+        members.join(smallest, same_block)
+        .where(100 * n_shared >= min_percent * (size + F.col("smallest") - n_shared))
+        .select("block", "set_id", (n_shared + _SET_OVERHEAD).alias("weight"))
+    )
     tile_counts = members.groupBy(F.col("block").alias("sized_block")).agg(
         F.ceil(F.sum("weight") / tile_shingles).alias("n_tiles")
     )
-    same_block = F.col("block").eqNullSafe(F.col("sized_block"))
     salt = F.xxhash64("set_id")
     tiled = materialize(
         members.join(tile_counts, same_block).withColumn("tile", F.pmod(salt, "n_tiles")).drop("sized_block")
