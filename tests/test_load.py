@@ -107,6 +107,15 @@ def test_upserts_replace_the_lowest_id_and_can_be_repeated(spark, stocked):
     assert run() == tables
 
 
+def test_an_upsert_of_one_row_keeps_the_folders_that_do_not_hold_it(spark, stocked):
+    loading.load(stocked, feed_of(spark, restaurant("new", name="First")))
+    adopted, loaded = stocked.snapshot().folders("restaurants")
+    loading.apply_restaurant_records(stocked, feed_of(spark, restaurant("new", name="Last"), first_id=2))
+    folders = stocked.snapshot().folders("restaurants")
+    assert adopted in folders and loaded not in folders
+    assert column(stocked.read("restaurants"), "name") == ["Old", "Again", "Last"]
+
+
 def test_the_rating_history_mirrors_the_loaded_restaurants(spark, data_dir):
     loaded_at = datetime(2024, 7, 1, 12, tzinfo=timezone(timedelta(hours=2)))
     restaurants = sorted(expected_rows("load_records", data_dir), key=lambda row: row["id"])

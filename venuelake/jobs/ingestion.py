@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 from venuelake.functions import hours
 from venuelake.jobs import loading, merging
 from venuelake.jobs.geocoding import request_points
-from venuelake.jobs.loading import load_tables, with_lists
-from venuelake.jobs.merging import merge, merge_tables, with_survivor_id
 from venuelake.jobs.pages import RESTAURANT_CONTENTS, assemble_restaurants, menu_rows
 from venuelake.operators import captures as capture_ops
 from venuelake.operators import records as feed
@@ -104,7 +102,7 @@ def update_merged_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     loaded = restaurants.unionByName(tables.read("loaded_menu_items").select("restaurant_id"), allowMissingColumns=True)
     counts = (
-        with_survivor_id(loaded, tables.read("id_map"))
+        merging.with_survivor_id(loaded, tables.read("id_map"))
         .groupBy(F.coalesce("survivor_id", "restaurant_id").alias("id"))
         .agg(
             F.count("record_id").alias("new_rows"),
@@ -120,7 +118,7 @@ def _ingest(spark: SparkSession, data_dir: str, provider: str, tables: tuple[str
     catalog = trial_catalog(spark, data_dir, *tables, "geocodes")
     captures = spark.read.schema(SCHEMAS["captures"]).parquet(f"{data_dir}/captures.parquet")
     ingest(catalog, captures, [provider])
-    return with_lists(catalog.read("ingested_restaurants"), "types", "images").select(*_SHOWN)
+    return loading.with_lists(catalog.read("ingested_restaurants"), "types", "images").select(*_SHOWN)
 
 
 def ingest(
@@ -145,7 +143,7 @@ def ingest(
     if tables.has("ingested_runs") and runs.isEmpty():
         release(runs)
         if then_merge:
-            merge(catalog)
+            merging.merge(catalog)
         return
 
     # Pages are parsed once for everything that follows. Each unusable capture stays a row of its own.
@@ -177,7 +175,7 @@ def ingest(
             lambda: changes.append("ingested_runs", runs),
         )
         if then_merge:
-            merge_tables(changes)
+            merging.merge_tables(changes)
     release(runs, pages, found)
 
 
@@ -189,9 +187,9 @@ def update_catalog(catalog: Catalog, records: DataFrame, service: Service, max_r
     """
     request_points(catalog, feed.parse(records, ["address"], ["restaurants"]), service, max_requests)
     with catalog.transaction() as changes:
-        merge_tables(changes)
-        load_tables(changes, records)
-        merge_tables(changes)
+        merging.merge_tables(changes)
+        loading.load_tables(changes, records)
+        merging.merge_tables(changes)
 
 
 def _append_menus(changes: Transaction, pages: DataFrame) -> None:

@@ -129,7 +129,10 @@ def load_tables(
     changes: Transaction, records: DataFrame, loaded_at: datetime | None = None, widen: bool = False
 ) -> None:
     """The load as a step of a larger transaction."""
-    parsed = materialize(feed.parse(_unseen(changes, records), [*feed.RESTAURANT_COLUMNS, *feed.MENU_COLUMNS]))
+    unseen, columns = _unseen(changes, records), [*feed.RESTAURANT_COLUMNS, *feed.MENU_COLUMNS]
+    parsed, _ = concurrently(
+        changes.spark, lambda: materialize(feed.parse(unseen, columns)), lambda: remember_last_ids(changes)
+    )
     stored = parent_uuids(changes)
     restaurants = append_restaurants(changes, parsed.where(feed.is_for("restaurants")), widen)
     menu = resolve_menu(stored, parsed, restaurants)

@@ -1,6 +1,6 @@
 """Auditing and tidying the stored tables, and handing them to a relational database."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -92,14 +92,16 @@ def squash_whitespace(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = ["name", "address", "description"]
     restaurants = spark.read.schema(SCHEMAS["restaurants"]).parquet(f"{data_dir}/restaurants.parquet")
     restaurants = restaurants.select("id", *columns)
-    return clean_columns(restaurants, columns, text.squash_whitespace)
+    return restaurants.withColumns({name: text.squash_whitespace(name) for name in columns})
 
 
 def repair_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Menu texts with any misreading of UTF-8 as Latin-1 undone."""
     columns = ["name", "description"]
     menu = spark.read.schema(SCHEMAS["menu_items"]).parquet(f"{data_dir}/menu_items.parquet")
-    return repair_columns(menu.select("id", *columns), columns)
+    before = menu.select("id", *columns, F.array(*columns).alias("before"))
+    repaired = before.withColumns({name: text.repair_encoding(name) for name in columns})
+    return repaired.withColumn("repaired", F.array(*columns) != F.col("before")).drop("before")
 
 
 def database_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -242,18 +244,6 @@ def json_summary(tables: Mapping[str, DataFrame], failures: DataFrame) -> DataFr
     )
 
 
-def clean_columns(rows: DataFrame, columns: Sequence[str], clean: Callable[[str], Column]) -> DataFrame:
-    """Apply one of the functions in :mod:`venuelake.functions.text` to several columns."""
-    return rows.withColumns({name: clean(name) for name in columns})
-
-
-def repair_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Repair misread UTF-8 in several columns, and flag the rows that changed as ``repaired``."""
-    before = rows.withColumn("_before", F.array(*columns))
-    repaired = clean_columns(before, columns, text.repair_encoding)
-    return repaired.withColumn("repaired", F.array(*columns) != F.col("_before")).drop("_before")
-
-
 def normalize_json_columns(restaurants: DataFrame) -> DataFrame:
     """Rewrite lists and hours as compact, valid JSON with the days in order; null where that is impossible."""
 

@@ -14,6 +14,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Pages and payloads compress well and are costly to parse, so even a small shuffle is worth all cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # A job runs hundreds of small stages, and a stream runs them again for every batch. Their generated
+    # code is compiled once, and without the class loader per session that only Spark Connect needs.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column operation slows down building large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
