@@ -46,6 +46,15 @@ class SharedPath:
         if self.exists() or not self._files.rename(draft, self._path):
             raise FileExistsError(self.absolute())
 
+    def change_suffixes(self, old: str, new: str) -> None:
+        """Give the files in this folder another suffix, which Spark's writers have no option for."""
+        for status in self._files.listStatus(self._path):
+            file = status.getPath()
+            if file.getName().endswith(old):
+                renamed = self._path_class(self._path, file.getName().removesuffix(old) + new)
+                if not self._files.rename(file, renamed):
+                    raise OSError(f"could not rename {file.toString()}")
+
     def remove_at_exit(self) -> None:
         self._files.deleteOnExit(self._path)
 
