@@ -1,6 +1,7 @@
 import base64
 import gzip
 import hashlib
+import zlib
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -74,6 +75,24 @@ def test_foreign_records_are_restored_byte_for_byte_and_stored_once(spark, tmp_p
     assert written.count(b"PNG") == 1
 
 
+def test_every_written_record_is_a_gzip_member_of_its_own(spark, tmp_path):
+    pages = [*ODD_PAGES, (9, "http://h.example/", "x" * 2**24)]
+    records = warc.response_records(spark.createDataFrame(pages, PAGES))
+    warc.write_warc_files(records.coalesce(1), f"{tmp_path}/out", records_per_file=5)
+
+    files, members = sorted((tmp_path / "out").glob("part-*")), []
+    for file in files:
+        rest = file.read_bytes()
+        while rest:
+            member = zlib.decompressobj(wbits=31)
+            members.append(member.decompress(rest))
+            assert member.eof
+            rest = member.unused_data
+    assert [file.name.endswith(".warc.gz") for file in files] == [True, True]
+    assert sorted(filter(None, members)) == [record + b"\r\n\r\n" for record in record_bytes(records)]
+    assert record_bytes(warc.read_warc_files(spark, f"{tmp_path}/out")) == record_bytes(records)
+
+
 def test_damage_fails_the_job(spark, tmp_path):
     # The payloads and the file are corrupted on purpose.
     records = warc.response_records(spark.createDataFrame(ODD_PAGES[:1], PAGES))

@@ -163,17 +163,29 @@ def _split_off_revisits(headers: DataFrame, min_bytes: int) -> tuple[DataFrame,
 
 
 def write_warc_files(records: DataFrame, folder: str, records_per_file: int = 10_000) -> None:
-    """Write records as gzipped WARC files into a new folder.
+    """Write records into a new folder as ``part-*.warc.gz`` files.
 
-    Spark's text writer puts out the bytes unchanged and commits each file once, whatever tasks are
-    retried. It names the files ``part-*.txt.gz`` and compresses each as a whole.
+    Every record is a gzip member of its own, so that archive tools can seek to it. The members go
+    through Spark's text writer, which puts out their bytes unchanged and commits each file once,
+    whatever tasks are retried.
     """
-    (
-        records.select(F.concat("warc_header", "http_header", "payload").cast("string"))
-        .write.option("maxRecordsPerFile", records_per_file)
-        .option("zlib.compress.level", "BEST_SPEED")
-        .text(folder, compression="gzip", lineSep=_RECORD_END)
-    )
+
+    @F.arrow_udf("binary")
+    def compress(whole_records: pa.Array) -> pa.Array:
+        members = []
+        for record in whole_records:
+            member = gzip.compress(record.as_py(), compresslevel=6, mtime=0)
+            # The writer ends each row with a separator, so it supplies the member's last byte: the top
+            # byte of the record's size. From 16 MiB that is not zero, and an empty member closes the row.
+            if member[-1]:
+                member += gzip.compress(b"", mtime=0)
+            members.append(member[:-1])
+        return pa.array(members, pa.binary())
+
+    whole_record = F.concat("warc_header", "http_header", "payload", F.lit(_RECORD_END.encode()))
+    rows = records.select(compress(whole_record).cast("string"))
+    rows.write.option("maxRecordsPerFile", records_per_file).text(folder, compression="none", lineSep="\0")
+    SharedPath(records.sparkSession, folder).change_suffixes(".txt", ".warc.gz")
 
 
 def read_warc_files(spark: SparkSession, path: str) -> DataFrame:
