@@ -5,14 +5,16 @@ import numpy as np
 import pytest
 
 from tests.llm.corpora import DOCUMENTS, ascii_lower, edited, prose, sample_texts, with_clashing_columns, words_of
-from venuelake.llm.near_duplicates import CountVectorTree, jaccard_join, near_duplicate_groups
+from venuelake.llm.near_duplicates import CountVectorTree, jaccard_join, near_duplicate_groups, similar_pairs
+
+
+def shingles_of(text):
+    words = words_of(ascii_lower(text))
+    return {" ".join(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words)))}
 
 
 def brute_force_groups(rows):
-    sets = []
-    for doc_id, text in rows:
-        words = words_of(ascii_lower(text))
-        sets.append((doc_id, {" ".join(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words)))}))
+    sets = [(doc_id, shingles_of(text)) for doc_id, text in rows]
     component = {doc_id: doc_id for doc_id, _ in rows}
     for (one, first), (other, second) in combinations([pair for pair in sets if pair[0] is not None and pair[1]], 2):
         overlap = len(first & second)
@@ -58,8 +60,34 @@ def test_odd_rows_chains_and_large_families_match_brute_force(spark, tile_shingl
     assert (component[2], component[4], component[6], component[8], component[100]) == (1, 4, 5, 8, 41)
 
 
+@pytest.mark.parametrize("tile_shingles", [250_000, 3_000])
+def test_pairs_and_classes_give_every_link_with_its_similarity(spark, tile_shingles):
+    base, notice, long_text = prose(1, 104), prose(2, 60), prose(3, 60_000)
+    rows = [(1, base), (1, base), (2, base), (3, " ".join(base.split()[:84])), (None, base), (4, None), (5, "")]
+    rows += [(6, "One two"), (7, "one\ttwo"), (8, long_text), (-9, edited(long_text, 1, 500))]
+    rows += [(100 + number, edited(prose(4, 150), number, number % 6)) for number in range(120)]
+    rows += [(300 + number, f"{notice} {prose(300 + number, number % 12)}") for number in range(60)]
+    pairs, membership = similar_pairs(with_clashing_columns(spark, rows), tile_shingles=tile_shingles)
+    members = membership.collect()
+    class_of = {row.doc_id: row.class_id for row in members}
+
+    ids, sets = [doc_id for doc_id, _ in rows], [shingles_of(text) for _, text in rows]
+    expected, n_links = set(), Counter()
+    for one, other in combinations([row for row in range(len(rows)) if ids[row] is not None and sets[row]], 2):
+        overlap, union = len(sets[one] & sets[other]), len(sets[one] | sets[other])
+        if 100 * overlap >= 80 * union:
+            n_links.update([one, other])
+            expected.add((*sorted([class_of[ids[one]], class_of[ids[other]]]), overlap / union))
+    assert sorted(map(tuple, pairs.collect())) == sorted(link for link in expected if link[0] != link[1])
+    assert Counter((row.doc_id, row.n_shingles, row.n_links) for row in members) == Counter(
+        (ids[row], len(sets[row]), n_links[row]) for row in range(len(rows))
+    )
+    assert (class_of[2], class_of[3], class_of[7], class_of[313], class_of[None]) == (1, 3, 6, 301, None)
+
+
 def test_an_empty_table_gives_no_rows(spark):
-    assert near_duplicate_groups(spark.createDataFrame([], DOCUMENTS)).collect() == []
+    empty = spark.createDataFrame([], DOCUMENTS)
+    assert [result.collect() for result in (near_duplicate_groups(empty), *similar_pairs(empty))] == [[], [], []]
 
 
 def test_the_tree_returns_exactly_the_points_that_pass_the_bound():

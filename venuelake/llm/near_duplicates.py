@@ -10,11 +10,13 @@ meet in one, and builds a tree per block. No step samples, caps or approximates,
 shingle by its 64-bit hash.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from venuelake.llm.corpus import (
@@ -56,32 +58,121 @@ def near_duplicate_groups(
     A null or blank text links with nothing. So does a row without a ``doc_id``, whose ``component_id``
     is null. Rows that share an id are in one group. Further columns are ignored.
     """
-    if not 0 < min_percent <= 100:
-        raise ValueError("min_percent must be above 0 and at most 100")
     with freeing_shuffles(documents.sparkSession):
-        profiles = materialize(_profiles(documents.select("doc_id", "text"), shingle_words, min_percent, shard_bytes))
-        linkable = profiles.where(F.col("digest").isNotNull())
-        sets = materialize(
-            linkable.groupBy(F.col("digest").alias("set_digest")).agg(
-                F.min("doc_id").alias("set_id"),
-                F.first("n_shingles").alias("size"),
-                F.first("shingles").alias("shingles"),
-            )
-        )
-        members = materialize(_blocks(sets, min_percent))
-        roots = _link_blocks(members, sets, min_percent, tile_shingles)
+        profiles, sets, tiled = _tiled_sets(documents, shingle_words, min_percent, tile_shingles, shard_bytes)
+        roots = _link_blocks(tiled, sets, min_percent, tile_shingles)
 
         components = sets.join(roots, F.col("set_id") == F.col("id"), "left").select(
             "set_digest", F.coalesce("root", "set_id").alias("component_id")
         )
-        grouped = linkable.join(components, F.col("digest") == F.col("set_digest"))
+        grouped = profiles.join(components, F.col("digest") == F.col("set_digest"))
         alone = profiles.where(F.col("digest").isNull()).withColumn("component_id", F.col("doc_id"))
         columns = ["doc_id", "n_shingles", "component_id"]
         groups = materialize(grouped.select(columns).unionByName(alone.select(columns)))
-    release(profiles, sets, members, roots)
+    release(profiles, sets, tiled, roots)
     return groups
 
 
+def similar_pairs(
+    documents: DataFrame,
+    shingle_words: int = 5,
+    min_percent: int = 80,
+    tile_shingles: int = 250_000,
+    shard_bytes: int = SHARD_BYTES,
+) -> tuple[DataFrame, DataFrame]:
+    """Every link of the join, as pairs of *classes* and the class of each row.
+
+    A class is a set of copies, or of pages of one template: its rows all link with each other, and are
+    equally similar to any other row. Its id is its lowest ``doc_id``. The first result has ``left_id``,
+    a higher ``right_id`` and their exact ``similarity``. The second has a row per input row: ``doc_id``,
+    ``n_shingles``, ``class_id`` and ``n_links``, the number of other rows that it links with.
+
+    A family of near copies has quadratically many links, so prefer :func:`near_duplicate_groups` where
+    the groups suffice. Texts, nulls and further columns are treated as there. Repeated rows link like
+    any copies, and classes that come to have the same id count as one.
+    """
+
+    def list_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tiles = TilePair(pa.Table.from_batches(list(batches)), min_percent)
+        ids, sizes = tiles.labels, tiles.sizes
+        for probe in tiles.probing:
+            others = tiles.survivors(probe)
+            # Within one tile each pair comes up from both ends.
+            others = others[ids[others] > ids[probe] if tiles.is_one_tile else ids[others] != ids[probe]]
+            overlaps = np.array([tiles.overlap(probe, other) for other in others], np.int64)
+            unions = sizes[probe] + sizes[others] - overlaps
+            ends = {"left_id": np.minimum(ids[others], ids[probe]), "right_id": np.maximum(ids[others], ids[probe])}
+            found = pa.record_batch({**ends, "similarity": overlaps / unions})
+            yield found.filter(100 * overlaps >= min_percent * unions)
+
+    with freeing_shuffles(documents.sparkSession):
+        profiles, sets, tiled = _tiled_sets(documents, shingle_words, min_percent, tile_shingles, shard_bytes)
+        pairs = materialize(
+            _tile_pairs(tiled.withColumns({"component": F.col("set_id"), "n_partners": F.col("n_tiles")}), sets)
+            .applyInArrow(list_pairs, "left_id long, right_id long, similarity double")
+            .groupBy("left_id", "right_id")
+            .agg(F.max("similarity").alias("similarity"))
+        )
+        # A class reaches the rows of its partners and its own.
+        reach = (
+            pairs.select(F.col("left_id").alias("class_id"), F.col("right_id").alias("set_id"))
+            .union(pairs.select("right_id", "left_id"))
+            .union(sets.select(F.col("set_id").alias("class_id"), "set_id").distinct())
+            .join(sets, "set_id")
+            .groupBy("class_id")
+            .agg((F.sum("n_rows") - 1).alias("n_links"))
+        )
+        classes = sets.join(reach, F.col("set_id") == F.col("class_id")).select("set_digest", "class_id", "n_links")
+        linkable = profiles.join(classes, F.col("digest") == F.col("set_digest"))
+        alone = profiles.where(F.col("digest").isNull()).withColumns({"class_id": F.col("doc_id"), "n_links": F.lit(0)})
+        columns = ["doc_id", "n_shingles", "class_id", "n_links"]
+        membership = materialize(linkable.select(columns).unionByName(alone.select(columns)))
+    release(profiles, sets, tiled)
+    return pairs, membership
+
+
+def _tiled_sets(
+    documents: DataFrame, shingle_words: int, min_percent: int, tile_shingles: int, shard_bytes: int
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Three written tables: the documents' profiles, their distinct sets, and each set's tile in its blocks."""
+    if not 0 < min_percent <= 100:
+        raise ValueError("min_percent must be above 0 and at most 100")
+    profiles = materialize(_profiles(documents.select("doc_id", "text"), shingle_words, min_percent, shard_bytes))
+    sets = materialize(
+        profiles.where(F.col("digest").isNotNull())
+        .groupBy(F.col("digest").alias("set_digest"))
+        .agg(
+            F.min("doc_id").alias("set_id"),
+            F.count("*").alias("n_rows"),
+            F.first("n_shingles").alias("size"),
+            F.first("shingles").alias("shingles"),
+        )
+    )
+    blocks = materialize(_blocks(sets, min_percent))
+
+    size, n_shared = F.col("size"), F.col("n_shared")
+    same_block = F.col("block").eqNullSafe(F.col("sized_block"))
+    # The smaller of two linked sets shares enough for a partner of its own size, and both share enough for
+    # the smallest such set of their block. That rules out a family whose members are all edited too much.
+    smallest = (
+        blocks.where(100 * n_shared >= min_percent * (2 * size - n_shared))
+        .groupBy(F.col("block").alias("sized_block"))
+        .agg(F.min(size).alias("smallest"))
+    )
+    members = (
+        blocks.join(smallest, same_block)
+        .where(100 * n_shared >= min_percent * (size + F.col("smallest") - n_shared))
+        .select("block", "set_id", (n_shared + _SET_OVERHEAD).alias("weight"))
+    )
+    tile_counts = members.groupBy(F.col("block").alias("sized_block")).agg(
+        F.ceil(F.sum("weight") / tile_shingles).alias("n_tiles")
+    )
+    tile = F.pmod(F.xxhash64("set_id"), "n_tiles")
+    tiled = materialize(members.join(tile_counts, same_block).withColumn("tile", tile).drop("sized_block"))
+    release(blocks)
+    return profiles, sets, tiled
+
+
 def _profiles(documents: DataFrame, shingle_words: int, min_percent: int, shard_bytes: int) -> DataFrame:
     """Each document's set size and, if it can have a partner, the shingles that others hold too, rarest first.
 
@@ -165,38 +256,34 @@ def _blocks(sets: DataFrame, min_percent: int) -> DataFrame:
     return anchored.join(homes, F.col("anchor").eqNullSafe(F.col("anchor_id"))).select("block", *member).distinct()
 
 
-def _link_blocks(members: DataFrame, sets: DataFrame, min_percent: int, tile_shingles: int) -> DataFrame:
+def _link_blocks(tiled: DataFrame, sets: DataFrame, min_percent: int, tile_shingles: int) -> DataFrame:
     """``(id, root)`` for every set that a chain of links connects to a lower one.
 
-    Blocks are cut into tiles. The first pass joins a block's first tile with every tile, which settles
-    a small block and connects most of a large family. The second joins the sets still outside their
-    block's main group with all the rest, so sets that are already connected are never compared.
+    The first pass joins a block's first tile with every tile, which settles a small block and connects
+    most of a large family. The second joins the sets still outside their block's main group with all
+    the rest, so sets that are already connected are never compared.
     """
-    size, n_shared = F.col("size"), F.col("n_shared")
-    same_block = F.col("block").eqNullSafe(F.col("sized_block"))
-    # The smaller of two linked sets shares enough for a partner of its own size, and both share enough for
-    # the smallest such set of their block. That rules out a family whose members are all edited too much.
-    smallest = (
-        members.where(100 * n_shared >= min_percent * (2 * size - n_shared))
-        .groupBy(F.col("block").alias("sized_block"))
-        .agg(F.min(size).alias("smallest"))
-    )
-    members = (
-        members.join(smallest, same_block)
-        .where(100 * n_shared >= min_percent * (size + F.col("smallest") - n_shared))
-        .select("block", "set_id", (n_shared + _SET_OVERHEAD).alias("weight"))
-    )
-    tile_counts = members.groupBy(F.col("block").alias("sized_block")).agg(
-        F.ceil(F.sum("weight") / tile_shingles).alias("n_tiles")
-    )
-    salt = F.xxhash64("set_id")
-    tiled = materialize(
-        members.join(tile_counts, same_block).withColumn("tile", F.pmod(salt, "n_tiles")).drop("sized_block")
-    )
+
+    def link_tiles(pair: pa.Table) -> pa.Table:
+        """At most one link per set, however many pairs match."""
+        tiles = TilePair(pair, min_percent)
+        labels, sizes = tiles.labels.copy(), tiles.sizes
+        for probe in tiles.probing:
+            if (labels[tiles.indexed] == labels[probe]).all():
+                continue
+            survivors = tiles.survivors(probe)
+            for other in survivors[labels[survivors] != labels[probe]]:
+                if labels[other] != labels[probe]:
+                    overlap = tiles.overlap(probe, other)
+                    if 100 * overlap >= min_percent * (sizes[probe] + sizes[other] - overlap):
+                        lower, higher = sorted((labels[probe], labels[other]))
+                        labels[labels == higher] = lower
+        return pa.table({"id": tiles.labels, "root": labels}).filter(tiles.labels != labels)
+
     first_pass = tiled.withColumns(
         {"component": F.col("set_id"), "n_partners": F.when(F.col("tile") == 0, F.col("n_tiles")).otherwise(1)}
     )
-    roots = component_roots(_join_tiles(first_pass, sets, min_percent))
+    roots = component_roots(_tile_pairs(first_pass, sets).applyInArrow(link_tiles, "id long, root long"))
 
     rest = tiled.where(F.col("tile") > 0)
     if not rest.isEmpty():
@@ -216,55 +303,52 @@ def _link_blocks(members: DataFrame, sets: DataFrame, min_percent: int, tile_shi
         )
         stray_tiles, main_tiles = F.col("stray_tiles"), F.col("main_tiles")
         is_stray = F.col("component") != F.col("main_component")
-        second_pass = rest.join(unsettled, same_block).withColumns(
+        salt = F.xxhash64("set_id")
+        second_pass = rest.join(unsettled, F.col("block").eqNullSafe(F.col("sized_block"))).withColumns(
             {
                 "tile": F.when(is_stray, F.pmod(salt, stray_tiles)).otherwise(stray_tiles + F.pmod(salt, main_tiles)),
                 "n_partners": F.when(is_stray, stray_tiles + main_tiles).otherwise(stray_tiles),
             }
         )
-        first_roots, roots = roots, component_roots(roots.unionByName(_join_tiles(second_pass, sets, min_percent)))
+        links = _tile_pairs(second_pass, sets).applyInArrow(link_tiles, "id long, root long")
+        first_roots, roots = roots, component_roots(roots.unionByName(links))
         release(first_roots)
-    release(tiled)
     return roots
 
 
-def _join_tiles(members: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
-    """Links between components, from joining each member's ``tile`` with its block's first ``n_partners`` tiles."""
+def _tile_pairs(members: DataFrame, sets: DataFrame) -> GroupedData:
+    """A group per pair of tiles, in which each member's ``tile`` meets its block's first ``n_partners`` tiles."""
     partner = F.explode(F.sequence(F.lit(0), F.col("n_partners") - 1))
     return (
         members.join(sets, "set_id")
         .select("block", "tile", "component", "size", "shingles", partner.alias("partner"))
         .withColumns({"indexed_tile": F.least("tile", "partner"), "probing_tile": F.greatest("tile", "partner")})
         .groupBy("block", "indexed_tile", "probing_tile")
-        .applyInArrow(lambda pair: _link_tile_pair(pair, min_percent), "id long, root long")
     )
 
 
-def _link_tile_pair(pair: pa.Table, min_percent: int) -> pa.Table:
-    """Index one tile and probe it with the other. Returns at most one link per set, however many pairs match."""
-    sets = [shingles.values.to_numpy() for shingles in pair["shingles"]]
-    sizes, tiles, partners = (pair[name].to_numpy() for name in ("size", "tile", "partner"))
-    indexed, probing = np.flatnonzero(tiles <= partners), np.flatnonzero(tiles >= partners)
-
-    # With twice as many groups as shingles, few differences between two sets cancel out.
-    n_groups = 2 * sum(map(len, sets)) // len(sets)
-    points = np.array([np.bincount(shingles % n_groups, minlength=n_groups) for shingles in sets])
-    points = points.astype(np.min_scalar_type(points.max()))
-    tree = CountVectorTree(points[indexed], sizes[indexed])
-
-    before = pair["component"].to_numpy()
-    labels = before.copy()
-    for probe in probing:
-        if (labels[indexed] == labels[probe]).all():
-            continue
-        survivors = indexed[tree.search(points[probe], sizes[probe], min_percent)]
-        for other in survivors[labels[survivors] != labels[probe]]:
-            if labels[other] != labels[probe]:
-                overlap = len(np.intersect1d(sets[probe], sets[other], assume_unique=True))
-                if 100 * overlap >= min_percent * (sizes[probe] + sizes[other] - overlap):
-                    lower, higher = sorted((labels[probe], labels[other]))
-                    labels[labels == higher] = lower
-    return pa.table({"id": before, "root": labels}).filter(before != labels)
+class TilePair:
+    """The sets of two tiles of a block. The lower tile is ``indexed`` in a tree, and the higher is ``probing`` it."""
+
+    def __init__(self, pair: pa.Table, min_percent: int):
+        self.min_percent = min_percent
+        self.sets = [shingles.values.to_numpy() for shingles in pair["shingles"]]
+        self.labels, self.sizes = pair["component"].to_numpy(), pair["size"].to_numpy()
+        tiles, partners = pair["tile"].to_numpy(), pair["partner"].to_numpy()
+        self.indexed, self.probing = np.flatnonzero(tiles <= partners), np.flatnonzero(tiles >= partners)
+        self.is_one_tile = tiles[0] == partners[0]
+
+        # With twice as many groups as shingles, few differences between two sets cancel out.
+        n_groups = 2 * sum(map(len, self.sets)) // len(self.sets)
+        points = np.array([np.bincount(shingles % n_groups, minlength=n_groups) for shingles in self.sets])
+        self.points = points.astype(np.min_scalar_type(points.max()))
+        self.tree = CountVectorTree(self.points[self.indexed], self.sizes[self.indexed])
+
+    def survivors(self, probe: int) -> np.ndarray:
+        return self.indexed[self.tree.search(self.points[probe], self.sizes[probe], self.min_percent)]
+
+    def overlap(self, one: int, other: int) -> int:
+        return len(np.intersect1d(self.sets[one], self.sets[other], assume_unique=True))
 
 
 class CountVectorTree:
