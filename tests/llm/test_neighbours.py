@@ -36,7 +36,9 @@ def test_recall_on_the_sample_embeddings(spark, data_root):
     assert recall_of(found, table["vec_id"].to_numpy(), np.array(table["embedding"].to_pylist())) >= 0.9
 
 
-def test_recall_with_unequal_lengths_copies_and_a_dense_cluster(spark):
+@pytest.mark.parametrize("max_tasks", [100, 2])
+def test_recall_with_unequal_lengths_copies_and_a_dense_cluster(spark, monkeypatch, max_tasks):
+    monkeypatch.setattr("venuelake.llm.neighbours.MAX_TASKS", max_tasks)
     chance = np.random.default_rng(1)
     vectors = chance.normal(size=(4500, 32)) * chance.lognormal(0, 0.5, (4500, 1))
     vectors[::3] = vectors[0]

@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 
 # The text that a Python worker handles at once. Its arrays take about fifteen times as much memory.
 SHARD_BYTES = 8 * 2**20
+# A shuffle has a block per pair of tasks. Beyond this many shards, a task works through several in turn.
+MAX_TASKS = 16_384
 
 PARTIAL_COUNTS = "shard int, bucket int, keys array<{key_type}>, counts array<int>"
 TOTAL_COUNTS = "shard int, bucket int, counts array<int>"
@@ -32,17 +34,18 @@ _ROW_OVERHEAD_BYTES = 64
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def shard_documents(documents: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
-    """Deal rows with a ``doc_id`` and ``text`` into even partitions, numbered by a new ``shard`` column.
+def shard_documents(documents: DataFrame, shard_bytes: int) -> tuple[DataFrame, int, int]:
+    """Deal rows with a ``doc_id`` and ``text`` into even shards, numbered by a new ``shard`` column.
 
-    Also returns the number of shards. A row's shard depends on the row alone, so a retried task sees
-    the same rows, and copies of one text are spread by their ids.
+    Also returns the numbers of shards and of the tasks that share them. A row's shard depends on the
+    row alone, so a retried task sees the same rows, and copies of one text are spread by their ids.
     """
     row_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + _ROW_OVERHEAD_BYTES
     total_bytes = documents.agg(F.sum(row_bytes)).first()[0] or 0
     n_shards = max(math.ceil(total_bytes / shard_bytes), documents.sparkSession.sparkContext.defaultParallelism)
     shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_shards)).cast("int")
-    return documents.withColumn("shard", shard).repartitionById(n_shards, "shard"), n_shards
+    n_tasks = min(n_shards, MAX_TASKS)
+    return documents.withColumn("shard", shard).repartitionById(n_tasks, "shard"), n_shards, n_tasks
 
 
 @contextmanager

@@ -237,7 +237,7 @@ def _tag_tokens(rows: DataFrame, vocabulary: DataFrame, shard_bytes: int) -> Dat
 
     A shard looks up each of its distinct words once, so the join sees no word more often than there are shards.
     """
-    shards, n_shards = shard_documents(rows, shard_bytes)
+    shards, _, n_tasks = shard_documents(rows, shard_bytes)
 
     # Both functions sort the shard, which gives its words the same numbers in both.
     def list_words(shard: pa.Table) -> pa.Table:
@@ -268,7 +268,7 @@ def _tag_tokens(rows: DataFrame, vocabulary: DataFrame, shard_bytes: int) -> Dat
         .applyInArrow(list_words, "shard int, number int, word string")
         .join(vocabulary, "word")
         .drop("word")
-        .repartitionById(n_shards, "shard")
+        .repartitionById(n_tasks, "shard")
     )
     schema = (
         "doc_id long, held_out boolean, n_tokens long, n_known long, "

@@ -179,7 +179,7 @@ def _profiles(documents: DataFrame, shingle_words: int, min_percent: int, shard_
     A shingle that only one document holds is in no intersection, so a document with too many of them
     is settled here. Documents with the same ``digest`` are linked and have the same partners.
     """
-    shards, n_shards = shard_documents(documents, shard_bytes)
+    shards, n_shards, n_tasks = shard_documents(documents, shard_bytes)
 
     def shingle_sets(shard: pa.Table) -> list[np.ndarray]:
         words, n_words = split_words(pc.ascii_lower(shard["text"].combine_chunks()))
@@ -219,10 +219,10 @@ def _profiles(documents: DataFrame, shingle_words: int, min_percent: int, shard_
     totals = (
         shards.groupBy("shard")
         .applyInArrow(count_shingles, PARTIAL_COUNTS.format(key_type="int"))
-        .repartitionById(n_shards, "bucket")
+        .repartitionById(n_tasks, "bucket")
         .groupBy("bucket")
         .applyInArrow(add_up_bucket, TOTAL_COUNTS)
-        .repartitionById(n_shards, "shard")
+        .repartitionById(n_tasks, "shard")
     )
     schema = "doc_id long, n_shingles long, digest binary, shingles array<long>"
     return shards.groupBy("shard").cogroup(totals.groupBy("shard")).applyInArrow(profile, schema)

@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from venuelake.llm.corpus import MAX_TASKS
 from venuelake.sources.workspace import materialize
 
 _INDEX_SCHEMA = (
@@ -67,7 +68,7 @@ def build_index(
 
     return (
         usable.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(n_shards)).cast("int"))
-        .repartitionById(n_shards, "shard")
+        .repartitionById(min(n_shards, MAX_TASKS), "shard")
         .groupBy("shard", "dimensions")
         .applyInArrow(index_shard, _INDEX_SCHEMA)
     )
@@ -80,7 +81,7 @@ def search_index(
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, which is exact, in double precision.
     Ties go to the lower id. ``queries`` is read as :func:`build_index` reads its vectors, and a query
-    without candidates gives no row. A task holds one shard and one block of about ``block_rows`` queries.
+    without candidates gives no row. A worker holds one shard and one block of about ``block_rows`` queries.
     ``index`` is read twice, so it should be a written table.
     """
     queries = _usable(queries)
@@ -116,22 +117,23 @@ def search_index(
             answers.append(pa.table([query_ids[rows[best]], ids[best], scores[best]], schema=_FOUND_SCHEMA))
         return pa.concat_tables(answers)
 
-    task = (F.col("block") * n_shards + F.col("shard")).cast("int")
+    n_tasks = min(n_shards * n_blocks, MAX_TASKS)
+    task = ((F.col("block").cast("long") * n_shards + F.col("shard")) % n_tasks).cast("int")
     shards = (
         index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
         .withColumn("task", task)
-        .repartitionById(n_shards * n_blocks, "task")
+        .repartitionById(n_tasks, "task")
     )
     blocks = (
-        queries.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)))
+        queries.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)).cast("int"))
         .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))))
         .withColumn("task", task)
-        .repartitionById(n_shards * n_blocks, "task")
+        .repartitionById(n_tasks, "task")
     )
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
-        shards.groupBy("task", "dimensions")
-        .cogroup(blocks.groupBy("task", "dimensions"))
+        shards.groupBy("task", "block", "shard", "dimensions")
+        .cogroup(blocks.groupBy("task", "block", "shard", "dimensions"))
         .applyInArrow(search_shard, "query_id long, vec_id long, score double")
         .select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
         .where(F.col("rank") <= k)

@@ -98,7 +98,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 35, shard_bytes
     repeats its passages like any copy. ``doc_id`` is only carried along, and may be null. Further
     columns are ignored.
     """
-    shards, n_shards = shard_documents(documents.select("doc_id", "text"), shard_bytes)
+    shards, n_shards, n_tasks = shard_documents(documents.select("doc_id", "text"), shard_bytes)
 
     def hashed_windows(words: pa.Array, n_words: np.ndarray) -> tuple[np.ndarray, ...]:
         word_hashes = hash_words(words)
@@ -140,10 +140,10 @@ def remove_repeated_passages(documents: DataFrame, window: int = 35, shard_bytes
     totals = (
         shards.groupBy("shard")
         .applyInArrow(count_windows, PARTIAL_COUNTS.format(key_type="long"))
-        .repartitionById(n_shards, "bucket")
+        .repartitionById(n_tasks, "bucket")
         .groupBy("bucket")
         .applyInArrow(add_up_bucket, TOTAL_COUNTS)
-        .repartitionById(n_shards, "shard")
+        .repartitionById(n_tasks, "shard")
     )
     schema = "doc_id long, n_words long, n_removed long, spans array<struct<start long, stop long>>, text string"
     return shards.groupBy("shard").cogroup(totals.groupBy("shard")).applyInArrow(cut_repeats, schema)
