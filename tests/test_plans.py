@@ -3,8 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.expected import QUERIES
+from venuelake.jobs import loading
+from venuelake.operators import records as feed
+from venuelake.operators.captures import classify
+from venuelake.schemas import SCHEMAS
 
 JVM_ONLY = ["grubhub_menu", "grubhub_hours", "crawl_run_report", "keep_characters", "encode_json_columns"]
 ONE_PASS = ["listing_links", "missing_pages", "attach_details", "collect_galleries", "tripadvisor_hours"]
@@ -38,6 +43,31 @@ def test_pages_are_parsed_once_for_all_providers_and_bodies_are_never_sorted(pla
     assert not re.search(r"\) Sort\w*\nInput .*(body|answer)#", plan)
 
 
+@pytest.mark.parametrize(("max_bitmaps", "shuffles_bodies"), [(100, False), (2, True)])
+def test_superseded_captures_are_marked_without_sorting_bodies(spark, settings, capsys, max_bitmaps, shuffles_bodies):
+    # Each page is fetched twice, under ids at the edges of bytes and of bitmaps.
+    ids = [-40_000, -32_768, -9, -1, 0, 1, 8, 9, 10, 16, 32_768, 32_769, 65_537, 65_538, 2**62, 2**62 + 1]
+    same = {"run_id": 1, "provider": "grubhub", "kind": "suggest", "page_no": 1, "status": 200, "body": "[]"}
+    rows = [{**same, "capture_id": capture_id, "entity_key": str(at // 2)} for at, capture_id in enumerate(ids)]
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        judged = classify(spark.createDataFrame(rows, SCHEMAS["captures"]), max_bitmaps)
+        judged.explain("formatted")
+        assert [row.state for row in sorted(judged.collect())] == ["superseded", "ok"] * 8
+    plan = capsys.readouterr().out
+    assert not re.search(r"\) Sort\w*\nInput .*body#", plan)
+    assert bool(re.search(r"\) Exchange\nInput .*body#", plan)) == shuffles_bodies
+
+
+def test_a_small_load_ranks_only_the_geocodes_of_its_own_addresses(spark, catalog, small_data_dir, monkeypatch):
+    records = spark.read.parquet(f"{small_data_dir}/spider_records.parquet")
+    batch = feed.parse(records, feed.RESTAURANT_COLUMNS, ["restaurants"]).orderBy("record_id").limit(5)
+    monkeypatch.setattr(loading, "conform_restaurants", lambda rows, geocodes: geocodes)
+    with catalog.adopt(small_data_dir, ["geocodes"]).transaction() as changes:
+        ranked = loading.numbered_restaurants(changes, batch)
+    ranked_addresses, own_addresses = (set(rows.agg(F.collect_set("address")).first()[0]) for rows in (ranked, batch))
+    assert set() < ranked_addresses <= own_addresses
+
+
 @pytest.mark.parametrize("name", PAIRWISE)
 def test_no_join_pairs_every_row_with_every_other(plan_of, name):
     assert not {"CartesianProduct", "BroadcastNestedLoopJoin"} & set(operators(plan_of(name)))

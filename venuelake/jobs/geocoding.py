@@ -11,9 +11,9 @@ from venuelake.operators import records as feed
 from venuelake.operators.relational import lookup
 from venuelake.schemas import SCHEMAS
 from venuelake.sources import geocoder as service
-from venuelake.sources.catalog import Catalog, trial_catalog
+from venuelake.sources.catalog import Catalog
 from venuelake.sources.geocoder import Geocoder, RateLimit, Service, ask
-from venuelake.sources.workspace import materialize, release
+from venuelake.sources.workspace import materialize, new_folder, release
 
 _REPLY = {"status": TEXT, "results": [{"geometry": {"location": {"lat": NUMBER, "lng": NUMBER}}}]}
 
@@ -43,7 +43,7 @@ def geocode_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill in the coordinates that the geocoder missed at load time, and return what happened to each row."""
-    catalog = trial_catalog(spark, data_dir, "restaurants", "geocodes")
+    catalog = Catalog(spark, new_folder(spark, "catalog")).adopt(data_dir, ["restaurants", "geocodes"])
     return place_restaurants(catalog).select("id", "latitude", "longitude", "action")
 
 

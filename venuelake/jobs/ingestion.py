@@ -22,9 +22,9 @@ from venuelake.operators import records as feed
 from venuelake.providers import PROVIDERS
 from venuelake.schemas import CATALOG_TABLES, SCHEMAS
 from venuelake.session import concurrently
-from venuelake.sources.catalog import Catalog, Transaction, trial_catalog
+from venuelake.sources.catalog import Catalog, Transaction
 from venuelake.sources.geocoder import Service, recorded_service
-from venuelake.sources.workspace import materialize, release
+from venuelake.sources.workspace import materialize, new_folder, release
 
 _SHOWN = (
     "capture_id pos uuid name address description rating types url images scraping_date latitude longitude"
@@ -60,7 +60,7 @@ def ingest_yelp(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all providers and merge. Returns the remaining restaurants, with how many ``new_rows`` each took in."""
-    catalog = trial_catalog(spark, data_dir, *CATALOG_TABLES, "geocodes")
+    catalog = Catalog(spark, new_folder(spark, "catalog")).adopt(data_dir, [*CATALOG_TABLES, "geocodes"])
     captures = spark.read.schema(SCHEMAS["captures"]).parquet(f"{data_dir}/captures.parquet")
     ingest(catalog, captures, then_merge=True)
     tables = catalog.snapshot()
@@ -71,7 +71,7 @@ def refresh_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listed restaurant and detail page that ingestion does not load, with the reason in its quarantine."""
-    catalog = trial_catalog(spark, data_dir)
+    catalog = Catalog(spark, new_folder(spark, "catalog"))
     captures = spark.read.schema(SCHEMAS["captures"]).parquet(f"{data_dir}/captures.parquet")
     ingest(catalog, captures)
     return (
@@ -89,7 +89,7 @@ def update_merged_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     records = spark.read.schema(SCHEMAS["spider_records"]).parquet(f"{data_dir}/spider_records.parquet")
     replies = spark.read.schema(SCHEMAS["geocoder_replies"]).parquet(f"{data_dir}/geocoder_replies.parquet")
-    catalog = trial_catalog(spark, data_dir, *CATALOG_TABLES, "geocodes")
+    catalog = Catalog(spark, new_folder(spark, "catalog")).adopt(data_dir, [*CATALOG_TABLES, "geocodes"])
     update_catalog(catalog, records, recorded_service(replies))
 
     tables = catalog.snapshot()
@@ -115,7 +115,7 @@ def update_merged_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ingest(spark: SparkSession, data_dir: str, provider: str, tables: tuple[str, ...] = CATALOG_TABLES) -> DataFrame:
-    catalog = trial_catalog(spark, data_dir, *tables, "geocodes")
+    catalog = Catalog(spark, new_folder(spark, "catalog")).adopt(data_dir, [*tables, "geocodes"])
     captures = spark.read.schema(SCHEMAS["captures"]).parquet(f"{data_dir}/captures.parquet")
     ingest(catalog, captures, [provider])
     return loading.with_lists(catalog.read("ingested_restaurants"), "types", "images").select(*_SHOWN)
@@ -167,11 +167,12 @@ def ingest(
         geocodes = changes.read("geocodes").join(complete, "address", "left_semi")
         conformed = loading.conform_restaurants(rows, geocodes)
         restaurants = loading.append_numbered(changes, "restaurants", conformed, log="ingested_restaurants")
+        rejects = changes.unseen("capture_quarantine", _rejects(pages, found), [*_ORIGIN, "reason"])
         concurrently(
             changes.spark,
             lambda: _append_menus(changes, pages),
             lambda: loading.append_ratings(changes, restaurants, loaded_at),
-            lambda: changes.append_unseen("capture_quarantine", _rejects(pages, found), [*_ORIGIN, "reason"]),
+            lambda: changes.append("capture_quarantine", rejects),
             lambda: changes.append("ingested_runs", runs),
         )
         if then_merge:
@@ -197,10 +198,11 @@ def _append_menus(changes: Transaction, pages: DataFrame) -> None:
     items = items.withColumn("images", F.to_json("images"))
     resolved = materialize(loading.with_parent_id(items, loading.parent_uuids(changes), "restaurant_uuid"))
     numbered = loading.with_next_ids(changes, "menu_items", resolved.where(F.col("restaurant_id").isNotNull()), _ORIGIN)
+    orphans = changes.unseen("orphan_menu_items", resolved.where(F.col("restaurant_id").isNull()), _ORIGIN)
     concurrently(
         changes.spark,
         lambda: loading.append_numbered(changes, "menu_items", numbered, log="ingested_menu_items"),
-        lambda: changes.append_unseen("orphan_menu_items", resolved.where(F.col("restaurant_id").isNull()), _ORIGIN),
+        lambda: changes.append("orphan_menu_items", orphans),
     )
     release(resolved)
 

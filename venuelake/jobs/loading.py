@@ -25,8 +25,8 @@ from venuelake.operators import records as feed
 from venuelake.operators.relational import last_per_key, lookup, with_ordinal
 from venuelake.schemas import CATALOG_TABLES, SCHEMAS
 from venuelake.session import concurrently
-from venuelake.sources.catalog import ADOPTIONS, Catalog, Snapshot, Transaction, trial_catalog
-from venuelake.sources.workspace import materialize, release
+from venuelake.sources.catalog import ADOPTIONS, Catalog, Snapshot, Transaction
+from venuelake.sources.workspace import materialize, new_folder, release
 
 _LOGS = {"restaurants": "loaded_restaurants", "menu_items": "loaded_menu_items"}
 
@@ -35,7 +35,7 @@ _ADOPTIONS_SEEN = "adoptions seen by the last ids"
 
 def load_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the whole feed into the three tables, and return the new restaurants."""
-    catalog = trial_catalog(spark, data_dir, *CATALOG_TABLES, "geocodes")
+    catalog = Catalog(spark, new_folder(spark, "catalog")).adopt(data_dir, [*CATALOG_TABLES, "geocodes"])
     records = spark.read.schema(SCHEMAS["spider_records"]).parquet(f"{data_dir}/spider_records.parquet")
     load(catalog, records)
     return with_lists(catalog.read("loaded_restaurants"), "types", "images").select(
@@ -49,7 +49,8 @@ def load_menu_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loader's menu step alone: append the menu records under their parents' ids, and return them."""
     records = spark.read.schema(SCHEMAS["spider_records"]).parquet(f"{data_dir}/spider_records.parquet")
     parsed = materialize(feed.parse(records, feed.MENU_COLUMNS, feed.SHEETS))
-    with trial_catalog(spark, data_dir, *CATALOG_TABLES).transaction() as changes:
+    catalog = Catalog(spark, new_folder(spark, "catalog")).adopt(data_dir, CATALOG_TABLES)
+    with catalog.transaction() as changes:
         incoming = parsed.where(feed.is_for("restaurants")).select("record_id", text.stored_form("uuid").alias("uuid"))
         parents = with_next_ids(changes, "restaurants", incoming, ["record_id"])
         written = append_menu(changes, resolve_menu(changes.read("restaurants"), parsed, parents))
@@ -63,7 +64,8 @@ def record_rating_history(spark: SparkSession, data_dir: str, loaded_at: datetim
     """The loader's rating step alone: append one observation per restaurant record, and return them."""
     records = spark.read.schema(SCHEMAS["spider_records"]).parquet(f"{data_dir}/spider_records.parquet")
     parsed = materialize(feed.parse(records, feed.RESTAURANT_COLUMNS, ["restaurants"]))
-    with trial_catalog(spark, data_dir, "restaurants", "rating_log", "geocodes").transaction() as changes:
+    catalog = Catalog(spark, new_folder(spark, "catalog")).adopt(data_dir, ["restaurants", "rating_log", "geocodes"])
+    with catalog.transaction() as changes:
         return append_ratings(changes, materialize(numbered_restaurants(changes, parsed)), loaded_at)
 
 
@@ -81,7 +83,7 @@ def orphan_menu_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replay_orphan_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feed, then give its orphans a second chance. Returns the menu rows that this recovers."""
-    catalog = trial_catalog(spark, data_dir, *CATALOG_TABLES, "geocodes")
+    catalog = Catalog(spark, new_folder(spark, "catalog")).adopt(data_dir, [*CATALOG_TABLES, "geocodes"])
     records = spark.read.schema(SCHEMAS["spider_records"]).parquet(f"{data_dir}/spider_records.parquet")
     load(catalog, records)
     return replay_orphans(catalog).select("record_id", "id", "uuid", "name", "restaurant_id")
@@ -89,7 +91,7 @@ def replay_orphan_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update restaurants in place by uuid and insert unknown ones. Returns the new table."""
-    catalog = trial_catalog(spark, data_dir, "restaurants", "rating_log", "geocodes")
+    catalog = Catalog(spark, new_folder(spark, "catalog")).adopt(data_dir, ["restaurants", "rating_log", "geocodes"])
     records = spark.read.schema(SCHEMAS["spider_records"]).parquet(f"{data_dir}/spider_records.parquet")
     return apply_restaurant_records(catalog, records).select(
         *("id", "action", "provider", "uuid", "name", "address", "description", "rating", "scraping_date"),
@@ -99,7 +101,7 @@ def upsert_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_menu_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update menu rows in place by uuid and insert unknown ones. Returns the new table."""
-    catalog = trial_catalog(spark, data_dir, "restaurants", "menu_items")
+    catalog = Catalog(spark, new_folder(spark, "catalog")).adopt(data_dir, ["restaurants", "menu_items"])
     records = spark.read.schema(SCHEMAS["spider_records"]).parquet(f"{data_dir}/spider_records.parquet")
     return apply_menu_records(catalog, records).select(
         "id", "action", "uuid", "restaurant_uuid", "name", "description", "scraping_date", "restaurant_id"
@@ -108,7 +110,7 @@ def upsert_menu_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evolve_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the restaurant records, widening the table for their new fields. Returns the added cells."""
-    catalog = trial_catalog(spark, data_dir, "restaurants")
+    catalog = Catalog(spark, new_folder(spark, "catalog")).adopt(data_dir, ["restaurants"])
     records = spark.read.schema(SCHEMAS["spider_records"]).parquet(f"{data_dir}/spider_records.parquet")
     parsed = materialize(feed.parse(records, feed.RESTAURANT_COLUMNS, ["restaurants"]))
     with catalog.transaction() as changes:
@@ -297,7 +299,8 @@ def apply_menu_records(catalog: Catalog, records: DataFrame) -> DataFrame:
     with catalog.transaction() as changes:
         parsed = feed.parse(records, feed.MENU_COLUMNS, ["menu_items"]).select("record_id", *feed.MENU_COLUMNS)
         rows = materialize(with_parent_id(conform_menu_records(parsed), changes.read("restaurants")))
-        changes.append_unseen("skipped_menu_records", rows.where(F.col("restaurant_id").isNull()), ["record_id"])
+        skipped = changes.unseen("skipped_menu_records", rows.where(F.col("restaurant_id").isNull()), ["record_id"])
+        changes.append("skipped_menu_records", skipped)
         written = _upsert(changes, "menu_items", rows.where(F.col("restaurant_id").isNotNull()))
     return written
 

@@ -22,8 +22,8 @@ from venuelake.operators import graph
 from venuelake.operators.relational import first_per_key, id_block, lookup
 from venuelake.schemas import CATALOG_TABLES, SCHEMAS
 from venuelake.session import concurrently
-from venuelake.sources.catalog import Catalog, Snapshot, Transaction, trial_catalog
-from venuelake.sources.workspace import materialize, release
+from venuelake.sources.catalog import Catalog, Snapshot, Transaction
+from venuelake.sources.workspace import materialize, new_folder, release
 
 _MERGES = "merges"
 
@@ -39,14 +39,14 @@ _VENUE_KEY = ("_name", "_address")
 
 def merge_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge by point, then by name and address. Returns the remaining restaurants with their menu sizes."""
-    catalog = trial_catalog(spark, data_dir, *CATALOG_TABLES)
+    catalog = Catalog(spark, new_folder(spark, "catalog")).adopt(data_dir, CATALOG_TABLES)
     merge(catalog)
     return overview(catalog.snapshot())
 
 
 def incremental_merge(spark: SparkSession, data_dir: str, cutoff: date = date(2024, 4, 1)) -> DataFrame:
     """Merge the rows loaded before a date, then merge the rest into that. Returns every id's fate."""
-    catalog = trial_catalog(spark, data_dir, "menu_items", "rating_log")
+    catalog = Catalog(spark, new_folder(spark, "catalog")).adopt(data_dir, ["menu_items", "rating_log"])
     restaurants = spark.read.schema(SCHEMAS["restaurants"]).parquet(f"{data_dir}/restaurants.parquet")
     early = F.coalesce(F.col("scraping_date") < F.lit(cutoff), F.lit(False))
     merge_load(catalog, restaurants.where(early), f"rows before {cutoff}")

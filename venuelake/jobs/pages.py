@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from venuelake.functions import hours, html_fields, json_leaves, urls
 from venuelake.functions.columns import let, or_empty
 from venuelake.functions.html_fields import every, first
-from venuelake.operators.captures import ENTITY_KEY, read_pages, with_run_date
+from venuelake.operators.captures import ENTITY_KEY, read_pages
 from venuelake.operators.relational import lookup
 from venuelake.providers import PROVIDERS
 from venuelake.providers.base import FACT_TYPES, RowPer
@@ -91,7 +91,8 @@ def extract_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of extraction: every provider's restaurants as found, and why any would not be loaded."""
     captures = spark.read.schema(SCHEMAS["captures"]).parquet(f"{data_dir}/captures.parquet")
     pages = read_pages(captures, RESTAURANT_CONTENTS, kinds=RESTAURANT_KINDS)
-    restaurants = assemble_restaurants(materialize(with_run_date(pages, captures)))
+    runs = captures.groupBy("provider", "run_id").agg(F.min("fetched_at").cast("date").alias("scraping_date"))
+    restaurants = assemble_restaurants(materialize(lookup(pages, runs, ["provider", "run_id"])))
     return restaurants.withColumn("open_closed_time", hours.week_to_json("hours")).drop("hours")
 
 
@@ -122,7 +123,8 @@ def _menu(spark: SparkSession, data_dir: str, provider: str) -> DataFrame:
     captures = spark.read.schema(SCHEMAS["captures"]).parquet(f"{data_dir}/captures.parquet")
     pages = read_pages(captures, ["menu"], [provider])
     fetches = captures.where(F.col("provider") == provider)
-    return menu_rows(with_run_date(pages, fetches))
+    runs = fetches.groupBy("provider", "run_id").agg(F.min("fetched_at").cast("date").alias("scraping_date"))
+    return menu_rows(lookup(pages, runs, ["provider", "run_id"]))
 
 
 def _hours(spark: SparkSession, data_dir: str, provider: str, week: str = "hours") -> DataFrame:

@@ -11,7 +11,7 @@ from venuelake.functions.columns import let
 from venuelake.jobs import loading, merging
 from venuelake.operators.relational import lookup
 from venuelake.schemas import CATALOG_TABLES, SCHEMAS
-from venuelake.sources.catalog import trial_catalog
+from venuelake.sources.catalog import Catalog
 from venuelake.sources.database import Database, row_digest
 from venuelake.sources.workspace import materialize, new_folder
 
@@ -128,7 +128,7 @@ def sync_database(spark: SparkSession, data_dir: str) -> DataFrame:
     row's filled added columns as ``extras``.
     """
     records = spark.read.schema(SCHEMAS["spider_records"]).parquet(f"{data_dir}/spider_records.parquet")
-    catalog = trial_catalog(spark, data_dir, *CATALOG_TABLES, "geocodes")
+    catalog = Catalog(spark, new_folder(spark, "catalog")).adopt(data_dir, [*CATALOG_TABLES, "geocodes"])
     database = Database.from_settings(spark)
     export({name: catalog.read(name) for name in CATALOG_TABLES}, database, new_folder(spark, "refused"))
     digests = {name: row_digest(database.read(name).columns) for name in CATALOG_TABLES}

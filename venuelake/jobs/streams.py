@@ -20,7 +20,7 @@ from venuelake.jobs.pages import RESTAURANT_KINDS, walk_gallery
 from venuelake.operators import captures as capture_ops
 from venuelake.operators.relational import last_per_key, lookup
 from venuelake.schemas import CATALOG_TABLES, SCHEMAS
-from venuelake.sources.catalog import Catalog, Snapshot, Transaction, trial_catalog
+from venuelake.sources.catalog import Catalog, Snapshot, Transaction
 from venuelake.sources.files import SharedPath
 from venuelake.sources.workspace import new_folder
 
@@ -74,7 +74,8 @@ DISTINCT_MENU_ITEMS = KeyedTable("distinct_menu_items", ("uuid", "unkeyed_id"))
 
 def stream_load_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """What becomes of each record when the loader stops after every delivery and resumes for the next."""
-    catalog, inbox = trial_catalog(spark, data_dir, *CATALOG_TABLES, "geocodes"), new_folder(spark, "inbox")
+    catalog = Catalog(spark, new_folder(spark, "catalog")).adopt(data_dir, [*CATALOG_TABLES, "geocodes"])
+    inbox = new_folder(spark, "inbox")
     records = spark.read.schema(SCHEMAS["spider_records"]).parquet(f"{data_dir}/spider_records.parquet")
     for _ in deliver_in_order(records, "record_id", inbox):
         follow_records(read_arrivals(spark, inbox, "spider_records"), catalog).awaitTermination()
@@ -84,7 +85,8 @@ def stream_load_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_widen_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of the columns that restaurants and menus gain while the loader runs, stops and resumes."""
     records = spark.read.schema(SCHEMAS["spider_records"]).parquet(f"{data_dir}/spider_records.parquet")
-    catalog, inbox = trial_catalog(spark, data_dir, *CATALOG_TABLES, "geocodes"), new_folder(spark, "inbox")
+    catalog = Catalog(spark, new_folder(spark, "catalog")).adopt(data_dir, [*CATALOG_TABLES, "geocodes"])
+    inbox = new_folder(spark, "inbox")
     for _ in deliver_in_order(records, "record_id", inbox):
         arriving = read_arrivals(spark, inbox, "spider_records")
         follow_records(arriving, catalog, widen=True).awaitTermination()
@@ -94,21 +96,21 @@ def stream_widen_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_crawl_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetches, blocks and failures per provider and hour, with an alert for bad hours."""
-    catalog = trial_catalog(spark, data_dir)
+    catalog = Catalog(spark, new_folder(spark, "catalog"))
     watch_crawl_health(replay(spark, data_dir, "captures"), catalog).awaitTermination()
     return CRAWL_HEALTH.read(catalog.snapshot())
 
 
 def stream_current_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's current rating, from rating rows that arrive out of order."""
-    catalog = trial_catalog(spark, data_dir)
+    catalog = Catalog(spark, new_folder(spark, "catalog"))
     track_current_ratings(replay(spark, data_dir, "rating_log"), catalog).awaitTermination()
     return CURRENT_RATINGS.read(catalog.snapshot())
 
 
 def stream_dedup_menu(spark: SparkSession, data_dir: str) -> DataFrame:
     """The menu table kept free of duplicates while its rows arrive."""
-    catalog = trial_catalog(spark, data_dir)
+    catalog = Catalog(spark, new_folder(spark, "catalog"))
     dedup_menu(replay(spark, data_dir, "menu_items"), catalog).awaitTermination()
     kept = DISTINCT_MENU_ITEMS.read(catalog.snapshot())
     return kept.select("id", "uuid", "restaurant_id", "name", "copies", "last_seen")
@@ -116,7 +118,7 @@ def stream_dedup_menu(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_assemble_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which yelp_com restaurants have all their pages and are ready to load, and what the others lack."""
-    catalog = trial_catalog(spark, data_dir)
+    catalog = Catalog(spark, new_folder(spark, "catalog"))
     assemble_restaurants(replay(spark, data_dir, "captures"), catalog).awaitTermination()
     return progress_table("yelp_com").read(catalog.snapshot())
 

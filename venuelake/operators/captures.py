@@ -24,6 +24,9 @@ ENTITY_KEY = ("provider", "run_id", "entity_key")
 SEARCH_KINDS = ("suggest", "geocode", "listing")
 KINDS = (*SEARCH_KINDS, "detail", "photos", "menu")
 
+# A bitmap takes 4 KB for 32,768 consecutive ids, so this is 256 MB for two billion captures.
+MAX_BROADCAST_BITMAPS = 65_536
+
 
 def fault() -> Column:
     """Why a capture is unusable: ``blocked``, ``no_answer``, ``http_error`` or ``empty``. Null if it is usable."""
@@ -130,17 +133,11 @@ def read_pages(
     return with_contents(pages, contents, readers).drop("body")
 
 
-def with_run_date(rows: DataFrame, captures: DataFrame) -> DataFrame:
-    """Add ``scraping_date``: the day on which the row's provider began its run."""
-    dates = captures.groupBy("provider", "run_id").agg(F.min("fetched_at").cast("date").alias("scraping_date"))
-    return lookup(rows, dates, ["provider", "run_id"])
-
-
-def classify(captures: DataFrame) -> DataFrame:
+def classify(captures: DataFrame, max_bitmaps: int = MAX_BROADCAST_BITMAPS) -> DataFrame:
     """Add ``state`` to every capture: its fault, ``superseded``, ``malformed`` or ``ok``.
 
-    Only superseded captures need to be told apart by a join. Their ids are written first, so Spark knows
-    their size, and while they are few enough to broadcast the bodies are judged where they are read.
+    Only superseded captures need to be told apart by a join. Their ids are broadcast as bitmaps, so the
+    bodies are judged where they are read. Beyond ``max_bitmaps`` they are joined by id, without a sort.
     """
     usable = materialize(with_fault(captures).where(F.col("fault").isNull()).select(*PAGE_KEY, "capture_id"))
     refetched = (
@@ -151,11 +148,22 @@ def classify(captures: DataFrame) -> DataFrame:
     superseded = materialize(
         lookup(usable, refetched, PAGE_KEY, "inner", nulls_match=True)
         .where(F.col("capture_id") < F.col("current_id"))
-        .select("capture_id", F.lit("superseded").alias("state"))
+        .select("capture_id")
     )
     release(usable)
 
-    marked = captures.join(superseded, "capture_id", "left").withColumn("state", F.coalesce("state", fault()))
+    bucket, position = F.bitmap_bucket_number("capture_id"), F.bitmap_bit_position("capture_id")
+    bitmaps = superseded.groupBy(bucket.alias("_bucket")).agg(F.bitmap_construct_agg(position).alias("_bitmap"))
+    if bitmaps.count() <= max_bitmaps:
+        byte = F.conv(F.hex(F.substring("_bitmap", (position / 8).cast("int") + 1, 1)), 16, 10).cast("int")
+        marked = captures.join(F.broadcast(bitmaps), bucket == F.col("_bucket"), "left")
+        is_superseded = F.getbit(byte, (position % 8).cast("int")) == 1
+    else:
+        flagged = superseded.withColumn("_superseded", F.lit(True))
+        marked = captures.join(flagged.hint("shuffle_hash"), "capture_id", "left")
+        is_superseded = F.col("_superseded")
+    marked = marked.select(*captures.columns, F.when(is_superseded, "superseded").otherwise(fault()).alias("state"))
+
     current_body = F.when(F.col("state").isNull(), F.col("body"))
     current_only = marked.withColumns({"original": F.col("body"), "body": current_body})
     parsed = with_contents(current_only, ["malformed"], readers_of(["malformed"])).withColumn("body", F.col("original"))

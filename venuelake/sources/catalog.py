@@ -18,7 +18,6 @@ from pyspark.sql.types import StringType, StructType
 
 from venuelake.schemas import SCHEMAS
 from venuelake.sources.files import SharedPath
-from venuelake.sources.workspace import new_folder
 
 # The mark that counts how often rows have come in from outside.
 ADOPTIONS = "adoptions"
@@ -103,10 +102,6 @@ class Transaction(Snapshot):
         if touched:
             self._swap_folders(name, touched, change(reader.parquet(*touched)).select(self._schema(name).names))
 
-    def append_unseen(self, name: str, rows: DataFrame, key: list[str]) -> DataFrame:
-        """Add the rows whose key the table does not have yet."""
-        return self.append(name, self.unseen(name, rows, key))
-
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Swap a table's rows for new ones and return them as written."""
         folder, written = self._write(name, rows)
@@ -171,8 +166,3 @@ class Catalog:
                 if not changes.has(name):
                     changes.adopt(name, f"{data_dir}/{name}.parquet")
         return self
-
-
-def trial_catalog(spark: SparkSession, data_dir: str, *tables: str) -> Catalog:
-    """A new catalog in the shared folder that starts from some of a data folder's tables."""
-    return Catalog(spark, new_folder(spark, "catalog")).adopt(data_dir, tables)
