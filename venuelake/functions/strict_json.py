@@ -17,9 +17,6 @@ On its own, ``from_json`` falls short of that in three ways, which this module m
   Numbers, booleans and ambiguous strings are therefore first *marked*: ``"=1.50"``, ``"=[1]"``.
 * One misshapen element loses the rest of its list. The few documents in which it reports trouble are
   therefore read again, field by field.
-
-The expressions are assembled as SQL text, because a layout has hundreds of nodes and every
-``Column`` call is a trip to the JVM.
 """
 
 from collections.abc import Callable
@@ -28,7 +25,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from venuelake.functions.columns import ColumnOrName
+from venuelake.functions.columns import ColumnOrName, let
 
 _CHARACTERS = r'(?>[^"\\]*)(?:\\.[^"\\]*)*+'
 _AMBIGUOUS_START = r"[{\[=]|\\u00(?i:7b|5b|3d)"
@@ -44,55 +41,60 @@ _NEXT_MARKED = (
 _CLOSING_KEY = "end of the enclosed document"
 # Without these options, from_json silently gives null for a very long string or a very deep document.
 NO_LIMITS = {"maxStringLen": "2000000000", "maxNestingDepth": "2000000000"}
-_NO_LIMITS = ", ".join(f"'{option}', '{value}'" for option, value in NO_LIMITS.items())
-_STRICT = f"""{_NO_LIMITS}, 'maxNumLen', '2000000000', 'columnNameOfCorruptRecord', '_corrupt',
-    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'"""
+_STRICT = {
+    **NO_LIMITS,
+    "maxNumLen": "2000000000",
+    "columnNameOfCorruptRecord": "_corrupt",
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
+_DECIMAL_TEXT = r"(?U)\A\s*+(-?[0-9]+(?:\.[0-9]+)?)\s*+\z"
+_JSON_WHITE_SPACE = " \t\r\n"
 
 
 @dataclass(frozen=True)
 class Leaf:
-    """How to read one value: ``decode`` maps the SQL of the marked value to the SQL of the result."""
+    """How to read one value: ``decode`` turns the marked value into the result."""
 
-    decode: Callable[[str], str]
+    decode: Callable[[Column], Column]
     is_list: bool = False
 
 
 Layout = Leaf | list | dict
 
 
-def _is_container(value: str) -> str:
-    return f"(startswith({value}, '{{') OR startswith({value}, '['))"
+def _is_container(value: Column) -> Column:
+    return value.startswith("{") | value.startswith("[")
 
 
-def _is_literal(value: str) -> str:
-    return f"(startswith({value}, '=') AND substring({value}, 2, 1) NOT IN ('{{', '[', '='))"
+def _is_literal(value: Column) -> Column:
+    return value.startswith("=") & ~value.substr(2, 1).isin("{", "[", "=")
 
 
-def _text(value: str) -> str:
-    return f"""CASE WHEN startswith({value}, '=') THEN substring({value}, 2)
-        WHEN NOT {_is_container(value)} THEN {value} END"""
+def _text(value: Column) -> Column:
+    return F.when(value.startswith("="), F.substr(value, F.lit(2))).when(~_is_container(value), value)
 
 
-def _number(value: str) -> str:
-    return rf"""try_cast(
-        if(startswith({value}, '='), substring({value}, 2),
-           regexp_extract({value}, r'(?U)\A\s*+(-?[0-9]+(?:\.[0-9]+)?)\s*+\z', 1)) AS double)"""
+def _number(value: Column) -> Column:
+    written_as_text = F.regexp_extract(value, _DECIMAL_TEXT, 1)
+    return F.when(value.startswith("="), F.substr(value, F.lit(2))).otherwise(written_as_text).try_cast("double")
 
 
-def _container(value: str) -> str:
-    return f"""CASE WHEN NOT {_is_container(value)} THEN NULL
-        WHEN contains({value}, '"=') THEN regexp_replace({value}, r'{_NEXT_MARKED}', '$1$2$3$4')
-        ELSE {value} END"""
+def _container(value: Column) -> Column:
+    unmarked = F.when(value.contains('"='), F.regexp_replace(value, _NEXT_MARKED, "$1$2$3$4")).otherwise(value)
+    return F.when(_is_container(value), unmarked)
 
 
-def _source(value: str) -> str:
-    return f"""CASE WHEN {_is_literal(value)} THEN substring({value}, 2)
-        WHEN {_is_container(value)} THEN {_container(value)}
-        ELSE btrim(to_json(array({_text(value)})), '[]') END"""
+def _source(value: Column) -> Column:
+    return (
+        F.when(_is_literal(value), F.substr(value, F.lit(2)))
+        .when(_is_container(value), _container(value))
+        .otherwise(quote(_text(value)))
+    )
 
 
-def _texts(values: str) -> str:
-    return f"coalesce(filter(transform({values}, x -> {_text('x')}), x -> x IS NOT NULL), array())"
+def _texts(values: Column) -> Column:
+    return F.coalesce(F.filter(F.transform(values, _text), lambda text: text.isNotNull()), F.array())
 
 
 TEXT = Leaf(_text)
@@ -101,16 +103,16 @@ TEXT = Leaf(_text)
 TEXTS = Leaf(_texts, is_list=True)
 """The scalars of a list as text; other elements are skipped."""
 
-STRING = Leaf(lambda value: f"if({_is_literal(value)}, NULL, {_text(value)})")
+STRING = Leaf(lambda value: F.when(~_is_literal(value), _text(value)))
 """A string's content; numbers and booleans are null."""
 
 NUMBER = Leaf(_number)
 """A JSON number, or plain decimal text."""
 
-FLAG = Leaf(lambda value: f"{value} <=> '=true'")
+FLAG = Leaf(lambda value: value.eqNullSafe("=true"))
 """Whether the value is JSON ``true``."""
 
-NOT_NULL = Leaf(lambda value: f"{value} IS NOT NULL")
+NOT_NULL = Leaf(lambda value: value.isNotNull())
 """Whether there is a value of any shape."""
 
 CONTAINER = Leaf(_container)
@@ -122,22 +124,37 @@ SOURCE = Leaf(_source)
 
 def one_or_many(element: Leaf) -> Leaf:
     """A list, where a single value stands for a list of one."""
-    return Leaf(lambda value: f"transform(coalesce({_elements(value)}, array({value})), x -> {element.decode('x')})")
+    return Leaf(lambda value: F.transform(F.coalesce(_elements(value), F.array(value)), element.decode))
 
 
 def views(**leaves: Leaf) -> Leaf:
     """The same value read in several ways, as a struct."""
-    return Leaf(lambda value: _struct({name: leaf.decode(value) for name, leaf in leaves.items()}))
+    return Leaf(lambda value: F.struct([leaf.decode(value).alias(name) for name, leaf in leaves.items()]))
 
 
 def embedded(layout: Layout) -> Leaf:
     """A string that holds a JSON document of its own."""
-    return Leaf(lambda value: f"{_parse(_text(value), layout)}.value")
+    return Leaf(lambda value: read(_text(value), layout))
 
 
 def parse(text: ColumnOrName, layout: Layout) -> Column:
     """``struct<shape, value>``: the text's :func:`shape` and its content in the given layout."""
-    return _apply(text, _parse("text", layout))
+
+    def read_marked(marked: Column) -> Column:
+        outline = _shape(marked).alias("shape")
+        second_reading = F.struct(outline, _field_by_field(marked, layout).alias("content"))
+
+        def either_reading(envelope: Column) -> Column:
+            first_reading = F.struct(outline, envelope["members"]["content"].alias("content"))
+            return F.when(_is_intact(envelope), first_reading).when(_is_json(marked), second_reading)
+
+        return let(_envelope(marked, _schema(layout)), either_reading)
+
+    def decode(document: Column) -> Column:
+        return F.struct(document["shape"].alias("shape"), _decode(document["content"], layout).alias("value"))
+
+    marked_text = F.regexp_replace(F.ltrim(text, F.lit(_JSON_WHITE_SPACE)), _NEXT_TO_MARK, '$1"=$2$3"')
+    return let(let(marked_text, read_marked), decode)
 
 
 def read(text: ColumnOrName, layout: Layout) -> Column:
@@ -152,7 +169,7 @@ def strings(text: ColumnOrName) -> Column:
 
 def shape(text: ColumnOrName) -> Column:
     """``object``, ``list`` or ``scalar``; null unless the text is exactly one strict JSON value."""
-    return _apply(text, f"if({_is_json('text')}, {_shape(_from_first_token('text'))}, NULL)")
+    return let(F.ltrim(text, F.lit(_JSON_WHITE_SPACE)), lambda trimmed: F.when(_is_json(trimmed), _shape(trimmed)))
 
 
 def quote(text: ColumnOrName) -> Column:
@@ -166,20 +183,6 @@ def build_object(members: Column, key: Callable[[Column], Column], source: Calla
     return F.concat(F.lit("{"), F.array_join(rendered, ","), F.lit("}"))
 
 
-def _parse(text: str, layout: Layout) -> str:
-    def document(content: str) -> str:
-        return _struct({"shape": _shape("marked"), "content": content})
-
-    either_reading = f"""CASE WHEN {_is_intact("envelope")} THEN {document("envelope.members.content")}
-        WHEN {_is_json("marked")} THEN {document(_field_by_field("marked", layout))} END"""
-    marked = f"""regexp_replace({_from_first_token(text)}, r'{_NEXT_TO_MARK}', '$1"=$2$3"')"""
-    return _let(
-        _let(marked, "marked", _let(_envelope("marked", _schema(layout)), "envelope", either_reading)),
-        "document",
-        _struct({"shape": "document.shape", "value": _decode("document.content", layout)}),
-    )
-
-
 def _schema(layout: Layout) -> str:
     """The layout as a schema for ``from_json``, with every scalar as its marked string."""
     if isinstance(layout, Leaf):
@@ -191,79 +194,62 @@ def _schema(layout: Layout) -> str:
     return "struct<" + ", ".join(f"`{name}`: {_schema(field)}" for name, field in layout.items()) + ">"
 
 
-def _field_by_field(text: str, layout: Layout) -> str:
+def _field_by_field(text: Column, layout: Layout) -> Column:
     """The value of :func:`_schema` again, without ever asking ``from_json`` for a shape that is not there."""
     if isinstance(layout, Leaf):
         return _elements(text) if layout.is_list else text
     if isinstance(layout, list):
-        return f"transform({_elements(text)}, part -> {_field_by_field('part', layout[0])})"
+        return F.transform(_elements(text), lambda part: _field_by_field(part, layout[0]))
     if "*" in layout:
-        members = _from_json(text, "map<string, string>")
-        found = f"transform_values({members}, (key, part) -> {_field_by_field('part', layout['*'])})"
+        members = F.from_json(text, "map<string, string>", NO_LIMITS)
+        found = F.transform_values(members, lambda _, part: _field_by_field(part, layout["*"]))
     else:
-        parts = {name: f"{_from_json(text, f'struct<`{name}`: string>')}.`{name}`" for name in layout}
-        found = _struct({name: _field_by_field(part, layout[name]) for name, part in parts.items()})
-    return f"if(startswith({text}, '{{'), {found}, NULL)"
+        parts = {name: F.from_json(text, f"struct<`{name}`: string>", NO_LIMITS)[name] for name in layout}
+        found = F.struct([_field_by_field(part, layout[name]).alias(name) for name, part in parts.items()])
+    return F.when(text.startswith("{"), found)
 
 
-def _decode(value: str, layout: Layout) -> str:
+def _decode(value: Column, layout: Layout) -> Column:
     """The result in the layout's own types, from a value of :func:`_schema`."""
     if isinstance(layout, Leaf):
         return layout.decode(value)
     if isinstance(layout, list):
-        return f"coalesce(transform({value}, element -> {_decode('element', layout[0])}), array())"
+        return F.coalesce(F.transform(value, lambda element: _decode(element, layout[0])), F.array())
     if "*" in layout:
-        entry = _struct({"key": "entry.key", "value": _decode("entry.value", layout["*"])})
-        return f"coalesce(transform({_last_per_key(value)}, entry -> {entry}), array())"
-    fields = {name: _decode(f"{value}.`{name}`", field) for name, field in layout.items()}
-    return _struct({**fields, "present": f"{value} IS NOT NULL"})
+        entries = F.transform(
+            _last_per_key(value),
+            lambda entry: F.struct(entry["key"].alias("key"), _decode(entry["value"], layout["*"]).alias("value")),
+        )
+        return F.coalesce(entries, F.array())
+    fields = [_decode(value[name], field).alias(name) for name, field in layout.items()]
+    return F.struct(*fields, value.isNotNull().alias("present"))
 
 
-def _last_per_key(members: str) -> str:
+def _last_per_key(members: Column) -> Column:
     """A map's entries. ``from_json`` keeps every repeat of a key, of which the last value counts."""
-    keys, entries = f"array_distinct(map_keys({members}))", f"map_entries({members})"
-    return f"""if(size({keys}) = size({members}), {entries},
-        transform({keys}, name -> element_at(filter({entries}, pair -> pair.key = name), -1)))"""
+    keys, entries = F.array_distinct(F.map_keys(members)), F.map_entries(members)
+    last_entries = F.transform(keys, lambda key: F.element_at(F.filter(entries, lambda pair: pair["key"] == key), -1))
+    return F.when(F.size(keys) == F.size(members), entries).otherwise(last_entries)
 
 
-def _envelope(text: str, schema: str) -> str:
-    enclosed = f"""concat('{{"members":{{"content":', {text}, ',"{_CLOSING_KEY}":null}}}}')"""
-    return _from_json(enclosed, f"struct<members: map<string, {schema}>, _corrupt: string>", _STRICT)
+def _envelope(text: Column, schema: str) -> Column:
+    enclosed = F.concat(F.lit('{"members":{"content":'), text, F.lit(f',"{_CLOSING_KEY}":null}}}}'))
+    return F.from_json(enclosed, f"struct<members: map<string, {schema}>, _corrupt: string>", _STRICT)
 
 
-def _is_intact(envelope: str) -> str:
-    return f"({envelope}._corrupt IS NULL AND map_keys({envelope}.members) <=> array('content', '{_CLOSING_KEY}'))"
+def _is_intact(envelope: Column) -> Column:
+    return envelope["_corrupt"].isNull() & F.map_keys(envelope["members"]).eqNullSafe(F.lit(["content", _CLOSING_KEY]))
 
 
-def _is_json(text: str) -> str:
+def _is_json(text: Column) -> Column:
     """Only a single value can stand both after a key and inside a list. Both copies are skipped, not kept."""
-    twice = f"""concat('{{"member":', {text}, ',"list":[', {text}, ']}}')"""
-    return _let(_envelope(twice, "struct<nothing: string>"), "checked", _is_intact("checked"))
-
-
-def _shape(text: str) -> str:
-    return f"CASE left({text}, 1) WHEN '{{' THEN 'object' WHEN '[' THEN 'list' ELSE 'scalar' END"
-
-
-def _from_first_token(text: str) -> str:
-    return rf"trim(LEADING ' \t\r\n' FROM {text})"
-
-
-def _elements(text: str) -> str:
-    return f"if(startswith({text}, '['), {_from_json(text, 'array<string>')}, NULL)"
-
-
-def _from_json(text: str, schema: str, options: str = _NO_LIMITS) -> str:
-    return f"from_json({text}, '{schema}', map({options}))"
-
-
-def _struct(fields: dict[str, str]) -> str:
-    return "named_struct(" + ", ".join(f"'{name}', {value}" for name, value in fields.items()) + ")"
+    twice = F.concat(F.lit('{"member":'), text, F.lit(',"list":['), text, F.lit("]}"))
+    return let(_envelope(twice, "struct<nothing: string>"), _is_intact)
 
 
-def _let(value: str, name: str, body: str) -> str:
-    return f"transform(array({value}), {name} -> {body})[0]"
+def _shape(text: Column) -> Column:
+    return F.when(text.startswith("{"), "object").when(text.startswith("["), "list").otherwise("scalar")
 
 
-def _apply(text: ColumnOrName, body: str) -> Column:
-    return F.call_function("transform", F.array(text), F.expr(f"text -> {body}"))[0]
+def _elements(text: Column) -> Column:
+    return F.when(text.startswith("["), F.from_json(text, "array<string>", NO_LIMITS))
