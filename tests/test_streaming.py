@@ -3,12 +3,13 @@
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.expected import expected_rows
 from tests.helpers import assert_same_rows, rows_of, table
 from venuelake.jobs import streams
 from venuelake.jobs.loading import outcomes
-from venuelake.schemas import CATALOG_TABLES
+from venuelake.schemas import CATALOG_TABLES, SCHEMAS
 from venuelake.sources.files import SharedPath
 
 # The query that states the result: the input table, the job and how to read what it keeps.
@@ -37,7 +38,7 @@ def test_a_crash_between_the_write_and_the_saved_progress_counts_nothing_twice(
     half = len(rows) // 2
 
     def run():
-        job(streams.read_arrivals(spark, str(inbox), source), catalog).awaitTermination()
+        job(spark.readStream.schema(SCHEMAS[source]).parquet(str(inbox)), catalog).awaitTermination()
 
     def publish_and_crash(path, content, publish=SharedPath.publish_text):
         publish(path, content)
@@ -54,7 +55,7 @@ def test_a_crash_between_the_write_and_the_saved_progress_counts_nothing_twice(
     expected = expected_rows(name, small_data_dir)
     assert_same_rows(read(catalog.snapshot()).select(*expected[0]), expected)
     for stored_table in CATALOG_TABLES:
-        assert catalog.read(stored_table).groupBy("id").count().where("count > 1").isEmpty()
+        assert catalog.read(stored_table).groupBy("id").count().where(F.col("count") > 1).isEmpty()
 
 
 def test_compaction_keeps_each_keys_newest_row(spark, catalog):

@@ -122,8 +122,10 @@ def archive_captures(catalog: Catalog, options: argparse.Namespace) -> None:
 def follow_stream(catalog: Catalog, options: argparse.Namespace) -> None:
     """Process the files that arrive in a folder, resuming where the last run stopped."""
     table, job = STREAMS[options.job]
-    stream = streams.read_arrivals(catalog.spark, options.inbox, table, options.files_per_batch)
-    job(stream, catalog, options.every).awaitTermination()
+    reader = catalog.spark.readStream.schema(SCHEMAS[table])
+    if options.files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", options.files_per_batch)
+    job(reader.parquet(options.inbox), catalog, options.every).awaitTermination()
 
 
 def train_model(catalog: Catalog, options: argparse.Namespace) -> None:

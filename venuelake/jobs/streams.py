@@ -1,13 +1,15 @@
 """Structured Streaming jobs that keep catalog tables up to date while files arrive.
 
-The queries replay a stored table through a job and return the table that it keeps.
+A job saves its progress inside the catalog, and a batch that it sees twice changes nothing. It stops when
+it has caught up, unless ``every`` gives an interval such as ``"1 minute"``. The queries replay a stored
+table through a job and return the table that it keeps.
 
 No aggregate has a watermark, because a row counts however late it comes. State therefore grows with the
 number of keys, and a cluster should keep it in RocksDB (``spark.sql.streaming.stateStore.providerClass``).
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from venuelake.jobs import merging
 from venuelake.jobs.loading import added_cells, load, outcomes
-from venuelake.jobs.pages import RESTAURANT_KINDS, walk_gallery
+from venuelake.jobs.pages import RESTAURANT_KINDS
 from venuelake.operators import captures as capture_ops
 from venuelake.operators.relational import last_per_key, lookup
 from venuelake.schemas import CATALOG_TABLES, SCHEMAS
@@ -60,11 +62,17 @@ class KeyedTable:
     def follow(self, stream: DataFrame, catalog: Catalog, every: str | None = None) -> StreamingQuery:
         """Keep the table equal to a streaming aggregation over its key."""
 
-        def commit(batch: DataFrame) -> None:
+        def commit(batch: DataFrame, _batch_id: int) -> None:
             with catalog.transaction() as changes:
                 self.upsert(changes, batch)
 
-        return start_stream(stream, catalog, self.name, commit, every)
+        return (
+            stream.writeStream.outputMode("update")
+            .foreachBatch(commit)
+            .option("checkpointLocation", f"{catalog.root}/streams/{self.name}")
+            .trigger(processingTime=every, availableNow=None if every else True)
+            .start()
+        )
 
 
 CRAWL_HEALTH = KeyedTable("crawl_health", ("provider", "hour_start"))
@@ -78,7 +86,8 @@ def stream_load_records(spark: SparkSession, data_dir: str) -> DataFrame:
     inbox = new_folder(spark, "inbox")
     records = spark.read.schema(SCHEMAS["spider_records"]).parquet(f"{data_dir}/spider_records.parquet")
     for _ in deliver_in_order(records, "record_id", inbox):
-        follow_records(read_arrivals(spark, inbox, "spider_records"), catalog).awaitTermination()
+        arriving = spark.readStream.schema(SCHEMAS["spider_records"]).parquet(inbox)
+        follow_records(arriving, catalog).awaitTermination()
     return outcomes(catalog.snapshot())
 
 
@@ -88,7 +97,7 @@ def stream_widen_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog = Catalog(spark, new_folder(spark, "catalog")).adopt(data_dir, [*CATALOG_TABLES, "geocodes"])
     inbox = new_folder(spark, "inbox")
     for _ in deliver_in_order(records, "record_id", inbox):
-        arriving = read_arrivals(spark, inbox, "spider_records")
+        arriving = spark.readStream.schema(SCHEMAS["spider_records"]).parquet(inbox)
         follow_records(arriving, catalog, widen=True).awaitTermination()
     tables = catalog.snapshot()
     return added_cells(tables, "restaurants").union(added_cells(tables, "menu_items")).where(F.col("column_name") != "")
@@ -132,7 +141,12 @@ def follow_records(
     so a batch that is replayed after a crash adds nothing. With ``widen``, new fields become columns
     while the stream runs.
     """
-    return start_stream(records, catalog, "load_records", lambda batch: load(catalog, batch, widen=widen), every)
+    return (
+        records.writeStream.foreachBatch(lambda batch, _: load(catalog, batch, widen=widen))
+        .option("checkpointLocation", f"{catalog.root}/streams/load_records")
+        .trigger(processingTime=every, availableNow=None if every else True)
+        .start()
+    )
 
 
 def watch_crawl_health(captures: DataFrame, catalog: Catalog, every: str | None = None) -> StreamingQuery:
@@ -192,13 +206,20 @@ def assemble_restaurants(
     """
     pages_table = KeyedTable(f"{provider}_pages", (*_RESTAURANT, "kind", "page_no"))
 
-    def commit(batch: DataFrame) -> None:
+    def commit(batch: DataFrame, _batch_id: int) -> None:
         with catalog.transaction() as changes:
             touched = pages_table.upsert(changes, batch).select(*_RESTAURANT).distinct()
             pages = pages_table.newest(lookup(changes.read(pages_table.name), touched, _RESTAURANT, "left_semi"))
             progress_table(provider).upsert(changes, _progress(pages))
 
-    return start_stream(_page_summaries(captures, provider), catalog, pages_table.name, commit, every)
+    return (
+        _page_summaries(captures, provider)
+        .writeStream.outputMode("update")
+        .foreachBatch(commit)
+        .option("checkpointLocation", f"{catalog.root}/streams/{pages_table.name}")
+        .trigger(processingTime=every, availableNow=None if every else True)
+        .start()
+    )
 
 
 def _page_summaries(captures: DataFrame, provider: str) -> DataFrame:
@@ -222,49 +243,36 @@ def _page_summaries(captures: DataFrame, provider: str) -> DataFrame:
 
 
 def _progress(pages: DataFrame) -> DataFrame:
-    photo_page = F.when(F.col("kind") == "photos", F.struct("page_no", "has_next", "image_count"))
-    restaurants = pages.groupBy(*_RESTAURANT).agg(
-        F.min(F.when(F.col("kind") == "listing", F.col("first_capture_id"))).alias("listing_capture_id"),
-        F.max(F.when(F.col("kind") == "detail", F.col("capture_id"))).alias("detail_capture_id"),
-        F.collect_list(photo_page).alias("gallery"),
+    """A gallery is complete if no page is missing up to the first one that announces no further page."""
+    is_photo_page = (F.col("kind") == "photos") & (F.col("page_no") >= 1)
+    closing_pages = pages.where(is_photo_page & ~F.col("has_next"))
+    gallery_ends = closing_pages.groupBy(*_RESTAURANT).agg(F.min("page_no").alias("last_page"))
+    in_gallery = is_photo_page & (F.col("page_no") <= F.col("last_page"))
+    restaurants = (
+        lookup(pages, gallery_ends, _RESTAURANT)
+        .groupBy(*_RESTAURANT)
+        .agg(
+            F.min(F.when(F.col("kind") == "listing", F.col("first_capture_id"))).alias("listing_capture_id"),
+            F.max(F.when(F.col("kind") == "detail", F.col("capture_id"))).alias("detail_capture_id"),
+            F.count_if(in_gallery).eqNullSafe(F.max("last_page")).alias("complete"),
+            F.sum(F.when(in_gallery, F.col("image_count"))).cast("int").alias("images"),
+        )
     )
-    image_count = F.aggregate("gallery.visited.image_count", F.lit(0), lambda total, count: total + count)
     state = (
         F.when(F.col("listing_capture_id").isNull(), "no_listing")
         .when(F.col("detail_capture_id").isNull(), "no_detail")
-        .when(~F.col("gallery.complete"), "gallery_incomplete")
+        .when(~F.col("complete"), "gallery_incomplete")
         .otherwise("ready")
     )
-    return restaurants.withColumn("gallery", walk_gallery(F.col("gallery"))).select(
+    return restaurants.select(
         *_RESTAURANT,
         "listing_capture_id",
         "detail_capture_id",
-        F.when(F.col("gallery.complete"), image_count).alias("image_count"),
+        F.when(F.col("complete"), F.col("images")).alias("image_count"),
         state.alias("state"),
     )
 
 
-def start_stream(
-    stream: DataFrame, catalog: Catalog, name: str, handle: Callable[[DataFrame], None], every: str | None = None
-) -> StreamingQuery:
-    """Hand each batch of new or changed rows to ``handle``, which must tolerate seeing a batch twice.
-
-    Progress is saved inside the catalog under ``name``. The query stops when it has caught up, unless
-    ``every`` gives an interval such as ``"1 minute"``.
-    """
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{catalog.root}/streams/{name}")
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.foreachBatch(lambda batch, _: handle(batch)).start()
-
-
-def read_arrivals(spark: SparkSession, inbox: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the Parquet files that land in a folder, with a declared table's schema."""
-    reader = spark.readStream.schema(SCHEMAS[table])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(inbox)
-
-
 def replay(spark: SparkSession, data_dir: str, table: str, batches: int = 3) -> DataFrame:
     """A stored table as a stream of about so many batches, in no particular order.
 
@@ -279,7 +287,8 @@ def replay(spark: SparkSession, data_dir: str, table: str, batches: int = 3) ->
         rows.repartition(files, rows.columns[0]).write.parquet(folder)
         rows = spark.read.schema(SCHEMAS[table]).parquet(folder)
     session = _with_at_most(spark, tasks_worth_having)
-    return read_arrivals(session, folder, table, math.ceil(len(rows.inputFiles()) / batches))
+    files_per_batch = max(1, math.ceil(len(rows.inputFiles()) / batches))
+    return session.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
 def _with_at_most(spark: SparkSession, partitions: int) -> SparkSession:
