@@ -18,13 +18,3 @@ def let(value: ColumnOrName, body: Callable[[Column], Column]) -> Column:
     Spark does not share common subexpressions inside array lambdas or conditional branches.
     """
     return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
-def or_empty(values: ColumnOrName) -> Column:
-    """An empty array in place of null."""
-    return F.coalesce(values, F.array())
-
-
-def only(value: ColumnOrName) -> Column:
-    """An array of just this value, or an empty one for null."""
-    return F.array_compact(F.array(value))

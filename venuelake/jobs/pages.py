@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuelake.functions import hours, html_fields, json_leaves, urls
-from venuelake.functions.columns import let, or_empty
+from venuelake.functions.columns import let
 from venuelake.functions.html_fields import every, first
 from venuelake.operators.captures import ENTITY_KEY, read_pages
 from venuelake.operators.relational import lookup
@@ -226,15 +226,15 @@ def assemble_restaurants(pages: DataFrame) -> DataFrame:
         .when(F.col("provider").isin(with_galleries) & F.col("gallery").isNull(), "gallery_incomplete")
     )
     facts = {name: F.coalesce(f"listed.{name}", f"detailed.{name}") for name in FACT_TYPES}
-    facts["types"] = or_empty(facts["types"])
-    facts["images"] = or_empty(F.coalesce("gallery", facts["images"]))
+    facts["types"] = F.coalesce(facts["types"], F.array())
+    facts["images"] = F.coalesce("gallery", facts["images"], F.array())
     return lookup(candidates, complete, ENTITY_KEY).select(
         *ENTITY_KEY,
         "kind",
         "capture_id",
         "pos",
         *(value.alias(name) for name, value in facts.items()),
-        or_empty("hours").alias("hours"),
+        F.coalesce("hours", F.array()).alias("hours"),
         "scraping_date",
         reason.alias("reason"),
     )

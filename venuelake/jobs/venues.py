@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuelake.functions import geo, text
-from venuelake.functions.columns import let, or_empty
+from venuelake.functions.columns import let
 from venuelake.jobs.merging import links_by_key, with_clusters
 from venuelake.operators.blocking import connect_members
 from venuelake.operators.relational import lookup, with_computed
@@ -243,7 +243,7 @@ def _memberships(distinct: DataFrame) -> DataFrame:
     places = F.concat(
         F.array([place(key, has_point, seeks=~has_street) for key in cells]),
         F.array([place(key, has_point, seeks=always) for key in fine_cells]),
-        F.flatten(F.transform(or_empty(doorsteps("address_words")), street_places)),
+        F.flatten(F.transform(F.coalesce(doorsteps("address_words"), F.array()), street_places)),
     )
     placed = distinct.where(_is_identifiable()).select("id", "core_name", F.inline(F.array_compact(places)))
     # Spellings multiply the rows, so they are only worked out for places where someone may find another.

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from venuelake.functions import hours, text, urls
-from venuelake.functions.columns import let, only
+from venuelake.functions.columns import let
 from venuelake.functions.html_fields import every, first
 from venuelake.providers import base
 
@@ -55,7 +55,7 @@ class Detail(base.PageReader):
             name=text.trim(self.html("name")),
             address=base.clean_address(self.html("address")),
             rating=text.to_number(self.html("rating")),
-            types=only(text.trim(self.html("category"))),
+            types=F.array_compact(F.array(text.trim(self.html("category")))),
             url=F.col("entity_key"),
             latitude=point.latitude,
             longitude=point.longitude,

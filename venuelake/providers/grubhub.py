@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from venuelake.functions import hours, text, urls
-from venuelake.functions.columns import let, only
+from venuelake.functions.columns import let
 from venuelake.functions.strict_json import NUMBER, TEXT, TEXTS
 from venuelake.providers import base
 
@@ -107,7 +107,7 @@ class Detail(base.JsonPageReader):
     def hours(self) -> Column:
         def read(element: Column) -> Column:
             day_no = F.when(element.day_of_week.isin(*range(1, 8)), element.day_of_week.cast("int") % 7)
-            return hours.day(day_no, only(local_range(F.get(element.time_ranges, 0))))
+            return hours.day(day_no, F.array_compact(F.array(local_range(F.get(element.time_ranges, 0)))))
 
         days = F.transform(self.body["restaurant_availability.available_hours"], read)
         return hours.week_of_last_mentions(F.filter(days, lambda day: F.size(day.shifts) > 0))
@@ -120,7 +120,7 @@ class Detail(base.JsonPageReader):
                 restaurant_uuid=item.restaurant_id,
                 name=item["name"],
                 description=item.description,
-                images=only(_media_url(item.media_image)),
+                images=F.array_compact(F.array(_media_url(item.media_image))),
             ),
         )
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from venuelake.functions import hours, text, urls
-from venuelake.functions.columns import let, only
+from venuelake.functions.columns import let
 from venuelake.functions.html_fields import first
 from venuelake.functions.strict_json import FLAG, NO_LIMITS, NUMBER, TEXT, TEXTS, one_or_many
 from venuelake.providers import base
@@ -90,7 +90,7 @@ class Detail(base.PageReader):
             rating=store["aggregateRating.ratingValue"],
             types=store["servesCuisine"],
             url=store["@id"],
-            images=only(F.try_element_at(store["image"], F.lit(-1))),
+            images=F.array_compact(F.array(F.try_element_at(store["image"], F.lit(-1)))),
             latitude=store["geo.latitude"],
             longitude=store["geo.longitude"],
         )
@@ -118,7 +118,7 @@ class Detail(base.PageReader):
                 restaurant_uuid=F.col("entity_key"),
                 name=item.title,
                 description=item.itemDescription,
-                images=only(F.when(text.has_content(item.imageUrl), item.imageUrl)),
+                images=F.array_compact(F.array(F.when(text.has_content(item.imageUrl), item.imageUrl))),
             ),
         )
         return F.when(self._store.shape.isNotNull() & ~self.is_shop(), items)
