@@ -14,6 +14,8 @@ _CUES = r"(?i)licen[cs]|right|under|permi|distribut|warrant|liab|endorse|adverti
 # An unknown sentence with one of these is worth a person's attention.
 _LEGAL_TERMS = r"\b(licens\w+|copyright\w*|redistribut\w+|warrant(y|ies))\b"
 _SENTENCE_END = r"(?<=[.!?;])(?<!\b[vV]\.)\s+|\n\s*\n"
+# A tag such as "SPDX-License-Identifier: MIT" has no full stop, and its line is a sentence of its own.
+_TAG_LINE = r"(?im)^[^\p{L}\v]*+((?:spdx-)?licen[cs]e(?:-identifier)?:\h*+\S.*)"
 
 # The patterns below match normalised sentences: lower case, with single spaces in place of punctuation.
 _GRANT = (
@@ -60,9 +62,15 @@ SENTENCES = {
     "UnderMozilla2": _GRANT + r"(mozilla public|mpl)" + _VERSION + "2",
     "UnderEclipse2": _GRANT + r"(eclipse public|epl)" + _VERSION + "2",
     "UnderMit": _GRANT + r"mit(?= license| style| or | and |$)",
-    "UnderIsc": _GRANT + r"isc(?= license|$)",
+    "UnderMit0": _GRANT + r"mit (0|no attribution)",
+    "UnderIsc": _GRANT + r"isc(?= license| or | and |$)",
+    "UnderZlib": _GRANT + r"zlib(?= license| or | and |$)",
+    "UnderBoost": _GRANT + r"(boost software license|bsl 1 0)",
+    "UnderUnlicense": _GRANT + r"unlicense",
+    "UnderBsd0": _GRANT + r"(0bsd|bsd zero clause|zero clause bsd)",
     "UnderBsd2": _GRANT + r"(bsd 2 clause|(2 clause|simplified) bsd)",
     "UnderBsd3": _GRANT + r"(bsd 3 clause|(3 clause|new|modified) bsd)",
+    "UnderBsd4": _GRANT + r"(bsd 4 clause|(4 clause|original) bsd)",
     "UnderCc0": _GRANT + r"(cc0|creative commons zero)",
     "UnderCcBy": _GRANT + rf"{_CC_BY}(?! ({_NC}|{_SA}|{_ND})\b)",
     "UnderCcBySa": _GRANT + rf"{_CC_BY} {_SA}",
@@ -78,15 +86,15 @@ SENTENCES = {
 # Licence, terms, and the consecutive identifiers that state it. A rule uses up what it matches, so a
 # licence that extends another stands before it. Creative Commons licences are named without a version.
 RULES = (
-    ("BSD-4-Clause", "permissive", "BsdGrant BsdSource BsdBinary BsdAdvertising BsdEndorsement"),
+    ("BSD-4-Clause", "permissive", "BsdGrant BsdSource BsdBinary BsdAdvertising BsdEndorsement|UnderBsd4"),
     ("BSD-3-Clause", "permissive", "BsdGrant BsdSource BsdBinary BsdEndorsement|UnderBsd3"),
     ("BSD-2-Clause", "permissive", "BsdGrant BsdSource BsdBinary|UnderBsd2"),
     ("MIT", "permissive", "MitGrant MitNotice|UnderMit"),
-    ("MIT-0", "permissive", "MitGrant AsIs"),
+    ("MIT-0", "permissive", "MitGrant AsIs|UnderMit0"),
     ("ISC", "permissive", "IscGrant IscNotice|UnderIsc"),
-    ("0BSD", "permissive", "IscGrant AsIs"),
-    ("Zlib", "permissive", "ZlibGrant ZlibOrigin"),
-    ("BSL-1.0", "permissive", "BoostGrant"),
+    ("0BSD", "permissive", "IscGrant AsIs|UnderBsd0"),
+    ("Zlib", "permissive", "ZlibGrant ZlibOrigin|UnderZlib"),
+    ("BSL-1.0", "permissive", "BoostGrant|UnderBoost"),
     ("Apache-2.0", "permissive", "UnderApache2"),
     ("AGPL-3.0", "copyleft", "UnderAgpl"),
     ("LGPL-3.0", "copyleft", "UnderLgpl Version3|UnderLgpl3"),
@@ -104,7 +112,7 @@ RULES = (
     ("CC-BY-SA", "copyleft", "UnderCcBySa"),
     ("CC-BY", "permissive", "UnderCcBy"),
     ("CC0-1.0", "public_domain", "UnderCc0"),
-    ("Unlicense", "public_domain", "Unencumbered PublicDomain"),
+    ("Unlicense", "public_domain", "Unencumbered PublicDomain|UnderUnlicense"),
     ("Public-Domain", "public_domain", "PublicDomain"),
     # Open licences often follow this phrase; only without one does it reserve everything.
     ("All-Rights-Reserved", "reserved", "AllRights(?!(?: Copyright| AllRights| Unknown)*+ <)"),
@@ -138,8 +146,9 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
         fallback = F.when(sentence.rlike(_LEGAL_TERMS), "Unknown")
         return F.when(sentence.isNotNull(), F.coalesce(F.nullif(F.array_join(names, " "), F.lit("")), fallback))
 
+    spaced = F.regexp_replace("text", _TAG_LINE, "\n\n$1\n\n")
     # List numbers are not sentences. Any other sentence leaves a dot, which keeps a rule from spanning it.
-    sentences = F.filter(F.split("text", _SENTENCE_END), lambda sentence: sentence.rlike(r"\p{L}{2}"))
+    sentences = F.filter(F.split(spaced, _SENTENCE_END), lambda sentence: sentence.rlike(r"\p{L}{2}"))
     identifiers = F.array_join(F.transform(F.transform(sentences, normalise), identify), " ", null_replacement=".")
     sequence = F.when(F.col("text").rlike(_CUES), identifiers).otherwise("")
 
