@@ -93,6 +93,18 @@ def test_every_written_record_is_a_gzip_member_of_its_own(spark, tmp_path):
     assert record_bytes(warc.read_warc_files(spark, f"{tmp_path}/out")) == record_bytes(records)
 
 
+def test_null_parts_of_a_record_are_empty(spark, tmp_path):
+    header = b"WARC/1.1\r\nWARC-Type: metadata\r\nContent-Length: 0\r\n\r\n"
+    schema = "position long, warc_header binary, http_header binary, payload binary, payload_key int"
+    records = spark.createDataFrame([(None, header, None, None, 1), (None,) * 5], schema)
+    for _ in range(2):
+        warc.store_records(records, f"{tmp_path}/archive")
+    assert record_bytes(warc.restore_records(spark, f"{tmp_path}/archive")) == [b"", header]
+
+    warc.write_warc_files(records, f"{tmp_path}/out")
+    assert record_bytes(warc.read_warc_files(spark, f"{tmp_path}/out")) == [header]
+
+
 def test_damage_fails_the_job(spark, tmp_path):
     # The payloads and the file are corrupted on purpose.
     records = warc.response_records(spark.createDataFrame(ODD_PAGES[:1], PAGES))

@@ -23,6 +23,7 @@ from venuelake.llm.corpus import freeing_shuffles
 from venuelake.sources.files import SharedPath
 from venuelake.sources.workspace import materialize, new_folder
 
+_RECORD_PARTS = ("warc_header", "http_header", "payload")
 _RECORD_END = "\r\n\r\n"
 # Headers are edited as Latin-1, which maps every byte to one character and back.
 _BYTES_AS_TEXT = "ISO-8859-1"
@@ -78,8 +79,11 @@ def store_records(records: DataFrame, archive: str) -> None:
     Whatever the archive already holds is skipped, and so are repeated records. Payloads are written
     first, so a stopped job leaves no header without its payload and can simply be run again. The job
     fails if a response declares a base-32 SHA-1 that its payload does not have.
+
+    A null header or payload is stored as empty, a position may be null, and further columns are ignored.
     """
     spark = records.sparkSession
+    records = records.select("position", *(F.coalesce(part, F.lit(b"")).alias(part) for part in _RECORD_PARTS))
     declared = F.regexp_extract(header_field("WARC-Payload-Digest"), "^sha1:([A-Z2-7]{32})$", 1)
     is_damaged = (header_field("WARC-Type") == "response") & ~declared.isin("", _sha1_base32(F.col("payload")))
     complaint = F.concat_ws(" ", F.lit("payload does not match the digest declared by"), header_field("WARC-Record-ID"))
@@ -88,7 +92,7 @@ def store_records(records: DataFrame, archive: str) -> None:
     verified_key = F.when(is_damaged, F.raise_error(complaint)).otherwise(payload_key)
     payloads = records.select(verified_key.alias("payload_key"), "payload").dropDuplicates(["payload_key"])
     headers = records.select(
-        F.sha2(F.concat("warc_header", "http_header", "payload"), 256).alias("record_key"),
+        F.sha2(F.concat(*_RECORD_PARTS), 256).alias("record_key"),
         "position",
         "warc_header",
         "http_header",
@@ -168,6 +172,8 @@ def write_warc_files(records: DataFrame, folder: str, records_per_file: int = 10
     Every record is a gzip member of its own, so that archive tools can seek to it. The members go
     through Spark's text writer, which puts out their bytes unchanged and commits each file once,
     whatever tasks are retried.
+
+    A null HTTP header or payload is empty. A row without a WARC header is no record, and is not written.
     """
 
     @F.arrow_udf("binary")
@@ -182,8 +188,8 @@ def write_warc_files(records: DataFrame, folder: str, records_per_file: int = 10
             members.append(member[:-1])
         return pa.array(members, pa.binary())
 
-    whole_record = F.concat("warc_header", "http_header", "payload", F.lit(_RECORD_END.encode()))
-    rows = records.select(compress(whole_record).cast("string"))
+    whole_record = F.concat(*(F.coalesce(part, F.lit(b"")) for part in _RECORD_PARTS), F.lit(_RECORD_END.encode()))
+    rows = records.where(F.length("warc_header") > 0).select(compress(whole_record).cast("string"))
     rows.write.option("maxRecordsPerFile", records_per_file).text(folder, compression="none", lineSep="\0")
     SharedPath(records.sparkSession, folder).change_suffixes(".txt", ".warc.gz")
 
