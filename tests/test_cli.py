@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import capture, column, record, write_tables
 from venuelake import cli
@@ -25,7 +26,8 @@ def test_commands_take_a_catalog_from_its_start_to_a_passing_audit(spark, catalo
     assert run("init", "--data", data) == 0
     assert run("audit", "--report", tmp_path / "before") == 1
     failures = spark.read.parquet(str(tmp_path / "before"))
-    assert failures.where("column_name = 'types'").select("id", "rule", "text").collect() == [(2, "malformed", "['a']")]
+    in_types = failures.where(F.col("column_name") == "types")
+    assert in_types.select("id", "rule", "text").collect() == [(2, "malformed", "['a']")]
 
     assert run("archive", "--data", data, "--report", tmp_path / "unreadable") == 0
     assert run("ingest", "--provider", "grubhub") == 0

@@ -3,6 +3,7 @@
 from statistics import fmean
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.brute_force import values as v
 from tests.brute_force.tables import group
@@ -35,7 +36,7 @@ def test_the_matcher_agrees_with_held_out_verdicts_and_scores_new_pairs_once_loa
         {"id": 3, "name": "Wok Orly", **here},
         {"id": 4},
     ]
-    pairs = spark.range(2, 5).selectExpr("1L AS left_id", "id AS right_id")
+    pairs = spark.range(2, 5).select(F.lit(1).cast("long").alias("left_id"), F.col("id").alias("right_id"))
     featured = venues.with_features(pairs, venues.restaurant_profiles(table(spark, "restaurants", unseen)))
     loaded = venues.Matcher.load(str(tmp_path / "first" / "model"))
     same, neighbour, unknown = column(featured.withColumn("p", loaded.probability()), "p", "right_id")
@@ -44,7 +45,7 @@ def test_the_matcher_agrees_with_held_out_verdicts_and_scores_new_pairs_once_loa
 
 def test_venues_agree_with_verdicts_that_were_kept_out_of_training(spark, data_dir, tmp_path):
     reviews = spark.read.schema(SCHEMAS["match_reviews"]).parquet(f"{data_dir}/match_reviews.parquet")
-    training = reviews.where("(left_id + right_id) % 2 = 0")
+    training = reviews.where((F.col("left_id") + F.col("right_id")) % 2 == 0)
     restaurants = spark.read.schema(SCHEMAS["restaurants"]).parquet(f"{data_dir}/restaurants.parquet")
     found = rows_of(venues.write_venues(restaurants, training, str(tmp_path / "out")))
     venue, restaurants = {row["id"]: row["venue_id"] for row in found}, stored(data_dir, "restaurants")
@@ -88,7 +89,8 @@ def test_a_restaurants_own_label_never_reaches_its_prediction(spark, tmp_path):
     assert column(predictions, "predicted") == ["Greek", "Thai", "Greek"]
 
     loaded = cuisine.CuisineModel.load(spark, str(tmp_path / "out" / "model"))
-    assert_same_rows(loaded.predict(cuisine.menu_words(menu, restaurants.where("id = 3"))), predictions.where("id = 3"))
+    third = F.col("id") == 3
+    assert_same_rows(loaded.predict(cuisine.menu_words(menu, restaurants.where(third))), predictions.where(third))
 
 
 def test_chains_of_namesakes_and_addresses_with_a_suite_are_one_venue(spark, data_dir, tmp_path):

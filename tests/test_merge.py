@@ -1,6 +1,7 @@
 import hashlib
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import contents, rows_of, table, write_tables
 from venuelake.jobs import loading, merging
@@ -88,8 +89,13 @@ def test_a_later_merge_reaches_the_rows_of_restaurants_removed_earlier(spark, ca
 
 def test_a_group_too_large_to_gather_gets_the_same_uuid(spark):
     size = merging.LARGE_GROUP + 20_000
-    crowds = spark.range(-10, 2 * size - 10).selectExpr(
-        "id", "pmod(id, 2D) AS latitude", "0D AS longitude", "string(id) AS name", "'' AS address", "2D AS rating"
+    crowds = spark.range(-10, 2 * size - 10).select(
+        "id",
+        F.pmod("id", F.lit(2.0)).alias("latitude"),
+        F.lit(0.0).alias("longitude"),
+        F.col("id").cast("string").alias("name"),
+        F.lit("").alias("address"),
+        F.lit(2.0).alias("rating"),
     )
     updates = rows_of(merging.survivor_updates(merging.assign_survivors(crowds)))
     expected = {first: md5(", ".join(map(str, range(first, 2 * size - 10, 2)))) for first in (-10, -9)}

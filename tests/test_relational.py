@@ -16,7 +16,8 @@ EVERY_KEY_LOOKS_LARGE = {
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
 def test_lookup_splits_a_hot_key_even_against_its_own_aggregate(spark, settings, how):
-    rows = spark.range(60_000, numPartitions=8).selectExpr("id", "if(id % 3 = 0, -1, id) AS key")
+    key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id"))
+    rows = spark.range(60_000, numPartitions=8).withColumn("key", key)
     with settings(EVERY_KEY_LOOKS_LARGE):
         joined = relational.lookup(rows, rows.groupBy("key").count(), "key", how)
         placed = rows_of(joined.withColumn("task", F.spark_partition_id()))

@@ -68,7 +68,7 @@ def test_the_database_follows_inserts_changes_and_removals(spark):
 
 def test_an_export_survives_tasks_that_run_again_after_their_commit(spark, monkeypatch):
     def write_twice(database, name, rows, write=Database._insert):
-        write(database, name, rows.where("id < 5"))
+        write(database, name, rows.where(F.col("id") < 5))
         write(database, name, rows)
 
     database, rows = Database.from_settings(spark), spark.range(10)
