@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import capture, column, record, write_tables
 from venuelake import cli
+from venuelake.jobs import streams
 
 
 def test_commands_take_a_catalog_from_its_start_to_a_passing_audit(spark, catalog, tmp_path):
@@ -38,6 +39,14 @@ def test_commands_take_a_catalog_from_its_start_to_a_passing_audit(spark, catalo
     assert run("audit", "--report", tmp_path / "after") == 0
 
 
+def test_a_stream_that_is_run_again_reads_no_file_twice(catalog, tmp_path):
+    data = write_tables(tmp_path / "data", rating_log=[{"id": 1, "provider": "grubhub", "uuid": "a", "rating": 4.0}])
+    command = ["stream", "ratings", "--catalog", catalog.root, "--inbox", f"{data}/rating_log*"]
+    assert cli.main([*command, "--files-per-batch", "1"]) == 0
+    assert cli.main(command) == 0
+    assert streams.CURRENT_RATINGS.read(catalog.snapshot()).select("rating", "observations").collect() == [(4.0, 1)]
+
+
 def test_a_query_can_be_saved(spark, tmp_path):
     data = write_tables(tmp_path / "data", restaurants=[{"id": 1, "description": "<b>Open</b> late"}])
     assert cli.main(["query", "html_to_text", "--data", data, "--output", str(tmp_path / "out")]) == 0

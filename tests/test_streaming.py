@@ -58,6 +58,17 @@ def test_a_crash_between_the_write_and_the_saved_progress_counts_nothing_twice(
         assert catalog.read(stored_table).groupBy("id").count().where(F.col("count") > 1).isEmpty()
 
 
+def test_a_stream_with_an_interval_keeps_running_once_it_has_caught_up(spark, catalog, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    ratings = spark.readStream.schema(SCHEMAS["rating_log"]).parquet(str(tmp_path / "inbox"))
+    query = streams.track_current_ratings(ratings, catalog, every="1 second")
+    try:
+        query.processAllAvailable()
+        assert not query.awaitTermination(1)
+    finally:
+        query.stop()
+
+
 def test_compaction_keeps_each_keys_newest_row(spark, catalog):
     keyed = streams.KeyedTable("totals", ["key"], compact_after=2)
     for total, keys in enumerate([(1, 2, 3), (2, 3), (3,), (4,)]):
