@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 from tests.llm.corpora import DOCUMENTS, edited, prose, sample_texts, with_clashing_columns
 from venuelake.llm import decontamination
@@ -50,6 +51,31 @@ def test_disguised_items_are_found_and_clean_rows_are_not(spark):
     assert (similarity[1], similarity[2], similarity[3], similarity[4]) == (1, 1, 52 / 64, 55 / 58)
 
 
+def test_edited_items_are_found_exactly_as_by_comparing_every_window(spark):
+    # Made-up items with a few words replaced. A lone item gives all shingles the same weight.
+    def shingles(words):
+        return Counter(zip(words, words[1:], words[2:]))
+
+    distances = []
+    for item in (prose(1, 40), f"{prose(2, 12)} " * 3 + prose(3, 6)):
+        quotes = [edited(item, seed, 1 + seed % 4) for seed in range(400)]
+        texts = [f"{prose(100 + n, n % 30)} {quote} {prose(900 + n, n % 7)}" for n, quote in enumerate(quotes)]
+        texts += [quote.split(maxsplit=2)[2] for quote in quotes[:50]] + [f"{quote} {quote}" for quote in quotes[:50]]
+        wanted, length, expected = shingles(item.split()), len(item.split()), {}
+        for doc_id, words in enumerate(map(str.split, texts)):
+            windows = [shingles(words[start : start + length]) for start in range(max(len(words) - length, 0) + 1)]
+            scores = [(window & wanted).total() / (window | wanted).total() for window in windows]
+            if max(scores) >= 0.6:
+                expected[doc_id] = (max(scores), scores.index(max(scores)))
+
+        documents = spark.createDataFrame(list(enumerate(texts)), DOCUMENTS)
+        found = decontamination.find_leaks(documents, spark.createDataFrame([(1, item)], ITEMS)).collect()
+        assert len(found) == len(expected) < len(texts)
+        assert {row.doc_id: (row.similarity, row.first_word) for row in found} == expected
+        distances += [row.distance for row in found]
+    assert max(distances) > 15
+
+
 def test_the_index_finds_every_fingerprint_within_the_radius_once(spark):
     chance = random.Random(1)
 

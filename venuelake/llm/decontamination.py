@@ -5,6 +5,10 @@ shingles. A multi-index join finds every item of that length whose fingerprint i
 radius (Norouzi, Punjani and Fleet, "Fast Search in Hamming Space with Multi-Index Hashing", 2012), and
 the exact weighted Jaccard similarity decides.
 
+That settles unchanged quotes, but an edit can move a fingerprint beyond any radius. So every other passage
+that has one of an item's rarest shingles is compared with it window by window. A match must have one
+(the prefix filter of Chaudhuri, Ganti and Kaushik, "A Primitive Operator for Similarity Joins", 2006).
+
 A window's similarity to any item is at most the share of its weight on shingles that some item has.
 Windows that fail this test cannot match and are not fingerprinted, so clean text is only scanned.
 """
@@ -60,15 +64,43 @@ class ShingleWeights(NamedTuple):
         weights, _ = self.weigh(distinct)
         return weights @ np.minimum(*counts) / (weights @ np.maximum(*counts))
 
+    def prefix(self, item: np.ndarray, min_percent: int) -> np.ndarray:
+        """The item's rarest shingles, so many that a window with none of them stays below ``min_percent``."""
+        weights, _ = self.weigh(item)
+        order = np.argsort(-weights, kind="stable")
+        weight_left = weights[order][::-1].cumsum()[::-1]
+        return np.unique(item[order][100 * weight_left >= min_percent * weights.sum()])
+
+    def best_start(self, passage: np.ndarray, item: np.ndarray) -> int:
+        """Where the first of the passage's windows that are most similar to the item starts."""
+        width = min(len(item), len(passage))
+        weights, _ = self.weigh(passage)
+        positions = np.argsort(passage, kind="stable")
+        ordered, ordered_item = passage[positions], np.sort(item)
+        in_item = np.searchsorted(ordered_item, ordered, "right") - np.searchsorted(ordered_item, ordered)
+
+        # Of a shingle that the item has n times, a window shares its first n occurrences. So an occurrence
+        # counts in the windows that hold it and start after the n-th occurrence before it.
+        earlier = np.arange(len(passage)) - in_item
+        has_earlier = earlier >= np.searchsorted(ordered, ordered)
+        first_start = np.maximum(np.where(has_earlier, positions[earlier.clip(0)], -1), positions - width) + 1
+        changes = np.zeros(len(passage) + 1, np.int64)
+        np.add.at(changes, first_start, weights[positions])
+        changes[1:] -= weights
+        shared = changes.cumsum()[:-width]
+
+        running = np.append(0, weights.cumsum())
+        either = running[width:] - running[:-width] + self.weigh(item)[0].sum() - shared
+        return int((shared / either).argmax())
+
 
 def find_leaks(
     documents: DataFrame, benchmark: DataFrame, shingle_words: int = 3, min_percent: int = 60, radius: int = 15
 ) -> DataFrame:
     """The best window of each document for each item (``item_id``, ``text``) that it contains.
 
-    A window matches if its fingerprint differs from the item's in at most ``radius`` of 64 bits and its
-    similarity is at least ``min_percent``. A document shorter than an item is one window. An unchanged
-    item is always found; the nearer an edited one is to the threshold, the likelier the radius misses it.
+    A window matches if its similarity is at least ``min_percent``, and every match is found. A document
+    shorter than an item is one window. ``radius`` sizes the fingerprint index and does not affect the result.
 
     Returns ``doc_id``, ``text_hash`` (``xxhash64`` of the text), ``item_id``, ``similarity``, the Hamming
     ``distance``, and the window's ``first_word`` (from 0) and ``n_words``. Of equally good windows the
@@ -130,20 +162,49 @@ def find_leaks(
         pairs = ((one.values.to_numpy(), other.values.to_numpy()) for one, other in zip(ones, others))
         return pa.array([weights.similarity(*pair) for pair in pairs], pa.float64())
 
+    @F.arrow_udf("array<long>")
+    def prefix(lists: pa.Array) -> pa.Array:
+        prefixes = [weights.prefix(listed.values.to_numpy(), min_percent) for listed in lists]
+        return pa.array(prefixes, pa.list_(pa.int64()))
+
+    @F.arrow_udf("long")
+    def best_start(ones: pa.Array, others: pa.Array) -> pa.Array:
+        pairs = ((one.values.to_numpy(), other.values.to_numpy()) for one, other in zip(ones, others))
+        return pa.array([weights.best_start(*pair) for pair in pairs], pa.int64())
+
     windows = distinct_passages.mapInArrow(
         fingerprint_windows, "passage_key long, start long, size long, fingerprint long"
     )
     item_prints = items.select("item_key", "size", fingerprint("item_shingles").alias("item_fingerprint"))
-    candidates = hamming_join(windows, item_prints, radius, n_items).select(
-        "passage_key", "start", "size", "item_key", "distance"
-    )
     window = F.slice("shingles", F.col("start").cast("int") + 1, F.col("size").cast("int"))
+    quotes = materialize(
+        hamming_join(windows, item_prints, radius, n_items)
+        .join(distinct_passages, "passage_key")
+        .select("passage_key", "item_key", "start", window.alias("window"))
+        .where(F.xxhash64("window") == F.col("item_key"))
+    )
+
+    distinct_items = items.select("item_key", "size", "item_shingles").dropDuplicates(["item_key"])
+    prefixes = distinct_items.select("item_key", F.explode(prefix("item_shingles")).alias("shingle"))
+    closest = (
+        distinct_passages.select("passage_key", F.explode(F.array_distinct("shingles")).alias("shingle"))
+        .join(prefixes, "shingle")
+        .select("passage_key", "item_key")
+        .distinct()
+        .join(quotes, ["passage_key", "item_key"], "left_anti")
+        .join(distinct_items, "item_key")
+        .join(distinct_passages, "passage_key")
+        .where(F.col("is_whole") | (F.size("shingles") >= F.col("size")))
+        .withColumn("start", best_start("shingles", "item_shingles"))
+        .select("passage_key", "item_key", "start", window.alias("window"))
+    )
+
     best_first = F.struct((-F.col("similarity")).alias("rank"), "start", "similarity", "distance", "n_words")
     matches = (
-        candidates.join(distinct_passages, "passage_key")
-        .select("passage_key", "start", "item_key", "distance", window.alias("window"))
+        quotes.unionByName(closest)
         .join(items, "item_key")
         .withColumn("similarity", similarity("window", "item_shingles"))
+        .withColumn("distance", F.bit_count(fingerprint("window").bitwiseXOR(fingerprint("item_shingles"))))
         .withColumn("n_words", F.size("window") + shingle_words - 1)
         .groupBy("passage_key", "item_id")
         .agg(F.min(best_first).alias("best"))
@@ -157,7 +218,7 @@ def find_leaks(
         .select("doc_id", "text_hash", "item_id", "best.similarity", "best.distance", "best.start", "best.n_words")
         .withColumnRenamed("start", "first_word")
     )
-    release(items, passages)
+    release(items, passages, quotes)
     return leaks
 
 
