@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Every known sentence contains one of these, so other sentences and texts need no closer look.
-_CUES = r"(?i)licen[cs]|right|under|permi|distribut|warrant|liab|endorse|advertis|domain|misrepresent|governed"
+_CUES = r"(?i)licen[cs]|right|under|permi|distribut|warrant|liab|endorse|advertis|domain|misrepresent|governed|terms"
 # An unknown sentence with one of these is worth a person's attention.
 _LEGAL_TERMS = r"\b(licens\w+|copyright\w*|redistribut\w+|warrant(y|ies))\b"
 _SENTENCE_END = r"(?<=[.!?;])(?<!\b[vV]\.)\s+|\n\s*\n"
