@@ -79,6 +79,17 @@ def test_scores_follow_from_the_classes_also_for_odd_rows(spark, settings):
     assert scores[-1] > scores[-2] + 5
 
 
+def test_words_are_told_apart_by_neighbours_that_are_not_frequent(spark):
+    # Made-up sentences. Only "kitten" and "truck", neither a frequent word, separate "purrs" from "honks".
+    texts = ["the cat eats", "a car stops"] * 100
+    texts += ["the kitten eats", "a truck stops", "the cat naps", "a car skids"] * 20
+    texts += ["the kitten purrs", "a truck honks"] * 3
+    documents = spark.createDataFrame(list(enumerate(texts)), DOCUMENTS)
+    vocabulary = language_model.cluster_words(documents, n_classes=8, n_frequent=6).collect()
+    classes = {row.word: row.word_class for row in vocabulary}
+    assert classes["purrs"] == classes["eats"] != classes["stops"] == classes["honks"]
+
+
 def test_no_single_move_improves_on_a_finished_exchange():
     text = np.random.default_rng(1).zipf(1.3, 3000) % 20
     pairs = np.zeros((20, 20))

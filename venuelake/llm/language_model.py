@@ -3,8 +3,9 @@
     P(word | previous word) = P(class of word | class of previous word) * P(word | class of word)
 
 Exchange clustering moves each word to the class that makes the training text likeliest. Moving a
-frequent word changes the class statistics, so those words take turns, on a table of fixed size. All
-other words then move at once, in parallel, each by its neighbours in the whole training text. The
+frequent word changes the class statistics, so those words first take turns, on a table of fixed size.
+That seeds the classes. Words then move in parallel steps, and before each step their neighbours and the
+class pairs are recounted over the whole training text, from every word's current class. The
 vocabulary is a table that grows with the corpus and is never collected or broadcast.
 
 Tokens are the words between ASCII white space, with A-Z in lower case, and one end mark per text.
@@ -18,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuelake.llm.corpus import SHARD_BYTES, freeing_shuffles, shard_documents, text_slices
+from venuelake.llm.corpus import SHARD_BYTES, freeing_shuffles, hash_words, shard_documents, text_slices
 from venuelake.sources.workspace import materialize, release
 
 # The end mark is the one string that no word can be. It has a class to itself, which also starts a text.
@@ -49,7 +50,7 @@ def score_documents(
     """
     rows = documents.select(F.col("doc_id").cast("long"), "text", F.coalesce(held_out, F.lit(True)).alias("held_out"))
     with freeing_shuffles(documents.sparkSession):
-        vocabulary = materialize(cluster_words(rows.where(~F.col("held_out")), n_classes, n_frequent))
+        vocabulary = cluster_words(rows.where(~F.col("held_out")), n_classes, n_frequent, shard_bytes=shard_bytes)
 
         class_tokens, class_words = np.zeros((2, n_classes), np.int64)
         for word_class, tokens, words in vocabulary.groupBy("word_class").agg(F.sum("count"), F.count("*")).collect():
@@ -92,16 +93,25 @@ def score_documents(
 
 
 def cluster_words(
-    documents: DataFrame, n_classes: int = 64, n_frequent: int = 1024, min_count: int = 2, max_sweeps: int = 8
+    documents: DataFrame,
+    n_classes: int = 64,
+    n_frequent: int = 1024,
+    min_count: int = 2,
+    max_sweeps: int = 8,
+    n_steps: int = 3,
+    shard_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
-    """``word``, ``count`` and ``word_class`` for every distinct token of the texts.
+    """``word``, ``count`` and ``word_class`` for every distinct token of the documents (``doc_id``, ``text``).
 
     The ``n_frequent`` most frequent words are exchanged in turn, for up to ``max_sweeps`` sweeps; the
-    square of that number bounds what the driver holds. Other words seen ``min_count`` times or more
-    take one parallel step. Ties go to the lower word and the lower class.
+    square of that number bounds what the driver holds. Then words seen ``min_count`` times or more take
+    ``n_steps`` parallel steps: the first places the other words, and in the later ones the frequent
+    words move too. Ties go to the lower word and the lower class.
     """
     if not 3 <= n_classes <= 256:
         raise ValueError("n_classes must be between 3 and 256")
+    if n_steps < 1:
+        raise ValueError("n_steps must be at least 1")
     texts = documents.select("text")
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,57 +143,110 @@ def cluster_words(
         yield pa.record_batch({"cell": np.flatnonzero(counts), "count": counts[counts > 0]})
 
     pairs = _add_up_square(texts.mapInArrow(count_pairs, "cell long, count long"), len(symbols))
-    symbol_classes, class_pairs = exchange(pairs, n_classes, max_sweeps)
+    symbol_classes, _ = exchange(pairs, n_classes, max_sweeps)
 
-    # With the class statistics fixed, a word's gain from joining a class is linear in the counts of its
-    # *contexts*: the classes before it, numbered from 0, and those after it, numbered from n_classes.
+    # A word's *contexts* are the classes before it, numbered from 0, and those after it, numbered from n_classes.
+    n_contexts = 2 * n_classes
+    shards, n_shards, n_tasks = shard_documents(documents.select("doc_id", "text"), shard_bytes)
+
+    def count_contexts(shard: pa.Table, placed: pa.Table) -> pa.Table:
+        words, tokens, _ = _tokenize(shard["text"].combine_chunks())
+        classes = symbol_classes[symbols_of(words)].astype(np.int16)
+        classes[pc.index_in(placed["word"], words).to_numpy()] = placed["word_class"].to_numpy()
+
+        # The shard sends one row to each hash bucket of words, so it numbers its words in bucket order.
+        buckets = (hash_words(words) % n_shards).astype(np.int32)
+        order = np.argsort(buckets)
+        used_buckets, first_words = np.unique(buckets[order], return_index=True)
+        sequence = classes[tokens]
+        contexts = np.stack([np.roll(sequence, 1), n_classes + np.roll(sequence, -1)])
+        cells, counts = np.unique(np.argsort(order)[tokens] * n_contexts + contexts, return_counts=True)
+        word_bounds = np.append(first_words, len(words))
+        cell_bounds = np.searchsorted(cells, word_bounds * n_contexts)
+        return pa.table(
+            {
+                "shard": np.full_like(used_buckets, shard["shard"][0].as_py()),
+                "bucket": used_buckets,
+                "words": pa.ListArray.from_arrays(word_bounds, words.take(order)),
+                "classes": pa.ListArray.from_arrays(word_bounds, classes[order]),
+                "lengths": pa.ListArray.from_arrays(word_bounds, np.bincount(cells // n_contexts).astype(np.int16)),
+                "contexts": pa.ListArray.from_arrays(cell_bounds, (cells % n_contexts).astype(np.int16)),
+                "counts": pa.ListArray.from_arrays(cell_bounds, counts.astype(np.int32)),
+            }
+        )
+
+    def add_up_contexts(bucket: pa.Table) -> pa.Table:
+        words = bucket["words"].combine_chunks().flatten().dictionary_encode()
+        numbers = words.indices.to_numpy().astype(np.int64)
+        classes, lengths, contexts, counts = (
+            pc.list_flatten(bucket[name]).to_numpy() for name in ("classes", "lengths", "contexts", "counts")
+        )
+        cells, cell_numbers = np.unique(numbers.repeat(lengths) * n_contexts + contexts, return_inverse=True)
+        senders = bucket["shard"].take(pc.list_parent_indices(bucket["words"])).to_numpy()
+        order, bounds = np.argsort(numbers), np.append(0, np.bincount(numbers).cumsum())
+        cell_bounds = np.searchsorted(cells, np.arange(len(bounds)) * n_contexts)
+        return pa.table(
+            {
+                "word": words.dictionary,
+                "word_class": classes[order[bounds[:-1]]].astype(np.int32),
+                "shards": pa.ListArray.from_arrays(bounds, senders[order]),
+                "contexts": pa.ListArray.from_arrays(cell_bounds, (cells % n_contexts).astype(np.int16)),
+                "counts": pa.ListArray.from_arrays(cell_bounds, np.bincount(cell_numbers, counts).astype(np.int64)),
+            }
+        )
+
+    partial_schema = (
+        "shard int, bucket int, words array<string>, classes array<short>, "
+        "lengths array<short>, contexts array<short>, counts array<int>"
+    )
+    total_schema = "word string, word_class int, shards array<int>, contexts array<short>, counts array<long>"
+    placed = documents.sparkSession.createDataFrame([], "shard int, word string, word_class int")
+    staged = []
+    for step in range(n_steps):
+        counted = materialize(
+            shards.groupBy("shard")
+            .cogroup(placed.repartitionById(n_tasks, "shard").groupBy("shard"))
+            .applyInArrow(count_contexts, partial_schema)
+            .repartitionById(n_tasks, "bucket")
+            .groupBy("bucket")
+            .applyInArrow(add_up_contexts, total_schema)
+        )
+        release(*staged)
+        staged = [counted]
+
+        moves = (F.col("word") != END) & (F.col("count") >= min_count)
+        if step == 0:
+            moves &= F.col("word_class") == RARE_CLASS
+        word_class = F.when(moves, F.col("best_class")).otherwise(F.col("word_class"))
+        moved = _best_classes(counted, n_classes).withColumn("word_class", word_class)
+        placed = moved.select(F.explode("shards").alias("shard"), "word", "word_class")
+
+    vocabulary = materialize(moved.select("word", "count", "word_class"))
+    release(*staged)
+    return vocabulary
+
+
+def _best_classes(words: DataFrame, n_classes: int) -> DataFrame:
+    """Add each word's ``count``, and the ``best_class`` for its contexts given all words' current classes."""
+    seen = words.select("word_class", F.inline(F.arrays_zip("contexts", "counts")).alias("context", "count"))
+    cell = F.col("context").cast("long") * n_classes + F.col("word_class")
+    preceded = seen.where(F.col("context") < n_classes).select(cell.alias("cell"), "count")
+    class_pairs = _add_up_square(preceded, n_classes)
+
+    # With the class statistics fixed, a word's gain from joining a class is linear in the counts of its contexts.
     class_sizes = class_pairs.sum(axis=0)
     prior = np.tile((class_sizes + 1) / (class_sizes.sum() + n_classes), 2)[:, None]
     context_gains = np.log((np.vstack([class_pairs, class_pairs.T]) + prior) / (class_sizes + 1))
-    n_contexts = 2 * n_classes
 
-    def count_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_slices(batches):
-            words, tokens, _ = _tokenize(rows["text"])
-            classes = symbol_classes[symbols_of(words)][tokens]
-            contexts = np.stack([np.roll(classes, 1), n_classes + np.roll(classes, -1)])
-            cells, counts = np.unique(tokens.astype(np.int64) * n_contexts + contexts, return_counts=True)
-            bounds = np.searchsorted(cells, np.arange(len(words) + 1) * n_contexts)
-            yield pa.record_batch(
-                {
-                    "word": words,
-                    "contexts": pa.ListArray.from_arrays(bounds, (cells % n_contexts).astype(np.int16)),
-                    "counts": pa.ListArray.from_arrays(bounds, counts.astype(np.int32)),
-                }
-            )
-
-    def best_classes(words: pa.Array, context_counts: np.ndarray) -> pa.RecordBatch:
-        counts = context_counts[:, :n_classes].sum(axis=1).astype(np.int64)
-        best = RARE_CLASS + (context_counts @ context_gains[:, RARE_CLASS:]).round(9).argmax(axis=1)
-        own_symbols = symbols_of(words)
-        classes = np.where((own_symbols == RARE_CLASS) & (counts >= min_count), best, symbol_classes[own_symbols])
-        return pa.record_batch({"word": words, "count": counts, "word_class": classes.astype(np.int32)})
-
-    def move_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Rows arrive sorted by word, so only a batch's last word can continue in the next batch.
-        last_word, last_counts = symbols[:0], np.zeros((0, n_contexts))
-        for batch in batches:
-            words = pa.concat_arrays([last_word, batch["word"]]).dictionary_encode()
-            owners = words.indices[len(last_word) :].take(pc.list_parent_indices(batch["contexts"])).to_numpy()
-            cells = owners * n_contexts + batch["contexts"].flatten().to_numpy()
-            counts = np.bincount(cells, batch["counts"].flatten().to_numpy(), len(words.dictionary) * n_contexts)
-            counts = counts.reshape(-1, n_contexts)
-            counts[: len(last_word)] += last_counts
-            yield best_classes(words.dictionary[:-1], counts[:-1])
-            last_word, last_counts = words.dictionary[-1:], counts[-1:]
-        yield best_classes(last_word, last_counts)
-
-    return (
-        texts.mapInArrow(count_contexts, "word string, contexts array<short>, counts array<int>")
-        .repartition("word")
-        .sortWithinPartitions("word")
-        .mapInArrow(move_words, "word string, count long, word_class int")
-    )
+    @F.arrow_udf("int")
+    def best_class(contexts: pa.Array, counts: pa.Array) -> pa.Array:
+        table = np.zeros((len(contexts), 2 * n_classes))
+        table[pc.list_parent_indices(contexts).to_numpy(), contexts.flatten().to_numpy()] = counts.flatten().to_numpy()
+        return pa.array(RARE_CLASS + (table @ context_gains[:, RARE_CLASS:]).round(9).argmax(axis=1), pa.int32())
+
+    # Every occurrence has two contexts.
+    count = (F.aggregate("counts", F.lit(0).cast("long"), lambda total, part: total + part) / 2).cast("long")
+    return words.withColumns({"count": count, "best_class": best_class("contexts", "counts")})
 
 
 def exchange(pairs: np.ndarray, n_classes: int, max_sweeps: int) -> tuple[np.ndarray, np.ndarray]:
