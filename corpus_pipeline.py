@@ -60,12 +60,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that contain a benchmark item. Each row is judged by its own text, whatever its id.
 
-    An item that many documents quote has lost its inner lines as boilerplate by now, so each of its lines
-    of thirteen words or more is also searched for on its own.
+    An item that many documents quote has lost its inner lines as boilerplate by now. So the search also
+    covers what that leaves, its first and last line joined, and each line of thirteen words or more on its own.
     """
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet").select("item_id", "text")
-    lines = benchmark.withColumn("text", F.explode(F.split("text", "\n")))
-    leaks = find_leaks(docs, benchmark.union(lines.where(F.regexp_count("text", F.lit(r"\S+")) >= 13)))
+    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"\S"))
+    long_lines = benchmark.withColumn("text", F.explode(lines)).where(F.regexp_count("text", F.lit(r"\S+")) >= 13)
+    first_and_last = F.concat_ws("\n", F.element_at(lines, 1), F.element_at(lines, -1))
+    outer_lines = benchmark.where(F.size(lines) >= 3).withColumn("text", first_and_last)
+    leaks = find_leaks(docs, benchmark.union(long_lines).union(outer_lines))
     is_leak = docs["doc_id"].eqNullSafe(leaks["doc_id"]) & (F.xxhash64(docs["text"]) == leaks["text_hash"])
     return docs.join(leaks, is_leak, "left_anti")
 

@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpora import CLASHING, edited, sample_texts, with_clashing_columns
+from tests.llm.corpora import CLASHING, edited, prose, sample_texts, with_clashing_columns
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -38,6 +38,17 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, data_dir, tmp_path):
         assert digests[row.doc_id] == hashlib.sha256(row.text.encode()).hexdigest()
 
 
+@pytest.mark.parametrize("n_quotes", [9, 10])
+def test_an_item_with_short_outer_lines_is_caught_however_often_it_is_quoted(spark, tmp_path, n_quotes):
+    # A made-up item, quoted in the middle of made-up lines.
+    item = "\n".join([prose(1, 8), prose(2, 20), prose(3, 10), prose(4, 4)])
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    texts = [prose(5, 60)] + [f"{prose(10 + n, 30)} {item} {prose(30 + n, 30)}" for n in range(n_quotes)]
+    docs = spark.createDataFrame([(n, text, None, None, len(text)) for n, text in enumerate(texts)], SCHEMA)
+    cleaned = corpus_pipeline.drop_boilerplate(spark, docs, str(tmp_path))
+    assert [row.doc_id for row in corpus_pipeline.drop_contaminated(spark, cleaned, str(tmp_path)).collect()] == [0]
+
+
 def test_boilerplate_leaves_a_text_of_200_000_lines_in_linear_time(spark, small_data_dir):
     own_lines = [f"line {number}" for number in range(100_000)]
     rows = [(number, "Menu", None, None, 4) for number in range(9)] + [(9, "\nMenu\n".join(own_lines), None, None, 0)]
