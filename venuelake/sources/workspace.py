@@ -4,7 +4,8 @@ import tempfile
 import uuid
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from venuelake.sources.files import SharedPath
 
@@ -49,6 +50,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return staged
 
 
+def materialize_observed(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict]:
+    """:func:`materialize`, and aggregates over the rows that the write takes on its way, without a job of their own."""
+    observation = Observation()
+    staged = materialize(rows.observe(observation, *(total.alias(name) for name, total in totals.items())))
+    return staged, observation.get
+
+
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """:func:`materialize`, and the number of rows."""
+    staged, totals = materialize_observed(rows, count=F.count("*"))
+    return staged, totals["count"]
+
+
 def release(*staged: DataFrame) -> None:
     """Remove results of :func:`materialize` early, so that loops and streams do not pile them up."""
     for rows in staged:
