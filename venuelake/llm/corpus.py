@@ -11,6 +11,7 @@ No document id or position is shuffled, and the most frequent key is sent only o
 """
 
 import math
+import string
 from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import pairwise
@@ -19,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The text that a Python worker handles at once. Its arrays take about fifteen times as much memory.
@@ -67,6 +68,18 @@ def text_slices(batches: Iterator[pa.RecordBatch], slice_bytes: int = SHARD_BYTE
             yield batch.slice(start, stop - start)
 
 
+def ascii_lower(text: Column) -> Column:
+    """A text with A-Z in lower case, and all other letters as they are."""
+    # lower() is much faster than translate(), but would also change letters outside ASCII.
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
+
+
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The positions of several ranges of an array, end to end."""
+    return np.arange(lengths.sum()) + (starts - (lengths.cumsum() - lengths)).repeat(lengths)
+
+
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All words of all texts end to end, and how many each text has. ASCII white space separates words."""
     trimmed = pc.ascii_trim_whitespace(texts)
