@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -11,6 +14,7 @@ from venuelake.sources.files import SharedPath
 
 # The folders that this process made for intermediate results. Nothing else is ever removed.
 _staged_folders: WeakKeyDictionary[DataFrame, SharedPath] = WeakKeyDictionary()
+_folders_of_step: ContextVar[list[SharedPath]] = ContextVar("folders_of_step")
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -36,6 +40,16 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/venuelake/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A :func:`new_folder` that is removed when the block ends."""
+    folder = new_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        SharedPath(spark, folder).remove_now()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once for several readers, and cut their lineage.
 
@@ -47,6 +61,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     staged = rows.sparkSession.read.schema(rows.schema).parquet(path)
     _staged_folders[staged] = SharedPath(rows.sparkSession, path)
     _staged_folders[staged].remove_at_exit()
+    _folders_of_step.get([]).append(_staged_folders[staged])
     return staged
 
 
@@ -63,6 +78,20 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return staged, totals["count"]
 
 
+def materialize_step(step: Callable[..., DataFrame], *arguments) -> DataFrame:
+    """:func:`materialize` a step's result, and then remove whatever the step itself has staged on its way."""
+    folders = []
+    token = _folders_of_step.set(folders)
+    try:
+        rows = step(*arguments)
+    finally:
+        _folders_of_step.reset(token)
+    result = materialize(rows)
+    for folder in folders:
+        folder.remove_now()
+    return result
+
+
 def release(*staged: DataFrame) -> None:
     """Remove results of :func:`materialize` early, so that loops and streams do not pile them up."""
     for rows in staged:
