@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import DOCUMENTS, ascii_lower, sample_texts, with_clashing_columns, words_of
 from venuelake.llm import language_model
-from venuelake.llm.language_model import END, END_CLASS, RARE_CLASS
+from venuelake.llm.language_model import END, END_CLASS, RARE_CLASS, Clustering
 
 # A made-up grammar: every sentence takes one word from each part, in order.
 PARTS = (["the", "a", "some"], ["cat", "dog", "Owl", "fox", "élan"], ["eats", "sees", "hears", "likes"])
@@ -46,10 +46,10 @@ def test_scores_follow_from_the_classes_also_for_odd_rows(spark, settings):
     training = [(number, sentences(number, 3)) for number in range(200)]
     training += [(200, None), (201, ""), (202, " \n"), (203, "once"), training[0], (204, sentences(0, 50_000))]
     held_out = [(-1, "the cat eats"), (-2, "eats cat the"), (-3, "the unseen eats"), (None, "a dog")]
-    options = {"n_classes": 5, "n_frequent": 10}
+    clustering = Clustering(n_classes=5, n_frequent=10)
 
     with settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
-        vocabulary = language_model.cluster_words(spark.createDataFrame(training, DOCUMENTS), **options).collect()
+        vocabulary = language_model.cluster_words(spark.createDataFrame(training, DOCUMENTS), clustering).collect()
     classes = {row.word: row.word_class for row in vocabulary}
     counts = Counter(token for _, text in training for token in tokens_of(text))
     assert {row.word: row["count"] for row in vocabulary} == counts
@@ -70,7 +70,7 @@ def test_scores_follow_from_the_classes_also_for_odd_rows(spark, settings):
 
     assert sum(probability("the", word) for word in [*counts, "unseen"]) == pytest.approx(1)
     documents = with_clashing_columns(spark, training + held_out)
-    rows = language_model.score_documents(documents, F.col("doc_id") < 0, **options).collect()
+    rows = language_model.score_documents(documents, F.col("doc_id") < 0, clustering).collect()
     scores = {row.doc_id: row.score for row in rows}
     assert len(rows) == len(training + held_out)
     for doc_id, text in training + held_out:
@@ -85,7 +85,7 @@ def test_words_are_told_apart_by_neighbours_that_are_not_frequent(spark):
     texts += ["the kitten eats", "a truck stops", "the cat naps", "a car skids"] * 20
     texts += ["the kitten purrs", "a truck honks"] * 3
     documents = spark.createDataFrame(list(enumerate(texts)), DOCUMENTS)
-    vocabulary = language_model.cluster_words(documents, n_classes=8, n_frequent=6).collect()
+    vocabulary = language_model.cluster_words(documents, Clustering(n_classes=8, n_frequent=6)).collect()
     classes = {row.word: row.word_class for row in vocabulary}
     assert classes["purrs"] == classes["eats"] != classes["stops"] == classes["honks"]
 
@@ -104,6 +104,32 @@ def test_no_single_move_improves_on_a_finished_exchange():
     assert max(map(likelihood, moved)) == pytest.approx(likelihood(classes))
 
 
+def test_a_distributed_step_gives_each_word_the_class_that_trying_all_of_them_does(spark):
+    chance = np.random.default_rng(2)
+    texts = [" ".join(f"w{number % 70}" for number in chance.zipf(1.3, 30)) for _ in range(40)]
+    documents = spark.createDataFrame(list(enumerate([*texts, "once"])), DOCUMENTS)
+    corpus = language_model.TokenisedCorpus(documents, F.lit(False), shard_bytes=500)
+    bigrams = Counter(pair for text in [*texts, "once"] for pair in pairwise([END, *tokens_of(text)]))
+
+    def likelihood(classes):
+        pairs, sizes = Counter(), Counter()
+        for (one, other), count in bigrams.items():
+            pairs[classes[one], classes[other]] += count
+            sizes[classes[other]] += count
+        return sum(count * math.log(count / sizes[one] / sizes[other]) for (one, other), count in pairs.items())
+
+    placed, states = language_model.seed_classes(corpus, Clustering(n_classes=6, n_frequent=8))[0], []
+    for _ in range(3):
+        contexts, class_pairs = language_model.count_contexts(corpus, placed, 6)
+        placed = language_model.move_words(corpus, contexts, class_pairs, lambda counts: counts >= 2)
+        states.append({row.word: row.word_class for row in corpus.classified_words(placed).collect()})
+    for before, after in pairwise(states):
+        assert before != after and (after[END], after["once"]) == (END_CLASS, RARE_CLASS)
+        for word in before.keys() - {END, "once"}:
+            best = max(likelihood(before | {word: target}) for target in (before[word], 2, 3, 4, 5))
+            assert likelihood(before | {word: after[word]}) == pytest.approx(best, rel=1e-12)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "never trained")]])
 def test_without_training_rows_every_text_is_certain(spark, rows):
     scored = language_model.score_documents(spark.createDataFrame(rows, DOCUMENTS), F.lit(True)).collect()

@@ -2,16 +2,22 @@
 
     P(word | previous word) = P(class of word | class of previous word) * P(word | class of word)
 
-Exchange clustering moves each word to the class that makes the training text likeliest. Moving a
-frequent word changes the class statistics, so those words first take turns, on a table of fixed size.
-That seeds the classes. Words then move in parallel steps, and before each step their neighbours and the
-class pairs are recounted over the whole training text, from every word's current class. The
-vocabulary is a table that grows with the corpus and is never collected or broadcast.
+Exchange clustering moves each word to the class that makes the training text likeliest. The most frequent
+words first take turns on a table of fixed size, which seeds the classes. Then all words are exchanged in
+parallel steps, each by its exact gain (Uszkoreit and Brants, "Distributed Word Clustering for Large Scale
+Class-Based Language Modeling", 2008). After each step the class pairs are recounted over the whole training
+text, and the clustering ends when their likelihood no longer rises enough.
+
+Texts are tokenised once. From then on, *shards* of texts and hash *buckets* of words send each other packed
+arrays of word numbers, classes and counts. The vocabulary grows with the corpus and is never collected.
 
 Tokens are the words between ASCII white space, with A-Z in lower case, and one end mark per text.
 """
 
-from collections.abc import Iterator
+import itertools
+from collections.abc import Callable, Iterator
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +25,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuelake.llm.corpus import SHARD_BYTES, freeing_shuffles, hash_words, shard_documents, text_slices
-from venuelake.sources.workspace import materialize, release
+from venuelake.llm.corpus import SHARD_BYTES, freeing_shuffles, hash_words, shard_documents
+from venuelake.sources.workspace import materialize, materialize_step, release
 
 # The end mark is the one string that no word can be. It has a class to itself, which also starts a text.
 END = ""
@@ -29,14 +35,39 @@ END_CLASS = 0
 RARE_CLASS = 1
 
 _ADDED_COUNT = 0.5
+_WORDS_AT_ONCE = 1024
+# Words that all move at the same time undo each other's gains, so they take so many turns.
+_TURNS = 2
+
+# A pass returns rows of two kinds, so that its input is read once. Each kind leaves the other's columns null.
+_TEXTS_AND_WORDS = "shard int, doc_id long, held_out boolean, tokens binary, bucket int, words string, counts binary"
+_ANSWERS_AND_VOCABULARY = (
+    "bucket int, shard int, numbers binary, counts binary, classes binary, number int, word string, count long"
+)
+_CONTEXTS_AND_PAIRS = (
+    "shard int, bucket int, numbers binary, classes binary, lengths binary, contexts binary, counts binary, "
+    "cell long, count long"
+)
+_ANSWERS_AND_CLASSES = "bucket int, shard int, numbers binary, classes binary, word_classes array<int>"
+
+
+class Clustering(NamedTuple):
+    """How words are clustered.
+
+    The ``n_frequent`` most frequent words seed the classes in up to ``max_sweeps`` sweeps; the square of that
+    number bounds what the driver holds. Then all words seen ``min_count`` times or more are exchanged, until a
+    step gains less than ``min_gain`` nats per token. Ties go to the lower word and the lower class.
+    """
+
+    n_classes: int = 64
+    n_frequent: int = 1024
+    min_count: int = 2
+    max_sweeps: int = 8
+    min_gain: float = 0.02
 
 
 def score_documents(
-    documents: DataFrame,
-    held_out: Column,
-    n_classes: int = 64,
-    n_frequent: int = 1024,
-    shard_bytes: int = SHARD_BYTES,
+    documents: DataFrame, held_out: Column, clustering: Clustering = Clustering(), shard_bytes: int = SHARD_BYTES
 ) -> DataFrame:
     """Learn a model from the rows for which ``held_out`` is false, and score every row with it.
 
@@ -44,209 +75,283 @@ def score_documents(
     ``train_tokens``, ``base_score`` (log10 probability under add-one unigrams, for comparison), ``score``
     (log10 probability under the model) and ``perplexity``.
 
-    A null or blank text is just the end mark. Without training rows every text has probability 1.
-    Repeated rows each count, ``doc_id`` may be null, and a row is held out if the condition is null.
-    Further columns are ignored.
+    A null or blank text is just the end mark, and a very long one takes about twenty times its size in a task's
+    memory. Without training rows every text has probability 1. Repeated rows each count, ``doc_id`` may be null,
+    and a row is held out if the condition is null. Further columns are ignored.
     """
-    rows = documents.select(F.col("doc_id").cast("long"), "text", F.coalesce(held_out, F.lit(True)).alias("held_out"))
-    with freeing_shuffles(documents.sparkSession):
-        vocabulary = cluster_words(rows.where(~F.col("held_out")), n_classes, n_frequent, shard_bytes=shard_bytes)
-
-        class_tokens, class_words = np.zeros((2, n_classes), np.int64)
-        for word_class, tokens, words in vocabulary.groupBy("word_class").agg(F.sum("count"), F.count("*")).collect():
-            class_tokens[word_class], class_words[word_class] = tokens, words
-        # Every word is granted an added count, and so is one more word that stands for all unseen ones.
-        class_mass = class_tokens + _ADDED_COUNT * (class_words + (np.arange(n_classes) == RARE_CLASS))
-
-        tagged = materialize(_tag_tokens(rows, vocabulary, shard_bytes))
-    release(vocabulary)
-
-    def count_transitions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(n_classes**2, np.int64)
-        for batch in batches:
-            for classes in batch["classes"].to_pylist():
-                np.add.at(counts, _transition_cells(classes, n_classes), 1)
-        yield pa.record_batch({"cell": np.flatnonzero(counts), "count": counts[counts > 0]})
-
-    training = tagged.where(~F.col("held_out")).select("classes")
-    counts = _add_up_square(training.mapInArrow(count_transitions, "cell long, count long"), n_classes)
-    smoothed = counts + n_classes * class_mass / class_mass.sum()
-    # A step costs its transition and its emission's denominator. No step enters a class without words.
-    steps = smoothed / smoothed.sum(axis=1, keepdims=True) / np.maximum(class_mass, _ADDED_COUNT)
-    log_steps = np.log10(steps, out=np.zeros_like(steps), where=steps > 0).ravel()
 
-    @F.arrow_udf("double")
-    def log_path(sequences: pa.Array) -> pa.Array:
-        paths = [log_steps[_transition_cells(classes, n_classes)].sum() for classes in sequences.to_pylist()]
-        return pa.array(paths, pa.float64())
+    def scores() -> DataFrame:
+        corpus = TokenisedCorpus(documents, F.coalesce(held_out, F.lit(True)), shard_bytes)
+        return _score(corpus, *_cluster(corpus, clustering))
 
-    train_tokens, n_words = int(class_tokens.sum()), int(class_words.sum())
-    return tagged.select(
-        "doc_id",
-        "held_out",
-        "n_tokens",
-        "n_known",
-        F.lit(train_tokens).cast("long").alias("train_tokens"),
-        (F.col("log_add_one") - F.col("n_tokens") * F.log10(F.lit(train_tokens + n_words + 1))).alias("base_score"),
-        (F.col("log_emitted") + log_path("classes")).alias("score"),
-    ).withColumn("perplexity", F.pow(F.lit(10), -F.col("score") / F.col("n_tokens")))
+    with freeing_shuffles(documents.sparkSession):
+        return materialize_step(scores)
 
 
 def cluster_words(
-    documents: DataFrame,
-    n_classes: int = 64,
-    n_frequent: int = 1024,
-    min_count: int = 2,
-    max_sweeps: int = 8,
-    n_steps: int = 3,
-    shard_bytes: int = SHARD_BYTES,
+    documents: DataFrame, clustering: Clustering = Clustering(), shard_bytes: int = SHARD_BYTES
 ) -> DataFrame:
-    """``word``, ``count`` and ``word_class`` for every distinct token of the documents (``doc_id``, ``text``).
+    """``word``, ``count`` and ``word_class`` for every distinct token of the documents (``doc_id``, ``text``)."""
+
+    def vocabulary() -> DataFrame:
+        corpus = TokenisedCorpus(documents, F.lit(False), shard_bytes)
+        placed, _ = _cluster(corpus, clustering)
+        return corpus.classified_words(placed)
+
+    with freeing_shuffles(documents.sparkSession):
+        return materialize_step(vocabulary)
+
+
+class Shard:
+    """A shard's texts as positions among its distinct words, which stand in the order of their buckets' ``answers``."""
+
+    def __init__(self, texts: pa.Table, answers: pa.Table):
+        self.texts, self.answers = texts, answers.sort_by("bucket")
+        self.tokens, self.n_tokens = _unpack(texts["tokens"], np.int32), _sizes(texts["tokens"], np.int32)
+        self.training = self.tokens[~texts["held_out"].to_numpy().repeat(self.n_tokens)]
+        self.classes = _unpack(self.answers["classes"], np.uint8)
+        self.n_words = _sizes(self.answers["classes"], np.uint8)
+
 
-    The ``n_frequent`` most frequent words are exchanged in turn, for up to ``max_sweeps`` sweeps; the
-    square of that number bounds what the driver holds. Then words seen ``min_count`` times or more take
-    ``n_steps`` parallel steps: the first places the other words, and in the later ones the frequent
-    words move too. Ties go to the lower word and the lower class.
+class TokenisedCorpus:
+    """A corpus as word numbers, in three written tables.
+
+    ``texts`` has each row's ``tokens``. ``vocabulary`` has each ``word`` with its ``bucket``, its ``number`` in
+    there and its training ``count``. ``answers`` tells each shard the ``numbers``, ``counts`` and first ``classes``
+    of its words in each bucket.
     """
-    if not 3 <= n_classes <= 256:
+
+    def __init__(self, documents: DataFrame, held_out: Column, shard_bytes: int = SHARD_BYTES):
+        rows = documents.select(F.col("doc_id").cast("long"), "text", held_out.alias("held_out"))
+        shards, n_buckets, self._n_tasks = shard_documents(rows, shard_bytes)
+
+        def tokenise(shard: pa.Table) -> pa.Table:
+            words, tokens, bounds = _tokenize(shard["text"].combine_chunks())
+            buckets = (hash_words(words) % n_buckets).astype(np.int32)
+            order = np.argsort(buckets)
+            used_buckets, n_words = np.unique(buckets, return_counts=True)
+            tokens, n_tokens = np.argsort(order).astype(np.int32)[tokens], np.diff(bounds)
+            counts = np.bincount(tokens[~shard["held_out"].to_numpy().repeat(n_tokens)], minlength=len(words))
+            by_bucket = pa.ListArray.from_arrays(np.append(0, n_words.cumsum()), words.take(order))
+            return _stacked(
+                shard.select(["shard", "doc_id", "held_out"]).append_column("tokens", _pack(tokens, n_tokens)),
+                {
+                    "shard": np.full_like(used_buckets, shard["shard"][0].as_py()),
+                    "bucket": used_buckets,
+                    "words": pc.binary_join(by_bucket, " "),
+                    "counts": _pack(counts.astype(np.int32), n_words),
+                },
+            )
+
+        def number_words(bucket: pa.Table) -> pa.Table:
+            listed = pc.split_pattern(bucket["words"].combine_chunks(), " ")
+            words, n_words = listed.flatten().dictionary_encode(), pc.list_value_length(listed).to_numpy()
+            numbers = words.indices.to_numpy()
+            counts = np.bincount(numbers, _unpack(bucket["counts"], np.int32)).astype(np.int64)
+            is_end = np.logical_and(pc.equal(words.dictionary, END), counts > 0)
+            classes = np.where(is_end, END_CLASS, RARE_CLASS).astype(np.uint8)
+            answers = {"numbers": numbers, "counts": counts[numbers], "classes": classes[numbers]}
+            return _stacked(
+                {"bucket": bucket["bucket"], "shard": bucket["shard"]}
+                | {name: _pack(values, n_words) for name, values in answers.items()},
+                {
+                    "bucket": pa.repeat(bucket["bucket"][0], len(counts)),
+                    "number": np.arange(len(counts), dtype=np.int32),
+                    "word": words.dictionary,
+                    "count": counts,
+                },
+            )
+
+        tokenised = materialize(shards.groupBy("shard").applyInArrow(tokenise, _TEXTS_AND_WORDS))
+        words = tokenised.select("shard", "bucket", "words", "counts")
+        numbered = materialize(self.per_bucket(words, number_words, _ANSWERS_AND_VOCABULARY))
+        self.texts = tokenised.where(F.col("bucket").isNull()).select("shard", "doc_id", "held_out", "tokens")
+        self.vocabulary = numbered.where(F.col("count") > 0).select("bucket", "number", "word", "count")
+        self.answers = numbered.select("shard", "bucket", "numbers", "counts", "classes")
+
+    def per_shard(self, answers: DataFrame, function: Callable[[Shard], pa.Table], schema: str) -> DataFrame:
+        texts, answers = (
+            rows.where(F.col("shard").isNotNull()).repartitionById(self._n_tasks, "shard").groupBy("shard")
+            for rows in (self.texts, answers.drop("word_classes"))
+        )
+        return texts.cogroup(answers).applyInArrow(lambda own, told: function(Shard(own, told)), schema)
+
+    def per_bucket(self, rows: DataFrame, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+        sent = rows.where(F.col("bucket").isNotNull()).repartitionById(self._n_tasks, "bucket")
+        return sent.groupBy("bucket").applyInArrow(function, schema)
+
+    def classified_words(self, placed: DataFrame) -> DataFrame:
+        """Each training ``word`` with its ``count`` and the ``word_class`` that :func:`move_words` gave it."""
+        classes = placed.select("bucket", F.posexplode("word_classes").alias("number", "word_class"))
+        return self.vocabulary.join(classes, ["bucket", "number"]).select("word", "count", "word_class")
+
+
+def _cluster(corpus: TokenisedCorpus, clustering: Clustering) -> tuple[DataFrame, np.ndarray]:
+    """The likeliest classes that the steps have reached, as :func:`move_words` gives them, and their pair counts."""
+    if not 3 <= clustering.n_classes <= 256:
         raise ValueError("n_classes must be between 3 and 256")
-    if n_steps < 1:
-        raise ValueError("n_steps must be at least 1")
-    texts = documents.select("text")
-
-    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_slices(batches):
-            words, tokens, _ = _tokenize(rows["text"])
-            yield pa.record_batch({"word": words, "count": np.bincount(tokens)})
-
-    frequent = (
-        texts.mapInArrow(count_words, "word string, count long")
-        .where(F.col("word") != END)
-        .groupBy("word")
-        .agg(F.sum("count").alias("count"))
+    seeded, frequent_from = seed_classes(corpus, clustering)
+    contexts, class_pairs = count_contexts(corpus, seeded, clustering.n_classes)
+
+    def may_move(step: int, counts: np.ndarray) -> np.ndarray:
+        # In the first step the seeds hold still, until the other words have classes too.
+        has_turn = counts % _TURNS == step % _TURNS if step else counts < frequent_from
+        return has_turn & (counts >= clustering.min_count)
+
+    best, best_pairs, best_likelihood = None, None, -np.inf
+    for step in itertools.count():
+        placed = materialize(move_words(corpus, contexts, class_pairs, partial(may_move, step)))
+        release(contexts)
+        contexts, class_pairs = count_contexts(corpus, placed, clustering.n_classes)
+        likelihood = _n_log_n(class_pairs).sum() - 2 * _n_log_n(class_pairs.sum(axis=0)).sum()
+        if likelihood - best_likelihood <= clustering.min_gain * class_pairs.sum():
+            release(contexts)
+            return (placed, class_pairs) if likelihood > best_likelihood else (best, best_pairs)
+        if best is not None:
+            release(best)
+        best, best_pairs, best_likelihood = placed, class_pairs, likelihood
+
+
+def seed_classes(corpus: TokenisedCorpus, clustering: Clustering) -> tuple[DataFrame, int]:
+    """The corpus's answers, with classes for its most frequent words from an exchange among those alone.
+
+    Also returns a count that only those words reach.
+    """
+    top = (
+        corpus.vocabulary.where(F.col("word") != END)
         .orderBy(F.desc("count"), "word")
-        .limit(n_frequent)
-        .toArrow()["word"]
+        .limit(clustering.n_frequent + 1)
+        .select((F.shiftleft(F.col("bucket").cast("long"), 32) + F.col("number")).alias("place"), "count")
+        .toArrow()
     )
-    # Symbol 0 is the end mark and symbol 1 is all other words together, numbered like their classes.
-    symbols = pa.concat_arrays([pa.array([END, None], frequent.type), frequent.combine_chunks()])
-
-    def symbols_of(words: pa.Array) -> np.ndarray:
-        return pc.index_in(words, symbols).fill_null(RARE_CLASS).to_numpy()
-
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(symbols) ** 2, np.int64)
-        for rows in text_slices(batches):
-            words, tokens, _ = _tokenize(rows["text"])
-            sequence = symbols_of(words)[tokens]
-            counts += np.bincount(np.roll(sequence, 1) * len(symbols) + sequence, minlength=len(counts))
-        yield pa.record_batch({"cell": np.flatnonzero(counts), "count": counts[counts > 0]})
-
-    pairs = _add_up_square(texts.mapInArrow(count_pairs, "cell long, count long"), len(symbols))
-    symbol_classes, _ = exchange(pairs, n_classes, max_sweeps)
-
-    # A word's *contexts* are the classes before it, numbered from 0, and those after it, numbered from n_classes.
-    n_contexts = 2 * n_classes
-    shards, n_shards, n_tasks = shard_documents(documents.select("doc_id", "text"), shard_bytes)
-
-    def count_contexts(shard: pa.Table, placed: pa.Table) -> pa.Table:
-        words, tokens, _ = _tokenize(shard["text"].combine_chunks())
-        classes = symbol_classes[symbols_of(words)].astype(np.int16)
-        classes[pc.index_in(placed["word"], words).to_numpy()] = placed["word_class"].to_numpy()
-
-        # The shard sends one row to each hash bucket of words, so it numbers its words in bucket order.
-        buckets = (hash_words(words) % n_shards).astype(np.int32)
-        order = np.argsort(buckets)
-        used_buckets, first_words = np.unique(buckets[order], return_index=True)
-        sequence = classes[tokens]
-        contexts = np.stack([np.roll(sequence, 1), n_classes + np.roll(sequence, -1)])
-        cells, counts = np.unique(np.argsort(order)[tokens] * n_contexts + contexts, return_counts=True)
-        word_bounds = np.append(first_words, len(words))
-        cell_bounds = np.searchsorted(cells, word_bounds * n_contexts)
-        return pa.table(
-            {
-                "shard": np.full_like(used_buckets, shard["shard"][0].as_py()),
-                "bucket": used_buckets,
-                "words": pa.ListArray.from_arrays(word_bounds, words.take(order)),
-                "classes": pa.ListArray.from_arrays(word_bounds, classes[order]),
-                "lengths": pa.ListArray.from_arrays(word_bounds, np.bincount(cells // n_contexts).astype(np.int16)),
-                "contexts": pa.ListArray.from_arrays(cell_bounds, (cells % n_contexts).astype(np.int16)),
-                "counts": pa.ListArray.from_arrays(cell_bounds, counts.astype(np.int32)),
-            }
-        )
+    frequent = top["place"][: clustering.n_frequent].combine_chunks()
+    frequent_from = max(top["count"][clustering.n_frequent :].to_pylist(), default=0) + 1
+    n_symbols = 2 + len(frequent)
 
-    def add_up_contexts(bucket: pa.Table) -> pa.Table:
-        words = bucket["words"].combine_chunks().flatten().dictionary_encode()
-        numbers = words.indices.to_numpy().astype(np.int64)
-        classes, lengths, contexts, counts = (
-            pc.list_flatten(bucket[name]).to_numpy() for name in ("classes", "lengths", "contexts", "counts")
-        )
-        cells, cell_numbers = np.unique(numbers.repeat(lengths) * n_contexts + contexts, return_inverse=True)
-        senders = bucket["shard"].take(pc.list_parent_indices(bucket["words"])).to_numpy()
-        order, bounds = np.argsort(numbers), np.append(0, np.bincount(numbers).cumsum())
-        cell_bounds = np.searchsorted(cells, np.arange(len(bounds)) * n_contexts)
-        return pa.table(
-            {
-                "word": words.dictionary,
-                "word_class": classes[order[bounds[:-1]]].astype(np.int32),
-                "shards": pa.ListArray.from_arrays(bounds, senders[order]),
-                "contexts": pa.ListArray.from_arrays(cell_bounds, (cells % n_contexts).astype(np.int16)),
-                "counts": pa.ListArray.from_arrays(cell_bounds, np.bincount(cell_numbers, counts).astype(np.int64)),
-            }
-        )
+    def symbols_of(answers: pa.Table | pa.RecordBatch) -> np.ndarray:
+        """Symbol 0 is the end mark and symbol 1 is all other words together, numbered like their classes."""
+        buckets = answers["bucket"].to_numpy().astype(np.int64).repeat(_sizes(answers["numbers"], np.int32))
+        places = pc.index_in(buckets << 32 | _unpack(answers["numbers"], np.int32), frequent).fill_null(-1).to_numpy()
+        return np.where(places < 0, _unpack(answers["classes"], np.uint8), 2 + places)
 
-    partial_schema = (
-        "shard int, bucket int, words array<string>, classes array<short>, "
-        "lengths array<short>, contexts array<short>, counts array<int>"
-    )
-    total_schema = "word string, word_class int, shards array<int>, contexts array<short>, counts array<long>"
-    placed = documents.sparkSession.createDataFrame([], "shard int, word string, word_class int")
-    staged = []
-    for step in range(n_steps):
-        counted = materialize(
-            shards.groupBy("shard")
-            .cogroup(placed.repartitionById(n_tasks, "shard").groupBy("shard"))
-            .applyInArrow(count_contexts, partial_schema)
-            .repartitionById(n_tasks, "bucket")
-            .groupBy("bucket")
-            .applyInArrow(add_up_contexts, total_schema)
-        )
-        release(*staged)
-        staged = [counted]
+    def count_pairs(shard: Shard) -> pa.Table:
+        return pa.table(_pair_counts(symbols_of(shard.answers)[shard.training], n_symbols))
+
+    unplaced = corpus.answers.where(F.col("shard").isNotNull()).drop("counts")
+    pairs = _add_up_square(corpus.per_shard(unplaced, count_pairs, "cell long, count long"), n_symbols)
+    symbol_classes = exchange(pairs, clustering.n_classes, clustering.max_sweeps)[0].astype(np.uint8)
 
-        moves = (F.col("word") != END) & (F.col("count") >= min_count)
-        if step == 0:
-            moves &= F.col("word_class") == RARE_CLASS
-        word_class = F.when(moves, F.col("best_class")).otherwise(F.col("word_class"))
-        moved = _best_classes(counted, n_classes).withColumn("word_class", word_class)
-        placed = moved.select(F.explode("shards").alias("shard"), "word", "word_class")
+    def seed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for answers in batches:
+            classes = _pack(symbol_classes[symbols_of(answers)], _sizes(answers["classes"], np.uint8))
+            yield answers.drop_columns("classes").append_column("classes", classes)
 
-    vocabulary = materialize(moved.select("word", "count", "word_class"))
-    release(*staged)
-    return vocabulary
+    return unplaced.mapInArrow(seed, unplaced.schema), frequent_from
 
 
-def _best_classes(words: DataFrame, n_classes: int) -> DataFrame:
-    """Add each word's ``count``, and the ``best_class`` for its contexts given all words' current classes."""
-    seen = words.select("word_class", F.inline(F.arrays_zip("contexts", "counts")).alias("context", "count"))
-    cell = F.col("context").cast("long") * n_classes + F.col("word_class")
-    preceded = seen.where(F.col("context") < n_classes).select(cell.alias("cell"), "count")
-    class_pairs = _add_up_square(preceded, n_classes)
+def count_contexts(corpus: TokenisedCorpus, placed: DataFrame, n_classes: int) -> tuple[DataFrame, np.ndarray]:
+    """What each shard tells each bucket about its words' contexts, as a written table, and the class pair counts.
 
-    # With the class statistics fixed, a word's gain from joining a class is linear in the counts of its contexts.
-    class_sizes = class_pairs.sum(axis=0)
-    prior = np.tile((class_sizes + 1) / (class_sizes.sum() + n_classes), 2)[:, None]
-    context_gains = np.log((np.vstack([class_pairs, class_pairs.T]) + prior) / (class_sizes + 1))
+    A word's *contexts* are the classes before it, numbered from 0, and those after it, numbered from
+    ``n_classes``. Where a word follows itself, that counts as one last context instead.
+    """
+    n_contexts = 2 * n_classes + 1
+
+    def count(shard: Shard) -> pa.Table:
+        tokens = shard.training.astype(np.min_scalar_type(len(shard.classes) * n_contexts + 2**16))
+        sequence, previous = shard.classes[tokens].astype(tokens.dtype), np.roll(tokens, 1)
+        before = tokens * n_contexts + np.where(tokens == previous, n_contexts - 1, np.roll(sequence, 1))
+        after = (previous * n_contexts + n_classes + sequence)[tokens != previous]
+        cells, counts = np.unique(np.append(before, after), return_counts=True)
+        lengths = np.bincount(cells // n_contexts, minlength=len(shard.classes))
+        n_cells = np.add.reduceat(lengths, shard.n_words.cumsum() - shard.n_words)
+        contexts = {
+            "lengths": _pack(lengths.astype(np.uint16), shard.n_words),
+            "contexts": _pack((cells % n_contexts).astype(np.min_scalar_type(n_contexts)), n_cells),
+            "counts": _pack(counts.astype(np.int32), n_cells),
+        }
+        words = {name: shard.answers[name] for name in ("shard", "bucket", "numbers", "classes")}
+        return _stacked(words | contexts, _pair_counts(sequence, n_classes))
+
+    counted = materialize(corpus.per_shard(placed, count, _CONTEXTS_AND_PAIRS))
+    return counted, _add_up_square(counted.where(F.col("cell").isNotNull()), n_classes)
+
+
+def move_words(
+    corpus: TokenisedCorpus, contexts: DataFrame, class_pairs: np.ndarray, may_move: Callable[[np.ndarray], np.ndarray]
+) -> DataFrame:
+    """One parallel step: each word whose count ``may_move`` goes to its best class, as if no other word moved.
 
-    @F.arrow_udf("int")
-    def best_class(contexts: pa.Array, counts: pa.Array) -> pa.Array:
-        table = np.zeros((len(contexts), 2 * n_classes))
-        table[pc.list_parent_indices(contexts).to_numpy(), contexts.flatten().to_numpy()] = counts.flatten().to_numpy()
-        return pa.array(RARE_CLASS + (table @ context_gains[:, RARE_CLASS:]).round(9).argmax(axis=1), pa.int32())
+    No word goes back to the rare class. Returns the new answers for the shards, and a row per bucket with the
+    ``word_classes`` of all its words.
+    """
+    n_contexts = 2 * len(class_pairs) + 1
+
+    def move(bucket: pa.Table) -> pa.Table:
+        numbers = _unpack(bucket["numbers"], np.int32)
+        classes = np.zeros(numbers.max() + 1, np.uint8)
+        classes[numbers] = _unpack(bucket["classes"], np.uint8)
+        owners = numbers.repeat(_unpack(bucket["lengths"], np.uint16))
+        kinds, counts = _unpack(bucket["contexts"], np.min_scalar_type(n_contexts)), _unpack(bucket["counts"], np.int32)
+
+        batches = (owners // _WORDS_AT_ONCE).astype(np.min_scalar_type(len(classes) // _WORDS_AT_ONCE))
+        by_batch = np.split(np.argsort(batches, kind="stable"), np.bincount(batches).cumsum()[:-1])
+        for own_classes, cells in zip(np.split(classes, range(_WORDS_AT_ONCE, len(classes), _WORDS_AT_ONCE)), by_batch):
+            places = owners[cells] % _WORDS_AT_ONCE * n_contexts + kinds[cells]
+            table = np.bincount(places, counts[cells], len(own_classes) * n_contexts).reshape(-1, n_contexts)
+            moves = (own_classes != END_CLASS) & may_move((table.sum(axis=1) + table[:, -1]) // 2)
+            gains = exchange_gains(class_pairs, own_classes[moves], table[moves])
+            gains[own_classes[moves] != RARE_CLASS, RARE_CLASS] = -np.inf
+            own_classes[moves] = RARE_CLASS + gains[:, RARE_CLASS:].argmax(axis=1)
+
+        answers = _pack(classes[numbers], _sizes(bucket["classes"], np.uint8))
+        return _stacked(
+            bucket.select(["bucket", "shard", "numbers"]).append_column("classes", answers),
+            {"bucket": bucket["bucket"][:1], "word_classes": [classes.astype(np.int32)]},
+        )
 
-    # Every occurrence has two contexts.
-    count = (F.aggregate("counts", F.lit(0).cast("long"), lambda total, part: total + part) / 2).cast("long")
-    return words.withColumns({"count": count, "best_class": best_class("contexts", "counts")})
+    return corpus.per_bucket(contexts.drop("cell", "count"), move, _ANSWERS_AND_CLASSES)
+
+
+def exchange_gains(class_pairs: np.ndarray, classes: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+    """For each word and class, what the log-likelihood gains when the word, taken out of its own class, joins it."""
+    words, n_classes = np.arange(len(classes)), len(class_pairs)
+    preceding, following, doubled = np.split(contexts, [n_classes, 2 * n_classes], axis=1)
+
+    def growth(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
+        return _n_log_n(counts + added) - _n_log_n(counts)
+
+    def after_leaving(totals: np.ndarray, added: np.ndarray) -> np.ndarray:
+        gains, own = growth(totals, added), np.broadcast_to(added, preceding.shape)[words, classes]
+        gains[words, classes] = growth(totals[classes] - own, own)
+        return gains
+
+    def with_other_classes(pairs: np.ndarray, near: np.ndarray, far: np.ndarray) -> np.ndarray:
+        """The gain in the joined class's column of ``pairs``, but for its diagonal cell."""
+        gains, is_other = np.zeros(near.shape), near > 0
+        beside_own = np.flatnonzero(is_other[words, classes])
+        own = classes[beside_own]
+        gains[beside_own] = growth(pairs[own] - far[beside_own], near[beside_own, own, None])
+
+        # Most words meet a class once or twice, so the rows to add are worked out once per class and count.
+        is_other[words, classes] = False
+        (owners, neighbours), counts = is_other.nonzero(), near[is_other]
+        kinds, kind_numbers = np.unique(counts.astype(np.int64) * n_classes + neighbours, return_inverse=True)
+        rows = growth(pairs[kinds % n_classes], kinds[:, None] // n_classes)
+        rows[np.arange(len(kinds)), kinds % n_classes] = 0
+        firsts = np.flatnonzero(np.diff(owners, prepend=-1))
+        gains[owners[firsts]] += np.add.reduceat(rows[kind_numbers], firsts)
+
+        rejoining = growth(pairs[neighbours, classes[owners]] - counts, counts)
+        gains[words, classes] = np.bincount(owners, rejoining, len(words))
+        return gains
+
+    return (
+        with_other_classes(class_pairs, preceding, following)
+        + with_other_classes(class_pairs.T, following, preceding)
+        + after_leaving(class_pairs.diagonal(), preceding + following + doubled)
+        - 2 * after_leaving(class_pairs.sum(axis=0), preceding.sum(axis=1, keepdims=True) + doubled)
+    )
 
 
 def exchange(pairs: np.ndarray, n_classes: int, max_sweeps: int) -> tuple[np.ndarray, np.ndarray]:
@@ -256,10 +361,6 @@ def exchange(pairs: np.ndarray, n_classes: int, max_sweeps: int) -> tuple[np.nda
     Liermann and Ney, "Algorithms for Bigram and Trigram Word Clustering", 1998). The first two symbols
     keep the first two classes to themselves.
     """
-
-    def n_log_n(counts: np.ndarray) -> np.ndarray:
-        return counts * np.log(np.maximum(counts, 1))
-
     classes = np.append([END_CLASS, RARE_CLASS], 2 + np.arange(len(pairs) - 2) % (n_classes - 2))
     membership = np.eye(n_classes)[classes]
     class_pairs = membership.T @ pairs @ membership
@@ -279,12 +380,12 @@ def exchange(pairs: np.ndarray, n_classes: int, max_sweeps: int) -> tuple[np.nda
             class_pairs[old, old] -= doubled
 
             # Column k holds what joining class k adds to the cells of its column and of its row.
-            current = n_log_n(class_pairs)
-            changes = n_log_n(class_pairs + preceding[:, None]) - current
-            changes += (n_log_n(class_pairs + following) - current).T
-            within = n_log_n(class_pairs.diagonal() + preceding + following + doubled) - current.diagonal()
+            current = _n_log_n(class_pairs)
+            changes = _n_log_n(class_pairs + preceding[:, None]) - current
+            changes += (_n_log_n(class_pairs + following) - current).T
+            within = _n_log_n(class_pairs.diagonal() + preceding + following + doubled) - current.diagonal()
             np.fill_diagonal(changes, within)
-            gains = changes.sum(axis=0) - 2 * (n_log_n(sizes + count) - n_log_n(sizes))
+            gains = changes.sum(axis=0) - 2 * (_n_log_n(sizes + count) - _n_log_n(sizes))
 
             new = classes[symbol] = 2 + gains[2:].argmax()
             class_pairs[:, new] += preceding
@@ -295,49 +396,43 @@ def exchange(pairs: np.ndarray, n_classes: int, max_sweeps: int) -> tuple[np.nda
     return classes, class_pairs
 
 
-def _tag_tokens(rows: DataFrame, vocabulary: DataFrame, shard_bytes: int) -> DataFrame:
-    """Replace each text by its tokens' ``classes``, one byte each, and by sums over its tokens' counts.
+def _score(corpus: TokenisedCorpus, placed: DataFrame, class_pairs: np.ndarray) -> DataFrame:
+    n_classes, class_tokens = len(class_pairs), class_pairs.sum(axis=0)
+    class_words = np.zeros(n_classes)
+    for word_class, n_words in corpus.classified_words(placed).groupBy("word_class").count().collect():
+        class_words[word_class] = n_words
+    # Every word is granted an added count, and so is one more word that stands for all unseen ones.
+    class_mass = class_tokens + _ADDED_COUNT * (class_words + (np.arange(n_classes) == RARE_CLASS))
+    smoothed = class_pairs + n_classes * class_mass / class_mass.sum()
+    # A step costs its transition and its emission's denominator. No step enters a class without words.
+    steps = smoothed / smoothed.sum(axis=1, keepdims=True) / np.maximum(class_mass, _ADDED_COUNT)
+    log_steps = np.log10(steps, out=np.zeros_like(steps), where=steps > 0)
+    add_one_total = class_tokens.sum() + class_words.sum() + 1
+
+    def score(shard: Shard) -> pa.Table:
+        def per_text(values: np.ndarray) -> np.ndarray:
+            return np.add.reduceat(values, shard.n_tokens.cumsum() - shard.n_tokens)
 
-    A shard looks up each of its distinct words once, so the join sees no word more often than there are shards.
-    """
-    shards, _, n_tasks = shard_documents(rows, shard_bytes)
-
-    # Both functions sort the shard, which gives its words the same numbers in both.
-    def list_words(shard: pa.Table) -> pa.Table:
-        words, _, _ = _tokenize(shard.sort_by("text")["text"].combine_chunks())
-        numbers = np.arange(len(words), dtype=np.int32)
-        return pa.table({"shard": np.full_like(numbers, shard["shard"][0].as_py()), "number": numbers, "word": words})
-
-    def tag(shard: pa.Table, entries: pa.Table) -> pa.Table:
-        shard = shard.sort_by("text")
-        words, tokens, bounds = _tokenize(shard["text"].combine_chunks())
-        counts, classes = np.zeros(len(words), np.int64), np.full(len(words), RARE_CLASS, np.uint8)
-        counts[entries["number"].to_numpy()] = entries["count"].to_numpy()
-        classes[entries["number"].to_numpy()] = entries["word_class"].to_numpy()
+        counts, sequence = _unpack(shard.answers["counts"], np.int64), shard.classes[shard.tokens]
+        emitted = np.log10(counts + _ADDED_COUNT)[shard.tokens]
         return pa.table(
             {
-                "doc_id": shard["doc_id"],
-                "held_out": shard["held_out"],
-                "n_tokens": np.diff(bounds).astype(np.int64),
-                "n_known": np.add.reduceat(np.sign(counts)[tokens], bounds[:-1]),
-                "log_add_one": np.add.reduceat(np.log10(counts + 1)[tokens], bounds[:-1]),
-                "log_emitted": np.add.reduceat(np.log10(counts + _ADDED_COUNT)[tokens], bounds[:-1]),
-                "classes": [sequence.tobytes() for sequence in np.split(classes[tokens], bounds[1:-1])],
+                "doc_id": shard.texts["doc_id"],
+                "held_out": shard.texts["held_out"],
+                "n_tokens": shard.n_tokens.astype(np.int64),
+                "n_known": per_text(np.sign(counts)[shard.tokens]),
+                "train_tokens": np.full(len(shard.texts), class_tokens.sum(), np.int64),
+                "base_score": per_text(np.log10((counts + 1) / add_one_total)[shard.tokens]),
+                "score": per_text(emitted + log_steps[np.roll(sequence, 1), sequence]),
             }
         )
 
-    entries = (
-        shards.groupBy("shard")
-        .applyInArrow(list_words, "shard int, number int, word string")
-        .join(vocabulary, "word")
-        .drop("word")
-        .repartitionById(n_tasks, "shard")
-    )
+    answers = corpus.answers.select("shard", "bucket", "counts").join(placed.drop("numbers"), ["shard", "bucket"])
     schema = (
-        "doc_id long, held_out boolean, n_tokens long, n_known long, "
-        "log_add_one double, log_emitted double, classes binary"
+        "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )
-    return shards.groupBy("shard").cogroup(entries.groupBy("shard")).applyInArrow(tag, schema)
+    perplexity = F.pow(F.lit(10), -F.col("score") / F.col("n_tokens"))
+    return corpus.per_shard(answers, score, schema).withColumn("perplexity", perplexity)
 
 
 def _tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -349,10 +444,14 @@ def _tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return tokens.dictionary, tokens.indices.to_numpy(), lists.offsets.to_numpy()
 
 
-def _transition_cells(classes: bytes, n_classes: int) -> np.ndarray:
-    """The cell of the flattened transition table for each token of one text."""
-    sequence = np.frombuffer(classes, np.uint8).astype(np.int64)
-    return np.append(END_CLASS, sequence[:-1]) * n_classes + sequence
+def _n_log_n(counts: np.ndarray) -> np.ndarray:
+    return counts * np.log(np.maximum(counts, 1))
+
+
+def _pair_counts(sequence: np.ndarray, side: int) -> dict[str, np.ndarray]:
+    """How often each value follows each other, as the ``cell`` of a square table and its ``count``."""
+    counts = np.bincount(np.roll(sequence, 1).astype(np.int64) * side + sequence.astype(np.int64))
+    return {"cell": np.flatnonzero(counts), "count": counts[counts > 0]}
 
 
 def _add_up_square(partial_counts: DataFrame, side: int) -> np.ndarray:
@@ -363,6 +462,24 @@ def _add_up_square(partial_counts: DataFrame, side: int) -> np.ndarray:
     return square.reshape(side, side)
 
 
+def _pack(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Consecutive runs of the values as one binary value each, which Spark moves without looking inside."""
+    offsets = pa.array(np.append(0, sizes.cumsum()) * values.itemsize, pa.int32()).buffers()[1]
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, offsets, pa.py_buffer(values)])
+
+
+def _unpack(packed: pa.Array | pa.ChunkedArray, dtype: np.dtype) -> np.ndarray:
+    return np.frombuffer(b"".join(packed.to_pylist()), dtype)
+
+
+def _sizes(packed: pa.Array | pa.ChunkedArray, dtype: np.dtype) -> np.ndarray:
+    return pc.binary_length(packed).to_numpy() // np.dtype(dtype).itemsize
+
+
+def _stacked(*parts: pa.Table | dict) -> pa.Table:
+    return pa.concat_tables(map(pa.table, parts), promote_options="default")
+
+
 def class_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its probability and perplexity under a model learnt from six sevenths of the documents."""
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
