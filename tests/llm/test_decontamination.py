@@ -1,6 +1,8 @@
 import random
 from collections import Counter
 
+import pytest
+
 from tests.llm.corpora import DOCUMENTS, edited, prose, sample_texts, with_clashing_columns
 from venuelake.llm import decontamination
 
@@ -19,6 +21,7 @@ def test_exactly_the_sample_documents_that_quote_an_item_are_flagged(spark, data
 def test_disguised_items_are_found_and_clean_rows_are_not(spark):
     first, second, short = prose(1, 60), f"Straße {prose(2, 20)}", "name three rivers"
     items = [(1, first), (1, first), (2, second), (None, short), (3, "yes"), (4, None), (5, "")]
+    items += [(6, "Spell onomatopoeia"), (7, "世界上最长的河流是哪一条？")]
     rows = [
         (1, f"{prose(3, 7)} {first} {prose(4, 30)} {first}"),
         (1, f"{prose(3, 7)} {first} {prose(4, 30)} {first}"),
@@ -32,12 +35,16 @@ def test_disguised_items_are_found_and_clean_rows_are_not(spark):
         (11, " ".join(first.split()[20:40])),
         (12, " ".join(sorted(first.split()))),
         (13, "yes"),
+        (16, f"{prose(9, 5)} spell: Onomatopoeia. {prose(10, 5)}"),
+        (17, "spell it out, onomatopoeia"),
+        (18, "今天的问题：世界上最长的河流是哪一条？请回答。"),
+        (19, "世界上最长的桥在哪里？"),
         (14, None),
         (15, ""),
     ]
     documents = with_clashing_columns(spark, rows).coalesce(1)
     found = decontamination.find_leaks(documents, with_clashing_columns(spark, items, ITEMS)).collect()
-    assert len(found) == 7
+    assert len(found) == 10
     assert {row.doc_id: (row.item_id, row.first_word, row.n_words) for row in found} == {
         1: (1, 7, 60),
         2: (2, 9, 21),
@@ -46,37 +53,71 @@ def test_disguised_items_are_found_and_clean_rows_are_not(spark):
         5: (2, 150_000, 21),
         6: (1, 0, 60),
         None: (None, 1, 3),
+        13: (3, 0, 1),
+        16: (6, 5, 2),
+        18: (7, 5, 12),
     }
     similarity = {row.doc_id: row.similarity for row in found}
     assert (similarity[1], similarity[2], similarity[3], similarity[4]) == (1, 1, 52 / 64, 55 / 58)
 
 
-def test_edited_items_are_found_exactly_as_by_comparing_every_window(spark):
-    # Made-up items with a few words replaced. A lone item gives all shingles the same weight.
+@pytest.fixture(scope="module")
+def edited_quotes(spark):
+    """Made-up items with stock phrases, documents with edited quotes, and the matches among all their windows."""
+
     def shingles(words):
         return Counter(zip(words, words[1:], words[2:]))
 
-    distances = []
-    for item in (prose(1, 40), f"{prose(2, 12)} " * 3 + prose(3, 6)):
-        quotes = [edited(item, seed, 1 + seed % 4) for seed in range(400)]
-        texts = [f"{prose(100 + n, n % 30)} {quote} {prose(900 + n, n % 7)}" for n, quote in enumerate(quotes)]
-        texts += [quote.split(maxsplit=2)[2] for quote in quotes[:50]] + [f"{quote} {quote}" for quote in quotes[:50]]
-        wanted, length, expected = shingles(item.split()), len(item.split()), {}
+    items = [f"{prose(n % 2, 6)} {prose(10 + n, 12 + 3 * n)} {prose(2 + n % 5, 5)}" for n in range(20)]
+    items.append(f"{prose(8, 12)} " * 3 + prose(9, 6))
+    holders = Counter(shingle for item in items for shingle in shingles(item.split()))
+
+    def weight(bag):
+        return sum(n * (len(items) // max(holders[shingle], 1)).bit_length() for shingle, n in bag.items())
+
+    quotes = [edited(items[seed % len(items)], seed, 1 + seed % 5) for seed in range(400)]
+    texts = [f"{prose(100 + n, n % 30)} {quote} {prose(900 + n, n % 7)}" for n, quote in enumerate(quotes)]
+    texts += [quote.split(maxsplit=2)[2] for quote in quotes[:50]] + [f"{quote} {quote}" for quote in quotes[:50]]
+    expected = {}
+    for item_id, item in enumerate(map(str.split, items)):
+        wanted = shingles(item)
         for doc_id, words in enumerate(map(str.split, texts)):
-            windows = [shingles(words[start : start + length]) for start in range(max(len(words) - length, 0) + 1)]
-            scores = [(window & wanted).total() / (window | wanted).total() for window in windows]
-            if max(scores) >= 0.6:
-                expected[doc_id] = (max(scores), scores.index(max(scores)))
+            if weight(shingles(words) & wanted) >= 0.5 * weight(wanted):
+                windows = [shingles(words[at : at + len(item)]) for at in range(max(len(words) - len(item), 0) + 1)]
+                scores = [weight(window & wanted) / weight(window | wanted) for window in windows]
+                if max(scores) >= 0.6:
+                    expected[doc_id, item_id] = (max(scores), scores.index(max(scores)))
+    assert 100 < len(expected) < len(texts)
+
+    def search(**options):
+        tables = spark.createDataFrame(enumerate(texts), DOCUMENTS), spark.createDataFrame(enumerate(items), ITEMS)
+        found = decontamination.find_leaks(*tables, **options).collect()
+        return {(row.doc_id, row.item_id): (row.similarity, row.first_word) for row in found}
+
+    return search, expected
+
+
+def test_with_the_full_radius_the_result_is_that_of_comparing_every_window(edited_quotes):
+    search, expected = edited_quotes
+    assert search(radius=64) == expected
+
+
+def test_the_default_radius_finds_nearly_all_edited_items_however_crowded_the_bitmap_is(edited_quotes):
+    search, expected = edited_quotes
+    found = search()
+    assert all(0.6 <= similarity <= expected[pair][0] for pair, (similarity, _) in found.items())
+    assert len(found) >= 0.98 * len(expected)
+    assert search(max_bitmap_bytes=64) == found
+
 
-        documents = spark.createDataFrame(list(enumerate(texts)), DOCUMENTS)
-        found = decontamination.find_leaks(documents, spark.createDataFrame([(1, item)], ITEMS)).collect()
-        assert len(found) == len(expected) < len(texts)
-        assert {row.doc_id: (row.similarity, row.first_word) for row in found} == expected
-        distances += [row.distance for row in found]
-    assert max(distances) > 15
+def test_every_match_comes_through_the_index(edited_quotes, monkeypatch):
+    join = decontamination.hamming_join
+    monkeypatch.setattr(decontamination, "hamming_join", lambda *arguments: join(*arguments).limit(0))
+    assert edited_quotes[0]() == {}
 
 
-def test_the_index_finds_every_fingerprint_within_the_radius_once(spark):
+@pytest.mark.parametrize("radius", [3, 19])
+def test_the_index_finds_every_fingerprint_within_the_radius_once(spark, radius):
     chance = random.Random(1)
 
     def signed(bits):
@@ -85,21 +126,21 @@ def test_the_index_finds_every_fingerprint_within_the_radius_once(spark):
     items = [(number, number % 2, chance.getrandbits(64)) for number in range(20)]
     windows = [
         (number, number // 20 % 2, items[number % 20][2] ^ sum(1 << bit for bit in chance.sample(range(64), flipped)))
-        for number, flipped in enumerate(chance.choices(range(20), k=2000))
+        for number, flipped in enumerate(chance.choices(range(24), k=2000))
     ]
     expected = [
         (window, item, (one ^ other).bit_count())
         for window, size, one in windows
         for item, item_size, other in items
-        if size == item_size and (one ^ other).bit_count() <= 15
+        if size == item_size and (one ^ other).bit_count() <= radius
     ]
     window_rows, item_rows = ([(key, size, signed(bits)) for key, size, bits in rows] for rows in (windows, items))
     # The stated number of items decides between a broadcast and a shuffle.
     for n_items in (20, 10**6):
         found = decontamination.hamming_join(
-            spark.createDataFrame(window_rows, "window int, size int, fingerprint long"),
-            spark.createDataFrame(item_rows, "item int, size int, item_fingerprint long"),
-            radius=15,
+            spark.createDataFrame(window_rows, "window int, n_words int, fingerprint long"),
+            spark.createDataFrame(item_rows, "item int, n_words int, item_fingerprint long"),
+            radius=radius,
             n_items=n_items,
         )
         assert sorted(map(tuple, found.select("window", "item", "distance").collect())) == expected

@@ -3,253 +3,172 @@
 Each window of a document that is as long as some item gets a SimHash fingerprint of its weighted
 shingles. A multi-index join finds every item of that length whose fingerprint is within a Hamming
 radius (Norouzi, Punjani and Fleet, "Fast Search in Hamming Space with Multi-Index Hashing", 2012), and
-the exact weighted Jaccard similarity decides.
+the exact weighted Jaccard similarity decides on each of those candidates. A shingle's weight is its inverse
+item frequency, so that the benchmark's stock phrases count for little.
 
-That settles unchanged quotes, but an edit can move a fingerprint beyond any radius. So every other passage
-that has one of an item's rarest shingles is compared with it window by window. A match must have one
-(the prefix filter of Chaudhuri, Ganti and Kaushik, "A Primitive Operator for Similarity Joins", 2006).
-
-A window's similarity to any item is at most the share of its weight on shingles that some item has.
-Windows that fail this test cannot match and are not fingerprinted, so clean text is only scanned.
+A window's similarity to any item is at most the share of its shingles that some item has. Windows that
+fail this test against a bitmap of the benchmark cannot match, so clean text is only scanned. The bitmap is
+all that the scan needs; weights are joined to the suspect passages alone.
 """
 
+import math
 from collections.abc import Iterator
-from typing import NamedTuple
+from itertools import accumulate, combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuelake.llm.corpus import hash_words, rolling_hashes, text_slices, word_windows
-from venuelake.sources.workspace import materialize, release
+from venuelake.llm.corpus import hash_words, ranges, rolling_hashes, split_words, text_slices, word_windows
+from venuelake.operators.relational import lookup
+from venuelake.sources.workspace import materialize, materialize_observed, release
 
-_BLOCKS = 4
-_BLOCK_BITS = 16
-_MAX_WEIGHT_SLOTS = 2**26
-_MAX_BROADCAST_ENTRIES = 1_000_000
+_FINGERPRINT_BITS = 64
+_MAX_ENTRIES_PER_ITEM = 2048
+_MAX_BROADCAST_ENTRIES = 500_000
 # A longer suspect stretch is cut into overlapping passages, so that its fingerprints fit in memory.
 _PASSAGE_SHINGLES = 2048
 _SCAN_BYTES = 2 * 2**20
-
-
-class ShingleWeights(NamedTuple):
-    """Inverse item frequencies in a hashed table, so that the benchmark's stock phrases count for little."""
-
-    table: np.ndarray
-    unseen: int
-
-    def weigh(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each shingle's weight, and whether an item may have it. The table holds 0 where none does."""
-        stored = self.table[shingles & (len(self.table) - 1)]
-        return np.where(stored > 0, stored, self.unseen).astype(np.int64), stored > 0
-
-    def surplus(self, shingles: np.ndarray, min_percent: int) -> np.ndarray:
-        """Values whose sum over a window is negative if less than ``min_percent`` of its weight is in any item."""
-        weights, is_known = self.weigh(shingles)
-        return weights * (100 * is_known - min_percent)
-
-    def fingerprints(self, shingles: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-        """The SimHash of each window: in every bit, the weighted majority of its shingles' hashes."""
-        bits = np.unpackbits(shingles.view(np.uint8)).reshape(-1, 64)
-        votes = np.zeros((len(shingles) + 1, 64), np.int32)
-        votes[1:] = (np.where(bits, 1, -1) * self.weigh(shingles)[0][:, None]).cumsum(axis=0)
-        return np.packbits(votes[stops] > votes[starts]).view(np.int64)
-
-    def similarity(self, one: np.ndarray, other: np.ndarray) -> float:
-        """The weighted Jaccard similarity of two bags of shingles."""
-        distinct, numbers = np.unique(np.concatenate([one, other]), return_inverse=True)
-        counts = [np.bincount(side, minlength=len(distinct)) for side in np.split(numbers, [len(one)])]
-        weights, _ = self.weigh(distinct)
-        return weights @ np.minimum(*counts) / (weights @ np.maximum(*counts))
-
-    def prefix(self, item: np.ndarray, min_percent: int) -> np.ndarray:
-        """The item's rarest shingles, so many that a window with none of them stays below ``min_percent``."""
-        weights, _ = self.weigh(item)
-        order = np.argsort(-weights, kind="stable")
-        weight_left = weights[order][::-1].cumsum()[::-1]
-        return np.unique(item[order][100 * weight_left >= min_percent * weights.sum()])
-
-    def best_start(self, passage: np.ndarray, item: np.ndarray) -> int:
-        """Where the first of the passage's windows that are most similar to the item starts."""
-        width = min(len(item), len(passage))
-        weights, _ = self.weigh(passage)
-        positions = np.argsort(passage, kind="stable")
-        ordered, ordered_item = passage[positions], np.sort(item)
-        in_item = np.searchsorted(ordered_item, ordered, "right") - np.searchsorted(ordered_item, ordered)
-
-        # Of a shingle that the item has n times, a window shares its first n occurrences. So an occurrence
-        # counts in the windows that hold it and start after the n-th occurrence before it.
-        earlier = np.arange(len(passage)) - in_item
-        has_earlier = earlier >= np.searchsorted(ordered, ordered)
-        first_start = np.maximum(np.where(has_earlier, positions[earlier.clip(0)], -1), positions - width) + 1
-        changes = np.zeros(len(passage) + 1, np.int64)
-        np.add.at(changes, first_start, weights[positions])
-        changes[1:] -= weights
-        shared = changes.cumsum()[:-width]
-
-        running = np.append(0, weights.cumsum())
-        either = running[width:] - running[:-width] + self.weigh(item)[0].sum() - shared
-        return int((shared / either).argmax())
+# Scripts that are written without spaces. Each of their characters counts as a word.
+_UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]\pM*)"
 
 
 def find_leaks(
-    documents: DataFrame, benchmark: DataFrame, shingle_words: int = 3, min_percent: int = 60, radius: int = 15
+    documents: DataFrame,
+    benchmark: DataFrame,
+    shingle_words: int = 3,
+    min_percent: int = 60,
+    radius: int | None = None,
+    max_bitmap_bytes: int = 16 * 2**20,
 ) -> DataFrame:
     """The best window of each document for each item (``item_id``, ``text``) that it contains.
 
-    A window matches if its similarity is at least ``min_percent``, and every match is found. A document
-    shorter than an item is one window. ``radius`` sizes the fingerprint index and does not affect the result.
+    A window matches if its fingerprint is within ``radius`` of the item's and its similarity is at least
+    ``min_percent``. An unchanged quote always does. The default is :func:`radius_for` the threshold, and a radius
+    of 64 verifies every window. A document shorter than an item is one window, and an item shorter than a
+    shingle is one shingle. ``max_bitmap_bytes`` bounds what every task is sent and does not affect the result.
 
     Returns ``doc_id``, ``text_hash`` (``xxhash64`` of the text), ``item_id``, ``similarity``, the Hamming
     ``distance``, and the window's ``first_word`` (from 0) and ``n_words``. Of equally good windows the
     first counts. Words are compared without case and punctuation; tokens with no letter or digit are skipped.
 
-    Null texts, and documents or items with fewer words than a shingle, match nothing. Repeated rows count
-    once, ids may be null, and further columns are ignored.
+    Texts without a word match nothing, and an empty table gives no rows. A very long text takes about twenty
+    times its size in a task's memory. Repeated rows count once, ids may be null, and further columns are ignored.
     """
 
     def shingle_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
-            shingles, counts = _shingles(rows["text"], shingle_words)
-            lists = pa.ListArray.from_arrays(np.append(0, counts.cumsum()), shingles)
-            yield pa.record_batch({"item_id": rows["item_id"], "item_shingles": lists})
+            words, n_words = _normalised_words(rows["text"])
+            starts, stops, counts = word_windows(n_words, shingle_words, keep_short=True)
+            lists = pa.ListArray.from_arrays(np.append(0, counts.cumsum()), rolling_hashes(words, starts, stops))
+            yield pa.record_batch({"item_id": rows["item_id"], "n_words": n_words, "shingles": lists})
 
-    items = materialize(
+    items, totals = materialize_observed(
         benchmark.select(F.col("item_id").cast("long"), F.make_valid_utf8("text").alias("text"))
         .distinct()
-        .mapInArrow(shingle_items, "item_id long, item_shingles array<long>")
-        .withColumns({"item_key": F.xxhash64("item_shingles"), "size": F.size("item_shingles")})
-        .where(F.col("size") > 0)
-    )
-    items_per_size = dict(items.groupBy("size").count().collect())
-    sizes, n_items = np.array(sorted(items_per_size), np.int64), sum(items_per_size.values())
-    n_shingles = sum(size * count for size, count in items_per_size.items())
-    weights = _learn_weights(items, n_items, n_shingles)
-
-    passages = materialize(_suspect_passages(documents, weights, sizes, shingle_words, min_percent))
-    # A passage that many documents share is searched once.
-    distinct_passages = passages.select("passage_key", "is_whole", "shingles").dropDuplicates(["passage_key"])
-
-    def fingerprint_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for key, is_whole, listed in zip(batch["passage_key"], batch["is_whole"], batch["shingles"]):
-                shingles = listed.values.to_numpy()
-                fits = np.arange(len(shingles))[:, None] + sizes <= len(shingles)
-                fits[0] |= is_whole.as_py()
-                starts, size_numbers = fits.nonzero()
-                stops = np.minimum(starts + sizes[size_numbers], len(shingles))
-                surplus = np.append(0, weights.surplus(shingles, min_percent).cumsum())
-                can_match = surplus[stops] >= surplus[starts]
-                starts, stops = starts[can_match], stops[can_match]
-                yield pa.record_batch(
-                    {
-                        "passage_key": np.full(len(starts), key.as_py()),
-                        "start": starts,
-                        "size": sizes[size_numbers[can_match]],
-                        "fingerprint": weights.fingerprints(shingles, starts, stops),
-                    }
-                )
-
-    @F.arrow_udf("long")
-    def fingerprint(lists: pa.Array) -> pa.Array:
-        whole = [weights.fingerprints(listed.values.to_numpy(), [0], [len(listed)])[0] for listed in lists]
-        return pa.array(whole, pa.int64())
-
-    @F.arrow_udf("double")
-    def similarity(ones: pa.Array, others: pa.Array) -> pa.Array:
-        pairs = ((one.values.to_numpy(), other.values.to_numpy()) for one, other in zip(ones, others))
-        return pa.array([weights.similarity(*pair) for pair in pairs], pa.float64())
-
-    @F.arrow_udf("array<long>")
-    def prefix(lists: pa.Array) -> pa.Array:
-        prefixes = [weights.prefix(listed.values.to_numpy(), min_percent) for listed in lists]
-        return pa.array(prefixes, pa.list_(pa.int64()))
-
-    @F.arrow_udf("long")
-    def best_start(ones: pa.Array, others: pa.Array) -> pa.Array:
-        pairs = ((one.values.to_numpy(), other.values.to_numpy()) for one, other in zip(ones, others))
-        return pa.array([weights.best_start(*pair) for pair in pairs], pa.int64())
-
-    windows = distinct_passages.mapInArrow(
-        fingerprint_windows, "passage_key long, start long, size long, fingerprint long"
+        .mapInArrow(shingle_items, "item_id long, n_words long, shingles array<long>")
+        .where(F.col("n_words") > 0)
+        .withColumn("item_key", F.xxhash64("shingles")),
+        items=F.count("*"),
+        shingles=F.zeroifnull(F.sum(F.size("shingles"))),
+        lengths=F.collect_set("n_words"),
     )
-    item_prints = items.select("item_key", "size", fingerprint("item_shingles").alias("item_fingerprint"))
-    window = F.slice("shingles", F.col("start").cast("int") + 1, F.col("size").cast("int"))
-    quotes = materialize(
-        hamming_join(windows, item_prints, radius, n_items)
-        .join(distinct_passages, "passage_key")
-        .select("passage_key", "item_key", "start", window.alias("window"))
-        .where(F.xxhash64("window") == F.col("item_key"))
+    # By the words in a shingle, the numbers of shingles that the items have.
+    sizes: dict[int, list[int]] = {}
+    for n_words in sorted(totals["lengths"]):
+        sizes.setdefault(min(n_words, shingle_words), []).append(max(n_words - shingle_words, 0) + 1)
+    weights = materialize(
+        items.select(F.explode(F.array_distinct("shingles")).alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.length(F.bin((totals["items"] / F.count("*")).cast("long"))).alias("weight"))
     )
+    top_weight = totals["items"].bit_length()
 
-    distinct_items = items.select("item_key", "size", "item_shingles").dropDuplicates(["item_key"])
-    prefixes = distinct_items.select("item_key", F.explode(prefix("item_shingles")).alias("shingle"))
-    closest = (
-        distinct_passages.select("passage_key", F.explode(F.array_distinct("shingles")).alias("shingle"))
-        .join(prefixes, "shingle")
-        .select("passage_key", "item_key")
-        .distinct()
-        .join(quotes, ["passage_key", "item_key"], "left_anti")
-        .join(distinct_items, "item_key")
-        .join(distinct_passages, "passage_key")
-        .where(F.col("is_whole") | (F.size("shingles") >= F.col("size")))
-        .withColumn("start", best_start("shingles", "item_shingles"))
-        .select("passage_key", "item_key", "start", window.alias("window"))
+    bitmap = _bitmap(weights, n_bytes=min(8 * totals["shingles"], max_bitmap_bytes))
+    passages = materialize(_suspect_passages(documents, bitmap, sizes, min_percent))
+    bitmap.destroy()
+    # A passage that many documents share is searched once.
+    weighted = materialize(_weighted(passages, ["passage_key", "width", "is_whole"], weights, top_weight))
+    wanted = _weighted(items, ["item_key", "n_words"], weights, top_weight)
+    wanted = materialize(wanted.withColumn("item_fingerprint", _whole_fingerprint()))
+
+    candidates = hamming_join(
+        _window_fingerprints(weighted, sizes, min_percent),
+        wanted.select("item_key", "n_words", "item_fingerprint"),
+        radius_for(min_percent) if radius is None else radius,
+        totals["items"],
     )
+    matches = materialize(_best_candidates(candidates, weighted, wanted))
 
-    best_first = F.struct((-F.col("similarity")).alias("rank"), "start", "similarity", "distance", "n_words")
-    matches = (
-        quotes.unionByName(closest)
-        .join(items, "item_key")
-        .withColumn("similarity", similarity("window", "item_shingles"))
-        .withColumn("distance", F.bit_count(fingerprint("window").bitwiseXOR(fingerprint("item_shingles"))))
-        .withColumn("n_words", F.size("window") + shingle_words - 1)
-        .groupBy("passage_key", "item_id")
-        .agg(F.min(best_first).alias("best"))
-        .where(F.col("best.similarity") >= min_percent / 100)
-    )
-    in_document = F.col("best").withField("start", F.col("first_word") + F.col("best.start"))
+    first_word = (F.col("first_word") + F.col("best.start")).alias("first_word")
+    best_first = F.struct("best.rank", first_word, "best.distance", F.col("length").alias("n_words"))
     leaks = materialize(
-        passages.join(matches, "passage_key")
+        matches.where(-F.col("best.rank") >= min_percent / 100)
+        .join(items.select("item_key", "item_id"), "item_key")
+        .join(passages, "passage_key")
         .groupBy("doc_id", "text_hash", "item_id")
-        .agg(F.min(in_document).alias("best"))
-        .select("doc_id", "text_hash", "item_id", "best.similarity", "best.distance", "best.start", "best.n_words")
-        .withColumnRenamed("start", "first_word")
+        .agg(F.min(best_first).alias("best"))
+        .withColumn("similarity", -F.col("best.rank"))
+        .select("doc_id", "text_hash", "item_id", "similarity", "best.distance", "best.first_word", "best.n_words")
     )
-    release(items, passages, quotes)
+    release(items, weights, passages, weighted, wanted, matches)
     return leaks
 
 
+def radius_for(min_percent: int, recall: float = 0.9) -> int:
+    """The Hamming radius that holds a window of just the threshold's similarity with the given chance.
+
+    A bit differs with a chance of the angle between the two bags over pi (Charikar, "Similarity Estimation
+    Techniques from Rounding Algorithms", 2002). More similar windows are missed far less often.
+    """
+    differs, bits = math.acos(2 * min_percent / (100 + min_percent)) / math.pi, _FINGERPRINT_BITS
+    chances = accumulate(math.comb(bits, n) * differs**n * (1 - differs) ** (bits - n) for n in range(bits))
+    return sum(chance < recall for chance in chances)
+
+
 def hamming_join(windows: DataFrame, items: DataFrame, radius: int, n_items: int) -> DataFrame:
-    """Every window and item of equal ``size`` whose ``fingerprint`` and ``item_fingerprint`` are within ``radius``.
+    """Every window and item of equal ``n_words`` whose ``fingerprint`` and ``item_fingerprint`` are within ``radius``.
 
-    Such fingerprints differ in at most ``radius // 4`` bits in one of their four blocks. Each item is
-    indexed under all values that near to each of its blocks, so an equi-join misses no pair. A pair is
-    reported once, by its first such block, with its ``distance``. ``n_items`` bounds the rows of ``items``.
+    Cut into m blocks, such fingerprints differ in at most ``radius // m`` bits in one of them. Each item is
+    indexed under all values that near to each of its blocks, so an equi-join misses no pair. The blocks are as
+    few, and so as selective, as an item's share of the index allows. A pair is reported once, by its first
+    such block, with its ``distance``. ``n_items`` bounds the rows of ``items``.
     """
-    block_radius = radius // _BLOCKS
-    flips = [mask for mask in range(2**_BLOCK_BITS) if mask.bit_count() <= block_radius]
+
+    def entries_per_item(n_blocks: int) -> int:
+        width = math.ceil(_FINGERPRINT_BITS / n_blocks)
+        return n_blocks * sum(math.comb(width, flipped) for flipped in range(radius // n_blocks + 1))
+
+    n_blocks = next(n for n in range(2, _FINGERPRINT_BITS) if entries_per_item(n) <= _MAX_ENTRIES_PER_ITEM)
+    spans = list(pairwise(_FINGERPRINT_BITS * number // n_blocks for number in range(n_blocks + 1)))
+    block_radius = radius // n_blocks
 
     def blocks(bits: Column) -> list[Column]:
-        return [F.shiftright(bits, number * _BLOCK_BITS).bitwiseAND(2**_BLOCK_BITS - 1) for number in range(_BLOCKS)]
+        return [F.shiftright(bits, start).bitwiseAND(2 ** (stop - start) - 1) for start, stop in spans]
+
+    def flips(width: int) -> Column:
+        chosen = (bits for n in range(block_radius + 1) for bits in combinations(range(width), n))
+        return F.lit(np.array([sum(1 << bit for bit in bits) for bits in chosen]))
 
-    index_key = (F.col("size").cast("long") * _BLOCKS + F.col("block")) * 2**_BLOCK_BITS + F.col("bits")
     index = (
         items.select("*", F.posexplode(F.array(blocks(F.col("item_fingerprint")))).alias("block", "bits"))
-        .withColumn("flip", F.explode(F.lit(np.array(flips))))
-        .withColumn("index_key", index_key.bitwiseXOR(F.col("flip")))
-        .drop("size", "block", "bits", "flip")
+        .withColumn("flip", F.explode(F.get(F.array([flips(stop - start) for start, stop in spans]), "block")))
+        .withColumn("index_key", F.xxhash64("n_words", "block", F.col("bits").bitwiseXOR(F.col("flip"))))
+        .drop("n_words", "block", "bits", "flip")
     )
-    if n_items * _BLOCKS * len(flips) <= _MAX_BROADCAST_ENTRIES:
+    if n_items * entries_per_item(n_blocks) <= _MAX_BROADCAST_ENTRIES:
         index = F.broadcast(index)
 
     difference = F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))
     near_blocks = [F.when(F.bit_count(bits) <= block_radius, number) for number, bits in enumerate(blocks(difference))]
     return (
         windows.select("*", F.posexplode(F.array(blocks(F.col("fingerprint")))).alias("block", "bits"))
-        .withColumn("index_key", index_key)
+        .withColumn("index_key", F.xxhash64("n_words", "block", "bits"))
+        # The optimizer cannot tell how many rows either side unfolds into, and must not broadcast one on a guess.
+        .hint("merge")
         .join(index, "index_key")
         .withColumn("distance", F.bit_count(difference))
         .where((F.col("distance") <= radius) & (F.col("block") == F.coalesce(*near_blocks)))
@@ -257,80 +176,192 @@ def hamming_join(windows: DataFrame, items: DataFrame, radius: int, n_items: int
     )
 
 
-def _shingles(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all texts' shingles of normalised words, end to end, and how many each text has."""
+def fingerprints(shingles: np.ndarray, weights: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """The SimHash of each window: in every bit, the majority of its shingles' hashes.
+
+    A shingle votes with the root of its weight, so that the cosine of two windows is a share of their weight.
+    """
+    signs = np.unpackbits(shingles.view(np.uint8)).reshape(-1, _FINGERPRINT_BITS).astype(np.int32) * 2 - 1
+    votes = np.zeros((len(shingles) + 1, _FINGERPRINT_BITS), np.int32)
+    votes[1:] = (signs * np.sqrt(256 * weights).astype(np.int32)[:, None]).cumsum(axis=0)
+    return np.packbits(votes[stops] > votes[starts]).view(np.int64)
+
+
+def window_similarities(passage: np.ndarray, weights: np.ndarray, item: np.ndarray, item_weight: int) -> np.ndarray:
+    """The weighted Jaccard similarity between the item's bag of shingles and each window of its size, by start."""
+    width = min(len(item), len(passage))
+    positions = np.argsort(passage, kind="stable")
+    ordered, ordered_item = passage[positions], np.sort(item)
+    in_item = np.searchsorted(ordered_item, ordered, "right") - np.searchsorted(ordered_item, ordered)
+
+    # Of a shingle that the item has n times, a window shares its first n occurrences. So an occurrence
+    # counts in the windows that hold it and start after the n-th occurrence before it.
+    earlier = np.arange(len(passage)) - in_item
+    has_earlier = earlier >= np.searchsorted(ordered, ordered)
+    first_start = np.maximum(np.where(has_earlier, positions[earlier.clip(0)], -1), positions - width) + 1
+    changes = np.zeros(len(passage) + 1, np.int64)
+    np.add.at(changes, first_start, weights[positions])
+    changes[1:] -= weights
+    shared = changes.cumsum()[:-width]
+
+    running = np.append(0, weights.cumsum())
+    return shared / (running[width:] - running[:-width] + item_weight - shared)
+
+
+def _rows_of(lists: pa.Array) -> Iterator[np.ndarray]:
+    return (listed.values.to_numpy(zero_copy_only=False) for listed in lists)
+
+
+def _normalised_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all texts' normalised words, end to end, and how many each text has."""
     lists = pc.utf8_split_whitespace(texts.fill_null(""))
     tokens = lists.flatten().dictionary_encode()
     # Going through upper case makes a final sigma a plain one; a sharp s is written SS in capitals.
     folded = pc.replace_substring(pc.utf8_lower(pc.utf8_upper(pc.utf8_normalize(tokens.dictionary, "NFKD"))), "ß", "ss")
-    words = pc.replace_substring_regex(folded, r"[^\pL\pM\pN]+", "")
+    plain = pc.replace_substring_regex(folded, r"[^\pL\pM\pN]+", "")
+    words, per_token = split_words(pc.replace_substring_regex(plain, _UNSPACED, r" \1 "))
 
     numbers = tokens.indices.to_numpy()
-    is_word = (pc.binary_length(words).to_numpy() > 0)[numbers]
-    n_words = np.diff(np.append(0, is_word.cumsum())[lists.offsets.to_numpy()])
-    starts, stops, n_windows = word_windows(n_words, shingle_words)
-    return rolling_hashes(hash_words(words)[numbers[is_word]], starts, stops), n_windows
-
-
-def _learn_weights(items: DataFrame, n_items: int, n_shingles: int) -> ShingleWeights:
-    """Every task gets the table, so its size is bounded. A crowded one lets more windows through, but loses none."""
-    n_slots = min(2 ** (64 * n_shingles).bit_length(), _MAX_WEIGHT_SLOTS)
-    slots = F.array_distinct(F.transform("item_shingles", lambda shingle: shingle.bitwiseAND(n_slots - 1)))
-    used = (
-        items.select(F.explode(slots).alias("slot"))
-        .groupBy("slot")
-        .agg(F.ceil(F.log2(1 + n_items / F.count("*"))).cast("byte").alias("weight"))
-        .select(F.col("slot").cast("int"), "weight")
-        .toArrow()
-    )
-    table = np.zeros(n_slots, np.uint8)
-    table[used["slot"].to_numpy()] = used["weight"].to_numpy()
-    return ShingleWeights(table, unseen=max(n_items.bit_length(), 1))
-
-
-def _suspect_passages(
-    documents: DataFrame, weights: ShingleWeights, sizes: np.ndarray, shingle_words: int, min_percent: int
-) -> DataFrame:
-    """The stretches of the documents that contain all windows that could match, as lists of shingles."""
-    shortest, longest = (sizes[0], sizes[-1]) if len(sizes) else (1, 1)
+    firsts, counts = (per_token.cumsum() - per_token)[numbers], per_token[numbers]
+    return hash_words(words)[ranges(firsts, counts)], np.diff(np.append(0, counts.cumsum())[lists.offsets.to_numpy()])
+
+
+def _bitmap(shingles: DataFrame, n_bytes: int) -> Broadcast:
+    """A bit for every ``shingle``: the one that its lowest six bits name, in the word that its others name."""
+    bitmap = np.zeros(max(n_bytes // 8, 1), np.int64)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("shingle").bitwiseAND(63).cast("int"))
+    words = shingles.groupBy(F.pmod(F.shiftright("shingle", 6), F.lit(len(bitmap)))).agg(F.bit_or(bit)).toArrow()
+    bitmap[words[0].to_numpy()] = words[1].to_numpy()
+    return shingles.sparkSession.sparkContext.broadcast(bitmap)
+
+
+def _suspect_passages(documents: DataFrame, bitmap: Broadcast, sizes: dict[int, list], min_percent: int) -> DataFrame:
+    """The stretches of the documents that contain all windows that could match, as shingles of each ``width``."""
+
+    def passages_in(rows: pa.RecordBatch, shingles: np.ndarray, counts: np.ndarray, width: int) -> pa.RecordBatch:
+        owners, text_bounds = np.arange(len(counts)).repeat(counts), np.append(0, counts.cumsum())
+        surplus = 100 * (bitmap.value[(shingles >> 6) % len(bitmap.value)] >> (shingles & 63) & 1) - min_percent
+
+        # A shingle lies in a window without a deficit if the running sum is ever as high after it as it
+        # was before it. The sum drops out of reach between texts, so that no window spans two.
+        after = surplus.cumsum() - owners * (np.abs(surplus).sum() + 1)
+        inside = np.flatnonzero(np.minimum.accumulate(after - surplus) <= np.maximum.accumulate(after[::-1])[::-1])
+        opens = (np.diff(inside, prepend=-2) > 1) | (np.diff(owners[inside], prepend=-1) > 0)
+        starts, stops = inside[opens], inside[np.roll(opens, -1)] + 1
+        holds_window = stops - starts >= np.minimum(sizes[width][0], counts[owners[starts]])
+
+        pieces = [
+            (start, min(start + _PASSAGE_SHINGLES + sizes[width][-1] - 1, stop))
+            for first, stop in zip(starts[holds_window], stops[holds_window])
+            for start in range(first, stop, _PASSAGE_SHINGLES)
+        ]
+        starts, stops = np.array(pieces, np.int64).reshape(-1, 2).T
+        return pa.record_batch(
+            {
+                "doc_id": rows["doc_id"].take(owners[starts]),
+                "text_hash": rows["text_hash"].take(owners[starts]),
+                "first_word": starts - text_bounds[owners[starts]],
+                "width": np.full(len(starts), width),
+                "is_whole": stops - starts == counts[owners[starts]],
+                "shingles": pa.array([shingles[start:stop] for start, stop in pieces], pa.list_(pa.int64())),
+            }
+        )
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches, _SCAN_BYTES):
-            shingles, counts = _shingles(rows["text"], shingle_words)
-            owners, text_bounds = np.arange(len(counts)).repeat(counts), np.append(0, counts.cumsum())
-            surplus = weights.surplus(shingles, min_percent)
-
-            # A shingle lies in a window without a deficit if the running sum is ever as high after it as it
-            # was before it. The sum drops out of reach between texts, so that no window spans two.
-            after = surplus.cumsum() - owners * (np.abs(surplus).sum() + 1)
-            inside = np.flatnonzero(np.minimum.accumulate(after - surplus) <= np.maximum.accumulate(after[::-1])[::-1])
-            opens = (np.diff(inside, prepend=-2) > 1) | (np.diff(owners[inside], prepend=-1) > 0)
-            starts, stops = inside[opens], inside[np.roll(opens, -1)] + 1
-            holds_window = stops - starts >= np.minimum(shortest, counts[owners[starts]])
-
-            pieces = [
-                (start, min(start + _PASSAGE_SHINGLES + longest - 1, stop))
-                for first, stop in zip(starts[holds_window], stops[holds_window])
-                for start in range(first, stop, _PASSAGE_SHINGLES)
-            ]
-            starts, stops = np.array(pieces, np.int64).reshape(-1, 2).T
-            yield pa.record_batch(
-                {
-                    "doc_id": rows["doc_id"].take(owners[starts]),
-                    "text_hash": rows["text_hash"].take(owners[starts]),
-                    "first_word": starts - text_bounds[owners[starts]],
-                    "is_whole": stops - starts == counts[owners[starts]],
-                    "shingles": pa.array([shingles[start:stop] for start, stop in pieces], pa.list_(pa.int64())),
-                }
-            )
+            words, n_words = _normalised_words(rows["text"])
+            for width in sizes:
+                starts, stops, counts = word_windows(n_words, width)
+                yield passages_in(rows, rolling_hashes(words, starts, stops), counts, width)
 
     texts = documents.select(
         F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), F.make_valid_utf8("text").alias("text")
     )
-    schema = "doc_id long, text_hash long, first_word long, is_whole boolean, shingles array<long>"
+    schema = "doc_id long, text_hash long, first_word long, width long, is_whole boolean, shingles array<long>"
     return texts.mapInArrow(scan, schema).withColumn("passage_key", F.xxhash64("is_whole", "shingles"))
 
 
+def _weighted(rows: DataFrame, key: list[str], weights: DataFrame, top_weight: int) -> DataFrame:
+    """Each key's ``shingles`` once, with their ``weights`` and whether each is ``known`` from some item."""
+    listed = rows.select(*key, "shingles").dropDuplicates(key)
+    single = listed.select(*key, F.posexplode("shingles").alias("position", "shingle"))
+    ordered = F.sort_array(F.collect_list(F.struct("position", "shingle", "weight")))
+    return (
+        lookup(single, weights, "shingle")
+        .groupBy(*key)
+        .agg(ordered.alias("ordered"))
+        .select(
+            *key,
+            F.col("ordered.shingle").alias("shingles"),
+            F.transform("ordered.weight", lambda weight: F.coalesce(weight, F.lit(top_weight))).alias("weights"),
+            F.transform("ordered.weight", lambda weight: weight.isNotNull()).alias("known"),
+        )
+    )
+
+
+def _whole_fingerprint() -> Column:
+    @F.arrow_udf("long")
+    def fingerprint(shingles: pa.Array, weights: pa.Array) -> pa.Array:
+        bags = zip(_rows_of(shingles), _rows_of(weights))
+        return pa.array([fingerprints(*bag, [0], [len(bag[0])])[0] for bag in bags], pa.int64())
+
+    return fingerprint("shingles", "weights")
+
+
+def _window_fingerprints(passages: DataFrame, sizes: dict[int, list], min_percent: int) -> DataFrame:
+    """A row per window of each weighted passage that has an item's length and enough known shingles to match."""
+
+    def fingerprint_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            facts = (batch[name].to_pylist() for name in ("passage_key", "width", "is_whole"))
+            lists = (_rows_of(batch[name]) for name in ("shingles", "weights", "known"))
+            for key, width, is_whole, shingles, weights, known in zip(*facts, *lists):
+                own_sizes = np.array(sizes[width])
+                fits = np.arange(len(shingles))[:, None] + own_sizes <= len(shingles)
+                fits[0] |= is_whole
+                starts, size_numbers = fits.nonzero()
+                stops = np.minimum(starts + own_sizes[size_numbers], len(shingles))
+                surplus = np.append(0, (100 * known - min_percent).cumsum())
+                can_match = surplus[stops] >= surplus[starts]
+                yield pa.record_batch(
+                    {
+                        "passage_key": np.full(np.count_nonzero(can_match), key),
+                        "start": starts[can_match],
+                        "n_words": own_sizes[size_numbers[can_match]] + width - 1,
+                        "fingerprint": fingerprints(shingles, weights, starts[can_match], stops[can_match]),
+                    }
+                )
+
+    return passages.mapInArrow(fingerprint_windows, "passage_key long, start long, n_words long, fingerprint long")
+
+
+def _best_candidates(candidates: DataFrame, passages: DataFrame, items: DataFrame) -> DataFrame:
+    """Per passage and item, the window ``length`` and the ``best`` candidate. Its ``rank`` is minus its similarity."""
+
+    @F.arrow_udf("array<double>")
+    def verify(starts: pa.Array, shingles: pa.Array, weights: pa.Array, item: pa.Array, total: pa.Array) -> pa.Array:
+        rows = zip(*map(_rows_of, (starts, shingles, weights, item)), total.to_numpy())
+        return pa.array([window_similarities(*row)[own_starts] for own_starts, *row in rows], pa.list_(pa.float64()))
+
+    def ranked(window: Column, similarity: Column) -> Column:
+        return F.struct((-similarity).alias("rank"), window.start.alias("start"), window.distance.alias("distance"))
+
+    item_weight = F.aggregate("weights", F.lit(0).cast("long"), lambda total, weight: total + weight)
+    return (
+        candidates.groupBy("passage_key", "item_key")
+        .agg(F.collect_list(F.struct("start", "distance")).alias("windows"))
+        .join(items.select("item_key", F.col("shingles").alias("item"), item_weight.alias("total")), "item_key")
+        .join(passages, "passage_key")
+        .withColumn("similarities", verify("windows.start", "shingles", "weights", "item", "total"))
+        .select(
+            "passage_key",
+            "item_key",
+            (F.least(F.size("item"), F.size("shingles")) + F.col("width") - 1).alias("length"),
+            F.array_min(F.zip_with("windows", "similarities", ranked)).alias("best"),
+        )
+    )
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, whether it contains benchmark items, how many, and the similarity of the closest."""
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
