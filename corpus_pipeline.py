@@ -2,6 +2,7 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All but
 the last return the columns that they were given, whatever those are called, and an empty table stays empty.
+Every stage reads whole texts, so the longest one must fit in a task's memory about twenty times over.
 """
 
 import os
@@ -15,11 +16,11 @@ from venuelake.llm.near_duplicates import near_duplicate_groups
 from venuelake.llm.quality import quality_score, train_classifier
 from venuelake.llm.repeats import drop_common_lines
 from venuelake.llm.tokenizer import encode, read_ranks
-from venuelake.sources.workspace import materialize, release
+from venuelake.sources.workspace import materialize, materialize_step, release
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that score below 0.3. A null text scores like an empty one.
+    """Drop the documents that score below 0.3. A null text scores like an empty one, and repeated rows alike.
 
     The labels describe the data folder's documents, so the model learns from those, less a held-out fifth.
     """
@@ -32,7 +33,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that ten documents or more share, and correct ``n_chars``.
 
-    A document of which that leaves only white space goes. A null text becomes empty, and stays.
+    A document of which that leaves only white space goes. A null text becomes empty, and stays. Repeated rows
+    count as one document, and all come back.
     """
     # Inside a struct, no column of the documents can clash with the counts that the operator adds.
     others = F.struct("*").withField("text", F.lit(""))
@@ -58,23 +60,33 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item. Each row is judged by its own text, whatever its id.
+    """Drop the documents that contain a benchmark item, or did before they lost lines as boilerplate.
 
-    An item that many documents quote has lost its inner lines as boilerplate by now. So the search also
-    covers what that leaves, its first and last line joined, and each line of thirteen words or more on its own.
+    An item that many documents quote has lost its inner lines by now. So a row is also judged by the text
+    that its id has in the data folder, provided that all its lines come from that text. A row without a text
+    stays, one without an id is judged by its own text alone, and repeated rows go or stay together.
     """
-    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet").select("item_id", "text")
-    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"\S"))
-    long_lines = benchmark.withColumn("text", F.explode(lines)).where(F.regexp_count("text", F.lit(r"\S+")) >= 13)
-    first_and_last = F.concat_ws("\n", F.element_at(lines, 1), F.element_at(lines, -1))
-    outer_lines = benchmark.where(F.size(lines) >= 3).withColumn("text", first_and_last)
-    leaks = find_leaks(docs, benchmark.union(long_lines).union(outer_lines))
-    is_leak = docs["doc_id"].eqNullSafe(leaks["doc_id"]) & (F.xxhash64(docs["text"]) == leaks["text_hash"])
-    return docs.join(leaks, is_leak, "left_anti")
+    originals = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
+    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    leaks = find_leaks(docs.select("doc_id", "text").union(originals), benchmark)
+    leaks = leaks.select(F.col("doc_id").alias("leak_id"), "text_hash")
+    is_leak = F.col("doc_id").eqNullSafe(F.col("leak_id")) & (F.xxhash64("text") == F.col("text_hash"))
+
+    line_hashes = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line))
+    tainted = materialize(
+        originals.join(leaks, is_leak, "left_semi").select(F.col("doc_id").alias("old_id"), line_hashes.alias("lines"))
+    )
+    is_remainder = (F.col("doc_id") == F.col("old_id")) & (F.array_size(F.array_except(line_hashes, "lines")) == 0)
+    rows = docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row"))
+    clean = rows.join(leaks, is_leak, "left_anti").join(tainted, is_remainder, "left_anti")
+    return clean.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Each row's token ids, with digests of the ids and of the bytes that they decode to. A null text has none."""
+    """Each row's token ids, with digests of the ids and of the bytes that they decode to.
+
+    A null text has no tokens, and repeated rows are each encoded.
+    """
     ranks = read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     return encode(docs, ranks, decoded=True).select(
         "doc_id",
@@ -99,7 +111,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     with freeing_shuffles(spark):
         for number, (_, stage) in enumerate(STAGES):
-            previous, docs = docs, materialize(stage(spark, docs, sf_dir))
+            previous, docs = docs, materialize_step(stage, spark, docs, sf_dir)
             if number:
                 release(previous)
     return docs
