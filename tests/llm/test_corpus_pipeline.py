@@ -19,6 +19,7 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, data_dir, tmp_path):
     rows = [(number, f"{clean[number]}\nShared footer.") for number in range(10)]
     rows += [(10, "BUY!! NOW!! " * 20_000), (11, clean[0]), (12, edited(clean[1], 1, 1)), rows[2]]
     rows += [(13, f"{clean[10]} {items[0]}"), (None, clean[11]), (14, None), (15, ""), (16, "Shared footer.\n")]
+    # One line that is less than half of an item is no leak.
     line = next(line for item in items for line in item.splitlines() if 13 <= len(line.split()) < len(item.split()) / 2)
     rows += [(17, f"{clean[12]} {line}")]
     docs = with_clashing_columns(spark, [(*row, None, "src", len(row[1] or "")) for row in rows], SCHEMA)
@@ -30,7 +31,7 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, data_dir, tmp_path):
         before, docs = docs, spark.read.parquet(f"{tmp_path}/{name}")
         kept.append(Counter(row.doc_id for row in docs.select("doc_id").collect()))
     dropped = [set(earlier - later) - {14, 15} for earlier, later in zip(kept, kept[1:])]
-    assert dropped == [{10}, {16}, {2, 11, 12}, {13, 17}, set()]
+    assert dropped == [{10}, {16}, {2, 11, 12}, {13}, set()]
 
     digests = dict(docs.select("doc_id", "decoded_sha256").collect())
     for row in before.collect():
@@ -38,17 +39,31 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, data_dir, tmp_path):
         assert digests[row.doc_id] == hashlib.sha256(row.text.encode()).hexdigest()
 
 
-@pytest.mark.parametrize("n_quotes", [9, 10])
-def test_an_item_with_short_outer_lines_is_caught_however_often_it_is_quoted(spark, tmp_path, n_quotes):
-    # A made-up item, quoted in the middle of made-up lines.
-    item = "\n".join([prose(1, 8), prose(2, 20), prose(3, 10), prose(4, 4)])
-    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
-    texts = [prose(5, 60)] + [f"{prose(10 + n, 30)} {item} {prose(30 + n, 30)}" for n in range(n_quotes)]
+def made_up_folder(spark, folder, texts: list[str], item: str):
     docs = spark.createDataFrame([(n, text, None, None, len(text)) for n, text in enumerate(texts)], SCHEMA)
-    cleaned = corpus_pipeline.drop_boilerplate(spark, docs, str(tmp_path))
+    docs.write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    return docs
+
+
+@pytest.mark.parametrize(("n_quotes", "before_item"), [(9, " "), (10, " "), (10, "\n")])
+def test_an_item_with_short_outer_lines_is_caught_however_often_it_is_quoted(spark, tmp_path, n_quotes, before_item):
+    item = "\n".join(["```", prose(2, 20), prose(3, 10), "None of the above"])
+    texts = [f"{prose(5, 200)}\nNone of the above\n{prose(6, 200)}"]
+    texts += [f"{prose(10 + n, 30)}{before_item}{item} {prose(30 + n, 30)}" for n in range(n_quotes)]
+    cleaned = corpus_pipeline.drop_boilerplate(spark, made_up_folder(spark, tmp_path, texts, item), str(tmp_path))
     assert [row.doc_id for row in corpus_pipeline.drop_contaminated(spark, cleaned, str(tmp_path)).collect()] == [0]
 
 
+def test_the_last_stages_take_long_texts_repeated_rows_and_ids_that_name_another_text(spark, tmp_path):
+    item, long_text = prose(1, 30), prose(2, 200_000)
+    made_up_folder(spark, tmp_path, [item], item)
+    texts = [(0, "another text"), (1, long_text), (2, f"{long_text} {item}"), (3, "twice"), (3, "twice")]
+    docs = spark.createDataFrame([(*row, None, None, 0) for row in [*texts, (4, item), (4, item)]], SCHEMA)
+    kept = [stage(spark, docs, str(tmp_path)).select("doc_id").collect() for _, stage in corpus_pipeline.STAGES[2:]]
+    assert [sorted(row.doc_id for row in rows) for rows in kept] == [[0, 1, 3, 4], [0, 1, 3, 3], [0, 1, 2, 3, 3, 4, 4]]
+
+
 def test_boilerplate_leaves_a_text_of_200_000_lines_in_linear_time(spark, small_data_dir):
     own_lines = [f"line {number}" for number in range(100_000)]
     rows = [(number, "Menu", None, None, 4) for number in range(9)] + [(9, "\nMenu\n".join(own_lines), None, None, 0)]

@@ -1,11 +1,14 @@
 import zlib
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import DOCUMENTS, prose, with_clashing_columns
+from venuelake.llm import quality
 from venuelake.llm.quality import fit_additive_model, quality_score, quality_scores, train_classifier
 
 LABELS = "doc_id long, quality int"
@@ -55,3 +58,42 @@ def test_without_labels_every_text_scores_a_half(spark):
     model = train_classifier(nothing, spark.createDataFrame([], LABELS))
     assert spark.range(1).select(quality_score(model, F.lit("any text"))).first()[0] == 0.5
     assert nothing.select(quality_score(model, F.col("text"))).collect() == []
+
+
+def test_features_are_those_counted_by_hand():
+    (features,) = quality.text_features(pa.array(["Go, go é!\n\n$5 go\n$5 go".encode()]))
+    byte_classes = {"lower_case": 7, "upper_case": 1, "digit": 2, "full_stop": 0, "comma": 1, "exclamation": 1}
+    byte_classes |= {"symbol": 2, "white_space": 7, "non_ascii": 2}
+    expected = {f"{name}_bytes": count / 23 for name, count in byte_classes.items()}
+    expected |= {"words": 7, "word_length": 23 / 7, "line_length": 7 / 3, "distinct_words": 4 / 7}
+    expected |= {"commonest_word": 2 / 7, "distinct_word_pairs": 6 / 7, "distinct_lines": 2 / 3, "finished_lines": 1 / 3}
+    assert dict(zip(quality.FEATURES, features)) == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("shape", [(9,), (5, 6)])
+def test_a_tree_is_the_first_best_of_all_possible_ones(shape):
+    chance = np.random.default_rng(1)
+    # Empty bins make neighbouring cuts tie.
+    hessians = chance.integers(1, 9, shape) * (np.indices(shape)[0] % 2 == 0)
+    gradients = chance.integers(-9, 9, shape) * (hessians > 0)
+    trees = []
+    for cuts in product(*map(range, shape)):
+        leaves = sum(2**axis * (np.indices(shape)[axis] > cut) for axis, cut in enumerate(cuts))
+        values = np.array([gradients[leaves == leaf].sum() / (hessians[leaves == leaf].sum() + 5) for leaf in range(4)])
+        trees.append((values[leaves], (values[leaves] * gradients).sum()))
+    (steps, gain), (best_steps, best_gain) = quality._shallow_tree(gradients, hessians), max(trees, key=lambda t: t[1])
+    assert gain == pytest.approx(best_gain) and steps == pytest.approx(best_steps)
+
+
+def test_a_score_is_the_sum_of_one_entry_of_each_table():
+    features = np.random.default_rng(1).random((300, 3))
+    model = fit_additive_model(features, (features.prod(axis=1) > 0.1).astype(int), 5, n_pairs=2, learning_rate=0.1)
+    for row, score in zip(features, model.probabilities(features)):
+        bins = [sum(edges < value) for edges, value in zip(model.edges, row)]
+        entries = [table[tuple(bins[at] // 8 ** (len(term) - 1) for at in term)] for term, table in model.tables.items()]
+        assert np.log(score / (1 - score)) == pytest.approx(model.intercept + sum(entries))
+
+
+def test_a_score_of_exactly_the_threshold_passes(spark, small_data_dir, monkeypatch):
+    monkeypatch.setattr(quality, "quality_score", lambda model, text: F.lit(0.3))
+    assert {row.predicted for row in quality_scores(spark, small_data_dir).collect()} == {1}

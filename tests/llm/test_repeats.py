@@ -1,9 +1,10 @@
+import random
 from collections import Counter
 
 import duckdb
 import pytest
 
-from tests.llm.corpora import DOCUMENTS, prose, with_clashing_columns, words_of
+from tests.llm.corpora import DOCUMENTS, ascii_lower, prose, with_clashing_columns, words_of
 from venuelake.llm import repeats
 
 
@@ -41,6 +42,24 @@ def test_lines_go_once_enough_distinct_documents_hold_them(spark):
     assert {(row["lines"], row["row"], row["key"]) for row in rows} == {("lines", "row", "key")}
 
 
+def test_common_lines_match_brute_force(spark):
+    chance = random.Random(1)
+
+    def made_up_line():
+        line = chance.choice([str.upper, str.lower])(prose(int(chance.paretovariate(0.3)), chance.randint(0, 2)))
+        return chance.choice(["", " ", "\x0b"]) + line + chance.choice(["", "\r"])
+
+    def key(line):
+        return ascii_lower(line.strip())
+
+    texts = [[made_up_line() for _ in range(chance.randint(1, 12))] for _ in range(300)]
+    holders = Counter(line for lines in texts for line in set(map(key, lines)) - {""})
+    kept = [[line for line in lines if holders[key(line)] < 10] for lines in texts]
+    found = repeats.drop_common_lines(spark.createDataFrame(enumerate(map("\n".join, texts)), DOCUMENTS)).collect()
+    expected = [("\n".join(left), len(lines), len(lines) - len(left)) for lines, left in zip(texts, kept)]
+    assert [row[1:] for row in sorted(found)] == expected and {9, 10} <= set(holders.values())
+
+
 def brute_force_removal(rows, window):
     texts = [words_of(text) for _, text in rows]
     windows = [[tuple(words[start : start + window]) for start in range(len(words) - window + 1)] for words in texts]

@@ -56,7 +56,8 @@ def near_duplicate_groups(
     ``tile_shingles`` shingles; neither that nor ``shard_bytes`` affects the result.
 
     A null or blank text links with nothing. So does a row without a ``doc_id``, whose ``component_id``
-    is null. Rows that share an id are in one group. Further columns are ignored.
+    is null. Rows that share an id are in one group. Further columns are ignored. A very long text stays in
+    one shard, where it takes about fifteen times its size, and its shingles make a tile by themselves.
     """
     with freeing_shuffles(documents.sparkSession):
         profiles, sets, tiled = _tiled_sets(documents, shingle_words, min_percent, tile_shingles, shard_bytes)

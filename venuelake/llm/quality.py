@@ -145,7 +145,10 @@ def text_features(texts: pa.Array) -> np.ndarray:
 def fit_additive_model(
     features: np.ndarray, labels: np.ndarray, cycles: int, n_pairs: int, learning_rate: float
 ) -> AdditiveModel:
-    """Boost a table per feature, then tables for the ``n_pairs`` pairs that best explain what is left."""
+    """Boost a table per feature, then tables for the ``n_pairs`` pairs that best explain what is left.
+
+    Of equally good cuts the lowest is taken, and of equally good pairs the first.
+    """
     model = AdditiveModel(float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1))), [], {})
     if not len(labels):
         return model
@@ -204,7 +207,7 @@ def _logistic(log_odds: np.ndarray) -> np.ndarray:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, its quality score and whether that reaches 0.3. A fifth of the labels is held out."""
+    """Per document, its quality score and whether that is 0.3 or more. A fifth of the labels is held out."""
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0

@@ -37,6 +37,7 @@ def drop_common_lines(documents: DataFrame, min_documents: int = 10, min_length:
     A null or empty text is one empty line, and comes back empty, as does a text that loses every line.
     A document is a distinct ``doc_id`` and text, so repeated rows count once and a null id is like any
     other. Further columns pass through, except that the two counts replace columns of their names.
+    A very long text costs time in proportion to its lines, and must fit in a task's memory a few times over.
     """
     lines = F.split(F.coalesce("text", F.lit("")), "\n")
     key = F.col("key")
@@ -96,7 +97,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 35, shard_bytes
 
     A null or blank text has no words, and a text shorter than a window loses none. A repeated row
     repeats its passages like any copy. ``doc_id`` is only carried along, and may be null. Further
-    columns are ignored.
+    columns are ignored. A very long text stays in one shard, and takes about fifteen times its size there.
     """
     shards, n_shards, n_tasks = shard_documents(documents.select("doc_id", "text"), shard_bytes)
 
