@@ -4,25 +4,44 @@ A text is cut into sentences, each is normalised and replaced by the identifiers
 sentences that it holds, and ordered rules turn runs of identifiers into licences (German, Manabe and
 Inoue, "A Sentence-Matching Method for Automatic License Identification of Source Code Files", 2010).
 Merely naming a licence matches no sentence, and the clauses of a licence count only in their order.
+
+A grant is a sentence with fixed slots: a subject, a verb, the terms and the licence. Only listed words may
+fill the last three, and whatever follows a denial or a condition in its sentence grants nothing.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from venuelake.functions.columns import let
+
 # Every known sentence contains one of these, so other sentences and texts need no closer look.
-_CUES = r"(?i)licen[cs]|right|under|permi|distribut|warrant|liab|endorse|advertis|domain|misrepresent|governed|terms"
+_CUES = (
+    r"(?i)licen[cs]|right|under|permi|distribut|warrant|liab|endorse|advertis|domain|misrepresent|governed|subject|cc0"
+)
 # An unknown sentence with one of these is worth a person's attention.
 _LEGAL_TERMS = r"\b(licens\w+|copyright\w*|redistribut\w+|warrant(y|ies))\b"
-_SENTENCE_END = r"(?<=[.!?;])(?<!\b[vV]\.)\s+|\n\s*\n"
+# A notice on a line of its own starts a sentence, however the line before it ends.
+_SENTENCE_END = r"(?<=[.!?;])(?<!\b[vV]\.)\s+|\n\s*\n|\n(?=[^\p{L}\n]*+(?:This|Licen[cs]ed|Released|Distributed) )"
 # A tag such as "SPDX-License-Identifier: MIT" has no full stop, and its line is a sentence of its own.
 _TAG_LINE = r"(?im)^[^\p{L}\v]*+((?:spdx-)?licen[cs]e(?:-identifier)?:\h*+\S.*)"
 
 # The patterns below match normalised sentences: lower case, with single spaces in place of punctuation.
-_GRANT = (
-    r"(?<!not )(?<!never )(?<!longer )(?<!n t )"
-    r"((licensed|released|distributed|available|published|provided|offered|shared|modify it) under"
-    r"|governed by|subject to the terms of|license identifier|^license) (?:(?!not )\w+ ){0,12}?"
+_DOUBT = (
+    r"\b(not|no(?! attribution| ?deriv)|never|nothing|none|neither|nor|cannot|\w+n t|if(?! not otherwise)|whether"
+    r"|would|could|might|formerly|previously|false\w*|wrongly)\b(?! otherwise)"
 )
+# The slots of a grant. Its subject is understood, or is a copyright line, or is tied to the verb by "to be".
+_SUBJECT = (
+    r"(^|\bcopyright( \w+){1,12} "
+    r"|\b(is|are|be|been)( also| now| hereby| freely| made| dual| free software| open source| and){0,3} )"
+)
+_VERB = r"(licensed|released|distributed|available|published|provided|offered|shared) under|governed by|subject to"
+_TERMS = r"((the|an?|either|both|terms|and|conditions|provisions|of|gnu) ){0,9}"
+_OTHER_LICENSES = (
+    r"((apache|mit|bsd|isc|zlib|[al]?gpl|[em]pl|cc0?|unlicense)(v\d)?( \d+| clause| license| version| only| or later)*"
+    rf" (or|and) {_TERMS}){{0,4}}?"
+)
+_GRANT = rf"({_SUBJECT}({_VERB})|modify it under|license identifier|^license) {_TERMS}{_OTHER_LICENSES}"
 _GPL = r"(?<!lesser )(?<!library )(?<!affero )(general public license|gpl)"
 _LGPL = r"((lesser|library) (general public license|gpl)|lgpl)"
 _AGPL = r"(affero (general public license|gpl)|agpl)"
@@ -43,7 +62,7 @@ SENTENCES = {
     "ZlibGrant": r"permission is granted to anyone to use this software for any purpose including commercial",
     "ZlibOrigin": r"the origin of this software must not be misrepresented",
     "BoostGrant": r"permission is hereby granted free of charge to any person or organization obtaining a copy",
-    "Unencumbered": r"free and unencumbered software released into the public domain",
+    "Unencumbered": r"free and unencumbered software released",
     "AsIs": r"(provided|distributed)( \w+){0,12} as is( \w+){0,8} warrant(y|ies)",
     "NoLiability": r"in no event (shall|will)( \w+){1,12} liable",
     "NoWarranty": r"distributed in the hope that it will be useful|without even the implied warranty",
@@ -51,6 +70,22 @@ SENTENCES = {
     "Version2": r"version 2 of the license",
     "Version21": r"version 2 1 of the license",
     "Version3": r"version 3 of the license",
+    "MplPortions": r"^portions created by( \w+){0,8} are copyright",
+    # The titles with which the licences' own texts begin.
+    "TitleGpl2": r"^gnu general public license version 2 june 1991$",
+    "TitleGpl3": r"^gnu general public license version 3 29 june 2007$",
+    "TitleLgpl21": r"^gnu lesser general public license version 2 1 february 1999$",
+    "TitleLgpl3": r"^gnu lesser general public license version 3 29 june 2007$",
+    "TitleAgpl": r"^gnu affero general public license version 3 19 november 2007$",
+    "TitleApache2": r"^apache license version 2 0 january 2004",
+    "TitleMozilla11": r"^mozilla public license version 1 1$",
+    "TitleMozilla2": r"^mozilla public license version 2 0$",
+    "TitleCc0": r"^cc0 1 0 universal$",
+    "Copyright": r"copyright( c)? \d{4}",
+    "AllRights": r"(?<!not )all rights (are )?reserved",
+}
+# These sentences count only as far as no ``_DOUBT`` precedes them.
+GRANTS = {
     "UnderGpl": _GRANT + _GPL + rf"(?!{_VERSION}[23])",
     "UnderGpl2": _GRANT + _GPL + _VERSION + "2",
     "UnderGpl3": _GRANT + _GPL + _VERSION + "3",
@@ -59,6 +94,7 @@ SENTENCES = {
     "UnderLgpl3": _GRANT + _LGPL + _VERSION + "3",
     "UnderAgpl": _GRANT + _AGPL + "(v3)?",
     "UnderApache2": _GRANT + r"apache( software)?" + _VERSION + "2",
+    "UnderMozilla11": _GRANT + r"(mozilla public|mpl)" + _VERSION + "1 1",
     "UnderMozilla2": _GRANT + r"(mozilla public|mpl)" + _VERSION + "2",
     "UnderEclipse2": _GRANT + r"(eclipse public|epl)" + _VERSION + "2",
     "UnderMit": _GRANT + r"mit(?= license| style| or | and |$)",
@@ -78,9 +114,7 @@ SENTENCES = {
     "UnderCcByNc": _GRANT + rf"{_CC_BY} {_NC}(?! ({_SA}|{_ND})\b)",
     "UnderCcByNcSa": _GRANT + rf"{_CC_BY} {_NC} {_SA}",
     "UnderCcByNcNd": _GRANT + rf"{_CC_BY} {_NC} {_ND}",
-    "PublicDomain": r"(is|(?<!not )(placed|released|dedicated)) (in|into|to) the public domain",
-    "Copyright": r"copyright( c)? \d{4}",
-    "AllRights": r"(?<!not )all rights (are )?reserved",
+    "PublicDomain": r"(is|placed|released|dedicated) (in|into|to) the public domain",
 }
 
 # Licence, terms, and the consecutive identifiers that state it. A rule uses up what it matches, so a
@@ -95,15 +129,16 @@ RULES = (
     ("0BSD", "permissive", "IscGrant AsIs|UnderBsd0"),
     ("Zlib", "permissive", "ZlibGrant ZlibOrigin|UnderZlib"),
     ("BSL-1.0", "permissive", "BoostGrant|UnderBoost"),
-    ("Apache-2.0", "permissive", "UnderApache2"),
-    ("AGPL-3.0", "copyleft", "UnderAgpl"),
-    ("LGPL-3.0", "copyleft", "UnderLgpl Version3|UnderLgpl3"),
-    ("LGPL-2.1", "copyleft", "UnderLgpl Version21|UnderLgpl21"),
+    ("Apache-2.0", "permissive", "UnderApache2|TitleApache2"),
+    ("AGPL-3.0", "copyleft", "UnderAgpl|TitleAgpl"),
+    ("LGPL-3.0", "copyleft", "UnderLgpl Version3|UnderLgpl3|TitleLgpl3"),
+    ("LGPL-2.1", "copyleft", "UnderLgpl Version21|UnderLgpl21|TitleLgpl21"),
     ("LGPL", "copyleft", "UnderLgpl"),
-    ("GPL-3.0", "copyleft", "UnderGpl Version3|UnderGpl3"),
-    ("GPL-2.0", "copyleft", "UnderGpl Version2|UnderGpl2"),
+    ("GPL-3.0", "copyleft", "UnderGpl Version3|UnderGpl3|TitleGpl3"),
+    ("GPL-2.0", "copyleft", "UnderGpl Version2|UnderGpl2|TitleGpl2"),
     ("GPL", "copyleft", "UnderGpl"),
-    ("MPL-2.0", "copyleft", "UnderMozilla2"),
+    ("MPL-2.0", "copyleft", "UnderMozilla2|TitleMozilla2"),
+    ("MPL-1.1", "copyleft", "UnderMozilla11|TitleMozilla11"),
     ("EPL-2.0", "copyleft", "UnderEclipse2"),
     ("CC-BY-NC-SA", "restricted", "UnderCcByNcSa"),
     ("CC-BY-NC-ND", "restricted", "UnderCcByNcNd"),
@@ -111,11 +146,15 @@ RULES = (
     ("CC-BY-ND", "restricted", "UnderCcByNd"),
     ("CC-BY-SA", "copyleft", "UnderCcBySa"),
     ("CC-BY", "permissive", "UnderCcBy"),
-    ("CC0-1.0", "public_domain", "UnderCc0"),
+    ("CC0-1.0", "public_domain", "UnderCc0|TitleCc0"),
     ("Unlicense", "public_domain", "Unencumbered PublicDomain|UnderUnlicense"),
     ("Public-Domain", "public_domain", "PublicDomain"),
-    # Open licences often follow this phrase; only without one does it reserve everything.
-    ("All-Rights-Reserved", "reserved", "AllRights(?!(?: Copyright| AllRights| Unknown)*+ <)"),
+    # Open licences often follow this phrase, or have it in their own notice. Only otherwise does it reserve everything.
+    (
+        "All-Rights-Reserved",
+        "reserved",
+        "(?<!MplPortions )(?<!MplPortions Copyright )AllRights(?!(?: Copyright| AllRights| Unknown)*+ <)",
+    ),
 )
 # From the most to the least restrictive.
 TERMS = ("reserved", "restricted", "copyleft", "permissive", "public_domain")
@@ -126,7 +165,7 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
 
     ``licenses`` lists those found, in order of appearance, and ``terms`` is the most restrictive of their
     ``TERMS``. Without any it is ``unknown`` if the text has legal sentences, and otherwise ``none``.
-    ``sentence_ids`` is the evidence, with ``Unknown`` for a legal sentence that is not in ``SENTENCES``.
+    ``sentence_ids`` is the evidence, with ``Unknown`` for a legal sentence that is not a known one.
 
     A null or empty text has no licence. Rows are judged one by one, with no shuffle, so ids may be null
     or repeated. Further columns are ignored.
@@ -136,13 +175,18 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
         words = F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
         return F.when(sentence.rlike(_CUES), F.replace(words, F.lit("licenc"), F.lit("licens")))
 
+    def ends_of(patterns: dict[str, str], sentence: Column) -> Column:
+        def end(pattern: Column) -> Column:
+            return F.length(F.regexp_substr(sentence, pattern)) + F.regexp_instr(sentence, pattern)
+
+        ends = {name: end(F.lit(rf"\b(?:{pattern})\b")) for name, pattern in patterns.items()}
+        return F.array([F.struct(found.alias("end"), F.lit(name).alias("name")) for name, found in ends.items()])
+
     def identify(sentence: Column) -> Column:
         # Lines without closing punctuation run together, so one sentence may hold several known ones.
-        hits = [
-            F.struct(F.regexp_instr(sentence, F.lit(rf"\b(?:{pattern})\b")).alias("at"), F.lit(name).alias("name"))
-            for name, pattern in SENTENCES.items()
-        ]
-        names = F.sort_array(F.filter(F.array(hits), lambda hit: hit["at"] > 0))["name"]
+        affirmed = F.regexp_replace(sentence, rf" ?{_DOUBT}.*", "")
+        hits = F.concat(ends_of(SENTENCES, sentence), let(affirmed, lambda part: ends_of(GRANTS, part)))
+        names = F.sort_array(F.filter(hits, lambda hit: hit["end"].isNotNull()))["name"]
         fallback = F.when(sentence.rlike(_LEGAL_TERMS), "Unknown")
         return F.when(sentence.isNotNull(), F.coalesce(F.nullif(F.array_join(names, " "), F.lit("")), fallback))
 
