@@ -1,4 +1,5 @@
 import hashlib
+import unicodedata
 from datetime import date
 
 import pytest
@@ -81,3 +82,13 @@ def test_texts_share_a_typo_key_only_if_one_slip_apart(spark):
 def test_folding_removes_accents_but_not_vowel_signs(spark):
     folded = evaluate(spark, text.fold, ["Café", "CAFE", "Cafe\N{COMBINING ACUTE ACCENT}", "กิน", "กัน", "कुल", "कल"])
     assert folded[:3] == ["cafe"] * 3 and len(set(folded[3:])) == 4
+
+
+def test_folding_joins_composed_and_decomposed_text_in_every_script(spark):
+    composed = [c for c in map(chr, range(0x110000)) if not unicodedata.is_normalized("NFD", c)]
+    # The Thai and Arabic words have their marks in the other of two equivalent orders.
+    texts = ["がんこ", "かんこ", "김밥", "\u0e2a\u0e48\u0e39", "\u0628\u0651\u064e\n🍕", "\N{EN QUAD}Ё"]
+    texts += ["".join(composed[start : start + 50]) for start in range(0, len(composed), 50)]
+    forms = [texts, *([unicodedata.normalize(form, own) for own in texts] for form in ("NFC", "NFD"))]
+    as_given, *normalised = (evaluate(spark, text.fold, own) for own in forms)
+    assert normalised == [as_given] * 2 and len(set(as_given)) == len(texts)

@@ -1,5 +1,6 @@
 """Small helpers for building column expressions."""
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -18,3 +19,8 @@ def let(value: ColumnOrName, body: Callable[[Column], Column]) -> Column:
     Spark does not share common subexpressions inside array lambdas or conditional branches.
     """
     return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def constant(value: list | dict, schema: str) -> Column:
+    """A literal list or map of any size. ``lit`` would make a call to the JVM, and an expression, per element."""
+    return F.from_json(F.lit(json.dumps(value)), schema)

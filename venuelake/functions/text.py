@@ -3,11 +3,12 @@
 import re
 import unicodedata
 from functools import cache
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from venuelake.functions.columns import ColumnOrName, as_column, let
+from venuelake.functions.columns import ColumnOrName, as_column, constant, let
 
 # The characters with the Unicode property White_Space.
 WHITE_SPACE = "\t\n\v\f\r " + "".join(
@@ -16,6 +17,11 @@ WHITE_SPACE = "\t\n\v\f\r " + "".join(
 DECIMAL = r"-?[0-9]+(?:\.[0-9]+)?"
 # The Unicode blocks of combining diacritical marks. Other marks, such as Thai or Devanagari vowels, are not accents.
 _ACCENTS = r"[\u0300-\u036f\u1ab0-\u1aff\u1dc0-\u1dff\u20d0-\u20ff\ufe20-\ufe2f]+"
+# A Hangul syllable's number counts through its initials, vowels and optional finals.
+_SYLLABLES = range(0xAC00, 0xD7A4)
+_INITIALS = list(map(chr, range(0x1100, 0x1113)))
+_VOWELS = list(map(chr, range(0x1161, 0x1176)))
+_FINALS = ["", *map(chr, range(0x11A8, 0x11C3))]
 
 
 def trim(text: ColumnOrName) -> Column:
@@ -52,28 +58,62 @@ def content_key(text: ColumnOrName) -> Column:
     return F.md5(trim(F.upper(text)))
 
 
+class _Decompositions(NamedTuple):
+    """Unicode's canonical decompositions without their accents, apart from Hangul's, which follow from a rule."""
+
+    to_one: dict[str, str]
+    to_several: dict[str, str]
+    mark_classes: dict[str, int]
+
+
 @cache
-def _accented_letters() -> tuple[str, str]:
-    """Every character that decomposes into one base and its accents, and those bases."""
-    bases = {}
-    for letter in filter(unicodedata.decomposition, map(chr, range(0xC0, 0x3100))):
-        base, *marks = unicodedata.normalize("NFD", letter)
-        if base != letter and not letter.isspace() and all(re.match(_ACCENTS, mark) for mark in marks):
-            bases[letter] = base
-    return "".join(bases), "".join(bases.values())
+def _decompositions() -> _Decompositions:
+    found = _Decompositions({}, {}, {})
+    for character in map(chr, range(0xC0, 0x2FB00)):
+        if unicodedata.combining(character):
+            found.mark_classes[character] = unicodedata.combining(character)
+        if not unicodedata.is_normalized("NFD", character) and ord(character) not in _SYLLABLES:
+            parts = re.sub(_ACCENTS, "", unicodedata.normalize("NFD", character))
+            if parts:
+                (found.to_one if len(parts) == 1 else found.to_several)[character] = parts
+    return found
 
 
 def fold(text: ColumnOrName) -> Column:
-    """A comparison key without case and accents; spaces and punctuation still count.
+    """A comparison key without case and accents, in any script composed or not; spaces and punctuation still count.
 
     An accent-insensitive collation would also equate no-break and plain spaces and skip control
     characters, and it would rule out hash aggregation.
     """
-    text = as_column(text)
+    text, to_one = as_column(text), _decompositions().to_one
     # Going through capitals makes a sharp s equal to "ss". Spark would drop an upper() directly inside a lower().
     capitals = replace(F.upper(text), "\N{LATIN CAPITAL LETTER SHARP S}", "SS")
-    unaccented = F.regexp_replace(F.translate(capitals, *_accented_letters()), _ACCENTS, "")
-    return F.lower(F.when(F.length(text) == F.octet_length(text), text).otherwise(unaccented))
+    unaccented = F.regexp_replace(F.translate(capitals, "".join(to_one), "".join(to_one.values())), _ACCENTS, "")
+    # That settles Latin, Greek and Cyrillic. Only other scripts need to be looked at character by character.
+    canonical = F.when(text.rlike(r"[^\x00-\u0482\u1e00-\u206f]"), _decomposed(unaccented)).otherwise(unaccented)
+    return F.lower(F.when(F.length(text) == F.octet_length(text), text).otherwise(canonical))
+
+
+def _decomposed(text: Column) -> Column:
+    """Normalisation Form D, which Spark has no function for: characters in their parts, and marks in their order."""
+    _, to_several, mark_classes = _decompositions()
+    parts, classes = constant(to_several, "map<string, string>"), constant(mark_classes, "map<string, int>")
+
+    def in_parts(character: Column) -> Column:
+        number = F.ascii(character) - _SYLLABLES.start
+        places = (number / (len(_VOWELS) * len(_FINALS)), number / len(_FINALS) % len(_VOWELS), number % len(_FINALS))
+        jamo = (constant(letters, "array<string>") for letters in (_INITIALS, _VOWELS, _FINALS))
+        spelled = F.concat(*(F.get(letters, place.cast("int")) for letters, place in zip(jamo, places)))
+        return F.coalesce(F.when(number.between(0, len(_SYLLABLES) - 1), spelled), parts[character], character)
+
+    def in_order(run: Column) -> Column:
+        ranked = F.transform(F.split(run, ""), lambda mark, at: F.struct(classes[mark], at, mark.alias("mark")))
+        return F.when(run.rlike(r"\A\p{M}{2}"), F.array_join(F.sort_array(ranked)["mark"], "")).otherwise(run)
+
+    marks = "".join(mark_classes)
+    spelled_out = F.array_join(F.transform(F.split(text, ""), in_parts), "")
+    runs = F.regexp_extract_all(spelled_out, F.lit(rf"\P{{M}}+|[{marks}]+|."), 0)
+    return F.array_join(F.transform(runs, in_order), "")
 
 
 def label_key(name: ColumnOrName) -> Column:
