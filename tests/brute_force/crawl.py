@@ -275,6 +275,28 @@ class Crawl:
                     "status": "delisted" if sound else "unconfirmed",
                 }
 
+    def search_place_coverage(self):
+        planned = {(row["provider"], row["place"]) for row in stored(self._data_dir, "search_places")}
+        runs, listed, detailed, sources = (defaultdict(set) for _ in range(4))
+        for c in self._captures:
+            if c["kind"] in ("suggest", "geocode", "listing"):
+                runs[c["provider"], c["entity_key"]].add(c["run_id"])
+        for (provider, _, entity), seen in self._sightings().items():
+            for c, _ in seen:
+                listed[provider, c["entity_key"]].add(entity)
+                sources[provider, entity].add(c["entity_key"])
+                if self._detail(c, entity):
+                    detailed[provider, c["entity_key"]].add(entity)
+        for key in planned | set(runs):
+            exclusive = sum(len(sources[key[0], entity]) == 1 for entity in listed[key])
+            has = {"never_searched": runs[key], "no_results": listed[key], "redundant": exclusive, "productive": False}
+            yield {
+                **{"provider": key[0], "place": key[1], "planned": key in planned},
+                **{"runs": len(runs[key]), "last_run": max(runs[key], default=None)},
+                **{"listed": len(listed[key]), "detailed": len(detailed[key]), "exclusive": exclusive},
+                "status": next(status for status in has if not has[status]),
+            }
+
     def classify_captures(self):
         for c in self._captures:
             yield {**pick(c, "capture_id", "provider", "kind"), "state": self._state(c)}

@@ -5,8 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force import pages
-from tests.helpers import capture, evaluate
-from venuelake.functions import html_fields
+from tests.helpers import capture, column, evaluate
+from venuelake.functions import flat_html, html_fields
 from venuelake.functions.html_fields import every, first
 from venuelake.providers import yelp
 
@@ -63,6 +63,43 @@ def test_no_tag_soup_fails_a_page(spark):
     assert None not in evaluate(spark, lambda html: html_fields.select(html, fields).default, soups)
 
 
+FLAT_FIELDS = {
+    "heading": first("h1", default="none"),
+    "adverts": every("div[class=ad]"),
+    "marked": first('p[class*="a"][id]', "@ID"),
+    "links": every("nav a", "@href"),
+    "items": every("nav li b"),
+}
+
+
+def made_up_page(chance: random.Random, tags: list[str]) -> str:
+    """Well-nested markup, with entities of every kind and with tags in places where they do not count."""
+    texts = ["x", " é\n", "a < b", "&amp;lt;", "&copy", "&copy=1", "&notit;", "&#39;", "&#x1F355", "&#150;", "&#0;"]
+    texts += ["&", "&#xD800;", "&#99999999999;", "&nosuch;", "&NotEqualTilde;", "<br>", "<img alt='<h1>'>"]
+    attributes = ["", " class=ad", " CLASS='b a' id", ' id="1>0" class="ad"', " href=/?a&copy=1&amp;b&#39;&lt"]
+    parts = chance.choices(texts, k=2)
+    for tag in chance.sample(tags, min(len(tags), 2)):
+        content = made_up_page(chance, tags[tags.index(tag) + 1 :])
+        parts.append(f"<{chance.choice([tag, tag.upper()])}{chance.choice(attributes)}>{content}</{tag}>")
+    return "".join(parts)
+
+
+def test_flat_fields_equal_the_parsers_and_need_it_only_for_tangled_pages(spark, monkeypatch):
+    chance, hidden = random.Random(1), "<!DOCTYPE html><!-- <h1>a</h1> --><script>'<h1>b</h1>'</script>"
+    tidy = [hidden + made_up_page(chance, ["div", "nav", "li", "h1", "p", "a", "b"][n % 2 :]) for n in range(300)]
+    tangled = [page[: chance.randrange(len(page))] for page in tidy] + [page for _, page, _ in CASES.values()]
+    expected = evaluate(spark, lambda html: html_fields.select(html, FLAT_FIELDS), tidy + tangled)
+
+    def flat(texts):
+        rows = spark.createDataFrame(enumerate(texts), "id int, html string")
+        return column(flat_html.with_fields(rows, "html", FLAT_FIELDS), "fields")
+
+    assert flat(tidy + tangled) == expected and all(any(row[name] for row in expected) for name in FLAT_FIELDS)
+    parse = html_fields.select_by_layout
+    monkeypatch.setattr(html_fields, "select_by_layout", lambda layout, _, fields: parse(layout, F.lit(""), fields))
+    assert flat(tidy) == expected[: len(tidy)]
+
+
 @pytest.mark.parametrize("selector, take", [("div.ad", "text"), ("a + b", "text"), ("", "text"), ("a", "href")])
 def test_unsupported_fields_are_refused_before_any_job_runs(selector, take):
     with pytest.raises(ValueError):
@@ -114,3 +151,9 @@ def test_a_row_of_100_000_cells_is_read_in_linear_time(spark):
         spark, lambda body: html_fields.select(body, {"n": first("td:nth-of-type(2)")})["n"], [page]
     ) == ["1"]
     assert time.monotonic() - started < 60
+
+
+def test_100_000_items_below_as_many_open_tags_are_read_in_linear_time(spark):
+    page, started = "<li><ul>" + "<b>" * 100_000 + "<li>x</li>" * 100_000 + "<i>end", time.monotonic()
+    assert evaluate(spark, lambda body: html_fields.select(body, {"i": first("i")})["i"], [page]) == ["end"]
+    assert time.monotonic() - started < 60

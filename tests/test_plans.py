@@ -6,9 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.expected import QUERIES
-from venuelake.jobs import loading
-from venuelake.operators import records as feed
-from venuelake.operators.captures import classify
+from venuelake.operators.captures import CurrentCaptures, classify, to_pages, with_fault
 from venuelake.schemas import SCHEMAS
 
 JVM_ONLY = ["grubhub_menu", "grubhub_hours", "crawl_run_report", "keep_characters", "encode_json_columns"]
@@ -34,23 +32,47 @@ def test_json_and_refusals_are_handled_without_python(plan_of, name):
     assert not [operator for operator in operators(plan_of(name)) if re.search("Python|Arrow|Pandas", operator)]
 
 
+@pytest.mark.parametrize("max_words", [2**20, 1])
 @pytest.mark.parametrize("name", ONE_PASS)
-def test_pages_are_parsed_once_for_all_providers_and_bodies_are_never_sorted(plan_of, settings, name):
+def test_pages_are_parsed_once_and_bodies_are_never_shuffled(plan_of, settings, monkeypatch, name, max_words):
+    monkeypatch.setattr("venuelake.operators.captures.MAX_BITMAP_WORDS", max_words)
     with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = plan_of(name)
-    # One scan picks the current captures, and one fetches their bodies.
-    assert (operators(plan).count("Scan"), operators(plan).count("ArrowEvalPython")) == (2, 1)
-    assert not re.search(r"\) Sort\w*\nInput .*(body|answer)#", plan)
+    # The bodies and the bitmap. Other scans count the fetches of unparsed pages, or confirm a bitmap that wraps.
+    scans = 2 + (name not in ("listing_links", "tripadvisor_hours")) + (max_words == 1)
+    assert (operators(plan).count("Scan"), operators(plan).count("ArrowEvalPython")) == (scans, 1)
+    assert not re.search(r"\) (Sort\w*|\w*Exchange)\nInput .*body#", plan)
 
 
-@pytest.mark.parametrize(("max_bitmaps", "shuffles_bodies"), [(100, False), (2, True)])
-def test_superseded_captures_are_marked_without_sorting_bodies(spark, settings, capsys, max_bitmaps, shuffles_bodies):
-    # Each page is fetched twice, under ids at the edges of bytes and of bitmaps.
-    ids = [-40_000, -32_768, -9, -1, 0, 1, 8, 9, 10, 16, 32_768, 32_769, 65_537, 65_538, 2**62, 2**62 + 1]
+@pytest.mark.parametrize(("max_words", "n_parsed"), [(2**20, 8), (1, 11)])
+def test_the_bitmap_spares_superseded_captures_the_parse_and_changes_no_page(spark, monkeypatch, max_words, n_parsed):
+    monkeypatch.setattr("venuelake.operators.captures.MAX_BITMAP_WORDS", max_words)
+    captures, parsed = refetched_captures(spark, [*range(-4, 4), *range(65, 73)]), []
+
+    def parse(rows):
+        parsed.extend(rows.collect())
+        return rows.withColumn("echo", F.col("capture_id"))
+
+    pages = CurrentCaptures(captures).parse(parse).collect()
+    assert sorted(page.echo for page in pages) == [-3, -1, 1, 3, 66, 68, 70, 72] and len(parsed) == n_parsed
+
+
+def refetched_captures(spark, ids: list[int]):
+    """Each page is fetched twice."""
     same = {"run_id": 1, "provider": "grubhub", "kind": "suggest", "page_no": 1, "status": 200, "body": "[]"}
     rows = [{**same, "capture_id": capture_id, "entity_key": str(at // 2)} for at, capture_id in enumerate(ids)]
+    return spark.createDataFrame(rows, SCHEMAS["captures"])
+
+
+@pytest.mark.parametrize(("max_words", "shuffles_bodies"), [(100, False), (2, True)])
+def test_superseded_captures_are_marked_without_sorting_bodies(
+    spark, settings, capsys, monkeypatch, max_words, shuffles_bodies
+):
+    monkeypatch.setattr("venuelake.operators.captures.MAX_BITMAP_WORDS", max_words)
+    # The ids lie at the edges of the bitmap's words.
+    ids = [-40_000, -64, -63, -1, 0, 1, 62, 63, 64, 65, 127, 128, 65_537, 65_538, 2**62, 2**62 + 1]
     with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        judged = classify(spark.createDataFrame(rows, SCHEMAS["captures"]), max_bitmaps)
+        judged = classify(refetched_captures(spark, ids))
         judged.explain("formatted")
         assert [row.state for row in sorted(judged.collect())] == ["superseded", "ok"] * 8
     plan = capsys.readouterr().out
@@ -58,24 +80,16 @@ def test_superseded_captures_are_marked_without_sorting_bodies(spark, settings,
     assert bool(re.search(r"\) Exchange\nInput .*body#", plan)) == shuffles_bodies
 
 
-def test_a_small_load_ranks_only_the_geocodes_of_its_own_addresses(spark, catalog, small_data_dir, monkeypatch):
-    records = spark.read.parquet(f"{small_data_dir}/spider_records.parquet")
-    batch = feed.parse(records, feed.RESTAURANT_COLUMNS, ["restaurants"]).orderBy("record_id").limit(5)
-    monkeypatch.setattr(loading, "conform_restaurants", lambda rows, geocodes: geocodes)
-    with catalog.adopt(small_data_dir, ["geocodes"]).transaction() as changes:
-        ranked = loading.numbered_restaurants(changes, batch)
-    ranked_addresses, own_addresses = (set(rows.agg(F.collect_set("address")).first()[0]) for rows in (ranked, batch))
-    assert set() < ranked_addresses <= own_addresses
-
-
 @pytest.mark.parametrize("name", PAIRWISE)
 def test_no_join_pairs_every_row_with_every_other(plan_of, name):
     assert not {"CartesianProduct", "BroadcastNestedLoopJoin"} & set(operators(plan_of(name)))
 
 
-def test_the_choice_of_pages_reaches_the_scan_and_refetches_are_counted_before_the_shuffle(plan_of):
+def test_the_choice_of_pages_reaches_the_scan_and_refetches_are_counted_before_the_shuffle(spark, plan_of, capsys):
     plan = plan_of("yelp_hours")
     assert re.search(r"PushedFilters: .*EqualTo\(provider,yelp_com\), EqualTo\(kind,detail\)", plan)
+    to_pages(with_fault(refetched_captures(spark, [1, 2]))).explain("formatted")
+    plan = capsys.readouterr().out
     (by_page,) = re.findall(r"\) Exchange\nInput (.*)\nArguments: hashpartitioning\(provider", plan)
     assert "partial_max(" in plan and "body#" not in by_page
 

@@ -2,7 +2,8 @@
 
 Spark's ``xpath`` functions need well-formed XML, which web pages are not, so pages pass through
 Python in Arrow batches. Each is scanned once for all fields, and only the raw values come back:
-everything else about them is decided in Spark expressions.
+everything else about them is decided in Spark expressions. ``flat_html`` does without Python where
+the selectors need no tree of the page.
 
 Selectors are tag names joined by a space (descendant), ``>`` (child) or ``~`` (later sibling), each
 with any of ``[name]``, ``[name=value]``, ``[name*=value]``, ``:contains(own text)`` and
@@ -34,9 +35,9 @@ BLOCK_TAGS = (
     "main nav ol p pre section table ul"
 ).split()
 
-_VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
+VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # For a start tag: the open elements that it ends, unless one of the second group was opened since.
-_IMPLIED_ENDS = {
+IMPLIED_ENDS = {
     **dict.fromkeys(BLOCK_TAGS, ({"p"}, {"button", "td", "th"})),
     **dict.fromkeys(("thead", "tbody", "tfoot"), ({"thead", "tbody", "tfoot"}, {"table"})),
     **dict.fromkeys(("td", "th"), ({"td", "th"}, {"table"})),
@@ -161,7 +162,7 @@ class _Page:
         self.html = html
         self.by_tag = defaultdict(list)
         self.children = defaultdict(list)
-        self.open_tags = defaultdict(int)
+        self.open_by_tag = defaultdict(list)
         self.namesakes = defaultdict(int)
         self.root = self.innermost = _Element("", "", None, 0, 0)
         for token in _TAG.finditer(html):
@@ -186,25 +187,25 @@ class _Page:
         return element
 
     def _open(self, tag: str, attributes: str, token: re.Match) -> None:
-        if tag in _IMPLIED_ENDS:
-            self._close(*_IMPLIED_ENDS[tag], token.start(), token.start())
+        if tag in IMPLIED_ENDS:
+            self._close(*IMPLIED_ENDS[tag], token.start(), token.start())
         element = self._add(tag, attributes, token)
-        if tag not in _VOID_TAGS and attributes[-2:] not in ("/", " /", '"/', "'/"):
+        if tag not in VOID_TAGS and attributes[-2:] not in ("/", " /", '"/', "'/"):
             self.innermost = element
-            self.open_tags[tag] += 1
+            self.open_by_tag[tag].append(element)
 
     def _close(self, tags: set[str], barriers: set[str] | tuple, end: int, closed: int) -> None:
         """End the nearest open element with one of ``tags``, and everything left open inside it."""
         target = self.innermost
-        if target.tag not in tags and not any(map(self.open_tags.get, tags)):
-            return
-        while target.tag not in tags:
-            if target.tag in barriers:
+        if target.tag not in tags:
+            if not any(map(self.open_by_tag.get, tags)):
+                return
+            nearest = (self.open_by_tag[tag][-1] for tag in (*tags, *barriers) if self.open_by_tag[tag])
+            if (target := max(nearest, key=attrgetter("opened"))).tag in barriers:
                 return
-            target = target.parent
         while self.innermost is not target.parent:
             self.innermost.end = self.innermost.closed = end
-            self.open_tags[self.innermost.tag] -= 1
+            self.open_by_tag[self.innermost.tag].pop()
             self.innermost = self.innermost.parent
         target.closed = closed
 

@@ -1,107 +1,120 @@
 """The leaves of JSON documents whose shape and depth are unknown.
 
-Spark expressions cannot recurse, so the documents pass through Python in Arrow batches.
+Spark expressions cannot recurse, so a document is unfolded a fixed number of times, each of which replaces every
+object and list by its members. The rare document that is deeper still goes through a small loop in Python.
 """
 
 import json
 import re
 import sys
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from venuelake.functions import strict_json
+from venuelake.functions.columns import let
+
 # Tasks carry this module with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_STRING_OR_BRACKET = re.compile(r'"(?:[^"\\]++|\\.)*+"?|([\[{])|([\]}])')
+_LEVELS = 32
+_TOKEN = re.compile(r'("(?:[^"\\]++|\\.)*+")(\s*:)?|[\[\]{}]|[^\s,\[\]{}]+')
+_LEAVES = pa.list_(pa.struct({"key": pa.string(), "value": pa.string()}))
 
 
-def leaves(text: Column) -> Column:
-    """A map from dotted path to the scalar there, as written; null unless the text is an object or list."""
-    return _leaves_udf(None)(containers_only(text))
+def with_leaves(rows: DataFrame, column: str, free_keys_under: Collection[str] | None = None) -> DataFrame:
+    """Add ``leaves``: each dotted path as ``key`` and its scalar as written. Null unless the text is an object or list.
 
+    Of two leaves with one path the later wins. Given ``free_keys_under``, paths are patterns, with ``*`` for list
+    indexes and for the keys directly under those fields.
+    """
 
-def leaf_patterns(text: Column, free_keys_under: Collection[str] = ()) -> Column:
-    """The distinct leaf paths, with ``*`` for list indexes and for keys directly under the given fields."""
-    return F.map_keys(_leaves_udf(frozenset(free_keys_under))(containers_only(text)))
+    def members(node: Column) -> Column:
+        def member(child: Column) -> Column:
+            is_free = node["value"].startswith("[") | node["name"].isin(*free_keys_under or [])
+            step = child.key if free_keys_under is None else F.when(is_free, "*").otherwise(child.key)
+            return _node(F.concat_ws(".", node.key, step), child.key, child["value"])
 
+        unfolded = F.transform(_last_per_key(strict_json.children(node["value"])), member)
+        return F.when(strict_json.has_children(node["value"]), unfolded).otherwise(F.array(node))
 
-def containers_only(text: Column) -> Column:
-    """The text if it starts like a JSON object or list, else null."""
-    return F.when(text.rlike(r"\A\s*+[\[{]"), text)
+    def is_unfinished(nodes: Column) -> Column:
+        return F.exists(nodes["value"], strict_json.has_children)
 
+    def unfold(nodes: Column, _level: Column) -> Column:
+        return F.when(is_unfinished(nodes), F.flatten(F.transform(nodes, members))).otherwise(nodes)
 
-def _leaves_udf(free_keys_under: frozenset[str] | None):
-    @F.arrow_udf("map<string, string>")
-    def json_leaves(texts: pa.Array) -> pa.Array:
-        found = [None if text is None else _walk(text, free_keys_under) for text in texts.to_pylist()]
-        try:
-            return pa.array(found, pa.map_(pa.string(), pa.string()))
-        except UnicodeEncodeError:
-            # An escape such as \ud800 on its own has no UTF-8 form.
-            repaired = json.loads(json.dumps(found, ensure_ascii=False).encode(errors="replace"))
-            return pa.array(repaired, pa.map_(pa.string(), pa.string()))
-
-    return json_leaves
-
-
-def _reject(constant: str):
-    raise ValueError(f"{constant} is not JSON")
-
-
-def _members(pairs: list[tuple]) -> dict:
-    """An object's members in document order; a repeated key stands where it last occurs."""
-    members = dict(pairs)
-    if len(members) < len(pairs):
-        for key, _ in pairs:
-            members[key] = members.pop(key)
-    return members
-
-
-def _load(text: str) -> dict | list:
-    """Parse one container at a time, with ``[]`` in place of those inside it, so that no depth is too great."""
-    decoder = json.JSONDecoder(parse_int=str, parse_float=str, parse_constant=_reject, object_pairs_hook=tuple)
-
-    def container(pieces: list[str], children: list) -> dict | list:
-        flat, waiting = decoder.decode("[]".join(pieces)), iter(children)
-        if isinstance(flat, list):
-            return [next(waiting) if value == [] else value for value in flat]
-        return _members([(key, next(waiting) if value == [] else value) for key, value in flat])
-
-    unfinished, start = [([], [])], 0
-    for token in _STRING_OR_BRACKET.finditer(text):
-        if token[1]:
-            unfinished[-1][0].append(text[start : token.start()])
-            unfinished.append(([], []))
-            start = token.start()
-        elif token[2] and len(unfinished) > 1:
-            pieces, children = unfinished.pop()
-            unfinished[-1][1].append(container([*pieces, text[start : token.end()]], children))
-            start = token.end()
-    before, documents = unfinished[0]
-    if len(documents) != 1 or "".join([*before, text[start:]]).strip(" \t\r\n"):
-        raise ValueError("the text is not exactly one object or list")
-    return documents[0]
-
-
-def _walk(text: str, free_keys_under: frozenset[str] | None) -> dict[str, str | None] | None:
-    try:
-        root = _load(text)
-    except ValueError:
-        return None
-    found = {}
-    # The stack visits the document backwards, so the first value seen for a path is the one that wins.
-    stack = [("", None, root)]
-    while stack:
-        prefix, name, value = stack.pop()
-        if isinstance(value, (dict, list)):
-            is_list = isinstance(value, list)
-            wildcard = free_keys_under is not None and (is_list or name in free_keys_under)
-            children = enumerate(value) if is_list else value.items()
-            stack += [(f"{prefix}{'*' if wildcard else key}.", key, child) for key, child in children]
+    def as_leaves(nodes: Column) -> Column:
+        def leaf(node: Column) -> Column:
+            return F.struct(node.key.alias("key"), strict_json.TEXT.decode(node["value"]).alias("value"))
+
+        return F.when(~is_unfinished(nodes), F.transform(nodes, leaf))
+
+    def from_root(root: Column) -> Column:
+        nameless = F.lit(None).cast("string")
+        start, levels = F.array(_node(nameless, nameless, root)), F.sequence(F.lit(1), F.lit(_LEVELS))
+        return F.when(root.isNotNull(), F.aggregate(levels, start, unfold, as_leaves))
+
+    @F.arrow_udf("array<struct<key: string, value: string>>")
+    def deep_leaves(texts: pa.Array) -> pa.Array:
+        return pa.array([text and list(_walk(text, free_keys_under)) for text in texts.to_pylist()], _LEAVES)
+
+    text, unfolded = F.col(column), F.col("unfolded")
+    is_document = text.rlike(r"\A\s*+[\[{]") & strict_json.shape(text).isNotNull()
+    in_spark = F.when(is_document, F.struct(let(strict_json.root_node(text), from_root).alias("leaves")))
+    too_deep = F.when(unfolded.isNotNull() & unfolded.leaves.isNull(), text)
+    # A generator keeps the optimizer from copying the unfolding into each of its uses.
+    unfolding = rows.select("*", F.explode(F.array(in_spark)).alias("unfolded"))
+    leaves = _last_per_key(F.coalesce(unfolded.leaves, deep_leaves(too_deep)))
+    return unfolding.withColumn("leaves", leaves).drop("unfolded")
+
+
+def _node(path: Column, name: Column, value: Column) -> Column:
+    return F.struct(path.alias("key"), name.alias("name"), value.alias("value"))
+
+
+def _last_per_key(entries: Column) -> Column:
+    """Of structs with a ``key``, those that no later one repeats, in their order."""
+
+    def is_last(ordered: Column) -> Column:
+        return F.filter(ordered, lambda entry, at: ~entry.key.eqNullSafe(F.get(ordered, at + 1).key))
+
+    def without_repeats(listed: Column) -> Column:
+        placed = F.transform(listed.key, lambda key, at: F.struct(key.alias("key"), at.alias("at")))
+        kept = F.transform(F.sort_array(let(F.sort_array(placed), is_last)["at"]), lambda at: F.get(listed, at))
+        return F.when(F.size(F.array_distinct(listed.key)) < F.size(listed), kept).otherwise(listed)
+
+    return let(entries, without_repeats)
+
+
+def _walk(text: str, free_keys_under: Collection[str] | None) -> Iterator[tuple[bytes, bytes | None]]:
+    """The leaves of valid JSON in document order, at any depth, which is more than ``json.loads`` takes."""
+    open_parts, key = [[]], None
+    for token in _TOKEN.finditer(text):
+        if token[2]:
+            key = json.loads(token[1])
+        elif token[0] in "]}":
+            open_parts.pop()
         else:
-            found.setdefault(prefix[:-1], str(value).lower() if isinstance(value, bool) else value)
-    return found
+            value = json.loads(token[1]) if token[1] else {"[": [], "{": {}, "null": None}.get(token[0], token[0])
+            if isinstance(parent := open_parts[-1], list):
+                parent.append(value)
+            else:
+                parent.pop(key, None)
+                parent[key] = value
+            if token[0] in "[{":
+                open_parts.append(value)
+
+    waiting = [("", None, open_parts[0][0])]
+    while waiting:
+        path, name, value = waiting.pop()
+        if isinstance(value, dict | list):
+            is_free = free_keys_under is not None and (isinstance(value, list) or name in free_keys_under)
+            parts = list(enumerate(value) if isinstance(value, list) else value.items())
+            waiting += [(f"{path}{'*' if is_free else key}.", key, part) for key, part in reversed(parts)]
+        else:
+            # An escape such as \ud800 on its own has no UTF-8 form.
+            yield path[:-1].encode(errors="replace"), value and value.encode(errors="replace")

@@ -71,13 +71,17 @@ def _is_literal(value: Column) -> Column:
     return value.startswith("=") & ~value.substr(2, 1).isin("{", "[", "=")
 
 
+def _unmarked(value: Column) -> Column:
+    return value.substr(2, 2**31 - 1)
+
+
 def _text(value: Column) -> Column:
-    return F.when(value.startswith("="), F.substr(value, F.lit(2))).when(~_is_container(value), value)
+    return F.when(value.startswith("="), _unmarked(value)).when(~_is_container(value), value)
 
 
 def _number(value: Column) -> Column:
     written_as_text = F.regexp_extract(value, _DECIMAL_TEXT, 1)
-    return F.when(value.startswith("="), F.substr(value, F.lit(2))).otherwise(written_as_text).try_cast("double")
+    return F.when(value.startswith("="), _unmarked(value)).otherwise(written_as_text).try_cast("double")
 
 
 def _container(value: Column) -> Column:
@@ -87,7 +91,7 @@ def _container(value: Column) -> Column:
 
 def _source(value: Column) -> Column:
     return (
-        F.when(_is_literal(value), F.substr(value, F.lit(2)))
+        F.when(_is_literal(value), _unmarked(value))
         .when(_is_container(value), _container(value))
         .otherwise(quote(_text(value)))
     )
@@ -153,8 +157,7 @@ def parse(text: ColumnOrName, layout: Layout) -> Column:
     def decode(document: Column) -> Column:
         return F.struct(document["shape"].alias("shape"), _decode(document["content"], layout).alias("value"))
 
-    marked_text = F.regexp_replace(F.ltrim(text, F.lit(_JSON_WHITE_SPACE)), _NEXT_TO_MARK, '$1"=$2$3"')
-    return let(let(marked_text, read_marked), decode)
+    return let(let(_marked(text), read_marked), decode)
 
 
 def read(text: ColumnOrName, layout: Layout) -> Column:
@@ -172,6 +175,30 @@ def shape(text: ColumnOrName) -> Column:
     return let(F.ltrim(text, F.lit(_JSON_WHITE_SPACE)), lambda trimmed: F.when(_is_json(trimmed), _shape(trimmed)))
 
 
+def root_node(text: ColumnOrName) -> Column:
+    """A document of unknown layout as a *node*, to be taken apart level by level.
+
+    A node is a string that any :class:`Leaf` can decode. It is null unless the text is strict JSON that is nested
+    at most a thousand deep, which is as far as Spark will write JSON out again.
+    """
+    return let(_envelope(_marked(text), "string"), lambda read: F.when(_is_intact(read), read["members"]["content"]))
+
+
+def has_children(node: Column) -> Column:
+    """Whether a node is an object or a list, empty or not."""
+    return _is_container(node).eqNullSafe(True)
+
+
+def children(node: Column) -> Column:
+    """The ``(key, value)`` nodes of an object, repeated keys included, or those of a list under their indexes."""
+
+    def indexed(element: Column, index: Column) -> Column:
+        return F.struct(index.cast("string").alias("key"), element.alias("value"))
+
+    members = F.map_entries(F.from_json(node, "map<string, string>", NO_LIMITS))
+    return F.coalesce(F.transform(_elements(node), indexed), members)
+
+
 def quote(text: ColumnOrName) -> Column:
     """Text as a JSON string."""
     return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
@@ -183,6 +210,10 @@ def build_object(members: Column, key: Callable[[Column], Column], source: Calla
     return F.concat(F.lit("{"), F.array_join(rendered, ","), F.lit("}"))
 
 
+def _marked(text: ColumnOrName) -> Column:
+    return F.regexp_replace(F.ltrim(text, F.lit(_JSON_WHITE_SPACE)), _NEXT_TO_MARK, '$1"=$2$3"')
+
+
 def _schema(layout: Layout) -> str:
     """The layout as a schema for ``from_json``, with every scalar as its marked string."""
     if isinstance(layout, Leaf):

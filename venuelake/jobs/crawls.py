@@ -1,6 +1,6 @@
 """How crawls went: which captures count, where they led, what they missed, and how to keep them."""
 
-from functools import reduce
+from functools import partial, reduce
 from operator import and_
 from typing import NamedTuple
 
@@ -14,12 +14,11 @@ from venuelake.operators import graph
 from venuelake.operators.captures import (
     ENTITY_KEY,
     PAGE_KEY,
+    SEARCH_KINDS,
+    CurrentCaptures,
     classify,
     read_pages,
-    readers_of,
     to_pages,
-    with_bodies,
-    with_contents,
     with_fault,
 )
 from venuelake.operators.relational import first_per_key, id_block, lookup, with_ordinal
@@ -88,11 +87,9 @@ def missing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listed restaurant with its detail page, showing which are lost for want of one."""
     captures = spark.read.schema(SCHEMAS["captures"]).parquet(f"{data_dir}/captures.parquet")
-    attempts = captures.where(F.col("kind").isin("listing", "detail"))
     is_detail = F.col("kind") == "detail"
-    without_detail_bodies = attempts.withColumn("body", F.when(~is_detail, F.col("body")))
-    pages = with_bodies(to_pages(with_fault(attempts)), without_detail_bodies)
-    pages = with_contents(pages, ["entries"], readers_of(["entries"]))
+    details = to_pages(with_fault(captures.where(is_detail)))
+    pages = read_pages(captures, ["entries"], kinds=["listing"]).unionByName(details, allowMissingColumns=True)
     named = F.when(is_detail, F.array("entity_key")).otherwise(F.col("entries.entity_key"))
     mentions = pages.withColumn("entity_key", F.explode(named)).where(F.col("entity_key").isNotNull())
     coverage = mentions.groupBy(*ENTITY_KEY).agg(
@@ -150,9 +147,12 @@ def crawl_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def payload_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """JSON fields that appear or vanish between crawls, before they break extraction."""
     captures = spark.read.schema(SCHEMAS["captures"]).parquet(f"{data_dir}/captures.parquet")
-    documents = captures.withColumn("body", json_leaves.containers_only(F.col("body")))
-    pages = with_bodies(to_pages(with_fault(captures)), documents)
-    pages = pages.withColumn("paths", json_leaves.leaf_patterns(F.col("body"), KEYED_BY_ID))
+
+    def with_paths(rows: DataFrame) -> DataFrame:
+        patterns = json_leaves.with_leaves(rows, "body", KEYED_BY_ID)
+        return patterns.withColumn("paths", F.col("leaves.key")).drop("leaves")
+
+    pages = CurrentCaptures(captures).parse(with_paths)
     # The null path stands for the document itself, so its row spans all runs of its provider and kind.
     seen = pages.select("provider", "kind", "run_id", F.explode(F.concat("paths", F.array(F.lit(None)))).alias("path"))
     spans = materialize(
@@ -186,7 +186,7 @@ def delisted_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     captures = spark.read.schema(SCHEMAS["captures"]).parquet(f"{data_dir}/captures.parquet")
     search = ["provider", "run_id", "place"]
-    pages = read_pages(captures, ["entries", "has_next", "malformed"], kinds=["listing"])
+    pages = read_pages(captures, ["entries", "has_next", "malformed"], kinds=["listing"], with_lost=True)
     is_fit = F.col("capture_id").isNotNull() & ~F.col("malformed").eqNullSafe(True)
     entities = F.array_compact("entries.entity_key").alias("entities")
     pages = materialize(
@@ -208,15 +208,76 @@ def delisted_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("run_id").alias("first_run"), F.max("run_id").alias("last_run")
     )
     places = lookup(sightings.select("provider", "entity", "place").distinct(), spans, ["provider", "entity"], "inner")
-    return (
-        lookup(places, searches, ["provider", "place"], "inner")
+    # Searches are counted once for each place and last run, however many restaurants have those in common.
+    since = ["provider", "place", "last_run"]
+    later = (
+        lookup(places.select(*since).distinct(), searches, ["provider", "place"], "inner")
         .where(F.col("run_id") > F.col("last_run"))
+        .groupBy(*since)
+        .agg(F.count("*").alias("searches"), F.count_if("is_sound").alias("sound"))
+    )
+    return (
+        lookup(places, later, since, "inner")
         .groupBy("provider", "entity", "first_run", "last_run")
-        .agg(F.count("*").alias("later_searches"), F.count_if("is_sound").alias("sound_searches"))
+        .agg(F.sum("searches").alias("later_searches"), F.sum("sound").alias("sound_searches"))
         .withColumn("status", F.when(F.col("sound_searches") > 0, "delisted").otherwise("unconfirmed"))
     )
 
 
+def search_place_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each place on a spider's list, and each other place that it searched, has been worth over all runs.
+
+    ``listed`` counts the restaurants on the place's listings, ``detailed`` those whose own page was fetched in a
+    run that listed them there, and ``exclusive`` those that no other place gives. A place is ``never_searched``,
+    gives ``no_results``, is ``redundant`` without an exclusive restaurant, or else is ``productive``.
+    """
+    captures = spark.read.schema(SCHEMAS["captures"]).parquet(f"{data_dir}/captures.parquet")
+    planned = spark.read.schema(SCHEMAS["search_places"]).parquet(f"{data_dir}/search_places.parquet")
+    place, restaurant = F.col("entity_key").alias("place"), ["provider", "entity_key"]
+    searched = captures.where(F.col("kind").isin(*SEARCH_KINDS)).select("provider", place, "run_id").distinct()
+
+    listings = read_pages(captures, ["entries"], kinds=["listing"])
+    entities = F.explode(F.array_compact("entries.entity_key")).alias("entity_key")
+    sightings = listings.select("provider", "run_id", place, entities)
+    details = with_fault(captures.where(F.col("kind") == "detail")).where(F.col("fault").isNull())
+    fetched = details.select(*ENTITY_KEY, F.lit(True).alias("has_detail")).distinct()
+    listed = materialize(
+        lookup(sightings, fetched, ENTITY_KEY)
+        .groupBy(*restaurant, "place")
+        .agg(F.max("has_detail").alias("has_detail"))
+    )
+    sources = listed.groupBy(*restaurant).agg(F.min("place").alias("place"), (F.count("*") == 1).alias("is_exclusive"))
+
+    facts = (searched, listed, sources.drop("entity_key"), planned.withColumn("is_planned", F.lit(True)))
+    coverage = (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), facts)
+        .groupBy("provider", "place")
+        .agg(
+            (F.count("is_planned") > 0).alias("planned"),
+            F.count("run_id").alias("runs"),
+            F.max("run_id").alias("last_run"),
+            F.count("entity_key").alias("listed"),
+            F.count("has_detail").alias("detailed"),
+            F.count_if("is_exclusive").alias("exclusive"),
+        )
+    )
+    status = (
+        F.when(F.col("runs") == 0, "never_searched")
+        .when(F.col("listed") == 0, "no_results")
+        .when(F.col("exclusive") == 0, "redundant")
+    )
+    return coverage.withColumn("status", status.otherwise("productive"))
+
+
+def store_by_run(captures: DataFrame, path: str) -> None:
+    """Add the captures that a Parquet table lacks, in folders by provider and run, so that ingestion can skip runs."""
+    spark = captures.sparkSession
+    if SharedPath(spark, path).exists():
+        held = spark.read.schema(SCHEMAS["captures"]).parquet(path).select("capture_id")
+        captures = captures.join(held, "capture_id", "left_anti")
+    captures.write.mode("append").partitionBy("provider", "run_id").parquet(path)
+
+
 def triage(captures: DataFrame, output: str) -> DataFrame:
     """Split captures into the folders ``verdict=ok`` and ``verdict=quarantine`` of a new folder.
 
@@ -308,7 +369,7 @@ def announced_gaps(captures: DataFrame) -> DataFrame:
     announcer = F.when(F.col("has_next"), F.col("capture_id"))
     to_successor = (F.col("page_no") + 1, F.lit(0).cast("long"), F.lit(False), announcer)
     both = F.stack(F.lit(2), *to_itself, *to_successor).alias("page_no", "attempts", "fetched", "announcer")
-    reports = read_pages(captures, ["has_next"]).select(*PAGE_KEY[:-1], both)
+    reports = read_pages(captures, ["has_next"], with_lost=True).select(*PAGE_KEY[:-1], both)
     pages = reports.groupBy(*PAGE_KEY).agg(
         F.max("announcer").alias("capture_id"),
         F.sum("attempts").alias("failed_attempts"),

@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuelake.functions import hours, html_fields, json_leaves, urls
+from venuelake.functions import flat_html, hours, html_fields, json_leaves, urls
 from venuelake.functions.columns import let
 from venuelake.functions.html_fields import every, first
 from venuelake.operators.captures import ENTITY_KEY, read_pages
@@ -84,7 +84,7 @@ def yelp_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 def collect_galleries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each restaurant's photo pages as one ordered list, and whether every page was fetched."""
     photos = spark.read.schema(SCHEMAS["captures"]).parquet(f"{data_dir}/captures.parquet")
-    return galleries(read_pages(photos, ["images", "has_next"], kinds=["photos"]))
+    return galleries(read_pages(photos, ["images", "has_next"], kinds=["photos"], with_lost=True))
 
 
 def extract_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +99,7 @@ def extract_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
 def flatten_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per leaf of every JSON response, for exploring payloads of unknown shape."""
     captures = spark.read.schema(SCHEMAS["captures"]).parquet(f"{data_dir}/captures.parquet")
-    return captures.select("capture_id", F.explode(json_leaves.leaves(F.col("body"))).alias("path", "value"))
+    return json_leaves.with_leaves(captures, "body").select("capture_id", F.inline("leaves").alias("path", "value"))
 
 
 def extract_html_fields(
@@ -107,7 +107,7 @@ def extract_html_fields(
 ) -> DataFrame:
     """Columns from the raw pages of any site, by selector: the first step in adding a provider."""
     pages = spark.read.schema(SCHEMAS["pages"]).parquet(f"{data_dir}/pages.parquet")
-    return pages.withColumn("found", html_fields.select(F.col("html"), fields)).select("page_id", "found.*")
+    return flat_html.with_fields(pages, "html", fields).select("page_id", "fields.*")
 
 
 def url_fields(spark: SparkSession, data_dir: str) -> DataFrame:

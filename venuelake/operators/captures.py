@@ -1,33 +1,35 @@
 """From fetch attempts to pages: which captures are usable, what they contain and which one counts.
 
 A *page* is everything fetched for one provider, run, kind, entity and page number. Its *current*
-capture is the last usable one. A narrow aggregate finds its id, and the bodies are then joined by id,
-so they are never sorted and a page refetched a million times stays spread out. Parsing costs far more
-than that join, and is therefore left until the current captures are known.
+capture is the last usable one. A narrow aggregate finds its id, and a bitmap of those ids then filters
+the scan. Bodies are parsed where they are read and never shuffled.
 """
 
-from collections.abc import Collection, Iterable, Sequence
-from functools import reduce
+from collections.abc import Callable, Collection, Iterable, Sequence
+from functools import cache, partial, reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuelake.functions import html_fields, strict_json
-from venuelake.operators.relational import lookup, with_computed
+from venuelake.operators.relational import with_computed
 from venuelake.providers import PROVIDERS, grubhub, yelp
 from venuelake.providers.base import PAGE_CONTENTS, PageReader
-from venuelake.sources.workspace import materialize, release
+from venuelake.session import concurrently
+from venuelake.sources.files import on_all_cores
+from venuelake.sources.workspace import materialize
 
 PAGE_KEY = ("provider", "run_id", "kind", "entity_key", "chain", "page_no")
 ENTITY_KEY = ("provider", "run_id", "entity_key")
 SEARCH_KINDS = ("suggest", "geocode", "listing")
 KINDS = (*SEARCH_KINDS, "detail", "photos", "menu")
 
-# A bitmap takes 4 KB for 32,768 consecutive ids, so this is 256 MB for two billion captures.
-MAX_BROADCAST_BITMAPS = 65_536
+# A word of a bitmap stands for 64 consecutive ids, so this is a broadcast of 256 MB for half a billion captures.
+MAX_BITMAP_WORDS = 2**23
 
 
+@cache
 def fault() -> Column:
     """Why a capture is unusable: ``blocked``, ``no_answer``, ``http_error`` or ``empty``. Null if it is usable."""
     status, body = F.col("status"), F.col("body")
@@ -41,14 +43,13 @@ def fault() -> Column:
 
 def with_fault(captures: DataFrame) -> DataFrame:
     """Add ``fault``, and blank the parts of ``PAGE_KEY`` that have no meaning for a capture's kind."""
+    return _with_page_key(captures).withColumn("fault", fault())
+
+
+def _with_page_key(captures: DataFrame) -> DataFrame:
     kind = F.col("kind")
-    return captures.withColumns(
-        {
-            "chain": F.when(kind.isin(*SEARCH_KINDS), F.col("chain")),
-            "page_no": F.when(kind != "detail", F.col("page_no")),
-            "fault": fault(),
-        }
-    )
+    chain, page_no = F.when(kind.isin(*SEARCH_KINDS), F.col("chain")), F.when(kind != "detail", F.col("page_no"))
+    return captures.withColumns({"chain": chain, "page_no": page_no})
 
 
 def readers_of(
@@ -63,29 +64,40 @@ def readers_of(
     ]
 
 
-def with_contents(rows: DataFrame, contents: Sequence[str], readers: Sequence[PageReader]) -> DataFrame:
-    """Add one column per named page content, parsing each ``body`` once for all of them.
+def content_parser(contents: Sequence[str], readers: Sequence[PageReader]) -> Callable[[DataFrame], DataFrame]:
+    """A step that adds one column per named page content, parsing each ``body`` once for all of them.
 
     A content is null for rows without a body and for those that no reader yields it for.
     """
     has_body = F.isnotnull("body")
+
+    def describe(reader: PageReader) -> dict[str, Column]:
+        own = (content for content in contents if hasattr(reader, content))
+        values = {content: F.when(has_body & reader.applies, getattr(reader, content)()) for content in own}
+        return values | {used.column: F.when(reader.applies, used.parsed()) for used in reader.used_documents}
+
+    # These expressions take thousands of calls to the JVM, so the readers wait for theirs side by side.
+    described = concurrently(SparkSession.active(), *(partial(describe, reader) for reader in readers))
+    documents = {name: value for own in described for name, value in own.items() if name not in contents}
     values = [
-        F.coalesce(
-            *(F.when(has_body & r.applies, getattr(r, content)()) for r in readers if hasattr(r, content)),
-            F.lit(None).cast(PAGE_CONTENTS[content]),
-        ).alias(content)
-        for content in contents
+        F.coalesce(*(own[name] for own in described if name in own), F.lit(None).cast(PAGE_CONTENTS[name])).alias(name)
+        for name in contents
     ]
-    parsed = rows
-    html_readers = [reader for reader in readers if reader.used_selectors]
-    if html_readers:
+    selected = {}
+    if html_readers := [reader for reader in readers if reader.used_selectors]:
         layout = F.when(has_body, F.coalesce(*(F.when(reader.applies, reader.key) for reader in html_readers)))
         html = F.when(_any_applies(html_readers), F.col("body"))
         selectors = {reader.key: reader.used_selectors for reader in html_readers}
-        parsed = parsed.withColumn("_html", html_fields.select_by_layout(layout, html, selectors))
-    documents = {d.column: F.when(reader.applies, d.parsed()) for reader in readers for d in reader.used_documents}
-    parsed = with_computed(parsed.withColumns(documents), "_contents", F.struct(*values))
-    return parsed.select(*rows.columns, "_contents.*")
+        selected["_html"] = html_fields.select_by_layout(layout, html, selectors)
+
+    def parse(rows: DataFrame) -> DataFrame:
+        parsed = rows.withColumns(selected)
+        # The analyzer goes over a whole step once for each level of nesting, so each document is a step of its own.
+        for name, document in documents.items():
+            parsed = parsed.withColumn(name, document)
+        return with_computed(parsed, "_contents", F.struct(*values)).select(*rows.columns, "_contents.*")
+
+    return parse
 
 
 def _any_applies(readers: Sequence[PageReader]) -> Column:
@@ -93,28 +105,52 @@ def _any_applies(readers: Sequence[PageReader]) -> Column:
 
 
 def to_pages(attempts: DataFrame, *totals: Column, split_by: Sequence[str] = ()) -> DataFrame:
-    """One row per page, from captures :func:`with_fault`.
-
-    A page has its number of ``attempts``, the ``last_attempt`` and its current ``capture_id``, if it has one.
-    """
-    return attempts.groupBy(*PAGE_KEY, *split_by).agg(
-        F.count("*").alias("attempts"),
-        F.max("capture_id").alias("last_attempt"),
-        F.max(F.when(F.col("fault").isNull(), F.col("capture_id"))).alias("capture_id"),
-        *totals,
-    )
+    """One row per page, from captures :func:`with_fault`, with the ``capture_id`` of its current one, if it has one."""
+    current = F.max(F.when(F.col("fault").isNull(), F.col("capture_id")))
+    pages = attempts.groupBy(*PAGE_KEY, *split_by)
+    return pages.agg(F.count("*").alias("attempts"), current.alias("capture_id"), *totals)
 
 
-def with_bodies(pages: DataFrame, captures: DataFrame) -> DataFrame:
-    """Add the URLs and the ``body`` of each page's current capture, or nulls.
+class CurrentCaptures:
+    """A filter for the scan of some captures that passes those which are current for their pages.
 
-    A page without one joins its last attempt, because null keys would all go to one task.
+    It is a bitmap of ids, broadcast as a table of 64-bit words. Beyond ``MAX_BITMAP_WORDS`` of them, the bitmap
+    wraps around and is not ``exact``: some superseded captures pass too.
     """
-    answer = F.when(F.col("status") == 200, F.struct("url", "final_url", "body"))
-    answers = captures.select(F.col("capture_id").alias("answer_id"), answer.alias("answer"))
-    joined = answers.join(pages.hint("shuffle_hash"), F.col("answer_id") == F.coalesce("capture_id", "last_attempt"))
-    current = joined.withColumn("answer", F.when(F.col("capture_id").isNotNull(), F.col("answer")))
-    return current.select(*pages.columns, "answer.*").drop("last_attempt")
+
+    def __init__(self, captures: DataFrame, pages: DataFrame | None = None):
+        self.captures, self.pages = captures, to_pages(with_fault(captures)) if pages is None else pages
+        word_no = F.shiftright("capture_id", 6)
+        (most_words,) = captures.agg(F.least(F.count("*"), F.max(word_no) - F.min(word_no) + 1)).first()
+        self.exact = most_words <= MAX_BITMAP_WORDS
+        self._word_no = word_no if self.exact else F.pmod(word_no, F.lit(MAX_BITMAP_WORDS))
+        self._bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("capture_id").bitwiseAND(63).cast("int"))
+        self._ids = self.pages.select("capture_id").where(F.col("capture_id").isNotNull())
+        words = self._ids.groupBy(self._word_no.alias("word_no")).agg(F.bit_or(self._bit).alias("bits"))
+        self._words = F.broadcast(materialize(words))
+
+    def parse(self, parser: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The current captures' ``PAGE_KEY``, id and URLs, and the columns that a parser adds to them.
+
+        Those that an inexact bitmap passes wrongly are parsed in vain, and then dropped by a join without their bodies.
+        """
+        passed = self._tested(self.captures.where(F.col("status") == 200)).where(F.col("is_current"))
+        parsed = parser(_with_page_key(passed))
+        added = (name for name in parsed.columns if name not in passed.columns)
+        parsed = parsed.select(*PAGE_KEY, "capture_id", "url", "final_url", *added)
+        # An inner join, since the optimizer would move a semi join ahead of the parse.
+        return parsed if self.exact else parsed.join(self._ids.hint("merge"), "capture_id")
+
+    def mark(self) -> DataFrame:
+        """All the captures, with whether each ``is_current``. Without an exact bitmap that takes a shuffle."""
+        if self.exact:
+            return self._tested(self.captures)
+        flagged = self._ids.withColumn("is_current", F.lit(True)).hint("shuffle_hash")
+        return self.captures.join(flagged, "capture_id", "left")
+
+    def _tested(self, captures: DataFrame) -> DataFrame:
+        joined = on_all_cores(captures, "capture_id").join(self._words, self._word_no == F.col("word_no"), "left")
+        return joined.select(*captures.columns, (F.col("bits").bitwiseAND(self._bit) != 0).alias("is_current"))
 
 
 def read_pages(
@@ -122,51 +158,35 @@ def read_pages(
     contents: Sequence[str],
     providers: Iterable[str] = PROVIDERS,
     kinds: Collection[str] = KINDS,
+    with_lost: bool = False,
 ) -> DataFrame:
-    """The pages that yield any of the contents, with those contents in place of their bodies.
+    """The current captures that yield any of the contents, with those contents in place of their bodies.
 
-    The choice of pages is a filter on provider and kind, which reaches the scan.
+    The choice of pages is a filter on provider and kind, which reaches the scan. ``with_lost`` adds the pages
+    that have no usable capture, with their number of ``attempts`` and otherwise nulls.
     """
     readers = readers_of(contents, providers, kinds)
     chosen = captures.where(_any_applies(readers))
-    pages = with_bodies(to_pages(with_fault(chosen)), chosen)
-    return with_contents(pages, contents, readers).drop("body")
-
+    current, parser = concurrently(
+        captures.sparkSession, lambda: CurrentCaptures(chosen), lambda: content_parser(contents, readers)
+    )
+    parsed, lost = current.parse(parser), current.pages.where(F.isnull("capture_id"))
+    return parsed.unionByName(lost, allowMissingColumns=True) if with_lost else parsed
 
-def classify(captures: DataFrame, max_bitmaps: int = MAX_BROADCAST_BITMAPS) -> DataFrame:
-    """Add ``state`` to every capture: its fault, ``superseded``, ``malformed`` or ``ok``.
 
-    Only superseded captures need to be told apart by a join. Their ids are broadcast as bitmaps, so the
-    bodies are judged where they are read. Beyond ``max_bitmaps`` they are joined by id, without a sort.
-    """
-    usable = materialize(with_fault(captures).where(F.col("fault").isNull()).select(*PAGE_KEY, "capture_id"))
-    refetched = (
-        usable.groupBy(*PAGE_KEY)
-        .agg(F.max("capture_id").alias("current_id"), F.count("*").alias("fetches"))
-        .where(F.col("fetches") > 1)
-    )
-    superseded = materialize(
-        lookup(usable, refetched, PAGE_KEY, "inner", nulls_match=True)
-        .where(F.col("capture_id") < F.col("current_id"))
-        .select("capture_id")
+def classify(captures: DataFrame) -> DataFrame:
+    """Add ``state`` to every capture: its fault, ``superseded``, ``malformed`` or ``ok``."""
+    current, parse = concurrently(
+        captures.sparkSession,
+        lambda: CurrentCaptures(captures),
+        lambda: content_parser(["malformed"], readers_of(["malformed"])),
     )
-    release(usable)
-
-    bucket, position = F.bitmap_bucket_number("capture_id"), F.bitmap_bit_position("capture_id")
-    bitmaps = superseded.groupBy(bucket.alias("_bucket")).agg(F.bitmap_construct_agg(position).alias("_bitmap"))
-    if bitmaps.count() <= max_bitmaps:
-        byte = F.conv(F.hex(F.substring("_bitmap", (position / 8).cast("int") + 1, 1)), 16, 10).cast("int")
-        marked = captures.join(F.broadcast(bitmaps), bucket == F.col("_bucket"), "left")
-        is_superseded = F.getbit(byte, (position % 8).cast("int")) == 1
-    else:
-        flagged = superseded.withColumn("_superseded", F.lit(True))
-        marked = captures.join(flagged.hint("shuffle_hash"), "capture_id", "left")
-        is_superseded = F.col("_superseded")
-    marked = marked.select(*captures.columns, F.when(is_superseded, "superseded").otherwise(fault()).alias("state"))
+    state = F.when(F.col("is_current"), None).otherwise(F.coalesce(fault(), F.lit("superseded")))
+    marked = current.mark().select(*captures.columns, state.alias("state"))
 
     current_body = F.when(F.col("state").isNull(), F.col("body"))
     current_only = marked.withColumns({"original": F.col("body"), "body": current_body})
-    parsed = with_contents(current_only, ["malformed"], readers_of(["malformed"])).withColumn("body", F.col("original"))
+    parsed = parse(current_only).withColumn("body", F.col("original"))
     # Some responses must be JSON even though no reader takes anything from them.
     must_be_json = F.col("kind").isin("suggest", "geocode") | (F.col("provider") == grubhub.PROVIDER.name)
     is_not_json = F.coalesce(strict_json.shape("body") == "scalar", F.lit(True))

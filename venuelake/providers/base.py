@@ -87,11 +87,15 @@ class Document:
     source: Column
     layout: strict_json.Layout
     content_is_used: bool = False
+    # A layout's expression is slow to build and the same in every plan.
+    _built: ClassVar[dict[str, Column]] = {}
 
     def parsed(self) -> Column:
-        if self.content_is_used:
-            return strict_json.parse(self.source, self.layout)
-        return F.struct(strict_json.shape(self.source).alias("shape"))
+        if not self.content_is_used:
+            return F.struct(strict_json.shape(self.source).alias("shape"))
+        if self.column not in self._built:
+            self._built[self.column] = strict_json.parse(self.source, self.layout)
+        return self._built[self.column]
 
     def __getitem__(self, path: str) -> Column:
         self.content_is_used = True

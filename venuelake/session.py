@@ -31,6 +31,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent steps at the same time, so that no core waits for a straggler. Returns their results."""
+    if len(steps) <= 1:
+        return [step() for step in steps]
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

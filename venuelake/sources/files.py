@@ -1,8 +1,16 @@
 """Small operations on whatever file system Spark is configured for (HDFS, an object store, a disk)."""
 
+import math
 import uuid
+from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# By default Spark gives no task less of a file than the first size. Pages are worth a task from the second.
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+_SMALLEST_SHARE_BYTES = 2**18
 
 
 class SharedPath:
@@ -61,3 +69,22 @@ class SharedPath:
     def remove_now(self) -> None:
         self._files.cancelDeleteOnExit(self._path)
         self._files.delete(self._path, True)
+
+
+def on_all_cores(rows: DataFrame, id_column: str) -> DataFrame:
+    """The rows of a scan, in more tasks if its files are too small for Spark to split them among the cores.
+
+    A few megabytes of compressed pages take far longer to parse than to read. So several tasks each read
+    them and keep their own share of the ids, which needs no shuffle. A larger scan is left as it is.
+    """
+    # The public inputFiles() would fetch every name from the JVM just to count them.
+    spark, files = rows.sparkSession, rows._jdf.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if not 0 < len(files) < cores:
+        return rows
+    sizes = [SharedPath(spark, unquote(file)).size() for file in files]
+    splits = sum(math.ceil(size / _SMALLEST_SPLIT_BYTES) or 1 for size in sizes)
+    shares = min(cores, sum(sizes) // _SMALLEST_SHARE_BYTES) // splits
+    if shares <= 1:
+        return rows
+    return reduce(DataFrame.union, (rows.where(F.pmod(F.hash(id_column), F.lit(shares)) == n) for n in range(shares)))
