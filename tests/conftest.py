@@ -1,10 +1,12 @@
 import os
 from contextlib import contextmanager
+from types import SimpleNamespace
 
 import pytest
 
+from tests.helpers import count_rows, parquet_files
 from venuelake.session import build_session
-from venuelake.sources.catalog import Catalog
+from venuelake.sources.catalog import Catalog, Snapshot
 from venuelake.sources.files import SharedPath
 
 
@@ -84,3 +86,24 @@ def stop_at_commit(monkeypatch):
             yield
 
     return stopping
+
+
+@pytest.fixture
+def traffic(monkeypatch):
+    """A context manager that counts the rows in the files of a catalog that its block opens, and in those it adds."""
+
+    @contextmanager
+    def counting(catalog: Catalog):
+        opened, before, rows = set(), parquet_files(catalog.root), SimpleNamespace()
+
+        def read(tables, name, folders=None, original=Snapshot.read):
+            opened.update(folder.path for folder in (tables.folders(name) if folders is None else folders))
+            return original(tables, name, folders)
+
+        with monkeypatch.context() as patch:
+            patch.setattr(Snapshot, "read", read)
+            yield rows
+        added = parquet_files(catalog.root) - before
+        rows.read, rows.written = count_rows(parquet_files(*opened) - added), count_rows(added)
+
+    return counting

@@ -22,7 +22,7 @@ def expected_rows(name: str, data_dir: str) -> list[dict]:
     if name not in IN_SQL:
         return list(getattr(crawl_of(data_dir), name)() if hasattr(Crawl, name) else getattr(tables, name)(data_dir))
     with duckdb.connect() as database:
-        for table in SCHEMAS.keys() - {"id_map", "former_uuids", "added_columns", "geocoder_requests"}:
+        for table in SCHEMAS:
             database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
         result = database.sql(sql.statement(name))
         return [dict(zip(result.columns, row)) for row in result.fetchall()]

@@ -3,6 +3,7 @@
 import json
 import math
 from datetime import datetime
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -76,6 +77,27 @@ def record(record_id: int, payload, spider: str = "grubhub", run_id: int = 1) ->
     return {"record_id": record_id, "run_id": run_id, "spider": spider, "payload": text}
 
 
+def restaurant(uuid, **fields) -> dict:
+    return {"SHEET": "restaurants", "uuid": uuid, **fields}
+
+
+def dish(uuid, parent, **fields) -> dict:
+    return {"SHEET": "menu_items", "uuid": uuid, "restaurant_id": parent, **fields}
+
+
+def feed_of(spark, *payloads, first_id: int = 1) -> DataFrame:
+    return table(spark, "spider_records", [record(n, payload) for n, payload in enumerate(payloads, first_id)])
+
+
+def parquet_files(*locations: str) -> set[Path]:
+    paths = [Path(location.removeprefix("file:")) for location in locations]
+    return {file for path in paths for file in ([path] if path.is_file() else path.rglob("*.parquet"))}
+
+
+def count_rows(files: set[Path]) -> int:
+    return sum(pq.read_metadata(file).num_rows for file in files)
+
+
 def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[dict]) -> None:
     """The same rows in any order. Doubles may differ by rounding."""
     actual, expected = (rows_of(rows) if isinstance(rows, DataFrame) else list(rows) for rows in (actual, expected))

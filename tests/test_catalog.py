@@ -1,7 +1,8 @@
 import pytest
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tests.helpers import column, rows_of, table, write_tables
+from venuelake.jobs import upkeep
 from venuelake.session import concurrently
 from venuelake.sources import workspace
 
@@ -18,7 +19,7 @@ def test_changes_appear_together_at_the_commit_and_old_snapshots_stay_readable(s
     catalog.adopt(write_tables(tmp_path / "data", search_places=[{"place": "a"}]), ["search_places"])
     before = catalog.snapshot()
     with catalog.transaction() as changes:
-        changes.append("search_places", places(spark, "b"), log="added")
+        changes.append("added", changes.append("search_places", places(spark, "b")))
         assert listed(changes) == ["a", "b"]
         changes.replace("search_places", places(spark, "c"))
         assert listed(catalog) == ["a"] and not catalog.snapshot().has("added")
@@ -42,7 +43,7 @@ def test_the_slower_of_two_overlapping_jobs_fails(spark, catalog):
 def test_earlier_rows_read_null_in_added_columns(spark, catalog):
     with catalog.transaction() as changes:
         changes.append("search_places", places(spark, "a"))
-        changes.add_text_columns("search_places", ["note"])
+        changes.widen("search_places", StructType.fromDDL("note string"))
     assert rows_of(catalog.read("search_places")) == [{"provider": "grubhub", "place": "a", "note": None}]
 
 
@@ -58,20 +59,15 @@ def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
         workspace.shared_folder(spark)
 
 
-def test_an_edit_rewrites_only_the_folders_that_hold_its_rows(spark, catalog):
-    with catalog.transaction() as changes:
-        for ids in ([1, 2], [3, 4]):
-            changes.append("menu_items", table(spark, "menu_items", [{"id": n} for n in ids]))
-        first, second = changes.folders("menu_items")
-        changes.edit("menu_items", spark.range(3, 4), lambda rows: rows.where(F.col("id") != 3))
-    assert column(catalog.read("menu_items"), "id") == [1, 2, 4]
-    assert first in catalog.snapshot().folders("menu_items") and second not in catalog.snapshot().folders("menu_items")
-
-
-def test_many_appends_leave_few_folders(spark, catalog, monkeypatch):
-    monkeypatch.setattr("venuelake.sources.catalog.MAX_FOLDERS", 2)
-    with catalog.transaction() as changes:
-        for name in "abcde":
-            changes.append("search_places", places(spark, name), log="added")
-    assert listed(catalog) == listed(catalog, "added") == list("abcde")
-    assert len(catalog.snapshot().folders("added")) <= 2
+def test_a_reader_sees_what_has_come_since_it_caught_up_however_the_table_was_compacted(spark, catalog):
+    for name in "abcde":
+        with catalog.transaction() as changes:
+            changes.append("search_places", places(spark, name))
+            if name == "b":
+                changes.catch_up("search_places", "reader")
+        upkeep.maintain(catalog, max_folders=2)
+    tables = catalog.snapshot()
+    assert listed(tables) == list("abcde") and len(tables.folders("search_places")) <= 2
+    for reader, expected in (("reader", "cde"), ("newcomer", "abcde")):
+        backlog = tables.read("search_places", tables.backlog("search_places", reader))
+        assert column(backlog, "place", order="place") == list(expected)

@@ -75,11 +75,14 @@ def with_ordinal(
     blocks = rows.groupBy(*within, "_block").count().withColumn("_zone", F.shiftright("_block", _ZONE_BITS))
     zones = blocks.groupBy(*within, "_zone").agg(F.sum("count").alias("count"))
     zone_offsets = zones.select(*within, "_zone", _rows_before(within, "_zone").alias("_zone_offset"))
-    offsets = blocks.join(zone_offsets, [*within, "_zone"]).select(
-        *within, "_block", (F.col("_zone_offset") + _rows_before([*within, "_zone"], "_block")).alias("_offset")
+    # Each level is ranked before it is joined to the next, so that their shuffles need not wait for each other.
+    offsets = (
+        blocks.withColumn("_offset", _rows_before([*within, "_zone"], "_block"))
+        .join(zone_offsets, [*within, "_zone"])
+        .select(*within, "_block", (F.col("_zone_offset") + F.col("_offset")).alias("_offset"))
     )
-    rank = F.row_number().over(Window.partitionBy(*within, "_block").orderBy(*order))
-    numbered = rows.join(offsets, [*within, "_block"]).withColumn(name, F.col("_offset") + rank + after)
+    ranked = rows.withColumn(name, F.row_number().over(Window.partitionBy(*within, "_block").orderBy(*order)))
+    numbered = ranked.join(offsets, [*within, "_block"]).withColumn(name, F.col("_offset") + F.col(name) + after)
     return numbered.drop("_block", "_offset")
 
 

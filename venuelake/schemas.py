@@ -17,14 +17,7 @@ SCHEMAS = {
     "rating_log": """
         id bigint, uuid string, provider string, rating double, restaurant_id bigint,
         restaurant_uuid string, latitude double, longitude double, created_at timestamp_ntz""",
-    # Every restaurant that a merge removed: the row that now stands for it, and which merge it was.
-    "id_map": "id bigint, survivor_id bigint, removed_by_merge int",
-    # Every uuid that a merge replaced or removed, and the restaurant that now stands for its row.
-    "former_uuids": "uuid string, survivor_id bigint",
-    # Every field that records added to a table, and the first record that had it.
-    "added_columns": "table_name string, column_name string, first_record_id bigint, pos int",
     "geocoder_replies": "reply_id bigint, address string, status int, body string",
-    "geocoder_requests": "address string, attempt int, outcome string, latitude double, longitude double",
     "geocodes": "address string, rank int, latitude double, longitude double",
     "match_reviews": """
         review_id bigint, left_id bigint, right_id bigint, same_venue boolean, reviewed_at timestamp_ntz""",
@@ -34,5 +27,21 @@ SCHEMAS = {
     "pages": "page_id bigint, url string, html string",
 }
 
+# Tables that jobs keep in a catalog, and may read before anything has been written to them.
+JOB_SCHEMAS = {
+    # Every restaurant that a merge removed: the row that now stands for it, and which merge it was.
+    "id_map": "id bigint, survivor_id bigint, removed_by_merge int",
+    # Every uuid that a merge replaced or removed, and the restaurant that now stands for its row.
+    "former_uuids": "uuid string, survivor_id bigint",
+    # Every request to the geocoding service, numbered from 1 for each address.
+    "geocoder_requests": "address string, attempt bigint, outcome string, latitude double, longitude double",
+    # The point that each restaurant record got on arrival, and how many requests it took.
+    "record_geocodes": "record_id bigint, outcome string, latitude double, longitude double, requests int",
+    # Every further sheet with its last id and its columns, and the record that first had each of them.
+    "sheets": """
+        sheet string, last_id bigint,
+        columns array<struct<column_name: string, column_type: string, first_record_id: bigint>>""",
+}
+
 # Parents come first: menu and rating rows point at restaurants.
 CATALOG_TABLES = ("restaurants", "menu_items", "rating_log")

@@ -4,25 +4,57 @@ Jobs write new folders and never touch old ones. A small JSON manifest per versi
 make up each table, and publishing the next manifest is the commit. A job that stops before that
 leaves only unlisted folders behind, so it can simply be run again. One job writes at a time; the
 slower of two overlapping jobs fails at its commit.
+
+The catalog keeps nothing but such lists. How rows are partitioned, joined and rewritten is up to the jobs.
 """
 
+import copy
 import json
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructField, StructType
 
-from venuelake.schemas import SCHEMAS
+from venuelake.schemas import JOB_SCHEMAS, SCHEMAS
 from venuelake.sources.files import SharedPath
 
 # The mark that counts how often rows have come in from outside.
 ADOPTIONS = "adoptions"
-# When appends have left a table with more folders than this, the smaller half of them becomes one.
-MAX_FOLDERS = 48
+# About so many rows make a partition, unless a catalog was started with another number.
+PARTITION_ROWS = 2**20
+
+_PARTITION_ROWS_MARK = "rows per partition"
+_DECLARED = SCHEMAS | JOB_SCHEMAS
+
+
+class Folder(NamedTuple):
+    """A folder of Parquet files, and the partition that all its rows belong to, if they do."""
+
+    path: str
+    partition: int | None = None
+
+
+class Written(NamedTuple):
+    """What a write left: the number of rows, and the folder for each value of its partition columns."""
+
+    spark: SparkSession
+    schema: StructType
+    count: int
+    paths: dict[tuple, str]
+
+    @property
+    def rows(self) -> DataFrame:
+        return _read(self.spark, self.schema, list(self.paths.values()))
+
+
+class _Table(NamedTuple):
+    schema: dict
+    folders: Sequence = ()
+    backlogs: dict[str, Sequence] = {}
 
 
 class Snapshot:
@@ -35,36 +67,47 @@ class Snapshot:
         manifest = json.loads(SharedPath(spark, latest).read_text()) if latest else {}
         self.version: int = manifest.get("version", 0)
         self.marks: dict[str, int] = manifest.get("marks", {})
-        self._tables: dict[str, dict] = manifest.get("tables", {})
+        self._tables = {name: _Table(**table) for name, table in manifest.get("tables", {}).items()}
+
+    @property
+    def partition_rows(self) -> int:
+        return self.marks.get(_PARTITION_ROWS_MARK, PARTITION_ROWS)
+
+    def names(self) -> list[str]:
+        return list(self._tables)
 
     def has(self, name: str) -> bool:
         return name in self._tables
 
-    def folders(self, name: str) -> list[str]:
-        return self._tables[name]["folders"] if self.has(name) else []
-
-    def read(self, name: str) -> DataFrame:
-        """A table's rows. A declared table that nothing has been written to is empty."""
-        schema = self._schema(name)
-        if schema is None:
+    def schema(self, name: str) -> StructType:
+        if self.has(name):
+            return StructType.fromJson(self._tables[name].schema)
+        if name not in _DECLARED:
             raise LookupError(f"no job has written the table {name!r} to {self.root}")
-        if not self.folders(name):
-            # The limit tells the optimizer that there are no rows.
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*self.folders(name))
+        return StructType.fromDDL(_DECLARED[name])
+
+    def folders(self, name: str) -> list[Folder]:
+        return [Folder(*folder) for folder in self._tables[name].folders] if self.has(name) else []
+
+    def is_followed(self, name: str, reader: str) -> bool:
+        """Whether the reader has caught up with the table since that was started or last replaced."""
+        return self.has(name) and reader in self._tables[name].backlogs
+
+    def backlog(self, name: str, reader: str) -> list[Folder]:
+        """The folders in which new or changed rows have come since the reader caught up. At first, all of them."""
+        if not self.is_followed(name, reader):
+            return self.folders(name)
+        return [Folder(*folder) for folder in self._tables[name].backlogs[reader]]
+
+    def read(self, name: str, folders: Sequence[Folder] | None = None) -> DataFrame:
+        """A table's rows, or those in some folders. A declared table that nothing has been written to is empty."""
+        paths = [folder.path for folder in (self.folders(name) if folders is None else folders)]
+        return _read(self.spark, self.schema(name), paths)
 
     def unseen(self, name: str, rows: DataFrame, key: list[str]) -> DataFrame:
         """The rows whose key a table does not have."""
         return rows.join(self.read(name).select(*key), key, "left_anti") if self.has(name) else rows
 
-    def _schema(self, name: str) -> StructType | None:
-        if self.has(name):
-            return StructType.fromJson(self._tables[name]["schema"])
-        return StructType.fromDDL(SCHEMAS[name]) if name in SCHEMAS else None
-
-    def _manifest(self) -> str:
-        return json.dumps({"version": self.version + 1, "marks": self.marks, "tables": self._tables})
-
 
 class Transaction(Snapshot):
     """The next version of the catalog. It reads its own changes; nobody else sees them until the commit.
@@ -72,67 +115,88 @@ class Transaction(Snapshot):
     Different tables may be changed from different threads.
     """
 
+    def so_far(self) -> Snapshot:
+        """The tables as they are now, unaffected by further changes."""
+        frozen = copy.copy(self)
+        frozen._tables = dict(self._tables)
+        return frozen
+
+    def write(self, name: str, rows: DataFrame, *partition_by: Column) -> Written:
+        """Write rows below a new folder, which no table lists yet. Partition values are numbers or plain words."""
+        folder = f"{self.root}/tables/{name}/v{self.version + 1}-{uuid.uuid4().hex}"
+        # With a hyphen in their names, these columns cannot clash with one that a payload adds.
+        parts = {f"part-{level}": value for level, value in enumerate(partition_by)}
+        observation, totals = Observation(), [F.count("*").alias("count")]
+        if parts:
+            placed = rows.withColumns(parts).hint("rebalance", *map(F.col, parts))
+            totals.append(F.to_json(F.collect_set(F.struct(*parts))).alias("parts"))
+            placed.observe(observation, *totals).write.partitionBy(*parts).parquet(folder)
+        else:
+            rows.observe(observation, *totals).write.parquet(folder)
+        seen = observation.get
+        paths = {
+            tuple(values.values()): "/".join([folder, *(f"{part}={value}" for part, value in values.items())])
+            for values in json.loads(seen.get("parts", "[{}]"))
+            if seen["count"]
+        }
+        return Written(self.spark, rows.schema.toNullable(), seen["count"], paths)
+
+    def add(self, name: str, folders: Sequence[Folder], schema: StructType, is_news: bool = True) -> None:
+        """List folders as part of a table and, unless they only hold its old rows anew, in its readers' backlogs.
+
+        A declared table keeps its columns, whatever else the files hold. Any other takes on all of ``schema``.
+        """
+        self.widen(name, () if name in _DECLARED else schema)
+        table = self._tables[name]
+        backlogs = {reader: [*waiting, *(folders if is_news else ())] for reader, waiting in table.backlogs.items()}
+        self._tables[name] = table._replace(folders=[*table.folders, *folders], backlogs=backlogs)
+
+    def remove(self, name: str, folders: Iterable[Folder]) -> None:
+        """Take folders off a table's list. Their files stay."""
+        gone = set(folders)
+        if gone:
+            kept = [folder for folder in self.folders(name) if folder not in gone]
+            self._tables[name] = self._tables[name]._replace(folders=kept)
+
+    def widen(self, name: str, fields: Iterable[StructField]) -> None:
+        """Merge fields into a table's schema, as Parquet merges schemas: older files read null in them."""
+        known = self.schema(name) if self.has(name) or name in _DECLARED else StructType()
+        names = set(known.names)
+        merged = StructType([*known, *(field for field in fields if field.name not in names)]).jsonValue()
+        self._tables[name] = self._tables.get(name, _Table(merged))._replace(schema=merged)
+
+    def catch_up(self, name: str, reader: str) -> None:
+        """Empty a reader's backlog."""
+        self.widen(name, ())
+        self._tables[name] = self._tables[name]._replace(backlogs=self._tables[name].backlogs | {reader: []})
+
+    def clear(self, name: str) -> None:
+        """Empty a table. It keeps its columns, and its readers start over."""
+        if self.has(name):
+            self._tables[name] = _Table(self._tables[name].schema)
+
+    def drop(self, name: str) -> None:
+        self._tables.pop(name, None)
+
     def adopt(self, name: str, path: str) -> None:
         """Make existing Parquet files part of a declared table, without copying them."""
-        self._set(name, [*self.folders(name), SharedPath(self.spark, path).absolute()], self._schema(name))
+        self.add(name, [Folder(SharedPath(self.spark, path).absolute())], self.schema(name))
         self.marks[ADOPTIONS] = self.marks.get(ADOPTIONS, 0) + 1
 
-    def append(self, name: str, rows: DataFrame, log: str | None = None) -> DataFrame:
-        """Add rows to a table and return them as written.
-
-        Columns that the table lacks are written but not shown by it. The table ``log`` lists the same
-        files with all their columns, and keeps them when ``name`` is rewritten later.
-        """
-        folder, written = self._write(name, rows)
-        self._add_folder(name, folder, self._schema(name) or written.schema)
-        if log:
-            fields = {field.name: field for field in [*(self._schema(log) or []), *written.schema]}
-            self._add_folder(log, folder, StructType(list(fields.values())))
-        return written
-
-    def edit(self, name: str, ids: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Pass the rows of the folders that hold any of the ``ids`` through ``change``. Other folders stay."""
-        folders, reader = self.folders(name), self.spark.read.schema(self._schema(name))
-        if len(folders) > 1:
-            held = (reader.parquet(folder).select("id", F.lit(folder).alias("folder")) for folder in folders)
-            hit = reduce(DataFrame.union, held).join(ids, "id", "left_semi").select("folder").distinct()
-            touched = [row.folder for row in hit.collect()]
-        else:
-            touched = folders if folders and not ids.isEmpty() else []
-        if touched:
-            self._swap_folders(name, touched, change(reader.parquet(*touched)).select(self._schema(name).names))
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add rows to a table as one folder, and return them as written."""
+        written = self.write(name, rows)
+        self.add(name, [Folder(path) for path in written.paths.values()], written.schema)
+        return written.rows
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Swap a table's rows for new ones and return them as written."""
-        folder, written = self._write(name, rows)
-        self._set(name, [folder], self._schema(name) or written.schema)
-        return written
-
-    def add_text_columns(self, name: str, columns: Iterable[str]) -> None:
-        """Widen a table. No file is rewritten: earlier rows read null in the new columns."""
-        schema = self._schema(name)
-        for column in columns:
-            schema.add(column, StringType())
-        self._set(name, self.folders(name), schema)
-
-    def _add_folder(self, name: str, folder: str, schema: StructType) -> None:
-        self._set(name, [*self.folders(name), folder], schema)
-        if len(self.folders(name)) > MAX_FOLDERS:
-            by_size = sorted(self.folders(name), key=lambda path: SharedPath(self.spark, path).size())
-            smaller = by_size[: MAX_FOLDERS // 2 + 1]
-            self._swap_folders(name, smaller, self.spark.read.schema(schema).parquet(*smaller))
-
-    def _swap_folders(self, name: str, old_folders: list[str], rows: DataFrame) -> None:
-        folder, _ = self._write(name, rows)
-        self._set(name, [*(kept for kept in self.folders(name) if kept not in old_folders), folder], self._schema(name))
-
-    def _write(self, name: str, rows: DataFrame) -> tuple[str, DataFrame]:
-        folder = f"{self.root}/tables/{name}/v{self.version + 1}-{uuid.uuid4().hex}"
-        rows.write.parquet(folder)
-        return folder, self.spark.read.schema(rows.schema).parquet(folder)
+        self.clear(name)
+        return self.append(name, rows)
 
-    def _set(self, name: str, folders: list[str], schema: StructType) -> None:
-        self._tables[name] = {"folders": folders, "schema": schema.jsonValue()}
+    def _manifest(self) -> str:
+        tables = {name: table._asdict() for name, table in self._tables.items()}
+        return json.dumps({"version": self.version + 1, "marks": self.marks, "tables": tables})
 
 
 class Catalog:
@@ -159,10 +223,23 @@ class Catalog:
             path = f"{self.root}/versions/{changes.version + 1:012d}.json"
             SharedPath(self.spark, path).publish_text(changes._manifest())
 
-    def adopt(self, data_dir: str, tables: Iterable[str]) -> "Catalog":
-        """Start from the tables in a data folder. Tables that the catalog already has are left as they are."""
+    def adopt(self, data_dir: str, tables: Iterable[str], partition_rows: int = PARTITION_ROWS) -> "Catalog":
+        """Start from the tables in a data folder. Tables that the catalog already has are left as they are.
+
+        ``partition_rows`` counts only for a new catalog. Small partitions make small changes cheaper, and
+        large ones keep the manifest short.
+        """
         with self.transaction() as changes:
+            if not changes.version:
+                changes.marks[_PARTITION_ROWS_MARK] = partition_rows
             for name in tables:
                 if not changes.has(name):
                     changes.adopt(name, f"{data_dir}/{name}.parquet")
         return self
+
+
+def _read(spark: SparkSession, schema: StructType, paths: Sequence[str]) -> DataFrame:
+    if paths:
+        return spark.read.schema(schema).parquet(*paths)
+    # The limit tells the optimizer that there are no rows.
+    return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
