@@ -5,17 +5,29 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuelake.functions import geo, strict_json, text
-from venuelake.functions.strict_json import NUMBER, TEXT
+from venuelake.functions import geo, text
+from venuelake.operators import id_ranges
 from venuelake.operators import records as feed
-from venuelake.operators.relational import lookup
+from venuelake.operators.buckets import Index
+from venuelake.operators.relational import last_per_key, lookup, with_ordinal
 from venuelake.schemas import SCHEMAS
-from venuelake.sources import geocoder as service
-from venuelake.sources.catalog import Catalog
-from venuelake.sources.geocoder import Geocoder, RateLimit, Service, ask
-from venuelake.sources.workspace import materialize, new_folder, release
+from venuelake.sources.catalog import Catalog, Snapshot, Transaction
+from venuelake.sources.geocoder import Service, ask, recorded_service
+from venuelake.sources.workspace import materialize, materialize_counted, new_folder, release
 
-_REPLY = {"status": TEXT, "results": [{"geometry": {"location": {"lat": NUMBER, "lng": NUMBER}}}]}
+
+def _best_candidates(geocodes: DataFrame) -> DataFrame:
+    answers = geocodes.where(geo.has_point()).groupBy("address")
+    return answers.agg(F.min(F.struct("rank", "latitude", "longitude")).alias("best")).select("address", "best.*")
+
+
+BEST_POINTS = Index("best_points", "address", {"geocodes": lambda _, rows: rows}, _best_candidates)
+LAST_REQUESTS = Index(
+    "last_requests",
+    "address",
+    {"geocoder_requests": lambda _, rows: rows},
+    lambda requests: last_per_key(requests, ["address"], "attempt"),
+)
 
 
 def best_geocodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,89 +59,140 @@ def backfill_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     return place_restaurants(catalog).select("id", "latitude", "longitude", "action")
 
 
-def geocode_new_addresses(
-    catalog: Catalog,
-    records: DataFrame,
-    geocoder: Geocoder,
-    limit: RateLimit = RateLimit(),
-    batch_size: int = 50_000,
-    retry_misses: bool = False,
+def geocode_new_addresses(spark: SparkSession, data_dir: str, service: Service | None = None) -> DataFrame:
+    """Ask about the records' addresses that were never asked, and return each one's answer.
+
+    Without a ``service``, the client replays the folder's ``geocoder_replies``.
+    """
+    records = spark.read.schema(SCHEMAS["spider_records"]).parquet(f"{data_dir}/spider_records.parquet")
+    catalog = Catalog(spark, new_folder(spark, "catalog")).adopt(data_dir, ["geocodes"])
+    return work_off_backlog(catalog, records, service or replayed_service(spark, data_dir))
+
+
+def replayed_service(spark: SparkSession, folder: str) -> Service:
+    """The service whose replies a data folder has recorded."""
+    replies = spark.read.schema(SCHEMAS["geocoder_replies"]).parquet(f"{folder}/geocoder_replies.parquet")
+    return recorded_service(replies)
+
+
+def work_off_backlog(
+    catalog: Catalog, records: DataFrame, service: Service, max_requests: int = 3, batch_size: int = 50_000
 ) -> DataFrame:
-    """Ask about the addresses of new records and unplaced restaurants, and add the answers to ``geocodes``.
+    """Ask about the addresses of records and unplaced restaurants that have neither an answer nor a miss.
 
-    Answers, misses included, are committed after about every ``batch_size`` addresses, and a later run
-    asks only what is still open. A stop or a lost executor thus repeats at most part of one batch.
-    Returns each asked address with its best answer and a ``status`` of ``found``, ``miss`` or ``failed``.
+    Each run gives an address ``max_requests`` more, so running it again resumes after an outage. Returns each
+    asked address with its point, its ``requests`` so far and a ``status`` of ``found``, ``miss`` or ``failed``.
     """
     tables = catalog.snapshot()
     incoming = feed.parse(records, ["address"], ["restaurants"])
     backlog = open_addresses(incoming, tables.read("restaurants"), tables.read("geocodes"))
-    pending = materialize((backlog if retry_misses else backlog.where(~F.col("asked_before"))).select("address"))
-    batches = -(-pending.count() // batch_size)
-    if batches > 1:
-        # In batch order, each batch reads only its own row groups.
-        numbered = pending.withColumn("batch", F.pmod(F.xxhash64("address"), F.lit(batches)))
-        pending = materialize(numbered.orderBy("batch"))
-    for batch in range(batches):
-        addresses = pending.where(F.col("batch") == batch) if batches > 1 else pending
-        with catalog.transaction() as changes:
-            changes.append("geocodes", ask(addresses, geocoder, limit))
-    return answer_statuses(pending.select("address"), catalog.read("geocodes"))
+    pending = materialize(backlog.where(~F.col("asked_before")).select("address"))
+    request_points(catalog, pending, service, max_requests, batch_size, retry_failed=True)
+    return LAST_REQUESTS.look_up(catalog.snapshot(), pending).select(
+        "address", "latitude", "longitude", F.col("attempt").alias("requests"), F.col("outcome").alias("status")
+    )
 
 
 def request_points(
-    catalog: Catalog, addresses: DataFrame, service: Service, max_requests: int = 3, batch_size: int = 50_000
+    catalog: Catalog,
+    addresses: DataFrame,
+    service: Service,
+    max_requests: int = 3,
+    batch_size: int = 50_000,
+    retry_failed: bool = False,
 ) -> None:
-    """Ask the service about each non-blank ``address`` without a geocode, and add the points found to ``geocodes``.
+    """Ask the service about each non-blank ``address`` without a geocode, and add its answers to ``geocodes``.
 
-    Every request is saved in ``geocoder_requests`` as ``found``, ``miss`` or ``failed``, whatever the reply
-    looks like, and a failed one is repeated up to ``max_requests`` in all. Outcomes are committed after about
-    every ``batch_size`` requests, and no saved request is ever made again.
+    A failed request is repeated up to ``max_requests`` in all, or with ``retry_failed`` so often again. Outcomes
+    are committed after about every ``batch_size`` addresses, and no saved request is ever made again. A stop or a
+    lost executor thus repeats at most part of one batch.
     """
-    answered = catalog.read("geocodes").where(geo.has_point())
-    distinct = addresses.select("address").where(text.has_content("address")).distinct()
-    unknown = materialize(distinct.join(answered, "address", "left_anti"))
-
-    location = F.get("reply.results", 0).geometry.location
-    verdict = F.when(F.col("status") == 200, F.col("reply.status"))
-    is_found = (verdict == "OK") & (F.abs(location.lat) <= 90) & (F.abs(location.lng) <= 180)
-    outcome = F.when(is_found, "found").when(verdict == "ZERO_RESULTS", "miss").otherwise("failed")
-
-    for attempt in range(1, max_requests + 1):
-        is_settled = (F.col("attempt") >= attempt) | (F.col("outcome") != "failed")
-        pending = unknown.join(catalog.read("geocoder_requests").where(is_settled), "address", "left_anti")
-        batches = math.ceil(pending.count() / batch_size)
-        if not batches:
-            continue
+    states = _address_states(catalog.snapshot(), addresses)
+    budget = F.lit(max_requests) if retry_failed else max_requests - F.col("made")
+    questions = states.where(F.col("outcome").isNull()).select("address", "made", budget.alias("budget"))
+    questions, count = materialize_counted(questions.where(F.col("budget") > 0))
+    n_batches = math.ceil(count / batch_size)
+    batches = questions.withColumn("batch", F.pmod(F.xxhash64("address"), F.lit(max(n_batches, 1))))
+    if n_batches > 1:
         # In batch order, each batch reads only its own row groups.
-        batch_no = F.pmod(F.xxhash64("address"), F.lit(batches))
-        pending = materialize(pending.withColumn("batch", batch_no).orderBy("batch"))
-        for batch in range(batches):
-            requests = pending.where(F.col("batch") == batch).select("address", F.lit(attempt).alias("attempt"))
-            replies = service(requests).withColumn("reply", strict_json.read("body", _REPLY))
-            outcomes = replies.select(
-                "address",
-                "attempt",
-                outcome.alias("outcome"),
-                F.when(is_found, location.lat).alias("latitude"),
-                F.when(is_found, location.lng).alias("longitude"),
-            )
-            with catalog.transaction() as changes:
-                found = changes.append("geocoder_requests", outcomes).where(F.col("outcome") == "found")
-                changes.append("geocodes", found.select("address", F.lit(1).alias("rank"), "latitude", "longitude"))
-        release(pending)
-    release(unknown)
+        batches = materialize(batches.orderBy("batch"))
+        release(questions)
+        questions = batches
+    for batch in range(n_batches):
+        with catalog.transaction() as changes:
+            _ask_and_save(changes, batches.where(F.col("batch") == batch), service)
+    release(questions)
+
+
+def geocode_records(catalog: Catalog, records: DataFrame, service: Service, max_requests: int = 3) -> DataFrame:
+    """Give each arriving record (``record_id``, ``address``) its point, as if they had asked one after the other.
+
+    A record asks if its address is still open, at most ``max_requests`` times. If all of those fail it goes
+    without a point, and the next record with that address asks again. An address is therefore one question
+    with the budget of all its records, and the requests are shared out among them afterwards.
+
+    The outcomes are committed as ``record_geocodes``, together with the requests, before any row is loaded, so a
+    batch that is replayed asks nothing again. Returns the records' rows of that table, among others.
+    """
+    earliest = F.col("record_id") >= F.lit(records.agg(F.min("record_id")).first()[0])
+    with catalog.transaction() as changes:
+        unseen = records.join(changes.read("record_geocodes").where(earliest), "record_id", "left_anti")
+        rows = materialize(lookup(unseen.select("record_id", "address"), _address_states(changes, unseen), "address"))
+        is_open = F.col("made").isNotNull() & F.col("outcome").isNull()
+
+        questions = rows.where(is_open).groupBy("address", "made").agg((F.count("*") * max_requests).alias("budget"))
+        last_requests = last_per_key(_ask_and_save(changes, questions, service), ["address"], "attempt")
+        asking = rows.where(is_open).select("record_id", "address", "made")
+        in_turn = with_ordinal(asking, "turn", ["record_id"], within=["address"])
+        # The requests that were made from this record's turn on.
+        left = F.col("attempt") - F.col("made") - (F.col("turn") - 1) * max_requests
+        asked = lookup(in_turn, last_requests, "address").select(
+            "record_id",
+            F.when(left <= max_requests, F.col("outcome")).otherwise("failed").alias("outcome"),
+            *(F.when(left <= max_requests, F.col(axis)).alias(axis) for axis in ("latitude", "longitude")),
+            F.least(F.greatest(left, F.lit(0)), F.lit(max_requests)).cast("int").alias("requests"),
+        )
+        settled = rows.where(~is_open).fillna({"outcome": "no_address"}).withColumn("requests", F.lit(0))
+        changes.append("record_geocodes", asked.union(settled.select(asked.columns)))
+    release(rows)
+    return catalog.read("record_geocodes").where(earliest)
+
+
+def _address_states(tables: Snapshot, rows: DataFrame) -> DataFrame:
+    """Each distinct, non-blank ``address`` with the requests ``made`` for it, and its point.
+
+    ``outcome`` is ``found`` or ``miss`` by a request, ``known`` otherwise, or null while the address is open.
+    """
+    addresses = rows.select("address").where(text.has_content("address")).distinct()
+    requests = LAST_REQUESTS.look_up(tables, addresses).select("address", "attempt", F.col("outcome").alias("last"))
+    last = F.col("last")
+    outcome = F.when(last == "found", last).when(geo.has_point(), "known").when(last == "miss", last)
+    return (
+        addresses.join(BEST_POINTS.look_up(tables, addresses), "address", "left")
+        .join(requests, "address", "left")
+        .select("address", F.zeroifnull("attempt").alias("made"), outcome.alias("outcome"), "latitude", "longitude")
+    )
+
+
+def _ask_and_save(changes: Transaction, questions: DataFrame, service: Service) -> DataFrame:
+    """Add every request to ``geocoder_requests``, and every point and miss to ``geocodes``. Returns the requests."""
+    requests = changes.append("geocoder_requests", ask(questions, service))
+    answers = requests.where(F.col("outcome") != "failed")
+    changes.append("geocodes", answers.select("address", F.lit(1).alias("rank"), "latitude", "longitude"))
+    return requests
 
 
 def place_restaurants(catalog: Catalog) -> DataFrame:
-    """Place the restaurants whose address has an answer by now, rewriting only the folders that hold one.
+    """Place the restaurants whose address has an answer by now, rewriting only the id ranges that hold one.
 
     Returns the table with each row's ``action``: ``kept``, ``filled`` or ``unresolved``.
     """
     with catalog.transaction() as changes:
         unplaced = changes.read("restaurants").where(~geo.has_point())
-        filled = materialize(with_geocode(unplaced, changes.read("geocodes")).where(geo.has_point()))
-        changes.edit("restaurants", filled, lambda rows: rows.join(filled, "id", "left_anti").unionByName(filled))
+        placed = with_geocode(unplaced, BEST_POINTS.look_up(changes, unplaced))
+        filled, count = materialize_counted(placed.where(geo.has_point()))
+        if count:
+            id_ranges.put_rows(changes, "restaurants", filled, replaced=filled)
     marked = catalog.read("restaurants").join(filled.select("id", F.lit(True).alias("was filled")), "id", "left")
     action = F.when(F.col("was filled"), "filled").when(geo.has_point(), "kept").otherwise("unresolved")
     return marked.withColumn("action", action).drop("was filled")
@@ -137,19 +200,17 @@ def place_restaurants(catalog: Catalog) -> DataFrame:
 
 def best_answers(geocodes: DataFrame) -> DataFrame:
     """Each address's best-ranked answer that has both coordinates; ties go to the lower coordinates."""
-    answers = geocodes.where(geo.has_point()).groupBy("address")
-    best = answers.agg(F.min(F.struct("rank", "latitude", "longitude")).alias("best"))
-    return best.select("address", "best.latitude", "best.longitude")
+    return _best_candidates(geocodes).drop("rank")
 
 
-def with_geocode(rows: DataFrame, geocodes: DataFrame) -> DataFrame:
-    """Set ``latitude``, ``longitude`` and ``location`` from the exact ``address``; null on a miss."""
-    found = lookup(rows.drop("latitude", "longitude"), best_answers(geocodes), "address")
+def with_geocode(rows: DataFrame, answers: DataFrame) -> DataFrame:
+    """Set ``latitude``, ``longitude`` and ``location`` from the one answer for the exact ``address``; null without."""
+    found = lookup(rows.drop("latitude", "longitude"), answers.select("address", "latitude", "longitude"), "address")
     return found.withColumn("location", geo.location())
 
 
 def with_geocode_or_own(rows: DataFrame, geocodes: DataFrame) -> DataFrame:
-    """Like :func:`with_geocode`, but keep a row's own point on a miss.
+    """Like :func:`with_geocode` with the best of the geocodes, but keep a row's own point on a miss.
 
     ``source`` tells which was taken, and ``offset_m`` how far the two lie apart.
     """
@@ -179,11 +240,3 @@ def open_addresses(incoming: DataFrame, restaurants: DataFrame, geocodes: DataFr
         F.count_if("answered").alias("answers"),
     )
     return addresses.where((F.col("answers") == 0) & (F.col("records") + F.col("stored_rows") > 0)).drop("answers")
-
-
-def answer_statuses(addresses: DataFrame, geocodes: DataFrame) -> DataFrame:
-    """Each address's best answer, with a ``status`` of ``found``, ``miss`` or, without any row, ``failed``."""
-    asked = geocodes.groupBy("address").agg(F.count_if(geo.has_point()).alias("candidates"))
-    found = lookup(lookup(addresses, asked, "address"), best_answers(geocodes), "address")
-    status = F.when(F.col("candidates") > 0, "found").when(F.col("candidates") == 0, "miss").otherwise("failed")
-    return found.withColumn("status", status)
