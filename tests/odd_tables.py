@@ -5,7 +5,7 @@ import random
 import re
 from datetime import date, datetime
 
-from tests.helpers import capture, record, stored, write_tables
+from tests.helpers import capture, dish, record, restaurant, stored, write_tables
 
 MISFITS = [None, "", " ", 7, -1, True, "[x", "a\\b", [], {}, [None, 3, [], {}], {"a": ["b"]}]
 # Where JSON sits inside a body.
@@ -57,12 +57,6 @@ def odd_captures(sample_dir: str) -> list[dict]:
 
 
 def odd_records() -> list[dict]:
-    def restaurant(uuid, **fields):
-        return {"SHEET": "restaurants", "uuid": uuid, **fields}
-
-    def dish(uuid, parent, **fields):
-        return {"SHEET": "menu_items", "uuid": uuid, "restaurant_id": parent, **fields}
-
     payloads = [
         dish("early", 77, name="Before its parent", **{"Location ": "POINT(1.5, -2)", "price": "$1"}),
         restaurant(77, name="[None]", address="1\\ Oak", rating=" 4.5 ", types=["a", "a"], **{"a b": 1, "a-b": ""}),
@@ -83,7 +77,10 @@ def odd_records() -> list[dict]:
         {"SHEET": "Menu_Items", "uuid": 1, "Rating": "1e3", "ID": 9, "image": {"a": 1}, "geo location": [1, 2], " ": 0},
         {"SHEET": "Menu_Items", "uuid": 2, "rating": " 4.5", "address": "1\\ Oak", "record id": [1], "image": "x"},
         {"SHEET": "Menu_Items", "uuid": 3, "scraping date": "2024-01-02"},
-        *(restaurant(f"new {number}", address=f"{number} Elm") for number in range(4)),
+        *(restaurant(f"new {number}", address=f"{number % 5} Elm") for number in range(12)),
+        restaurant("blank", address=" ", cells="b", action="c", **{"location x": "clash", "_corrupt_record": "a"}),
+        {"SHEET": "rating_log", "uuid": 4, "Location Y": [3, 4], "rating": "x", "scraping date": "0001-01-01"},
+        {"SHEET": "rating_log", "uuid": 5, "location x": "clash", "location y x": "again"},
     ]
     rows = [record((number - 3) * 2**40, payload) for number, payload in enumerate(payloads)]
     return rows[::-1] + rows[:3]
@@ -92,13 +89,13 @@ def odd_records() -> list[dict]:
 def odd_restaurants() -> list[dict]:
     chance = random.Random(3)
     choices = {
-        "provider": ["grubhub", "google_restaurant", "yelp_com"],
+        "provider": ["grubhub", "google_restaurant", "yelp_com", "ubereats"],
         "uuid": ["a", "b", "A", "", None, *map(str, range(20))],
         "name": ["Café", "CAFE", "Cafe\N{COMBINING ACUTE ACCENT}", "Cafe ", "", " ", None, *map(str, range(9))],
         "address": ["1 Oak", "1 OAK", "1\N{NO-BREAK SPACE}Oak", "", None],
         "description": ["<p>a</p>\tb\r\n", "\\'\" ", None],
         "rating": [0.0, 1.0, 4.5, 9.9, None],
-        "scraping_date": [date(2024, 3, 31), date(2024, 4, 1), None],
+        "scraping_date": [date(2024, 3, 23), date(2024, 3, 31), date(2024, 4, 1), None],
         "latitude": [0.0, 90.0, 35.0, 35.0005, 35.001, None],
         "longitude": [0.0, 180.0, -179.9995, 179.9995, 12.0, None],
         "types": ['["Thai", " thai", "", 7, null]', '["[Bar]"]', '"Thai"', "null", "['Thai']", "[1] x", "", None],

@@ -3,14 +3,16 @@
 import json
 from datetime import datetime
 
+import pyarrow.parquet as pq
+
 from tests.brute_force import pages
 from tests.brute_force import values as v
 from tests.brute_force.crawl import Crawl
-from tests.helpers import capture, contents, rows_of, stored, table, write_tables
-from venuelake.jobs import ingestion, quality
+from tests.helpers import capture, column, contents, parquet_files, rows_of, stored, table, write_tables
+from venuelake.jobs import crawls, ingestion, quality
 from venuelake.jobs.pages import extract_restaurants, flatten_json, ubereats_menu
 from venuelake.operators import captures as capture_ops
-from venuelake.schemas import CATALOG_TABLES
+from venuelake.schemas import CATALOG_TABLES, SCHEMAS
 from venuelake.sources.geocoder import RateLimit, http_service
 
 LOADED_AT = datetime(2024, 3, 10, 2, 30)
@@ -132,6 +134,26 @@ def test_a_newly_geocoded_restaurant_merges_by_point_and_a_rerun_parses_nothing(
     assert {name: catalog.snapshot().folders(name) for name in CATALOG_TABLES} == folders
 
 
+def test_new_runs_read_only_their_own_bodies(spark, catalog, tmp_path):
+    def crawl(run_id: int) -> list[dict]:
+        fetched = [("listing", "Elm", listing(str(run_id))), ("detail", str(run_id), detail())]
+        return [capture(10 * run_id + n, "grubhub", *page, run_id=run_id) for n, page in enumerate(fetched)]
+
+    def run(*run_ids: int) -> None:
+        fetched = table(spark, "captures", [row for run_id in run_ids for row in crawl(run_id)])
+        crawls.store_by_run(fetched, str(tmp_path / "store"))
+        ingestion.ingest(catalog, spark.read.schema(SCHEMAS["captures"]).parquet(str(tmp_path / "store")), ["grubhub"])
+
+    run(2)
+    # The old run's bodies are made unreadable on purpose. Lying between the new runs, only the join can prune it.
+    for file in parquet_files(str(tmp_path / "store")):
+        rows = pq.ParquetFile(file).read()
+        pq.write_table(rows.drop_columns("body").append_column("body", rows["capture_id"]), file)
+        file.with_name(f".{file.name}.crc").unlink()
+    run(1, 2, 3)
+    assert column(catalog.read("restaurants"), "uuid") == ["2", "1", "3"]
+
+
 def test_a_state_of_21_million_characters_gives_its_menu(spark, tmp_path):
     section = {"payload": {"standardItemsPayload": {"catalogItems": [{"uuid": "u", "title": "Soup"}]}}}
     query = {"queryHash": "getStoreV1", "state": {"data": {"catalogSectionsMap": {"a": [section]}}}}
@@ -148,3 +170,16 @@ def test_a_document_of_40_000_levels_gives_its_leaf(spark, tmp_path):
     captures = [capture(n, "grubhub", "detail", str(n), body) for n, body in enumerate(bodies)]
     found = rows_of(flatten_json(spark, write_tables(tmp_path / "data", captures=captures)))
     assert sorted(tuple(row.values()) for row in found) == [(0, ".".join(["a.0"] * 20_000), "1.50"), (1, "a.b", "[")]
+
+
+def test_deep_and_shallow_documents_give_the_same_leaves(spark, tmp_path):
+    # Keys repeat, paths collide, and strings look like other values.
+    document = r"""{"a.0": 1, "a": [2], "b": {"c": 1}, "b.d": 3, "b": {"d": 1E2, "": null},
+        "=": ["=1", "[1]", "", true, {}, "\"\u00e9", "\ud800"]}"""
+    leaves = {"a.0": "2", "b.d": "1E2", "b.": None, "=.0": "=1", "=.1": "[1]", "=.2": "", "=.3": "true"}
+    leaves |= {"=.5": '"é', "=.6": "?"}
+    depths = (0, 29, 31, 2000)
+    captures = [capture(n, "grubhub", "detail", str(n), "[" * n + document + "]" * n) for n in depths]
+    found = rows_of(flatten_json(spark, write_tables(tmp_path / "data", captures=captures)))
+    expected = [(depth, "0." * depth + path, value) for depth in depths for path, value in leaves.items()]
+    assert sorted(tuple(row.values()) for row in found) == sorted(expected)

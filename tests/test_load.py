@@ -7,23 +7,25 @@ import pytest
 
 from tests.brute_force import values as v
 from tests.expected import expected_rows
-from tests.helpers import assert_same_rows, column, contents, record, rows_of, stored, table, write_tables
-from venuelake.jobs import loading, merging, record_tables
+from tests.helpers import (
+    assert_same_rows,
+    column,
+    contents,
+    dish,
+    feed_of,
+    record,
+    restaurant,
+    rows_of,
+    stored,
+    table,
+    write_tables,
+)
+from venuelake.jobs import loading, merging, quality, record_tables
 from venuelake.jobs.loading import record_rating_history
+from venuelake.operators import id_ranges
 from venuelake.operators import records as feed
 from venuelake.schemas import CATALOG_TABLES
-
-
-def restaurant(uuid, **fields):
-    return {"SHEET": "restaurants", "uuid": uuid, **fields}
-
-
-def dish(uuid, parent, **fields):
-    return {"SHEET": "menu_items", "uuid": uuid, "restaurant_id": parent, **fields}
-
-
-def feed_of(spark, *payloads, first_id=1):
-    return table(spark, "spider_records", [record(n, payload) for n, payload in enumerate(payloads, first_id)])
+from venuelake.sources.catalog import Catalog
 
 
 @pytest.fixture
@@ -69,7 +71,7 @@ def test_ids_continue_after_a_table_that_was_adopted_later(spark, catalog, tmp_p
     data = write_tables(tmp_path / "data", restaurants=[{"id": 40}])
     with catalog.transaction() as changes:
         changes.adopt("restaurants", f"{data}/restaurants.parquet")
-        assert [loading.last_id(changes, name) for name in CATALOG_TABLES] == [40, 0, 1]
+        assert [id_ranges.last_id(changes, name) for name in CATALOG_TABLES] == [40, 0, 1]
 
 
 def test_new_fields_widen_the_table_and_stay_in_use(spark, stocked):
@@ -107,15 +109,6 @@ def test_upserts_replace_the_lowest_id_and_can_be_repeated(spark, stocked):
     assert run() == tables
 
 
-def test_an_upsert_of_one_row_keeps_the_folders_that_do_not_hold_it(spark, stocked):
-    loading.load(stocked, feed_of(spark, restaurant("new", name="First")))
-    adopted, loaded = stocked.snapshot().folders("restaurants")
-    loading.apply_restaurant_records(stocked, feed_of(spark, restaurant("new", name="Last"), first_id=2))
-    folders = stocked.snapshot().folders("restaurants")
-    assert adopted in folders and loaded not in folders
-    assert column(stocked.read("restaurants"), "name") == ["Old", "Again", "Last"]
-
-
 def test_the_rating_history_mirrors_the_loaded_restaurants(spark, data_dir):
     loaded_at = datetime(2024, 7, 1, 12, tzinfo=timezone(timedelta(hours=2)))
     restaurants = sorted(expected_rows("load_records", data_dir), key=lambda row: row["id"])
@@ -144,7 +137,7 @@ def test_created_tables_have_typed_columns_and_null_for_misfits(spark, tmp_path)
     misfits = dish("b", "abc", rating="4,5", images="x", location="here", late=[1], **{"scraping date": "soon"})
     record_tables.create_tables(feed_of(spark, fitting, misfits), str(tmp_path / "out"))
     first, second = rows_of(
-        spark.read.parquet(str(tmp_path / "out" / "menu_items")).drop("other fields").orderBy("record_id")
+        spark.read.parquet(str(tmp_path / "out" / "menu_items")).orderBy("record_id")
     )
     assert first == {
         **{"record_id": 1, "uuid": "a", "restaurant_id": 12, "rating": 4.5, "images": '["x"]', "late": None},
@@ -153,17 +146,28 @@ def test_created_tables_have_typed_columns_and_null_for_misfits(spark, tmp_path)
     assert {name: value for name, value in second.items() if value is not None} == {"record_id": 2, "uuid": "b"}
 
 
-def test_a_record_with_5000_keys_loses_nothing_and_stops_nothing(spark, stocked, tmp_path):
+def test_after_a_record_with_5000_keys_every_field_is_still_a_real_column(spark, stocked):
     fields = {f"key_{n}": str(n) for n in range(5000)}
-    records = feed_of(spark, restaurant("a", **fields))
-    loading.load(stocked, records, widen=True)
-    cells = rows_of(loading.added_cells(stocked.snapshot(), "restaurants"))
-    assert {cell["column_name"]: cell["value"] for cell in cells} == fields
-    assert len(stocked.read("restaurants").columns) == record_tables.MAX_COLUMNS
-
-    assert record_tables.create_tables(records, str(tmp_path / "out")).count() == 5001
+    loading.load(stocked, feed_of(spark, restaurant("a", **fields)), widen=True)
+    loading.load(stocked, feed_of(spark, restaurant("b", **{"phone number": "555"}), first_id=2), widen=True)
+    tables = stocked.snapshot()
+    assert tables.read("restaurants").columns[15:] == [*fields, "phone_number"]
+    assert column(tables.read("restaurants").select("id", "phone_number"), "phone_number") == [None, None, None, "555"]
+    cells = rows_of(loading.added_cells(tables, "restaurants"))
+    assert {cell["column_name"]: cell["value"] for cell in cells if cell["value"]} == fields | {"phone_number": "555"}
+
+    # Any reader gets the same table from its files by merging their schemas.
+    merged = spark.read.parquet(*(folder.path for folder in tables.folders("restaurants")), mergeSchema=True)
+    assert dict(merged.drop("source record").dtypes) == dict(tables.read("restaurants").dtypes)
+    assert quality.json_failures({"restaurants": merged.where(merged["id"] > 5)}).isEmpty()
+
+
+def test_a_table_created_from_a_wide_record_has_every_column_with_its_type(spark, tmp_path):
+    fields = {f"key_{n}": str(n) for n in range(400)} | {f"rating_{n}": n / 2 for n in range(400)}
+    records = feed_of(spark, {**fields, **restaurant("a", name="Diner")})
+    assert record_tables.create_tables(records, str(tmp_path / "out")).count() == 802
     (row,) = rows_of(spark.read.parquet(str(tmp_path / "out" / "restaurants")))
-    assert dict(row.pop("other fields")) | row == fields | {"record_id": 1, "uuid": "a"}
+    assert row == fields | {"record_id": 1, "uuid": "a", "name": "Diner"}
 
 
 def test_a_late_dish_finds_its_parent_after_a_merge(spark, catalog):
@@ -179,7 +183,33 @@ def test_further_sheets_grow_from_load_to_load_and_take_no_record_twice(spark, c
     record_tables.load_sheets(catalog, feed_of(spark, "{", *offers))
     rows = catalog.read(record_tables.sheet_table("offers")).select("id", "uuid", "rating", "image").collect()
     assert sorted(rows) == [(1, "a", 4.0, None), (2, "b", None, "x")]
-    assert column(catalog.read("sheet_quarantine"), "reason", order="record_id") == ["bad_json"]
+    assert column(catalog.read("invalid_records"), "reason", order="record_id") == ["bad_json"]
+
+
+def test_a_thousand_sheets_of_one_layout_take_as_many_spark_jobs_as_two(spark, settings, tmp_path):
+    def load(n_sheets: int) -> int:
+        catalog, sheets = Catalog(spark, str(tmp_path / str(n_sheets))), [f"Offers/{n % n_sheets}" for n in range(1000)]
+        records = feed_of(spark, *({"SHEET": sheet, "uuid": n, "rating": 1} for n, sheet in enumerate(sheets)))
+        spark.sparkContext.setJobGroup(catalog.root, "")
+        record_tables.load_sheets(catalog, records)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert len(record_tables.sheet_tables(catalog.snapshot())) == n_sheets
+        own = catalog.read(record_tables.sheet_table("Offers/1"))
+        assert column(own, "uuid") == [str(n) for n, sheet in enumerate(sheets) if sheet == "Offers/1"]
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(catalog.root))
+
+    # Adaptive execution would make the number of jobs depend on which stage happens to end first.
+    with settings({"spark.sql.adaptive.enabled": "false"}):
+        assert load(1000) == load(2) > 0
+
+
+def test_one_load_takes_every_sheet_and_no_record_twice(spark, catalog):
+    payloads = [restaurant("a"), {"SHEET": "offers", "uuid": "o"}, dish("d", "a"), {"SHEET": "OFFERS", "uuid": "p"}, {}]
+    for delivered in (payloads[:2], payloads):
+        loading.load(catalog, feed_of(spark, *delivered), other_sheets=True)
+    names = ["restaurants", "menu_items", *map(record_tables.sheet_table, ("offers", "OFFERS"))]
+    assert [column(catalog.read(name), "uuid") for name in names] == [["a"], ["d"], ["o"], ["p"]]
+    assert column(catalog.read("record_quarantine"), "reason", order="record_id") == ["no_sheet"]
 
 
 def test_run_limits_apply_per_spider_and_run(spark):

@@ -4,33 +4,38 @@ Besides the three main tables, the job keeps ``ingested_restaurants`` and ``inge
 (every loaded row with the capture it came from), ``capture_quarantine`` and ``orphan_menu_items``.
 Rows that these already hold are skipped, so the job can be run again on the same or a grown table.
 ``ingested_runs`` remembers which captures each crawl had, and only crawls with others are parsed again.
-A page that was fetched again since it was loaded counts as a new load.
+The others' bodies are not even read if the captures are partitioned by provider and run, or lie in the order
+of their runs. A page that was fetched again since it was loaded counts as a new load.
 """
 
 from collections.abc import Collection
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuelake.functions import hours
 from venuelake.jobs import loading, merging
-from venuelake.jobs.geocoding import request_points
+from venuelake.jobs.geocoding import BEST_POINTS, replayed_service, request_points, with_geocode
 from venuelake.jobs.pages import RESTAURANT_CONTENTS, assemble_restaurants, menu_rows
 from venuelake.operators import captures as capture_ops
+from venuelake.operators import id_ranges
 from venuelake.operators import records as feed
+from venuelake.operators.relational import lookup
 from venuelake.providers import PROVIDERS
 from venuelake.schemas import CATALOG_TABLES, SCHEMAS
 from venuelake.session import concurrently
-from venuelake.sources.catalog import Catalog, Transaction
-from venuelake.sources.geocoder import Service, recorded_service
-from venuelake.sources.workspace import materialize, new_folder, release
+from venuelake.sources.catalog import Catalog, Snapshot, Transaction
+from venuelake.sources.geocoder import Service
+from venuelake.sources.workspace import materialize, materialize_observed, new_folder, release
 
 _SHOWN = (
     "capture_id pos uuid name address description rating types url images scraping_date latitude longitude"
 ).split()
 
 _ORIGIN = ["capture_id", "pos"]
+_RUN = ["provider", "run_id"]
+_MAX_BROADCAST_RUNS = 1_000_000
 
 
 def ingest_google(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,9 +93,8 @@ def update_merged_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     service placed, and how many menu records were loaded under any of them.
     """
     records = spark.read.schema(SCHEMAS["spider_records"]).parquet(f"{data_dir}/spider_records.parquet")
-    replies = spark.read.schema(SCHEMAS["geocoder_replies"]).parquet(f"{data_dir}/geocoder_replies.parquet")
     catalog = Catalog(spark, new_folder(spark, "catalog")).adopt(data_dir, [*CATALOG_TABLES, "geocodes"])
-    update_catalog(catalog, records, recorded_service(replies))
+    update_catalog(catalog, records, replayed_service(spark, data_dir))
 
     tables = catalog.snapshot()
     found = tables.read("geocoder_requests").where(F.col("outcome") == "found")
@@ -135,49 +139,88 @@ def ingest(
     in the same commit, so that readers never see them.
     """
     tables = catalog.snapshot()
-    captures = captures.where(F.col("provider").isin(*providers))
-    runs = captures.groupBy("provider", "run_id").agg(
-        F.bit_xor(F.xxhash64("capture_id")).alias("checksum"), F.min("fetched_at").cast("date").alias("scraping_date")
-    )
-    runs = materialize(tables.unseen("ingested_runs", runs, ["provider", "run_id", "checksum"]))
-    if tables.has("ingested_runs") and runs.isEmpty():
-        release(runs)
-        if then_merge:
-            merging.merge(catalog)
-        return
+    captures = _in_changed_runs(tables, captures.where(F.col("provider").isin(*providers)))
+    if captures is None:
+        return merging.merge(catalog) if then_merge else None
 
-    # Pages are parsed once for everything that follows. Each unusable capture stays a row of its own.
-    captures = captures.join(runs, ["provider", "run_id"])
-    faulty_id = F.when(F.col("fault").isNotNull(), F.col("capture_id"))
-    attempts = capture_ops.with_fault(captures).withColumn("faulty_id", faulty_id)
-    pages = capture_ops.to_pages(attempts, split_by=["scraping_date", "fault", "faulty_id"])
     contents = [*RESTAURANT_CONTENTS, "menu"]
-    readers = capture_ops.readers_of(contents, providers)
-    pages = capture_ops.with_contents(capture_ops.with_bodies(pages, captures), contents, readers)
-    pages = materialize(pages.drop("url", "final_url", "body"))
-
+    (current, runs), parser = concurrently(
+        catalog.spark,
+        lambda: _sum_up(captures),
+        lambda: capture_ops.content_parser(contents, capture_ops.readers_of(contents, providers)),
+    )
+    # Pages are parsed once for everything that follows.
+    pages = materialize(lookup(current.parse(parser), runs.drop("checksum"), _RUN))
     found = materialize(tables.unseen("ingested_restaurants", assemble_restaurants(pages), _ORIGIN))
     complete = found.where(F.col("reason").isNull())
     if service:
         request_points(catalog, complete, service)
 
     with catalog.transaction() as changes:
-        numbered = loading.with_next_ids(changes, "restaurants", complete, _ORIGIN)
-        rows = numbered.withColumn("open_closed_time", hours.week_to_json("hours")).drop("kind", "hours", "reason")
-        geocodes = changes.read("geocodes").join(complete, "address", "left_semi")
-        conformed = loading.conform_restaurants(rows, geocodes)
-        restaurants = loading.append_numbered(changes, "restaurants", conformed, log="ingested_restaurants")
-        rejects = changes.unseen("capture_quarantine", _rejects(pages, found), [*_ORIGIN, "reason"])
+        ids_before = id_ranges.last_id(changes, "restaurants")
+        numbered = id_ranges.with_next_ids(changes, "restaurants", complete, _ORIGIN)
+        before = changes.so_far()
+
+        def append_restaurants() -> None:
+            rows = numbered.withColumn("open_closed_time", hours.week_to_json("hours")).drop("kind", "hours", "reason")
+            conformed = loading.conform_restaurants(with_geocode(rows, BEST_POINTS.look_up(before, complete)))
+            written = id_ranges.append_numbered(changes, "restaurants", conformed, log="ingested_restaurants")
+            loading.append_ratings(changes, written.rows, ids_before, loaded_at)
+
+        def account_for_captures() -> None:
+            rejects = _rejects(current.pages, pages, found)
+            changes.append("capture_quarantine", before.unseen("capture_quarantine", rejects, [*_ORIGIN, "reason"]))
+            changes.append("ingested_runs", runs)
+
         concurrently(
             changes.spark,
-            lambda: _append_menus(changes, pages),
-            lambda: loading.append_ratings(changes, restaurants, loaded_at),
-            lambda: changes.append("capture_quarantine", rejects),
-            lambda: changes.append("ingested_runs", runs),
+            lambda: _append_menus(changes, before, pages, numbered),
+            append_restaurants,
+            account_for_captures,
         )
         if then_merge:
             merging.merge_tables(changes)
-    release(runs, pages, found)
+    release(current.pages, runs, pages, found)
+
+
+def _sum_up(captures: DataFrame) -> tuple[capture_ops.CurrentCaptures, DataFrame]:
+    """The current captures and the runs with their dates. Among the pages, each unusable capture is a row too."""
+    faulty_id = F.when(F.col("fault").isNotNull(), F.col("capture_id"))
+    judged = capture_ops.with_fault(captures).withColumn("faulty_id", faulty_id)
+    totals = _checksum().alias("checksum"), F.min("fetched_at").cast("date").alias("day")
+    attempts = materialize(capture_ops.to_pages(judged, *totals, split_by=["fault", "faulty_id"]))
+    runs = attempts.groupBy(*_RUN).agg(F.bit_xor("checksum").alias("checksum"), F.min("day").alias("scraping_date"))
+    steps = lambda: capture_ops.CurrentCaptures(captures, attempts), lambda: materialize(runs)
+    return tuple(concurrently(captures.sparkSession, *steps))
+
+
+def _checksum() -> Column:
+    return F.bit_xor(F.xxhash64("capture_id"))
+
+
+def _in_changed_runs(tables: Snapshot, captures: DataFrame) -> DataFrame | None:
+    """The captures of the runs that have other captures than when they were last loaded, or nothing if none has.
+
+    Finding those runs reads ids only. Their providers and bounds then reach the scan as a filter, and the join
+    to them prunes a partitioned table further while it runs.
+    """
+    if not tables.has("ingested_runs"):
+        return captures
+    runs = captures.groupBy(*_RUN).agg(_checksum().alias("checksum"))
+    changed, seen = materialize_observed(
+        tables.unseen("ingested_runs", runs, runs.columns).select(*_RUN),
+        runs=F.count("*"),
+        providers=F.collect_set("provider"),
+        first=F.min("run_id"),
+        last=F.max("run_id"),
+    )
+    if not seen["runs"]:
+        return release(changed)
+    in_bounds = F.col("provider").isin(*seen["providers"]) & F.col("run_id").between(seen["first"], seen["last"])
+    if seen["runs"] > _MAX_BROADCAST_RUNS:
+        # The rows of runs that are parsed again needlessly are skipped like any that were loaded before.
+        return captures.where(in_bounds)
+    return captures.where(in_bounds).join(F.broadcast(changed.where(in_bounds)), _RUN, "left_semi")
 
 
 def update_catalog(catalog: Catalog, records: DataFrame, service: Service, max_requests: int = 3) -> None:
@@ -193,27 +236,28 @@ def update_catalog(catalog: Catalog, records: DataFrame, service: Service, max_r
         merging.merge_tables(changes)
 
 
-def _append_menus(changes: Transaction, pages: DataFrame) -> None:
+def _append_menus(changes: Transaction, before: Snapshot, pages: DataFrame, new_restaurants: DataFrame) -> None:
     items = changes.unseen("ingested_menu_items", menu_rows(pages), _ORIGIN)
     items = items.withColumn("images", F.to_json("images"))
-    resolved = materialize(loading.with_parent_id(items, loading.parent_uuids(changes), "restaurant_uuid"))
-    numbered = loading.with_next_ids(changes, "menu_items", resolved.where(F.col("restaurant_id").isNotNull()), _ORIGIN)
+    parents = loading.parents_of(before, items, "restaurant_uuid").union(new_restaurants.select("uuid", "id"))
+    resolved = materialize(loading.with_parent_id(items, parents, "restaurant_uuid"))
+    adopted = resolved.where(F.col("restaurant_id").isNotNull())
+    numbered = id_ranges.with_next_ids(changes, "menu_items", adopted, _ORIGIN)
     orphans = changes.unseen("orphan_menu_items", resolved.where(F.col("restaurant_id").isNull()), _ORIGIN)
     concurrently(
         changes.spark,
-        lambda: loading.append_numbered(changes, "menu_items", numbered, log="ingested_menu_items"),
+        lambda: id_ranges.append_numbered(changes, "menu_items", numbered, log="ingested_menu_items"),
         lambda: changes.append("orphan_menu_items", orphans),
     )
     release(resolved)
 
 
-def _rejects(pages: DataFrame, found: DataFrame) -> DataFrame:
+def _rejects(attempts: DataFrame, pages: DataFrame, found: DataFrame) -> DataFrame:
     """Unusable and malformed captures (at position -1), and restaurants that could not be completed."""
-    captures = pages.where(F.col("fault").isNotNull() | F.col("malformed")).select(
-        *capture_ops.ENTITY_KEY,
-        "kind",
-        F.coalesce("faulty_id", "capture_id").alias("capture_id"),
-        F.lit(-1).alias("pos"),
-        F.coalesce("fault", F.lit("malformed")).alias("reason"),
+    page = [*capture_ops.ENTITY_KEY, "kind"]
+    return (
+        found.select(*page, "capture_id", "pos", "reason")
+        .union(attempts.select(*page, "faulty_id", F.lit(-1), "fault"))
+        .union(pages.select(*page, "capture_id", F.lit(-1), F.when(F.col("malformed"), "malformed")))
+        .where(F.col("reason").isNotNull())
     )
-    return captures.unionByName(found.where(F.col("reason").isNotNull()).select(*captures.columns))

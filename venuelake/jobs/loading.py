@@ -7,30 +7,58 @@ is skipped from then on, so neither a redelivery nor a second run loads anything
 An upsert returns the whole new table with an ``action`` of ``inserted``, ``updated`` or ``kept``, and
 applying the same records again changes no row. The last id of each table is committed with it, so no
 id is ever used twice.
+
+Parents, geocodes and the rows to update are found through bucketed indexes. Where those are kept up to
+date (see ``upkeep``), a small batch reads the same amount however large the tables are.
 """
 
-from collections.abc import Sequence
+import math
 from datetime import UTC, datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from venuelake.functions import text
+from venuelake.functions import geo, text
+from venuelake.functions.columns import constant
 from venuelake.functions.strict_json import NO_LIMITS
 from venuelake.jobs import record_tables
-from venuelake.jobs.geocoding import with_geocode
-from venuelake.jobs.record_tables import MAX_COLUMNS, OTHER_FIELDS, SOURCE_RECORD
+from venuelake.jobs.geocoding import BEST_POINTS, geocode_records, with_geocode
+from venuelake.operators import id_ranges, wide_rows
 from venuelake.operators import records as feed
-from venuelake.operators.relational import last_per_key, lookup, with_ordinal
+from venuelake.operators.buckets import Index
+from venuelake.operators.id_ranges import append_numbered, last_id, with_next_ids
+from venuelake.operators.relational import last_per_key, lookup
+from venuelake.operators.table_keys import KEYS
+from venuelake.operators.wide_rows import BLANK_KEY, SOURCE_RECORD, TableColumn
 from venuelake.schemas import CATALOG_TABLES, SCHEMAS
 from venuelake.session import concurrently
-from venuelake.sources.catalog import ADOPTIONS, Catalog, Snapshot, Transaction
-from venuelake.sources.workspace import materialize, new_folder, release
+from venuelake.sources.catalog import Catalog, Snapshot, Transaction
+from venuelake.sources.geocoder import Service
+from venuelake.sources.workspace import materialize, materialize_observed, new_folder, release
+
+# The parent for each uuid. A survivor has a lower id than the rows that it stands for, so the lowest id that a
+# uuid has ever had, its own or through a merge, is always that of a present restaurant.
+PARENTS = Index(
+    "menu_parents",
+    "uuid",
+    {
+        "restaurants": lambda _, rows: rows.select("uuid", "id"),
+        "former_uuids": lambda _, rows: rows.select("uuid", F.col("survivor_id").alias("id")),
+    },
+    lambda entries: entries.groupBy("uuid").agg(F.min("id").alias("id")),
+)
 
 _LOGS = {"restaurants": "loaded_restaurants", "menu_items": "loaded_menu_items"}
+_HIGHEST_RECORD = "highest record id"
+
 
-_ADOPTIONS_SEEN = "adoptions seen by the last ids"
+class Batch(NamedTuple):
+    """Parsed records that no load has seen, as a written table."""
+
+    records: DataFrame
+    highest_id: int | None
+    has_other_sheets: bool
 
 
 def load_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,8 +79,7 @@ def load_menu_records(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = materialize(feed.parse(records, feed.MENU_COLUMNS, feed.SHEETS))
     catalog = Catalog(spark, new_folder(spark, "catalog")).adopt(data_dir, CATALOG_TABLES)
     with catalog.transaction() as changes:
-        incoming = parsed.where(feed.is_for("restaurants")).select("record_id", text.stored_form("uuid").alias("uuid"))
-        parents = with_next_ids(changes, "restaurants", incoming, ["record_id"])
+        parents = _numbered_parents(changes, parsed.where(feed.is_for("restaurants")))
         written = append_menu(changes, resolve_menu(changes.read("restaurants"), parsed, parents))
     return with_lists(written, "images").select(
         *("record_id", "id", "uuid", "restaurant_uuid", "name", "description", "images"),
@@ -66,7 +93,8 @@ def record_rating_history(spark: SparkSession, data_dir: str, loaded_at: datetim
     parsed = materialize(feed.parse(records, feed.RESTAURANT_COLUMNS, ["restaurants"]))
     catalog = Catalog(spark, new_folder(spark, "catalog")).adopt(data_dir, ["restaurants", "rating_log", "geocodes"])
     with catalog.transaction() as changes:
-        return append_ratings(changes, materialize(numbered_restaurants(changes, parsed)), loaded_at)
+        restaurants = numbered_restaurants(changes, parsed)
+        return append_ratings(changes, restaurants, last_id(changes, "restaurants"), loaded_at)
 
 
 def orphan_menu_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,69 +142,167 @@ def evolve_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     records = spark.read.schema(SCHEMAS["spider_records"]).parquet(f"{data_dir}/spider_records.parquet")
     parsed = materialize(feed.parse(records, feed.RESTAURANT_COLUMNS, ["restaurants"]))
     with catalog.transaction() as changes:
-        append_restaurants(changes, parsed, widen=True)
+        rows = numbered_restaurants(changes, parsed).withColumnRenamed("record_id", SOURCE_RECORD)
+        widened = _widened(changes, "restaurants", rows, parsed, blank_keys=True)
+        append_numbered(changes, "restaurants", widened, log=_LOGS["restaurants"])
     return added_cells(catalog.snapshot(), "restaurants").select("record_id", "column_name", "value")
 
 
-def load(catalog: Catalog, records: DataFrame, loaded_at: datetime | None = None, widen: bool = False) -> None:
+def load(
+    catalog: Catalog,
+    records: DataFrame,
+    loaded_at: datetime | None = None,
+    widen: bool = False,
+    other_sheets: bool = False,
+    service: Service | None = None,
+    max_requests: int = 3,
+) -> None:
     """Append the records' restaurants, menu rows and ratings in one commit.
 
-    With ``widen``, fields of loaded records that their table lacks become new text columns of it.
+    With ``widen``, fields of loaded records that their table lacks become new text columns of it. With
+    ``other_sheets``, every further sheet gets a table rather than being rejected. A geocoding ``service`` is
+    first asked about the restaurants' new addresses, at most ``max_requests`` times per record.
     """
+    if service is None:
+        with catalog.transaction() as changes:
+            return load_tables(changes, records, loaded_at, widen, other_sheets)
+    batch = parse_unseen(catalog.snapshot(), records)
+    points = geocode_records(catalog, batch.records.where(feed.is_for("restaurants")), service, max_requests)
     with catalog.transaction() as changes:
-        load_tables(changes, records, loaded_at, widen)
+        _load_batch(changes, batch, loaded_at, widen, other_sheets, points)
 
 
 def load_tables(
-    changes: Transaction, records: DataFrame, loaded_at: datetime | None = None, widen: bool = False
+    changes: Transaction,
+    records: DataFrame,
+    loaded_at: datetime | None = None,
+    widen: bool = False,
+    other_sheets: bool = False,
 ) -> None:
     """The load as a step of a larger transaction."""
-    unseen, columns = _unseen(changes, records), [*feed.RESTAURANT_COLUMNS, *feed.MENU_COLUMNS]
-    parsed, _ = concurrently(
-        changes.spark, lambda: materialize(feed.parse(unseen, columns)), lambda: remember_last_ids(changes)
+    batch, _ = concurrently(
+        changes.spark, lambda: parse_unseen(changes, records), lambda: id_ranges.measure_ids(changes)
     )
-    stored = parent_uuids(changes)
-    restaurants = append_restaurants(changes, parsed.where(feed.is_for("restaurants")), widen)
-    menu = resolve_menu(stored, parsed, restaurants)
-    concurrently(
-        changes.spark,
-        lambda: append_menu(changes, menu, widen_from=parsed if widen else None),
-        lambda: append_ratings(changes, restaurants, loaded_at),
-        lambda: changes.append("record_quarantine", _rejects(parsed, menu)),
+    _load_batch(changes, batch, loaded_at, widen, other_sheets)
+
+
+def parse_unseen(tables: Snapshot, records: DataFrame) -> Batch:
+    """Parse the records, and leave out those that are loaded or set aside already.
+
+    Records mostly arrive in order, and then the highest id so far tells that all are new. Otherwise the
+    batch's lowest id lets Parquet skip nearly all of the history.
+    """
+    parsed, seen = materialize_observed(
+        feed.parse(records, [*feed.RESTAURANT_COLUMNS, *feed.MENU_COLUMNS]),
+        lowest=F.min("record_id"),
+        highest=F.max("record_id"),
+        others=F.count_if(_is_for_other_sheet()),
     )
-    release(parsed, menu)
+    if seen["lowest"] is not None and seen["lowest"] <= tables.marks.get(_HIGHEST_RECORD, -math.inf):
+        history = outcomes(tables).where(F.col("record_id") >= seen["lowest"])
+        delivered, parsed = parsed, materialize(parsed.join(history, "record_id", "left_anti"))
+        release(delivered)
+    return Batch(parsed, seen["highest"], seen["others"] > 0)
+
+
+def _is_for_other_sheet() -> Column:
+    return F.col("reason").isNull() & ~feed.is_for(*feed.SHEETS)
+
+
+def _load_batch(
+    changes: Transaction,
+    batch: Batch,
+    loaded_at: datetime | None,
+    widen: bool,
+    other_sheets: bool,
+    points: DataFrame | None = None,
+) -> None:
+    parsed, before, ids_before = batch.records, changes.so_far(), last_id(changes, "restaurants")
+    incoming = parsed.where(feed.is_for("restaurants"))
+    # Numbering is repeatable, so the menus need not wait for their parents to be written.
+    new_parents = _numbered_parents(changes, incoming)
+    refused = parsed.where(F.col("reason").isNotNull() if other_sheets else ~feed.is_for(*feed.SHEETS))
+
+    def load_restaurants() -> None:
+        append_ratings(changes, append_restaurants(changes, incoming, widen, points), ids_before, loaded_at)
+
+    def load_menus() -> None:
+        menu = resolve_menu(parents_of(before, parsed), parsed, new_parents)
+        concurrently(
+            changes.spark,
+            lambda: append_menu(changes, menu, widen_from=parsed if widen else None),
+            lambda: changes.append("record_quarantine", _set_aside(refused, parsed, menu)),
+        )
+        release(menu)
+
+    def load_sheets() -> None:
+        if other_sheets and batch.has_other_sheets:
+            unseen = before.unseen("loaded_sheet_records", parsed.where(_is_for_other_sheet()), ["record_id"])
+            cells = materialize(wide_rows.read_cells(unseen))
+            record_tables.append_sheets(changes, cells)
+            release(cells)
+
+    concurrently(changes.spark, load_menus, load_restaurants, load_sheets)
+    if batch.highest_id is not None:
+        changes.marks[_HIGHEST_RECORD] = max(batch.highest_id, changes.marks.get(_HIGHEST_RECORD, -math.inf))
+    release(parsed)
+
+
+def _numbered_parents(changes: Transaction, restaurant_records: DataFrame) -> DataFrame:
+    uuids = restaurant_records.select("record_id", text.stored_form("uuid").alias("uuid"))
+    return with_next_ids(changes, "restaurants", uuids, ["record_id"])
 
 
 def replay_orphans(catalog: Catalog) -> DataFrame:
-    """Load the quarantined menu records whose parent has arrived by now, merged or not, and return them."""
+    """Load the quarantined menu records whose parent has arrived by now, merged or not, and return them.
+
+    Their new fields become columns if any load has widened a table before.
+    """
     with catalog.transaction() as changes:
         quarantine = changes.read("record_quarantine")
-        waiting = feed.parse(quarantine.where(F.col("outcome") == "orphan"), feed.MENU_COLUMNS)
-        resolved = materialize(with_parent_id(waiting, parent_uuids(changes)))
-        recovered = append_menu(changes, resolved, widen_from=resolved if changes.has("added_columns") else None)
+        waiting = materialize(feed.parse(quarantine.where(F.col("outcome") == "orphan"), feed.MENU_COLUMNS))
+        resolved = materialize(with_parent_id(waiting, parents_of(changes, waiting)))
+        widens = any(wide_rows.payload_columns(changes.schema(table)) for table in feed.SHEETS)
+        recovered = append_menu(changes, resolved, widen_from=resolved if widens else None)
         changes.replace("record_quarantine", quarantine.join(recovered, "record_id", "left_anti"))
-    release(resolved)
+    release(waiting, resolved)
     return recovered
 
 
-def numbered_restaurants(changes: Transaction, restaurant_records: DataFrame) -> DataFrame:
-    """Restaurant records as rows of the table, under its next ids."""
+def parents_of(tables: Snapshot, menu: DataFrame, parent_uuid: str = "parent_uuid") -> DataFrame:
+    """``(uuid, id)`` of the restaurants that menu rows name, also by the former uuid of a row that one stands for."""
+    return PARENTS.look_up(tables, menu.select(F.col(parent_uuid).alias("uuid")))
+
+
+def numbered_restaurants(
+    changes: Transaction, restaurant_records: DataFrame, points: DataFrame | None = None
+) -> DataFrame:
+    """Restaurant records as rows of the table, under its next ids.
+
+    Their coordinates are those that ``points`` has for their ``record_id``, or else their address's geocode.
+    """
     rows = restaurant_records.select("record_id", *feed.RESTAURANT_COLUMNS)
     numbered = with_next_ids(changes, "restaurants", rows, ["record_id"])
-    # A small batch thus ranks only its own addresses' answers.
-    geocodes = changes.read("geocodes").join(rows, "address", "left_semi")
-    return conform_restaurants(numbered, geocodes)
+    if points is None:
+        return conform_restaurants(with_geocode(numbered, BEST_POINTS.look_up(changes, rows)))
+    placed = numbered.join(points.select("record_id", "latitude", "longitude"), "record_id")
+    return conform_restaurants(placed.withColumn("location", geo.location()))
 
 
-def append_restaurants(changes: Transaction, restaurant_records: DataFrame, widen: bool = False) -> DataFrame:
+def append_restaurants(
+    changes: Transaction, restaurant_records: DataFrame, widen: bool = False, points: DataFrame | None = None
+) -> DataFrame:
     """Append restaurant records, and return their standard columns and ``record_id`` as written."""
-    rows = numbered_restaurants(changes, restaurant_records)
-    standard = [name for name in rows.columns if name != "record_id"]
-    rows = rows.withColumnRenamed("record_id", SOURCE_RECORD)
-    if widen:
-        rows = rows.join(_widen(changes, "restaurants", restaurant_records), SOURCE_RECORD)
-    written = append_numbered(changes, "restaurants", rows, log="loaded_restaurants")
-    return written.select(source_record_id(), *standard)
+    rows = numbered_restaurants(changes, restaurant_records, points)
+    return _append_records(changes, "restaurants", rows, restaurant_records if widen else None)
+
+
+def _append_records(changes: Transaction, table: str, rows: DataFrame, widen_from: DataFrame | None) -> DataFrame:
+    stored = rows.withColumnRenamed("record_id", SOURCE_RECORD)
+    if widen_from is not None:
+        stored = _widened(changes, table, stored, widen_from)
+    written = append_numbered(changes, table, stored, log=_LOGS[table])
+    return written.rows.select(source_record_id(), *rows.drop("record_id").columns)
 
 
 def source_record_id() -> Column:
@@ -184,54 +310,45 @@ def source_record_id() -> Column:
     return F.col(SOURCE_RECORD).alias("record_id")
 
 
-def _widen(changes: Transaction, table: str, records: DataFrame) -> DataFrame:
-    """Add the records' unknown fields to a table. Returns each record's values for all added fields.
+def _widened(
+    changes: Transaction, table: str, rows: DataFrame, records: DataFrame, blank_keys: bool = False
+) -> DataFrame:
+    """Give a table a text column for every unknown field of the records, and their rows all its added columns.
 
-    ``added_columns`` lists them all. Those without a name, or for which the table has no room left, get no
-    column of their own and stay in the map ``OTHER_FIELDS`` of the table's log.
+    No file is rewritten: the schemas are merged, and earlier rows read null. So do the records before the first
+    one with the field. A blank key has no name for a column, and counts only with ``blank_keys``, as ``BLANK_KEY``.
     """
-    cells = record_tables.read_cells(records, [table])
-    known, name = changes.read(table).columns, F.lower("column_name")
-    listed = changes.read("added_columns").where(F.col("table_name") == table).select(name.alias("listed"))
-    mentioned = record_tables.first_mentions(cells).withColumnRenamed("sheet", "table_name")
-    unknown = mentioned.where(~name.isin(*map(str.lower, known))).join(listed, name == F.col("listed"), "left_anti")
-    named = changes.append("added_columns", unknown).where(name != "")
-    fitting = named.orderBy("first_record_id", "pos").limit(max(MAX_COLUMNS - len(known), 0)).collect()
-    since = {column.column_name: column.first_record_id for column in fitting}
-    changes.add_text_columns(table, since)
-
-    def value(column: str) -> Column:
-        stored = F.coalesce(F.col("values")[column.lower()], F.lit(""))
-        return (F.when(F.col("record_id") >= since[column], stored) if column in since else stored).alias(column)
-
-    by_name = record_tables.cell_values(ignore_case=True)
-    values = F.transform_values(by_name, lambda _, cell: text.stored_form(cell.text))
-    others = F.map_filter("values", lambda key, _: ~key.isin(*map(str.lower, [*known, *since])))
-    return cells.select("record_id", values.alias("values")).select(
-        F.col("record_id").alias(SOURCE_RECORD), *map(value, added_names(changes, table)), others.alias(OTHER_FIELDS)
+    cells = wide_rows.read_cells(records, [table])
+    taken = {name.lower() for name in changes.schema(table).names}
+    new_since = {
+        TableColumn(name or BLANK_KEY, name.lower()): first_record_id
+        for _, first_record_id, _, name in sorted(wide_rows.first_mentions(cells).collect())
+        if (name or blank_keys) and (name or BLANK_KEY).lower() not in taken
+    }
+    changes.widen(table, (column.field() for column in new_since))
+    columns = wide_rows.payload_columns(changes.schema(table))
+    if not columns:
+        return rows
+
+    starts = [{"key": column.key, "since": new_since.get(column)} for column in columns]
+    existing = F.filter(
+        constant(starts, "array<struct<key: string, since: bigint>>"),
+        lambda column: column.since.isNull() | (column.since <= F.col(SOURCE_RECORD)),
     )
-
-
-def added_names(tables: Snapshot, table: str) -> list[str]:
-    """The columns that records have added to a table."""
-    return tables.read(table).columns[len(StructType.fromDDL(SCHEMAS[table])) :]
+    joined = rows.join(cells.select(F.col("record_id").alias(SOURCE_RECORD), "cells"), SOURCE_RECORD)
+    added = wide_rows.stored_row(F.col("cells"), columns, existing["key"])
+    return joined.select(*rows.columns, added.alias("added")).select(*rows.columns, "added.*")
 
 
 def added_cells(tables: Snapshot, table: str) -> DataFrame:
-    """A row per record loaded with ``widen`` and field added to its table. Earlier records have a null ``value``."""
-    names = added_names(tables, table)
-    own_columns = F.map_from_arrays(F.lit([name.lower() for name in names]), F.array(*names))
-    values = F.map_concat(own_columns.cast("map<string, string>"), F.col(OTHER_FIELDS))
-    rows = tables.read(_LOGS[table]).select("id", source_record_id(), values.alias("values"))
-
-    added = tables.read("added_columns").where(F.col("table_name") == table)
-    fields = added.agg(F.collect_list(F.struct("column_name", "first_record_id"))).scalar()
-    stored = F.coalesce(F.col("values")[F.lower("column_name")], F.lit(""))
-    value = F.when(F.col("record_id") >= F.col("first_record_id"), stored)
+    """A row per loaded record and added column, with the ``value`` that the table holds there."""
+    cells = wide_rows.cells_of(wide_rows.payload_columns(tables.schema(table)))
     return (
-        rows.withColumn("fields", fields)
-        .select("id", "record_id", "values", F.inline("fields"))
-        .select(F.lit(table).alias("table_name"), "id", "record_id", "column_name", value.alias("value"))
+        tables.read(table)
+        .select("id", cells.alias("cells"))
+        .join(tables.read(_LOGS[table]).select("id", source_record_id()), "id")
+        .select(F.lit(table).alias("table_name"), "id", "record_id", F.inline("cells"))
+        .drop("column_type")
     )
 
 
@@ -248,24 +365,33 @@ def append_menu(changes: Transaction, resolved: DataFrame, widen_from: DataFrame
     """
     rows = resolved.where(F.col("restaurant_id").isNotNull()).select("record_id", "restaurant_id", *feed.MENU_COLUMNS)
     numbered = with_next_ids(changes, "menu_items", rows.drop("parent_uuid"), ["record_id"])
-    conformed = conform_menu_records(numbered).withColumnRenamed("record_id", SOURCE_RECORD)
     if widen_from is not None:
-        loaded = widen_from.join(rows.select("record_id"), "record_id", "left_semi")
-        conformed = conformed.join(_widen(changes, "menu_items", loaded), SOURCE_RECORD)
-    written = append_numbered(changes, "menu_items", conformed, log="loaded_menu_items")
-    return written.select(source_record_id(), *numbered.drop("record_id").columns)
+        widen_from = widen_from.join(rows.select("record_id"), "record_id", "left_semi")
+    return _append_records(changes, "menu_items", conform_menu_records(numbered), widen_from)
 
 
-def _rejects(parsed: DataFrame, resolved_menu: DataFrame) -> DataFrame:
+def append_ratings(
+    changes: Transaction, new_restaurants: DataFrame, ids_before: int, loaded_at: datetime | None
+) -> DataFrame:
+    """Log one rating for each of the restaurants that follow the id ``ids_before``, at the load time or else now."""
+    offset = last_id(changes, "rating_log") - ids_before
+    ratings = rating_rows(new_restaurants, offset, loaded_at or datetime.now(UTC))
+    return append_numbered(changes, "rating_log", ratings).rows
+
+
+def _set_aside(refused: DataFrame, parsed: DataFrame, resolved_menu: DataFrame) -> DataFrame:
     columns = ["record_id", "spider", "reason", "payload"]
-    rejected = parsed.where(~feed.is_for(*feed.SHEETS)).select(*columns).fillna({"reason": "unknown_sheet"})
+    rejected = refused.select(*columns).fillna({"reason": "unknown_sheet"})
     reasons = orphan_rows(resolved_menu).select("record_id", "reason")
     orphans = parsed.drop("reason").join(reasons, "record_id").select(*columns)
     return rejected.withColumn("outcome", F.lit("rejected")).unionByName(orphans.withColumn("outcome", F.lit("orphan")))
 
 
 def outcomes(tables: Snapshot) -> DataFrame:
-    """What became of every record so far: ``restaurant``, ``menu_item``, ``orphan`` or ``rejected``."""
+    """What became of the records so far: ``restaurant``, ``menu_item``, ``orphan`` or ``rejected``.
+
+    Those that went to the table of a further sheet are in ``loaded_sheet_records`` instead.
+    """
     restaurants = tables.read("loaded_restaurants").select(
         source_record_id(), F.lit("restaurant").alias("outcome"), "id"
     )
@@ -276,55 +402,66 @@ def outcomes(tables: Snapshot) -> DataFrame:
     return restaurants.unionByName(menu, allowMissingColumns=True).unionByName(set_aside, allowMissingColumns=True)
 
 
-def _unseen(changes: Transaction, records: DataFrame) -> DataFrame:
-    if not changes.has("record_quarantine"):
-        return records
-    # Records mostly arrive in order, so this bound lets Parquet skip nearly all of the history.
-    earliest = records.agg(F.min("record_id")).first()[0]
-    return records.join(outcomes(changes).where(F.col("record_id") >= F.lit(earliest)), "record_id", "left_anti")
-
-
 def apply_restaurant_records(catalog: Catalog, records: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
     """Update or insert restaurants. Only an insert logs a rating."""
+    parsed = feed.parse(records, feed.RESTAURANT_COLUMNS, ["restaurants"])
+    rows = materialize(parsed.select("record_id", *feed.RESTAURANT_COLUMNS))
     with catalog.transaction() as changes:
-        parsed = feed.parse(records, feed.RESTAURANT_COLUMNS, ["restaurants"])
-        rows = parsed.select("record_id", *feed.RESTAURANT_COLUMNS)
-        written = _upsert(changes, "restaurants", conform_restaurants(rows, changes.read("geocodes")))
-        append_ratings(changes, written.where(F.col("action") == "inserted"), loaded_at)
-    return written
+        ids_before = last_id(changes, "restaurants")
+        conformed = conform_restaurants(with_geocode(rows, BEST_POINTS.look_up(changes, rows)))
+        planned = _upsert(changes, "restaurants", conformed)
+        append_ratings(changes, planned.where(F.col("action") == "inserted"), ids_before, loaded_at)
+    release(rows)
+    return _with_actions(catalog.read("restaurants"), planned)
 
 
 def apply_menu_records(catalog: Catalog, records: DataFrame) -> DataFrame:
     """Update or insert menu rows. Records without a stored parent go to ``skipped_menu_records``."""
+    parsed = feed.parse(records, feed.MENU_COLUMNS, ["menu_items"]).select("record_id", *feed.MENU_COLUMNS)
+    conformed = materialize(conform_menu_records(parsed))
     with catalog.transaction() as changes:
-        parsed = feed.parse(records, feed.MENU_COLUMNS, ["menu_items"]).select("record_id", *feed.MENU_COLUMNS)
-        rows = materialize(with_parent_id(conform_menu_records(parsed), changes.read("restaurants")))
+        parents = _rows_with_uuids(changes, "restaurants", conformed.select(F.col("parent_uuid").alias("uuid")))
+        rows = materialize(with_parent_id(conformed, parents))
         skipped = changes.unseen("skipped_menu_records", rows.where(F.col("restaurant_id").isNull()), ["record_id"])
         changes.append("skipped_menu_records", skipped)
-        written = _upsert(changes, "menu_items", rows.where(F.col("restaurant_id").isNotNull()))
-    return written
+        planned = _upsert(changes, "menu_items", rows.where(F.col("restaurant_id").isNotNull()).drop("parent_uuid"))
+    release(conformed, rows)
+    return _with_actions(catalog.read("menu_items"), planned)
 
 
-def _upsert(changes: Transaction, table: str, rows: DataFrame) -> DataFrame:
-    """Write the new and updated rows as one folder, and take the old ones out of the folders that held them."""
-    planned = materialize(plan_upsert(changes.read(table), rows, last_id(changes, table)))
-    updated = planned.where(F.col("action") == "updated").select("id")
-    changes.edit(table, updated, lambda held: held.join(updated, "id", "left_anti"))
-    changes.append(table, planned.drop("record_id", "first_record_id", "parent_uuid", "action"))
-    use_up(changes, table, planned.where(F.col("action") == "inserted").count())
-    return (
-        changes.read(table)
-        .drop("action")
-        .join(planned.select("id", "action"), "id", "left")
-        .fillna({"action": "kept"})
-    )
+def _upsert(changes: Transaction, table: str, records: DataFrame) -> DataFrame:
+    """Put records into a table that is keyed by ``uuid``. Returns their rows, with ``id`` and ``action``.
+
+    A uuid's last record gives the values. It takes over the lowest stored id with that uuid (``updated``), or gets
+    a new id in the order of the uuids' first records (``inserted``). Only the updated rows' id ranges are rewritten.
+    """
+    latest = materialize(last_per_key(records, ["uuid"], "record_id", F.min("record_id").alias("first_record_id")))
+    targets = _rows_with_uuids(changes, table, latest).groupBy("uuid").agg(F.min("id").alias("id"))
+    targeted, counts = materialize_observed(lookup(latest, targets, "uuid"), uuids=F.count("*"), updates=F.count("id"))
+    updates = targeted.where(F.col("id").isNotNull()).withColumn("action", F.lit("updated"))
+    inserts = with_next_ids(changes, table, targeted.where(F.col("id").isNull()).drop("id"), ["first_record_id"])
+    planned = materialize(updates.unionByName(inserts.withColumn("action", F.lit("inserted"))))
+
+    rows = planned.drop("record_id", "first_record_id", "action")
+    id_ranges.put_rows(changes, table, rows, replaced=updates if counts["updates"] else None)
+    id_ranges.use_up(changes, table, counts["uuids"] - counts["updates"])
+    release(latest, targeted)
+    return planned
+
+
+def _rows_with_uuids(changes: Transaction, table: str, wanted: DataFrame) -> DataFrame:
+    id_ranges.measure_ids(changes)
+    return KEYS[table].rows_with(changes, KEYS[table].keys_of(wanted, "uuid"), "uuid")
+
 
+def _with_actions(table: DataFrame, planned: DataFrame) -> DataFrame:
+    return table.drop("action").join(planned.select("id", "action"), "id", "left").fillna({"action": "kept"})
 
-def conform_restaurants(rows: DataFrame, geocodes: DataFrame) -> DataFrame:
-    """Geocode by the address as it came, then store text in stored form and lists as JSON."""
+
+def conform_restaurants(rows: DataFrame) -> DataFrame:
+    """Store text in stored form and lists as JSON. Geocode before this, by the address as it came."""
     texts = {name: text.stored_form(name) for name in ("provider", "uuid", "name", "address", "description", "url")}
-    lists = {name: F.to_json(name) for name in ("types", "images")}
-    return with_geocode(rows, geocodes).withColumns(texts | lists)
+    return rows.withColumns(texts | {name: F.to_json(name) for name in ("types", "images")})
 
 
 def conform_menu_records(rows: DataFrame) -> DataFrame:
@@ -348,9 +485,7 @@ def with_earlier_parent_id(menu_records: DataFrame, stored: DataFrame, incoming:
 
     Also adds ``parent_record_id``, the first incoming record with the parent uuid.
     """
-    wanted = menu_records.select(F.col("parent_uuid").alias("uuid")).distinct()
-    # Narrowing first lets a small batch be matched against a large table without shuffling the table.
-    known = lookup(stored.select("uuid", "id"), wanted, "uuid", "left_semi")
+    known = stored.select("uuid", "id")
     candidates = known.unionByName(incoming.select("uuid", "id", "record_id"), allowMissingColumns=True)
     parents = candidates.groupBy(F.col("uuid").alias("parent_uuid")).agg(
         F.min("id").alias("restaurant_id"),
@@ -386,72 +521,3 @@ def rating_rows(new_restaurants: DataFrame, id_offset: int, loaded_at: datetime)
         "longitude",
         F.lit(loaded_at.isoformat()).cast("timestamp_ntz").alias("created_at"),
     )
-
-
-def plan_upsert(stored: DataFrame, records: DataFrame, last_id: int) -> DataFrame:
-    """The rows that records put into a table keyed by ``uuid``, with their ``id`` and ``action``.
-
-    A uuid's last record gives the values. It takes over the lowest stored id with that uuid
-    (``updated``), or gets a new id in the order of the uuids' first records (``inserted``).
-    """
-    latest = last_per_key(records, ["uuid"], "record_id", F.min("record_id").alias("first_record_id"))
-    targeted = materialize(lookup(latest, stored.groupBy("uuid").agg(F.min("id").alias("id")), "uuid"))
-    updates = targeted.where(F.col("id").isNotNull()).withColumn("action", F.lit("updated"))
-    inserts = with_ordinal(targeted.where(F.col("id").isNull()).drop("id"), "id", ["first_record_id"], after=last_id)
-    return updates.unionByName(inserts.withColumn("action", F.lit("inserted")))
-
-
-def _mark(table: str) -> str:
-    return f"last id of {table}"
-
-
-def remember_last_ids(changes: Transaction) -> None:
-    """Look up the highest ids of adopted tables, once. Ratings outlive their restaurants, so they count too."""
-    adoptions = changes.marks.get(ADOPTIONS, 0)
-    if changes.marks.get(_ADOPTIONS_SEEN) == adoptions:
-        return
-    restaurants, menu, ratings = (changes.read(table).withColumnRenamed("id", table) for table in CATALOG_TABLES)
-    issued = (
-        ratings.select("rating_log", F.col("restaurant_id").alias("restaurants"))
-        .unionByName(restaurants.select("restaurants"), allowMissingColumns=True)
-        .unionByName(menu.select("menu_items"), allowMissingColumns=True)
-    )
-    highest = issued.agg(*map(F.max, CATALOG_TABLES)).first()
-    for table, found in zip(CATALOG_TABLES, highest):
-        known = [last for last in (found, changes.marks.get(_mark(table))) if last is not None]
-        changes.marks[_mark(table)] = max(known, default=0)
-    changes.marks[_ADOPTIONS_SEEN] = adoptions
-
-
-def last_id(changes: Transaction, table: str) -> int:
-    remember_last_ids(changes)
-    return changes.marks[_mark(table)]
-
-
-def use_up(changes: Transaction, table: str, count: int) -> None:
-    changes.marks[_mark(table)] = last_id(changes, table) + count
-
-
-def with_next_ids(changes: Transaction, table: str, rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Number rows with the table's next ids. Follow it with :func:`append_numbered`."""
-    return with_ordinal(rows, "id", order, after=last_id(changes, table))
-
-
-def append_numbered(changes: Transaction, table: str, rows: DataFrame, log: str) -> DataFrame:
-    """Append rows that have the table's next ids, use those up, and return the rows as written."""
-    written = changes.append(table, rows, log)
-    use_up(changes, table, written.count())
-    return written
-
-
-def append_ratings(changes: Transaction, new_restaurants: DataFrame, loaded_at: datetime | None) -> DataFrame:
-    """Log one rating per restaurant with a consecutive new id, at the load time (by default, now)."""
-    count, first_id = new_restaurants.agg(F.count("*"), F.min("id")).first()
-    offset = last_id(changes, "rating_log") + 1 - (first_id or 0)
-    use_up(changes, "rating_log", count)
-    return changes.append("rating_log", rating_rows(new_restaurants, offset, loaded_at or datetime.now(UTC)))
-
-
-def parent_uuids(tables: Snapshot) -> DataFrame:
-    """``(uuid, id)``: each restaurant under its own uuid, and under the former ones of all rows that it stands for."""
-    return tables.read("restaurants").select("uuid", "id").union(tables.read("former_uuids"))

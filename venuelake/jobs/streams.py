@@ -9,22 +9,23 @@ number of keys, and a cluster should keep it in RocksDB (``spark.sql.streaming.s
 """
 
 import math
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from venuelake.jobs import merging
-from venuelake.jobs.loading import added_cells, load, outcomes
+from venuelake.jobs import merging, upkeep
+from venuelake.jobs.geocoding import replayed_service
+from venuelake.jobs.loading import added_cells, load, outcomes, source_record_id
 from venuelake.jobs.pages import RESTAURANT_KINDS
 from venuelake.operators import captures as capture_ops
-from venuelake.operators.relational import last_per_key, lookup
+from venuelake.operators.buckets import BucketedTable
+from venuelake.operators.relational import lookup
 from venuelake.schemas import CATALOG_TABLES, SCHEMAS
-from venuelake.sources.catalog import Catalog, Snapshot, Transaction
+from venuelake.sources.catalog import Catalog
 from venuelake.sources.files import SharedPath
-from venuelake.sources.workspace import new_folder
+from venuelake.sources.workspace import materialize, new_folder, release
 
 # An hour raises an alert if a smaller percentage of its fetches is usable.
 HEALTHY_PERCENT = 80
@@ -34,73 +35,46 @@ _RESTAURANT = ("run_id", "entity_key")
 _MIN_TASK_BYTES = 256 * 2**10
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
-
-@dataclass(frozen=True)
-class KeyedTable:
-    """A catalog table in which a newer row replaces the one with its key.
-
-    A batch writes only its own rows, and readers pick each key's newest. Now and then the table is
-    rewritten without the replaced rows. Writing a batch twice does no harm.
-    """
-
-    name: str
-    key: Sequence[str]
-    compact_after: int = 32
-
-    def upsert(self, changes: Transaction, rows: DataFrame) -> DataFrame:
-        written = changes.append(self.name, rows.withColumn("version", F.lit(changes.version).cast("bigint")))
-        if len(changes.folders(self.name)) > self.compact_after:
-            changes.replace(self.name, last_per_key(changes.read(self.name), self.key, "version"))
-        return written
-
-    def read(self, tables: Snapshot) -> DataFrame:
-        return self.newest(tables.read(self.name))
-
-    def newest(self, rows: DataFrame) -> DataFrame:
-        return last_per_key(rows, self.key, "version").drop("version")
-
-    def follow(self, stream: DataFrame, catalog: Catalog, every: str | None = None) -> StreamingQuery:
-        """Keep the table equal to a streaming aggregation over its key."""
-
-        def commit(batch: DataFrame, _batch_id: int) -> None:
-            with catalog.transaction() as changes:
-                self.upsert(changes, batch)
-
-        return (
-            stream.writeStream.outputMode("update")
-            .foreachBatch(commit)
-            .option("checkpointLocation", f"{catalog.root}/streams/{self.name}")
-            .trigger(processingTime=every, availableNow=None if every else True)
-            .start()
-        )
-
-
-CRAWL_HEALTH = KeyedTable("crawl_health", ("provider", "hour_start"))
-CURRENT_RATINGS = KeyedTable("current_ratings", ("provider", "uuid"))
-DISTINCT_MENU_ITEMS = KeyedTable("distinct_menu_items", ("uuid", "unkeyed_id"))
+CRAWL_HEALTH = BucketedTable("crawl_health", ("provider", "hour_start"))
+CURRENT_RATINGS = BucketedTable("current_ratings", ("provider", "uuid"))
+DISTINCT_MENU_ITEMS = BucketedTable("distinct_menu_items", ("uuid", "unkeyed_id"))
 
 
 def stream_load_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """What becomes of each record when the loader stops after every delivery and resumes for the next."""
     catalog = Catalog(spark, new_folder(spark, "catalog")).adopt(data_dir, [*CATALOG_TABLES, "geocodes"])
-    inbox = new_folder(spark, "inbox")
-    records = spark.read.schema(SCHEMAS["spider_records"]).parquet(f"{data_dir}/spider_records.parquet")
-    for _ in deliver_in_order(records, "record_id", inbox):
-        arriving = spark.readStream.schema(SCHEMAS["spider_records"]).parquet(inbox)
+    for arriving in record_deliveries(spark, data_dir):
         follow_records(arriving, catalog).awaitTermination()
     return outcomes(catalog.snapshot())
 
 
 def stream_widen_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of the columns that restaurants and menus gain while the loader runs, stops and resumes."""
-    records = spark.read.schema(SCHEMAS["spider_records"]).parquet(f"{data_dir}/spider_records.parquet")
     catalog = Catalog(spark, new_folder(spark, "catalog")).adopt(data_dir, [*CATALOG_TABLES, "geocodes"])
-    inbox = new_folder(spark, "inbox")
-    for _ in deliver_in_order(records, "record_id", inbox):
-        arriving = spark.readStream.schema(SCHEMAS["spider_records"]).parquet(inbox)
+    for arriving in record_deliveries(spark, data_dir):
         follow_records(arriving, catalog, widen=True).awaitTermination()
     tables = catalog.snapshot()
-    return added_cells(tables, "restaurants").union(added_cells(tables, "menu_items")).where(F.col("column_name") != "")
+    return added_cells(tables, "restaurants").union(added_cells(tables, "menu_items"))
+
+
+def stream_geocode_records(spark: SparkSession, data_dir: str, max_requests: int = 3) -> DataFrame:
+    """Each restaurant's point when the loader asks the recorded geocoding service as the records arrive.
+
+    ``outcome`` is ``no_address``, ``known`` beforehand, ``found`` or a ``miss`` by this record or an earlier one,
+    or ``failed``. ``requests`` counts those made for this record.
+    """
+    catalog = Catalog(spark, new_folder(spark, "catalog")).adopt(data_dir, [*CATALOG_TABLES, "geocodes"])
+    service = replayed_service(spark, data_dir)
+    for arriving in record_deliveries(spark, data_dir):
+        follow_records(arriving, catalog, service=service, max_requests=max_requests).awaitTermination()
+    tables = catalog.snapshot()
+    return (
+        tables.read("loaded_restaurants")
+        .select(source_record_id(), "id")
+        .join(tables.read("restaurants").select("id", "latitude", "longitude"), "id")
+        .join(tables.read("record_geocodes").select("record_id", "outcome", "requests"), "record_id")
+        .select("record_id", "id", "outcome", "latitude", "longitude", "requests")
+    )
 
 
 def stream_crawl_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,20 +107,40 @@ def stream_assemble_restaurants(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def follow_records(
-    records: DataFrame, catalog: Catalog, every: str | None = None, widen: bool = False
+    records: DataFrame,
+    catalog: Catalog,
+    every: str | None = None,
+    after_batch: Callable[[], object] = lambda: None,
+    **load_options,
 ) -> StreamingQuery:
-    """Run the batch loader on each batch of a record stream.
+    """Run the batch loader, with any options of :func:`load`, on each batch of a record stream.
 
-    The catalog is the only state: parents are looked up in it, and it knows which records it has seen,
-    so a batch that is replayed after a crash adds nothing. With ``widen``, new fields become columns
-    while the stream runs.
+    The catalog is the only state: it knows which records it has seen, so a batch that is replayed after a
+    crash adds nothing. Parents and geocodes are looked up in its bucketed indexes, which the stream keeps up
+    to date, so what a batch reads does not grow with the tables.
     """
-    return (
-        records.writeStream.foreachBatch(lambda batch, _: load(catalog, batch, widen=widen))
-        .option("checkpointLocation", f"{catalog.root}/streams/load_records")
-        .trigger(processingTime=every, availableNow=None if every else True)
-        .start()
-    )
+
+    def commit(batch: DataFrame, _batch_id: int) -> None:
+        upkeep.maintain(catalog, upkeep.LOADER_INDEXES)
+        load(catalog, batch, **load_options)
+        after_batch()
+
+    return _start(records.writeStream.foreachBatch(commit), catalog, "load_records", every)
+
+
+def _start(writer: DataStreamWriter, catalog: Catalog, name: str, every: str | None) -> StreamingQuery:
+    resumable = writer.option("checkpointLocation", f"{catalog.root}/streams/{name}")
+    return resumable.trigger(processingTime=every, availableNow=None if every else True).start()
+
+
+def _keep_equal(table: BucketedTable, aggregates: DataFrame, catalog: Catalog, every: str | None) -> StreamingQuery:
+    """Keep a table equal to a streaming aggregation over its key. A batch rewrites the buckets of its own keys."""
+
+    def commit(batch: DataFrame, _batch_id: int) -> None:
+        with catalog.transaction() as changes:
+            table.upsert(changes, batch)
+
+    return _start(aggregates.writeStream.outputMode("update").foreachBatch(commit), catalog, table.name, every)
 
 
 def watch_crawl_health(captures: DataFrame, catalog: Catalog, every: str | None = None) -> StreamingQuery:
@@ -169,7 +163,7 @@ def watch_crawl_health(captures: DataFrame, catalog: Catalog, every: str | None
         (F.col("attempts") - F.col("usable") - F.col("blocked")).alias("failed"),
         (F.col("usable") * 100 < F.col("attempts") * HEALTHY_PERCENT).alias("alert"),
     )
-    return CRAWL_HEALTH.follow(health, catalog, every)
+    return _keep_equal(CRAWL_HEALTH, health, catalog, every)
 
 
 def track_current_ratings(ratings: DataFrame, catalog: Catalog, every: str | None = None) -> StreamingQuery:
@@ -182,18 +176,18 @@ def track_current_ratings(ratings: DataFrame, catalog: Catalog, every: str | Non
     current = listings.select(
         "provider", "uuid", "newest.rating_id", "newest.rating", "newest.created_at", "observations", "mean_rating"
     )
-    return CURRENT_RATINGS.follow(current, catalog, every)
+    return _keep_equal(CURRENT_RATINGS, current, catalog, every)
 
 
 def dedup_menu(menu: DataFrame, catalog: Catalog, every: str | None = None) -> StreamingQuery:
     """Keep the lowest id per menu uuid, even if it arrives last, with its ``copies`` and ``last_seen``."""
     kept = merging.dedup_menu_items(menu, (), F.max("scraping_date").alias("last_seen"))
     keyed = kept.withColumn("unkeyed_id", F.when(F.col("uuid").isNull(), F.col("id")))
-    return DISTINCT_MENU_ITEMS.follow(keyed, catalog, every)
+    return _keep_equal(DISTINCT_MENU_ITEMS, keyed, catalog, every)
 
 
-def progress_table(provider: str) -> KeyedTable:
-    return KeyedTable(f"{provider}_progress", _RESTAURANT)
+def progress_table(provider: str) -> BucketedTable:
+    return BucketedTable(f"{provider}_progress", _RESTAURANT)
 
 
 def assemble_restaurants(
@@ -204,22 +198,17 @@ def assemble_restaurants(
     The stream's state is one small row per page, however often that page is fetched. After each batch,
     the restaurants whose pages changed are worked out again from their pages.
     """
-    pages_table = KeyedTable(f"{provider}_pages", (*_RESTAURANT, "kind", "page_no"))
+    pages_table = BucketedTable(f"{provider}_pages", _RESTAURANT)
 
     def commit(batch: DataFrame, _batch_id: int) -> None:
+        pages = materialize(batch)
         with catalog.transaction() as changes:
-            touched = pages_table.upsert(changes, batch).select(*_RESTAURANT).distinct()
-            pages = pages_table.newest(lookup(changes.read(pages_table.name), touched, _RESTAURANT, "left_semi"))
-            progress_table(provider).upsert(changes, _progress(pages))
+            pages_table.upsert(changes, pages, within_key=["kind", "page_no"])
+            progress_table(provider).upsert(changes, _progress(pages_table.read(changes, pages)))
+        release(pages)
 
-    return (
-        _page_summaries(captures, provider)
-        .writeStream.outputMode("update")
-        .foreachBatch(commit)
-        .option("checkpointLocation", f"{catalog.root}/streams/{pages_table.name}")
-        .trigger(processingTime=every, availableNow=None if every else True)
-        .start()
-    )
+    summaries = _page_summaries(captures, provider)
+    return _start(summaries.writeStream.outputMode("update").foreachBatch(commit), catalog, pages_table.name, every)
 
 
 def _page_summaries(captures: DataFrame, provider: str) -> DataFrame:
@@ -227,7 +216,7 @@ def _page_summaries(captures: DataFrame, provider: str) -> DataFrame:
     contents = ["entries", "images", "has_next"]
     chosen = captures.where((F.col("provider") == provider) & F.col("kind").isin(*RESTAURANT_KINDS))
     usable = chosen.where(capture_ops.fault().isNull())
-    parsed = capture_ops.with_contents(usable, contents, capture_ops.readers_of(contents, [provider]))
+    parsed = usable.transform(capture_ops.content_parser(contents, capture_ops.readers_of(contents, [provider])))
     named = F.when(F.col("kind") == "listing", F.col("entries.entity_key")).otherwise(F.array("entity_key"))
     mentions = parsed.select(
         "run_id",
@@ -301,6 +290,14 @@ def _with_at_most(spark: SparkSession, partitions: int) -> SparkSession:
     return copy
 
 
+def record_deliveries(spark: SparkSession, folder: str) -> Iterator[DataFrame]:
+    """The stream of an inbox, each time that a further part of a data folder's records has been delivered to it."""
+    inbox = new_folder(spark, "inbox")
+    records = spark.read.schema(SCHEMAS["spider_records"]).parquet(f"{folder}/spider_records.parquet")
+    for _ in deliver_in_order(records, "record_id", inbox):
+        yield spark.readStream.schema(SCHEMAS["spider_records"]).parquet(inbox)
+
+
 def deliver_in_order(rows: DataFrame, key: str, inbox: str, deliveries: int = 3) -> Iterator[None]:
     """Copy rows into an inbox in consecutive ranges of a key, pausing after each range.
 

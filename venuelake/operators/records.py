@@ -1,12 +1,13 @@
 """The spiders' record feed: one JSON object per restaurant or dish, tagged with its target table."""
 
 from collections.abc import Collection, Mapping
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venuelake.functions import strict_json, text
-from venuelake.functions.strict_json import CONTAINER, NUMBER, TEXT, TEXTS, Layout, Leaf
+from venuelake.functions.strict_json import CONTAINER, NUMBER, TEXT, TEXTS, Leaf
 from venuelake.operators.relational import with_computed, with_ordinal
 
 SHEET_KEY = "SHEET"
@@ -46,9 +47,7 @@ def parse(records: DataFrame, columns: Collection[str] = (), sheets: Collection[
     ``reason`` is ``bad_json``, ``no_sheet`` or ``no_uuid`` for a record that cannot go anywhere. Given
     ``sheets``, only the sound records of those tables are returned.
     """
-    fields = {name: _FIELDS[name] for name in ("sheet", "uuid", *columns)}
-    values = {name: _converted(name, F.col(f"_record.value.`{key}`")) for name, (key, _) in fields.items()}
-    return _parse(records, dict(fields.values()), values, sheets)
+    return _parse(records, *_declared_fields(tuple(columns)), sheets)
 
 
 def parse_members(records: DataFrame, sheets: Collection[str] | None = None, **readings: Leaf) -> DataFrame:
@@ -56,6 +55,19 @@ def parse_members(records: DataFrame, sheets: Collection[str] | None = None, **r
 
     ``members`` lists all but the tag as ``(key, value)``; ``value`` has a field for each of the readings.
     """
+    return _parse(records, *_free_fields(**readings), sheets)
+
+
+# These expressions are slow to build, and a stream needs the same ones for every batch.
+@cache
+def _declared_fields(columns: tuple[str, ...]) -> tuple[Column, dict[str, Column]]:
+    fields = {name: _FIELDS[name] for name in ("sheet", "uuid", *columns)}
+    values = {name: _converted(name, F.col(f"_record.value.`{key}`")) for name, (key, _) in fields.items()}
+    return strict_json.parse("payload", dict(fields.values())), values
+
+
+@cache
+def _free_fields(**readings: Leaf) -> tuple[Column, dict[str, Column]]:
     members = F.col("_record.value")
 
     def text_of(key: str) -> Column:
@@ -66,15 +78,15 @@ def parse_members(records: DataFrame, sheets: Collection[str] | None = None, **r
         "uuid": text_of("uuid"),
         "members": F.filter(members, lambda member: member.key != SHEET_KEY),
     }
-    return _parse(records, {"*": strict_json.views(text=TEXT, **readings)}, values, sheets)
+    return strict_json.parse("payload", {"*": strict_json.views(text=TEXT, **readings)}), values
 
 
-def _parse(records: DataFrame, layout: Layout, values: dict[str, Column], sheets: Collection[str] | None) -> DataFrame:
+def _parse(records: DataFrame, record: Column, values: dict[str, Column], sheets: Collection[str] | None) -> DataFrame:
     if sheets:
         # A payload that neither names one of the sheets nor escapes a letter is dropped unparsed.
         records = records.where(F.col("payload").rlike("|".join([*sheets, r"\\u00[5-7]"])))
     distinct = records.groupBy("record_id", "spider", "payload").agg(F.count("*").alias("deliveries"))
-    parsed = with_computed(distinct, "_record", strict_json.parse("payload", layout)).withColumns(values)
+    parsed = with_computed(distinct, "_record", record).withColumns(values)
     reason = (
         F.when(~F.col("_record.shape").eqNullSafe("object"), "bad_json")
         .when(text.or_blank("sheet") == "", "no_sheet")
