@@ -192,16 +192,117 @@ def _without_copies(menu):
     return [row for uuid, same in copies.items() for row in (same if uuid is None else same[:1])]
 
 
-def update_merged_catalog(data_dir):
-    points, found = _best_points(data_dir), {}
-    replies = sorted(stored(data_dir, "geocoder_replies"), key=lambda reply: reply["reply_id"])
-    for address, own in group(replies, lambda reply: reply["address"]).items():
-        for body in (v.loads(reply["body"]) for reply in own[:3] if reply["status"] == 200):
+def merged_tables(tables: dict[str, list[dict]], per_restaurant: bool) -> dict[str, list[dict]]:
+    """The three tables after a merge of all their rows. Restaurants list the ids that they have ``absorbed``."""
+    rows = _survivors([{"absorbed": [row["id"]]} | row for row in sorted(tables["restaurants"], key=lambda r: r["id"])])
+    venues = {member: row for row in rows for member in row["absorbed"] if len(row["absorbed"]) > 1}
+
+    def following(table, column, source):
+        changes = {member: {column: venue[source]} for member, venue in venues.items()}
+        return [row | changes.get(row["restaurant_id"], {}) for row in table]
+
+    moved = following(tables["menu_items"], "restaurant_id", "id")
+    menus = group(moved, lambda row: per_restaurant and row["restaurant_id"])
+    return {
+        "restaurants": rows,
+        "menu_items": [row for menu in menus.values() for row in _without_copies(menu)],
+        "rating_log": following(tables["rating_log"], "restaurant_uuid", "uuid"),
+    }
+
+
+class _Service:
+    """The recorded geocoding service, and a client that asks it up to three times."""
+
+    def __init__(self, data_dir):
+        replies = sorted(stored(data_dir, "geocoder_replies"), key=lambda reply: reply["reply_id"])
+        self.waiting = group(replies, lambda reply: reply["address"])
+
+    def ask(self, address) -> tuple[str, tuple, int]:
+        for requests in (1, 2, 3):
+            reply = self.waiting[address].pop(0) if self.waiting[address] else {}
+            body = v.loads(reply["body"]) if reply.get("status") == 200 else None
             north, east = (v.number(body, "results", 0, "geometry", "location", axis) for axis in ("lat", "lng"))
-            if v.text(body, "status") == "ZERO_RESULTS" or address in points or not address.strip():
-                break
+            if v.text(body, "status") == "ZERO_RESULTS":
+                return "miss", (None, None), requests
             if v.text(body, "status") == "OK" and None not in (north, east) and abs(north) <= 90 and abs(east) <= 180:
-                found.setdefault(address, (north, east))
+                return "found", (north, east), requests
+        return "failed", (None, None), 3
+
+
+def _record_addresses(data_dir) -> set[str]:
+    addresses = (v.text(payload, "address") for _, sheet, payload in sound_records(data_dir) if sheet == "restaurants")
+    return {address for address in addresses if (address or "").strip()}
+
+
+def geocode_new_addresses(data_dir):
+    service = _Service(data_dir)
+    for address in _record_addresses(data_dir) - {row["address"] for row in stored(data_dir, "geocodes")}:
+        status, (north, east), requests = service.ask(address)
+        yield {"address": address, "latitude": north, "longitude": east, "requests": requests, "status": status}
+
+
+def stream_geocode_records(data_dir):
+    service = _Service(data_dir)
+    settled = {address: ("known", place, 0) for address, place in _best_points(data_dir).items()}
+    for row in _loaded(data_dir, [], {})[0]:
+        address, answer = v.text(row["payload"], "address") or "", ("no_address", (None, None), 0)
+        outcome, place, requests = (settled.get(address) or service.ask(address)) if address.strip() else answer
+        if outcome != "failed":
+            settled[address] = outcome, place, 0
+        found = {"outcome": outcome, "latitude": place[0], "longitude": place[1], "requests": requests}
+        yield pick(row, "record_id", "id") | found
+
+
+def retract_loads(data_dir):
+    def in_range(row):
+        return row["scraping_date"] is not None and date(2024, 1, 1) <= row["scraping_date"] <= date(2024, 3, 23)
+
+    rows, menu = _unmerged(data_dir), stored(data_dir, "menu_items")
+    own = {row["id"]: row for row in rows if row["provider"] == "ubereats"}
+    heirs = {row["uuid"]: row["id"] for row in reversed(own.values()) if not in_range(row) and row["uuid"] is not None}
+    moves = {row["id"]: heirs.get(row["uuid"]) for row in own.values() if in_range(row)}
+    left = [
+        row | {"restaurant_id": moves.get(row["restaurant_id"], row["restaurant_id"])}
+        for row in menu
+        if not (row["restaurant_id"] in own and in_range(row)) and moves.get(row["restaurant_id"], 0) is not None
+    ]
+    menus = group(_without_copies(left), lambda row: row["restaurant_id"])
+    before, menu_before = ({row["id"] for row in kept} for kept in (_survivors(rows), _without_copies(menu)))
+    after = {row["id"]: row for row in _survivors([row for row in rows if row["id"] not in moves])}
+    for key in before - after.keys():
+        nothing = dict.fromkeys(("uuid", "rating", "merged_rows", "menu_count", "restored_menu_rows"))
+        yield {"id": key, "action": "removed"} | nothing
+    for key, row in after.items():
+        dishes = [dish["id"] for member in row["absorbed"] for dish in menus[member]]
+        yield pick(row, "id", "uuid", "rating") | {
+            "action": "kept" if key in before else "restored",
+            "merged_rows": len(row["absorbed"]),
+            "menu_count": len(dishes),
+            "restored_menu_rows": len(set(dishes) - menu_before),
+        }
+
+
+def publish_all_sheets(data_dir):
+    parents = [(row["id"], row["uuid"]) for row in _unmerged(data_dir)]
+    restaurants, menu = _loaded(data_dir, parents, _best_points(data_dir))
+    first_rating = max(row["id"] for row in stored(data_dir, "rating_log")) + 1
+    rows = {("restaurants", row["id"]): row | {"rating_id": n} for n, row in enumerate(restaurants, first_rating)}
+    rows |= {("menu_items", row["id"]): row for row in menu}
+    texts = defaultdict(list)
+    for cell in stream_widen_tables(data_dir):
+        texts[cell["table_name"], cell["id"]] += [f"{cell['column_name']}={cell['value']}"] * bool(cell["value"])
+    for cell in load_other_sheets(data_dir):
+        rows[cell["sheet"], cell["id"]] = cell
+        texts[cell["sheet"], cell["id"]] += [f"{cell['column_name']}={cell['text_value']}"] * bool(cell["text_value"])
+    for key, row in rows.items():
+        shown = {name: row.get(name) for name in ("id", "restaurant_id", "rating_id", "latitude", "longitude")}
+        yield shown | {"sheet": key[0], "texts": sorted(texts[key])}
+
+
+def update_merged_catalog(data_dir):
+    points, service = _best_points(data_dir), _Service(data_dir)
+    answers = {address: service.ask(address) for address in _record_addresses(data_dir) - points.keys()}
+    found = {address: place for address, (outcome, place, _) in answers.items() if outcome == "found"}
 
     uuids, rows = {row["id"]: row["uuid"] for row in _unmerged(data_dir)}, _survivors(_unmerged(data_dir))
     parents = [(row["id"], uuid) for row in rows for uuid in (row["uuid"], *map(uuids.get, row["absorbed"]))]

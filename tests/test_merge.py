@@ -1,11 +1,16 @@
 import hashlib
+import random
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import contents, rows_of, table, write_tables
-from venuelake.jobs import loading, merging
+from tests.brute_force.tables import merged_tables
+from tests.helpers import assert_same_rows, column, contents, dish, feed_of, rows_of, table, write_tables
+from venuelake.jobs import loading, merging, retraction
+from venuelake.operators import id_ranges
 from venuelake.schemas import CATALOG_TABLES
+from venuelake.sources.catalog import Catalog
 
 RESTAURANTS = [
     dict(zip(("id", "uuid", "name", "address", "rating", "latitude", "longitude"), row), url=f"u{row[0]}")
@@ -62,7 +67,7 @@ def test_a_stopped_merge_changes_nothing_and_a_repeated_one_nothing_more(catalog
     merging.merge(catalog)
     assert contents(catalog) == merged
     with catalog.transaction() as changes:
-        assert loading.last_id(changes, "restaurants") == 10
+        assert id_ranges.last_id(changes, "restaurants") == 10
 
 
 def test_menus_can_be_deduplicated_per_merged_restaurant(catalog, data):
@@ -100,3 +105,92 @@ def test_a_group_too_large_to_gather_gets_the_same_uuid(spark):
     updates = rows_of(merging.survivor_updates(merging.assign_survivors(crowds)))
     expected = {first: md5(", ".join(map(str, range(first, 2 * size - 10, 2)))) for first in (-10, -9)}
     assert {row["id"]: row["merged_uuid"] for row in updates} == expected
+
+
+def made_up_load(chance: random.Random, ids: list[int]) -> dict[str, list[dict]]:
+    """Rows with these ids and many shared keys. Their menus and ratings may name any restaurant, also a later one."""
+    choices = {
+        "provider": ["grubhub", "ubereats"],
+        "uuid": [None, *"abcdef"],
+        "name": [None, "Café", "CAFE", *map(str, range(25))],
+        "address": ["1 Oak", "2 Elm"],
+        "rating": [None, 1.0, 4.0],
+        "latitude": [None, None, None, -0.0, *map(float, range(30))],
+        "longitude": [1.0, 2.0],
+        "scraping_date": [None, date(2024, 1, 1), date(2024, 2, 1)],
+    }
+
+    def child(row_id: int, **values) -> dict:
+        return {"id": row_id, "restaurant_id": chance.choice([None, *range(120)]), "restaurant_uuid": "own", **values}
+
+    def menu_row(row_id: int) -> dict:
+        uuid = chance.choice([None, "fries", str(chance.randrange(40)), str(row_id)])
+        return child(row_id, uuid=uuid, scraping_date=chance.choice(choices["scraping_date"]))
+
+    return {
+        "restaurants": [{"id": n, **{name: chance.choice(values) for name, values in choices.items()}} for n in ids],
+        "menu_items": [menu_row(3 * n + part) for n in ids for part in range(3)],
+        "rating_log": [child(2 * n + part) for n in ids for part in range(2)],
+    }
+
+
+@pytest.mark.parametrize("per_restaurant", [False, True])
+def test_merging_only_the_touched_keys_equals_merging_everything(spark, catalog, per_restaurant):
+    chance, expected = random.Random(per_restaurant), dict.fromkeys(CATALOG_TABLES, [])
+    ids = chance.sample(range(120), 120)
+    catalog.adopt("nowhere", [], partition_rows=64)
+    for own_ids in (ids[:70], ids[70:100], ids[100:104]):
+        with catalog.transaction() as changes:
+            for name, rows in made_up_load(chance, own_ids).items():
+                id_ranges.put_rows(changes, name, table(spark, name, rows), replaced=None)
+                expected[name] = expected[name] + rows
+        merging.merge(catalog, per_restaurant)
+        expected = merged_tables(expected, per_restaurant)
+        for name, rows in expected.items():
+            shown = [{key: value for key, value in row.items() if key != "absorbed"} for row in rows]
+            assert_same_rows(catalog.read(name).select(*shown[0]), shown)
+        survivors = {member: row["id"] for row in expected["restaurants"] for member in row["absorbed"][1:]}
+        assert sorted(catalog.read("id_map").select("id", "survivor_id").collect()) == sorted(survivors.items())
+        assert set(column(catalog.read("former_uuids"), "survivor_id", "survivor_id")) == set(survivors.values())
+
+
+def test_a_retraction_leaves_what_merging_the_other_loads_alone_would_have(spark, catalog, tmp_path, stop_at_commit):
+    chance, bad_day = random.Random(5), date(2024, 1, 1)
+    first, second = made_up_load(chance, list(range(40, 120))), made_up_load(chance, list(range(40)))
+    merging.merge(catalog.adopt(write_tables(tmp_path / "first", **first), CATALOG_TABLES))
+    merging.merge_load(catalog, table(spark, "restaurants", second["restaurants"]), "second")
+    with stop_at_commit():
+        retraction.retract(catalog, "ubereats", bad_day, bad_day)
+    retraction.retract(catalog, "ubereats", bad_day, bad_day)
+
+    loaded = first | {"restaurants": second["restaurants"] + first["restaurants"]}
+    own = {row["id"]: row for row in loaded["restaurants"] if row["provider"] == "ubereats"}
+    bad = {key for key, row in own.items() if row["scraping_date"] == bad_day}
+    heirs = {row["uuid"]: key for key, row in reversed(own.items()) if key not in bad and row["uuid"]}
+    moves = {key: heirs[own[key]["uuid"]] for key in bad if own[key]["uuid"] in heirs}
+    menu = [row for row in loaded["menu_items"] if row["restaurant_id"] in own]
+    reasons = {
+        "restaurants": dict.fromkeys(bad, "withdrawn"),
+        "menu_items": {row["id"]: "no_parent_left" for row in menu if row["restaurant_id"] in bad - moves.keys()}
+        | {row["id"]: "withdrawn" for row in menu if row["scraping_date"] == bad_day},
+        "rating_log": {row["id"]: "withdrawn" for row in loaded["rating_log"] if row["restaurant_id"] in bad},
+    }
+    for name in CATALOG_TABLES:
+        assert dict(catalog.read(f"withdrawn_{name}").select("id", retraction.REASON).collect()) == reasons[name]
+    assert moves and "no_parent_left" in reasons["menu_items"].values()
+
+    for row in menu:
+        row["restaurant_id"] = moves.get(row["restaurant_id"], row["restaurant_id"])
+    rest = {name: [row for row in rows if row["id"] not in reasons[name]] for name, rows in loaded.items()}
+    clean = Catalog(spark, str(tmp_path / "clean")).adopt(write_tables(tmp_path / "rest", **rest), CATALOG_TABLES)
+    merging.merge(clean)
+    assert contents(catalog) == contents(clean)
+
+    version = catalog.snapshot().version
+    retraction.retract(catalog, "ubereats", bad_day, bad_day)
+    assert catalog.snapshot().version == version
+
+    # Later dishes find the same parents too.
+    for lake in (catalog, clean):
+        loading.load(lake, feed_of(spark, *(dish("late", uuid) for uuid in "abcdef")))
+    assert len({tuple(column(lake.read("loaded_menu_items"), "restaurant_id")) for lake in (catalog, clean)}) == 1

@@ -3,12 +3,17 @@
 A merge has two passes. Rows at exactly the same point form a *site*; then sites with the same name
 and address, ignoring case and accents, form a *venue*. The lowest id survives each time. Groups are
 only ever aggregated and joined back, so a point that half the table shares costs no more than others.
+
+After a merge no two rows share a point or a spelling, so the next one regroups only the rows that share a key
+with one that has come or changed since. Indexes lead it to their id ranges, and those alone are rewritten.
+Every row that a merge changes or removes is kept as it was in ``displaced_<table>``, so merges can be undone.
 """
 
 import hashlib
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import date
+from functools import partial
 from itertools import groupby
 
 import pyarrow as pa
@@ -17,13 +22,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuelake.functions import geo, text
-from venuelake.jobs import loading
-from venuelake.operators import graph
+from venuelake.operators import graph, id_ranges
+from venuelake.operators.buckets import Index, refresh_indexes
+from venuelake.operators.id_ranges import EDIT_NO, IS_REMOVED
 from venuelake.operators.relational import first_per_key, id_block, lookup
+from venuelake.operators.table_keys import KEYS, TableKeys
 from venuelake.schemas import CATALOG_TABLES, SCHEMAS
 from venuelake.session import concurrently
 from venuelake.sources.catalog import Catalog, Snapshot, Transaction
-from venuelake.sources.workspace import materialize, new_folder, release
+from venuelake.sources.workspace import materialize, materialize_counted, new_folder, release
 
 _MERGES = "merges"
 
@@ -35,12 +42,23 @@ LARGE_GROUP = 100_000
 
 _SITE_KEY = ("latitude", "longitude", "_alone")
 _VENUE_KEY = ("_name", "_address")
+# What a merge may change in a row that it keeps.
+_MERGED_COLUMNS = {
+    "restaurants": ("uuid", "rating"),
+    "menu_items": ("restaurant_id",),
+    "rating_log": ("restaurant_uuid",),
+}
+
+# The id map by survivor. Entries under a survivor that has gone itself are never asked for again.
+ABSORBED = Index("absorbed_ids", "survivor_id", {"id_map": lambda _, rows: rows}, lambda entries: entries.distinct())
+INDEXES = (ABSORBED, *(keys.index for keys in KEYS.values()))
 
 
 def merge_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge by point, then by name and address. Returns the remaining restaurants with their menu sizes."""
     catalog = Catalog(spark, new_folder(spark, "catalog")).adopt(data_dir, CATALOG_TABLES)
-    merge(catalog)
+    with catalog.transaction() as changes:
+        merge_tables(changes)
     return overview(catalog.snapshot())
 
 
@@ -115,9 +133,10 @@ def transitive_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge(catalog: Catalog, menus_per_restaurant: bool = False) -> None:
-    """Merge duplicates and publish restaurants, menus, ratings and the id map together."""
+    """Merge duplicates and publish restaurants, menus, ratings and the id map together, indexed for the next merge."""
     with catalog.transaction() as changes:
         merge_tables(changes, menus_per_restaurant)
+        refresh_indexes(changes, INDEXES)
 
 
 def merge_load(catalog: Catalog, restaurants: DataFrame, load_name: str) -> None:
@@ -126,87 +145,199 @@ def merge_load(catalog: Catalog, restaurants: DataFrame, load_name: str) -> None
         mark = f"merge of {load_name}"
         if mark in changes.marks:
             return
+        refresh_indexes(changes, INDEXES if _MERGES in changes.marks else ())
         highest = changes.append("restaurants", restaurants).agg(F.max("id")).first()[0] or 0
-        loading.use_up(changes, "restaurants", max(0, highest - loading.last_id(changes, "restaurants")))
+        id_ranges.use_up(changes, "restaurants", max(0, highest - id_ranges.last_id(changes, "restaurants")))
         merge_tables(changes)
         changes.marks[mark] = changes.marks[_MERGES]
 
 
 def merge_tables(changes: Transaction, menus_per_restaurant: bool = False) -> None:
-    """The merge as a step of a larger transaction. Only folders that hold a changed row are written again.
+    """The merge as a step of a larger transaction.
 
     Menus and ratings follow the lasting ``id_map``, so rows of restaurants that an earlier merge removed
     still reach their present survivor. ``former_uuids`` does the same for menu records yet to come.
     """
-    merge_no = changes.marks[_MERGES] = changes.marks.get(_MERGES, 0) + 1
-    restaurants = changes.read("restaurants")
-    assigned, _ = concurrently(
-        changes.spark,
-        lambda: materialize(assign_survivors(restaurants).where(F.col("group_size") > 1)),
-        # The rows with the highest ids may be about to go.
-        lambda: loading.remember_last_ids(changes),
-    )
-    removed = assigned.where(F.col("id") != F.col("survivor_id"))
-    forwards = removed.select(F.col("id").alias("survivor_id"), F.col("survivor_id").alias("next_id"))
-    has_duplicates = not assigned.isEmpty()
-
-    def extend_map(name: str, entries: DataFrame) -> None:
-        """Add a merge's entries to a map, and forward the earlier ones whose survivor it removed."""
-        earlier = lookup(changes.read(name), forwards, "survivor_id")
-        forwarded = earlier.withColumn("survivor_id", F.coalesce("next_id", "survivor_id")).drop("next_id")
-        changes.replace(name, forwarded.unionByName(entries))
-
-    if has_duplicates:
-        extend_map("id_map", removed.select("id", "survivor_id", F.lit(merge_no).alias("removed_by_merge")))
-    id_map = changes.read("id_map")
-
-    def remember_uuids() -> None:
-        if has_duplicates:
-            members = restaurants.select("id", "uuid").join(assigned, "id")
-            extend_map("former_uuids", members.select("uuid", "survivor_id").distinct())
-
-    def edit_menus() -> None:
+    menu_reader = "merge within restaurants" if menus_per_restaurant else "merge"
+    readers = {"restaurants": "merge", "menu_items": menu_reader, "rating_log": "merge"}
+    changes.marks[_MERGES] = changes.marks.get(_MERGES, 0) + 1
+    if any(changes.backlog(table, reader) for table, reader in readers.items()):
+        _Merge(changes, readers, menus_per_restaurant).run()
+    for table, reader in readers.items():
+        changes.catch_up(table, reader)
+
+
+class _Merge:
+    """One merge. It reads the tables as they were ``before`` it, so its steps can run side by side."""
+
+    def __init__(self, changes: Transaction, readers: dict[str, str], menus_per_restaurant: bool):
+        self.changes, self.before, self.merge_no = changes, changes.so_far(), changes.marks[_MERGES]
+        self.menu_key = ["restaurant_id", "uuid"] if menus_per_restaurant else ["uuid"]
+        self.staged: list[DataFrame] = []
+        # A table that was never merged has no arrivals, and is looked at as a whole.
+        self.arrivals = {
+            table: changes.read(table, changes.backlog(table, reader))
+            for table, reader in readers.items()
+            if changes.is_followed(table, reader)
+        }
+
+    def run(self) -> None:
+        spark, measure_ids = self.changes.spark, partial(id_ranges.measure_ids, self.changes)
+        if self.arrivals:
+            # The indexes speak of id ranges, so their width must be known first.
+            measure_ids()
+        (members, n_members), _ = concurrently(spark, self._regroup, measure_ids)
+        # The rows that earlier merges have put under these members, each with its survivor from now on.
+        onward = members.select(F.col("id").alias("survivor_id"), F.col("survivor_id").alias("next_id"))
+        earlier = lookup(ABSORBED.look_up(self.before, onward), onward, "survivor_id")
+        steps = [
+            lambda: self._edit_menus(members),
+            lambda: self._edit_restaurants_and_ratings(members, earlier, n_members),
+        ]
+        if n_members:
+            steps += [lambda: self._extend_id_map(members, earlier), lambda: self._remember_uuids(members, onward)]
+        concurrently(spark, *steps)
+        release(members, *self.staged)
+
+    def _regroup(self) -> tuple[DataFrame, int]:
+        """The members of all groups of duplicates, as :func:`assign_survivors` gives them, and their number."""
+        restaurants = self._rows_in_question(
+            "restaurants",
+            ["name", "address", "rating", "latitude", "longitude"],
+            lambda keys, arrivals: keys.keys_of(arrivals, "point", "spelling"),
+        )
+        return materialize_counted(assign_survivors(restaurants).where(F.col("group_size") > 1))
+
+    def _extend_id_map(self, members: DataFrame, earlier: DataFrame) -> None:
+        entries = _removed(members).select("id", "survivor_id", F.lit(self.merge_no).alias("removed_by_merge"))
+        self._extend_map("id_map", entries, earlier, by="id")
+
+    def _remember_uuids(self, members: DataFrame, onward: DataFrame) -> None:
+        uuids = id_ranges.read_around(self.before, "restaurants", members).select("id", "uuid").join(members, "id")
+        earlier = lookup(id_ranges.read_around(self.before, "former_uuids", _removed(members)), onward, "survivor_id")
+        self._extend_map("former_uuids", uuids.select("uuid", "survivor_id").distinct(), earlier, by="survivor_id")
+
+    def _extend_map(self, name: str, entries: DataFrame, earlier: DataFrame, by: str) -> None:
+        """Add a merge's entries to a map, and forward the earlier ones whose survivor it has removed."""
+        outdated = earlier.where(F.col("next_id") != F.col("survivor_id"))
+        if self.before.has(name) and not outdated.isEmpty():
+            forwarded = outdated.withColumn("survivor_id", F.col("next_id")).select(entries.columns)
+            id_ranges.put_rows(self.changes, name, entries.union(forwarded), replaced=outdated, by=by)
+        else:
+            id_ranges.put_rows(self.changes, name, entries, replaced=None, by=by)
+
+    def _with_venue_id(self, rows: DataFrame, members: DataFrame) -> DataFrame:
+        """Add the id of the row that stands for each ``restaurant_id`` after this merge."""
+        earlier_map = id_ranges.read_around(self.before, "id_map", rows, "restaurant_id")
+        rows = rows.withColumn("venue_id", F.col("restaurant_id"))
+        for id_map in (earlier_map, _removed(members)):
+            mapped = lookup(rows, id_map.select(F.col("id").alias("venue_id"), "survivor_id"), "venue_id")
+            rows = mapped.withColumn("venue_id", F.coalesce("survivor_id", "venue_id")).drop("survivor_id")
+        return rows
+
+    def _rows_in_question(
+        self, table: str, columns: list[str], wanted: Callable[[TableKeys, DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Some columns of the rows with any key that is ``wanted`` for the arrivals, or at first of all rows."""
+        if table not in self.arrivals:
+            return self.before.read(table).select("id", *columns)
+        keys = KEYS[table]
+        rows = keys.rows_with(self.before, wanted(keys, self.arrivals[table]), *keys.kinds)
+        return self._staged(rows.select("id", *columns))
+
+    def _staged(self, rows: DataFrame) -> DataFrame:
+        self.staged.append(written := materialize(rows))
+        return written
+
+    def _edit_menus(self, members: DataFrame) -> None:
+        def wanted(keys: TableKeys, arrivals: DataFrame) -> DataFrame:
+            # Within restaurants, a row that moves may turn out to be a copy of one that its survivor has.
+            parents = members if "restaurant_id" in self.menu_key else _removed(members)
+            by_parent = keys.keys_of(parents.select(F.col("id").alias("restaurant_id")), "parent")
+            return keys.keys_of(arrivals, "uuid", "id without uuid").union(by_parent)
+
         # What changes is worked out from three columns, so the wide rows are only joined by id.
-        menu = move_menu_items(changes.read("menu_items").select("id", "uuid", "restaurant_id"), id_map)
-        key = ["restaurant_id", "uuid"] if menus_per_restaurant else ["uuid"]
-        firsts = menu.where(F.col("uuid").isNotNull()).groupBy(*key).agg(F.min("id").alias("first_id"))
-        edits = materialize(
-            lookup(menu, firsts, key, nulls_match=True)
-            .withColumn("is_copy", F.col("id") > F.col("first_id"))
-            .where(F.col("is_copy") | F.col("moved"))
-            .select("id", F.struct("is_copy", "restaurant_id").alias("menu edit"))
+        menu = self._rows_in_question("menu_items", ["uuid", "restaurant_id"], wanted)
+        moved = self._with_venue_id(menu, members).withColumns(
+            {"moved": F.col("venue_id") != F.col("restaurant_id"), "restaurant_id": F.col("venue_id")}
         )
-        edit = F.col("menu edit")
-
-        def edited(rows: DataFrame) -> DataFrame:
-            kept = rows.join(edits, "id", "left").where(~edit.is_copy.eqNullSafe(True))
-            return kept.withColumn("restaurant_id", F.coalesce(edit.restaurant_id, "restaurant_id"))
-
-        changes.edit("menu_items", edits, edited)
-        release(edits)
-
-    def edit_restaurants_and_ratings() -> None:
-        if has_duplicates:
-            changes.edit("restaurants", assigned, lambda rows: merged_restaurants(rows, assigned))
-        absorbing = id_map.select(F.col("survivor_id").alias("id")).distinct()
-        survivors = changes.read("restaurants").join(absorbing, "id", "left_semi")
-        merged_uuids = survivors.select("id", F.col("uuid").alias("merged_uuid"))
-        ratings = changes.read("rating_log").withColumn("old_uuid", F.col("restaurant_uuid"))
-        edits = materialize(
-            with_merged_uuids(ratings, id_map, merged_uuids)
-            .where(~F.col("restaurant_uuid").eqNullSafe(F.col("old_uuid")))
-            .select("id", F.col("restaurant_uuid").alias("new_uuid"))
+        firsts = moved.where(F.col("uuid").isNotNull()).groupBy(*self.menu_key).agg(F.min("id").alias("first_id"))
+        edits = (
+            lookup(moved, firsts, self.menu_key, nulls_match=True)
+            .withColumn(IS_REMOVED, (F.col("id") > F.col("first_id")).eqNullSafe(True))
+            .where(F.col(IS_REMOVED) | F.col("moved"))
         )
+        self._edit_if_any("menu_items", edits)
+
+    def _edit_restaurants_and_ratings(self, members: DataFrame, earlier: DataFrame, n_members: int) -> None:
+        updates = self._staged(survivor_updates(members))
+        values = {
+            "uuid": F.col("merged_uuid"),
+            "rating": F.col("merged_rating"),
+            IS_REMOVED: F.col("id") != F.col("survivor_id"),
+        }
+        edits = members.select("id", "survivor_id").join(updates, "id", "left").withColumns(values)
+        steps = [lambda: self._edit("restaurants", edits)] if n_members else []
+        concurrently(self.changes.spark, lambda: self._edit_ratings(members, earlier, updates), *steps)
+
+    def _edit_ratings(self, members: DataFrame, earlier: DataFrame, updates: DataFrame) -> None:
+        def wanted(keys: TableKeys, arrivals: DataFrame) -> DataFrame:
+            regrouped = members.select("id").union(earlier.select("id"))
+            return keys.keys_of(arrivals.select("restaurant_id").union(regrouped), "parent")
+
+        ratings = self._rows_in_question("rating_log", ["restaurant_id", "restaurant_uuid"], wanted)
+        ratings = self._with_venue_id(ratings, members)
+        merged_uuids = updates.select(F.col("id").alias("venue_id"), "merged_uuid")
+        if self.before.has("id_map"):
+            # A rating may also have come for a venue that an earlier merge made and this one leaves alone.
+            untouched = ratings.select("venue_id").distinct().join(merged_uuids, "venue_id", "left_anti")
+            absorbing = ABSORBED.look_up(self.before, untouched.select(F.col("venue_id").alias("survivor_id")))
+            venues = self._staged(absorbing.select(F.col("survivor_id").alias("id")).distinct())
+            stored = id_ranges.read_around(self.before, "restaurants", venues)
+            merged_uuids = merged_uuids.union(stored.join(venues, "id", "left_semi").select("id", "uuid"))
+
+        outdated = lookup(ratings, merged_uuids, "venue_id", "inner").where(
+            ~F.col("restaurant_uuid").eqNullSafe(F.col("merged_uuid"))
+        )
+        values = {"restaurant_uuid": F.col("merged_uuid"), IS_REMOVED: F.lit(False)}
+        self._edit_if_any("rating_log", outdated.withColumns(values))
+
+    def _edit_if_any(self, table: str, edits: DataFrame) -> None:
+        staged, count = materialize_counted(edits.select("id", IS_REMOVED, *_MERGED_COLUMNS[table]))
+        if count:
+            self._edit(table, staged)
+        release(staged)
 
-        def rekeyed(rows: DataFrame) -> DataFrame:
-            uuid = F.coalesce("new_uuid", "restaurant_uuid")
-            return rows.join(edits, "id", "left").withColumn("restaurant_uuid", uuid)
+    def _edit(self, table: str, edits: DataFrame) -> None:
+        edits = edits.select("id", IS_REMOVED, *_MERGED_COLUMNS[table])
+        id_ranges.edit_rows(self.changes, table, edits, history=f"displaced_{table}", edit_no=self.merge_no)
 
-        changes.edit("rating_log", edits, rekeyed)
-        release(edits)
 
-    concurrently(changes.spark, remember_uuids, edit_menus, edit_restaurants_and_ratings)
-    release(assigned)
+def _removed(members: DataFrame) -> DataFrame:
+    return members.where(F.col("id") != F.col("survivor_id"))
+
+
+def as_loaded(tables: Snapshot, table: str) -> DataFrame:
+    """One of the three tables as it would be had there never been a merge."""
+    rows, columns = tables.read(table), _MERGED_COLUMNS[table]
+    if not tables.has(f"displaced_{table}"):
+        return rows
+    displaced = tables.read(f"displaced_{table}")
+    removed = displaced.where(F.col(IS_REMOVED)).drop(IS_REMOVED, EDIT_NO)
+    firsts = displaced.groupBy("id").agg(F.min_by(F.struct(*columns), EDIT_NO).alias("first values"))
+    first = F.col("first values")
+    return (
+        rows.unionByName(removed, allowMissingColumns=True)
+        .join(firsts, "id", "left")
+        .withColumns({name: F.when(first.isNull(), F.col(name)).otherwise(first[name]) for name in columns})
+        .drop("first values")
+    )
+
+
+def forget_merges(changes: Transaction) -> None:
+    """Drop what merges have remembered, once the three tables are as loaded again."""
+    for name in ("id_map", "former_uuids", *(f"displaced_{table}" for table in CATALOG_TABLES)):
+        changes.drop(name)
 
 
 def overview(tables: Snapshot) -> DataFrame:
@@ -284,14 +415,6 @@ def _stream_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.record_batch({"survivor_id": [survivor_id], "merged_uuid": [digest.hexdigest()]})
 
 
-def merged_restaurants(restaurants: DataFrame, assigned: DataFrame) -> DataFrame:
-    """The survivors with all their columns; only ``uuid`` and ``rating`` change."""
-    survivors = restaurants.join(assigned.where(F.col("id") != F.col("survivor_id")).select("id"), "id", "left_anti")
-    updated = survivors.join(survivor_updates(assigned), "id", "left")
-    changes = {"uuid": F.coalesce("merged_uuid", "uuid"), "rating": F.coalesce("merged_rating", "rating")}
-    return updated.withColumns(changes).select(*restaurants.columns)
-
-
 def with_survivor_id(rows: DataFrame, id_map: DataFrame) -> DataFrame:
     """Add the ``survivor_id`` that the map gives for each row's ``restaurant_id``, or null."""
     return lookup(rows, id_map.select(F.col("id").alias("restaurant_id"), "survivor_id"), "restaurant_id")
