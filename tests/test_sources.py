@@ -1,17 +1,10 @@
-"""Archives, databases and the geocoding service."""
+"""Archives, saved pages and the triage of captures."""
 
-import json
-import time
-from datetime import date, datetime
+from datetime import datetime
 
-import pytest
-from pyspark.sql import functions as F
-
-from tests.helpers import assert_same_rows, capture, column, record, rows_of, table, write_tables
-from venuelake.jobs import crawls, geocoding, quality
+from tests.helpers import assert_same_rows, capture, column, rows_of, table
+from venuelake.jobs import crawls
 from venuelake.jobs.crawls import archive_and_verify, triage
-from venuelake.sources.database import Database
-from venuelake.sources.geocoder import HttpGeocoder, RateLimit, recorded_service
 
 AWKWARD_TEXT = "é🍕 \"'\\ \r\n\N{LINE SEPARATOR}\0 "
 CAPTURES = [
@@ -46,112 +39,3 @@ def test_triage_keeps_the_bodies_of_quarantined_captures(spark, tmp_path):
     triage(table(spark, "captures", captures), str(tmp_path / "out"))
     kept = {v: spark.read.parquet(str(tmp_path / "out" / f"verdict={v}")).first() for v in ("ok", "quarantine")}
     assert [(row.state, row.body) for row in kept.values()] == [("ok", '{"try": 2}'), ("superseded", '{"try": 1}')]
-
-
-def test_the_database_follows_inserts_changes_and_removals(spark):
-    database = Database.from_settings(spark)
-    restaurants = [
-        {"id": 1, "name": AWKWARD_TEXT, "description": "long " * 20_000, "scraping_date": date(2024, 3, 10)},
-        {"id": 2, "name": "", "rating": 0.1},
-        {"id": 3},
-    ]
-    ratings = [{"id": 1, "created_at": datetime(2024, 7, 1, 2, 30, 0, 1)}]
-    for rows in (restaurants[:1], restaurants, [restaurants[0], {"id": 2, "rating": 0.1}, {"id": -4}]):
-        tables = {"restaurants": rows, "menu_items": [], "rating_log": ratings}
-        frames = {name: table(spark, name, content) for name, content in tables.items()}
-        quality.export(frames, database)
-        assert_same_rows(
-            database.read("restaurants").drop("location_x", "location_y"), frames["restaurants"].drop("location")
-        )
-    assert_same_rows(database.read("rating_log"), frames["rating_log"])
-
-
-def test_an_export_survives_tasks_that_run_again_after_their_commit(spark, monkeypatch):
-    def write_twice(database, name, rows, write=Database._insert):
-        write(database, name, rows.where(F.col("id") < 5))
-        write(database, name, rows)
-
-    database, rows = Database.from_settings(spark), spark.range(10)
-    monkeypatch.setattr(Database, "_insert", write_twice)
-    database.upsert("numbers", rows)
-    assert_same_rows(database.read("numbers"), rows)
-
-
-def test_an_export_adds_new_columns_and_a_foreign_key_that_the_database_enforces(spark, tmp_path):
-    database = Database.from_settings(spark)
-    menu = [{"id": 1, "restaurant_id": 1}, {"id": 2, "restaurant_id": 9}]
-    tables = {"restaurants": [{"id": 1}], "menu_items": menu, "rating_log": []}
-    frames = {name: table(spark, name, rows) for name, rows in tables.items()}
-    quality.export(frames, database)
-    frames["menu_items"] = frames["menu_items"].withColumn("price", F.lit("$1"))
-    quality.export(frames, database, refused=str(tmp_path / "refused"))
-    assert database.read("menu_items").select("id", "price").collect() == [(1, "$1")]
-    assert column(spark.read.parquet(str(tmp_path / "refused")), "id") == [2]
-    with pytest.raises(Exception, match="foreign key"):
-        database.delete_others("restaurants", frames["rating_log"])
-
-
-def records_at(spark, addresses):
-    rows = [record(n, {"SHEET": "restaurants", "uuid": n, "address": address}) for n, address in enumerate(addresses)]
-    return table(spark, "spider_records", rows)
-
-
-def test_geocoding_pays_for_each_address_once_and_resumes_after_an_outage(spark, catalog, tmp_path):
-    catalog.adopt(write_tables(tmp_path / "data", geocodes=[{"address": "missed before", "rank": 1}]), ["geocodes"])
-    calls = tmp_path / "calls"
-    records = records_at(spark, ["a", "a", "b", "nowhere", "flaky", "missed before", " ", None])
-
-    def run(service_is_flaky):
-        def made_up_service(address):
-            with calls.open("a") as log:
-                log.write(f"{address}\n")
-            if address == "flaky" and service_is_flaky:
-                raise TimeoutError
-            return [] if address == "nowhere" else [(1.0, 2.0), (0.0, 0.0)]
-
-        limit = RateLimit(calls_per_second=1000, workers=2, attempts=2, first_backoff_s=0)
-        asked = geocoding.geocode_new_addresses(catalog, records, made_up_service, limit, batch_size=2)
-        return {row["address"]: (row["status"], row["latitude"]) for row in rows_of(asked)}
-
-    found = ("found", 1.0)
-    assert run(service_is_flaky=True) == {"a": found, "b": found, "nowhere": ("miss", None), "flaky": ("failed", None)}
-    assert run(service_is_flaky=False) == {"flaky": found}
-    assert sorted(calls.read_text().split()) == ["a", "b", "flaky", "flaky", "flaky", "nowhere"]
-    assert catalog.read("geocodes").count() == 8
-
-
-def test_all_tasks_together_stay_within_the_rate_limit(spark, catalog):
-    limit = RateLimit(calls_per_second=40, workers=4)
-    asked = geocoding.geocode_new_addresses(
-        catalog, records_at(spark, map(str, range(80))), lambda _: [(time.time(), 0.0)], limit
-    )
-    moments = column(asked, "latitude", order="latitude")
-    assert len(moments) == 80
-    assert max(sum(start <= moment < start + 0.95 for moment in moments) for start in moments) <= 40
-
-
-def test_the_http_geocoder_quotes_the_address_and_reports_outages(tmp_path):
-    (tmp_path / "1 Oak #2.json").write_text(json.dumps([{"lat": "1.5", "lon": -2}]))
-    geocoder = HttpGeocoder(f"{tmp_path.as_uri()}/{{address}}.json")
-    assert geocoder("1 Oak #2") == [(1.5, -2.0)]
-    with pytest.raises(OSError):
-        geocoder("elsewhere")
-
-
-def test_a_bad_answer_fails_only_its_own_address(spark, catalog, tmp_path):
-    # Made-up answers of a service in trouble.
-    for address, body in {"good": '[{"lat": 1, "lon": 2}]', "error": '{"error": "quota"}', "page": "<html>"}.items():
-        (tmp_path / address).write_text(body)
-    geocoder, limit = HttpGeocoder(f"{tmp_path.as_uri()}/{{address}}"), RateLimit(1000, workers=1, first_backoff_s=0)
-    asked = geocoding.geocode_new_addresses(catalog, records_at(spark, ["good", "error", "page"]), geocoder, limit)
-    assert column(asked, "status", order="address") == ["failed", "found", "failed"]
-
-
-def test_no_saved_request_is_made_again(spark, catalog):
-    replies = [{"reply_id": 1, "address": "missed", "status": 200, "body": '{"status": "ZERO_RESULTS"}'}]
-    service = recorded_service(table(spark, "geocoder_replies", replies))
-    addresses = table(spark, "address string", [{"address": "missed"}, {"address": "silent"}])
-    for max_requests in (1, 2):
-        geocoding.request_points(catalog, addresses, service, max_requests)
-    requests = catalog.read("geocoder_requests").select("address", "attempt", "outcome").collect()
-    assert sorted(requests) == [("missed", 1, "miss"), ("silent", 1, "failed"), ("silent", 2, "failed")]

@@ -1,4 +1,4 @@
-"""Auditing and tidying the stored tables, and handing them to a relational database."""
+"""Auditing and tidying the stored tables."""
 
 from collections.abc import Mapping
 from functools import reduce
@@ -8,12 +8,9 @@ from pyspark.sql import functions as F
 
 from venuelake.functions import geo, hours, strict_json, text
 from venuelake.functions.columns import let
-from venuelake.jobs import loading, merging
 from venuelake.operators.relational import lookup
-from venuelake.schemas import CATALOG_TABLES, SCHEMAS
-from venuelake.sources.catalog import Catalog
-from venuelake.sources.database import Database, row_digest
-from venuelake.sources.workspace import materialize, new_folder
+from venuelake.schemas import SCHEMAS
+from venuelake.sources.workspace import new_folder
 
 # The JSON columns of each table, and the shape that each must have (None for any).
 JSON_RULES = {
@@ -104,66 +101,6 @@ def repair_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     return repaired.withColumn("repaired", F.array(*columns) != F.col("before")).drop("before")
 
 
-def database_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the three tables to the session's database, and return the restaurants as it then holds them."""
-    database = Database.from_settings(spark)
-    export(
-        {name: spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet") for name in CATALOG_TABLES},
-        database,
-    )
-    restaurants = database.read("restaurants").select(
-        *("id", "provider", "uuid", "name", "address", "description", "rating", "scraping_date", "latitude"),
-        *("longitude", "location_x", "location_y", "types", "url", "open_closed_time", "images"),
-    )
-    for table, column in (("menu_items", "menu_rows"), ("rating_log", "rating_rows")):
-        counts = database.read(table).groupBy(F.col("restaurant_id").alias("id")).agg(F.count("*").alias(column))
-        restaurants = restaurants.join(counts, "id", "left").fillna({column: 0})
-    return restaurants
-
-
-def sync_database(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the tables, load and merge the records with their new fields, and export again under a foreign key.
-
-    Returns what the database held before or holds after, row by row, with the ``action`` taken and the
-    row's filled added columns as ``extras``.
-    """
-    records = spark.read.schema(SCHEMAS["spider_records"]).parquet(f"{data_dir}/spider_records.parquet")
-    catalog = Catalog(spark, new_folder(spark, "catalog")).adopt(data_dir, [*CATALOG_TABLES, "geocodes"])
-    database = Database.from_settings(spark)
-    export({name: catalog.read(name) for name in CATALOG_TABLES}, database, new_folder(spark, "refused"))
-    digests = {name: row_digest(database.read(name).columns) for name in CATALOG_TABLES}
-    before = {name: materialize(database.read(name).select("id", digests[name].alias("before"))) for name in digests}
-
-    with catalog.transaction() as changes:
-        loading.load_tables(changes, records, widen=True)
-        merging.merge_tables(changes)
-    tables = catalog.snapshot()
-    export({name: tables.read(name) for name in CATALOG_TABLES}, database, new_folder(spark, "refused"))
-
-    action = (
-        F.when(F.col("before").isNull(), "inserted")
-        .when(F.col("after").isNull(), "deleted")
-        .when(F.col("before") != F.col("after"), "updated")
-        .otherwise("kept")
-    )
-
-    def compared(name: str) -> DataFrame:
-        added = loading.added_names(tables, name)
-        cells = [F.when(F.col(column) != "", F.concat(F.lit(f"{column}="), column)) for column in added]
-        extras = F.sort_array(F.array_compact(F.array(*cells).cast("array<string>")))
-        shown = ["uuid"] if name == "restaurants" else ["uuid", "restaurant_id", "restaurant_uuid"]
-        after = database.read(name).select("id", digests[name].alias("after"), *shown, extras.alias("extras"))
-        return before[name].join(after, "id", "full").withColumns({"table_name": F.lit(name), "action": action})
-
-    restaurants, menu, ratings = map(compared, CATALOG_TABLES)
-    return (
-        menu.unionByName(ratings)
-        .unionByName(restaurants, allowMissingColumns=True)
-        .withColumn("extras", F.coalesce("extras", F.array()))
-        .select("table_name", "id", "action", "uuid", "restaurant_id", "restaurant_uuid", "extras")
-    )
-
-
 def audit_json(tables: Mapping[str, DataFrame], report: str) -> DataFrame:
     """Write every failing JSON value to a new folder, with its id and rule. Returns a summary per column."""
     failures = json_failures(tables)
@@ -171,37 +108,6 @@ def audit_json(tables: Mapping[str, DataFrame], report: str) -> DataFrame:
     return json_summary(tables, failures.sparkSession.read.schema(failures.schema).parquet(report))
 
 
-def export(tables: Mapping[str, DataFrame], database: Database, refused: str | None = None) -> None:
-    """Make the database's three tables equal these. ``location`` becomes ``location_x`` and ``location_y``.
-
-    Given a new folder ``refused``, menus get a foreign key to restaurants, and the menu rows that it would
-    refuse are written there instead. Parents are written first and deleted last, so the key holds throughout.
-    """
-    coordinates = {"location_x": F.col("location.x"), "location_y": F.col("location.y")}
-    wanted = {name: tables[name] for name in CATALOG_TABLES}
-    wanted["restaurants"] = tables["restaurants"].withColumns(coordinates).drop("location")
-    for name, rows in wanted.items():
-        database.prepare(name, rows.schema)
-    filled = [name for name in CATALOG_TABLES if database.id_range(name)]
-
-    if refused:
-        parents = tables["restaurants"].select(F.col("id").alias("restaurant_id"), F.lit(True).alias("has parent"))
-        menu = lookup(tables["menu_items"], parents, "restaurant_id")
-        dangles = F.col("restaurant_id").isNotNull() & F.col("has parent").isNull()
-        menu.where(dangles).drop("has parent").write.parquet(refused)
-        wanted["menu_items"] = menu.where(~dangles).drop("has parent")
-        if "menu_items" not in filled:
-            database.require_parent("menu_items", "restaurant_id", "restaurants")
-
-    for name, rows in wanted.items():
-        database.upsert(name, rows)
-    for name in reversed(filled):
-        database.delete_others(name, wanted[name])
-    if refused:
-        # Menus that were exported without the key can take it only now that none of them dangles.
-        database.require_parent("menu_items", "restaurant_id", "restaurants")
-
-
 def json_failures(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per value that breaks a ``rule``: ``null``, ``malformed`` or ``wrong_type``."""
 

@@ -1,43 +1,64 @@
-"""Mirroring tables into a relational database over JDBC, and reading them back."""
+"""Mirroring tables into a relational database over JDBC, and reading them back.
+
+The database keeps a digest of each range of ids that it was sent, in ``export_digests``. An export compares
+those with the rows' own, reads back only the ranges that differ, and sends only the rows that differ there:
+new ones as inserts, and changed ones through a staging table and one ``MERGE`` per range.
+
+A table is stored flat. ``location`` becomes ``location_x`` and ``location_y``, and a column of such a name gets the
+prefix ``added ``. Any other point ``p`` becomes ``p x`` and ``p y``. Columns for which the database has no room, or
+whose names are too long for it, travel together as the keys and values of one JSON column, ``MORE_FIELDS``.
+"""
 
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from typing import NamedTuple
 from urllib.parse import urlparse
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from venuelake.sources.workspace import is_local, materialize, new_folder, release
+from venuelake.sources.dialects import DIALECTS, Dialect
+from venuelake.sources.workspace import is_local, materialize_observed, new_folder, release
 
 URL_SETTING = "spark.venuelake.jdbc.url"
+MORE_FIELDS = "more fields"
+# The key in a text column's metadata that asks for the database's own ``json`` or ``point`` type.
+NATIVE_KIND = "native_kind"
 
-_COLUMN_TYPES = {
-    "bigint": "BIGINT",
-    "double": "DOUBLE PRECISION",
-    "date": "DATE",
-    "timestamp_ntz": "TIMESTAMP",
-    "string": "TEXT",
-}
-_MYSQL_TYPES = {"string": "LONGTEXT CHARACTER SET utf8mb4", "timestamp_ntz": "DATETIME(6)"}
-_DIALECT_TYPES = {"derby": {"string": "CLOB"}, "mysql": _MYSQL_TYPES, "mariadb": _MYSQL_TYPES}
+_DIGESTS = "export_digests"
 _SYNC_ATTEMPTS = 3
+_JSON_FORMAT = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "maxStringLen": "2000000000"}
+
+
+class _Difference(NamedTuple):
+    """What is left to do for a table once its new and changed rows are in: rows to delete, and digests to save."""
+
+    table: str
+    digests: dict[int, str | None]
+    rows: DataFrame
+    n_stale: int
 
 
 @dataclass(frozen=True)
 class Database:
-    """A JDBC database. ``properties`` holds what the connection needs besides the URL, such as the user."""
+    """A JDBC database. ``properties`` holds what the connection needs besides the URL, such as the user.
+
+    A digest covers ``2 ** range_bits`` consecutive ids. After changing that, export once with ``verify``.
+    """
 
     spark: SparkSession
     url: str
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
+    range_bits: int = 16
 
     @classmethod
-    def from_settings(cls, spark: SparkSession) -> "Database":
+    def from_settings(cls, spark: SparkSession, **options) -> "Database":
         """The database at ``spark.venuelake.jdbc.url``.
 
         A local session without that setting gets a new database embedded in its own process. That is
@@ -45,56 +66,64 @@ class Database:
         """
         url = spark.conf.get(URL_SETTING, None)
         if url:
-            return cls(spark, url)
+            return cls(spark, url, **options)
         if not is_local(spark):
             raise RuntimeError(f"set {URL_SETTING} to a database that every executor can reach")
         spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
-        return cls(spark, f"jdbc:derby:{urlparse(new_folder(spark, 'database')).path};create=true")
+        return cls(spark, f"jdbc:derby:{urlparse(new_folder(spark, 'database')).path};create=true", **options)
+
+    @property
+    def dialect(self) -> Dialect:
+        return DIALECTS.get(self.url.split(":")[1], Dialect())
 
-    def upsert(self, table: str, rows: DataFrame) -> None:
-        """Insert or update the rows, keyed by ``id``, that the table lacks or has with other values.
+    def sync(
+        self, tables: Mapping[str, DataFrame], from_ids: Mapping[str, int] | None = None, verify: bool = False
+    ) -> None:
+        """Make the database's tables, keyed by ``id``, equal these. Missing tables and columns are created first.
 
-        The table and any missing columns are created first. Only the difference is sent, so a repeated
-        export writes nothing and a stopped one resumes.
+        Rows are written in the tables' order and deleted in the reverse, so that a foreign key to an earlier table
+        holds throughout. A repeated export reads and writes nothing, and a stopped one resumes. ``from_ids``
+        restricts a table to the ranges from that of some id on. ``verify`` reads everything back whatever the
+        digests say, which repairs changes that others have made.
         """
-        self.prepare(table, rows.schema)
-        for attempts_left in reversed(range(_SYNC_ATTEMPTS)):
-            try:
-                return self._send_difference(table, rows)
-            except Py4JJavaError:
-                # A task that is lost just after its commit runs again and meets its own primary keys.
-                if not attempts_left:
-                    raise
+        differences = [self._put(name, rows, (from_ids or {}).get(name), verify) for name, rows in tables.items()]
+        for table, digests, rows, n_stale in filter(None, reversed(differences)):
+            if n_stale:
+                key = self.dialect.name("id")
+                with self._staged(rows.where(F.isnull("own digest")).select("id")) as staging:
+                    self._execute([f"DELETE FROM {table} WHERE {key} IN (SELECT {key} FROM {staging})"])
+            self._save_digests(table, digests)
+            release(rows)
 
-    def delete_others(self, table: str, rows: DataFrame) -> None:
-        """Delete the table's rows whose ``id`` is not among these."""
-        stale = materialize(self.read(table).select("id").join(rows, "id", "left_anti"))
-        if not stale.isEmpty():
-            with self._staged(stale) as staging, self._statement() as (statement, quote):
-                key = f"{quote}id{quote}"
-                statement.executeUpdate(f"DELETE FROM {table} WHERE {key} IN (SELECT {key} FROM {staging})")
-        release(stale)
-
-    def prepare(self, table: str, schema: StructType) -> None:
-        """Create the table, or add the columns that it lacks."""
-        types = _COLUMN_TYPES | _DIALECT_TYPES.get(self.url.split(":")[1], {})
-        with self._statement() as (statement, quote):
-            kinds = {column.name: types[column.dataType.simpleString()] for column in schema}
-            columns = {name: f"{quote}{name}{quote} {kind}" for name, kind in kinds.items()}
-            columns["id"] += " NOT NULL PRIMARY KEY"
-            try:
-                described = statement.executeQuery(f"SELECT * FROM {table} WHERE 1 = 0").getMetaData()
-            except Py4JJavaError:
-                statement.executeUpdate(f"CREATE TABLE {table} ({', '.join(columns.values())})")
-                return
-            present = {described.getColumnName(number + 1) for number in range(described.getColumnCount())}
-            for name, definition in columns.items():
-                if name not in present:
-                    statement.executeUpdate(f"ALTER TABLE {table} ADD COLUMN {definition}")
+    def range_start(self, row_id: int) -> int:
+        """The first id of the range that holds an id."""
+        return row_id >> self.range_bits << self.range_bits
+
+    def prepare(self, table: str, rows: DataFrame) -> DataFrame:
+        """Create a table for the rows, or add the columns that it lacks. Returns the rows as the table stores them."""
+        points = point_columns(rows.schema)
+        axes = {f"{point} {axis}": F.col(point)[axis] for point in points for axis in "xy"}
+        flat = rows.withColumns(axes).drop(*points).withColumnsRenamed(_stored_names(rows.schema))
+
+        present = self._columns(table)
+        missing = [name for name in flat.columns if name not in present and len(name) <= self.dialect.max_name_length]
+        # The last column is kept free for the fields that find no room.
+        own = {*present, *missing[: max(self.dialect.max_columns - 1 - len(present - {MORE_FIELDS}), 0)]}
+        if homeless := [name for name in flat.columns if name not in own]:
+            flat = flat.withColumn(MORE_FIELDS, F.nullif(F.to_json(F.struct(*homeless), _JSON_FORMAT), F.lit("{}")))
+            flat = flat.drop(*homeless)
+
+        new = {name: kind for name, kind in _kinds(flat.schema).items() if name not in present}
+        if present:
+            definitions = (self.dialect.definition(*column) for column in new.items())
+            self._execute(f"ALTER TABLE {table} ADD COLUMN {definition}" for definition in definitions)
+        else:
+            self._execute([self.dialect.create(table, new)])
+        return flat
 
     def require_parent(self, table: str, column: str, parent: str) -> None:
         """Make a column a foreign key to another table's ``id``, unless the table has a foreign key already."""
-        with self._statement() as (statement, quote):
+        with self._statement() as statement:
             connection = statement.getConnection()
             metadata = connection.getMetaData()
             stored_name = table.upper() if metadata.storesUpperCaseIdentifiers() else table
@@ -102,70 +131,193 @@ class Database:
             has_key = keys.next()
             keys.close()
             if not has_key:
-                reference = f"({quote}{column}{quote}) REFERENCES {parent} ({quote}id{quote})"
+                reference = f"({self.dialect.name(column)}) REFERENCES {parent} ({self.dialect.name('id')})"
                 statement.executeUpdate(f"ALTER TABLE {table} ADD FOREIGN KEY {reference}")
 
     def read(self, table: str) -> DataFrame:
-        """A table's rows, read in parallel by ranges of ``id``."""
+        """A table's rows as it stores them, read in parallel by ranges of ``id``."""
         low, high = self.id_range(table) or (0, 0)
-        options = {**self.properties, "fetchsize": "10000", "preferTimestampNTZ": "true"}
-        return self.spark.read.jdbc(self.url, table, "id", low, high, self.connections, properties=options)
-
-    def _send_difference(self, table: str, rows: DataFrame) -> None:
-        if not self.id_range(table):
-            return self._insert(table, rows)
-        held = self.read(table).select("id", row_digest(rows.columns).alias("held digest"))
-        held_digest = F.col("held digest")
-        differing = materialize(rows.join(held, "id", "left").where(~held_digest.eqNullSafe(row_digest(rows.columns))))
-        changed = differing.where(held_digest.isNotNull()).select(rows.columns)
-        if not changed.isEmpty():
-            # Rows are updated in place, because a foreign key would refuse to let a parent go for a moment.
-            with self._staged(changed) as staging, self._statement() as (statement, quote):
-                key = f"{quote}id{quote}"
-                source = f"FROM {staging} WHERE {staging}.{key} = {table}.{key}"
-                names = [f"{quote}{name}{quote}" for name in rows.columns if name != "id"]
-                values = ", ".join(f"{name} = (SELECT {staging}.{name} {source})" for name in names)
-                statement.executeUpdate(f"UPDATE {table} SET {values} WHERE {key} IN (SELECT {key} FROM {staging})")
-        self._insert(table, differing.where(held_digest.isNull()).select(rows.columns))
-        release(differing)
+        return self.spark.read.jdbc(self.url, table, "id", low, high, self.connections, properties=self._read_options)
+
+    def read_as(self, table: str, schema: StructType, *beside: Column) -> DataFrame:
+        """A table's rows with the columns that it was sent, under their own names, but without its points.
+
+        ``beside`` are further columns, computed from the rows as stored.
+        """
+        stored, renamed = self.read(table), _stored_names(schema)
+        present, points = set(stored.columns), point_columns(schema)
+        own, homeless, homeless_as_stored = [], StructType(), StructType()
+        for column in schema:
+            stored_name = renamed.get(column.name, column.name)
+            if stored_name in present:
+                own.append(F.col(stored_name).alias(column.name))
+            elif column.name not in points:
+                homeless.add(column.name, column.dataType)
+                homeless_as_stored.add(stored_name, column.dataType)
+        if homeless:
+            own.append(F.inline(F.array(F.from_json(MORE_FIELDS, homeless_as_stored, _JSON_FORMAT).cast(homeless))))
+        return stored.select(*own, *beside)
+
+    def read_ranges(self, table: str, schema: StructType, ranges: Iterable[int]) -> DataFrame:
+        """Some stored columns of some ranges of ids, with native types as text."""
+        query = f"({self.dialect.select(table, _kinds(schema))}) held"
+        key = self.dialect.name("id")
+        predicates = [f"{key} BETWEEN {first} AND {last}" for first, last in map(self._bounds, ranges)]
+        rows = self.spark.read.jdbc(self.url, query, predicates=predicates, properties=self._read_options)
+        return rows.coalesce(self.connections)
+
+    def id_range(self, table: str) -> tuple[int, int] | None:
+        """The lowest and highest id, or nothing for an empty table."""
+        with self._statement() as statement:
+            bounds = []
+            # On its own, each of the two is a look into the primary key's index.
+            for end in ("MIN", "MAX"):
+                result = statement.executeQuery(f"SELECT {end}({self.dialect.name('id')}) FROM {table}")
+                result.next()
+                bounds.append(result.getObject(1))
+        return None if None in bounds else tuple(map(int, bounds))
+
+    def _put(self, table: str, rows: DataFrame, from_id: int | None, verify: bool) -> _Difference | None:
+        """Insert and update the rows of the ranges whose digests differ."""
+        rows = self.prepare(table, rows)
+        digests = self._changed_ranges(table, rows, from_id, verify)
+        if not digests:
+            return None
+        # Until the ranges are done, a stopped export must not take them for either their old or their new state.
+        self._save_digests(table, dict.fromkeys(digests, "changing"))
+        rows = rows.where(self._range_no().isin(list(digests)))
+        for attempts_left in reversed(range(_SYNC_ATTEMPTS)):
+            try:
+                return _Difference(table, digests, *self._send_difference(table, rows, digests))
+            except Py4JJavaError:
+                # A task that is lost just after its commit runs again and meets its own primary keys.
+                if not attempts_left:
+                    raise
+
+    def _changed_ranges(self, table: str, rows: DataFrame, from_id: int | None, verify: bool) -> dict[int, str | None]:
+        """The ranges that differ, each with the digest that it should have, or none if it should be empty."""
+        if not self._columns(_DIGESTS):
+            columns = "table_name VARCHAR(128) NOT NULL, range_no BIGINT NOT NULL, digest VARCHAR(128)"
+            self._execute([f"CREATE TABLE {_DIGESTS} ({columns}, PRIMARY KEY (table_name, range_no))"])
+        query = f"(SELECT range_no, digest FROM {_DIGESTS} WHERE table_name = '{table}') saved"
+        saved = self.spark.read.jdbc(self.url, query, properties=self._read_options).toDF("range_no", "saved")
+        has_rows = self.id_range(table) is not None
+        if verify or not has_rows or saved.isEmpty():
+            held = self.read(table).select(self._range_no()) if has_rows else saved.select("range_no")
+            saved = saved.select("range_no").union(held).distinct().withColumn("saved", F.lit("unknown"))
+
+        # Sums do not depend on the order of the rows, and tasks add up their own before the shuffle.
+        hashed = rows.select(self._range_no().alias("range_no"), row_digest(rows.columns).alias("digest"))
+        sums = (F.sum(F.conv(F.substring("digest", at, 16), 16, 10).cast("decimal(20)")) for at in (1, 17))
+        own = hashed.groupBy("range_no").agg(F.concat_ws(" ", F.count("*"), *sums).alias("digest"))
+        differing = own.join(saved, "range_no", "full").where(~F.col("digest").eqNullSafe(F.col("saved")))
+        if from_id is not None:
+            differing = differing.where(F.col("range_no") >= from_id >> self.range_bits)
+        return dict(differing.select("range_no", "digest").collect())
+
+    def _send_difference(self, table: str, rows: DataFrame, ranges: Iterable[int]) -> tuple[DataFrame, int]:
+        """Send what the ranges lack. Returns the differing rows, and how many of them only the database has."""
+        kinds, digest = _kinds(rows.schema), row_digest(rows.columns)
+        held = self.read_ranges(table, rows.schema, ranges) if self.id_range(table) else rows.limit(0)
+        held_digests = held.select("id", digest.alias("held digest"))
+        compared = rows.withColumn("own digest", digest).join(held_digests, "id", "full")
+        # Values of a native type must be converted by the database, so there new rows are merged too.
+        is_plain = self.dialect.native_types.keys().isdisjoint(kinds.values())
+        is_stale, is_insert = F.isnull("own digest"), F.isnull("held digest") & F.lit(is_plain)
+        differing, seen = materialize_observed(
+            compared.where(~F.col("own digest").eqNullSafe(F.col("held digest"))),
+            stale=F.count_if(is_stale),
+            inserts=F.count_if(is_insert),
+            merged_ranges=F.collect_set(F.when(~is_stale & ~is_insert, self._range_no())),
+        )
+        if seen["merged_ranges"]:
+            with self._staged(differing.where(~is_stale & ~is_insert).select(rows.columns)) as staging:
+                for number in seen["merged_ranges"]:
+                    self._execute([self.dialect.merge(table, staging, kinds, *self._bounds(number))])
+        if seen["inserts"]:
+            self._insert(table, differing.where(is_insert).select(rows.columns))
+        return differing, seen["stale"]
+
+    def _save_digests(self, table: str, digests: Mapping[int, str | None]) -> None:
+        removals = [f"DELETE FROM {_DIGESTS} WHERE table_name = '{table}' AND range_no = {n}" for n in digests]
+        entries = [f"INSERT INTO {_DIGESTS} VALUES ('{table}', {n}, '{own}')" for n, own in digests.items() if own]
+        self._execute(removals + entries)
+
+    def _range_no(self) -> Column:
+        return F.shiftright("id", self.range_bits)
+
+    def _bounds(self, range_no: int) -> tuple[int, int]:
+        return range_no << self.range_bits, (range_no + 1 << self.range_bits) - 1
+
+    @property
+    def _read_options(self) -> dict[str, str]:
+        return {**self.properties, "fetchsize": "10000", "preferTimestampNTZ": "true"}
+
+    def _columns(self, table: str) -> set[str]:
+        """A table's columns, or none if there is no such table."""
+        with self._statement() as statement:
+            try:
+                described = statement.executeQuery(f"SELECT * FROM {table} WHERE 1 = 0").getMetaData()
+            except Py4JJavaError:
+                return set()
+            return {described.getColumnName(number + 1) for number in range(described.getColumnCount())}
 
     @contextmanager
     def _staged(self, rows: DataFrame) -> Iterator[str]:
-        """A new table of these rows for one statement to refer to."""
+        """A new table of these rows for a few statements to refer to."""
         staging = f"staging_{uuid.uuid4().hex[:12]}"
-        self.prepare(staging, rows.schema)
+        self._execute([self.dialect.create(staging, dict(rows.dtypes))])
         try:
             self._insert(staging, rows)
             yield staging
         finally:
-            with self._statement() as (statement, _):
-                statement.executeUpdate(f"DROP TABLE {staging}")
+            self._execute([f"DROP TABLE {staging}"])
 
     def _insert(self, table: str, rows: DataFrame) -> None:
         options = {**self.properties, "batchsize": "10000", "numPartitions": str(self.connections)}
         rows.write.jdbc(self.url, table, "append", options)
 
-    def id_range(self, table: str) -> tuple[int, int] | None:
-        """The lowest and highest id, or nothing for an empty table."""
-        with self._statement() as (statement, quote):
-            result = statement.executeQuery(f"SELECT MIN({quote}id{quote}), MAX({quote}id{quote}) FROM {table}")
-            result.next()
-            bounds = result.getLong(1), result.getLong(2)
-            return None if result.wasNull() else bounds
+    def _execute(self, statements: Iterable[str]) -> None:
+        """Run statements as one transaction."""
+        with self._statement() as statement:
+            connection = statement.getConnection()
+            connection.setAutoCommit(False)
+            try:
+                for text in statements:
+                    statement.executeUpdate(text)
+                connection.commit()
+            finally:
+                connection.rollback()
 
     @contextmanager
-    def _statement(self) -> Iterator[tuple]:
-        """A statement for what Spark's connector cannot say, and the database's identifier quote."""
+    def _statement(self) -> Iterator[JavaObject]:
+        """A statement for what Spark's connector cannot say."""
         java = self.spark._jvm.java
         properties = java.util.Properties()
         properties.putAll(dict(self.properties))
         connection = java.sql.DriverManager.getConnection(self.url, properties)
         try:
-            yield connection.createStatement(), connection.getMetaData().getIdentifierQuoteString()
+            yield connection.createStatement()
         finally:
             connection.close()
 
 
 def row_digest(columns: list[str]) -> Column:
-    """A digest that is equal exactly if all the columns are, with nulls equal to each other."""
-    return F.md5(F.to_json(F.struct(*columns), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}))
+    """A digest that is equal exactly if all the columns are, in any order. A column of nulls does not change it."""
+    return F.md5(F.to_json(F.struct(*sorted(columns)), _JSON_FORMAT))
+
+
+def point_columns(schema: StructType) -> list[str]:
+    return [column.name for column in schema if isinstance(column.dataType, StructType)]
+
+
+def _stored_names(schema: StructType) -> dict[str, str]:
+    """The names of the location's coordinates, and others for the columns that have those names themselves."""
+    if "location" not in point_columns(schema):
+        return {}
+    axes = {f"location {axis}": f"location_{axis}" for axis in "xy"}
+    return {name: f"added {name}" for name in schema.names if name.lower() in axes.values()} | axes
+
+
+def _kinds(schema: StructType) -> dict[str, str]:
+    return {column.name: column.metadata.get(NATIVE_KIND, column.dataType.simpleString()) for column in schema}
