@@ -1,9 +1,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import capture, column, record, write_tables
+from tests.helpers import capture, column, record, restaurant, write_tables
+from tests.test_geocoding import found
 from venuelake import cli
 from venuelake.jobs import streams
+from venuelake.jobs.record_tables import sheet_table
+from venuelake.sources.database import URL_SETTING, Database
 
 
 def test_commands_take_a_catalog_from_its_start_to_a_passing_audit(spark, catalog, tmp_path):
@@ -39,6 +42,31 @@ def test_commands_take_a_catalog_from_its_start_to_a_passing_audit(spark, catalo
     assert run("audit", "--report", tmp_path / "after") == 0
 
 
+def test_commands_stream_every_sheet_into_a_database_and_take_a_load_out_again(spark, catalog, tmp_path, settings):
+    payloads = [
+        restaurant("a", provider="grubhub", address="Oak", **{"scraping date": "2024-07-01"}),
+        restaurant("b", provider="yelp_com", address="Oak"),
+        {"SHEET": "offers", "uuid": "o"},
+    ]
+    data = write_tables(tmp_path / "data", spider_records=[record(n, payload) for n, payload in enumerate(payloads)])
+    (tmp_path / "Oak").write_text(found(1.0))
+    database = Database.from_settings(spark)
+
+    def run(command, *arguments):
+        with settings({URL_SETTING: database.url}):
+            assert cli.main([command, *arguments, "--catalog", catalog.root]) == 0
+        return sorted(database.read("restaurants").select("id", "latitude").collect())
+
+    service = f"{tmp_path.as_uri()}/{{address}}"
+    assert run("stream", "publish", "--inbox", f"{data}/spider_records*", "--url", service) == [(1, 1.0), (2, 1.0)]
+    assert column(database.read(sheet_table("offers")), "uuid") == ["o"]
+    run("merge")
+    assert run("export") == [(1, 1.0)]
+    run("retract", "--provider", "grubhub", "--first-date", "2024-07-01", "--last-date", "2024-07-01")
+    run("lay-out")
+    assert run("export", "--verify") == [(2, 1.0)]
+
+
 def test_a_stream_that_is_run_again_reads_no_file_twice(catalog, tmp_path):
     data = write_tables(tmp_path / "data", rating_log=[{"id": 1, "provider": "grubhub", "uuid": "a", "rating": 4.0}])
     command = ["stream", "ratings", "--catalog", catalog.root, "--inbox", f"{data}/rating_log*"]

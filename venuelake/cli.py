@@ -2,6 +2,7 @@
 
 import argparse
 from collections.abc import Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +16,12 @@ from venuelake.jobs import (
     ingestion,
     loading,
     merging,
+    publishing,
     quality,
     record_tables,
+    retraction,
     streams,
+    upkeep,
     venues,
 )
 from venuelake.jobs.crawls import read_archive
@@ -27,24 +31,28 @@ from venuelake.operators.records import within_run_limits
 from venuelake.providers import PROVIDERS
 from venuelake.schemas import CATALOG_TABLES, SCHEMAS
 from venuelake.session import build_session
-from venuelake.sources.catalog import Catalog
+from venuelake.sources.catalog import PARTITION_ROWS, Catalog
 from venuelake.sources.database import URL_SETTING, Database
-from venuelake.sources.geocoder import HttpGeocoder, RateLimit, http_service
+from venuelake.sources.geocoder import RateLimit, Service, http_service
 
 # Each stream's input table and job.
 STREAMS = {
     "records": ("spider_records", follow_records),
     "widening-records": ("spider_records", partial(follow_records, widen=True)),
+    "all-sheets": ("spider_records", partial(follow_records, widen=True, other_sheets=True)),
+    "publish": ("spider_records", publishing.follow_into_database),
     "crawl-health": ("captures", streams.watch_crawl_health),
     "assembly": ("captures", streams.assemble_restaurants),
     "ratings": ("rating_log", streams.track_current_ratings),
     "menus": ("menu_items", streams.dedup_menu),
 }
+# After these, the catalog's indexes are refreshed and its folders compacted if that is due.
+CHANGING_COMMANDS = ("ingest", "refresh", "load", "upsert", "sheets", "update", "merge", "retract", "geocode")
 
 
 def init_catalog(catalog: Catalog, options: argparse.Namespace) -> None:
     """Start a catalog from existing Parquet tables, without copying them."""
-    catalog.adopt(options.data, options.tables)
+    catalog.adopt(options.data, options.tables, options.partition_rows)
 
 
 def ingest_captures(catalog: Catalog, options: argparse.Namespace) -> None:
@@ -54,15 +62,13 @@ def ingest_captures(catalog: Catalog, options: argparse.Namespace) -> None:
 
 def refresh_catalog(catalog: Catalog, options: argparse.Namespace) -> None:
     """Load the captured pages of all providers, then merge duplicates."""
-    service = http_service(options.url, RateLimit(options.calls_per_second)) if options.url else None
-    ingestion.ingest(catalog, _captures(catalog, options), service=service, then_merge=True)
+    ingestion.ingest(catalog, _captures(catalog, options), service=_service(options), then_merge=True)
 
 
 def update_from_records(catalog: Catalog, options: argparse.Namespace) -> None:
     """Geocode the spider records' new addresses, load the records, and merge duplicates."""
     records = catalog.spark.read.schema(SCHEMAS["spider_records"]).parquet(f"{options.data}/spider_records.parquet")
-    service = http_service(options.url, RateLimit(options.calls_per_second))
-    ingestion.update_catalog(catalog, records, service, options.max_requests)
+    ingestion.update_catalog(catalog, records, _service(options), options.max_requests)
 
 
 def append_other_sheets(catalog: Catalog, options: argparse.Namespace) -> None:
@@ -74,7 +80,14 @@ def append_other_sheets(catalog: Catalog, options: argparse.Namespace) -> None:
 def append_records(catalog: Catalog, options: argparse.Namespace) -> None:
     """Append spider records to the restaurant, menu and rating tables."""
     records = catalog.spark.read.schema(SCHEMAS["spider_records"]).parquet(f"{options.data}/spider_records.parquet")
-    loading.load(catalog, within_run_limits(records) if options.run_limits else records, widen=options.widen)
+    loading.load(
+        catalog,
+        within_run_limits(records) if options.run_limits else records,
+        widen=options.widen,
+        other_sheets=options.all_sheets,
+        service=_service(options),
+        max_requests=options.max_requests,
+    )
     if options.replay_orphans:
         loading.replay_orphans(catalog)
 
@@ -91,11 +104,20 @@ def merge_catalog(catalog: Catalog, options: argparse.Namespace) -> None:
     merging.merge(catalog, options.menus_per_restaurant)
 
 
+def retract_loads(catalog: Catalog, options: argparse.Namespace) -> None:
+    """Withdraw what a provider loaded between two dates, and undo what that did to the merges."""
+    retraction.retract(catalog, options.provider, options.first_date, options.last_date, options.menus_per_restaurant)
+
+
+def lay_out_catalog(catalog: Catalog, _options: argparse.Namespace) -> None:
+    """Copy adopted tables into id ranges and bring all indexes up to date."""
+    upkeep.lay_out(catalog)
+
+
 def geocode_addresses(catalog: Catalog, options: argparse.Namespace) -> None:
     """Ask a geocoding service about new addresses, then place the restaurants that lack a point."""
     records = catalog.spark.read.schema(SCHEMAS["spider_records"]).parquet(f"{options.data}/spider_records.parquet")
-    limit = RateLimit(options.calls_per_second)
-    asked = geocoding.geocode_new_addresses(catalog, records, HttpGeocoder(options.url), limit)
+    asked = geocoding.work_off_backlog(catalog, records, _service(options), options.max_requests)
     asked.groupBy("status").count().show()
     geocoding.place_restaurants(catalog)
 
@@ -108,9 +130,10 @@ def audit_catalog(catalog: Catalog, options: argparse.Namespace) -> int:
 
 
 def export_catalog(catalog: Catalog, options: argparse.Namespace) -> None:
-    """Mirror the three tables into the database at the setting spark.venuelake.jdbc.url."""
-    database = Database(catalog.spark, catalog.spark.conf.get(URL_SETTING), connections=options.connections)
-    quality.export(_tables(catalog, CATALOG_TABLES), database, options.foreign_key)
+    """Mirror the three tables and every further sheet into the database at the setting spark.venuelake.jdbc.url."""
+    tables, database = publishing.published_tables(catalog.snapshot()), _database(catalog, options)
+    job = partial(publishing.export_native, output=options.native_types) if options.native_types else publishing.export
+    job(tables, database=database, refused=options.foreign_key, verify=options.verify)
 
 
 def archive_captures(catalog: Catalog, options: argparse.Namespace) -> None:
@@ -125,6 +148,10 @@ def follow_stream(catalog: Catalog, options: argparse.Namespace) -> None:
     reader = catalog.spark.readStream.schema(SCHEMAS[table])
     if options.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", options.files_per_batch)
+    if table == "spider_records":
+        job = partial(job, service=_service(options), max_requests=options.max_requests)
+    if options.job == "publish":
+        job = partial(job, database=_database(catalog, options))
     job(reader.parquet(options.inbox), catalog, options.every).awaitTermination()
 
 
@@ -138,6 +165,12 @@ def train_model(catalog: Catalog, options: argparse.Namespace) -> None:
         job(tables.read("restaurants"), tables.read("match_reviews"), options.output)
 
 
+def store_captures(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Add captures to a data folder that keeps them by provider and run, so that ingestion reads only new runs."""
+    fetched = spark.read.schema(SCHEMAS["captures"]).parquet(f"{options.data}/captures.parquet")
+    crawls.store_by_run(fetched, f"{options.output}/captures.parquet")
+
+
 def run_query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query on a data folder, and show or save its result."""
     result = all_queries()[options.name](spark, options.data)
@@ -147,6 +180,14 @@ def run_query(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show(truncate=60)
 
 
+def _service(options: argparse.Namespace) -> Service | None:
+    return http_service(options.url, RateLimit(options.calls_per_second)) if options.url else None
+
+
+def _database(catalog: Catalog, options: argparse.Namespace) -> Database:
+    return Database(catalog.spark, catalog.spark.conf.get(URL_SETTING), connections=options.connections)
+
+
 def _archive(catalog: Catalog) -> str:
     return f"{catalog.root}/archive"
 
@@ -167,8 +208,15 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, run, needs_data: bool = False) -> argparse.ArgumentParser:
+        def on_catalog(spark: SparkSession, given: argparse.Namespace) -> int | None:
+            catalog = Catalog(spark, given.catalog)
+            status = run(catalog, given)
+            if name in CHANGING_COMMANDS:
+                upkeep.maintain(catalog)
+            return status
+
         options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        options.set_defaults(run=lambda spark, given: run(Catalog(spark, given.catalog), given))
+        options.set_defaults(run=on_catalog)
         options.add_argument("--catalog", required=True, help="the catalog's folder")
         if needs_data:
             options.add_argument("--data", required=True, help="a folder of <table>.parquet inputs")
@@ -176,6 +224,8 @@ def build_parser() -> argparse.ArgumentParser:
 
     init = command("init", init_catalog, needs_data=True)
     init.add_argument("--tables", nargs="+", default=[*CATALOG_TABLES, "geocodes"])
+    init.add_argument("--partition-rows", type=int, default=PARTITION_ROWS, help="the least that a change rewrites")
+    command("lay-out", lay_out_catalog)
 
     ingesting, refreshing = command("ingest", ingest_captures), command("refresh", refresh_catalog)
     ingesting.add_argument("--provider", action="append", choices=list(PROVIDERS), help="default: all")
@@ -184,28 +234,26 @@ def build_parser() -> argparse.ArgumentParser:
 
     loading = command("load", append_records, needs_data=True)
     loading.add_argument("--widen", action="store_true", help="add unknown fields as text columns")
+    loading.add_argument("--all-sheets", action="store_true", help="give every further sheet a table too")
     loading.add_argument("--run-limits", action="store_true", help="skip records beyond their spider's limit per run")
     loading.add_argument("--replay-orphans", action="store_true", help="then load dishes that preceded their parent")
     command("upsert", upsert_records, needs_data=True)
     command("sheets", append_other_sheets, needs_data=True)
 
-    updating = command("update", update_from_records, needs_data=True)
-    updating.add_argument("--max-requests", type=int, default=3, help="per address, if requests fail")
-    for options in (updating, refreshing):
-        options.add_argument("--url", required=options is updating, help="a geocoder's URL, with {address} in it")
-        options.add_argument("--calls-per-second", type=float, default=RateLimit.calls_per_second)
-
-    merging = command("merge", merge_catalog)
-    merging.add_argument("--menus-per-restaurant", action="store_true", help="rather than table-wide")
-
-    geocoding = command("geocode", geocode_addresses, needs_data=True)
-    geocoding.add_argument("--url", required=True, help="the service's URL, with {address} in it")
-    geocoding.add_argument("--calls-per-second", type=float, default=RateLimit.calls_per_second)
+    retracting = command("retract", retract_loads)
+    retracting.add_argument("--provider", required=True)
+    for name in ("--first-date", "--last-date"):
+        retracting.add_argument(name, required=True, type=date.fromisoformat, help="YYYY-MM-DD, included")
+    for options in (command("merge", merge_catalog), retracting):
+        options.add_argument("--menus-per-restaurant", action="store_true", help="rather than table-wide")
 
     for options in (command("audit", audit_catalog), command("archive", archive_captures, needs_data=True)):
         options.add_argument("--report", required=True, help="a new folder for the rows that fail")
     exporting = command("export", export_catalog)
-    exporting.add_argument("--connections", type=int, default=Database.connections)
+    exporting.add_argument("--verify", action="store_true", help="read everything back, to undo others' changes")
+    exporting.add_argument(
+        "--native-types", metavar="FOLDER", help="use JSON and point types, and write refused values to this new folder"
+    )
     exporting.add_argument(
         "--foreign-key", metavar="FOLDER", help="tie menus to restaurants, and write refused rows to this new folder"
     )
@@ -216,10 +264,27 @@ def build_parser() -> argparse.ArgumentParser:
     streaming.add_argument("--files-per-batch", type=int)
     streaming.add_argument("--every", help='keep running at this interval, such as "1 minute"')
 
+    for options in (exporting, streaming):
+        options.add_argument("--connections", type=int, default=Database.connections, help="to the database")
+
+    updating = command("update", update_from_records, needs_data=True)
+    geocoding = command("geocode", geocode_addresses, needs_data=True)
+    for options in (updating, geocoding, refreshing, loading, streaming):
+        is_needed = options in (updating, geocoding)
+        options.add_argument("--url", required=is_needed, help="a geocoder's URL, with {address} in it")
+        options.add_argument("--calls-per-second", type=float, default=RateLimit.calls_per_second)
+        if options is not refreshing:
+            options.add_argument("--max-requests", type=int, default=3, help="how often to try if requests fail")
+
     training = command("train", train_model)
     training.add_argument("model", choices=["matcher", "venues", "cuisine"])
     training.add_argument("--output", required=True, help="a new folder for the model and its report")
 
+    storing = commands.add_parser("store", help=store_captures.__doc__, description=store_captures.__doc__)
+    storing.set_defaults(run=store_captures)
+    storing.add_argument("--data", required=True, help="a folder with captures.parquet")
+    storing.add_argument("--output", required=True, help="the data folder to add them to")
+
     querying = commands.add_parser("query", help=run_query.__doc__, description=run_query.__doc__)
     querying.set_defaults(run=run_query)
     querying.add_argument("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")
