@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import with_clashing_columns
+from tests.llm.corpora import prose, with_clashing_columns
 from venuelake.llm import warc
 
 PAGES = "page_id long, url string, html string"
@@ -78,7 +78,7 @@ def test_foreign_records_are_restored_byte_for_byte_and_stored_once(spark, tmp_p
 def test_every_written_record_is_a_gzip_member_of_its_own(spark, tmp_path):
     pages = [*ODD_PAGES, (9, "http://h.example/", "x" * 2**24)]
     records = warc.response_records(spark.createDataFrame(pages, PAGES))
-    warc.write_warc_files(records.coalesce(1), f"{tmp_path}/out", records_per_file=5)
+    warc.write_warc_files(records.coalesce(1), f"{tmp_path}/out", file_bytes=20_000, rename=True)
 
     files, members = sorted((tmp_path / "out").glob("part-*")), []
     for file in files:
@@ -93,6 +93,16 @@ def test_every_written_record_is_a_gzip_member_of_its_own(spark, tmp_path):
     assert record_bytes(warc.read_warc_files(spark, f"{tmp_path}/out")) == record_bytes(records)
 
 
+def test_files_are_bounded_in_bytes_whatever_the_sizes_of_their_records(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "_ROW_BYTES", 2000)
+    pages = [(number, None, prose(number, 1500 if number % 3 == 0 else 20)) for number in range(100)]
+    records = warc.response_records(spark.createDataFrame(pages, PAGES))
+    warc.write_warc_files(records.coalesce(1), f"{tmp_path}/out", file_bytes=20_000)
+    largest = max(len(gzip.compress(record)) for record in record_bytes(records))
+    assert max(file.stat().st_size for file in (tmp_path / "out").glob("part-*")) <= 20_000 + largest
+    assert record_bytes(warc.read_warc_files(spark, f"{tmp_path}/out")) == record_bytes(records)
+
+
 def test_null_parts_of_a_record_are_empty(spark, tmp_path):
     header = b"WARC/1.1\r\nWARC-Type: metadata\r\nContent-Length: 0\r\n\r\n"
     schema = "position long, warc_header binary, http_header binary, payload binary, payload_key int"

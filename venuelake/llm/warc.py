@@ -21,13 +21,14 @@ from pyspark.sql import functions as F
 
 from venuelake.llm.corpus import freeing_shuffles
 from venuelake.sources.files import SharedPath
-from venuelake.sources.workspace import materialize, new_folder
+from venuelake.sources.workspace import materialize, scratch_folder
 
 _RECORD_PARTS = ("warc_header", "http_header", "payload")
 _RECORD_END = "\r\n\r\n"
 # Headers are edited as Latin-1, which maps every byte to one character and back.
 _BYTES_AS_TEXT = "ISO-8859-1"
 _BATCH_BYTES = 4 * 2**20
+_ROW_BYTES = 2**20
 
 
 def response_records(pages: DataFrame, captured_at: str = "1970-01-01T00:00:00Z") -> DataFrame:
@@ -81,6 +82,7 @@ def store_records(records: DataFrame, archive: str) -> None:
     fails if a response declares a base-32 SHA-1 that its payload does not have.
 
     A null header or payload is stored as empty, a position may be null, and further columns are ignored.
+    A very long payload stays one value, so it must be below 2 GB and fit in a task's memory a few times over.
     """
     spark = records.sparkSession
     records = records.select("position", *(F.coalesce(part, F.lit(b"")).alias(part) for part in _RECORD_PARTS))
@@ -166,32 +168,43 @@ def _split_off_revisits(headers: DataFrame, min_bytes: int) -> tuple[DataFrame,
     return marked.where(~is_revisit).select(headers.columns), revisits
 
 
-def write_warc_files(records: DataFrame, folder: str, records_per_file: int = 10_000) -> None:
-    """Write records into a new folder as ``part-*.warc.gz`` files.
+def write_warc_files(records: DataFrame, folder: str, file_bytes: int = 2**27, rename: bool = False) -> None:
+    """Write records into a new folder as gzipped WARC files of at most ``file_bytes``, plus one larger record.
 
-    Every record is a gzip member of its own, so that archive tools can seek to it. The members go
-    through Spark's text writer, which puts out their bytes unchanged and commits each file once,
-    whatever tasks are retried.
+    Every record is a gzip member of its own, so that archive tools can seek to it. The members go through Spark's
+    text writer, which puts out their bytes unchanged and commits each file once, whatever tasks are retried. It
+    calls them ``part-*.txt``. For tools that go by the name, ``rename`` makes that ``.warc.gz``, file by file;
+    on an object store that copies them.
 
     A null HTTP header or payload is empty. A row without a WARC header is no record, and is not written.
     """
-
-    @F.arrow_udf("binary")
-    def compress(whole_records: pa.Array) -> pa.Array:
-        members = []
-        for record in whole_records:
+    row_bytes, empty_member = min(_ROW_BYTES, file_bytes), gzip.compress(b"", mtime=0)
+
+    def rows_of(members: bytes) -> pa.RecordBatch:
+        # The writer ends each row with a separator, so it supplies the last byte: the top byte of the last
+        # record's size. From 16 MiB that is not zero, and an empty member closes the row.
+        closed = members + empty_member if members[-1] else members
+        # The writer counts only rows, so empty members follow an oversized row in proportion to its size.
+        rows = [closed] + [empty_member] * ((len(closed) - 1) // row_bytes)
+        return pa.record_batch({"members": pa.array([row[:-1] for row in rows], pa.binary())})
+
+    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = bytearray()
+        for record in (record for batch in batches for record in batch[0]):
             member = gzip.compress(record.as_py(), compresslevel=6, mtime=0)
-            # The writer ends each row with a separator, so it supplies the member's last byte: the top
-            # byte of the record's size. From 16 MiB that is not zero, and an empty member closes the row.
-            if member[-1]:
-                member += gzip.compress(b"", mtime=0)
-            members.append(member[:-1])
-        return pa.array(members, pa.binary())
+            if held and len(held) + len(member) > row_bytes:
+                yield rows_of(bytes(held))
+                held.clear()
+            held += member
+        if held:
+            yield rows_of(bytes(held))
 
     whole_record = F.concat(*(F.coalesce(part, F.lit(b"")) for part in _RECORD_PARTS), F.lit(_RECORD_END.encode()))
-    rows = records.where(F.length("warc_header") > 0).select(compress(whole_record).cast("string"))
-    rows.write.option("maxRecordsPerFile", records_per_file).text(folder, compression="none", lineSep="\0")
-    SharedPath(records.sparkSession, folder).change_suffixes(".txt", ".warc.gz")
+    rows = records.where(F.length("warc_header") > 0).select(whole_record.alias("record"))
+    writer = rows.mapInArrow(compress, "members binary").select(F.col("members").cast("string")).write
+    writer.option("maxRecordsPerFile", file_bytes // row_bytes).text(folder, compression="none", lineSep="\0")
+    if rename:
+        SharedPath(records.sparkSession, folder).change_suffixes(".txt", ".warc.gz")
 
 
 def read_warc_files(spark: SparkSession, path: str) -> DataFrame:
@@ -263,22 +276,21 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the pages, export them as WARC files with revisits, and describe each page as read back from those.
 
     Size and digest are those of the full payload, which for a revisit is that of the page it ``refers_to``.
-    The archive and the files stay in a new folder below ``spark.checkpoint.dir``.
+    The archive and the files are removed once they have been read back.
     """
     pages = spark.read.parquet(f"{data_dir}/pages.parquet")
-    folder = new_folder(spark, "warc")
-    with freeing_shuffles(spark):
+    with scratch_folder(spark, "warc") as folder, freeing_shuffles(spark):
         store_records(response_records(pages), f"{folder}/archive")
         write_warc_files(restore_records(spark, f"{folder}/archive", min_revisit_bytes=0), f"{folder}/files")
-    read_back = materialize(
-        read_warc_files(spark, f"{folder}/files").select(
-            header_field("Page-ID").cast("long").alias("page_id"),
-            F.length("payload").cast("long").alias("payload_bytes"),
-            _sha1_base32(F.col("payload")).alias("payload_digest"),
-            header_field("WARC-Type").alias("record_type"),
-            F.coalesce(header_field("WARC-Refers-To"), header_field("WARC-Record-ID")).alias("response_id"),
+        read_back = materialize(
+            read_warc_files(spark, f"{folder}/files").select(
+                header_field("Page-ID").cast("long").alias("page_id"),
+                F.length("payload").cast("long").alias("payload_bytes"),
+                _sha1_base32(F.col("payload")).alias("payload_digest"),
+                header_field("WARC-Type").alias("record_type"),
+                F.coalesce(header_field("WARC-Refers-To"), header_field("WARC-Record-ID")).alias("response_id"),
+            )
         )
-    )
 
     responses = read_back.where(F.col("record_type") == "response")
     revisits = (
