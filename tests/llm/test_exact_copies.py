@@ -9,8 +9,8 @@ from tests.llm.corpora import CLASHING, DOCUMENTS, ascii_lower, prose, with_clas
 from venuelake.llm import exact_copies
 
 LONG = prose(1, 200_000)
-ROWS = [(1, "Été OK"), (2, "Été ok"), (3, "été ok"), (4, None), (5, ""), (6, " "), (7, LONG), (8, LONG + "."), (9, LONG)]
-ROWS += [(None, "été OK"), (None, "nameless"), (10, "twice"), (10, "twice")]
+ROWS = [(1, "Été OK"), (2, "Été ok"), (3, "été ok"), (4, None), (5, ""), (6, " ")]
+ROWS += [(7, LONG), (8, LONG + "."), (9, LONG), (None, "été OK"), (None, "nameless"), (10, "twice"), (10, "twice")]
 # Groups of every size around those at which a counter and a whole lane run over.
 ROWS += [(1000 * size + n, f"group {size}") for size in [*range(1, 70), 256, 257, 513] for n in range(size)]
 

@@ -66,7 +66,8 @@ def test_features_are_those_counted_by_hand():
     byte_classes |= {"symbol": 2, "white_space": 7, "non_ascii": 2}
     expected = {f"{name}_bytes": count / 23 for name, count in byte_classes.items()}
     expected |= {"words": 7, "word_length": 23 / 7, "line_length": 7 / 3, "distinct_words": 4 / 7}
-    expected |= {"commonest_word": 2 / 7, "distinct_word_pairs": 6 / 7, "distinct_lines": 2 / 3, "finished_lines": 1 / 3}
+    expected |= {"commonest_word": 2 / 7, "distinct_word_pairs": 6 / 7}
+    expected |= {"distinct_lines": 2 / 3, "finished_lines": 1 / 3}
     assert dict(zip(quality.FEATURES, features)) == pytest.approx(expected)
 
 
@@ -90,7 +91,8 @@ def test_a_score_is_the_sum_of_one_entry_of_each_table():
     model = fit_additive_model(features, (features.prod(axis=1) > 0.1).astype(int), 5, n_pairs=2, learning_rate=0.1)
     for row, score in zip(features, model.probabilities(features)):
         bins = [sum(edges < value) for edges, value in zip(model.edges, row)]
-        entries = [table[tuple(bins[at] // 8 ** (len(term) - 1) for at in term)] for term, table in model.tables.items()]
+        cells = {term: tuple(bins[at] // 8 ** (len(term) - 1) for at in term) for term in model.tables}
+        entries = [model.tables[term][cell] for term, cell in cells.items()]
         assert np.log(score / (1 - score)) == pytest.approx(model.intercept + sum(entries))
 
 

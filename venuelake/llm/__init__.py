@@ -1,6 +1,6 @@
 """Jobs that prepare a text corpus for training language models.
 
-Each module holds one operator or a related pair, which take DataFrames, and ends with the query that
+Each module holds one operator or a related pair, which take DataFrames. Most end with a query that
 runs it on the tables of a data folder. Nothing else in the library depends on this package.
 """
 

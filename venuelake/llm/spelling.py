@@ -74,7 +74,11 @@ def group_variants(
     form = F.when(F.col("best.best_n") >= ratio * F.col("n"), F.col("best"))
     linked = materialize(
         words.join(near, "word", "left").select(
-            "word", form.best_word.alias("form"), "n", F.zeroifnull("n_near").alias("n_near"), form.best_n.alias("form_n")
+            "word",
+            form.best_word.alias("form"),
+            "n",
+            F.zeroifnull("n_near").alias("n_near"),
+            form.best_n.alias("form_n"),
         )
     )
     release(words)
@@ -95,7 +99,8 @@ def letter_counts(word: Column) -> Column:
 def _top_splits(words: DataFrame, tile_letters: int) -> DataFrame:
     """Per ``tree``, which is a word length, the bits that its top levels split on: those that halve it best."""
     holders = words.select("length", "vector", F.explode(F.lit(_BITS)).alias("bit")).groupBy("length", "bit")
-    shares = holders.agg(F.count("*").alias("n"), F.count_if(F.col("vector").bitwiseAND(F.col("bit")) != 0).alias("set"))
+    has_bit = F.col("vector").bitwiseAND(F.col("bit")) != 0
+    shares = holders.agg(F.count("*").alias("n"), F.count_if(has_bit).alias("set"))
     imbalance = F.abs(2 * F.col("set") - F.col("n"))
     best_first = F.sort_array(F.collect_list(F.when(imbalance < F.col("n"), F.struct(imbalance, "bit"))))["bit"]
     depth = F.greatest(F.ceil(F.log2(F.max("n") * F.col("length") / tile_letters)), F.lit(0)).cast("int")
