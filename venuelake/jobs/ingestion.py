@@ -10,6 +10,7 @@ of their runs. A page that was fetched again since it was loaded counts as a new
 
 from collections.abc import Collection
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -151,13 +152,18 @@ def ingest(
     )
     # Pages are parsed once for everything that follows.
     pages = materialize(lookup(current.parse(parser), runs.drop("checksum"), _RUN))
-    found = materialize(tables.unseen("ingested_restaurants", assemble_restaurants(pages), _ORIGIN))
-    complete = found.where(F.col("reason").isNull())
+    @cache
+    def restaurants_found() -> DataFrame:
+        return materialize(tables.unseen("ingested_restaurants", assemble_restaurants(pages), _ORIGIN))
+
     if service:
-        request_points(catalog, complete, service)
+        request_points(catalog, restaurants_found().where(F.col("reason").isNull()), service)
 
     with catalog.transaction() as changes:
-        ids_before = id_ranges.last_id(changes, "restaurants")
+        found, ids_before = concurrently(
+            changes.spark, restaurants_found, lambda: id_ranges.last_id(changes, "restaurants")
+        )
+        complete = found.where(F.col("reason").isNull())
         numbered = id_ranges.with_next_ids(changes, "restaurants", complete, _ORIGIN)
         before = changes.so_far()
 

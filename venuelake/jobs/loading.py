@@ -57,6 +57,7 @@ class Batch(NamedTuple):
     """Parsed records that no load has seen, as a written table."""
 
     records: DataFrame
+    lowest_id: int | None
     highest_id: int | None
     has_other_sheets: bool
 
@@ -202,7 +203,7 @@ def parse_unseen(tables: Snapshot, records: DataFrame) -> Batch:
         history = outcomes(tables).where(F.col("record_id") >= seen["lowest"])
         delivered, parsed = parsed, materialize(parsed.join(history, "record_id", "left_anti"))
         release(delivered)
-    return Batch(parsed, seen["highest"], seen["others"] > 0)
+    return Batch(parsed, seen["lowest"], seen["highest"], seen["others"] > 0)
 
 
 def _is_for_other_sheet() -> Column:
@@ -237,7 +238,8 @@ def _load_batch(
 
     def load_sheets() -> None:
         if other_sheets and batch.has_other_sheets:
-            unseen = before.unseen("loaded_sheet_records", parsed.where(_is_for_other_sheet()), ["record_id"])
+            loaded = before.read("loaded_sheet_records").where(F.col("record_id") >= batch.lowest_id)
+            unseen = parsed.where(_is_for_other_sheet()).join(loaded, "record_id", "left_anti")
             cells = materialize(wide_rows.read_cells(unseen))
             record_tables.append_sheets(changes, cells)
             release(cells)

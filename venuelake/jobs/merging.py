@@ -26,7 +26,7 @@ from venuelake.operators import graph, id_ranges
 from venuelake.operators.buckets import Index, refresh_indexes
 from venuelake.operators.id_ranges import EDIT_NO, IS_REMOVED
 from venuelake.operators.relational import first_per_key, id_block, lookup
-from venuelake.operators.table_keys import KEYS, TableKeys
+from venuelake.operators.table_keys import KEYS, TableKeys, folded_name_and_address
 from venuelake.schemas import CATALOG_TABLES, SCHEMAS
 from venuelake.session import concurrently
 from venuelake.sources.catalog import Catalog, Snapshot, Transaction
@@ -303,6 +303,9 @@ class _Merge:
         self._edit_if_any("rating_log", outdated.withColumns(values))
 
     def _edit_if_any(self, table: str, edits: DataFrame) -> None:
+        """Stage the edits to see which ranges they touch, unless the table has yet to be laid out in ranges anyway."""
+        if any(folder.partition is None for folder in self.before.folders(table)):
+            return self._edit(table, edits)
         staged, count = materialize_counted(edits.select("id", IS_REMOVED, *_MERGED_COLUMNS[table]))
         if count:
             self._edit(table, staged)
@@ -355,7 +358,7 @@ def overview(tables: Snapshot) -> DataFrame:
 
 
 def _with_venue_key(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({"_name": text.fold("name"), "_address": text.fold("address")})
+    return rows.withColumns(dict(zip(_VENUE_KEY, folded_name_and_address())))
 
 
 def assign_survivors(restaurants: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from venuelake.providers import PROVIDERS, grubhub, yelp
 from venuelake.providers.base import PAGE_CONTENTS, PageReader
 from venuelake.session import concurrently
 from venuelake.sources.files import on_all_cores
-from venuelake.sources.workspace import materialize
+from venuelake.sources.workspace import materialize_observed
 
 PAGE_KEY = ("provider", "run_id", "kind", "entity_key", "chain", "page_no")
 ENTITY_KEY = ("provider", "run_id", "entity_key")
@@ -108,7 +108,9 @@ def to_pages(attempts: DataFrame, *totals: Column, split_by: Sequence[str] = ())
     """One row per page, from captures :func:`with_fault`, with the ``capture_id`` of its current one, if it has one."""
     current = F.max(F.when(F.col("fault").isNull(), F.col("capture_id")))
     pages = attempts.groupBy(*PAGE_KEY, *split_by)
-    return pages.agg(F.count("*").alias("attempts"), current.alias("capture_id"), *totals)
+    return pages.agg(
+        F.count("*").alias("attempts"), F.min("capture_id").alias("first_attempt"), current.alias("capture_id"), *totals
+    )
 
 
 class CurrentCaptures:
@@ -120,14 +122,17 @@ class CurrentCaptures:
 
     def __init__(self, captures: DataFrame, pages: DataFrame | None = None):
         self.captures, self.pages = captures, to_pages(with_fault(captures)) if pages is None else pages
-        word_no = F.shiftright("capture_id", 6)
-        (most_words,) = captures.agg(F.least(F.count("*"), F.max(word_no) - F.min(word_no) + 1)).first()
-        self.exact = most_words <= MAX_BITMAP_WORDS
-        self._word_no = word_no if self.exact else F.pmod(word_no, F.lit(MAX_BITMAP_WORDS))
+        self._word_no = F.pmod(F.shiftright("capture_id", 6), F.lit(MAX_BITMAP_WORDS))
         self._bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("capture_id").bitwiseAND(63).cast("int"))
-        self._ids = self.pages.select("capture_id").where(F.col("capture_id").isNotNull())
-        words = self._ids.groupBy(self._word_no.alias("word_no")).agg(F.bit_or(self._bit).alias("bits"))
-        self._words = F.broadcast(materialize(words))
+        current = self.pages.where(F.col("capture_id").isNotNull())
+        words = current.groupBy(self._word_no.alias("word_no")).agg(
+            F.bit_or(self._bit).alias("bits"),
+            F.min("first_attempt").alias("lowest"),
+            F.max("capture_id").alias("highest"),
+        )
+        words, span = materialize_observed(words, lowest=F.min("lowest"), highest=F.max("highest"))
+        self.exact = span["lowest"] is None or span["highest"] - span["lowest"] < 64 * MAX_BITMAP_WORDS
+        self._ids, self._words = current.select("capture_id"), F.broadcast(words.select("word_no", "bits"))
 
     def parse(self, parser: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """The current captures' ``PAGE_KEY``, id and URLs, and the columns that a parser adds to them.
@@ -142,7 +147,7 @@ class CurrentCaptures:
         return parsed if self.exact else parsed.join(self._ids.hint("merge"), "capture_id")
 
     def mark(self) -> DataFrame:
-        """All the captures, with whether each ``is_current``. Without an exact bitmap that takes a shuffle."""
+        """All the captures, with whether each usable one ``is_current``. An inexact bitmap needs a shuffle."""
         if self.exact:
             return self._tested(self.captures)
         flagged = self._ids.withColumn("is_current", F.lit(True)).hint("shuffle_hash")
@@ -181,7 +186,7 @@ def classify(captures: DataFrame) -> DataFrame:
         lambda: CurrentCaptures(captures),
         lambda: content_parser(["malformed"], readers_of(["malformed"])),
     )
-    state = F.when(F.col("is_current"), None).otherwise(F.coalesce(fault(), F.lit("superseded")))
+    state = F.coalesce(fault(), F.when(F.col("is_current"), None).otherwise("superseded"))
     marked = current.mark().select(*captures.columns, state.alias("state"))
 
     current_body = F.when(F.col("state").isNull(), F.col("body"))

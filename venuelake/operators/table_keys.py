@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,8 +46,13 @@ class TableKeys:
         return rows.join(matching.select("id"), "id", "left_semi")
 
 
+@cache
+def folded_name_and_address() -> tuple[Column, Column]:
+    return text.fold("name"), text.fold("address")
+
+
 def _spelling() -> Column:
-    return F.when(F.isnotnull("name") & F.isnotnull("address"), F.xxhash64(text.fold("name"), text.fold("address")))
+    return F.when(F.isnotnull("name") & F.isnotnull("address"), F.xxhash64(*folded_name_and_address()))
 
 
 KEYS = {

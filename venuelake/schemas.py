@@ -37,6 +37,8 @@ JOB_SCHEMAS = {
     "geocoder_requests": "address string, attempt bigint, outcome string, latitude double, longitude double",
     # The point that each restaurant record got on arrival, and how many requests it took.
     "record_geocodes": "record_id bigint, outcome string, latitude double, longitude double, requests int",
+    # Every record that went to the table of a further sheet, with its id there.
+    "loaded_sheet_records": "record_id bigint, sheet string, id bigint",
     # Every further sheet with its last id and its columns, and the record that first had each of them.
     "sheets": """
         sheet string, last_id bigint,

@@ -21,18 +21,23 @@ DEFAULT_SETTINGS = {
     # Recording a Python call site for every column operation slows down building large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_MAX_THREADS = 8
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("venuelake").config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    # Unless they are attributes, these classes are looked up in the JVM again for every function in every plan.
+    for name in ("org.apache.spark.sql.functions", "PythonSQLUtils", "PythonUtils"):
+        setattr(spark._jvm, name, getattr(spark._jvm, name))
+    return spark
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent steps at the same time, so that no core waits for a straggler. Returns their results."""
     if len(steps) <= 1:
         return [step() for step in steps]
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(min(len(steps), _MAX_THREADS)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

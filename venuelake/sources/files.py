@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 # By default Spark gives no task less of a file than the first size. Pages are worth a task from the second.
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
-_SMALLEST_SHARE_BYTES = 2**18
+_SMALLEST_SHARE_BYTES = 2**20
 
 
 class SharedPath:
