@@ -116,17 +116,16 @@ def test_neither_a_stopped_export_nor_a_change_by_others_lasts(spark, monkeypatc
     assert_same_rows(database.read("numbers"), rows)
 
 
-def test_every_added_field_arrives_also_beyond_the_databases_own_limits(spark, catalog, monkeypatch):
-    monkeypatch.setitem(DIALECTS, "derby", replace(DIALECTS["derby"], max_columns=300))
-    fields = {"location_x": "own", "x" * 200: "long name"} | {f"key_{n}": str(n) for n in range(300)}
+def test_every_added_field_arrives_also_beyond_the_databases_own_limits(spark, catalog):
+    fields = {"location_x": "own", "x" * 200: "long name"} | {f"key_{n}": str(n) for n in range(520)}
     database = Database.from_settings(spark)
-    for number, own in enumerate([fields, {"phone_number": "555"}], start=1):
-        loading.load(catalog, feed_of(spark, restaurant("a", **own), first_id=number), widen=True)
-        publishing.export(publishing.published_tables(catalog.snapshot()), database)
+    loading.load(catalog, feed_of(spark, restaurant("a", **fields), restaurant("b", phone_number="555")), widen=True)
+    loaded = catalog.read("restaurants")
+    for restaurants in (loaded, loaded.replace("555", "556")):
+        database.sync({"restaurants": restaurants})
+        assert_same_rows(database.read_as("restaurants", restaurants.schema), restaurants.drop("location"))
     stored = database.read("restaurants").columns
-    assert len(stored) == 300 and {"added location_x", "key_0", MORE_FIELDS} < set(stored)
-    restaurants = catalog.read("restaurants")
-    assert_same_rows(database.read_as("restaurants", restaurants.schema), restaurants.drop("location"))
+    assert len(stored) == database.dialect.max_columns and {"added location_x", "key_0", MORE_FIELDS} < set(stored)
 
 
 def test_a_stream_that_stops_between_catalog_and_database_publishes_each_record_once(
