@@ -5,6 +5,7 @@ from tests.helpers import column, rows_of, table, write_tables
 from venuelake.jobs import upkeep
 from venuelake.session import concurrently
 from venuelake.sources import workspace
+from venuelake.sources.files import SharedPath
 
 
 def places(spark, *names):
@@ -40,6 +41,12 @@ def test_the_slower_of_two_overlapping_jobs_fails(spark, catalog):
     assert listed(catalog) == ["fast"]
 
 
+def test_a_manifest_of_an_older_format_is_refused_rather_than_misread(spark, catalog):
+    SharedPath(spark, f"{catalog.root}/versions/1.json").publish_text('{"version": 1, "marks": {}, "tables": {}}')
+    with pytest.raises(ValueError, match="older format"):
+        catalog.snapshot()
+
+
 def test_earlier_rows_read_null_in_added_columns(spark, catalog):
     with catalog.transaction() as changes:
         changes.append("search_places", places(spark, "a"))

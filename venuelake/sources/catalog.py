@@ -27,6 +27,7 @@ ADOPTIONS = "adoptions"
 # About so many rows make a partition, unless a catalog was started with another number.
 PARTITION_ROWS = 2**20
 
+_FORMAT = 2
 _PARTITION_ROWS_MARK = "rows per partition"
 _DECLARED = SCHEMAS | JOB_SCHEMAS
 
@@ -65,6 +66,8 @@ class Snapshot:
         self.root = root
         latest = SharedPath(spark, f"{root}/versions/*.json").last_match()
         manifest = json.loads(SharedPath(spark, latest).read_text()) if latest else {}
+        if latest and manifest.get("format") != _FORMAT:
+            raise ValueError(f"{root} has manifests of an older format; start a new catalog that adopts its tables")
         self.version: int = manifest.get("version", 0)
         self.marks: dict[str, int] = manifest.get("marks", {})
         self._tables = {name: _Table(**table) for name, table in manifest.get("tables", {}).items()}
@@ -196,7 +199,7 @@ class Transaction(Snapshot):
 
     def _manifest(self) -> str:
         tables = {name: table._asdict() for name, table in self._tables.items()}
-        return json.dumps({"version": self.version + 1, "marks": self.marks, "tables": tables})
+        return json.dumps({"format": _FORMAT, "version": self.version + 1, "marks": self.marks, "tables": tables})
 
 
 class Catalog:
