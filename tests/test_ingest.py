@@ -134,6 +134,13 @@ def test_a_newly_geocoded_restaurant_merges_by_point_and_a_rerun_parses_nothing(
     assert {name: catalog.snapshot().folders(name) for name in CATALOG_TABLES} == folders
 
 
+def test_a_dish_names_its_new_parent_by_the_uuid_as_stored(spark, catalog):
+    captures = [capture(1, "grubhub", "listing", "Elm", listing("a\\b"))]
+    captures.append(capture(2, "grubhub", "detail", "a\\b", detail("a\\b", "ab")))
+    ingestion.ingest(catalog, table(spark, "captures", captures), ["grubhub"])
+    assert catalog.read("menu_items").select("restaurant_uuid", "restaurant_id").collect() == [("ab", 1)]
+
+
 def test_new_runs_read_only_their_own_bodies(spark, catalog, tmp_path):
     def crawl(run_id: int) -> list[dict]:
         fetched = [("listing", "Elm", listing(str(run_id))), ("detail", str(run_id), detail())]

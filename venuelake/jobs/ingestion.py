@@ -15,7 +15,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from venuelake.functions import hours
+from venuelake.functions import hours, text
 from venuelake.jobs import loading, merging
 from venuelake.jobs.geocoding import BEST_POINTS, replayed_service, request_points, with_geocode
 from venuelake.jobs.pages import RESTAURANT_CONTENTS, assemble_restaurants, menu_rows
@@ -142,16 +142,19 @@ def ingest(
     tables = catalog.snapshot()
     captures = _in_changed_runs(tables, captures.where(F.col("provider").isin(*providers)))
     if captures is None:
-        return merging.merge(catalog) if then_merge else None
+        if then_merge:
+            merging.merge(catalog)
+        return
 
     contents = [*RESTAURANT_CONTENTS, "menu"]
     (current, runs), parser = concurrently(
         catalog.spark,
         lambda: _sum_up(captures),
-        lambda: capture_ops.content_parser(contents, capture_ops.readers_of(contents, providers)),
+        lambda: capture_ops.content_parser(catalog.spark, contents, capture_ops.readers_of(contents, providers)),
     )
     # Pages are parsed once for everything that follows.
     pages = materialize(lookup(current.parse(parser), runs.drop("checksum"), _RUN))
+
     @cache
     def restaurants_found() -> DataFrame:
         return materialize(tables.unseen("ingested_restaurants", assemble_restaurants(pages), _ORIGIN))
@@ -221,7 +224,8 @@ def _in_changed_runs(tables: Snapshot, captures: DataFrame) -> DataFrame | None:
         last=F.max("run_id"),
     )
     if not seen["runs"]:
-        return release(changed)
+        release(changed)
+        return None
     in_bounds = F.col("provider").isin(*seen["providers"]) & F.col("run_id").between(seen["first"], seen["last"])
     if seen["runs"] > _MAX_BROADCAST_RUNS:
         # The rows of runs that are parsed again needlessly are skipped like any that were loaded before.
@@ -245,7 +249,8 @@ def update_catalog(catalog: Catalog, records: DataFrame, service: Service, max_r
 def _append_menus(changes: Transaction, before: Snapshot, pages: DataFrame, new_restaurants: DataFrame) -> None:
     items = changes.unseen("ingested_menu_items", menu_rows(pages), _ORIGIN)
     items = items.withColumn("images", F.to_json("images"))
-    parents = loading.parents_of(before, items, "restaurant_uuid").union(new_restaurants.select("uuid", "id"))
+    new_parents = new_restaurants.select(text.stored_form("uuid"), "id")
+    parents = loading.parents_of(before, items, "restaurant_uuid").union(new_parents)
     resolved = materialize(loading.with_parent_id(items, parents, "restaurant_uuid"))
     adopted = resolved.where(F.col("restaurant_id").isNotNull())
     numbered = id_ranges.with_next_ids(changes, "menu_items", adopted, _ORIGIN)

@@ -216,7 +216,8 @@ def _page_summaries(captures: DataFrame, provider: str) -> DataFrame:
     contents = ["entries", "images", "has_next"]
     chosen = captures.where((F.col("provider") == provider) & F.col("kind").isin(*RESTAURANT_KINDS))
     usable = chosen.where(capture_ops.fault().isNull())
-    parsed = usable.transform(capture_ops.content_parser(contents, capture_ops.readers_of(contents, [provider])))
+    readers = capture_ops.readers_of(contents, [provider])
+    parsed = usable.transform(capture_ops.content_parser(captures.sparkSession, contents, readers))
     named = F.when(F.col("kind") == "listing", F.col("entries.entity_key")).otherwise(F.array("entity_key"))
     mentions = parsed.select(
         "run_id",

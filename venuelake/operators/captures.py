@@ -64,7 +64,9 @@ def readers_of(
     ]
 
 
-def content_parser(contents: Sequence[str], readers: Sequence[PageReader]) -> Callable[[DataFrame], DataFrame]:
+def content_parser(
+    spark: SparkSession, contents: Sequence[str], readers: Sequence[PageReader]
+) -> Callable[[DataFrame], DataFrame]:
     """A step that adds one column per named page content, parsing each ``body`` once for all of them.
 
     A content is null for rows without a body and for those that no reader yields it for.
@@ -77,7 +79,7 @@ def content_parser(contents: Sequence[str], readers: Sequence[PageReader]) -> Ca
         return values | {used.column: F.when(reader.applies, used.parsed()) for used in reader.used_documents}
 
     # These expressions take thousands of calls to the JVM, so the readers wait for theirs side by side.
-    described = concurrently(SparkSession.active(), *(partial(describe, reader) for reader in readers))
+    described = concurrently(spark, *(partial(describe, reader) for reader in readers))
     documents = {name: value for own in described for name, value in own.items() if name not in contents}
     values = [
         F.coalesce(*(own[name] for own in described if name in own), F.lit(None).cast(PAGE_CONTENTS[name])).alias(name)
@@ -170,10 +172,10 @@ def read_pages(
     The choice of pages is a filter on provider and kind, which reaches the scan. ``with_lost`` adds the pages
     that have no usable capture, with their number of ``attempts`` and otherwise nulls.
     """
-    readers = readers_of(contents, providers, kinds)
+    spark, readers = captures.sparkSession, readers_of(contents, providers, kinds)
     chosen = captures.where(_any_applies(readers))
     current, parser = concurrently(
-        captures.sparkSession, lambda: CurrentCaptures(chosen), lambda: content_parser(contents, readers)
+        spark, lambda: CurrentCaptures(chosen), lambda: content_parser(spark, contents, readers)
     )
     parsed, lost = current.parse(parser), current.pages.where(F.isnull("capture_id"))
     return parsed.unionByName(lost, allowMissingColumns=True) if with_lost else parsed
@@ -184,7 +186,7 @@ def classify(captures: DataFrame) -> DataFrame:
     current, parse = concurrently(
         captures.sparkSession,
         lambda: CurrentCaptures(captures),
-        lambda: content_parser(["malformed"], readers_of(["malformed"])),
+        lambda: content_parser(captures.sparkSession, ["malformed"], readers_of(["malformed"])),
     )
     state = F.coalesce(fault(), F.when(F.col("is_current"), None).otherwise("superseded"))
     marked = current.mark().select(*captures.columns, state.alias("state"))
