@@ -66,20 +66,23 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     that its id has in the data folder, provided that all its lines come from that text. A row without a text
     stays, one without an id is judged by its own text alone, and repeated rows go or stay together.
     """
+    texts = docs.select("doc_id", "text")
     originals = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    leaks = find_leaks(docs.select("doc_id", "text").union(originals), benchmark)
-    leaks = leaks.select(F.col("doc_id").alias("leak_id"), "text_hash")
+    leaks = find_leaks(texts.union(originals), benchmark).select(F.col("doc_id").alias("leak_id"), "text_hash")
     is_leak = F.col("doc_id").eqNullSafe(F.col("leak_id")) & (F.xxhash64("text") == F.col("text_hash"))
 
     line_hashes = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line))
-    tainted = materialize(
-        originals.join(leaks, is_leak, "left_semi").select(F.col("doc_id").alias("old_id"), line_hashes.alias("lines"))
+    tainted = originals.join(leaks, is_leak, "left_semi").select("doc_id", line_hashes.alias("old_lines"))
+    remainders = (
+        texts.join(leaks, F.col("doc_id") == F.col("leak_id"), "left_semi")
+        .select("doc_id", F.xxhash64("text").alias("text_hash"), line_hashes.alias("lines"))
+        .join(tainted, "doc_id")
+        .where(F.size(F.array_except("lines", "old_lines")) == 0)
     )
-    is_remainder = (F.col("doc_id") == F.col("old_id")) & (F.array_size(F.array_except(line_hashes, "lines")) == 0)
-    rows = docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("row"))
-    clean = rows.join(leaks, is_leak, "left_anti").join(tainted, is_remainder, "left_anti")
-    return clean.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+    unwanted = materialize(leaks.union(remainders.select("doc_id", "text_hash")).distinct())
+    is_unwanted = docs["doc_id"].eqNullSafe(unwanted["leak_id"]) & (F.xxhash64(docs["text"]) == unwanted["text_hash"])
+    return docs.join(unwanted, is_unwanted, "left_anti")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
