@@ -4,13 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from venuelake.llm import corpus
-from venuelake.llm.language_model import score_documents
+from venuelake.llm.language_model import Clustering, score_documents
 from venuelake.llm.near_duplicates import near_duplicate_groups
 from venuelake.llm.repeats import remove_repeated_passages
 
 
 def rounded_scores(documents, **options):
-    scores = score_documents(documents, F.col("doc_id") % 7 == 2, n_classes=8, n_frequent=64, **options)
+    scores = score_documents(documents, F.col("doc_id") % 7 == 2, Clustering(n_classes=8, n_frequent=64), **options)
     return scores.select("doc_id", "n_tokens", "n_known", F.round("score", 4))
 
 
