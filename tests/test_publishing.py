@@ -125,7 +125,8 @@ def test_every_added_field_arrives_also_beyond_the_databases_own_limits(spark, c
         database.sync({"restaurants": restaurants})
         assert_same_rows(database.read_as("restaurants", restaurants.schema), restaurants.drop("location"))
     stored = database.read("restaurants").columns
-    assert len(stored) == database.dialect.max_columns and {"added location_x", "key_0", MORE_FIELDS} < set(stored)
+    assert len(stored) == database.dialect.max_columns
+    assert {"location_x", "added location_x", "key_0", MORE_FIELDS} < set(stored)
 
 
 def test_a_stream_that_stops_between_catalog_and_database_publishes_each_record_once(

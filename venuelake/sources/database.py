@@ -82,7 +82,7 @@ class Database:
         """Make the database's tables, keyed by ``id``, equal these. Missing tables and columns are created first.
 
         Rows are written in the tables' order and deleted in the reverse, so that a foreign key to an earlier table
-        holds throughout. A repeated export reads and writes nothing, and a stopped one resumes. ``from_ids``
+        holds throughout. A repeated export reads back and writes no row, and a stopped one resumes. ``from_ids``
         restricts a table to the ranges from that of some id on. ``verify`` reads everything back whatever the
         digests say, which repairs changes that others have made.
         """
@@ -102,8 +102,9 @@ class Database:
     def prepare(self, table: str, rows: DataFrame) -> DataFrame:
         """Create a table for the rows, or add the columns that it lacks. Returns the rows as the table stores them."""
         points = point_columns(rows.schema)
-        axes = {f"{point} {axis}": F.col(point)[axis] for point in points for axis in "xy"}
-        flat = rows.withColumns(axes).drop(*points).withColumnsRenamed(_stored_names(rows.schema))
+        axes = {point: [F.col(point)[axis].alias(f"{point} {axis}") for axis in "xy"] for point in points}
+        flat = rows.select([column for name in rows.columns for column in axes.get(name, [name])])
+        flat = flat.withColumnsRenamed(_stored_names(rows.schema))
 
         present = self._columns(table)
         missing = [name for name in flat.columns if name not in present and len(name) <= self.dialect.max_name_length]
