@@ -6,9 +6,10 @@ import random
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.brute_force import values as v
-from tests.helpers import evaluate
+from tests.helpers import column, evaluate
 from venuelake.functions import json_leaves, strict_json
 from venuelake.functions.strict_json import FLAG, NUMBER, STRING, TEXT, TEXTS
 
@@ -107,5 +108,6 @@ def test_leaves_keep_nulls_and_numbers_as_written_and_let_the_later_path_win(spa
         "{}": {},
         **dict.fromkeys(["7", "[NaN]", "[1] x", None]),
     }
-    found = evaluate(spark, json_leaves.leaves, list(cases))
+    rows = json_leaves.with_leaves(spark.createDataFrame(enumerate(cases), "id int, text string"), "text")
+    found = column(rows.withColumn("leaves", F.map_from_entries("leaves")), "leaves")
     assert [None if leaves is None else dict(leaves) for leaves in found] == list(cases.values())

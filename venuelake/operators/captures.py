@@ -18,7 +18,7 @@ from venuelake.providers import PROVIDERS, grubhub, yelp
 from venuelake.providers.base import PAGE_CONTENTS, PageReader
 from venuelake.session import concurrently
 from venuelake.sources.files import on_all_cores
-from venuelake.sources.workspace import materialize_observed
+from venuelake.sources.workspace import materialize_counted
 
 PAGE_KEY = ("provider", "run_id", "kind", "entity_key", "chain", "page_no")
 ENTITY_KEY = ("provider", "run_id", "entity_key")
@@ -110,9 +110,7 @@ def to_pages(attempts: DataFrame, *totals: Column, split_by: Sequence[str] = ())
     """One row per page, from captures :func:`with_fault`, with the ``capture_id`` of its current one, if it has one."""
     current = F.max(F.when(F.col("fault").isNull(), F.col("capture_id")))
     pages = attempts.groupBy(*PAGE_KEY, *split_by)
-    return pages.agg(
-        F.count("*").alias("attempts"), F.min("capture_id").alias("first_attempt"), current.alias("capture_id"), *totals
-    )
+    return pages.agg(F.count("*").alias("attempts"), current.alias("capture_id"), *totals)
 
 
 class CurrentCaptures:
@@ -124,17 +122,16 @@ class CurrentCaptures:
 
     def __init__(self, captures: DataFrame, pages: DataFrame | None = None):
         self.captures, self.pages = captures, to_pages(with_fault(captures)) if pages is None else pages
-        self._word_no = F.pmod(F.shiftright("capture_id", 6), F.lit(MAX_BITMAP_WORDS))
+        self._ids = self.pages.select("capture_id").where(F.col("capture_id").isNotNull())
+        self._word_no = F.shiftright("capture_id", 6)
         self._bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("capture_id").bitwiseAND(63).cast("int"))
-        current = self.pages.where(F.col("capture_id").isNotNull())
-        words = current.groupBy(self._word_no.alias("word_no")).agg(
-            F.bit_or(self._bit).alias("bits"),
-            F.min("first_attempt").alias("lowest"),
-            F.max("capture_id").alias("highest"),
-        )
-        words, span = materialize_observed(words, lowest=F.min("lowest"), highest=F.max("highest"))
-        self.exact = span["lowest"] is None or span["highest"] - span["lowest"] < 64 * MAX_BITMAP_WORDS
-        self._ids, self._words = current.select("capture_id"), F.broadcast(words.select("word_no", "bits"))
+        words = self._ids.groupBy(self._word_no.alias("word_no")).agg(F.bit_or(self._bit).alias("bits"))
+        words, n_words = materialize_counted(words)
+        self.exact = n_words <= MAX_BITMAP_WORDS
+        if not self.exact:
+            self._word_no, wrapped = (F.pmod(number, F.lit(MAX_BITMAP_WORDS)) for number in (self._word_no, "word_no"))
+            words = words.groupBy(wrapped.alias("word_no")).agg(F.bit_or("bits").alias("bits"))
+        self._words = F.broadcast(words)
 
     def parse(self, parser: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """The current captures' ``PAGE_KEY``, id and URLs, and the columns that a parser adds to them.
