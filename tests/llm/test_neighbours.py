@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import with_clashing_columns
+from venuelake.llm import neighbours
 from venuelake.llm.neighbours import build_index, nearest_neighbours, search_index
 from venuelake.sources.workspace import materialize
 
@@ -50,6 +51,61 @@ def test_recall_with_unequal_lengths_copies_and_a_dense_cluster(spark, monkeypat
     assert recall_of(found, np.arange(4500), vectors) >= 0.9
 
 
+def test_each_shard_takes_the_beam_that_the_wanted_recall_needs(spark):
+    vectors = np.random.default_rng(2).normal(size=(6000, 48))
+    table = materialize(spark.createDataFrame(list(enumerate(vectors.tolist())), VECTORS))
+    widths = []
+    for wanted in (0.7, 0.99):
+        index = materialize(build_index(table, shard_rows=3000, recall=wanted))
+        width, measured, lowest = index.agg(F.avg("beam_width"), F.avg("recall"), F.min("recall")).first()
+        found = search_index(index, table.where(F.col("vec_id") % 20 == 0)).collect()
+        assert lowest >= wanted and recall_of(found, np.arange(6000), vectors) >= measured - 0.01
+        widths.append(width)
+    assert widths[0] < widths[1] < 500
+
+
+def test_shards_are_sized_by_their_bytes(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SHARD_BYTES", 2**17)
+    n_shards = []
+    for dimensions in (4, 448):
+        vectors = np.random.default_rng(3).normal(size=(128, dimensions))
+        index = build_index(spark.createDataFrame(list(enumerate(vectors.tolist())), VECTORS))
+        n_shards.append(index.select("shard").distinct().count())
+    assert n_shards == [1, 4]
+
+
+def test_lengths_beyond_single_precision_cost_no_recall(spark):
+    vectors = np.random.default_rng(4).normal(size=(600, 8))
+    vectors[7] *= 1e80
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), VECTORS)
+    found = search_index(materialize(build_index(table)), table.where(F.col("vec_id") % 20 == 0)).collect()
+    assert recall_of(found, np.arange(600), vectors) >= 0.9
+
+
+def test_pruning_equals_a_plain_loop():
+    chance, degree, alpha = np.random.default_rng(5), 12, 1.2
+    points, nodes = neighbours._directions(chance.normal(size=(200, 4))), np.arange(40)
+    candidates = np.array([chance.permutation(200)[:50] for _ in nodes])
+    distance = np.linalg.norm(points[:, None].astype(float) - points, axis=2)
+    for node, chosen in zip(nodes, neighbours._robust_prune(points, nodes, candidates, degree, alpha)):
+        kept = []
+        for factor in (1, alpha):
+            for other in sorted(set(candidates[node]) - {node, *kept}, key=lambda other: distance[node, other]):
+                if all(factor * distance[neighbour, other] > distance[node, other] for neighbour in kept):
+                    kept.append(other)
+        assert list(chosen) == (kept + [node] * degree)[:degree]
+
+
+def test_a_beam_that_holds_every_node_ranks_them_all_however_often_it_runs():
+    points = neighbours._directions(np.random.default_rng(6).normal(size=(300, 16)))
+    edges, entries = neighbours._build_graph(points, degree=4, beam_width=8, alpha=1.2)
+    graph = neighbours._Graph(points, edges)
+    for targets in (points[:9], points[9:12]):
+        beams, _ = graph.search(entries, targets, 302)
+        assert (np.sort(beams[:, :300]) == np.arange(300)).all() and (beams[:, 300:] == graph.no_node).all()
+        assert (np.diff(np.take_along_axis(targets @ points.T, beams[:, :300], axis=1)) < 1e-6).all()
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_lower_id(spark):
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (3, [2.0, 1.0]), (2, [2.0, -1.0]), (4, [-1.0, 0.0]), (5, [1.0, 1.0, 1.0])]
     rows += [(6, None), (7, []), (8, [0.0, 0.0]), (9, [1.0, None]), (10, [math.nan, 1.0]), (11, [-math.inf, 1.0])]

@@ -1,8 +1,9 @@
 """Approximate nearest neighbours by inner product, with a robust-pruned directed graph per shard.
 
-Vectors are dealt into shards of bounded size. In each, a greedy search for every new point proposes
-neighbours, and pruning keeps those that lead in different directions (Subramanya et al., "DiskANN",
-2019). A query runs a beam search in every shard, and Spark merges the shards' answers.
+Vectors are dealt into shards as large as a worker's memory allows. In each, a greedy search for every new point
+proposes neighbours, and pruning keeps those that lead in different directions (Subramanya et al., "DiskANN",
+2019). A shard then measures, against brute force, how wide a beam its graph needs for the wanted recall.
+A query runs a beam search of that width in every shard, and Spark merges the shards' answers.
 
 The inner product is no distance, so edges are chosen by the distance between the vectors' directions.
 Queries follow them by the inner product itself, starting also from the longest vectors, which win most often.
@@ -19,9 +20,16 @@ from pyspark.sql import functions as F
 from venuelake.llm.corpus import MAX_TASKS
 from venuelake.sources.workspace import materialize
 
+# The vectors and edges of a shard, or a block of queries. A worker needs about four times as much memory.
+SHARD_BYTES = 128 * 2**20
+
+_NODE_OVERHEAD_BYTES = 512
+# Shards are split to keep all cores busy, but not below this size.
+_MIN_SHARD_ROWS = 4096
+
 _INDEX_SCHEMA = (
     "shard int, dimensions int, node int, vec_ids array<long>, embedding array<double>, "
-    "neighbours array<int>, is_entry boolean"
+    "neighbours array<int>, is_entry boolean, beam_width int, recall double"
 )
 _FOUND_SCHEMA = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
@@ -30,29 +38,50 @@ _ENTRY_POINTS = 32
 _LONGEST_ENTRY_POINTS = 96
 # So many searches advance in step, which lets NumPy do the work.
 _BATCH = 256
+# A step expands this share of a beam at once.
+_STEPS_PER_BEAM = 8
+# So many components are gathered at once, which keeps them in the processor's cache.
+_CACHED_FLOATS = 2**17
+# Recall is measured for queries that want so many neighbours from all shards together.
+_PROBED_NEIGHBOURS = 20
+
+# A place in a beam is one integer: the score, best first, then the node, then whether that has been expanded.
+_EMPTY_PLACE = np.iinfo(np.int64).max
 
 
 def build_index(
-    vectors: DataFrame, shard_rows: int = 4096, degree: int = 32, beam_width: int = 64, alpha: float = 1.2
+    vectors: DataFrame,
+    shard_rows: int | None = None,
+    degree: int = 32,
+    beam_width: int = 32,
+    alpha: float = 1.2,
+    recall: float = 0.95,
 ) -> DataFrame:
     """Index every usable row of ``vectors`` (``vec_id``, ``embedding``). The result can be written and reused.
 
     A row of the index is a node of a shard's graph: a distinct vector, the ids that have it, and up to
     ``degree`` outgoing edges. An edge is pruned if a kept neighbour is ``alpha`` times nearer to its end.
+    It also names the ``beam_width`` at which its shard reached the wanted ``recall``, and the figure measured.
+    Without ``shard_rows``, shards have ``SHARD_BYTES``, or less where cores would otherwise be idle.
 
     Rows with a null id, and vectors that are null, zero or hold a null or non-finite component, take no
     part. An id that occurs several times counts once, with its lowest vector. Vectors of different
     lengths never meet. Further columns are ignored.
     """
-    usable = _usable(vectors)
-    n_shards = max(1, math.ceil(usable.count() / shard_rows))
+    n_rows, n_shards = _count_parts(vectors, shard_rows)
+    if shard_rows is None:
+        n_shards = max(n_shards, min(vectors.sparkSession.sparkContext.defaultParallelism, n_rows // _MIN_SHARD_ROWS))
+    # Shards are random samples, so each holds about an even share of a query's neighbours.
+    own_neighbours = _PROBED_NEIGHBOURS // n_shards + 2
 
     def index_shard(shard: pa.Table) -> pa.Table:
         # Copies become one node; as separate nodes they would prune each other out of reach.
-        originals, nodes, n_copies = np.unique(_matrix(shard), axis=0, return_inverse=True, return_counts=True)
+        originals, nodes, n_copies = _distinct_rows(_matrix(shard))
         ids = shard["vec_id"].to_numpy()
-        graph, entries = _build_graph(_directions(originals), degree, beam_width, alpha)
-        longest = np.linalg.norm(originals / np.abs(originals).max(), axis=1).argsort()[-_LONGEST_ENTRY_POINTS:]
+        edges, entries = _build_graph(_directions(originals), degree, beam_width, alpha)
+        points = _shrunk(originals)
+        entries = np.union1d(entries, np.linalg.norm(points, axis=1).argsort()[-_LONGEST_ENTRY_POINTS:])
+        width, reached = _narrowest_beam(points, _directions(originals), edges, entries, own_neighbours, recall)
         bounds = np.arange(len(originals) + 1)
         return pa.table(
             {
@@ -61,13 +90,16 @@ def build_index(
                 "node": bounds[:-1].astype(np.int32),
                 "vec_ids": pa.ListArray.from_arrays(np.append(0, n_copies.cumsum()), ids[np.lexsort((ids, nodes))]),
                 "embedding": pa.ListArray.from_arrays(bounds * originals.shape[1], originals.ravel()),
-                "neighbours": pa.ListArray.from_arrays(bounds * degree, graph.ravel().astype(np.int32)),
-                "is_entry": np.isin(bounds[:-1], np.append(entries, longest)),
+                "neighbours": pa.ListArray.from_arrays(bounds * degree, edges.ravel()),
+                "is_entry": np.isin(bounds[:-1], entries),
+                "beam_width": np.full(len(originals), width, np.int32),
+                "recall": np.full(len(originals), reached),
             }
         )
 
     return (
-        usable.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(n_shards)).cast("int"))
+        _one_per_id(vectors)
+        .withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(n_shards)).cast("int"))
         .repartitionById(min(n_shards, MAX_TASKS), "shard")
         .groupBy("shard", "dimensions")
         .applyInArrow(index_shard, _INDEX_SCHEMA)
@@ -75,44 +107,49 @@ def build_index(
 
 
 def search_index(
-    index: DataFrame, queries: DataFrame, k: int = 20, beam_width: int = 96, block_rows: int = 16_384
+    index: DataFrame, queries: DataFrame, k: int = 20, beam_width: int | None = None, block_rows: int | None = None
 ) -> DataFrame:
     """The ``k`` indexed rows with the largest inner product found for each query, leaving out the query's own id.
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, which is exact, in double precision.
     Ties go to the lower id. ``queries`` is read as :func:`build_index` reads its vectors, and a query
-    without candidates gives no row. A worker holds one shard and one block of about ``block_rows`` queries.
-    ``index`` is read twice, so it should be a written table.
+    without candidates gives no row. Without ``beam_width``, each shard takes the one that it measured, widened
+    in proportion for a larger ``k``. A worker holds one shard and one block of queries, of about ``block_rows``
+    rows or else ``SHARD_BYTES``. ``index`` is read twice, so it should be a written table.
     """
-    queries = _usable(queries)
     n_shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
-    n_blocks = max(1, math.ceil(queries.count() / block_rows))
+    _, n_blocks = _count_parts(queries, block_rows)
 
     def search_shard(shard: pa.Table, block: pa.Table) -> pa.Table:
         if not shard.num_rows or not block.num_rows:
             return _FOUND_SCHEMA.empty_table()
         shard, block = shard.sort_by("node"), block.sort_by("vec_id")
         originals = _matrix(shard)
-        points = (originals / np.abs(originals).max()).astype(np.float32)
-        graph = pc.list_flatten(shard["neighbours"]).to_numpy().reshape(len(points), -1)
+        graph = _Graph(_shrunk(originals), pc.list_flatten(shard["neighbours"]).to_numpy().reshape(len(originals), -1))
         entries = np.flatnonzero(shard["is_entry"].to_numpy())
+        measured = math.ceil(shard["beam_width"][0].as_py() * max(1, k / _PROBED_NEIGHBOURS))
         # Of a vector's copies only the lowest ids can win, and one of them may be the query's own.
         contenders = pc.list_slice(shard["vec_ids"].combine_chunks(), 0, k + 1)
+        rounding = (originals.shape[1] + 2) * np.finfo(np.float32).eps
 
         answers = []
         for start in range(0, block.num_rows, _BATCH):
             batch = block.slice(start, _BATCH)
             wanted, query_ids = _matrix(batch), batch["vec_id"].to_numpy()
-            beams, _ = _beam_search(points, graph, entries, _directions(wanted), max(beam_width, k + 1))
+            targets = _directions(wanted)
+            beams, _ = graph.search(entries, targets, max(beam_width or measured, k + 1))
+            # Only the nodes that single precision cannot rule out are scored exactly.
+            rough = np.where(beams < len(originals), graph.scores(beams, targets), -np.inf)
+            rows, places = np.nonzero(np.isfinite(rough) & (rough >= rough[:, k, None] - rounding))
+            nodes = beams[rows, places]
             # Adding up in a fixed order gives copies in different shards the very same score.
-            node_scores = (originals[beams] * wanted[:, None]).cumsum(axis=2)[:, :, -1]
+            node_scores = sum(originals[nodes, axis] * wanted[rows, axis] for axis in range(wanted.shape[1]))
 
-            members = contenders.take(beams.ravel())
+            members = contenders.take(nodes)
             slots = pc.list_parent_indices(members).to_numpy()
-            rows, ids, scores = slots // beams.shape[1], members.flatten().to_numpy(), node_scores.ravel()[slots]
+            rows, ids, scores = rows[slots], members.flatten().to_numpy(), node_scores[slots]
             order = np.lexsort((ids, -scores, rows))
-            is_new = (np.diff(rows[order], prepend=-1) != 0) | (np.diff(ids[order], prepend=0) != 0)
-            order = order[is_new & (ids[order] != query_ids[rows[order]])]
+            order = order[ids[order] != query_ids[rows[order]]]
             best = order[_places_in_runs(rows[order]) < k]
             answers.append(pa.table([query_ids[rows[best]], ids[best], scores[best]], schema=_FOUND_SCHEMA))
         return pa.concat_tables(answers)
@@ -125,7 +162,8 @@ def search_index(
         .repartitionById(n_tasks, "task")
     )
     blocks = (
-        queries.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)).cast("int"))
+        _one_per_id(queries)
+        .withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)).cast("int"))
         .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))))
         .withColumn("task", task)
         .repartitionById(n_tasks, "task")
@@ -141,75 +179,184 @@ def search_index(
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    is_finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < math.inf))
-    return (
-        vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
-        .where(F.col("vec_id").isNotNull() & is_finite & F.exists("embedding", lambda x: x != 0))
-        .groupBy("vec_id")
-        .agg(F.min("embedding").alias("embedding"))
-        .withColumn("dimensions", F.size("embedding"))
-    )
+    lowest, highest = F.array_min("embedding"), F.array_max("embedding")
+    # A search that fails gives null rather than false if a component is null.
+    has_only_numbers = ~F.array_contains("embedding", math.nan)
+    size = F.greatest(-lowest, highest)
+    typed = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
+    return typed.where(F.col("vec_id").isNotNull() & has_only_numbers & (size > 0) & (size < math.inf))
+
+
+def _one_per_id(vectors: DataFrame) -> DataFrame:
+    lowest = _usable(vectors).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    return lowest.withColumn("dimensions", F.size("embedding"))
+
+
+def _count_parts(vectors: DataFrame, part_rows: int | None) -> tuple[int, int]:
+    """The number of usable rows, and of the parts that they fill: of ``part_rows`` rows, or else ``SHARD_BYTES``."""
+    row_bytes = 8 * F.size("embedding").cast("long") + _NODE_OVERHEAD_BYTES
+    n_rows, n_bytes = _usable(vectors).agg(F.count("*"), F.sum(row_bytes)).first()
+    return n_rows, max(1, math.ceil(n_rows / part_rows if part_rows else (n_bytes or 0) / SHARD_BYTES))
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:
     return pc.list_flatten(rows["embedding"]).to_numpy().reshape(rows.num_rows, -1)
 
 
+def _distinct_rows(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct vectors, each given one's number among them, and how many copies each has."""
+    # Rows are compared as bytes, and adding zero leaves no negative zeros.
+    vectors = vectors + 0.0
+    as_bytes = vectors.view(f"V{vectors[0].nbytes}").ravel()
+    _, firsts, numbers, n_copies = np.unique(as_bytes, return_index=True, return_inverse=True, return_counts=True)
+    return vectors[firsts], numbers, n_copies
+
+
 def _directions(vectors: np.ndarray) -> np.ndarray:
     """The vectors at length 1. Scaling by the largest component first keeps their squares in range."""
     vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
     return (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
 
 
+def _shrunk(vectors: np.ndarray) -> np.ndarray:
+    """The vectors scaled alike, so that the longest has length 1."""
+    vectors = vectors / np.abs(vectors).max()
+    return vectors / np.linalg.norm(vectors, axis=1).max()
+
+
 def _places_in_runs(ascending: np.ndarray) -> np.ndarray:
     """For each of the sorted values, how many equal ones precede it."""
     return np.arange(len(ascending)) - np.searchsorted(ascending, ascending)
 
 
+class _Graph:
+    """Points and their edges, searched for up to ``_BATCH`` targets at once. The edges may change between searches.
+
+    Lists of nodes are padded with ``no_node``, the number after the last.
+    """
+
+    def __init__(self, points: np.ndarray, edges: np.ndarray):
+        self.points, self.edges, self.no_node = points.astype(np.float32, copy=False), edges, len(points)
+        # Each search takes back its own marks, so that its cost does not depend on the size of the shard.
+        self._seen = np.zeros((_BATCH, len(points) + 1), bool)
+
+    def scores(self, nodes: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """The inner products of each target with its row of nodes. Those of the padding mean nothing."""
+        scores = np.empty((*nodes.shape, 1), np.float32)
+        step = max(1, _CACHED_FLOATS // max(1, nodes.shape[1] * targets.shape[1]))
+        for some in (slice(start, start + step) for start in range(0, len(nodes), step)):
+            np.matmul(self.points.take(nodes[some], axis=0, mode="clip"), targets[some, :, None], out=scores[some])
+        return scores[:, :, 0]
+
+    def search(
+        self, entries: np.ndarray, targets: np.ndarray, width: int, hidden: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """For each target, the best ``width`` nodes met, best first, and the nodes expanded.
+
+        Each step expands the best nodes of the beam that have not been expanded, until there is none.
+        A target's search runs as if its ``hidden`` node were not in the graph.
+        """
+        seen, marks, expanded = self._seen.ravel(), [], []
+        running, stride = np.arange(len(targets)), math.ceil(width / _STEPS_PER_BEAM)
+        offsets = running[:, None] * self._seen.shape[1]
+        if hidden is not None:
+            marks.append(offsets + hidden[:, None])
+            seen[marks[-1]] = True
+        beams, met = np.full((len(targets), width), _EMPTY_PLACE), np.tile(entries.astype(np.int32), (len(targets), 1))
+        while len(running):
+            met = self._packed(np.maximum(met, seen.take(offsets[running] + met) * np.int32(self.no_node)))
+            marks.append(offsets[running] + met)
+            seen[marks[-1]] = True
+            beam = np.hstack([beams[running], self._places(met, targets[running])])
+            beam.sort(axis=1)
+            beam = beam[:, :width]
+
+            rows, columns = np.nonzero((beam & 1) == 0)
+            n_open = np.bincount(rows, minlength=len(running))
+            turns = np.arange(len(rows)) - (n_open.cumsum() - n_open)[rows]
+            rows, columns, turns = (values[turns < stride] for values in (rows, columns, turns))
+            expanded.append(np.full((len(targets), stride), self.no_node, np.int32))
+            expanded[-1][running[rows], turns] = self._nodes(beam[rows, columns])
+            beam[rows, columns] |= 1
+            beams[running] = beam
+
+            running = running[n_open > 0]
+            nodes = expanded[-1][running, : n_open.max()]
+            nodes = np.where(nodes == self.no_node, nodes[:, :1], nodes)
+            met = self.edges[nodes].reshape(len(running), nodes.shape[1] * self.edges.shape[1])
+        for marked in marks:
+            seen[marked] = False
+        return self._nodes(beams), self._packed(np.hstack(expanded))
+
+    def _packed(self, nodes: np.ndarray) -> np.ndarray:
+        """Each row in ascending order, without the columns that then hold only padding."""
+        nodes = np.sort(nodes, axis=1)
+        return nodes[:, : np.searchsorted(nodes.min(axis=0), self.no_node)]
+
+    def _places(self, nodes: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """The beam places of ascending rows of nodes. Padding and repeats get empty ones."""
+        bits = self.scores(nodes, targets).view(np.int32)
+        # The bits of floats are in their order, once those of the negative ones are reversed.
+        best_first = ~(bits ^ ((bits >> 31) & 0x7FFFFFFF))
+        places = best_first.astype(np.int64) << 32
+        places |= nodes << 1
+        is_empty = nodes == self.no_node
+        is_empty[:, 1:] |= nodes[:, 1:] == nodes[:, :-1]
+        places[is_empty] = _EMPTY_PLACE
+        return places
+
+    def _nodes(self, places: np.ndarray) -> np.ndarray:
+        return np.minimum((places & 0xFFFFFFFF) >> 1, self.no_node)
+
+
 def _build_graph(points: np.ndarray, degree: int, beam_width: int, alpha: float) -> tuple[np.ndarray, np.ndarray]:
     """Each point's neighbours, padded with its own number, and the entry points from which all can be reached."""
     order = np.random.default_rng(0).permutation(len(points))
     # A node may gather half as many edges again before it is pruned, and one batch can add ``degree`` more.
     slack = degree + degree // 2
-    graph = np.arange(len(points))[:, None].repeat(slack + degree, axis=1)
+    edges = np.arange(len(points), dtype=np.int32)[:, None].repeat(slack + degree, axis=1)
+    n_edges = np.zeros(len(points), np.int64)
+    graph = _Graph(points, edges[:, :slack])
 
-    def prune(nodes: np.ndarray, candidates: np.ndarray) -> None:
-        for start in range(0, len(nodes), _BATCH):
-            some = nodes[start : start + _BATCH]
-            graph[some] = some[:, None]
-            graph[some, :degree] = _robust_prune(points, some, candidates[start : start + _BATCH], degree, alpha)
+    def prune(nodes: np.ndarray, candidates: np.ndarray, most: int) -> None:
+        edges[nodes] = nodes[:, None]
+        edges[nodes, :most] = chosen = _robust_prune(points, nodes, candidates, most, alpha)
+        n_edges[nodes] = (chosen != nodes[:, None]).sum(axis=1)
+
+    def prune_crowded(nodes: np.ndarray) -> None:
+        nodes = nodes[np.argsort(n_edges[nodes], kind="stable")]
+        for some in (nodes[start : start + _BATCH] for start in range(0, len(nodes), _BATCH)):
+            prune(some, edges[some, : n_edges[some].max()], degree)
 
     # Batches double in size at first, since points of one batch cannot find each other.
     inserted = 1
     while inserted < len(points):
         new = order[inserted : inserted + min(inserted, _BATCH)]
-        entries = order[: min(inserted, _ENTRY_POINTS)]
-        _, visited = _beam_search(points, graph[:, :slack], entries, points[new], beam_width)
-        prune(new, visited)
+        _, expanded = graph.search(order[: min(inserted, _ENTRY_POINTS)], points[new], beam_width)
+        # A new point leaves half of its edges to the points that will choose it.
+        prune(new, np.where(expanded == graph.no_node, new[:, None], expanded), math.ceil(degree / 2))
         inserted += len(new)
 
         # Every chosen neighbour points back, to its nearest newcomers first.
-        sources, ends = new.repeat(degree), graph[new, :degree].ravel()
-        sources, ends = sources[sources != ends], ends[sources != ends]
-        by_end = np.lexsort((-np.einsum("ed,ed->e", points[sources], points[ends]), ends))
+        sources, ends = new.repeat(degree), edges[new, :degree].ravel()
+        by_end = np.lexsort((-graph.scores(edges[new, :degree], points[new]).ravel(), ends))
+        by_end = by_end[sources[by_end] != ends[by_end]]
         by_end = by_end[_places_in_runs(ends[by_end]) < degree]
         sources, ends = sources[by_end], ends[by_end]
-        slots = (graph[ends] != ends[:, None]).sum(axis=1) + _places_in_runs(ends)
-        graph[ends, slots] = sources
-        crowded = np.unique(ends[slots >= slack])
-        prune(crowded, graph[crowded])
-
-    crowded = np.flatnonzero(graph[:, degree] != np.arange(len(points)))
-    prune(crowded, graph[crowded])
+        slots = n_edges[ends] + _places_in_runs(ends)
+        edges[ends, slots] = sources
+        np.add.at(n_edges, ends, 1)
+        prune_crowded(np.unique(ends[slots >= slack]))
+    prune_crowded(np.flatnonzero(n_edges > degree))
 
     # Pruning can leave a point without a path to it. Such points become entry points themselves.
     reached = np.zeros(len(points), bool)
     frontier = order[:_ENTRY_POINTS]
     while len(frontier):
         reached[frontier] = True
-        ends = np.unique(graph[frontier, :degree])
+        ends = np.unique(edges[frontier, :degree])
         frontier = ends[~reached[ends]]
-    return graph[:, :degree], np.append(order[:_ENTRY_POINTS], np.flatnonzero(~reached))
+    return edges[:, :degree].copy(), np.append(order[:_ENTRY_POINTS], np.flatnonzero(~reached))
 
 
 def _robust_prune(
@@ -219,57 +366,66 @@ def _robust_prune(
 
     Candidates that no chosen neighbour is nearer to come first, so long edges survive inside a dense
     cluster. The slots left go to those that no chosen neighbour is ``alpha`` times nearer to.
+    A node's candidates are distinct, and padded with its own number, as is the result.
     """
-    rows = np.arange(len(nodes))
-    vectors = points[candidates]
-    least = np.float32(1e-6)
-    to_node = np.maximum(2 - 2 * np.einsum("ncd,nd->nc", vectors, points[nodes]), least)
-    between = np.maximum(2 - 2 * vectors @ np.ascontiguousarray(vectors.transpose(0, 2, 1)), least)
-    # How many times nearer than the node itself a chosen neighbour is, in squared distances.
-    shadow = np.where(candidates == nodes[:, None], np.float32(np.inf), np.float32(0))
-
-    chosen = np.empty((len(nodes), degree), np.int64)
-    for slot in range(degree):
-        # Squared distances on the unit sphere are at most 4, so adding 5 sends a candidate to the back.
-        priority = np.where(shadow < alpha**2, to_node + 5 * (shadow >= 1), np.inf)
-        best = priority.argmin(axis=1)
-        chosen[:, slot] = np.where(np.isfinite(priority[rows, best]), candidates[rows, best], nodes)
-        shadow = np.maximum(shadow, to_node / between[rows, best])
-        shadow[candidates == chosen[:, slot, None]] = np.inf
+    n_candidates, least = candidates.shape[1], np.float32(5e-7)
+    # On the unit sphere, one less the inner product is half the squared distance.
+    to_node = np.maximum(1 - (points.take(candidates, axis=0) @ points[nodes, :, None])[:, :, 0], least)
+    nearest_first = to_node.argsort(axis=1)
+    candidates, to_node = (np.take_along_axis(values, nearest_first, axis=1) for values in (candidates, to_node))
+
+    # In each of the two passes, a candidate shadows those with which its inner product reaches their bar.
+    reaches = np.stack([to_node, to_node / np.float32(alpha**2)])
+    bars = np.where(reaches >= least, 1 - reaches, np.inf)[:, :, None]
+    shadows = np.empty((2, len(nodes), n_candidates, n_candidates), bool)
+    step = max(1, _CACHED_FLOATS // (n_candidates * (n_candidates + 2 * points.shape[1])))
+    for some in (slice(start, start + step) for start in range(0, len(nodes), step)):
+        vectors = points.take(candidates[some], axis=0)
+        np.greater_equal(vectors @ vectors.transpose(0, 2, 1).copy(), bars[:, some], out=shadows[:, some])
+
+    is_padding, chosen_by = candidates == nodes[:, None], np.zeros((2, *candidates.shape), bool)
+    for shadowed_by, is_chosen in zip(shadows, chosen_by):
+        is_barred = is_padding | chosen_by[0] | (shadowed_by & chosen_by[0][:, :, None]).any(axis=1)
+        for column in range(n_candidates):
+            rows = np.flatnonzero(~is_barred[:, column])
+            is_chosen[rows, column] = True
+            is_barred[rows] |= shadowed_by[rows, column]
+
+    rows, columns = np.nonzero(np.hstack(chosen_by))
+    slots = _places_in_runs(rows)
+    rows, columns, slots = (values[slots < degree] for values in (rows, columns % n_candidates, slots))
+    chosen = nodes[:, None].repeat(degree, axis=1)
+    chosen[rows, slots] = candidates[rows, columns]
     return chosen
 
 
-def _beam_search(
-    points: np.ndarray, graph: np.ndarray, entries: np.ndarray, targets: np.ndarray, width: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """For each target, the best ``width`` nodes met and the nodes expanded. Either may hold a node twice.
+def _narrowest_beam(
+    points: np.ndarray, directions: np.ndarray, edges: np.ndarray, entries: np.ndarray, k: int, recall: float
+) -> tuple[int, float]:
+    """A beam width at which a batch of the points find this share of their ``k`` neighbours, and the share found.
 
-    Each step expands the best node of the beam that has not been expanded, until there is none.
+    A probe is hidden from its own search, or its edges would give the answer away. That leaves a hole just where
+    it looks, so the share errs on the low side. A beam that holds every node is a full scan, so data that defeat
+    the graph cost time rather than recall.
     """
-    rows = np.arange(len(targets))
-    seen = np.zeros((len(targets), len(points)), bool)
-    seen[:, entries] = True
-    beam, scores = np.tile(entries, (len(targets), 1)), targets @ points[entries].T
-    is_open = np.ones(beam.shape, bool)
-    visited = []
-    while True:
-        if beam.shape[1] > width:
-            keep = np.argpartition(-scores, width, axis=1)[:, :width] + rows[:, None] * beam.shape[1]
-            beam, scores, is_open = beam.take(keep), scores.take(keep), is_open.take(keep)
-        best = np.where(is_open, scores, -np.inf).argmax(axis=1)
-        is_running = is_open[rows, best]
-        if not is_running.any():
-            return beam, np.column_stack(visited)
-        is_open[rows, best] = False
-        visited.append(beam[rows, best])
-
-        ends = graph[visited[-1]]
-        is_new = ~seen[rows[:, None], ends] & is_running[:, None]
-        new_rows, new_ends = is_new.nonzero()[0], ends[is_new]
-        seen[new_rows, new_ends] = True
-        new_scores = np.full(ends.shape, -np.inf, np.float32)
-        new_scores[is_new] = np.einsum("ed,ed->e", points.take(new_ends, axis=0), targets.take(new_rows, axis=0))
-        beam, scores, is_open = np.hstack([beam, ends]), np.hstack([scores, new_scores]), np.hstack([is_open, is_new])
+    width = 2 * _PROBED_NEIGHBOURS
+    if len(points) <= width:
+        return len(points), 1.0
+    probes = np.random.default_rng(1).permutation(len(points))[:_BATCH]
+    # Any point that ties with a true neighbour is as good as that.
+    true_neighbours = []
+    for some in np.array_split(probes, 16):
+        for probe, scores in zip(some, directions[some] @ points.T):
+            scores[probe] = -np.inf
+            true_neighbours.append(np.append(scores >= np.partition(scores, -k)[-k], False))
+    is_true, graph = np.array(true_neighbours), _Graph(points, edges)
+    while width < len(points):
+        beams, _ = graph.search(entries, directions[probes], width, hidden=probes)
+        found = np.minimum(np.take_along_axis(is_true, beams, axis=1).sum(axis=1), k).mean() / k
+        if found >= recall:
+            return width, found
+        width += width // 3
+    return len(points), 1.0
 
 
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
