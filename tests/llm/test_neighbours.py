@@ -101,14 +101,16 @@ def test_a_beam_that_holds_every_node_ranks_them_all_however_often_it_runs():
     edges, entries = neighbours._build_graph(points, degree=4, beam_width=8, alpha=1.2)
     graph = neighbours._Graph(points, edges)
     for targets in (points[:9], points[9:12]):
-        beams, _ = graph.search(entries, targets, 302)
+        beams, scores, _ = graph.search(entries, targets, 302)
         assert (np.sort(beams[:, :300]) == np.arange(300)).all() and (beams[:, 300:] == graph.no_node).all()
-        assert (np.diff(np.take_along_axis(targets @ points.T, beams[:, :300], axis=1)) < 1e-6).all()
+        expected = np.take_along_axis(targets @ points.T, beams[:, :300], axis=1)
+        assert scores[:, :300] == pytest.approx(expected, abs=1e-6) and (np.diff(scores[:, :300]) <= 0).all()
 
 
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_lower_id(spark):
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (3, [2.0, 1.0]), (2, [2.0, -1.0]), (4, [-1.0, 0.0]), (5, [1.0, 1.0, 1.0])]
     rows += [(6, None), (7, []), (8, [0.0, 0.0]), (9, [1.0, None]), (10, [math.nan, 1.0]), (11, [-math.inf, 1.0])]
+    rows += [(12, [-0.0, -0.0]), (13, [math.inf, 1.0]), (14, [None, None])]
     table = with_clashing_columns(spark, [*rows, (None, [9.0, 9.0])], VECTORS)
     found = sorted(map(tuple, search_index(materialize(build_index(table)), table).collect()))
     assert found[:3] == [(1, 1, 2, 2.0), (1, 2, 3, 2.0), (1, 3, 4, -1.0)]

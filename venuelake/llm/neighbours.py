@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from venuelake.llm.corpus import MAX_TASKS
+from venuelake.operators.relational import with_computed
 from venuelake.sources.workspace import materialize
 
 # The vectors and edges of a shard, or a block of queries. A worker needs about four times as much memory.
@@ -38,6 +39,7 @@ _ENTRY_POINTS = 32
 _LONGEST_ENTRY_POINTS = 96
 # So many searches advance in step, which lets NumPy do the work.
 _BATCH = 256
+_PLACES_PER_BATCH = 2**18
 # A step expands this share of a beam at once.
 _STEPS_PER_BEAM = 8
 # So many components are gathered at once, which keeps them in the processor's cache.
@@ -78,10 +80,10 @@ def build_index(
         # Copies become one node; as separate nodes they would prune each other out of reach.
         originals, nodes, n_copies = _distinct_rows(_matrix(shard))
         ids = shard["vec_id"].to_numpy()
-        edges, entries = _build_graph(_directions(originals), degree, beam_width, alpha)
-        points = _shrunk(originals)
+        points, directions = _shrunk(originals), _directions(originals)
+        edges, entries = _build_graph(directions, degree, beam_width, alpha)
         entries = np.union1d(entries, np.linalg.norm(points, axis=1).argsort()[-_LONGEST_ENTRY_POINTS:])
-        width, reached = _narrowest_beam(points, _directions(originals), edges, entries, own_neighbours, recall)
+        width, reached = _narrowest_beam(points, directions, edges, entries, own_neighbours, recall)
         bounds = np.arange(len(originals) + 1)
         return pa.table(
             {
@@ -98,7 +100,7 @@ def build_index(
         )
 
     return (
-        _one_per_id(vectors)
+        _usable(vectors)
         .withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(n_shards)).cast("int"))
         .repartitionById(min(n_shards, MAX_TASKS), "shard")
         .groupBy("shard", "dimensions")
@@ -132,14 +134,12 @@ def search_index(
         contenders = pc.list_slice(shard["vec_ids"].combine_chunks(), 0, k + 1)
         rounding = (originals.shape[1] + 2) * np.finfo(np.float32).eps
 
-        answers = []
-        for start in range(0, block.num_rows, _BATCH):
-            batch = block.slice(start, _BATCH)
+        answers, width = [], max(beam_width or measured, k + 1)
+        for some in _batches(block.num_rows, width + len(entries)):
+            batch = block[some]
             wanted, query_ids = _matrix(batch), batch["vec_id"].to_numpy()
-            targets = _directions(wanted)
-            beams, _ = graph.search(entries, targets, max(beam_width or measured, k + 1))
+            beams, rough, _ = graph.search(entries, _directions(wanted), width)
             # Only the nodes that single precision cannot rule out are scored exactly.
-            rough = np.where(beams < len(originals), graph.scores(beams, targets), -np.inf)
             rows, places = np.nonzero(np.isfinite(rough) & (rough >= rough[:, k, None] - rounding))
             nodes = beams[rows, places]
             # Adding up in a fixed order gives copies in different shards the very same score.
@@ -162,7 +162,7 @@ def search_index(
         .repartitionById(n_tasks, "task")
     )
     blocks = (
-        _one_per_id(queries)
+        _usable(queries)
         .withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)).cast("int"))
         .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))))
         .withColumn("task", task)
@@ -179,23 +179,23 @@ def search_index(
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    lowest, highest = F.array_min("embedding"), F.array_max("embedding")
+    typed = vectors.select(F.col("vec_id").cast("long"), "embedding")
     # A search that fails gives null rather than false if a component is null.
-    has_only_numbers = ~F.array_contains("embedding", math.nan)
-    size = F.greatest(-lowest, highest)
-    typed = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
-    return typed.where(F.col("vec_id").isNotNull() & has_only_numbers & (size > 0) & (size < math.inf))
-
-
-def _one_per_id(vectors: DataFrame) -> DataFrame:
-    lowest = _usable(vectors).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
-    return lowest.withColumn("dimensions", F.size("embedding"))
+    has_only_numbers = ~F.array_contains("vector", math.nan)
+    size = F.greatest(-F.array_min("vector"), F.array_max("vector"))
+    return (
+        with_computed(typed, "vector", F.col("embedding").cast("array<double>"))
+        .where(F.col("vec_id").isNotNull() & has_only_numbers & ~size.isin(0.0, math.inf))
+        .groupBy("vec_id")
+        .agg(F.min("vector").alias("embedding"))
+        .withColumn("dimensions", F.size("embedding"))
+    )
 
 
 def _count_parts(vectors: DataFrame, part_rows: int | None) -> tuple[int, int]:
-    """The number of usable rows, and of the parts that they fill: of ``part_rows`` rows, or else ``SHARD_BYTES``."""
+    """The number of rows, and of the parts that they fill: of ``part_rows`` rows, or else ``SHARD_BYTES``."""
     row_bytes = 8 * F.size("embedding").cast("long") + _NODE_OVERHEAD_BYTES
-    n_rows, n_bytes = _usable(vectors).agg(F.count("*"), F.sum(row_bytes)).first()
+    n_rows, n_bytes = vectors.agg(F.count("*"), F.sum(row_bytes)).first()
     return n_rows, max(1, math.ceil(n_rows / part_rows if part_rows else (n_bytes or 0) / SHARD_BYTES))
 
 
@@ -226,7 +226,19 @@ def _shrunk(vectors: np.ndarray) -> np.ndarray:
 
 def _places_in_runs(ascending: np.ndarray) -> np.ndarray:
     """For each of the sorted values, how many equal ones precede it."""
-    return np.arange(len(ascending)) - np.searchsorted(ascending, ascending)
+    places = np.arange(len(ascending))
+    return places - np.maximum.accumulate(places * (np.diff(ascending, prepend=0) != 0))
+
+
+def _batches(n_searches: int, n_places: int) -> list[slice]:
+    """The searches that advance together, if each holds so many nodes. Wide beams go in smaller batches."""
+    size = max(1, min(_BATCH, _PLACES_PER_BATCH // n_places))
+    return [slice(start, start + size) for start in range(0, n_searches, size)]
+
+
+def _in_order(bits: np.ndarray) -> np.ndarray:
+    """Turn the bits of floats into integers that sort as the floats do, or back."""
+    return bits ^ ((bits >> 31) & 0x7FFFFFFF)
 
 
 class _Graph:
@@ -250,8 +262,8 @@ class _Graph:
 
     def search(
         self, entries: np.ndarray, targets: np.ndarray, width: int, hidden: np.ndarray | None = None
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """For each target, the best ``width`` nodes met, best first, and the nodes expanded.
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each target, the best ``width`` nodes met, best first, their scores, and the nodes expanded.
 
         Each step expands the best nodes of the beam that have not been expanded, until there is none.
         A target's search runs as if its ``hidden`` node were not in the graph.
@@ -286,7 +298,8 @@ class _Graph:
             met = self.edges[nodes].reshape(len(running), nodes.shape[1] * self.edges.shape[1])
         for marked in marks:
             seen[marked] = False
-        return self._nodes(beams), self._packed(np.hstack(expanded))
+        scores = np.where(beams == _EMPTY_PLACE, -np.inf, _in_order(~(beams >> 32).astype(np.int32)).view(np.float32))
+        return self._nodes(beams), scores, self._packed(np.hstack(expanded))
 
     def _packed(self, nodes: np.ndarray) -> np.ndarray:
         """Each row in ascending order, without the columns that then hold only padding."""
@@ -295,9 +308,7 @@ class _Graph:
 
     def _places(self, nodes: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The beam places of ascending rows of nodes. Padding and repeats get empty ones."""
-        bits = self.scores(nodes, targets).view(np.int32)
-        # The bits of floats are in their order, once those of the negative ones are reversed.
-        best_first = ~(bits ^ ((bits >> 31) & 0x7FFFFFFF))
+        best_first = ~_in_order(self.scores(nodes, targets).view(np.int32))
         places = best_first.astype(np.int64) << 32
         places |= nodes << 1
         is_empty = nodes == self.no_node
@@ -332,7 +343,7 @@ def _build_graph(points: np.ndarray, degree: int, beam_width: int, alpha: float)
     inserted = 1
     while inserted < len(points):
         new = order[inserted : inserted + min(inserted, _BATCH)]
-        _, expanded = graph.search(order[: min(inserted, _ENTRY_POINTS)], points[new], beam_width)
+        _, _, expanded = graph.search(order[: min(inserted, _ENTRY_POINTS)], points[new], beam_width)
         # A new point leaves half of its edges to the points that will choose it.
         prune(new, np.where(expanded == graph.no_node, new[:, None], expanded), math.ceil(degree / 2))
         inserted += len(new)
@@ -418,12 +429,15 @@ def _narrowest_beam(
         for probe, scores in zip(some, directions[some] @ points.T):
             scores[probe] = -np.inf
             true_neighbours.append(np.append(scores >= np.partition(scores, -k)[-k], False))
-    is_true, graph = np.array(true_neighbours), _Graph(points, edges)
+    is_true, graph, found = np.array(true_neighbours), _Graph(points, edges), np.zeros(len(probes))
     while width < len(points):
-        beams, _ = graph.search(entries, directions[probes], width, hidden=probes)
-        found = np.minimum(np.take_along_axis(is_true, beams, axis=1).sum(axis=1), k).mean() / k
-        if found >= recall:
-            return width, found
+        # A probe that has found all its neighbours needs no wider beam.
+        short = np.flatnonzero(found < 1)
+        for rows in (short[some] for some in _batches(len(short), width + len(entries))):
+            beams, _, _ = graph.search(entries, directions[probes[rows]], width, hidden=probes[rows])
+            found[rows] = np.minimum(is_true[rows[:, None], beams].sum(axis=1), k) / k
+        if found.mean() >= recall:
+            return width, found.mean()
         width += width // 3
     return len(points), 1.0
 
