@@ -4,7 +4,7 @@ from functools import partial, reduce
 from operator import and_
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -208,13 +208,21 @@ def delisted_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("run_id").alias("first_run"), F.max("run_id").alias("last_run")
     )
     places = lookup(sightings.select("provider", "entity", "place").distinct(), spans, ["provider", "entity"], "inner")
-    # Searches are counted once for each place and last run, however many restaurants have those in common.
+    # A place's timeline has one row per run, however many restaurants were last seen in it.
     since = ["provider", "place", "last_run"]
+    later_runs = Window.partitionBy("provider", "place").orderBy(F.desc("last_run"))
+    later_runs = later_runs.rowsBetween(Window.unboundedPreceding, -1)
     later = (
-        lookup(places.select(*since).distinct(), searches, ["provider", "place"], "inner")
-        .where(F.col("run_id") > F.col("last_run"))
+        searches.withColumnRenamed("run_id", "last_run")
+        .unionByName(places.select(*since), allowMissingColumns=True)
         .groupBy(*since)
-        .agg(F.count("*").alias("searches"), F.count_if("is_sound").alias("sound"))
+        .agg(F.bool_or("is_sound").alias("is_sound"))
+        .select(
+            *since,
+            F.count("is_sound").over(later_runs).alias("searches"),
+            F.count_if("is_sound").over(later_runs).alias("sound"),
+        )
+        .where(F.col("searches") > 0)
     )
     return (
         lookup(places, later, since, "inner")
