@@ -194,3 +194,46 @@ def test_a_retraction_leaves_what_merging_the_other_loads_alone_would_have(spark
     for lake in (catalog, clean):
         loading.load(lake, feed_of(spark, *(dish("late", uuid) for uuid in "abcdef")))
     assert len({tuple(column(lake.read("loaded_menu_items"), "restaurant_id")) for lake in (catalog, clean)}) == 1
+
+
+@pytest.fixture
+def shared_venue(catalog, tmp_path) -> Catalog:
+    """A merged catalog in which restaurant 1 of one provider has absorbed restaurant 2 of another."""
+    names = ("id", "provider", "uuid", "latitude")
+    rows = [(1, "grubhub", "g", 1.0), (2, "ubereats", "u", 1.0), (3, "yelp_com", "y", 2.0)]
+    restaurants = [dict(zip(names, row), longitude=1.0, scraping_date=date(2024, 1, 1)) for row in rows]
+    menu = [{"id": 1, "uuid": "soup", "restaurant_id": 2, "scraping_date": date(2024, 1, 1)}]
+    data = write_tables(tmp_path / "data", restaurants=restaurants, menu_items=menu)
+    with catalog.adopt(data, CATALOG_TABLES).transaction() as changes:
+        merging.merge_tables(changes)
+    return catalog
+
+
+def dishes_of(day: date, **parents: str) -> list[dict]:
+    return [dish(uuid, parent, **{"scraping date": day.isoformat()}) for uuid, parent in parents.items()]
+
+
+def parent_ids(catalog: Catalog, name: str = "menu_items") -> dict[str, int]:
+    return dict(catalog.read(name).select("uuid", "restaurant_id").collect())
+
+
+def test_a_late_dish_is_retracted_with_its_own_provider_and_not_the_survivors(spark, shared_venue):
+    first, second = date(2024, 2, 1), date(2024, 3, 1)
+    late = [*dishes_of(first, tea="g", pie="u"), *dishes_of(second, bun="g", jam="u")]
+    loading.load(shared_venue, feed_of(spark, *late))
+    assert set(parent_ids(shared_venue).values()) == {1}
+
+    retraction.retract(shared_venue, "ubereats", first, first)
+    assert parent_ids(shared_venue) == {"soup": 1, "tea": 1, "bun": 1, "jam": 1}
+    retraction.retract(shared_venue, "grubhub", date(2024, 1, 1), second)
+    assert parent_ids(shared_venue) == {"soup": 2, "jam": 2}
+    assert parent_ids(shared_venue, "withdrawn_menu_items") == {"pie": 2, "tea": 1, "bun": 1}
+
+
+def test_an_upsert_finds_a_merged_parent_and_outlasts_a_retraction(spark, shared_venue):
+    day = date(2024, 2, 1)
+    loading.apply_menu_records(shared_venue, feed_of(spark, *dishes_of(day, tea="g", pie="u", soup="y")))
+    assert parent_ids(shared_venue) == {"soup": 3, "tea": 1, "pie": 1}
+
+    retraction.retract(shared_venue, "grubhub", date(2024, 1, 1), day)
+    assert parent_ids(shared_venue) == {"soup": 3, "pie": 2}

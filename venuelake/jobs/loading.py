@@ -26,7 +26,7 @@ from venuelake.jobs import record_tables
 from venuelake.jobs.geocoding import BEST_POINTS, geocode_records, with_geocode
 from venuelake.operators import id_ranges, wide_rows
 from venuelake.operators import records as feed
-from venuelake.operators.buckets import Index
+from venuelake.operators.buckets import BucketedTable, Index
 from venuelake.operators.id_ranges import append_numbered, last_id, with_next_ids
 from venuelake.operators.relational import last_per_key, lookup
 from venuelake.operators.table_keys import KEYS
@@ -49,6 +49,11 @@ PARENTS = Index(
     lambda entries: entries.groupBy("uuid").agg(F.min("id").alias("id")),
 )
 
+# After a merge, a menu row's restaurant_id no longer tells which of the merged rows its record named. So the log
+# of a load keeps that uuid, and so does a table of the latest upserts. With its space, no added column has the name.
+NAMED_PARENT = "named parent"
+UPSERTED_PARENTS = BucketedTable("upserted_menu_parents", ["id"])
+
 _LOGS = {"restaurants": "loaded_restaurants", "menu_items": "loaded_menu_items"}
 _HIGHEST_RECORD = "highest record id"
 
@@ -366,10 +371,10 @@ def append_menu(changes: Transaction, resolved: DataFrame, widen_from: DataFrame
     Given their payloads in ``widen_from``, their unknown fields are added to the table.
     """
     rows = resolved.where(F.col("restaurant_id").isNotNull()).select("record_id", "restaurant_id", *feed.MENU_COLUMNS)
-    numbered = with_next_ids(changes, "menu_items", rows.drop("parent_uuid"), ["record_id"])
+    numbered = with_next_ids(changes, "menu_items", rows.withColumnRenamed("parent_uuid", NAMED_PARENT), ["record_id"])
     if widen_from is not None:
         widen_from = widen_from.join(rows.select("record_id"), "record_id", "left_semi")
-    return _append_records(changes, "menu_items", conform_menu_records(numbered), widen_from)
+    return _append_records(changes, "menu_items", conform_menu_records(numbered), widen_from).drop(NAMED_PARENT)
 
 
 def append_ratings(
@@ -418,15 +423,17 @@ def apply_restaurant_records(catalog: Catalog, records: DataFrame, loaded_at: da
 
 
 def apply_menu_records(catalog: Catalog, records: DataFrame) -> DataFrame:
-    """Update or insert menu rows. Records without a stored parent go to ``skipped_menu_records``."""
+    """Update or insert menu rows. Records without a stored parent, merged or not, go to ``skipped_menu_records``."""
     parsed = feed.parse(records, feed.MENU_COLUMNS, ["menu_items"]).select("record_id", *feed.MENU_COLUMNS)
     conformed = materialize(conform_menu_records(parsed))
     with catalog.transaction() as changes:
-        parents = _rows_with_uuids(changes, "restaurants", conformed.select(F.col("parent_uuid").alias("uuid")))
-        rows = materialize(with_parent_id(conformed, parents))
+        rows = materialize(with_parent_id(conformed, parents_of(changes, conformed)))
         skipped = changes.unseen("skipped_menu_records", rows.where(F.col("restaurant_id").isNull()), ["record_id"])
         changes.append("skipped_menu_records", skipped)
-        planned = _upsert(changes, "menu_items", rows.where(F.col("restaurant_id").isNotNull()).drop("parent_uuid"))
+        planned = _upsert(changes, "menu_items", rows.where(F.col("restaurant_id").isNotNull()))
+        if changes.has("former_uuids"):
+            named = planned.select("id", "restaurant_id", F.col("parent_uuid").alias(NAMED_PARENT))
+            UPSERTED_PARENTS.upsert(changes, named)
     release(conformed, rows)
     return _with_actions(catalog.read("menu_items"), planned)
 
@@ -444,7 +451,7 @@ def _upsert(changes: Transaction, table: str, records: DataFrame) -> DataFrame:
     inserts = with_next_ids(changes, table, targeted.where(F.col("id").isNull()).drop("id"), ["first_record_id"])
     planned = materialize(updates.unionByName(inserts.withColumn("action", F.lit("inserted"))))
 
-    rows = planned.drop("record_id", "first_record_id", "action")
+    rows = planned.drop("record_id", "first_record_id", "parent_uuid", "action")
     id_ranges.put_rows(changes, table, rows, replaced=updates if counts["updates"] else None)
     id_ranges.use_up(changes, table, counts["uuids"] - counts["updates"])
     release(latest, targeted)

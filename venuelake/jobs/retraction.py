@@ -6,14 +6,14 @@ rows that the merges have kept, and what remains is merged anew. That rewrites t
 """
 
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuelake.jobs import loading, merging
 from venuelake.operators import id_ranges
-from venuelake.operators.relational import lookup
+from venuelake.operators.relational import last_per_key, lookup
 from venuelake.schemas import CATALOG_TABLES
 from venuelake.session import concurrently
 from venuelake.sources.catalog import Catalog, Folder, Snapshot, Transaction
@@ -22,6 +22,10 @@ from venuelake.sources.workspace import materialize, new_folder, release
 # With a space in its name, this column cannot clash with one that a payload adds.
 REASON = "withdrawal reason"
 
+# The logs of appended menu rows, each with its column for the uuid that a row named as its parent.
+_MENU_LOGS = {"loaded_menu_items": loading.NAMED_PARENT, "ingested_menu_items": "restaurant_uuid"}
+_READER = "retraction"
+
 
 def retract_loads(
     spark: SparkSession,
@@ -62,7 +66,7 @@ def retract(
     its uuid. All that go are kept in ``withdrawn_<table>`` with a ``REASON``: ``withdrawn``, or ``no_parent_left``
     for a menu row with nowhere to move. If there is nothing to withdraw, no table changes. No id is issued again.
 
-    A menu record that came after its restaurant was merged away was loaded under the survivor, and is judged there.
+    A menu row that came after its restaurant was merged away is judged under that restaurant, not the survivor.
     """
     with catalog.transaction() as changes:
         owners, judged = _judge(changes, provider, first_date, last_date)
@@ -71,8 +75,10 @@ def retract(
             id_ranges.measure_ids(changes)
             concurrently(catalog.spark, *(partial(_split, changes, table, rows) for table, rows in judged.items()))
             merging.forget_merges(changes)
-            for index in (loading.PARENTS, *merging.INDEXES):
-                changes.drop(index.name)
+            for derived in (loading.PARENTS, loading.UPSERTED_PARENTS, *merging.INDEXES):
+                changes.drop(derived.name)
+            for log in filter(changes.has, _MENU_LOGS):
+                changes.catch_up(log, _READER)
             merging.merge_tables(changes, menus_per_restaurant)
     release(owners)
 
@@ -80,6 +86,7 @@ def retract(
 def _judge(tables: Snapshot, provider: str, first_date: date, last_date: date) -> tuple[DataFrame, dict]:
     """The provider's restaurants as a written table, and the three tables as loaded, with each row's ``REASON``."""
     restaurants, menu, ratings = (merging.as_loaded(tables, table) for table in CATALOG_TABLES)
+    menu = _under_named_parents(tables, menu, restaurants)
     is_own, in_range = F.col("provider") == provider, F.col("scraping_date").between(first_date, last_date)
     own = restaurants.where(is_own).select("id", "uuid", in_range.eqNullSafe(True).alias("is_withdrawn"))
     heirs = own.where(~F.col("is_withdrawn")).groupBy("uuid").agg(F.min("id").alias("heir_id"))
@@ -100,6 +107,36 @@ def _judge(tables: Snapshot, provider: str, first_date: date, last_date: date) -
     return owners, {table: rows.drop("own restaurant") for table, rows in judged.items()}
 
 
+def _under_named_parents(tables: Snapshot, menu: DataFrame, restaurants: DataFrame) -> DataFrame:
+    """Point the menu rows that came since the last retraction at the restaurants that they named.
+
+    A row that named a merge's own uuid stays under that survivor.
+    """
+    logs = {
+        log: tables.read(log, tables.backlog(log, _READER)).withColumnRenamed(uuid, loading.NAMED_PARENT)
+        for log, uuid in _MENU_LOGS.items()
+        if tables.has(log) and uuid in tables.schema(log).names
+    }
+    upserts = loading.UPSERTED_PARENTS.name
+    if tables.has(upserts):
+        logs[upserts] = tables.read(upserts)
+    if not logs:
+        return menu
+
+    columns = ("id", F.col("restaurant_id").alias("stored_id"), loading.NAMED_PARENT)
+    entries = (rows.select(*columns, F.lit(log == upserts).alias("is_upsert")) for log, rows in logs.items())
+    latest = last_per_key(reduce(DataFrame.unionByName, entries), ["id"], "is_upsert")
+    named = loading.with_parent_id(latest, restaurants, loading.NAMED_PARENT).select(
+        "id", F.struct("stored_id", "is_upsert", F.col("restaurant_id").alias("first_id")).alias("last entry")
+    )
+    entry = F.col("last entry")
+    # Upserts before the first merge leave no entry, but show in a parent that differs from the logged one.
+    is_current = entry.is_upsert | (entry.stored_id == F.col("restaurant_id"))
+    # A survivor has the lowest id of its group, so a still lower one with the uuid came later.
+    parent = F.when(is_current, F.greatest(entry.first_id, entry.stored_id)).otherwise(F.col("restaurant_id"))
+    return menu.join(named, "id", "left").withColumn("restaurant_id", parent).drop("last entry")
+
+
 def _split(changes: Transaction, table: str, judged: DataFrame) -> None:
     """One write parts the rows that stay, which are the table from now on, from those that go."""
     written = changes.write(table, judged, F.coalesce(REASON, F.lit("stays")))
