@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.expected import QUERIES
@@ -23,6 +24,24 @@ def plan_of(spark, small_data_dir, capsys):
     return explain
 
 
+@pytest.fixture
+def shuffles_of(spark, small_data_dir, settings, capsys, monkeypatch):
+    """The columns of each shuffle in the writes that a query makes, as planned for tables too large to broadcast."""
+
+    def parquet(writer, *arguments, write=DataFrameWriter.parquet):
+        writer._df.explain("formatted")
+        write(writer, *arguments)
+
+    def run(name: str) -> list[set[str]]:
+        monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+        with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            QUERIES[name](spark, small_data_dir)
+        inputs = re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
+        return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+    return run
+
+
 def operators(plan: str) -> list[str]:
     return re.findall(r"(?m)^\(\d+\) (\w+)", plan)
 
@@ -101,3 +120,9 @@ def test_jobs_that_need_no_payload_do_not_read_it(plan_of):
 
 def test_rankings_are_cut_before_the_shuffle(plan_of):
     assert "row_number(), 10, Partial" in plan_of("top_rated_by_type")
+
+
+def test_whole_rows_are_shuffled_once_by_each_merge_and_once_by_a_withdrawal(shuffles_of):
+    shuffles = shuffles_of("retract_loads")
+    for own_columns in ({"open_closed_time"}, {"description", "restaurant_uuid"}, {"created_at"}):
+        assert sum(own_columns <= columns for columns in shuffles) == 3

@@ -43,7 +43,7 @@ LARGE_GROUP = 100_000
 _SITE_KEY = ("latitude", "longitude", "_alone")
 _VENUE_KEY = ("_name", "_address")
 # What a merge may change in a row that it keeps.
-_MERGED_COLUMNS = {
+MERGED_COLUMNS = {
     "restaurants": ("uuid", "rating"),
     "menu_items": ("restaurant_id",),
     "rating_log": ("restaurant_uuid",),
@@ -258,13 +258,15 @@ class _Merge:
 
         # What changes is worked out from three columns, so the wide rows are only joined by id.
         menu = self._rows_in_question("menu_items", ["uuid", "restaurant_id"], wanted)
-        moved = self._with_venue_id(menu, members).withColumns(
+        moved = self._with_venue_id(menu.withColumn("has_uuid", F.isnotnull("uuid")), members).withColumns(
             {"moved": F.col("venue_id") != F.col("restaurant_id"), "restaurant_id": F.col("venue_id")}
         )
-        firsts = moved.where(F.col("uuid").isNotNull()).groupBy(*self.menu_key).agg(F.min("id").alias("first_id"))
+        # The uuids are most of those columns' bytes, so only the ids of their first rows are joined back.
+        keyed = (moved if "restaurant_id" in self.menu_key else menu).where(F.col("uuid").isNotNull())
+        firsts = keyed.groupBy(*self.menu_key).agg(F.min("id").alias("id")).select("id").distinct()
         edits = (
-            lookup(moved, firsts, self.menu_key, nulls_match=True)
-            .withColumn(IS_REMOVED, (F.col("id") > F.col("first_id")).eqNullSafe(True))
+            moved.join(firsts.withColumn("is_first", F.lit(True)), "id", "left")
+            .withColumn(IS_REMOVED, F.col("has_uuid") & F.isnull("is_first"))
             .where(F.col(IS_REMOVED) | F.col("moved"))
         )
         self._edit_if_any("menu_items", edits)
@@ -306,13 +308,13 @@ class _Merge:
         """Stage the edits to see which ranges they touch, unless the table has yet to be laid out in ranges anyway."""
         if any(folder.partition is None for folder in self.before.folders(table)):
             return self._edit(table, edits)
-        staged, count = materialize_counted(edits.select("id", IS_REMOVED, *_MERGED_COLUMNS[table]))
+        staged, count = materialize_counted(edits.select("id", IS_REMOVED, *MERGED_COLUMNS[table]))
         if count:
             self._edit(table, staged)
         release(staged)
 
     def _edit(self, table: str, edits: DataFrame) -> None:
-        edits = edits.select("id", IS_REMOVED, *_MERGED_COLUMNS[table])
+        edits = edits.select("id", IS_REMOVED, *MERGED_COLUMNS[table])
         id_ranges.edit_rows(self.changes, table, edits, history=f"displaced_{table}", edit_no=self.merge_no)
 
 
@@ -320,18 +322,25 @@ def _removed(members: DataFrame) -> DataFrame:
     return members.where(F.col("id") != F.col("survivor_id"))
 
 
+def with_removed_rows(tables: Snapshot, table: str) -> DataFrame:
+    """One of the three tables together with the rows that merges have removed from it, as they were last."""
+    if not tables.has(f"displaced_{table}"):
+        return tables.read(table)
+    removed = tables.read(f"displaced_{table}").where(F.col(IS_REMOVED)).drop(IS_REMOVED, EDIT_NO)
+    return tables.read(table).unionByName(removed, allowMissingColumns=True)
+
+
 def as_loaded(tables: Snapshot, table: str) -> DataFrame:
     """One of the three tables as it would be had there never been a merge."""
-    rows, columns = tables.read(table), _MERGED_COLUMNS[table]
+    rows, columns = with_removed_rows(tables, table), MERGED_COLUMNS[table]
     if not tables.has(f"displaced_{table}"):
         return rows
-    displaced = tables.read(f"displaced_{table}")
-    removed = displaced.where(F.col(IS_REMOVED)).drop(IS_REMOVED, EDIT_NO)
-    firsts = displaced.groupBy("id").agg(F.min_by(F.struct(*columns), EDIT_NO).alias("first values"))
+    # A row that was removed without ever being changed still has its first values.
+    changed = tables.read(f"displaced_{table}").where(~F.col(IS_REMOVED))
+    firsts = changed.groupBy("id").agg(F.min_by(F.struct(*columns), EDIT_NO).alias("first values"))
     first = F.col("first values")
     return (
-        rows.unionByName(removed, allowMissingColumns=True)
-        .join(firsts, "id", "left")
+        rows.join(firsts, "id", "left")
         .withColumns({name: F.when(first.isNull(), F.col(name)).otherwise(first[name]) for name in columns})
         .drop("first values")
     )

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from venuelake.operators.relational import with_ordinal
+from venuelake.operators.relational import with_matches_by_id, with_ordinal
 from venuelake.schemas import CATALOG_TABLES
 from venuelake.sources.catalog import ADOPTIONS, Folder, Snapshot, Transaction, Written
 
@@ -125,13 +125,13 @@ def edit_rows(changes: Transaction, table: str, edits: DataFrame, history: str,
     versions = F.when(edit.isNull(), "kept").when(edit[IS_REMOVED], "old").otherwise("old new")
     values = {name: F.when(F.col(_VERSION) == "new", edit[name]).otherwise(F.col(name)) for name in columns}
     edited = (
-        changes.read(table, folders)
-        .join(edits.select("id", F.struct(IS_REMOVED, *columns).alias("row edit")), "id", "left")
+        with_matches_by_id(changes.read(table, folders), edits, "row edits")
+        .withColumn("row edit", F.explode_outer("row edits"))
         .withColumn(_VERSION, F.explode(F.split(versions, " ")))
         .withColumns(values | {IS_REMOVED: edit[IS_REMOVED], EDIT_NO: F.lit(edit_no)})
-        .drop("row edit")
+        .drop("row edits", "row edit")
     )
-    written = _swap(changes, table, folders, edited)
+    written = _swap(changes, table, folders, edited, rebalance=False)
     changes.add(history, _folders_of(written, "old"), edited.drop(_VERSION).schema.toNullable())
 
 
@@ -142,9 +142,11 @@ def lay_out(changes: Transaction, table: str) -> None:
         _swap(changes, table, loose, changes.read(table, loose).withColumn(_VERSION, F.lit("kept")))
 
 
-def _swap(changes: Transaction, table: str, folders: list[Folder], versions: DataFrame, by: str = "id") -> Written:
+def _swap(
+    changes: Transaction, table: str, folders: list[Folder], versions: DataFrame, by: str = "id", rebalance: bool = True
+) -> Written:
     """Rows that are new get folders of their own, so that the table's readers need look at no others."""
-    written = changes.write(table, versions, F.col(_VERSION), range_of(changes, by))
+    written = changes.write(table, versions, F.col(_VERSION), range_of(changes, by), rebalance=rebalance)
     changes.remove(table, folders)
     for version in ("kept", "new"):
         changes.add(table, _folders_of(written, version), changes.schema(table), is_news=version == "new")

@@ -32,6 +32,18 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def with_matches_by_id(rows: DataFrame, others: DataFrame, name: str) -> DataFrame:
+    """Add the list of the ``others`` that have each row's ``id``, as structs of their further columns.
+
+    The rows are shuffled once, and each task ends up with one stretch of ids, ready to be written. A join
+    would scatter the ids, and a second shuffle would have to bring the same rows together again.
+    """
+    packed = others.where(F.isnotnull("id")).select("id", F.struct(*others.drop("id").columns).alias("other row"))
+    both = rows.unionByName(packed, allowMissingColumns=True).repartitionByRange("id")
+    matched = both.withColumn(name, F.collect_list("other row").over(Window.partitionBy("id")))
+    return matched.where(F.isnull("other row")).drop("other row")
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: ColumnOrName, *totals: Column) -> DataFrame:
     """Each key's row with the lowest ``order``, plus aggregates over all its rows. Reduces before the shuffle."""
     return _one_per_key(rows, keys, F.min_by, order, totals)

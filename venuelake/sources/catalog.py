@@ -124,14 +124,18 @@ class Transaction(Snapshot):
         frozen._tables = dict(self._tables)
         return frozen
 
-    def write(self, name: str, rows: DataFrame, *partition_by: Column) -> Written:
-        """Write rows below a new folder, which no table lists yet. Partition values are numbers or plain words."""
+    def write(self, name: str, rows: DataFrame, *partition_by: Column, rebalance: bool = True) -> Written:
+        """Write rows below a new folder, which no table lists yet. Partition values are numbers or plain words.
+
+        There is no need to ``rebalance`` rows whose tasks each hold only a few of the partitions already.
+        """
         folder = f"{self.root}/tables/{name}/v{self.version + 1}-{uuid.uuid4().hex}"
         # With a hyphen in their names, these columns cannot clash with one that a payload adds.
         parts = {f"part-{level}": value for level, value in enumerate(partition_by)}
         observation, totals = Observation(), [F.count("*").alias("count")]
         if parts:
-            placed = rows.withColumns(parts).hint("rebalance", *map(F.col, parts))
+            placed = rows.withColumns(parts)
+            placed = placed.hint("rebalance", *map(F.col, parts)) if rebalance else placed
             totals.append(F.to_json(F.collect_set(F.struct(*parts))).alias("parts"))
             placed.observe(observation, *totals).write.partitionBy(*parts).parquet(folder)
         else:
