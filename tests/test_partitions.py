@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from tests.helpers import column, count_rows, dish, feed_of, parquet_files, restaurant, rows_of, write_tables
 from venuelake.jobs import loading, merging, quality, streams, upkeep
+from venuelake.operators import id_ranges
 from venuelake.operators.buckets import BucketedTable
+from venuelake.operators.table_keys import KEYS, TableKeys
 from venuelake.schemas import CATALOG_TABLES, SCHEMAS
 from venuelake.sources.catalog import Catalog
 
@@ -81,3 +83,20 @@ def test_a_bucketed_table_keeps_each_keys_newest_row_and_splits_as_it_grows(spar
     expected = {None if key == 25 else key: 2 if key == 7 else int(key >= 20) for key in range(1000)}
     assert dict(totals.read(tables).collect()) == expected and totals.read(tables, rows).collect() == [(7, 2)]
     assert moved.written <= max(count_rows(parquet_files(folder.path)) for folder in tables.folders("totals")) <= 50
+
+
+def test_a_table_without_an_index_has_its_keys_gone_through_once(spark, catalog, tmp_path, monkeypatch):
+    menu = [{"id": n, "uuid": f"u{n % 50}"} for n in range(100)]
+    catalog.adopt(write_tables(tmp_path / "data", menu_items=menu), CATALOG_TABLES, partition_rows=20)
+    with catalog.transaction() as changes:
+        id_ranges.lay_out(changes, "menu_items")
+    keys, passes = KEYS["menu_items"], []
+    wanted = keys.keys_of(spark.range(1).select(F.lit("u7").alias("uuid")), "uuid")
+
+    def keys_of(own, rows, *kinds, original=TableKeys.keys_of, **options):
+        passes.append(rows.count())
+        return original(own, rows, *kinds, **options)
+
+    monkeypatch.setattr(TableKeys, "keys_of", keys_of)
+    assert column(keys.rows_with(catalog.snapshot(), wanted, "uuid"), "id") == [7, 57]
+    assert passes == [100]

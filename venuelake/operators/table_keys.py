@@ -39,9 +39,14 @@ class TableKeys:
         return rows.select(F.explode(F.array(hashes)).alias("key"), *beside).where(F.col("key").isNotNull())
 
     def rows_with(self, tables: Snapshot, wanted: DataFrame, *kinds: str) -> DataFrame:
-        """The table's rows that have a ``wanted`` key of these kinds, read from their own id ranges alone."""
-        ranges = self.index.look_up(tables, wanted).select("id_range")
-        rows = tables.read(self.table, id_ranges.folders_in(tables, self.table, ranges))
+        """The table's rows that have a ``wanted`` key of these kinds, read from their own id ranges alone.
+
+        Until the index is built, asking it for those ranges would shuffle every key of the table once more.
+        """
+        folders = tables.folders(self.table)
+        if tables.has(self.index.name):
+            folders = id_ranges.folders_in(tables, self.table, self.index.look_up(tables, wanted).select("id_range"))
+        rows = tables.read(self.table, folders)
         matching = lookup(self.keys_of(rows, *kinds, beside=[F.col("id")]), wanted.distinct(), "key", "left_semi")
         return rows.join(matching.select("id"), "id", "left_semi")
 
