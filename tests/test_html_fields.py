@@ -1,3 +1,4 @@
+import gc
 import random
 import sys
 import time
@@ -162,6 +163,8 @@ def test_100_000_items_below_as_many_open_tags_are_read_in_linear_time(spark):
 
 def test_a_well_nested_page_costs_one_python_call_per_element():
     html, fields, events = "<div><b>x</b></div>" * 500 + "<h1>Menu</h1>", {"title": first("h1")}, []
+    # Otherwise the finalizers of earlier tests' Spark objects may run during the scan and be counted.
+    gc.collect()
     sys.setprofile(lambda _frame, event, _argument: events.append(event))
     try:
         row = html_fields._Page(html).read(fields)
